@@ -1,124 +1,162 @@
 """A classifier on the nine features that needs no language model.
 
-It is a logistic regression on piecewise-linear curves of the numbers and indicators of the other values. So it can
-bend (tiny probing charges and very large ones are both risky) and yet stays a sum with one term per signal, which
-makes its explanations exact. Every input is finite, whatever nulls, NaNs or unseen values a row holds.
+It is a logistic regression on piecewise-linear curves of the numbers and on the values of the other features. So it can
+bend (tiny probing charges and very large ones are both risky) and yet stays a sum with one term per signal. A trained
+model is just those terms as SQL: it scores inside Spark's generated code, in batch or stream, its explanations are
+exact, and it gives a finite answer whatever nulls, NaNs or unseen values a row holds.
+
+More than two classes are taken as ordered, with the same terms and one intercept per boundary (proportional odds).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double, sql_text
 from cardsift.functions.rules import REASON_SEPARATOR
+from cardsift.operators.skew import use_all_cores
 from cardsift.sources.schemas import DOMAINS, FEATURES
+from cardsift.sources.scratch import cached
+
+# The ridge penalty on the summed loss. It is fixed, so it fades as the training set grows.
+PRIOR_STRENGTH = 1.0
+MAX_PASSES = 25
+# Newton steps converge quadratically, so one this small leaves a far smaller error.
+LAST_STEP = 0.01
 
-# The ridge penalty as if this many examples argued for zero coefficients; it fades as the training set grows.
-PRIOR_STRENGTH = 0.3
-MAX_ITERATIONS = 60
 
+@dataclass(frozen=True)
+class Curve:
+    """A number whose effect is linear between knots and flat beyond them; a missing one has an effect of its own."""
 
-@dataclass(frozen=True, eq=False)
-class Signal:
-    """Model inputs (SQL expressions from 0 to 1) that are explained together, by one ``reason``."""
+    reason: str
+    feature: str
+    knots: tuple[int, ...]
+
+    def inputs(self) -> list[str]:
+        """A mark for a missing value, then a ramp from 0 to 1 between each two knots."""
+        value = f"nanvl({self.feature}, NULL)"
+        ramps = [f"least(greatest(({value} - {low}) * {1 / (high - low)}D, 0), 1)" for low, high in pairwise(self.knots)]
+        return [f"double({value} IS NULL)", *ramps]
+
+    def term(self, coefficients: Sequence[float]) -> str:
+        """The weighted sum of the ``inputs``, as one line for each interval."""
+        missing, *rises = coefficients
+        cases = [f"WHEN nanvl({self.feature}, NULL) IS NULL THEN {sql_double(missing)}"]
+        cases.append(f"WHEN {self.feature} < {self.knots[0]} THEN 0")
+        level = 0.0
+        for (low, high), rise in zip(pairwise(self.knots), rises, strict=True):
+            slope = rise / (high - low)
+            line = f"{sql_double(level - slope * low)} + {sql_double(slope)} * {self.feature}"
+            cases.append(f"WHEN {self.feature} < {high} THEN {line}")
+            level += rise
+        return f"CASE {' '.join(cases)} ELSE {sql_double(level)} END"
+
+
+@dataclass(frozen=True)
+class Choice:
+    """Conditions that exclude one another, each with its own effect."""
 
-    name: str
     reason: str
-    inputs: Sequence[str]
+    conditions: tuple[str, ...]
 
+    def inputs(self) -> list[str]:
+        """1 or 0 for each condition."""
+        return [f"if({condition}, 1D, 0D)" for condition in self.conditions]
 
-def _curve(feature: str, knots: Sequence[int]) -> list[str]:
-    """One ramp between each two knots, and a mark for a missing value."""
-    value = f"coalesce(nanvl({feature}, NULL), {knots[0]})"
-    ramps = [f"least(greatest(({value} - {low}) / {high - low}, 0), 1)" for low, high in pairwise(knots)]
-    return [*ramps, f"nanvl({feature}, NULL) IS NULL"]
+    def term(self, coefficients: Sequence[float]) -> str:
+        """The weighted sum of the ``inputs``."""
+        cases = zip(self.conditions, map(sql_double, coefficients), strict=True)
+        return f"CASE {' '.join(f'WHEN {condition} THEN {effect}' for condition, effect in cases)} ELSE 0 END"
 
 
-def _one_of(feature: str) -> list[str]:
-    return [f"{feature} <=> '{value}'" for value in DOMAINS[feature]]
+def _listed_values(feature: str) -> tuple[str, ...]:
+    return tuple(f"{feature} = '{value}'" for value in DOMAINS[feature])
 
 
-def _yes_or_unknown(condition: str) -> list[str]:
-    return [f"({condition}) <=> true", f"({condition}) IS NULL"]
+def _yes_or_no(condition: str) -> tuple[str, ...]:
+    return condition, f"NOT ({condition})"
 
 
 SIGNALS = (
-    Signal(
-        "amount",
-        "Amount in a risky range",
-        _curve("amount", (0, 1, 10, 15, 50, 150, 400, 1000, 2000, 3000, 5000, 10_000, 20_000)),
-    ),
-    Signal("velocity", "Many attempts within a day", _curve("velocity_24h", (1, 2, 4, 6, 8, 11, 15, 20, 100))),
-    Signal("account_age", "Account age typical of fraud", _curve("customer_age_days", (0, 1, 4, 10, 30, 90, 365))),
-    Signal("merchant_tier", "Risky merchant tier", _one_of("merchant_risk")),
-    Signal("category", "Risky merchant category", _one_of("merchant_category")),
-    Signal("countries", "Risky merchant or network country", _one_of("merchant_country") + _one_of("ip_country")),
-    Signal("mismatch", "Merchant and network countries differ", _yes_or_unknown("merchant_country != ip_country")),
-    Signal("device", "Device changed or unknown", _yes_or_unknown("device_changed")),
-    Signal("card", "Card not known to be present", _yes_or_unknown("NOT card_present")),
+    Curve("Amount in a risky range", "amount", (0, 1, 10, 15, 50, 150, 400, 1000, 2000, 3000, 5000, 10_000, 20_000)),
+    Curve("Many attempts within a day", "velocity_24h", (1, 2, 4, 6, 8, 11, 15, 20, 100)),
+    Curve("Account age typical of fraud", "customer_age_days", (0, 1, 4, 10, 30, 90, 365)),
+    Choice("Risky merchant tier", _listed_values("merchant_risk")),
+    Choice("Risky merchant category", _listed_values("merchant_category")),
+    Choice("Risky merchant country", _listed_values("merchant_country")),
+    Choice("Risky network country", _listed_values("ip_country")),
+    Choice("Merchant and network countries not known to match", _yes_or_no("merchant_country != ip_country")),
+    Choice("Device changed or unknown", _yes_or_no("device_changed")),
+    Choice("Card not known to be present", _yes_or_no("card_present")),
 )
 
 
-def train(examples: DataFrame, classes: int) -> PipelineModel:
-    """Fit the feature preparation and the regression to rows with a ``label`` from 0 to ``classes - 1``.
+@dataclass(frozen=True)
+class Model:
+    """A trained classifier, feature preparation included.
+
+    Attributes:
+        terms: For each signal's reason, the SQL of what the signal adds to the log odds.
+        intercepts: The log odds of being above class 0, above class 1 and so on, before any term.
+    """
+
+    terms: dict[str, str]
+    intercepts: list[float]
+
+
+def train(examples: DataFrame, classes: int) -> Model:
+    """Fit rows with a ``label`` from 0 to ``classes - 1``, by Newton steps that each take one distributed pass.
 
     One featureless example of each class is added. That smooths rare classes and keeps the fit defined when a class,
     or every class, has no example.
     """
-    inputs = {f"{signal.name}_{index}": sql for signal in SIGNALS for index, sql in enumerate(signal.inputs)}
-    prepared = ", ".join(f"double({sql}) AS {name}" for name, sql in inputs.items())
     smoothing = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
     smoothed = examples.select(*FEATURES, "label").unionByName(smoothing, allowMissingColumns=True)
-    regression = LogisticRegression(
-        regParam=PRIOR_STRENGTH / smoothed.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5
+    inputs = [sql for signal in SIGNALS for sql in signal.inputs()]
+    inputs += [f"double(boundary = {boundary})" for boundary in range(1, classes - 1)]
+    questions = (
+        use_all_cores(smoothed)
+        .selectExpr("*", f"explode(sequence(0, {classes - 2})) AS boundary")
+        .selectExpr(f"array({', '.join(inputs)}) AS inputs", "double(label > boundary) AS label")
+        .select(array_to_vector("inputs").alias("features"), "label")
     )
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
-        VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        regression,
-    ]
-    return Pipeline(stages=stages).fit(smoothed)
+    with cached(questions):
+        penalty = PRIOR_STRENGTH / questions.count()
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=MAX_PASSES, tol=LAST_STEP)
+        fit = regression.fit(questions)
 
+    coefficients = iter(fit.coefficients.toArray().tolist())
+    terms = {signal.reason: signal.term(list(islice(coefficients, len(signal.inputs())))) for signal in SIGNALS}
+    return Model(terms, sorted((fit.intercept + shift for shift in (0, *coefficients)), reverse=True))
 
-def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
+
+def with_probabilities(rows: DataFrame, model: Model) -> DataFrame:
     """Add ``probabilities``, an array with one entry per class."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+    above = [f"1 / (1 + exp(-(log_odds + {sql_double(intercept)})))" for intercept in model.intercepts]
+    classes = ", ".join(f"{at_least} - {higher}" for at_least, higher in pairwise(["1D", *above, "0D"]))
+    summed = rows.withColumn("log_odds", F.expr(" + ".join(model.terms.values())))
+    return summed.withColumn("probabilities", F.expr(f"array({classes})")).drop("log_odds")
 
 
-def with_explanations(rows: DataFrame, model: PipelineModel, usual: DataFrame, reasons: int) -> DataFrame:
-    """Add a two-class model's ``probability``, its main reasons as ``risk_factors``, and their ``contributions``.
+def with_explanations(rows: DataFrame, model: Model, usual: DataFrame, reasons: int) -> DataFrame:
+    """Add the main reasons for a high class as ``risk_factors``, and their ``contributions``, the greatest first.
 
-    A signal's contribution is the log odds that it adds beyond its mean over ``usual``. The reasons are those of the
-    largest positive contributions, the greatest first.
+    A signal's contribution is the log odds that it adds beyond its mean over ``usual``; only positive ones are reasons.
     """
-    regression = model.stages[-1]
-    coefficients = iter(regression.coefficients.toArray())
-    terms = {
-        signal: " + ".join(
-            f"{sql_double(coefficient)} * double({sql})"
-            for sql, coefficient in zip(signal.inputs, islice(coefficients, len(signal.inputs)), strict=True)
-        )
-        for signal in SIGNALS
-    }
-    means = usual.selectExpr(*(f"coalesce(avg({term}), 0)" for term in terms.values())).first()
-    excess = {f"{signal.name}_excess": F.expr(term) - mean for (signal, term), mean in zip(terms.items(), means)}
-    log_odds = " + ".join([sql_double(regression.intercept + sum(means)), *excess])
-    candidates = ", ".join(f"struct({s.name}_excess AS excess, {sql_text(s.reason)} AS reason)" for s in SIGNALS)
-    main = f"filter(slice(sort_array(array({candidates}), false), 1, {reasons}), signal -> signal.excess > 0)"
-    return (
-        rows.withColumns(excess)
-        .withColumn("main", F.expr(main))
-        .select(
-            *rows.columns,
-            F.expr(f"1 / (1 + exp(-({log_odds}))) AS probability"),
-            F.array_join("main.reason", REASON_SEPARATOR).alias("risk_factors"),
-            F.expr("main.excess AS contributions"),
-        )
+    means = usual.selectExpr(*(f"coalesce(avg({term}), 0)" for term in model.terms.values())).first()
+    candidates = ", ".join(
+        f"struct({term} - {sql_double(mean)} AS excess, {sql_text(reason)} AS reason)"
+        for (reason, term), mean in zip(model.terms.items(), means, strict=True)
+    )
+    ranked = rows.withColumn("ranked", F.expr(f"slice(sort_array(array({candidates}), false), 1, {reasons})"))
+    return ranked.withColumn("main", F.expr("filter(ranked, signal -> signal.excess > 0)")).select(
+        *rows.columns,
+        F.array_join("main.reason", REASON_SEPARATOR).alias("risk_factors"),
+        F.expr("main.excess AS contributions"),
     )

@@ -1,6 +1,7 @@
 """Peer groups of customers who behave alike."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def cluster(traits: DataFrame, segments: int, seed: int = 42) -> DataFrame:
     """Each customer's k-means ``segment`` on the standardised traits, and their ``distance`` from its mean."""
     traits = materialized(traits)
     customers, *moments = traits.selectExpr("count(1)", *(f"(avg({x}), stddev_pop({x}))" for x in _AXES)).first()
-    if customers < 2:
+    if customers < 2 or all(spread <= _NO_SPREAD for _, spread in moments):
         return traits.selectExpr("customer_id", "n", "0 AS segment", "0D AS distance")
 
     standardised = [
@@ -42,8 +43,9 @@ def cluster(traits: DataFrame, segments: int, seed: int = 42) -> DataFrame:
         for axis, (mean, spread) in zip(_AXES, moments, strict=True)
     ]
     points = traits.selectExpr("customer_id", "n", f"array({', '.join(standardised)}) AS point")
-    model = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01)
-    assigned = model.fit(points).transform(points)
+    vectors = points.withColumn("features", array_to_vector("point"))
+    k_means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
+    assigned = k_means.fit(vectors).transform(vectors)
 
     axes = range(len(_AXES))
     centres = assigned.groupBy("segment").agg(F.array(*(F.expr(f"avg(point[{i}])") for i in axes)).alias("centre"))

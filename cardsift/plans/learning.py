@@ -1,6 +1,7 @@
 """Learning from the data: rule weights, new rules, classifiers, peer groups and anomalies. Repeats count once."""
 
-from pyspark.ml import PipelineModel
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,15 +41,15 @@ def train_fraud_classifier(
 ) -> DataFrame:
     """Train a fourth version that needs no language model, and score the transactions from ``hold_out_from`` on.
 
-    It learns only from payments and labels dated before that day. The model is saved as ``fraud_classifier`` and
+    It learns only from payments and labels dated before that day. The model is saved as ``fraud_classifier.json`` and
     scores after being loaded again. ``held_out_quality.json`` sets it beside the operational score.
     """
     outputs = Outputs(spark, output_dir)
     transactions, truth = read_inputs(spark, data_dir, "card_transactions", "ground_truth")
-    model, _ = _train_on_past_labels(transactions, truth, hold_out_from)
-    outputs.store_model("fraud_classifier", model)
+    outputs.save("fraud_classifier", asdict(classifier.train(_past_examples(transactions, truth, hold_out_from), 2)))
 
-    predicted = classifier.with_probabilities(_later(transactions, hold_out_from), outputs.model("fraud_classifier"))
+    model = classifier.Model(**outputs.load("fraud_classifier"))
+    predicted = classifier.with_probabilities(_later(transactions, hold_out_from), model)
     both = [F.expr("probabilities[1] AS probability"), OPERATIONAL.score().alias("risk_score")]
     scored = outputs.store("learned_scores", predicted.select("transaction_id", *both))
     outputs.report("held_out_quality", quality.beside_rules(scored.join(verdicts(truth), "transaction_id")))
@@ -64,9 +65,11 @@ def explain_learned_scores(
     usual training transaction; ``top_contribution`` is that figure for the first.
     """
     transactions, truth = read_inputs(spark, data_dir, "card_transactions", "ground_truth")
-    model, examples = _train_on_past_labels(transactions, truth, hold_out_from)
-    explained = classifier.with_explanations(_later(transactions, hold_out_from), model, examples, reasons)
-    return explained.where(f"probability >= {ALERT_PROBABILITY}").selectExpr(
+    examples = materialized(_past_examples(transactions, truth, hold_out_from))
+    model = classifier.train(examples, 2)
+    scored = classifier.with_probabilities(_later(transactions, hold_out_from), model)
+    alerts = scored.withColumn("probability", F.expr("probabilities[1]")).where(f"probability >= {ALERT_PROBABILITY}")
+    return classifier.with_explanations(alerts, model, examples, reasons).selectExpr(
         "transaction_id", "probability", "risk_factors", "get(contributions, 0) AS top_contribution"
     )
 
@@ -81,7 +84,7 @@ def distill_model_labels(
 ) -> DataFrame:
     """Learn to imitate a version's paid labels, and label all other transactions without model calls.
 
-    The model is saved as ``student``. ``teacher_agreement.json`` says how often it agrees on the held-out labels.
+    The model is saved as ``student.json``. ``teacher_agreement.json`` says how often it agrees on the held-out labels.
     """
     outputs = Outputs(spark, output_dir)
     transactions, predictions = read_inputs(spark, data_dir, "card_transactions", "recorded_predictions")
@@ -92,7 +95,8 @@ def distill_model_labels(
         .join(taught.selectExpr("transaction_id", "predicted_severity AS label"), "transaction_id", "left")
     )
     is_example = F.isnotnull("label") & (F.col("ts") < moment(hold_out_from))
-    outputs.store_model("student", model := classifier.train(materialized(rows.where(is_example)), len(LABELS)))
+    model = classifier.train(rows.where(is_example), len(LABELS))
+    outputs.save("student", asdict(model))
 
     answers = classifier.with_probabilities(rows.where(~is_example), model).select(
         "transaction_id",
@@ -145,11 +149,10 @@ def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None
     return with_top_flag(scores, "anomaly_score", "transaction_id", percent, "is_anomaly")
 
 
-def _train_on_past_labels(transactions: DataFrame, truth: DataFrame, before: str) -> tuple[PipelineModel, DataFrame]:
+def _past_examples(transactions: DataFrame, truth: DataFrame, before: str) -> DataFrame:
     cut = moment(before)
     past = labelled(transactions.where(F.col("ts") < cut), truth.where(F.col("labeled_at") < cut))
-    examples = materialized(past.selectExpr(*FEATURES, "int(actual) AS label"))
-    return classifier.train(examples, classes=2), examples
+    return past.selectExpr(*FEATURES, "int(actual) AS label")
 
 
 def _later(transactions: DataFrame, start: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """The folder in which one run of a job keeps its tables and reports."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.sources import files
@@ -40,18 +38,15 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
-    def store_model(self, name: str, model: PipelineModel) -> None:
-        """Save a model beside its predecessors, and only then make it the current one."""
-        folder = f"model-{uuid.uuid4().hex[:8]}"
-        model.save(self.path(f"{name}/{folder}"))
-        files.write_json(self.spark, self.path(f"{name}/current.json"), {"folder": folder}, replace=True)
+    def save(self, name: str, value: object) -> None:
+        """Keep a small value, such as a trained model, as ``<name>.json``."""
+        files.write_json(self.spark, self.path(f"{name}.json"), value, replace=True)
 
-    def model(self, name: str) -> PipelineModel:
-        """The model that ``store_model`` saved last."""
-        current = files.read_json(self.spark, self.path(f"{name}/current.json"))
-        return PipelineModel.load(self.path(f"{name}/{current['folder']}"))
+    def load(self, name: str):
+        """The value that ``save`` or ``report`` kept."""
+        return files.read_json(self.spark, self.path(f"{name}.json"))
 
     def report(self, name: str, findings: object) -> None:
-        """Log a few figures, and keep them as ``<name>.json``."""
+        """Log a few figures and save them."""
         log.info("%s: %s", name, findings)
-        files.write_json(self.spark, self.path(f"{name}.json"), findings, replace=True)
+        self.save(name, findings)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,13 @@ def materialized(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep the rows on the executors for several actions, and free them afterwards. Lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -66,16 +66,6 @@ def store_batch(table: Table, rows: DataFrame, batch: int) -> None:
         table.append(rows, batch=batch)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Compute a batch once for several writes, and free it afterwards."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back right after."""

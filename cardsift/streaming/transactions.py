@@ -23,7 +23,8 @@ from cardsift.operators.scoring import with_both_scores, with_risk_score
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, stream_input
 from cardsift.sources.outputs import Outputs
-from cardsift.streaming.runner import CATCH_UP, Pace, cached, run_stream, store_batch
+from cardsift.sources.scratch import cached
+from cardsift.streaming.runner import CATCH_UP, Pace, run_stream, store_batch
 
 
 def stream_score_transactions(
