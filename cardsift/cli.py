@@ -67,7 +67,8 @@ def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(available.items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", required=True, help="the folder that holds the input tables")
         command.add_argument("--output", help="the folder for the job's tables and reports, and for its result")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of the result")

@@ -1,4 +1,4 @@
-"""The prompts of the three classifier versions, rendered by Spark expressions. No prompt holds an id or a true label."""
+"""The prompts of the three classifier versions, rendered by Spark expressions. None holds an id or a true label."""
 
 from dataclasses import dataclass
 
@@ -30,6 +30,11 @@ class PromptTemplate:
     fields: tuple[str, ...]
     rules: RuleSet | None = None
 
+    @property
+    def needs_profile(self) -> bool:
+        """Whether the prompt only makes sense for a customer who has a profile."""
+        return any(name in PROFILE_FIELDS for name in self.fields)
+
     def facts(self) -> Column:
         """One ``name: value`` line per field."""
         types = FEATURES | PROFILE_FIELDS

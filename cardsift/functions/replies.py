@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 CONTEXT_WINDOW_TOKENS = 200_000
 
+# The characters that Unicode counts as white space; Python's list has four control codes more.
+WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
+
 # Where a reply keeps its text and its token counts.
 TEXT_PATH = "output.message.content[0].text"
 TOKEN_PATHS = {
@@ -38,10 +41,9 @@ def typed_field(reply: str, path: str, sql_type: str) -> Column:
 
 def clean_label(text: str) -> Column:
     """Strip outer white space, then remove Markdown asterisks, then upper-case. Unknown labels pass through."""
-    stripped = F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
-    return F.upper(F.replace(stripped, F.lit("*")))
+    return F.upper(F.replace(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("*")))
 
 
 def context_usage_pct(total_tokens: str, window: int = CONTEXT_WINDOW_TOKENS) -> Column:
     """The share of the model's context window that a call used, in percent to six places."""
-    return F.expr(f"round({total_tokens} / {window} * 100, 6)")
+    return F.expr(f"rint({total_tokens} / {window} * 100 * 1e6) / 1e6")

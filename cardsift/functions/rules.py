@@ -1,5 +1,6 @@
 """Explainable scoring: weighted rules that each give a reason when they fire."""
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -50,9 +51,17 @@ class RuleSet:
         """The set with one rule switched off."""
         return replace(self, rules=tuple(rule for rule in self.rules if rule.name != name))
 
-    def over_flags(self) -> "RuleSet":
-        """The same set for rows that hold the columns of ``flags()`` in place of the features."""
-        return replace(self, rules=tuple(replace(rule, condition=rule.name) for rule in self.rules))
+    def packed(self, prefix: str) -> tuple[dict[str, Column], "RuleSet"]:
+        """Columns that hold the flags as bits, and the same set for rows with those columns in place of the features.
+
+        A shuffle then moves eight bytes per 63 rules.
+        """
+        words, rules = defaultdict(list), []
+        for position, rule in enumerate(self.rules):
+            word, bit = f"{prefix}_{position // 63}", f"{1 << position % 63}L"
+            words[word].append(f"if({rule.condition}, {bit}, 0L)")
+            rules.append(replace(rule, condition=f"({word} & {bit}) != 0"))
+        return {word: F.expr(" | ".join(bits)) for word, bits in words.items()}, replace(self, rules=tuple(rules))
 
     def _explained(self) -> list[Rule]:
         return [rule for rule in self.rules if rule.reason is not None]

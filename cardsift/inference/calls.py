@@ -17,9 +17,8 @@ from pyspark.sql.types import StructType
 from cardsift.inference.service import ModelService, Request
 from cardsift.operators.skew import use_all_cores
 from cardsift.sources.scratch import materialized
-from cardsift.sources.tables import KeyedTable
+from cardsift.sources.tables import Table
 
-REQUESTS_PER_COMMIT = 100_000
 MAX_COMMITS = 1_000
 
 
@@ -42,28 +41,37 @@ def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[s
 
 
 def answer_missing(
-    rows: DataFrame,
-    prompt: Column,
-    model: ModelService,
-    replies: KeyedTable,
-    keep: Sequence[str] = (),
-    requests_per_commit: int = REQUESTS_PER_COMMIT,
+    rows: DataFrame, prompt: Column, model: ModelService, replies: Table, keep: Sequence[str] = ()
 ) -> None:
-    """Call the model once for each transaction that has no successful row in ``replies``, and store the results there.
+    """Call the model for each of the distinct ``rows`` that has no answer in ``replies``, and append the results there.
 
-    Replies are committed in portions, so a stop loses one portion at most and the next run picks up the rest.
+    They are committed in portions, so a stop loses one portion at most and the next run picks up the rest.
     """
-    pending = rows.dropDuplicates(["transaction_id"])
-    if replies.exists:
-        pending = pending.join(replies.read().where("error IS NULL"), "transaction_id", "left_anti")
-    portions = min(math.ceil(pending.count() / requests_per_commit), MAX_COMMITS)
-    if portions > 1:
-        dealt = pending.withColumn("portion", F.expr(f"int(pmod(xxhash64(transaction_id), {portions}))"))
-        queued = materialized(dealt.hint("rebalance", "portion"), "portion")
-        for portion in range(portions):
-            replies.upsert(infer(queued.where(f"portion = {portion}"), prompt, model, keep))
-    elif portions == 1 or not replies.exists:
-        replies.upsert(infer(pending, prompt, model, keep))
+    pending = rows.join(answered_requests(replies), "transaction_id", "left_anti") if replies.exists else rows
+    # Sorted by ticket, the queue's files let each portion skip nearly all the rows of the others.
+    ticket = F.expr(f"pmod(xxhash64(transaction_id), {MAX_COMMITS})")
+    queue = materialized(pending.withColumn("ticket", ticket).sortWithinPartitions("ticket"))
+    portions = min(math.ceil(queue.count() / model.requests_per_commit), MAX_COMMITS)
+    for portion in range(portions):
+        first, beyond = (MAX_COMMITS * edge // portions for edge in (portion, portion + 1))
+        replies.append(infer(queue.where(f"ticket >= {first} AND ticket < {beyond}"), prompt, model, keep))
+    replies.create_once(lambda: infer(queue, prompt, model, keep))
+
+
+def answered_requests(replies: Table) -> DataFrame:
+    """Of what ``answer_missing`` stored, the one successful row of each transaction that has one."""
+    return replies.read().where("error IS NULL")
+
+
+def unanswered_requests(replies: Table) -> DataFrame:
+    """Of what ``answer_missing`` stored, one failed row for each transaction that no run has got an answer for."""
+    failed = replies.read().where("error IS NOT NULL").dropDuplicates(["transaction_id"])
+    return failed.join(answered_requests(replies), "transaction_id", "left_anti")
+
+
+def final_replies(replies: Table) -> DataFrame:
+    """Of what ``answer_missing`` stored, one row per transaction."""
+    return answered_requests(replies).unionByName(unanswered_requests(replies))
 
 
 def _answer_batches(
@@ -84,7 +92,7 @@ def _answer_batches(
 
 
 class _Caller:
-    """One task's calls: a client per thread, bounded retries, and an even pace within the task's share of the quotas."""
+    """One task's calls: a client per thread, bounded retries, and an even pace within its share of the quotas."""
 
     def __init__(self, model: ModelService, tasks: int):
         self._model = model
@@ -92,7 +100,7 @@ class _Caller:
         self._seconds_per_token = 60 * tasks / (model.tokens_per_minute or math.inf)
         self._thread = threading.local()
         self._lock = threading.Lock()
-        self._next_start = time.monotonic()
+        self._last_start = time.monotonic()
         self._failures_in_a_row = 0
 
     def answer(self, request_id: int, prompt: str) -> tuple[str | None, int, str | None]:
@@ -121,8 +129,8 @@ class _Caller:
             return
         tokens = request.input_tokens() + request.max_tokens
         with self._lock:
-            start = max(self._next_start, time.monotonic())
-            self._next_start = start + max(self._seconds_per_request, tokens * self._seconds_per_token)
+            interval = max(self._seconds_per_request, tokens * self._seconds_per_token)
+            start = self._last_start = max(self._last_start + interval, time.monotonic())
         time.sleep(max(start - time.monotonic(), 0))
 
     def _back_off(self, attempt: int, error: Exception) -> None:

@@ -67,4 +67,5 @@ def configured_model(spark: SparkSession) -> ModelService | None:
         calls_per_task=setting("callsPerTask", int, 8),
         requests_per_minute=setting("requestsPerMinute", float),
         tokens_per_minute=setting("tokensPerMinute", float),
+        requests_per_commit=setting("requestsPerCommit", int, ModelService.requests_per_commit),
     )

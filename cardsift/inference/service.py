@@ -59,6 +59,7 @@ class ModelService:
         tokens_per_minute: The quota on estimated input tokens plus the allowed output tokens.
         max_failures_in_a_row: A task that loses this many requests in a row fails the job, so that an outage
             doesn't end as a table full of nulls.
+        requests_per_commit: About how many replies a resumable job may have to pay for again after a stop.
     """
 
     connect: Callable[[], Client]
@@ -72,6 +73,7 @@ class ModelService:
     requests_per_minute: float | None = None
     tokens_per_minute: float | None = None
     max_failures_in_a_row: int | None = 200
+    requests_per_commit: int = 50_000
 
     def __post_init__(self) -> None:
         limits = ("max_attempts", "max_concurrent_calls", "calls_per_task", "requests_per_minute", "tokens_per_minute")

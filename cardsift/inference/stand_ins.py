@@ -6,6 +6,7 @@ They reply as untidily as a real model does. Their labels say nothing about how
 import json
 import re
 from collections import Counter
+from functools import partial
 
 from cardsift.functions.labels import FRAUD_FROM, MAX_SCORE, SUSPICIOUS_FROM
 from cardsift.functions.prompts import SCORE_HEADING
@@ -62,8 +63,11 @@ class FlakyClient:
         return _reply(request, {"HIGH": "FRAUD", "MEDIUM": "SUSPICIOUS"}.get(tier, "LEGIT"), with_usage=fault != 10)
 
 
-BY_TIER = ModelService(TierClient, name="stand-in")
-BY_SCORE = ModelService(ScoreClient, name="stand-in")
-FLAKY = ModelService(FlakyClient, name="stand-in", backoff_seconds=0, max_failures_in_a_row=None)
+# Their replies cost nothing, so there is no point in waiting before a retry or in committing often.
+_stand_in = partial(ModelService, name="stand-in", backoff_seconds=0, requests_per_commit=1_000_000)
+
+BY_TIER = _stand_in(TierClient)
+BY_SCORE = _stand_in(ScoreClient)
+FLAKY = _stand_in(FlakyClient, max_failures_in_a_row=None)
 
 FOR_VERSION = {"v1": BY_TIER, "v2": BY_SCORE, "v3": BY_SCORE}

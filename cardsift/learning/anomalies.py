@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double, sql_text
+from cardsift.operators.rows import value_counts
 from cardsift.sources.scratch import materialized
 
 # Bins below this share all count as this rare. That leaves at most 1,000 bins per histogram to be fetched.
@@ -18,7 +19,7 @@ RAREST_SHARE = 0.001
 
 def _log_bin(feature: str, factor: float) -> str:
     """Bins that each span the given factor, mirrored for negative values."""
-    return f"signum({feature}) * floor(log({factor}, 1 + abs(nanvl({feature}, NULL))))"
+    return f"if({feature} < 0, -1, 1) * floor(ln(1 + abs(nanvl({feature}, NULL))) / ln({factor}))"
 
 
 _BINS = {
@@ -38,16 +39,16 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
 
     A missing value is a gap in the data and no sign of fraud, so it is as surprising as the average value.
     """
-    bins = (f"string({sql}) AS {name}" for name, sql in _BINS.items())
+    bins = (f"{sql} AS {name}" for name, sql in _BINS.items())
     binned = materialized(transactions.selectExpr("transaction_id", *bins).distinct())
     total = binned.count()
-    counts = binned.unpivot([], list(_BINS), "histogram", "bin").groupBy("histogram", "bin").count()
+    common = value_counts(binned, [], list(_BINS)).where(f"value IS NOT NULL AND count > {RAREST_SHARE * total}")
 
     shares = defaultdict(dict)
-    for histogram, value, count in sorted(counts.where(f"bin IS NOT NULL AND count > {RAREST_SHARE * total}").collect()):
+    for histogram, value, count in sorted(common.collect()):
         shares[histogram][value] = count / total
     score = " + ".join(_surprise(name, shares[name]) for name in _BINS)
-    return binned.select("transaction_id", F.expr(score).alias("anomaly_score"))
+    return materialized(binned.select("transaction_id", F.expr(score).alias("anomaly_score")))
 
 
 def _surprise(column: str, shares: dict[str, float]) -> str:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double, sql_text
 from cardsift.functions.rules import REASON_SEPARATOR
-from cardsift.operators.skew import use_all_cores
 from cardsift.sources.schemas import DOMAINS, FEATURES
 from cardsift.sources.scratch import cached
 
@@ -41,8 +40,8 @@ class Curve:
     def inputs(self) -> list[str]:
         """A mark for a missing value, then a ramp from 0 to 1 between each two knots."""
         value = f"nanvl({self.feature}, NULL)"
-        ramps = [f"least(greatest(({value} - {low}) * {1 / (high - low)}D, 0), 1)" for low, high in pairwise(self.knots)]
-        return [f"double({value} IS NULL)", *ramps]
+        lines = (f"({value} - {low}) * {1 / (high - low)}D" for low, high in pairwise(self.knots))
+        return [f"double({value} IS NULL)", *(f"least(greatest({line}, 0), 1)" for line in lines)]
 
     def term(self, coefficients: Sequence[float]) -> str:
         """The weighted sum of the ``inputs``, as one line for each interval."""
@@ -121,8 +120,7 @@ def train(examples: DataFrame, classes: int) -> Model:
     inputs = [sql for signal in SIGNALS for sql in signal.inputs()]
     inputs += [f"double(boundary = {boundary})" for boundary in range(1, classes - 1)]
     questions = (
-        use_all_cores(smoothed)
-        .selectExpr("*", f"explode(sequence(0, {classes - 2})) AS boundary")
+        smoothed.selectExpr("*", f"explode(sequence(0, {classes - 2})) AS boundary")
         .selectExpr(f"array({', '.join(inputs)}) AS inputs", "double(label > boundary) AS label")
         .select(array_to_vector("inputs").alias("features"), "label")
     )

@@ -42,7 +42,7 @@ _FACTS = {
 
 @dataclass(frozen=True)
 class Search:
-    """How far to search. ``min_lift`` is how many times the base rate a rule's precision must be, at its lower bound."""
+    """How far to search. The lower bound of a rule's precision must be ``min_lift`` times the base rate."""
 
     max_rules: int = 5
     max_conditions: int = 3
@@ -59,7 +59,7 @@ class _Condition:
     subject: str
 
 
-def discover(examples: DataFrame, search: Search = Search()) -> RuleSet:
+def discover(examples: DataFrame, search: Search) -> RuleSet:
     """Rules for the rows whose ``actual`` is true, each chosen for what the earlier ones leave uncaught.
 
     ``examples`` holds features and profile fields, and is read twice. A rule's weight flags a transaction by itself,
@@ -74,8 +74,8 @@ def discover(examples: DataFrame, search: Search = Search()) -> RuleSet:
 
     conditions = _candidate_conditions(limits)
     mask = " | ".join(f"if({condition.sql}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
-    counts = examples.groupBy(F.expr(mask).alias("mask")).agg(F.expr("count(1) AS n"), F.expr("count_if(actual) AS caught"))
-    uncovered = materialized(counts)
+    alike = examples.groupBy(F.expr(mask).alias("mask"))
+    uncovered = materialized(alike.agg(F.expr("count(1) AS n"), F.expr("count_if(actual) AS caught")))
     candidates = _beam_search(uncovered, conditions, base_rate, search)
 
     rules = []

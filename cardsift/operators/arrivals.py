@@ -61,7 +61,7 @@ def velocity_parts(events: DataFrame) -> DataFrame:
 
 
 def _weight_in_range(rows: DataFrame, group: Sequence[str], order: Sequence, keep: Sequence[str]) -> DataFrame:
-    """For each row that ``asks``: the ``weight`` of its group's rows up to it with a ``value`` from ``low`` to ``high``."""
+    """For each row that ``asks``: the ``weight`` of its group's rows up to it whose ``value`` is in its range."""
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     numbered = rows.withColumn("position", position).sortWithinPartitions(*group, *order)
     needed = numbered.select(*keep, "position", "asks", "weight", "value", "low", "high")
@@ -107,7 +107,7 @@ def _weight_below(
         low_weight = np.concatenate([[0], np.cumsum(weights * is_low)])
         goes_high = (bounds >> bit) & 1 == 1
         total += goes_high * (low_weight[end] - low_weight[start])
-        start, end = (np.where(goes_high, low_rows[-1] + edge - low_rows[edge], low_rows[edge]) for edge in (start, end))
+        start, end = (np.where(goes_high, low_rows[-1] + at - low_rows[at], low_rows[at]) for at in (start, end))
         split = np.argsort(~is_low, kind="stable")
         ranks, weights = ranks[split], weights[split]
     return total

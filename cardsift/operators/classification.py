@@ -61,26 +61,18 @@ def classify_with_profiles(profiled: DataFrame, model: ModelService) -> DataFram
     )
 
 
-def prompts_of_all_versions(profiled: DataFrame) -> DataFrame:
-    """``facts``, ``bullets`` and ``prompt`` per row and ``model_version``; version 3 only for rows with a profile."""
-    versions = profiled.withColumn("model_version", F.explode(F.lit(list(TEMPLATES))))
-    facts, bullets, prompts = [], [], []
-    for version, template in TEMPLATES.items():
-        chosen = F.col("model_version") == version
-        facts.append(F.when(chosen, template.facts()))
-        bullets.append(F.when(chosen, template.bullets()))
-        prompts.append(F.when(chosen, template.assemble(F.col("facts"), F.col("bullets"))))
-    return (
-        versions.where("has_profile OR model_version != 'v3'")
-        .withColumns({"facts": F.coalesce(*facts), "bullets": F.coalesce(*bullets)})
-        .select("transaction_id", "model_version", "facts", "bullets", F.coalesce(*prompts).alias("prompt"))
-    )
+def version_prompts(profiled: DataFrame, version: str) -> DataFrame:
+    """One version's ``facts``, ``bullets`` and ``prompt`` for rows from ``attach_profiles``."""
+    template = TEMPLATES[version]
+    rows = profiled.where("has_profile") if template.needs_profile else profiled
+    parts = {"model_version": F.lit(version), "facts": template.facts(), "bullets": template.bullets()}
+    prompt = template.assemble(F.col("facts"), F.col("bullets"))
+    return rows.withColumns(parts).select("transaction_id", *parts, prompt.alias("prompt"))
 
 
 def batch_requests(prompts: DataFrame) -> DataFrame:
-    """Each prompt in the shape of ``Request.body()``, beside its transaction id and version."""
+    """Each prompt in the shape of ``Request.body()``, beside its transaction id."""
     return prompts.selectExpr(
-        "model_version",
         "transaction_id",
         "array(struct('user' AS role, array(struct(prompt AS text)) AS content)) AS messages",
         f"struct({TEMPERATURE} AS temperature, {MAX_OUTPUT_TOKENS} AS maxTokens) AS inferenceConfig",

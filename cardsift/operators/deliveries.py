@@ -62,6 +62,14 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*_ORIGIN, "raw_line", "reason")
 
 
+def verdicts_by_file(parsed: DataFrame) -> DataFrame:
+    """From ``parse_lines``, each file's ``lines`` per ``verdict`` ('valid' or a reason), and their ``share`` of it."""
+    counts = parsed.groupBy("file_name", F.expr("coalesce(reason, 'valid') AS verdict")).agg(
+        F.expr("count(1) AS lines"), F.expr("min(line_no) AS first_line_no")
+    )
+    return counts.selectExpr("*", "lines / sum(lines) OVER (PARTITION BY file_name) AS share")
+
+
 def _unquoted(index: int) -> str:
     field = f"get(fields, {index})"
     inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""

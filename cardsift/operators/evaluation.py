@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.labels import OUTCOMES, POLICIES, is_positive, outcome, outcome_counts, severity
+from cardsift.functions.labels import OUTCOMES, POLICIES, is_positive, label_of, outcome, outcome_counts, severity
 from cardsift.operators.merges import review_changes, unreviewed
 from cardsift.operators.rows import latest
 
@@ -22,6 +22,15 @@ def labelled(transactions: DataFrame, truth: DataFrame, how: str = "inner") -> D
     return transactions.dropDuplicates(["transaction_id"]).join(verdicts(truth), "transaction_id", how)
 
 
+def label_delays(transactions: DataFrame, truth: DataFrame) -> DataFrame:
+    """The ``labels`` per class and calendar days from payment to label, and the class's ``share_arrived`` by then."""
+    delay = F.expr("datediff(to_date(labeled_at), to_date(ts)) AS delay_days")
+    groups = labelled(transactions, truth).groupBy(label_of("actual_severity", "OTHER").alias("truth_class"), delay)
+    by_then = "sum(labels) OVER (PARTITION BY truth_class ORDER BY delay_days)"
+    share = f"{by_then} / sum(labels) OVER (PARTITION BY truth_class) AS share_arrived"
+    return groups.agg(F.expr("count(1) AS labels")).selectExpr("*", share)
+
+
 def latest_predictions(predictions: DataFrame) -> DataFrame:
     """Each version's last run per transaction, with whether it is positive (``predicted``) and ``predicted_severity``.
 
@@ -43,6 +52,12 @@ def with_outcomes(truth: DataFrame, predictions: DataFrame, policy: str = "flagg
     return renamed.withColumn("outcome", outcome("truth", "prediction", policy))
 
 
+def outcome_totals(outcomes: DataFrame) -> DataFrame:
+    """``tp``, ``tn``, ``fp`` and ``fn`` per ``model_version``, from rows that are tagged with their ``outcome``."""
+    counts = (F.expr(f"count_if(outcome = '{name.upper()}') AS {name}") for name in OUTCOMES)
+    return outcomes.groupBy("model_version").agg(*counts)
+
+
 def count_outcomes(truth: DataFrame, predictions: DataFrame, policies: Sequence[str] = tuple(POLICIES)) -> DataFrame:
     """``tp``, ``tn``, ``fp`` and ``fn`` per ``model_version`` and ``policy``; zeros for a version without any truth."""
     actual = [is_positive("true_label", policy).alias(f"actual_{policy}") for policy in policies]
@@ -118,6 +133,6 @@ def outcome_moves(truth: DataFrame, reviews: DataFrame, predictions: DataFrame)
         .join(revised, "transaction_id", "left")
         .withColumn("after", F.expr("CASE WHEN withdrawn IS NULL THEN before WHEN NOT withdrawn THEN revised END"))
     )
-    judged = "CASE {0} WHEN true THEN if(predicted, 'TP', 'FN') WHEN false THEN if(predicted, 'FP', 'TN') ELSE 'NONE' END"
+    judged = "if({0} IS NULL, 'NONE', if({0}, if(predicted, 'TP', 'FN'), if(predicted, 'FP', 'TN')))"
     outcomes = [F.expr(judged.format(when)).alias(f"outcome_{when}") for when in ("before", "after")]
     return paired.groupBy("model_version", *outcomes).agg(F.expr("count(1) AS n"))

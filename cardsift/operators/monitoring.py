@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import month_start
 from cardsift.functions.money import is_finite
-from cardsift.operators.rows import collect_summary
+from cardsift.operators.rows import collect_summary, value_counts
 from cardsift.sources.schemas import FEATURES
 
 # The upper edges, included, of the bins of the numeric features.
@@ -23,9 +23,9 @@ SKETCH_MERGE_GROUPS = 256
 
 def _drift_bin(feature: str) -> str:
     if feature not in DRIFT_EDGES:
-        return f"string({feature})"
+        return feature
     edges_below = " + ".join(f"int({feature} > {edge})" for edge in DRIFT_EDGES[feature])
-    return f"if(isnan({feature}), NULL, string({edges_below}))"
+    return f"if(isnan({feature}), NULL, {edges_below})"
 
 
 def population_stability(transactions: DataFrame) -> DataFrame:
@@ -38,13 +38,13 @@ def population_stability(transactions: DataFrame) -> DataFrame:
 
     binned = [F.expr(_drift_bin(name)).alias(name) for name in FEATURES]
     once = transactions.select("transaction_id", month_start("ts").alias("month"), *binned).distinct()
-    counts = once.unpivot("month", list(FEATURES), "feature", "bin").groupBy("month", "feature", "bin").count()
+    counts = value_counts(once, ["month"], list(FEATURES))
 
     is_later = F.array_contains(later, F.col("month"))
     compared_in = F.explode(F.when(is_later, F.array("month")).otherwise(later))
     paired = (
         counts.withColumn("month_start", compared_in)
-        .groupBy("month_start", "feature", "bin")
+        .groupBy("month_start", "feature", "value")
         .agg(
             F.expr("sum(if(month = month_start, 0, count)) AS first_count"),
             F.expr("sum(if(month = month_start, count, 0)) AS later_count"),

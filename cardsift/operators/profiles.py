@@ -88,7 +88,8 @@ def tally_habits(transactions: DataFrame, keys: Sequence[str] = ("customer_id",)
 
     Every row counts, so repeated rows must have been removed.
     """
-    habits = [f"{number}, string({name})" for number, name in enumerate(_HABITS.values()) if name in transactions.columns]
+    given = transactions.columns
+    habits = [f"{number}, string({name})" for number, name in enumerate(_HABITS.values()) if name in given]
     observations = transactions.withColumn("amount_cents", cents("amount")).selectExpr(
         *keys,
         f"stack({len(habits)}, {', '.join(habits)}) AS (habit, value)",
@@ -97,7 +98,7 @@ def tally_habits(transactions: DataFrame, keys: Sequence[str] = ("customer_id",)
         "amount_cents",
         "bigint(velocity_24h IS NOT NULL) AS velocities",
         "double(velocity_24h) AS velocity_total",
-        f"{'ts' if 'ts' in transactions.columns else 'CAST(NULL AS TIMESTAMP_NTZ)'} AS last_seen_at",
+        f"{'ts' if 'ts' in given else 'CAST(NULL AS TIMESTAMP_NTZ)'} AS last_seen_at",
     )
     return add_tallies(observations, keys)
 

@@ -1,4 +1,4 @@
-"""Choosing among rows that share a key, and fetching small summaries."""
+"""General helpers: choosing among rows that share a key, counting values, and handling small summaries."""
 
 from collections.abc import Sequence
 
@@ -31,6 +31,17 @@ def first_per_group(
     return numbered.where(f"{position} <= {count}")
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value``, as text, of every ``feature`` per key.
+
+    Whole combinations are counted first, so that only those, and not all rows, are multiplied by the features.
+    """
+    combinations = rows.groupBy(*keys, *features).count()
+    named = ", ".join(f"'{name}', string({name})" for name in features)
+    values = combinations.selectExpr(*keys, "count", f"stack({len(features)}, {named}) AS (feature, value)")
+    return values.groupBy(*keys, "feature", "value").agg(F.expr("sum(count) AS count"))
+
+
 def with_placeholders(rows: DataFrame, **groups: Sequence[str]) -> DataFrame:
     """Add an otherwise null row for every combination of the given values, so that empty groups are reported too."""
     placeholders = rows.sparkSession.sql("SELECT 1").select()

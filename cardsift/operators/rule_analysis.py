@@ -11,6 +11,7 @@ from cardsift.functions.literals import sql_text
 from cardsift.functions.rules import BEHAVIORAL, OPERATIONAL, RuleSet
 from cardsift.operators.evaluation import labelled
 from cardsift.operators.rows import with_placeholders
+from cardsift.operators.scoring import with_score
 from cardsift.operators.skew import lookup
 from cardsift.sources.schemas import PROFILE_FIELDS
 from cardsift.sources.scratch import materialized
@@ -24,8 +25,14 @@ def firing_patterns(transactions: DataFrame, truth: DataFrame, rules: RuleSet) -
 
     Anything that depends only on the rules' weights can be worked out from these few rows.
     """
-    flagged = labelled(transactions.select("transaction_id", *rules.flags()), truth)
-    return flagged.groupBy(*(rule.name for rule in rules.rules), "actual").agg(F.expr("count(1) AS n"))
+    counts, packed = _packed_patterns(transactions, truth, rules)
+    return counts.select(*packed.flags(), "actual", "n")
+
+
+def _packed_patterns(transactions: DataFrame, truth: DataFrame, rules: RuleSet) -> tuple[DataFrame, RuleSet]:
+    words, packed = rules.packed("fired")
+    patterns = labelled(transactions.withColumns(words), truth).groupBy(*words, "actual")
+    return patterns.agg(F.expr("count(1) AS n")), packed
 
 
 def effectiveness(labelled_rows: DataFrame, rule_sets: Sequence[RuleSet]) -> DataFrame:
@@ -48,10 +55,10 @@ def effectiveness(labelled_rows: DataFrame, rule_sets: Sequence[RuleSet]) -> Dat
 
 def ablation(transactions: DataFrame, truth: DataFrame, rules: RuleSet = OPERATIONAL) -> DataFrame:
     """Outcomes with each rule switched off in turn and with 'none' off, and how many transactions change band."""
-    whole = rules.over_flags()
+    patterns, whole = _packed_patterns(transactions, truth, rules)
     variants = {"none": whole} | {rule.name: whole.without(rule.name) for rule in rules.rules}
     scores = F.map_from_arrays(F.lit(list(variants)), F.array(*(variant.score() for variant in variants.values())))
-    rescored = firing_patterns(transactions, truth, rules).select(
+    rescored = patterns.select(
         "n", "actual", whole.score().alias("whole_score"), F.explode(scores).alias("removed_rule", "score")
     )
     moved = F.when(band("score") != band("whole_score"), F.col("n")).otherwise(0)
@@ -121,6 +128,22 @@ def backtest_profiles(transactions: DataFrame, truth: DataFrame, sources: Mappin
     )
 
 
+def stale_profiles(stored: DataFrame, learned: DataFrame) -> DataFrame:
+    """The customers for whom a payment just like their ``learned`` profile scores above 0 on their ``stored`` one."""
+    typical = learned.selectExpr(
+        "customer_id",
+        "history_size",
+        "avg_amount AS amount",
+        "avg_velocity AS velocity_24h",
+        "common_country AS merchant_country",
+        "preferred_category AS merchant_category",
+        "false AS device_changed",
+        "string(NULL) AS merchant_risk",
+    )
+    scored = with_score(typical.join(stored, "customer_id"), BEHAVIORAL, "typical_score")
+    return scored.where("typical_score > 0").select("customer_id", "history_size", "typical_score", "risk_factors")
+
+
 def review_tiers(
     transactions: DataFrame, truth: DataFrame, merchants: DataFrame, prior_weight: float, underrated_from: float
 ) -> DataFrame:

@@ -68,7 +68,13 @@ def _as_rule(row: Row) -> Rule:
 
 
 def score_under_each(transactions: DataFrame, rule_sets: Sequence[RuleSet]) -> DataFrame:
-    """Every row once per rule set, with ``rule_set``, ``score``, ``risk_factors`` and ``rule_label``."""
-    results = F.array(*(F.struct(F.lit(rules.name), rules.score(), rules.reasons()) for rules in rule_sets))
-    named = results.cast("array<struct<rule_set: string, score: int, risk_factors: string>>")
-    return transactions.select("*", F.inline(named)).withColumn("rule_label", band("score"))
+    """Each distinct ``transaction_id`` once per ``rule_set``, with ``score``, ``rule_label`` and ``risk_factors``."""
+    flags, results = {}, []
+    for number, rules in enumerate(rule_sets):
+        words, packed = rules.packed(f"fired_{number}")
+        flags |= words
+        results.append(F.struct(F.lit(rules.name), packed.score(), packed.reasons()))
+    named = F.array(*results).cast("array<struct<rule_set: string, score: int, risk_factors: string>>")
+    once = transactions.withColumns(flags).select("transaction_id", *flags).distinct()
+    scored = once.select("transaction_id", F.inline(named))
+    return scored.select("transaction_id", "rule_set", "score", band("score").alias("rule_label"), "risk_factors")

@@ -33,5 +33,5 @@ def rule_alerts(transactions: DataFrame, rules: RuleSet = OPERATIONAL) -> DataFr
 
 
 def baseline_labels(transactions: DataFrame, rules: RuleSet = OPERATIONAL) -> DataFrame:
-    """A ``true_label`` for every row from the rules' band, without the features or the score that would give it away."""
+    """A ``true_label`` for every row from the rules' band, without the features or score that give it away."""
     return with_score(transactions, rules, "score", "true_label").select("transaction_id", "true_label")

@@ -5,9 +5,25 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.labels import LABELS
 from cardsift.functions.replies import CONTEXT_WINDOW_TOKENS
+from cardsift.inference.service import CHARACTERS_PER_TOKEN, MAX_OUTPUT_TOKENS
 from cardsift.operators.classification import TOKEN_COLUMNS, read_replies
 
 
+def token_budget(prompts: DataFrame) -> DataFrame:
+    """Per version, the ``calls``, their estimated ``input_tokens`` and the most that they may output."""
+    tokens = f"ceil(length(prompt) / {CHARACTERS_PER_TOKEN}) AS tokens"
+    return (
+        prompts.selectExpr("model_version", tokens)
+        .groupBy("model_version")
+        .agg(
+            F.expr("count(1) AS calls"),
+            F.expr("sum(tokens) AS input_tokens"),
+            F.expr("max(tokens) AS longest_prompt_tokens"),
+            F.expr(f"count(1) * {MAX_OUTPUT_TOKENS} AS max_output_tokens"),
+        )
+    )
+
+
 def token_usage(predictions: DataFrame, context_window: int = CONTEXT_WINDOW_TOKENS) -> DataFrame:
     """Calls and tokens per version and day, per version, and overall. Reruns count, as each was paid for."""
     tokens = [f"coalesce({name}, 0) AS {name}" for name in TOKEN_COLUMNS]

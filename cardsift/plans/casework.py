@@ -29,20 +29,24 @@ def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.summarize_customers(scored, slice_widths(transactions, "ts"))
 
 
-def stratified_evaluation_sample(spark: SparkSession, data_dir: str, *, per_band: int = 100, seed: int = 42) -> DataFrame:
+def stratified_evaluation_sample(
+    spark: SparkSession, data_dir: str, *, per_band: int = 100, seed: int = 42
+) -> DataFrame:
     """Draw a repeatable, weighted sample from each risk band, to try a paid model or fill an audit within a budget."""
     return casework.stratified_sample(with_risk_score(read_input(spark, data_dir, "card_transactions")), per_band, seed)
 
 
 def device_sharing_rings(spark: SparkSession, data_dir: str, *, max_device_customers: int = 10) -> DataFrame:
-    """Group customers who are linked through chains of shared devices into rings, and count each ring's confirmed fraud.
+    """Group customers linked through chains of shared devices into rings, and count each ring's confirmed fraud.
 
     A device with more than ``max_device_customers`` is a public terminal and links nobody.
     """
     return networks.rings(*_devices_and_risk(spark, data_dir, max_device_customers))
 
 
-def spread_fraud_risk(spark: SparkSession, data_dir: str, *, max_device_customers: int = 10, steps: int = 10) -> DataFrame:
+def spread_fraud_risk(
+    spark: SparkSession, data_dir: str, *, max_device_customers: int = 10, steps: int = 10
+) -> DataFrame:
     """Spread confirmed fraud along shared devices, giving each linked customer a network risk from 0 to 1."""
     return networks.spread_risk(*_devices_and_risk(spark, data_dir, max_device_customers), steps)
 

@@ -5,7 +5,8 @@ from cardsift.plans import shared_sql as sql
 _RISKIEST_FIRST = f"ORDER BY risk_score DESC, {sql.AMOUNT} DESC NULLS LAST, transaction_id"
 
 REVIEW_QUEUE = f"""
-    SELECT ts::DATE AS payment_date, (row_number() OVER (PARTITION BY ts::DATE {_RISKIEST_FIRST}))::INT AS queue_position,
+    SELECT ts::DATE AS payment_date,
+           (row_number() OVER (PARTITION BY ts::DATE {_RISKIEST_FIRST}))::INT AS queue_position,
            transaction_id, customer_id, risk_score
     FROM (FROM {sql.SCORED} WHERE risk_score >= 30
           QUALIFY customer_id IS NULL OR row_number() OVER (PARTITION BY ts::DATE, customer_id {_RISKIEST_FIRST}) = 1)
@@ -57,7 +58,8 @@ DEVICE_RINGS = f"""
         SELECT customer_id, customer_id FROM own
         UNION
         SELECT reached.customer_id, neighbour FROM reached JOIN links ON links.customer_id = other)
-    SELECT customer_id, ring_id, count(*) OVER ring AS ring_size, {sql.count("own_risk > 0")} OVER ring AS fraud_customers
+    SELECT customer_id, ring_id, count(*) OVER ring AS ring_size,
+           {sql.count("own_risk > 0")} OVER ring AS fraud_customers
     FROM (SELECT customer_id, min(other) AS ring_id FROM reached GROUP BY ALL) JOIN own USING (customer_id)
     WINDOW ring AS (PARTITION BY ring_id)"""
 

@@ -5,24 +5,26 @@ so that nothing is ever paid for by accident.
 """
 
 import logging
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.prompts import MODEL_ONLY, TEMPLATES, WITH_RULES
 from cardsift.inference import stand_ins
-from cardsift.inference.calls import answer_missing
+from cardsift.inference.calls import answer_missing, answered_requests, final_replies, unanswered_requests
 from cardsift.inference.hosted import SETTINGS_PREFIX, configured_model
 from cardsift.inference.service import ModelService
 from cardsift.operators import classification
 from cardsift.operators.classification import TOKEN_COLUMNS, read_replies
 from cardsift.operators.profiles import attach_profiles
-from cardsift.operators.skew import use_all_cores
+from cardsift.operators.usage import token_budget
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import TRANSACTION_RECORD
+from cardsift.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +73,7 @@ def classify_with_profiles(
     profiled = attach_profiles(transactions, profiles)
     unknown = profiled.where("NOT has_profile").select(transactions.columns)
     if strict and (example := unknown.first()):
-        raise MissingProfileError(f"Customer {example.customer_id} of transaction {example.transaction_id} has no profile")
+        raise MissingProfileError(f"The customer of transaction {example.transaction_id} has no profile")
     predictions, _ = run_together(
         spark,
         lambda: outputs.store("predictions_v3", classification.classify_with_profiles(profiled, model), "csv"),
@@ -91,11 +93,11 @@ def resume_classification(
     transactions, calls = read_inputs(spark, data_dir, "card_transactions", "model_calls")
     outputs = Outputs(spark, output_dir)
     logged = outputs.store("logged_replies_v2", classification.usable_replies(calls, "v2"))
-    replies = outputs.keyed_table("replies_v2", "transaction_id")
-    unanswered = transactions.select(*TRANSACTION_RECORD).join(logged, "transaction_id", "left_anti")
+    replies = outputs.table("replies_v2")
+    unanswered = transactions.select(*TRANSACTION_RECORD).distinct().join(logged, "transaction_id", "left_anti")
     answer_missing(unanswered, WITH_RULES.prompt(), model, replies)
 
-    new = read_replies(replies.read()).selectExpr("transaction_id", "classification AS new_label")
+    new = read_replies(final_replies(replies)).selectExpr("transaction_id", "classification AS new_label")
     return (
         transactions.select("transaction_id")
         .distinct()
@@ -113,17 +115,17 @@ def resume_classification(
 def infer_with_retries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ModelService = stand_ins.FLAKY
 ) -> DataFrame:
-    """Label each distinct transaction through an unreliable model; a request that keeps failing spoils only its own row.
+    """Label each distinct transaction through an unreliable model; a failed request spoils only its own row.
 
     The ``model`` sets the number of tries and of concurrent calls. Replies are stored in ``replies_v1`` and requests
     that failed for good in ``failed_requests``; running the job again sends only those.
     """
     outputs = Outputs(spark, output_dir)
-    replies = outputs.keyed_table("replies_v1", "transaction_id")
-    transactions = read_input(spark, data_dir, "card_transactions").select(*TRANSACTION_RECORD)
+    replies = outputs.table("replies_v1")
+    transactions = read_input(spark, data_dir, "card_transactions").select(*TRANSACTION_RECORD).distinct()
     answer_missing(transactions, MODEL_ONLY.prompt(), model, replies)
-    outputs.table("failed_requests").replace(replies.read().where("error IS NOT NULL").drop("response"))
-    return read_replies(replies.read()).selectExpr(
+    failed = outputs.store("failed_requests", unanswered_requests(replies))
+    return read_replies(answered_requests(replies).unionByName(failed)).selectExpr(
         "transaction_id",
         "classification",
         "attempts",
@@ -146,16 +148,16 @@ def classify_with_hosted_model(
     if hosted is None:
         log.warning("%surl is not set: rehearsing with stand-ins, no hosted model is called", SETTINGS_PREFIX)
     outputs = Outputs(spark, output_dir)
-    transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
-    records = transactions.select(*TRANSACTION_RECORD)
-    rows = {"v1": records, "v2": records, "v3": attach_profiles(records, profiles).where("has_profile")}
+    profiled = _distinct_with_profiles(spark, data_dir)
 
     answered = []
     for version, template in TEMPLATES.items():
         service = hosted or stand_ins.FOR_VERSION[version]
-        replies = outputs.keyed_table(f"{service.name}/replies_{version}", "transaction_id")
-        answer_missing(rows[version], template.prompt(), service, replies)
-        answered.append(replies.read().withColumns({"model_version": F.lit(version), "model": F.lit(service.name)}))
+        replies = outputs.table(f"{quote(service.name, safe='')}/replies_{version}")
+        rows = profiled.where("has_profile") if template.needs_profile else profiled
+        answer_missing(rows, template.prompt(), service, replies)
+        origin = {"model_version": F.lit(version), "model": F.lit(service.name)}
+        answered.append(final_replies(replies).withColumns(origin))
     return read_replies(reduce(DataFrame.unionByName, answered)).select(
         "transaction_id", "model_version", "model", "classification", *TOKEN_COLUMNS, "attempts", "error"
     )
@@ -164,11 +166,28 @@ def classify_with_hosted_model(
 def render_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Render each distinct transaction's prompt in all three versions, for a provider's batch inference.
 
-    The table ``requests`` gets one JSON request per line, in a folder per version.
+    The tables ``requests/<version>`` get one JSON request per line. Version 3 needs a profile.
     """
+    outputs = Outputs(spark, output_dir)
+    profiled = _distinct_with_profiles(spark, data_dir)
+    prompts = {version: classification.version_prompts(profiled, version) for version in TEMPLATES}
+    exports = [
+        partial(outputs.table(f"requests/{version}", "json").replace, classification.batch_requests(rows))
+        for version, rows in prompts.items()
+    ]
+    run_together(spark, *exports)
+    return reduce(DataFrame.unionByName, prompts.values())
+
+
+def forecast_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the calls and tokens that labelling every distinct transaction would take per version, before paying."""
+    profiled = _distinct_with_profiles(spark, data_dir)
+    prompts = (classification.version_prompts(profiled, version) for version in TEMPLATES)
+    return token_budget(reduce(DataFrame.unionByName, prompts))
+
+
+def _distinct_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all three versions start from, computed once."""
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
-    once = use_all_cores(transactions.select(*TRANSACTION_RECORD).distinct())
-    prompts = classification.prompts_of_all_versions(attach_profiles(once, profiles, traffic=transactions))
-    requests = Outputs(spark, output_dir).table("requests", "json", partition_by=["model_version"])
-    requests.replace(classification.batch_requests(prompts))
-    return prompts
+    once = transactions.select(*TRANSACTION_RECORD).distinct()
+    return materialized(attach_profiles(once, profiles, traffic=transactions))

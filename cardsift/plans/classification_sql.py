@@ -62,6 +62,11 @@ PROMPTS = " UNION ".join(
     f"SELECT transaction_id, model_version, facts, bullets, prompt FROM {rows}" for rows in (_V1, _V2, _V3)
 )
 
+TOKEN_BUDGET = f"""
+    SELECT model_version, count(*) AS calls, sum((length(prompt) + 3) // 4)::BIGINT AS input_tokens,
+           max((length(prompt) + 3) // 4) AS longest_prompt_tokens, 5 * count(*) AS max_output_tokens
+    FROM ({PROMPTS}) GROUP BY model_version"""
+
 RESUMED_CLASSIFICATIONS = f"""
     WITH stored AS (
         FROM {PARSED_CALLS} WHERE model_version = 'v2' AND error_code IS NULL AND reply_text IS NOT NULL

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import evaluation
 from cardsift.operators.rows import collect_summary
-from cardsift.session import run_together
 from cardsift.sources.exports import publish, read_published
 from cardsift.sources.inputs import read_inputs
 from cardsift.sources.outputs import Outputs
@@ -21,13 +20,14 @@ def evaluate_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
     outcomes = evaluation.with_outcomes(truth, predictions).select(
         "model_version", "transaction_id", "truth", "prediction", "score", "outcome"
     )
-    totals, _ = run_together(
-        spark,
-        lambda: collect_summary(evaluation.count_outcomes(truth, predictions, ["flagged"]).drop("policy"), "versions"),
-        lambda: outputs.table("outcomes", "csv", partition_by=["model_version"]).replace(outcomes),
-    )
+    table = outputs.table("outcomes", "csv", partition_by=["model_version"])
+    table.replace(outcomes)
+    # Spark files an empty partition value as null.
+    stored = table.read().fillna({"model_version": ""})
+    every_version = stored.unionByName(predictions.select("model_version"), allowMissingColumns=True)
+    totals = collect_summary(evaluation.outcome_totals(every_version), "versions")
     outputs.report("outcome_totals", [row.asDict() for row in sorted(totals)])
-    return outcomes
+    return stored
 
 
 def compare_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,9 +37,8 @@ def compare_versions(spark: SparkSession, data_dir: str, output_dir: str | None
     ``comparison_summary.json`` gives their number and the column names.
     """
     outputs = Outputs(spark, output_dir)
-    comparison = _comparison(spark, data_dir)
-    rows, _ = run_together(spark, comparison.count, lambda: outputs.table("comparison", "csv").replace(comparison))
-    outputs.report("comparison_summary", {"rows": rows, "columns": comparison.columns})
+    comparison = outputs.store("comparison", _comparison(spark, data_dir), "csv")
+    outputs.report("comparison_summary", {"rows": comparison.count(), "columns": comparison.columns})
     return comparison
 
 

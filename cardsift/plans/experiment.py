@@ -58,14 +58,16 @@ def run_experiment(
             for version, classify in _CLASSIFIERS.items()
         }
 
-    inputs = stage("inputs", attach_profiles, transactions.select(*TRANSACTION_RECORD).distinct(), profiles, transactions)
+    once = transactions.select(*TRANSACTION_RECORD).distinct()
+    inputs = stage("inputs", attach_profiles, once, profiles, transactions)
     truth, predictions = run_together(spark, partial(stage, "truth", baseline_labels, inputs), classify_all)
 
     comparison = outputs.table("comparison", "csv")
+    all_labels = _stacked(predictions, "classification")
     *outcomes, _, _ = run_together(
         spark,
         *(partial(stage, f"outcomes_{name}", _outcomes, truth, name, rows) for name, rows in predictions.items()),
-        partial(stage, "confusion_matrices", evaluation.confusion_cells, truth, _stacked(predictions, "classification")),
+        partial(stage, "confusion_matrices", evaluation.confusion_cells, truth, all_labels),
         partial(comparison.create_once, partial(_comparison, truth, predictions)),
     )
     write_manifest(comparison)
@@ -110,9 +112,5 @@ def _stacked(by_version: dict[str, DataFrame], *columns: str) -> DataFrame:
 
 def _totals(truth: DataFrame, outcomes: dict[str, DataFrame]) -> DataFrame:
     answered = _stacked(outcomes, "prediction", "outcome").where("prediction IS NOT NULL")
-    counts = (
-        with_placeholders(answered, model_version=list(outcomes))
-        .groupBy("model_version")
-        .agg(*(F.expr(f"count_if(outcome = '{name.upper()}') AS {name}") for name in OUTCOMES))
-    )
+    counts = evaluation.outcome_totals(with_placeholders(answered, model_version=list(outcomes)))
     return counts.withColumn("unclassified", truth.selectExpr("count(1)").scalar() - F.expr(" + ".join(OUTCOMES)))

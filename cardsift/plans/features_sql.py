@@ -5,14 +5,16 @@ from cardsift.plans import shared_sql as sql
 _DERIVED = f"""(
     SELECT e.*,
            if(customer_id IS NULL, NULL, count(*) OVER last_day) AS velocity_24h,
-           if(customer_id IS NULL, NULL, last_value(nullif(device_id, '') IGNORE NULLS) OVER earlier) AS previous_device,
+           if(customer_id IS NULL, NULL,
+              last_value(nullif(device_id, '') IGNORE NULLS) OVER earlier) AS previous_device,
            coalesce(nullif(device_id, '') <> previous_device, false) AS device_changed,
            if(customer_id IS NULL, NULL,
               ts::DATE - coalesce(opened_on, min(ts::DATE) OVER (PARTITION BY customer_id))) AS customer_age_days,
            if(customer_id IS NULL, NULL, if(opened_on IS NULL, 'first_seen', 'register')) AS age_source
     FROM {sql.EVENTS} e LEFT JOIN customer_accounts USING (customer_id)
     WINDOW last_day AS (PARTITION BY customer_id ORDER BY ts RANGE INTERVAL 24 HOURS PRECEDING),
-           earlier AS (PARTITION BY customer_id ORDER BY ts, auth_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+           earlier AS (PARTITION BY customer_id ORDER BY ts, auth_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
 VELOCITIES = f"SELECT auth_id, customer_id, ts, velocity_24h FROM {_DERIVED}"
 DEVICE_CHANGES = f"SELECT auth_id, customer_id, previous_device, device_changed FROM {_DERIVED}"

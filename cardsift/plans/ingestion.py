@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import deliveries, merges, validation
-from cardsift.operators.skew import use_all_cores
 from cardsift.session import run_together
+from cardsift.sources import files
+from cardsift.sources.delivered_files import read_delivered_files
 from cardsift.sources.inputs import read_checked, read_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import TRANSACTION_RECORD
@@ -19,7 +20,7 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
     refused files, go to ``quarantined_lines`` with the reason. Returns one row per valid line, repeats kept.
     """
     outputs = Outputs(spark, output_dir)
-    parsed = _parse_deliveries(spark, data_dir)
+    parsed = materialized(_parsed_lines(spark, data_dir))
     stored, _ = run_together(
         spark,
         lambda: outputs.store("delivered_transactions", deliveries.valid_lines(parsed)),
@@ -28,6 +29,14 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
     return stored.select("file_name", *TRANSACTION_RECORD)
 
 
+def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivered file's valid lines and its refused ones by reason, to tell the acquirer what to send again.
+
+    ``first_line_no`` points to an example of each verdict.
+    """
+    return deliveries.verdicts_by_file(_parsed_lines(spark, data_dir))
+
+
 def upsert_transaction_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered files into ``corrected_transactions``: correct known transactions and insert new ones.
 
@@ -38,7 +47,7 @@ def upsert_transaction_corrections(spark: SparkSession, data_dir: str, output_di
     table = outputs.keyed_table("corrected_transactions", "transaction_id")
     parsed, _ = run_together(
         spark,
-        lambda: _parse_deliveries(spark, data_dir),
+        lambda: materialized(_parsed_lines(spark, data_dir)),
         lambda: table.create_once(lambda: merges.uncorrected(read_input(spark, data_dir, "card_transactions"))),
     )
     run_together(
@@ -85,5 +94,10 @@ def assign_customer_ids(
     return Outputs(spark, output_dir).store("card_transactions", assigned).select("transaction_id", "customer_id")
 
 
-def _parse_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialized(deliveries.parse_lines(use_all_cores(read_input(spark, data_dir, "transaction_csv_lines"))))
+def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the files in ``deliveries`` if there is such a folder, else from the table ``transaction_csv_lines``."""
+    if files.is_folder(spark, f"{data_dir}/deliveries"):
+        lines = read_delivered_files(spark, f"{data_dir}/deliveries")
+    else:
+        lines = read_input(spark, data_dir, "transaction_csv_lines")
+    return deliveries.parse_lines(lines)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import merges
-from cardsift.operators.evaluation import outcome_moves
+from cardsift.operators.evaluation import label_delays, outcome_moves
 from cardsift.operators.scoring import baseline_labels
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
@@ -35,3 +35,11 @@ def apply_label_reviews(spark: SparkSession, data_dir: str, output_dir: str | No
 def restate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each version's reported outcomes move once the label reviews are applied; 'NONE' means no label."""
     return outcome_moves(*read_inputs(spark, data_dir, "ground_truth", "label_reviews", "recorded_predictions"))
+
+
+def label_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days after the payment each class of label arrives, and the share that is in by then.
+
+    Where fraud is confirmed later than the rest, figures for recent days flatter a classifier; this says for how long.
+    """
+    return label_delays(*read_inputs(spark, data_dir, "card_transactions", "ground_truth"))

@@ -26,3 +26,10 @@ OUTCOME_MOVES = f"""
     LEFT JOIN ground_truth b ON b.transaction_id = p.transaction_id
     LEFT JOIN ({REVIEWED_TRUTH}) a ON a.transaction_id = p.transaction_id
     GROUP BY ALL"""
+
+LABEL_DELAYS = f"""
+    SELECT truth_class, delay_days, count(*) AS labels, share_arrived
+    FROM (SELECT {sql.label_class("true_label")} AS truth_class, (labeled_at::DATE - ts::DATE)::INT AS delay_days,
+                 cume_dist() OVER (PARTITION BY truth_class ORDER BY delay_days) AS share_arrived
+          FROM {sql.LABELLED})
+    GROUP BY ALL"""

@@ -14,6 +14,7 @@ from cardsift.operators.evaluation import labelled, latest_predictions, verdicts
 from cardsift.operators.profiles import attach_profiles
 from cardsift.operators.ranking import with_top_flag
 from cardsift.operators.rule_analysis import firing_patterns
+from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import FEATURES, PROFILE_FIELDS
@@ -25,13 +26,13 @@ ALERT_PROBABILITY = 0.5
 
 
 def tune_rule_weights(spark: SparkSession, data_dir: str, *, step: int = 5) -> DataFrame:
-    """Adjust the hand-set operational weights by ``step`` at a time, until no such change lowers the wrong decisions."""
+    """Adjust the hand-set operational weights by ``step`` at a time, while that lowers the wrong decisions."""
     patterns = firing_patterns(*read_inputs(spark, data_dir, "card_transactions", "ground_truth"), OPERATIONAL)
     return weights.tune_weights(patterns, OPERATIONAL, step)
 
 
 def learn_rule_weights(spark: SparkSession, data_dir: str, *, penalty: float = 0.0005) -> DataFrame:
-    """Learn by logistic regression what each operational rule should weigh, in log odds; the score stays explainable."""
+    """Learn by logistic regression what each operational rule should weigh, in explainable log odds."""
     patterns = firing_patterns(*read_inputs(spark, data_dir, "card_transactions", "ground_truth"), OPERATIONAL)
     return weights.logistic_weights(patterns, OPERATIONAL, penalty)
 
@@ -137,16 +138,23 @@ def segment_customers(spark: SparkSession, data_dir: str, *, groups: int = 5, mi
     return segments.cluster(traits, groups)
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, percent: int = 1) -> DataFrame:
+def detect_anomalies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, percent: int = 1
+) -> DataFrame:
     """Score how unusual each transaction is, and mark the top ``percent``, to surface fraud that no rule describes.
 
     Labels play no part in the scores; ``anomaly_quality.json`` only says how well the scores rank them.
     """
     transactions, truth = read_inputs(spark, data_dir, "card_transactions", "ground_truth")
     scores = anomaly_scores(transactions)
-    ranking = quality.ranking(scores.join(verdicts(truth), "transaction_id"), anomaly_score="anomaly_score * 100")
+    judged = scores.join(verdicts(truth), "transaction_id")
+    flagged, ranking = run_together(
+        spark,
+        lambda: with_top_flag(scores, "anomaly_score", "transaction_id", percent, "is_anomaly"),
+        lambda: quality.ranking(judged, anomaly_score="anomaly_score * 100"),
+    )
     Outputs(spark, output_dir).report("anomaly_quality", ranking)
-    return with_top_flag(scores, "anomaly_score", "transaction_id", percent, "is_anomaly")
+    return flagged
 
 
 def _past_examples(transactions: DataFrame, truth: DataFrame, before: str) -> DataFrame:

@@ -14,7 +14,9 @@ def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.scorecard(_judged(spark, data_dir))
 
 
-def bootstrap_metric_intervals(spark: SparkSession, data_dir: str, *, resamples: int = 200, seed: int = 42) -> DataFrame:
+def bootstrap_metric_intervals(
+    spark: SparkSession, data_dir: str, *, resamples: int = 200, seed: int = 42
+) -> DataFrame:
     """Put 95% intervals around accuracy, precision and recall, so that small differences aren't over-read."""
     return metric_intervals(_judged(spark, data_dir), resamples, seed)
 

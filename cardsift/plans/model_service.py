@@ -8,7 +8,7 @@ from cardsift.sources.inputs import read_input
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every logged raw reply into a label, token counts and context use; an unreadable one gives null and zeros."""
+    """Turn every logged reply into a label, token counts and context use; an unreadable one gives null and zeros."""
     return read_replies(read_input(spark, data_dir, "model_calls")).select(
         "call_id", "transaction_id", "model_version", "classification", *TOKEN_COLUMNS, "context_usage_pct"
     )

@@ -9,7 +9,7 @@ from cardsift.sources.outputs import Outputs
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each feature's distribution has moved since the first month; a ``psi`` above 0.2 is a clear shift."""
+    """Measure how far each feature's distribution has moved since the first month; a ``psi`` above 0.2 is far."""
     return monitoring.population_stability(read_input(spark, data_dir, "card_transactions"))
 
 

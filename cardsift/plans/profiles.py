@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import moment
 from cardsift.operators import merges
 from cardsift.operators.profiles import current_profiles, learn_profiles
-from cardsift.operators.rule_analysis import backtest_profiles
+from cardsift.operators.rule_analysis import backtest_profiles, stale_profiles
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import PROFILE_FIELDS
 from cardsift.sources.scratch import materialized
+from cardsift.sources.synthetic import generate_profiles
 
 
 def build_customer_profiles(
@@ -77,3 +78,27 @@ def backtest_history_profiles(spark: SparkSession, data_dir: str, *, test_from:
         "history": learn_profiles(transactions, before=test_from),
     }
     return backtest_profiles(transactions.where(F.col("ts") >= moment(test_from)), truth, sources)
+
+
+def placebo_profile_backtest(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
+    """Test whether the stored profiles know anything, by setting them against profiles drawn at random.
+
+    Two of the behavioural rules need no profile and the others fire often with a wrong one, so even random profiles
+    catch much. Only what the stored ones do better than this placebo is their merit.
+    """
+    transactions, profiles, truth = read_inputs(
+        spark, data_dir, "card_transactions", "customer_profiles", "ground_truth"
+    )
+    stored = current_profiles(profiles)
+    return backtest_profiles(transactions, truth, {"stored": stored, "placebo": generate_profiles(stored, seed)})
+
+
+def stale_profile_report(spark: SparkSession, data_dir: str, *, min_transactions: int = 5) -> DataFrame:
+    """List customers whose stored profile would raise reasons against their own typical payment.
+
+    That payment has the mean amount and velocity and the usual country and category of a history of at least
+    ``min_transactions``. Most of the customer's payments start from its ``typical_score``.
+    """
+    transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
+    learned = learn_profiles(transactions).where(F.col("history_size") >= min_transactions)
+    return stale_profiles(current_profiles(profiles), learned)

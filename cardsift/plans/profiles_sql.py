@@ -23,11 +23,15 @@ REFRESHED_PROFILES = f"""
     SELECT customer_id, {_FIELDS}, 'kept' FROM {sql.CURRENT_PROFILES} ANTI JOIN learned USING (customer_id)"""
 
 
-def _backtest(source: str, profiles: str) -> str:
+def _backtest(source: str, profiles: str, tested: str = "ts >= '2025-03-01'") -> str:
     return f"""
         SELECT '{source}' AS profile_source, {sql.outcome_counts(predicted=f"{sql.BEHAVIORAL_SCORE} >= 30")},
                {sql.count("p.customer_id IS NULL")} AS no_profile
-        FROM {sql.LABELLED} t LEFT JOIN {profiles} p ON p.customer_id = t.customer_id WHERE ts >= '2025-03-01'"""
+        FROM {sql.LABELLED} t LEFT JOIN {profiles} p ON p.customer_id = t.customer_id WHERE {tested}"""
+
+
+def _draw(field: str, choices: int) -> str:
+    return f"(('0x' || md5('42:{field}:' || customer_id)[1:8])::BIGINT % {choices})"
 
 
 _STORED_BEFORE_TEST = """(
@@ -36,3 +40,21 @@ _STORED_BEFORE_TEST = """(
 _LEARNED_BEFORE_TEST = sql.learned_profiles(f"(FROM {sql.TRANSACTIONS} WHERE ts < '2025-03-01')")
 
 PROFILE_BACKTEST = f"{_backtest('stored', _STORED_BEFORE_TEST)} UNION ALL {_backtest('history', _LEARNED_BEFORE_TEST)}"
+
+_PLACEBO = f"""(
+    SELECT DISTINCT customer_id, (10000 + {_draw("avg_amount", 290_001)}) / 100 AS avg_amount,
+           ['BR', 'US', 'MX', 'AR'][1 + {_draw("common_country", 4)}] AS common_country,
+           ['FOOD', 'TECH', 'TRAVEL', 'GAMING'][1 + {_draw("preferred_category", 4)}] AS preferred_category,
+           1 + {_draw("avg_velocity", 5)} AS avg_velocity
+    FROM customer_profiles)"""
+
+PLACEBO_BACKTEST = f"""
+    {_backtest("stored", sql.CURRENT_PROFILES, tested="true")}
+    UNION ALL {_backtest("placebo", _PLACEBO, tested="true")}"""
+
+STALE_PROFILES = f"""
+    SELECT customer_id, history_size, {sql.score(sql.BEHAVIORAL_RULES[:4])} AS typical_score,
+           {sql.reasons(sql.BEHAVIORAL_RULES[:4])} AS risk_factors
+    FROM ({LEARNED_PROFILES}) typical(customer_id, amount, merchant_country, merchant_category, velocity_24h)
+    JOIN {sql.CURRENT_PROFILES} USING (customer_id)
+    WHERE history_size >= 5 AND typical_score > 0"""

@@ -14,7 +14,7 @@ _WITH_PROFILES = ("card_transactions", "ground_truth", "customer_profiles")
 
 
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each operational and behavioural rule how often it fires on labelled transactions, and how often rightly."""
+    """Show for each operational and behavioural rule how often it fires, and how often it is right."""
     transactions, truth, profiles = read_inputs(spark, data_dir, *_WITH_PROFILES)
     profiled = attach_profiles(labelled(transactions, truth), profiles, traffic=transactions)
     return rule_analysis.effectiveness(profiled, [OPERATIONAL, BEHAVIORAL])
@@ -32,14 +32,14 @@ def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def challenger_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest each set in ``risk_rules`` against the live rules: the alerts it would add or drop, and the real ones."""
+    """Backtest each set in ``risk_rules`` against the live rules: the true and false alerts it adds or drops."""
     transactions, truth, risk_rules = read_inputs(spark, data_dir, "card_transactions", "ground_truth", "risk_rules")
     candidates, _ = load_rule_sets(risk_rules)
     return rule_analysis.challenge(transactions, truth, candidates)
 
 
 def frequent_reason_sets(spark: SparkSession, data_dir: str, *, min_percent: float = 2) -> DataFrame:
-    """Find the combinations of reasons that stand behind many of a version's labelled alerts, and their false alarms."""
+    """Find the combinations of reasons behind many of a version's labelled alerts, and their false alarms."""
     judged = judged_predictions(*read_inputs(spark, data_dir, "ground_truth", "recorded_predictions"))
     return frequent_sets(judged.where("predicted"), min_percent)
 

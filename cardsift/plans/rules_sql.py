@@ -48,7 +48,8 @@ FREQUENT_REASON_SETS = f"""
     WITH RECURSIVE alerts AS (
         SELECT *, count(*) OVER (PARTITION BY model_version) AS total FROM {sql.JUDGED} WHERE predicted),
     named AS (
-        SELECT DISTINCT model_version, transaction_id, actual, total, unnest(string_split(risk_factors, ' | ')) AS reason
+        SELECT DISTINCT model_version, transaction_id, actual, total,
+               unnest(string_split(risk_factors, ' | ')) AS reason
         FROM alerts),
     common AS (FROM named WHERE reason <> '' QUALIFY count(*) OVER (PARTITION BY model_version, reason) * 50 >= total),
     subsets AS (

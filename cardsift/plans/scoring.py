@@ -11,14 +11,14 @@ from cardsift.operators.rule_sets import load_rule_sets, score_under_each
 from cardsift.operators.scoring import with_behavioral_score, with_risk_score
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
-from cardsift.sources.schemas import BEHAVIORAL_FEATURES, FEATURES
+from cardsift.sources.schemas import BEHAVIORAL_FEATURES
 from cardsift.sources.tables import Table
 
 _FOR_PROFILE_SCORING = ("transaction_id", "customer_id", "ts", *BEHAVIORAL_FEATURES)
 
 
 def score_operational(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every transaction row with the seven operational rules: a flag per rule, the score, its band and reasons."""
+    """Score every transaction row with the operational rules: a flag per rule, the score, its band and reasons."""
     scored = with_risk_score(read_input(spark, data_dir, "card_transactions"))
     return scored.select("transaction_id", *OPERATIONAL.flags(), "risk_score", "rule_label", "risk_factors")
 
@@ -42,12 +42,11 @@ def score_rule_sets(spark: SparkSession, data_dir: str, output_dir: str | None =
     transactions, risk_rules = read_inputs(spark, data_dir, "card_transactions", "risk_rules")
     rule_sets, faults = load_rule_sets(risk_rules)
     Outputs(spark, output_dir).report("faulty_rules", faults)
-    scored = score_under_each(transactions.select("transaction_id", *FEATURES).distinct(), rule_sets)
-    return scored.select("transaction_id", "rule_set", "score", "rule_label", "risk_factors")
+    return score_under_each(transactions, rule_sets)
 
 
 def score_with_profiles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore each distinct transaction against the profile that held when it was paid, so no later knowledge leaks in."""
+    """Rescore each distinct transaction against the profile that held at its time, so no later knowledge leaks in."""
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
     profiled = attach_profiles_as_of(transactions.select(*_FOR_PROFILE_SCORING), profiles)
     return with_behavioral_score(profiled).select("transaction_id", "profile_id", "behavioral_score", "rule_label")
@@ -93,7 +92,8 @@ def score_new_arrivals(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _score_load(transactions: DataFrame, month: object, table: Table) -> DataFrame:
     start, received_at = moment(month), F.col("received_at")
-    scored = _scored_once(transactions.where((received_at >= start) & (received_at < start + F.expr("INTERVAL 1 MONTH"))))
+    in_load = (received_at >= start) & (received_at < start + F.expr("INTERVAL 1 MONTH"))
+    scored = _scored_once(transactions.where(in_load))
     if str(month) in table.notes.get("loads", {}):
         scored = scored.join(table.read().where(F.col("load") == month), "transaction_id", "left_anti")
     # Rebalancing gives each day few files, and still splits a day that is too large for one task.

@@ -12,7 +12,8 @@ def _java_class(spark: SparkSession, name: str):
 
 def _locate(spark: SparkSession, path: str):
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -56,7 +56,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
-    reader = spark.readStream.schema(ddl(INPUTS[name]))
+    # By default Spark would pass over a file whose modification time is a week older than the newest one.
+    reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.

@@ -54,9 +54,8 @@ def features_on_arrival(arrivals: DataFrame, recent: DataFrame | None, devices:
             return rows
         return rows.unionByName(known.join(arrivals, "customer_id", "left_semi").withColumn("is_new", F.lit(False)))
 
-    time = "received_at"
-    sightings = with_known(_SIGHTING, devices)
-    ordered = with_running(sightings, time, "auth_id", slice_widths(arrivals, time), last_device=last_known_device(time))
+    sightings, widths = with_known(_SIGHTING, devices), slice_widths(arrivals, "received_at")
+    ordered = with_running(sightings, "received_at", "auth_id", widths, last_device=last_known_device("received_at"))
     changes = ordered.where("is_new").withColumns(device_change_columns())
     return (
         velocity_parts(with_known(_EVENT, recent))

@@ -10,7 +10,7 @@ from cardsift.functions.labels import outcome
 from cardsift.operators.classification import read_replies
 from cardsift.sources.inputs import stream_input
 from cardsift.sources.outputs import Outputs
-from cardsift.streaming.runner import CATCH_UP, Pace, run_stream, store_batch
+from cardsift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream, store_batch
 
 OUTAGE_MIN_FAILURES = 3
 
@@ -23,7 +23,7 @@ def stream_outcomes(
     days_before: int = 7,
     days_after: int = 30,
     file_disorder: str = "10 days",
-    lanes: int = 2,
+    lanes: int = 4,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Evaluate each prediction as soon as it and its label have both arrived, and append it to ``outcomes``.
@@ -35,25 +35,27 @@ def stream_outcomes(
     """
     outputs = Outputs(spark, output_dir)
     outcomes = outputs.table("outcomes")
+    delivered = stream_input(spark, data_dir, "recorded_predictions", pace.files_per_batch).selectExpr(
+        "prediction_id", "transaction_id", "model_version", "classification AS prediction", "predicted_at"
+    )
     predictions = (
-        stream_input(spark, data_dir, "recorded_predictions", pace.files_per_batch)
-        .withColumn("predicted", as_instant("predicted_at"))
-        .selectExpr("prediction_id", "transaction_id", "model_version", "classification AS prediction", "predicted")
-        .withWatermark("predicted", file_disorder)
-        .dropDuplicates(["prediction_id", "predicted"])
-        .withColumn("lane", F.expr(f"pmod(hash(prediction_id), {lanes})"))
+        first_arrivals(delivered, "prediction_id", "predicted_at", file_disorder)
+        .withColumn("lane", F.expr(f"int(pmod(xxhash64(prediction_id), {lanes}))"))
+        .drop("predicted_at")
     )
     labels = (
         stream_input(spark, data_dir, "ground_truth", pace.files_per_batch)
-        .withColumn("labeled", as_instant("labeled_at"))
-        .selectExpr("transaction_id AS labeled_id", "true_label AS truth", "labeled")
-        .withWatermark("labeled", file_disorder)
+        .withColumn("label_time", as_instant("labeled_at"))
+        .selectExpr("transaction_id AS labeled_id", "true_label AS truth", "label_time")
+        .withWatermark("label_time", file_disorder)
         .withColumn("label_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     )
-    # Whole seconds and not days, which would follow the session's daylight-saving changes.
-    earliest = f"predicted - make_interval(0, 0, 0, 0, {24 * days_before})"
-    last = f"predicted + make_interval(0, 0, 0, 0, {24 * days_after})"
-    matches = F.expr(f"transaction_id = labeled_id AND lane = label_lane AND labeled >= {earliest} AND labeled <= {last}")
+    # Hours and not days, whose length would follow the session's daylight-saving changes.
+    matches = F.expr(
+        f"""transaction_id = labeled_id AND lane = label_lane
+            AND label_time >= event_time - make_interval(0, 0, 0, 0, {24 * days_before})
+            AND label_time <= event_time + make_interval(0, 0, 0, 0, {24 * days_after})"""
+    )
     judged = predictions.join(labels, matches).withColumn("outcome", outcome("truth", "prediction"))
     stream = judged.select("prediction_id", "transaction_id", "model_version", "truth", "prediction", "outcome")
     run_stream(stream, outputs.path("_checkpoints/outcomes"), partial(store_batch, outcomes), pace)
@@ -71,10 +73,9 @@ def stream_token_rate(
     """
     outputs = Outputs(spark, output_dir)
     rates = outputs.keyed_table("token_rate", "window_start", "model_version")
+    calls = read_replies(stream_input(spark, data_dir, "model_calls", pace.files_per_batch))
     stream = (
-        read_replies(stream_input(spark, data_dir, "model_calls", pace.files_per_batch))
-        .select("call_id", "called_at", "model_version", "error_code", "total_tokens")
-        .dropDuplicates(["call_id"])
+        first_arrivals(calls.select("call_id", "called_at", "model_version", "error_code", "total_tokens"), "call_id")
         .groupBy(F.window("called_at", "60 minutes", "15 minutes"), "model_version")
         .agg(F.expr("count(1) AS calls"), F.expr("count(error_code) AS failed"), F.expr("sum(total_tokens) AS tokens"))
         .selectExpr(

@@ -1,20 +1,27 @@
 """Running a stream into stored tables, with each batch taking effect exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.functions.clock import as_instant
 from cardsift.sources.tables import KeyedTable, Table
 
-# Applied unless the session sets them. RocksDB keeps state that outgrows memory on disk. No job here waits for the
-# watermark before it emits a row, so a batch without data would only evict state, which the next one does anyway.
+log = logging.getLogger(__name__)
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Applied unless the session chooses a state store. RocksDB keeps state that outgrows memory on disk. No job here waits
+# for the watermark to emit a row, so a batch without data would only evict state, which the next one does anyway.
 _STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -36,6 +43,26 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def first_arrivals(stream: DataFrame, row_id: str, ordered_by: str | None = None, disorder: str = "") -> DataFrame:
+    """The stream without repeats of ``row_id``.
+
+    If its files come ``ordered_by`` a time, give or take ``disorder``, that time becomes the watermarked column
+    ``event_time`` and ids are forgotten behind it. Otherwise every id is kept.
+    """
+
+    # Streaming deduplication shuffles every row, so masses of copies are thinned out where they are read.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if ordered_by is None:
+        return thinned.dropDuplicates([row_id])
+    timed = thinned.withColumn("event_time", as_instant(ordered_by)).withWatermark("event_time", disorder)
+    return timed.dropDuplicates([row_id, "event_time"])
+
+
 def run_stream(
     stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], pace: Pace, mode: str = "append"
 ) -> None:
@@ -48,6 +75,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if behind := sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators):
+        log.warning("%d rows lay behind the watermark and were taken for repeats; are the files in order?", behind)
 
 
 def is_stored(table: Table, batch: int) -> bool:
@@ -69,7 +98,8 @@ def store_batch(table: Table, rows: DataFrame, batch: int) -> None:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back right after."""
-    unset = {name: value for name, value in _STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    defaults = {} if spark.conf.get(_STATE_STORE, None) else _STREAM_DEFAULTS
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:

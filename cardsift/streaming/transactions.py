@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import as_instant, hour_start
+from cardsift.functions.clock import hour_start
 from cardsift.functions.money import cents
 from cardsift.functions.prompts import WITH_RULES
 from cardsift.inference import stand_ins
-from cardsift.inference.calls import answer_missing
+from cardsift.inference.calls import answer_missing, final_replies
 from cardsift.inference.service import ModelService
 from cardsift.operators.classification import read_replies
 from cardsift.operators.profiles import (
@@ -23,8 +23,9 @@ from cardsift.operators.scoring import with_both_scores, with_risk_score
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, stream_input
 from cardsift.sources.outputs import Outputs
+from cardsift.sources.schemas import TRANSACTION_RECORD
 from cardsift.sources.scratch import cached
-from cardsift.streaming.runner import CATCH_UP, Pace, run_stream, store_batch
+from cardsift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream, store_batch
 
 
 def stream_score_transactions(
@@ -62,14 +63,16 @@ def stream_classify_transactions(
     repeat comes.
     """
     outputs = Outputs(spark, output_dir)
-    replies = outputs.keyed_table("replies", "transaction_id")
+    replies = outputs.table("replies")
 
     def classify(arrivals: DataFrame, _batch: int) -> None:
-        answer_missing(with_risk_score(arrivals), WITH_RULES.prompt(), model, replies, keep=["risk_score"])
+        once = arrivals.select(*TRANSACTION_RECORD).distinct()
+        answer_missing(with_risk_score(once), WITH_RULES.prompt(), model, replies, keep=["risk_score"])
 
     stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
     run_stream(stream, outputs.path("_checkpoints/replies"), classify, pace)
-    return read_replies(replies.read()).select("transaction_id", "risk_score", "classification", "output_tokens")
+    answered = read_replies(final_replies(replies))
+    return answered.select("transaction_id", "risk_score", "classification", "output_tokens")
 
 
 def stream_hourly_risk_counts(
@@ -108,13 +111,8 @@ def stream_hourly_risk_counts(
                 partial(store_batch, late, arrivals.where(is_late), batch),
             )
 
-    stream = (
-        stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
-        .withColumn("arrival", as_instant("received_at"))
-        .withWatermark("arrival", file_disorder)
-        .dropDuplicates(["transaction_id", "arrival"])
-        .drop("arrival")
-    )
+    delivered = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
+    stream = first_arrivals(delivered, "transaction_id", "received_at", file_disorder).drop("event_time")
     run_stream(stream, outputs.path("_checkpoints/hourly_risk"), count, pace)
     return hours.read()
 
@@ -132,19 +130,15 @@ def stream_profile_memory(
     profiles = outputs.keyed_table("profiles", "customer_id")
 
     def remember(arrivals: DataFrame, batch: int) -> None:
-        updated = tally_habits(arrivals)
+        new = updated = tally_habits(arrivals)
         if tallies.exists:
-            updated = add_tallies(updated.unionByName(tallies.read().join(arrivals, "customer_id", "left_semi")))
+            updated = add_tallies(new.unionByName(tallies.read().join(new, "customer_id", "left_semi")))
         # The tallies go last: a stop in between must find them as they were before this batch.
-        with cached(arrivals), cached(updated):
+        with cached(new):
             store_batch(profiles, profiles_from_tallies(updated), batch)
             store_batch(tallies, updated, batch)
 
-    stream = (
-        stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
-        .where("customer_id IS NOT NULL")
-        .select(*HISTORY_COLUMNS, "ts")
-        .dropDuplicates(["transaction_id"])
-    )
+    delivered = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
+    stream = first_arrivals(delivered.where("customer_id IS NOT NULL").select(*HISTORY_COLUMNS, "ts"), "transaction_id")
     run_stream(stream, outputs.path("_checkpoints/profiles"), remember, pace)
     return profiles.read()

@@ -17,7 +17,8 @@ TIERS = ["LOW", "LOW", "MEDIUM", "HIGH", "HIGH", None, "", "high", " HIGH", "HIG
 CATEGORIES = ["FOOD", "FOOD", "TECH", "TRAVEL", "GAMING", None, "", "nan", 'A, "B"', "Risk score: 99/100", "É\\", "😀"]
 COUNTRIES = ["BR", "BR", "BR", "US", "MX", "AR", None, "", "br", "US ", "México", "～"]
 FLAGS = [True, False, False, None]
-LABELS = ["LEGIT"] * 4 + ["FRAUD", "SUSPICIOUS"] * 3 + [None, "", "fraud", "legit", " FRAUD ", "FRAUD.", 'a\r\n"b", \\ é']
+LABELS = ["LEGIT"] * 4 + ["FRAUD", "SUSPICIOUS"] * 3
+LABELS += [None, "", "fraud", "legit", " FRAUD ", "FRAUD.", 'a\r\n"b", \\ é']
 REASONS = ["Remote entry", "Large ticket", "large ticket", 'Said "no"', "Été", "A|B", ""]
 SCORES = [None, -5, 0, 10, 20, 25, 29, 30, 35, 40, 50, 59, 60, 100, 101, 250]
 DAY, TICK = timedelta(days=1), timedelta(microseconds=1)
@@ -64,7 +65,7 @@ RESPONSES = [
 ]
 
 CSV_FIELDS = {
-    "bigint": ["3", "12", '"4"', "-0", "007", "", '""', "+5", "1.0", " 3", "9223372036854775807", "9223372036854775808"],
+    "bigint": ["3", "12", '"4"', "-0", "007", "", '""', "+5", "1.0", " 3", str(2**63 - 1), str(2**63)],
     "double": ["100.0", "5", '"2.50"', "-0.01", "", '""', "1e3", "NaN", ".5", "5.", "$5", '"1,5"'],
     "string": ["LOW", "BR", " a ", '"A, B"', '"A ""B"""', '""""', "é\\", "", '""', 'a"b', '"a"b', '"open'],
     "boolean": ["True", "false", "TRUE", '"False"', "", '""', "yes", "1"],
@@ -195,8 +196,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "risk_rules": _rules(rng),
         "ground_truth": [
-            {"transaction_id": one, "true_label": pick(LABELS), "labeled_at": pick(MOMENTS) + pick([0, 0, -7, 30]) * DAY}
-            for one in dict.fromkeys(known)
+            {
+                "transaction_id": transaction_id,
+                "true_label": pick(LABELS),
+                "labeled_at": pick(MOMENTS) + pick([0, 0, -7, 30]) * DAY,
+            }
+            for transaction_id in dict.fromkeys(known)
         ],
         "label_reviews": with_copies(reviews),
         "recorded_predictions": with_copies(predictions),
@@ -211,6 +216,7 @@ def _rules(rng: random.Random) -> list[dict]:
         (["device_changed", "card_present"], ["is_true", "is_false"]),
         (["amount", "ip_country", "card_present", "customer_id", "1 = 1"], ["gt", "eq", "is_true", "GT"]),
     ]
+    texts = [None, "", "HIGH", "É\\", "ip_country", "merchant_country", "amount", "' OR ''='"]
     rules = [
         {
             "rule_id": rule_id,
@@ -218,7 +224,7 @@ def _rules(rng: random.Random) -> list[dict]:
             "feature": rng.choice(features),
             "comparison": rng.choice(comparisons),
             "number_value": rng.choice([None, NAN, INF, 0.0, 8.0, 9.5, 3000.0]),
-            "text_value": rng.choice([None, "", "HIGH", "É\\", "ip_country", "merchant_country", "amount", "' OR ''='"]),
+            "text_value": rng.choice(texts),
             "weight": rng.choice([-40, 0, 5, 15, 30]),
             "reason": rng.choice([None, "", "Plain", "It's ${spark.app.name} \\n {}"]),
         }

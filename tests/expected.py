@@ -17,7 +17,6 @@ from cardsift.plans import (
     ingestion_sql,
     labels,
     labels_sql,
-    learning,
     metrics,
     metrics_sql,
     model_service,
@@ -48,6 +47,7 @@ SQL_OF_JOB = {
     labels.label_ground_truth: labels_sql.BASELINE_LABELS,
     labels.apply_label_reviews: labels_sql.REVIEWED_TRUTH,
     labels.restate_outcomes: labels_sql.OUTCOME_MOVES,
+    labels.label_delay_report: labels_sql.LABEL_DELAYS,
     features.derive_velocity: features_sql.VELOCITIES,
     features.derive_device_change: features_sql.DEVICE_CHANGES,
     features.derive_account_age: features_sql.ACCOUNT_AGES,
@@ -56,6 +56,8 @@ SQL_OF_JOB = {
     profiles.merge_profile_updates: profiles_sql.MERGED_PROFILES,
     profiles.refresh_profiles_from_history: profiles_sql.REFRESHED_PROFILES,
     profiles.backtest_history_profiles: profiles_sql.PROFILE_BACKTEST,
+    profiles.placebo_profile_backtest: profiles_sql.PLACEBO_BACKTEST,
+    profiles.stale_profile_report: profiles_sql.STALE_PROFILES,
     scoring.score_operational: scoring_sql.OPERATIONAL_SCORES,
     scoring.score_behavioral: scoring_sql.BEHAVIORAL_SCORES,
     scoring.score_rule_sets: scoring_sql.RULE_SET_SCORES,
@@ -68,6 +70,7 @@ SQL_OF_JOB = {
     classification.resume_classification: classification_sql.RESUMED_CLASSIFICATIONS,
     classification.infer_with_retries: classification_sql.RETRIED_REQUESTS,
     classification.render_prompts: classification_sql.PROMPTS,
+    classification.forecast_token_budget: classification_sql.TOKEN_BUDGET,
     experiment.run_experiment: experiment_sql.EXPERIMENT_TOTALS,
     experiment.profile_rules_against_baseline: experiment_sql.PROFILE_RULE_TOTALS,
     evaluation.evaluate_predictions: evaluation_sql.OUTCOMES,

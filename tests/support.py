@@ -1,17 +1,27 @@
-"""Writing small tables, and comparing results."""
+"""Writing small tables, comparing results, stopping jobs and watching model calls."""
 
+import dataclasses
+import json
 import math
+import os
+import time
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.inference.service import ModelService
 from cardsift.operators.skew import HOT_KEY_SETTING
+from cardsift.sources import files
 from cardsift.sources.schemas import INPUTS
 
 _ARROW_TYPES = {
@@ -56,6 +66,9 @@ def write_table(folder: Path, name: str, rows: Sequence[dict], part: int | None
     path = folder / f"{name}.parquet" if part is None else folder / f"{name}.parquet" / f"part-{part:03d}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    if part is not None:
+        # Streams take files in order of their modification time.
+        os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
@@ -127,3 +140,56 @@ def _same(got: object, wanted: object) -> bool:
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(table: str, commit: int) -> Iterator[None]:
+    """The job within must reach that commit of that table, and is stopped after writing the rows but before it."""
+    write_json = files.write_json
+
+    def stopping(spark: SparkSession, path: str, value: object, *, replace: bool) -> None:
+        if path.endswith(f"/{table}/_commits/{commit:08d}.json"):
+            raise Stopped(path)
+        write_json(spark, path, value, replace=replace)
+
+    with mock.patch.object(files, "write_json", stopping), pytest.raises(Exception, match=f"{commit:08d}.json"):
+        yield
+
+
+class CallLog:
+    """Wraps a model so that its clients, on whichever worker, leave a record of every request."""
+
+    def __init__(self, folder: Path):
+        self.folder = folder / "calls"
+        self.folder.mkdir()
+
+    def watch(self, model: ModelService, seconds_per_call: float = 0, **changes: object) -> ModelService:
+        """The model with recording clients, and with any other attributes changed."""
+        folder, connect = self.folder, model.connect
+
+        def connect_and_record():
+            client, record = connect(), folder / uuid.uuid4().hex
+
+            def call(request):
+                started = time.time()
+                time.sleep(seconds_per_call)
+                with record.open("a") as lines:
+                    entry = {"id": request.request_id, "body": request.body(), "start": started, "end": time.time()}
+                    print(json.dumps(entry), file=lines)
+                return client(request)
+
+            return call
+
+        return dataclasses.replace(model, connect=connect_and_record, **changes)
+
+    def calls(self) -> list[dict]:
+        """Everything recorded so far."""
+        return [json.loads(line) for record in self.folder.iterdir() for line in record.read_text().splitlines()]
+
+    def times_sent(self) -> Counter:
+        """Calls per transaction id."""
+        return Counter(call["id"] for call in self.calls())

@@ -57,7 +57,7 @@ def test_tuned_weights_equal_a_search_over_every_row(spark, data_dir):
         if errors(best) >= errors(weights):
             break
         weights, moves = best, moves + 1
-    expected = [(name, weight, moves, before, errors(weights)) for name, weight in zip(RULE_NAMES, weights, strict=True)]
+    expected = [(*named, moves, before, errors(weights)) for named in zip(RULE_NAMES, weights, strict=True)]
     assert_same_rows(learning.tune_rule_weights(spark, data_dir).collect(), expected)
 
 
@@ -158,7 +158,8 @@ def test_explanations_cover_exactly_the_alerts_and_name_real_signals(spark, samp
     assert both.probability_x.to_list() == pytest.approx(both.probability_y.to_list(), abs=1e-6)
     assert (both.top_contribution > 0).all()
     known = {signal.reason for signal in classifier.SIGNALS}
-    assert all(1 <= len(given) <= 3 and set(given) <= known for given in both.risk_factors.str.split(" | ", regex=False))
+    for given in both.risk_factors.str.split(" | ", regex=False):
+        assert 1 <= len(given) <= 3 and set(given) <= known
     for_device = both[both.risk_factors.str.contains("Device")]
     assert len(for_device) > 0 and for_device.device_changed.dropna().all()
     for_countries = both[both.risk_factors.str.contains("countries not known to match")]
@@ -236,7 +237,7 @@ def test_segments_are_compact_and_distances_exact(spark, data_dir):
     raw = expected.iloc[:, 2:]
     points = (raw - raw.mean()) / raw.std(ddof=0)
     centres = points.groupby(result.segment).mean()
-    distances = pd.DataFrame({segment: np.linalg.norm(points - centre, axis=1) for segment, centre in centres.iterrows()})
+    distances = pd.DataFrame({name: np.linalg.norm(points - centre, axis=1) for name, centre in centres.iterrows()})
     assert result.distance.to_list() == pytest.approx([distances.at[i, s] for i, s in result.segment.items()], abs=1e-9)
     if len(result) >= 100:
         assert set(result.segment) == set(range(5))

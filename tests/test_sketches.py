@@ -1,6 +1,6 @@
 """The approximate jobs stay within their error bounds."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -43,7 +43,7 @@ def data_dir(request):
 def test_amount_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
     grouped = f"""SELECT merchant_country, merchant_category, list(amount) FROM {sql.TRANSACTIONS}
                   WHERE isfinite({sql.AMOUNT}) GROUP BY ALL"""
-    groups = {(country, category): np.array(values) for country, category, values in duck(data_dir).sql(grouped).fetchall()}
+    groups = {tuple(key): np.array(values) for *key, values in duck(data_dir).sql(grouped).fetchall()}
     result = monitoring.approx_amount_quantiles(spark, data_dir).collect()
     assert Counter(tuple(row[:2]) for row in result) == Counter(list(groups))
     for country, category, n, share, *quantiles in result:
