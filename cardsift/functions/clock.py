@@ -36,6 +36,11 @@ def epoch_micros(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} - {EPOCH} AS DECIMAL(18, 6)) * {MICROS_PER_SECOND} AS BIGINT)")
 
 
+def period_number(time: str, seconds: int) -> Column:
+    """Which of the consecutive periods of that many seconds the time lies in."""
+    return F.expr(f"CAST({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT) DIV {seconds}")
+
+
 def as_instant(time: str) -> Column:
     """The same moment as a zoned timestamp, which watermarks require."""
     return F.timestamp_micros(epoch_micros(time))

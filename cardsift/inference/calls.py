@@ -1,6 +1,5 @@
 """Calling the model from Spark tasks."""
 
-import json
 import math
 import random
 import threading
@@ -12,21 +11,36 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsift.inference.service import ModelService, Request
+from cardsift.functions.replies import clean_label
+from cardsift.inference.service import ModelService, Request, read_reply
 from cardsift.operators.skew import use_all_cores
 from cardsift.sources.scratch import materialized
 from cardsift.sources.tables import Table
 
 MAX_COMMITS = 1_000
 
+# What became of a request.
+_RESULT = pa.schema(
+    {
+        "reply_text": pa.string(),
+        "input_tokens": pa.int64(),
+        "output_tokens": pa.int64(),
+        "total_tokens": pa.int64(),
+        "attempts": pa.int32(),
+        "error": pa.string(),
+    }
+)
+
 
 def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[str] = ()) -> DataFrame:
-    """Send each row's prompt. Gives ``transaction_id``, the columns to ``keep``, ``response``, ``attempts``, ``error``.
+    """Send each row's prompt, and return its ``transaction_id`` and the columns to ``keep`` with what came back.
 
-    A request that fails for good has a null response and an error, and spoils no other row. The calls are made by
-    every action on the result and again for a lost task, so filter first, and store the result before using it.
+    That is ``reply_text``, the token counts, ``attempts``, ``error`` and the cleaned ``classification``. A request that
+    fails for good has no text but an error, and spoils no other row. The calls are made by every action on the result
+    and again for a lost task, so filter first, and store the result before using it.
     """
     threads = min(model.calls_per_task, model.max_concurrent_calls or model.calls_per_task)
     tasks = rows.sparkSession.sparkContext.defaultParallelism
@@ -36,26 +50,38 @@ def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[s
     spread = rows.repartition(tasks) if limited else use_all_cores(rows)
 
     requests = spread.select("transaction_id", *keep, prompt.alias("prompt"))
-    schema = StructType(requests.schema.fields[:-1]).add("response", "string").add("attempts", "integer")
-    return requests.mapInArrow(partial(_answer_batches, model, tasks, threads), schema.add("error", "string"))
+    schema = StructType([*requests.schema[:-1], *from_arrow_schema(_RESULT)])
+    answers = requests.mapInArrow(partial(_answer_batches, model, tasks, threads), schema)
+    return answers.withColumn("classification", clean_label("reply_text"))
 
 
 def answer_missing(
-    rows: DataFrame, prompt: Column, model: ModelService, replies: Table, keep: Sequence[str] = ()
+    rows: DataFrame, source: DataFrame, prompt: Column, model: ModelService, replies: Table, keep: Sequence[str] = ()
 ) -> None:
-    """Call the model for each of the distinct ``rows`` that has no answer in ``replies``, and append the results there.
+    """Call the model for each of the distinct ``rows`` without an answer in ``replies``, and append the results.
 
-    They are committed in portions, so a stop loses one portion at most and the next run picks up the rest.
+    They are committed in portions, so a stop loses one portion at most and the next run picks up the rest. ``source``
+    is the cheaply read table that the rows were taken from. Its size tells whether one portion will do, and its range
+    of ids which of the stored replies can be skipped unread.
     """
-    pending = rows.join(answered_requests(replies), "transaction_id", "left_anti") if replies.exists else rows
-    # Sorted by ticket, the queue's files let each portion skip nearly all the rows of the others.
+    at_most, low, high = source.selectExpr("count(1)", "min(transaction_id)", "max(transaction_id)").first()
+    pending = rows
+    if replies.exists:
+        answered = answered_requests(replies).where(F.col("transaction_id").between(low, high))
+        pending = rows.join(answered, "transaction_id", "left_anti")
+    size = model.requests_per_commit
+    for portion in [pending] if at_most <= size else _portions(pending, size):
+        replies.append(infer(portion, prompt, model, keep))
+
+
+def _portions(pending: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The rows are queued in order of a hashed ticket, so that each portion can skip nearly all rows of the others."""
     ticket = F.expr(f"pmod(xxhash64(transaction_id), {MAX_COMMITS})")
     queue = materialized(pending.withColumn("ticket", ticket).sortWithinPartitions("ticket"))
-    portions = min(math.ceil(queue.count() / model.requests_per_commit), MAX_COMMITS)
+    portions = min(math.ceil(queue.count() / size) or 1, MAX_COMMITS)
     for portion in range(portions):
         first, beyond = (MAX_COMMITS * edge // portions for edge in (portion, portion + 1))
-        replies.append(infer(queue.where(f"ticket >= {first} AND ticket < {beyond}"), prompt, model, keep))
-    replies.create_once(lambda: infer(queue, prompt, model, keep))
+        yield queue.where(f"ticket >= {first} AND ticket < {beyond}")
 
 
 def answered_requests(replies: Table) -> DataFrame:
@@ -82,13 +108,8 @@ def _answer_batches(
         apply = map if threads == 1 else pool.map
         for batch in filter(len, batches):
             answers = apply(caller.answer, batch["transaction_id"].to_pylist(), batch["prompt"].to_pylist())
-            responses, attempts, errors = zip(*answers, strict=True)
-            yield (
-                batch.drop_columns("prompt")
-                .append_column("response", pa.array(responses, pa.string()))
-                .append_column("attempts", pa.array(attempts, pa.int32()))
-                .append_column("error", pa.array(errors, pa.string()))
-            )
+            kept = batch.drop_columns("prompt")
+            yield pa.record_batch([*kept.columns, *zip(*answers, strict=True)], pa.schema([*kept.schema, *_RESULT]))
 
 
 class _Caller:
@@ -103,8 +124,8 @@ class _Caller:
         self._last_start = time.monotonic()
         self._failures_in_a_row = 0
 
-    def answer(self, request_id: int, prompt: str) -> tuple[str | None, int, str | None]:
-        """The response, the number of tries and the last error."""
+    def answer(self, request_id: int, prompt: str) -> tuple:
+        """One request's row of ``_RESULT``."""
         model = self._model
         if not hasattr(self._thread, "client"):
             self._thread.client = model.connect()
@@ -114,15 +135,15 @@ class _Caller:
             attempt += 1
             self._keep_pace(request)
             try:
-                reply = self._thread.client(request)
+                reply = read_reply(self._thread.client(request))
             except Exception as error:
                 if attempt == model.max_attempts or not getattr(error, "retryable", True):
                     self._count_failure(error)
-                    return None, attempt, f"{type(error).__name__}: {error}"
+                    return None, 0, 0, 0, attempt, f"{type(error).__name__}: {error}"
                 self._back_off(attempt, error)
             else:
                 self._failures_in_a_row = 0
-                return reply if isinstance(reply, str) else json.dumps(reply), attempt, None
+                return *reply, attempt, None
 
     def _keep_pace(self, request: Request) -> None:
         if not (self._seconds_per_request or self._seconds_per_token):

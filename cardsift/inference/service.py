@@ -1,5 +1,6 @@
 """What a model client is, and the limits within which it is called."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -44,6 +45,20 @@ class CallError(Exception):
         self.retry_after = retry_after
 
 
+def read_reply(reply: dict | str) -> tuple[str, int, int, int]:
+    """A live reply's text and its input, output and total tokens, 0 where absent. One without text is a failed call."""
+    try:
+        fields = json.loads(reply) if isinstance(reply, str) else reply
+        text = fields["output"]["message"]["content"][0]["text"]
+    except (LookupError, TypeError, ValueError):
+        text = None
+    if not isinstance(text, str):
+        raise CallError("the reply holds no text")
+    usage = fields["usage"] if isinstance(fields.get("usage"), dict) else {}
+    counts = map(usage.get, ("inputTokens", "outputTokens", "totalTokens"))
+    return text, *[count if type(count) is int else 0 for count in counts]
+
+
 @dataclass(frozen=True)
 class ModelService:
     """A model and how hard it may be pressed. All limits hold for a whole job, not per task.

@@ -3,7 +3,6 @@
 They reply as untidily as a real model does. Their labels say nothing about how well a real model would do.
 """
 
-import json
 import re
 from collections import Counter
 from functools import partial
@@ -16,18 +15,18 @@ _TIER = re.compile(r"\nmerchant_risk: (.*?)\nmerchant_category: ", re.DOTALL)
 _SCORE = re.compile(rf"{SCORE_HEADING}(\d+)/{MAX_SCORE}")
 
 
-def _reply(request: Request, text: str, with_usage: bool = True) -> str:
-    output = f'"output":{{"message":{{"role":"assistant","content":[{{"text":{json.dumps(text)}}}]}}}}'
-    if not with_usage:
-        return f"{{{output}}}"
+def _reply(request: Request, text: str, with_usage: bool = True) -> dict:
     read, written = request.input_tokens(), 3 if text == "LEGIT" else 5
-    return f'{{{output},"usage":{{"inputTokens":{read},"outputTokens":{written},"totalTokens":{read + written}}}}}'
+    reply = {"output": {"message": {"role": "assistant", "content": [{"text": text}]}}}
+    if with_usage:
+        reply["usage"] = {"inputTokens": read, "outputTokens": written, "totalTokens": read + written}
+    return reply
 
 
 class TierClient:
     """Goes by the merchant's risk tier in the prompt."""
 
-    def __call__(self, request: Request) -> str:
+    def __call__(self, request: Request) -> dict:
         tier = _TIER.search(request.prompt)[1]
         return _reply(request, {"HIGH": "**FRAUD**", "MEDIUM": "suspicious\n"}.get(tier, "LEGIT"))
 
@@ -35,7 +34,7 @@ class TierClient:
 class ScoreClient:
     """Goes by the score and the thresholds in the prompt."""
 
-    def __call__(self, request: Request) -> str:
+    def __call__(self, request: Request) -> dict:
         score = int(_SCORE.search(request.prompt)[1])
         if score >= FRAUD_FROM:
             return _reply(request, "**fraud**")
@@ -51,7 +50,7 @@ class FlakyClient:
     def __init__(self) -> None:
         self._failed = Counter()
 
-    def __call__(self, request: Request) -> str:
+    def __call__(self, request: Request) -> dict:
         fault = request.request_id % 100
         if fault == 0:
             raise CallError("the service is unavailable")

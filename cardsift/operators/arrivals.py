@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import MICROS_PER_SECOND, epoch_micros
+from cardsift.functions.clock import MICROS_PER_SECOND, epoch_micros, period_number
 from cardsift.operators.features import VELOCITY_HOURS
 from cardsift.operators.skew import hot_keys
 
-_SPAN = VELOCITY_HOURS * 3_600 * MICROS_PER_SECOND
-_PERIOD = 300 * MICROS_PER_SECOND
-_PERIODS_PER_SPAN = _SPAN // _PERIOD
+_SPAN_MICROS = VELOCITY_HOURS * 3_600 * MICROS_PER_SECOND
+_PERIOD_SECONDS = 300
+_PERIODS_PER_SPAN = VELOCITY_HOURS * 3_600 // _PERIOD_SECONDS
 
 
 def velocity_parts(events: DataFrame) -> DataFrame:
@@ -33,15 +33,15 @@ def velocity_parts(events: DataFrame) -> DataFrame:
     hot = F.broadcast(hot_keys(events, ["customer_id"]))
     timed = events.withColumn("micros", epoch_micros("ts")).join(hot, "customer_id", "left")
     periods = {
-        "period": F.when(F.isnotnull("key_rows"), F.floor(F.col("micros") / _PERIOD)),
-        "arrival_period": F.floor(epoch_micros("received_at") / _PERIOD),
+        "period": F.when(F.isnotnull("key_rows"), period_number("ts", _PERIOD_SECONDS)),
+        "arrival_period": period_number("received_at", _PERIOD_SECONDS),
     }
     placed = timed.withColumns(periods)
     of_hot = placed.where("key_rows IS NOT NULL")
     asking = of_hot.where("is_new")
 
     event = ["customer_id", "auth_id", "received_at", "is_new AS asks"]
-    by_time = ["0 AS part", "micros AS value", f"micros - {_SPAN} AS low", "micros AS high"]
+    by_time = ["0 AS part", "micros AS value", f"micros - {_SPAN_MICROS} AS low", "micros AS high"]
     by_period = ["1 AS part", "period AS value", f"period - {_PERIODS_PER_SPAN - 1} AS low", "period - 1 AS high"]
     near_end = placed.selectExpr(*event, *by_time, "period AS piece", "1L AS weight")
     far_end = asking.selectExpr(*event, *by_time, f"period - {_PERIODS_PER_SPAN} AS piece", "0L AS weight")

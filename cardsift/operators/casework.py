@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import MICROS_PER_SECOND, epoch_micros
+from cardsift.functions.clock import period_number
 from cardsift.functions.hashing import digest
 from cardsift.functions.labels import SUSPICIOUS_FROM
 from cardsift.functions.money import cents
@@ -38,8 +38,7 @@ def cases(alerts: DataFrame, gap_minutes: int) -> DataFrame:
         .select("transaction_id", "customer_id", "ts", "risk_score", cents().alias("cents"))
         .distinct()
     )
-    period = F.floor(epoch_micros("ts") / (gap_minutes * 60 * MICROS_PER_SECOND))
-    bursts = once.groupBy("customer_id", period.alias("period")).agg(
+    bursts = once.groupBy("customer_id", period_number("ts", gap_minutes * 60).alias("period")).agg(
         F.expr("min(ts) AS opened_at"),
         F.expr("max(ts) AS last_alert_at"),
         F.expr("count(1) AS alerts"),
@@ -73,7 +72,7 @@ def summarize_customers(scored: DataFrame, widths: DataFrame) -> DataFrame:
     )
     in_slice = Window.partitionBy("customer_id", "slice")
     streaks = (
-        with_slices(once, "ts", "transaction_id", widths)
+        with_slices(once, "ts", widths)
         .withColumn("breaks", F.expr("count_if(NOT is_flagged)").over(in_slice.orderBy("ts", "transaction_id")))
         .groupBy("customer_id", "slice", "breaks")
         .agg(

@@ -14,7 +14,7 @@ TOKEN_COLUMNS = tuple(replies.TOKEN_PATHS)
 
 
 def read_replies(calls: DataFrame) -> DataFrame:
-    """Add what each raw ``response`` says; it is parsed once per row.
+    """Add what each logged ``response`` says; it is parsed once per row.
 
     The columns are ``readable``, ``reply_text``, ``stop_reason``, ``classification``, the three token counts (0 where
     absent; the total is read, never added up) and ``context_usage_pct``.
@@ -39,14 +39,15 @@ def read_replies(calls: DataFrame) -> DataFrame:
 
 def classify_model_only(transactions: DataFrame, model: ModelService) -> DataFrame:
     """Version 1: the model sees only the nine features."""
-    answered = read_replies(infer(transactions, MODEL_ONLY.prompt(), model))
-    return answered.select("transaction_id", "classification", *TOKEN_COLUMNS, "context_usage_pct")
+    context = replies.context_usage_pct("total_tokens").alias("context_usage_pct")
+    answers = infer(transactions, MODEL_ONLY.prompt(), model)
+    return answers.select("transaction_id", "classification", *TOKEN_COLUMNS, context)
 
 
 def classify_with_rules(transactions: DataFrame, model: ModelService) -> DataFrame:
     """Version 2: the model also sees the operational score and its reasons."""
-    calls = infer(with_risk_score(transactions), WITH_RULES.prompt(), model, ["risk_score", "risk_factors"])
-    return read_replies(calls).select("transaction_id", "risk_score", "classification", "risk_factors", *TOKEN_COLUMNS)
+    answers = infer(with_risk_score(transactions), WITH_RULES.prompt(), model, ["risk_score", "risk_factors"])
+    return answers.select("transaction_id", "risk_score", "classification", "risk_factors", *TOKEN_COLUMNS)
 
 
 def classify_with_profiles(profiled: DataFrame, model: ModelService) -> DataFrame:
@@ -55,8 +56,8 @@ def classify_with_profiles(profiled: DataFrame, model: ModelService) -> DataFram
     Rows without a profile are not sent.
     """
     scored = with_behavioral_score(profiled.where("has_profile"))
-    calls = infer(scored, WITH_PROFILE.prompt(), model, ["customer_id", "behavioral_score", "risk_factors"])
-    return read_replies(calls).select(
+    answers = infer(scored, WITH_PROFILE.prompt(), model, ["customer_id", "behavioral_score", "risk_factors"])
+    return answers.select(
         "transaction_id", "customer_id", "behavioral_score", "classification", "risk_factors", *TOKEN_COLUMNS
     )
 

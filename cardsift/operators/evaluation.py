@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.labels import OUTCOMES, POLICIES, is_positive, label_of, outcome, outcome_counts, severity
 from cardsift.operators.merges import review_changes, unreviewed
 from cardsift.operators.rows import latest
+from cardsift.operators.skew import expand, lookup
 
 VERSIONS = ("v1", "v2", "v3")
 
@@ -47,7 +48,8 @@ def judged_predictions(truth: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def with_outcomes(truth: DataFrame, predictions: DataFrame, policy: str = "flagged") -> DataFrame:
     """Every prediction row that has a true label, with ``truth``, ``prediction`` and ``outcome``."""
-    paired = predictions.join(truth.selectExpr("transaction_id", "true_label AS truth"), "transaction_id")
+    labels = truth.selectExpr("transaction_id", "true_label AS truth", "true AS has_truth")
+    paired = lookup(predictions, labels, ["transaction_id"], "transaction_id").where("has_truth").drop("has_truth")
     renamed = paired.withColumnRenamed("classification", "prediction")
     return renamed.withColumn("outcome", outcome("truth", "prediction", policy))
 
@@ -62,9 +64,8 @@ def count_outcomes(truth: DataFrame, predictions: DataFrame, policies: Sequence[
     """``tp``, ``tn``, ``fp`` and ``fn`` per ``model_version`` and ``policy``; zeros for a version without any truth."""
     actual = [is_positive("true_label", policy).alias(f"actual_{policy}") for policy in policies]
     predicted = [is_positive("classification", policy).alias(f"predicted_{policy}") for policy in policies]
-    paired = predictions.select("transaction_id", "model_version", *predicted).join(
-        truth.select("transaction_id", *actual), "transaction_id", "left"
-    )
+    decisions = predictions.select("transaction_id", "model_version", *predicted)
+    paired = lookup(decisions, truth.select("transaction_id", *actual), ["transaction_id"], "transaction_id")
     cases = ", ".join(f"'{policy}', actual_{policy}, predicted_{policy}" for policy in policies)
     by_policy = paired.selectExpr("model_version", f"stack({len(policies)}, {cases}) AS (policy, actual, predicted)")
     return by_policy.groupBy("model_version", "policy").agg(*outcome_counts())
@@ -93,13 +94,13 @@ def side_by_side(truth: DataFrame, by_version: Mapping[str, DataFrame], policy:
 
     A missing prediction counts as negative. All joins share one key, so each table is shuffled once at most.
     """
-    wide = truth.select("transaction_id", "true_label")
-    columns, extras = [], []
+    renamed, columns, extras = [], [], []
     for version, predictions in by_version.items():
         label = f"{version}_label"
-        wide = wide.join(predictions.withColumnRenamed("classification", label), "transaction_id", "left")
+        renamed.append(predictions.withColumnRenamed("classification", label))
         columns += [label, outcome("true_label", label, policy).alias(f"{version}_outcome")]
         extras += [name for name in predictions.columns if name not in ("transaction_id", "classification")]
+    wide = expand(truth.select("transaction_id", "true_label"), renamed, "transaction_id")
     return wide.select("transaction_id", "true_label", *columns, *extras)
 
 

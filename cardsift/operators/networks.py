@@ -25,9 +25,10 @@ def shared_devices(events: DataFrame, max_customers: int) -> DataFrame:
 
 
 def confirmed_risk(transactions: DataFrame, truth: DataFrame) -> DataFrame:
-    """``own_risk`` per customer with labelled transactions: the share of them that are FRAUD."""
+    """``own_risk`` per customer with confirmed fraud: the share of their labelled transactions that are FRAUD."""
     is_fraud = f"int(actual_severity <=> {LABELS.index('FRAUD')})"
-    return labelled(transactions, truth).groupBy("customer_id").agg(F.expr(f"avg({is_fraud}) AS own_risk"))
+    shares = labelled(transactions, truth).groupBy("customer_id").agg(F.expr(f"avg({is_fraud}) AS own_risk"))
+    return shares.where("own_risk > 0")
 
 
 def rings(devices: DataFrame, risk: DataFrame) -> DataFrame:
@@ -55,8 +56,7 @@ def spread_risk(devices: DataFrame, risk: DataFrame, steps: int) -> DataFrame:
     """
     ends = devices.selectExpr("customers", "explode(customers) AS customer_id")
     links = ends.selectExpr("customer_id", "explode(array_remove(customers, customer_id)) AS neighbour").distinct()
-    own = materialized(risk.where("own_risk > 0"))
-    links = materialized(lookup(links, own, ["customer_id"], "neighbour", traffic=ends).fillna({"own_risk": 0}))
+    links = materialized(lookup(links, risk, ["customer_id"], "neighbour", traffic=ends).fillna({"own_risk": 0}))
 
     customers = links.groupBy("customer_id", "own_risk").agg(F.expr("count(1) AS neighbours"))
     values = customers.withColumn("network_risk", F.col("own_risk"))

@@ -61,7 +61,7 @@ def attach_trailing_profiles(transactions: DataFrame, days: int = 30) -> DataFra
     """
     dated = transactions.withColumn("day", F.expr("unix_date(to_date(ts))"))
     once = dated.distinct()
-    known = once.where("customer_id IS NOT NULL")
+    known = once.where("customer_id IS NOT NULL AND day IS NOT NULL")
     active_days = known.selectExpr("customer_id", "day", f"floor(day / {days}) AS block").distinct()
     blocks_reached = f"explode(sequence(floor((past_day + 1) / {days}), floor((past_day + {days}) / {days})))"
     daily = tally_habits(known.withColumnRenamed("day", "past_day"), ["customer_id", "past_day"])
@@ -72,7 +72,8 @@ def attach_trailing_profiles(transactions: DataFrame, days: int = 30) -> DataFra
     )
     keys = ["customer_id", "block", "day"]
     rolling = profiles_from_tallies(add_tallies(in_window, keys), keys).drop("block", "last_seen_at")
-    return lookup(once, rolling, ["customer_id", "day"], "transaction_id", dated).fillna({"history_size": 0})
+    profiled = lookup(known, rolling, ["customer_id", "day"], "transaction_id", dated)
+    return profiled.unionByName(once.where("customer_id IS NULL"), allowMissingColumns=True).fillna({"history_size": 0})
 
 
 def learn_profiles(transactions: DataFrame, before: object = None) -> DataFrame:

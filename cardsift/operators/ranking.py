@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.sources.scratch import materialized
 
 RANK_ACCURACY = 10_000
+MIN_RANGES = 16
 
 # Up to this rank every task keeps its own best rows, and those are merged; beyond it they would be too many.
 MAX_MERGED_RANK = 10_000
@@ -21,18 +22,26 @@ def with_top_flag(rows: DataFrame, score: str, row_id: str, percent: int, flag:
         return rows.withColumn(flag, F.lit(False))
     keys = rows.select(F.col(score).alias("score"), F.col(row_id).alias("row_id"))
     if rank > MAX_MERGED_RANK:
-        keys, rank = _range_holding(keys, rank, percent)
+        keys = _leading(keys, percent)
+    while rank > MAX_MERGED_RANK:
+        keys, rank = _range_holding(keys, rank)
     last = _row_at(keys, rank)
     tied_and_early = (F.col(score) == last.score) & (F.col(row_id) <= last.row_id)
     return rows.withColumn(flag, (F.col(score) > last.score) | tied_and_early)
 
 
-def _range_holding(keys: DataFrame, rank: int, percent: int) -> tuple[DataFrame, int]:
-    """Cut the leading rows into ordered ranges; return the range that holds the rank, and the rank within it."""
+def _leading(keys: DataFrame, percent: int) -> DataFrame:
+    """The top ``percent`` and a little more: the estimated cut-off, lowered by more than its greatest error."""
     safely_below = max(1 - percent / 100 - 2 / RANK_ACCURACY, 0)
     (floor,) = keys.select(F.percentile_approx("score", safely_below, RANK_ACCURACY)).first()
-    leading = keys.where(F.col("score") >= floor).repartitionByRange(F.desc("score"), "row_id")
-    ranges = materialized(leading.withColumn("range", F.spark_partition_id()))
+    return keys.where(F.col("score") >= floor)
+
+
+def _range_holding(keys: DataFrame, rank: int) -> tuple[DataFrame, int]:
+    """Cut the rows into ordered ranges; return the range that holds the rank, and the rank within it."""
+    count = max(keys.sparkSession.sparkContext.defaultParallelism, MIN_RANGES)
+    ordered = keys.repartitionByRange(count, F.desc("score"), "row_id")
+    ranges = materialized(ordered.withColumn("range", F.spark_partition_id()))
     for number, size in sorted(ranges.groupBy("range").count().collect()):
         if rank <= size:
             return ranges.where(F.col("range") == number).drop("range"), rank

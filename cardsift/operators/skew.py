@@ -1,15 +1,19 @@
 """Keeping tasks even when one key, such as a corporate customer, holds a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.operators.rows import latest
+
 HOT_KEY_SETTING = "spark.cardsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 100_000
 MAX_LANES = 16_384
 _BYTES_PER_BUSY_CORE = 32 << 20
+_EVERY_LANE = "sequence(0, coalesce(lanes, 1) - 1)"
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -24,7 +28,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFra
     scale, and the result is safe to broadcast.
     """
     least_rows = rows.selectExpr(f"greatest({hot_key_rows(rows)}, count(1) DIV {MAX_HOT_KEYS})").scalar()
-    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.expr("count(1) AS key_rows"), *measures)
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    sizes = keyed.groupBy(*keys).agg(F.expr("count(1) AS key_rows"), *measures)
     return sizes.where(F.col("key_rows") > least_rows)
 
 
@@ -41,16 +46,46 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, "left")
 
-    lane_count = f"int(least(ceil(key_rows / {hot_key_rows(rows)}), {MAX_LANES})) AS lanes"
-    lanes = F.broadcast(hot_keys(rows if traffic is None else traffic, keys).selectExpr(*keys, lane_count))
+    lanes = F.broadcast(_hot_key_lanes(rows if traffic is None else traffic, keys))
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    own_lane = F.expr(f"int(pmod(xxhash64({spread_by}), if({keyless}, {MAX_LANES}, coalesce(lanes, 1))))")
-    every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
+    own_lane = F.expr(_own_lane(spread_by, f"if({keyless}, {MAX_LANES}, coalesce(lanes, 1))"))
     dealt = rows.join(lanes, keys, "left").withColumn("lane", own_lane).drop("lanes")
-    copied = table.join(lanes, keys, "left").withColumn("lane", every_lane).drop("lanes")
+    copied = table.join(lanes, keys, "left").withColumn("lane", F.explode(F.expr(_EVERY_LANE))).drop("lanes")
     return dealt.join(copied, [*keys, "lane"], "left").drop("lane")
 
 
+def expand(table: DataFrame, details: Sequence[DataFrame], key: str) -> DataFrame:
+    """Left join a ``table`` with one row per key to several ``details``, each of which may have many.
+
+    Adaptive execution cannot split the right side of a left join. So a hot key's rows are dealt into lanes in the
+    detail table that has most of them, and its rows in the other tables are copied to every lane.
+    """
+    if all(map(fits_broadcast, details)):
+        return reduce(lambda wide, detail: wide.join(F.broadcast(detail), key, "left"), details, table)
+
+    sides = (detail.selectExpr(key, f"{side} AS dealt_side") for side, detail in enumerate(details))
+    per_side = _hot_key_lanes(reduce(DataFrame.unionByName, sides), [key, "dealt_side"])
+    lanes = F.broadcast(latest(per_side, [key], "lanes", "dealt_side"))
+    wide = table.join(lanes, key, "left").withColumn("lane", F.explode(F.expr(_EVERY_LANE))).drop("lanes")
+    for side, detail in enumerate(details):
+        placed = detail.join(lanes, key, "left").selectExpr("*", f"{_own_lane(key, 'lanes')} AS own_lane")
+        lane = F.expr(f"explode(if(dealt_side = {side}, array(own_lane), {_EVERY_LANE})) AS lane")
+        matched = wide.join(placed.select(*detail.columns, lane, F.expr("true AS found")), [key, "lane"], "left")
+        # A lane that was dealt no rows must not pass for a key without any.
+        wide = matched.where(f"found OR NOT (dealt_side <=> {side})").drop("found")
+    return wide.drop("lane", "dealt_side")
+
+
+def _hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    lanes = f"int(least(ceil(key_rows / {hot_key_rows(rows)}), {MAX_LANES})) AS lanes"
+    return hot_keys(rows, keys).selectExpr(*keys, lanes)
+
+
+def _own_lane(spread_by: str, lanes: str) -> str:
+    """The partition number parts even exact copies. Unlike a random number, it is the same when a task is run again."""
+    return f"int(pmod(bigint(hash({spread_by})) + spark_partition_id(), {lanes}))"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -43,29 +43,26 @@ def slice_widths(events: DataFrame, time: str) -> DataFrame:
     return hot.selectExpr("customer_id", f"{width} AS slice_seconds")
 
 
-def with_slices(events: DataFrame, time: str, row_id: str, widths: DataFrame) -> DataFrame:
-    """Add ``slice_seconds`` and ``slice``, which rises with time. A row without a customer is alone in its slice."""
-    width = F.col("slice_seconds")
-    own_slice = (
-        F.when(width.isNotNull(), F.floor(epoch_seconds(time) / width))
-        .when(F.isnull("customer_id"), F.xxhash64(row_id))
-        .otherwise(0)
-    )
-    return events.join(F.broadcast(widths), "customer_id", "left").withColumn("slice", own_slice)
+def with_slices(events: DataFrame, time: str, widths: DataFrame) -> DataFrame:
+    """Add ``slice``, which rises with time for hot customers and is null for all others."""
+    widened = events.join(F.broadcast(widths), "customer_id", "left")
+    return widened.withColumn("slice", F.floor(epoch_seconds(time) / F.col("slice_seconds"))).drop("slice_seconds")
 
 
 def with_running(events: DataFrame, time: str, row_id: str, widths: DataFrame, **aggregates: Running) -> DataFrame:
-    """Add one column per aggregate; ``time`` is never null. Rows without a customer get nulls.
+    """Add one column per aggregate; ``time`` is never null. Rows without a customer get nulls and are never sorted.
 
     ``widths`` comes from ``slice_widths``; it decides how the work is divided and never the result.
     """
     values = {name: F.expr(running.value) for name, running in aggregates.items()}
-    sliced = with_slices(events, time, row_id, widths).withColumns(values)
+    # The optimizer would infer the test of the time for the summaries only; stated here, both uses share one scan.
+    known = events.where(f"customer_id IS NOT NULL AND {time} IS NOT NULL")
+    sliced = with_slices(known, time, widths).withColumns(values)
 
     folds = {name: running.fold(name) for name, running in aggregates.items()}
     earlier_slices = Window.partitionBy("customer_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        sliced.where("slice_seconds IS NOT NULL")
+        sliced.where("slice IS NOT NULL")
         .groupBy("customer_id", "slice")
         .agg(*(fold.alias(name) for name, fold in folds.items()))
         .withColumns({name: fold.over(earlier_slices) for name, fold in folds.items()})
@@ -75,10 +72,7 @@ def with_running(events: DataFrame, time: str, row_id: str, widths: DataFrame, *
     in_slice = Window.partitionBy("customer_id", "slice")
     until_now = in_slice.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before_row = in_slice.orderBy(time, row_id).rowsBetween(Window.unboundedPreceding, -1)
-    has_customer = F.isnotnull("customer_id")
-    results = {
-        name: F.when(has_customer, folds[name].over(before_row if running.before_row else until_now))
-        for name, running in aggregates.items()
-    }
-    together = sliced.drop("slice_seconds").unionByName(carried_in, allowMissingColumns=True)
-    return together.withColumns(results).where(f"{time} IS NOT NULL").drop("slice")
+    results = {name: folds[name].over(before_row if aggregates[name].before_row else until_now) for name in folds}
+    accumulated = sliced.unionByName(carried_in, allowMissingColumns=True).withColumns(results)
+    guests = events.where("customer_id IS NULL").drop(*aggregates)
+    return accumulated.where(f"{time} IS NOT NULL").drop("slice").unionByName(guests, allowMissingColumns=True)

@@ -6,7 +6,9 @@ from cardsift.operators import casework, networks
 from cardsift.operators.profiles import attach_profiles
 from cardsift.operators.scoring import rule_alerts, with_behavioral_score, with_risk_score
 from cardsift.operators.timeline import slice_widths
+from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
+from cardsift.sources.scratch import materialized
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str, *, per_day: int = 20) -> DataFrame:
@@ -51,6 +53,10 @@ def spread_fraud_risk(
     return networks.spread_risk(*_devices_and_risk(spark, data_dir, max_device_customers), steps)
 
 
-def _devices_and_risk(spark: SparkSession, data_dir: str, max_device_customers: int) -> tuple[DataFrame, DataFrame]:
+def _devices_and_risk(spark: SparkSession, data_dir: str, max_device_customers: int) -> list[DataFrame]:
     events, transactions, truth = read_inputs(spark, data_dir, "auth_events", "card_transactions", "ground_truth")
-    return networks.shared_devices(events, max_device_customers), networks.confirmed_risk(transactions, truth)
+    return run_together(
+        spark,
+        lambda: materialized(networks.shared_devices(events, max_device_customers)),
+        lambda: materialized(networks.confirmed_risk(transactions, truth)),
+    )

@@ -17,7 +17,7 @@ from cardsift.inference.calls import answer_missing, answered_requests, final_re
 from cardsift.inference.hosted import SETTINGS_PREFIX, configured_model
 from cardsift.inference.service import ModelService
 from cardsift.operators import classification
-from cardsift.operators.classification import TOKEN_COLUMNS, read_replies
+from cardsift.operators.classification import TOKEN_COLUMNS
 from cardsift.operators.profiles import attach_profiles
 from cardsift.operators.usage import token_budget
 from cardsift.session import run_together
@@ -92,23 +92,17 @@ def resume_classification(
     """
     transactions, calls = read_inputs(spark, data_dir, "card_transactions", "model_calls")
     outputs = Outputs(spark, output_dir)
-    logged = outputs.store("logged_replies_v2", classification.usable_replies(calls, "v2"))
     replies = outputs.table("replies_v2")
-    unanswered = transactions.select(*TRANSACTION_RECORD).distinct().join(logged, "transaction_id", "left_anti")
-    answer_missing(unanswered, WITH_RULES.prompt(), model, replies)
-
-    new = read_replies(final_replies(replies)).selectExpr("transaction_id", "classification AS new_label")
-    return (
-        transactions.select("transaction_id")
-        .distinct()
-        .join(logged, "transaction_id", "left")
-        .join(new, "transaction_id", "left")
-        .selectExpr(
-            "transaction_id",
-            "coalesce(classification, new_label) AS classification",
-            "call_id IS NOT NULL AS reused",
-            "call_id",
-        )
+    once = transactions.select(*TRANSACTION_RECORD).distinct()
+    matched = materialized(once.join(classification.usable_replies(calls, "v2"), "transaction_id", "left"))
+    answer_missing(matched.where("call_id IS NULL"), transactions, WITH_RULES.prompt(), model, replies)
+
+    new = answered_requests(replies).selectExpr("transaction_id", "classification AS new_label")
+    return matched.join(new, "transaction_id", "left").selectExpr(
+        "transaction_id",
+        "coalesce(classification, new_label) AS classification",
+        "call_id IS NOT NULL AS reused",
+        "call_id",
     )
 
 
@@ -122,10 +116,10 @@ def infer_with_retries(
     """
     outputs = Outputs(spark, output_dir)
     replies = outputs.table("replies_v1")
-    transactions = read_input(spark, data_dir, "card_transactions").select(*TRANSACTION_RECORD).distinct()
-    answer_missing(transactions, MODEL_ONLY.prompt(), model, replies)
+    transactions = read_input(spark, data_dir, "card_transactions").select(*TRANSACTION_RECORD)
+    answer_missing(transactions.distinct(), transactions, MODEL_ONLY.prompt(), model, replies)
     failed = outputs.store("failed_requests", unanswered_requests(replies))
-    return read_replies(answered_requests(replies).unionByName(failed)).selectExpr(
+    return failed.unionByName(answered_requests(replies)).selectExpr(
         "transaction_id",
         "classification",
         "attempts",
@@ -155,10 +149,10 @@ def classify_with_hosted_model(
         service = hosted or stand_ins.FOR_VERSION[version]
         replies = outputs.table(f"{quote(service.name, safe='')}/replies_{version}")
         rows = profiled.where("has_profile") if template.needs_profile else profiled
-        answer_missing(rows, template.prompt(), service, replies)
+        answer_missing(rows, profiled, template.prompt(), service, replies)
         origin = {"model_version": F.lit(version), "model": F.lit(service.name)}
         answered.append(final_replies(replies).withColumns(origin))
-    return read_replies(reduce(DataFrame.unionByName, answered)).select(
+    return reduce(DataFrame.unionByName, answered).select(
         "transaction_id", "model_version", "model", "classification", *TOKEN_COLUMNS, "attempts", "error"
     )
 

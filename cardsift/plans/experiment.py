@@ -45,7 +45,7 @@ def run_experiment(
     transactions, profiles = run_together(
         spark,
         lambda: read_checked(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
-        lambda: read_checked(spark, data_dir, "customer_profiles", {"customer_id": "bigint", **PROFILE_FIELDS}),
+        lambda: read_checked(spark, data_dir, "customer_profiles", ["customer_id", *PROFILE_FIELDS]),
     )
 
     def stage(name: str, make_rows: Callable[..., DataFrame], *arguments: object) -> DataFrame:

@@ -68,7 +68,7 @@ def validate_transactions(spark: SparkSession, data_dir: str, output_dir: str |
     transactions, profiles = run_together(
         spark,
         lambda: read_checked(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
-        lambda: read_checked(spark, data_dir, "customer_profiles", {"customer_id": "bigint"}),
+        lambda: read_checked(spark, data_dir, "customer_profiles", ["customer_id"]),
     )
     checked = materialized(validation.check_transactions(transactions, profiles))
     problems = validation.list_problems(checked)

@@ -90,7 +90,7 @@ def distill_model_labels(
     outputs = Outputs(spark, output_dir)
     transactions, predictions = read_inputs(spark, data_dir, "card_transactions", "recorded_predictions")
     taught = latest_predictions(predictions.where(F.col("model_version") == teacher))
-    rows = (
+    rows = materialized(
         transactions.select("transaction_id", *FEATURES, "ts")
         .dropDuplicates(["transaction_id"])
         .join(taught.selectExpr("transaction_id", "predicted_severity AS label"), "transaction_id", "left")

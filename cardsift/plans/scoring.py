@@ -1,5 +1,7 @@
 """Scoring transactions with rules, without any model call."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cardsift.sources.schemas import BEHAVIORAL_FEATURES
 from cardsift.sources.tables import Table
 
 _FOR_PROFILE_SCORING = ("transaction_id", "customer_id", "ts", *BEHAVIORAL_FEATURES)
+_ROWS_PER_WRITER = 20_000_000
 
 
 def score_operational(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,11 @@ def score_new_arrivals(spark: SparkSession, data_dir: str, output_dir: str | Non
     for month, size in sorted(loads):
         finished = table.notes.get("loads", {})
         if finished.get(str(month)) != size:
-            table.append(_score_load(transactions, month, table), loads={**finished, str(month): size})
+            # Ranges give each day few files, and still split a day that is too large for one task.
+            writers = max(size // _ROWS_PER_WRITER, spark.sparkContext.defaultParallelism)
+            scored = _score_load(transactions, month, table)
+            by_day = scored.repartitionByRange(writers, "payment_date", "transaction_id")
+            table.append(by_day, loads={**finished, str(month): size})
 
     stored = table.create_once(lambda: _scored_once(transactions))
     return stored.groupBy("payment_date").agg(
@@ -90,14 +97,13 @@ def score_new_arrivals(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def _score_load(transactions: DataFrame, month: object, table: Table) -> DataFrame:
+def _score_load(transactions: DataFrame, month: date, table: Table) -> DataFrame:
     start, received_at = moment(month), F.col("received_at")
     in_load = (received_at >= start) & (received_at < start + F.expr("INTERVAL 1 MONTH"))
     scored = _scored_once(transactions.where(in_load))
     if str(month) in table.notes.get("loads", {}):
         scored = scored.join(table.read().where(F.col("load") == month), "transaction_id", "left_anti")
-    # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-    return scored.hint("rebalance", "payment_date")
+    return scored
 
 
 def _scored_once(transactions: DataFrame) -> DataFrame:

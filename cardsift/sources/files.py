@@ -57,8 +57,12 @@ def write_json(spark: SparkSession, path: str, value: object, *, replace: bool)
     finally:
         stream.close()
 
+    if not file_system.exists(target) and file_system.rename(draft, target):
+        return
+    if not replace:
+        raise FileExistsError(f"{path} already exists")
     rename_option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename_option, 1)
-    options[0] = rename_option.OVERWRITE if replace else rename_option.NONE
+    overwrite = spark.sparkContext._gateway.new_array(rename_option, 1)
+    overwrite[0] = rename_option.OVERWRITE
     context = _java_class(spark, "org.apache.hadoop.fs.FileContext")
-    context.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, options)
+    context.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, overwrite)

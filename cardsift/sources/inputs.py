@@ -4,9 +4,10 @@ A table ``name`` is the first of these that exists: ``name.parquet``, ``name.csv
 or a table ``name`` that another job stored there.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.sources import files
 from cardsift.sources.schemas import INPUTS, ddl, require_columns
@@ -19,7 +20,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(ddl(INPUTS[name])).parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
-        return read_csv(spark, f"{path}.csv", INPUTS[name])
+        rows = read_csv(spark, f"{path}.csv", INPUTS[name])
+        # A profile's id is its position in the file, so a plain file need not spell it out.
+        is_numbered = "profile_id" in rows.columns or "profile_id" not in INPUTS[name]
+        return rows if is_numbered else rows.withColumn("profile_id", F.monotonically_increasing_id())
     if files.exists(spark, path):
         return open_table(spark, path).read()
     raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or {name}")
@@ -30,14 +34,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def read_checked(spark: SparkSession, data_dir: str, name: str, needed: Mapping[str, str] | None = None) -> DataFrame:
-    """One input table, after checking the columns that its files really hold: ``needed``, or all declared ones.
+def read_checked(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str]) -> DataFrame:
+    """One input table, after checking that its files hold the ``needed`` columns and all that it claims to have.
 
     A declared schema alone would fill a missing Parquet column with nulls.
     """
     rows = read_input(spark, data_dir, name)
+    expected = {column: kind for column, kind in INPUTS[name].items() if column in {*needed, *rows.columns}}
     parquet = f"{data_dir}/{name}.parquet"
-    require_columns(spark.read.parquet(parquet) if files.exists(spark, parquet) else rows, needed or INPUTS[name], name)
+    require_columns(spark.read.parquet(parquet) if files.exists(spark, parquet) else rows, expected, name)
     return rows
 
 

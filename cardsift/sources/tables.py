@@ -33,7 +33,7 @@ CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "m
 # Quoted line feeds keep CSV files from being split, so they are held to a size that suits one task.
 _WRITE_OPTIONS = {"csv": {**CSV_DIALECT, "maxRecordsPerFile": 2_000_000}}
 # With a null marker that no text holds, an unquoted empty field reads as null and a quoted one as ''.
-_READ_OPTIONS = {"csv": {**CSV_READ_OPTIONS, "nullValue": "￿"}}
+_READ_OPTIONS = {"csv": {**CSV_READ_OPTIONS, "nullValue": "\uffff"}}
 
 
 class Table:

@@ -99,6 +99,9 @@ def store_batch(table: Table, rows: DataFrame, batch: int) -> None:
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back right after."""
     defaults = {} if spark.conf.get(_STATE_STORE, None) else _STREAM_DEFAULTS
+    if spark.sparkContext.master.startswith("local"):
+        # Each shuffle partition opens its own state stores, and Spark's default of 200 overwhelms one machine.
+        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)

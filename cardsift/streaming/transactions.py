@@ -11,7 +11,6 @@ from cardsift.functions.prompts import WITH_RULES
 from cardsift.inference import stand_ins
 from cardsift.inference.calls import answer_missing, final_replies
 from cardsift.inference.service import ModelService
-from cardsift.operators.classification import read_replies
 from cardsift.operators.profiles import (
     HISTORY_COLUMNS,
     add_tallies,
@@ -66,13 +65,12 @@ def stream_classify_transactions(
     replies = outputs.table("replies")
 
     def classify(arrivals: DataFrame, _batch: int) -> None:
-        once = arrivals.select(*TRANSACTION_RECORD).distinct()
-        answer_missing(with_risk_score(once), WITH_RULES.prompt(), model, replies, keep=["risk_score"])
+        scored = with_risk_score(arrivals.select(*TRANSACTION_RECORD).distinct())
+        answer_missing(scored, arrivals, WITH_RULES.prompt(), model, replies, keep=["risk_score"])
 
     stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
     run_stream(stream, outputs.path("_checkpoints/replies"), classify, pace)
-    answered = read_replies(final_replies(replies))
-    return answered.select("transaction_id", "risk_score", "classification", "output_tokens")
+    return final_replies(replies).select("transaction_id", "risk_score", "classification", "output_tokens")
 
 
 def stream_hourly_risk_counts(

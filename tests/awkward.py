@@ -45,7 +45,8 @@ def reply(text: object, **other: object) -> str:
 
 
 RESPONSES = [
-    *map(reply, ["LEGIT", "FRAUD", "**fraud**", "** fraud **", " suspicious\n", " LEGIT ", "", "FRAUD.", "légit"]),
+    *map(reply, ["LEGIT", "FRAUD", "**fraud**", "** fraud **", " suspicious\n", "", "FRAUD.", "légit"]),
+    reply("\u00a0LEGIT\u2003"),
     *map(reply, [5, None, {"text": "FRAUD"}, ["FRAUD"], True]),
     reply("Going by", stopReason="max_tokens"),
     reply("FRAUD", stopReason="max_tokens"),

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from cardsift.inference import stand_ins
 from cardsift.inference.calls import infer
 from cardsift.inference.hosted import HttpClient, configured_model
-from cardsift.inference.service import CallError, ModelService, Request
+from cardsift.inference.service import CallError, ModelService, Request, read_reply
 from cardsift.operators.classification import read_replies
 from cardsift.plans import classification
 from cardsift.sources.outputs import Outputs
-from tests.awkward import reply
+from tests.awkward import RESPONSES, reply
 from tests.expected import SQL_OF_JOB
 from tests.support import CallLog, assert_matches_sql, payment, rows_of, settings, stop_before_commit, write_tables
 
-GATEWAY = "https://gateway.invalid/converse"
+GATEWAY = "https://gateway.invalid/label"
+LEGIT = reply("LEGIT")
 PROFILE = {"profile_id": 1, "customer_id": 987654, "avg_amount": 10.0, "updated_at": datetime(2025, 1, 1)}
 
 
@@ -38,7 +39,7 @@ def test_replies_are_cleaned_in_order_and_totals_are_never_added_up(spark):
         reply("**FRAUD**"): ("FRAUD", 137),
         reply("** fraud **"): (" FRAUD ", 137),
         reply("straße."): ("STRASSE.", 137),
-        reply("　legit\u0085", usage={"inputTokens": 7, "outputTokens": 3}): ("LEGIT", 0),
+        reply("\u3000legit\u0085", usage={"inputTokens": 7, "outputTokens": 3}): ("LEGIT", 0),
         reply(5): (None, 137),
         reply("FRAUD") + "}": (None, 0),
     }
@@ -46,12 +47,21 @@ def test_replies_are_cleaned_in_order_and_totals_are_never_added_up(spark):
     assert {row.response: (row.classification, row.total_tokens) for row in parsed} == cases
 
 
+def test_live_and_logged_replies_are_read_alike(spark):
+    for logged in read_replies(spark.createDataFrame([(text,) for text in RESPONSES], "response string")).collect():
+        if logged.reply_text is None:
+            with pytest.raises(CallError, match="no text"):
+                read_reply(logged.response)
+        else:
+            tokens = (logged.input_tokens, logged.output_tokens, logged.total_tokens)
+            assert read_reply(logged.response) == (logged.reply_text, *tokens)
+
+
 def test_live_and_exported_requests_are_the_same_and_hold_no_ids(spark, tmp_path):
     log = CallLog(tmp_path)
     transactions = [payment(123456, customer_id=987654, merchant_id=555555, amount=1e7, card_present=None)] * 2
     folder = write_tables(tmp_path, card_transactions=transactions, customer_profiles=[PROFILE])
-    legit = reply("LEGIT")
-    model = log.watch(ModelService(lambda: lambda request: legit, name="vendor/model:1"))
+    model = log.watch(ModelService(lambda: lambda request: LEGIT, name="vendor/model:1"))
     answers = classification.classify_with_hosted_model(spark, folder, model=model).collect()
     classification.render_prompts(spark, folder, folder)
 
@@ -122,7 +132,7 @@ def test_a_rerun_sends_only_the_requests_that_failed(spark, tmp_path):
 @pytest.mark.parametrize(("limit", "per_task"), [(2, 1), (5, 2), (3, 8)])
 def test_concurrent_calls_stay_within_the_limit(spark, tmp_path, limit, per_task):
     log = CallLog(tmp_path)
-    silent = ModelService(lambda: lambda request: "{}")
+    silent = ModelService(lambda: lambda request: LEGIT)
     model = log.watch(silent, seconds_per_call=0.04, max_concurrent_calls=limit, calls_per_task=per_task)
     assert len(infer(numbered(spark, 60), F.lit("?"), model).collect()) == 60
     calls = log.calls()
@@ -133,7 +143,7 @@ def test_concurrent_calls_stay_within_the_limit(spark, tmp_path, limit, per_task
 @pytest.mark.parametrize("quota", [{"requests_per_minute": 1_200}, {"tokens_per_minute": 1_200 * 15}])
 def test_quotas_hold_across_all_tasks(spark, tmp_path, quota):
     log = CallLog(tmp_path)
-    model = log.watch(ModelService(lambda: lambda request: "{}"), max_concurrent_calls=4, calls_per_task=2, **quota)
+    model = log.watch(ModelService(lambda: lambda request: LEGIT), max_concurrent_calls=4, calls_per_task=2, **quota)
     infer(numbered(spark, 40), F.lit("x" * 40), model).collect()
     starts = [call["start"] for call in log.calls()]
     assert max(starts) - min(starts) >= (40 - 2) / 20 - 0.1
@@ -144,7 +154,8 @@ def test_a_refused_request_is_not_tried_again_and_an_outage_fails_the_job(spark)
         raise CallError("malformed", retryable=False)
 
     model = ModelService(lambda: refuse, max_concurrent_calls=1, max_failures_in_a_row=5)
-    assert rows_of(infer(numbered(spark, 1), F.lit("?"), model)) == [(0, None, 1, "CallError: malformed")]
+    (refused,) = infer(numbered(spark, 1), F.lit("?"), model).collect()
+    assert (refused.classification, refused.attempts, refused.error) == (None, 1, "CallError: malformed")
     with pytest.raises(Exception, match="failed 5 requests in a row"):
         infer(numbered(spark, 9), F.lit("?"), model).collect()
 

@@ -252,7 +252,7 @@ def test_identical_customers_lie_on_their_segment_mean(spark, tmp_path, customer
     assert [(row.n, row.distance) for row in result] == [(7, pytest.approx(0, abs=1e-9))] * customers
 
 
-@pytest.mark.parametrize("max_merged_rank", [ranking.MAX_MERGED_RANK, 0])
+@pytest.mark.parametrize("max_merged_rank", [ranking.MAX_MERGED_RANK, 1])
 def test_anomalies_are_exactly_the_top_percent(spark, data_dir, tmp_path, monkeypatch, max_merged_rank):
     monkeypatch.setattr(ranking, "MAX_MERGED_RANK", max_merged_rank)
     database = duck(data_dir)
@@ -273,7 +273,7 @@ def test_anomalies_are_exactly_the_top_percent(spark, data_dir, tmp_path, monkey
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_top_flag_splits_one_huge_tie_by_id(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "MAX_MERGED_RANK", 0)
+    monkeypatch.setattr(ranking, "MAX_MERGED_RANK", 1)
     rows = spark.range(-500, 501).withColumn("score", F.when(F.col("id") > 497, 2.0).otherwise(1.0))
     flagged = ranking.with_top_flag(rows, "score", "id", 40, "top").where("top")
     assert Counter(row.id for row in flagged.collect()) == Counter([498, 499, 500, *range(-500, -102)])

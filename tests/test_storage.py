@@ -116,7 +116,8 @@ def test_evaluation_stores_a_table_per_version_and_reports_zeros(spark, awkward_
 def test_plain_csv_files_serve_as_inputs(spark, tmp_path):
     (tmp_path / "card_transactions.csv").write_text(f"{HEADER}\n1,3500.5,HIGH,TECH,2,MX,MX,True,False,20,4\n")
     profile_header = "customer_id,avg_amount,common_country,preferred_category,avg_velocity,usual_card_present"
-    (tmp_path / "customer_profiles.csv").write_text(f"{profile_header}\n4,100.0,MX,FOOD,3,True\n")
+    older, current = "4,9000,BR,TECH,3,True", "4,100.0,MX,FOOD,3,True"
+    (tmp_path / "customer_profiles.csv").write_text(f"{profile_header}\n{older}\n{current}\n")
     assert scoring.score_operational(spark, str(tmp_path)).first().risk_score == 75
     assert scoring.score_behavioral(spark, str(tmp_path)).first().behavioral_score == 85
     with pytest.raises(FileNotFoundError, match="ground_truth"):
