@@ -14,16 +14,18 @@ from itertools import islice, pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double, sql_text
 from cardsift.functions.rules import REASON_SEPARATOR
-from cardsift.sources.schemas import DOMAINS, FEATURES
+from cardsift.operators.rows import small_table
+from cardsift.sources.schemas import DOMAINS
 from cardsift.sources.scratch import cached
 
 # The ridge penalty on the summed loss. It is fixed, so it fades as the training set grows.
 PRIOR_STRENGTH = 1.0
+INTERCEPT_PRIOR_STRENGTH = 0.001
 MAX_PASSES = 25
 # Newton steps converge quadratically, so one this small leaves a far smaller error.
 LAST_STEP = 0.01
@@ -112,26 +114,37 @@ class Model:
 def train(examples: DataFrame, classes: int) -> Model:
     """Fit rows with a ``label`` from 0 to ``classes - 1``, by Newton steps that each take one distributed pass.
 
-    One featureless example of each class is added. That smooths rare classes and keeps the fit defined when a class,
-    or every class, has no example.
+    The fit is defined even when a value or a class never occurs, or there are no examples at all.
     """
-    smoothing = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
-    smoothed = examples.select(*FEATURES, "label").unionByName(smoothing, allowMissingColumns=True)
     inputs = [sql for signal in SIGNALS for sql in signal.inputs()]
-    inputs += [f"double(boundary = {boundary})" for boundary in range(1, classes - 1)]
+    strengths = [PRIOR_STRENGTH] * len(inputs) + [INTERCEPT_PRIOR_STRENGTH] * (classes - 1)
+    inputs += [f"double(boundary = {boundary})" for boundary in range(classes - 1)]
     questions = (
-        smoothed.selectExpr("*", f"explode(sequence(0, {classes - 2})) AS boundary")
-        .selectExpr(f"array({', '.join(inputs)}) AS inputs", "double(label > boundary) AS label")
-        .select(array_to_vector("inputs").alias("features"), "label")
+        examples.selectExpr("*", f"explode(sequence(0, {classes - 2})) AS boundary")
+        .selectExpr(f"array({', '.join(inputs)}) AS inputs", "double(label > boundary) AS label", "1D AS weight")
+        .unionByName(_prior_examples(examples.sparkSession, strengths))
+        .select(array_to_vector("inputs").alias("features"), "label", "weight")
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", fitIntercept=False, maxIter=MAX_PASSES, tol=LAST_STEP
     )
     with cached(questions):
-        penalty = PRIOR_STRENGTH / questions.count()
-        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=MAX_PASSES, tol=LAST_STEP)
-        fit = regression.fit(questions)
-
-    coefficients = iter(fit.coefficients.toArray().tolist())
+        coefficients = iter(regression.fit(questions).coefficients.toArray().tolist())
     terms = {signal.reason: signal.term(list(islice(coefficients, len(signal.inputs())))) for signal in SIGNALS}
-    return Model(terms, sorted((fit.intercept + shift for shift in (0, *coefficients)), reverse=True))
+    return Model(terms, sorted(coefficients, reverse=True))
+
+
+def _prior_examples(spark: SparkSession, strengths: list[float]) -> DataFrame:
+    """A ridge penalty as data: for each input, one undecided example that has only that input (Greenland, 2007).
+
+    ``regParam`` would not do: it varies with the working weights, and spares inputs that happen to be constant.
+    """
+    size = 0.1
+    examples = [
+        ([size * (other == index) for other in range(len(strengths))], 0.5, 4 * strength / size**2)
+        for index, strength in enumerate(strengths)
+    ]
+    return small_table(spark, examples, "inputs array<double>, label double, weight double").coalesce(1)
 
 
 def with_probabilities(rows: DataFrame, model: Model) -> DataFrame:

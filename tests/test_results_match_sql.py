@@ -1,12 +1,20 @@
 """Every job whose result SQL can state, against that SQL on four kinds of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.expected import SQL_OF_JOB
-from tests.support import assert_matches_sql, write_tables
+from tests.support import AS_IF_HUGE, assert_matches_sql, settings, write_tables
 
-every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+# Kind of input -> the fixture that gives its folder, and the session settings.
+INPUTS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "as_if_huge": ("other_awkward_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
 
 
 @pytest.fixture(scope="module")
@@ -14,22 +22,27 @@ def other_awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
 
 
-@every_job
-def test_sample_data(spark, job, sample_dir):
-    assert_matches_sql(job(spark, sample_dir), SQL_OF_JOB[job], sample_dir)
-
-
-@every_job
-def test_awkward_rows(spark, job, awkward_dir):
-    assert_matches_sql(job(spark, awkward_dir), SQL_OF_JOB[job], awkward_dir)
-
-
-@every_job
-@pytest.mark.usefixtures("as_if_huge")
-def test_paths_for_huge_tables(spark, job, other_awkward_dir):
-    assert_matches_sql(job(spark, other_awkward_dir), SQL_OF_JOB[job], other_awkward_dir)
-
-
-@every_job
-def test_empty_tables(spark, job, empty_dir):
-    assert_matches_sql(job(spark, empty_dir), SQL_OF_JOB[job], empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected comparisons, several at a time: on tables this small, one job leaves most cores idle."""
+
+    def compare(job, folder, changed):
+        session = spark.newSession()
+        with settings(session, changed):
+            assert_matches_sql(job(session, folder), SQL_OF_JOB[job], folder)
+
+    running = {}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+            fixture, changed = INPUTS[case["kind"]]
+            running[case["kind"], case["job"]] = pool.submit(
+                compare, case["job"], request.getfixturevalue(fixture), changed
+            )
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("kind", INPUTS)
+def test_result(comparisons, kind, job):
+    comparisons[kind, job].result()
