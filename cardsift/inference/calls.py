@@ -1,4 +1,4 @@
-"""Calling the model from Spark tasks."""
+"""Calling the model from Spark tasks, with retries and within its limits, and keeping what was paid for."""
 
 import math
 import random

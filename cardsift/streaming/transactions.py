@@ -59,7 +59,7 @@ def stream_classify_transactions(
     """Have the model label arriving transactions as version 2 does, paying once for one that is delivered again.
 
     The table ``replies`` is the job's memory: a transaction with a reply there is never sent again, however late its
-    repeat comes.
+    repeat comes. One whose request failed for good has a null label, and is sent again if it is delivered again.
     """
     outputs = Outputs(spark, output_dir)
     replies = outputs.table("replies")
