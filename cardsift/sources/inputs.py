@@ -51,9 +51,13 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
 
     A value that doesn't fit its type, or a file with another header than the first, fails the job.
     """
-    header = spark.read.csv(path, header=True).columns
-    schema = ddl({name: columns.get(name, "string") for name in header})
-    return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    types = {name: columns.get(name, "string") for name in spark.read.csv(path, header=True).columns}
+    # The CSV reader knows one spelling of NaN and of infinity. A cast also takes 'nan' and 'inf', as other tools write.
+    doubles = [name for name, sql_type in types.items() if sql_type == "double"]
+    as_double = "coalesce(try_cast({0} AS DOUBLE), nvl2({0}, raise_error('{0} is not a number: ' || {0}), NULL))"
+    schema = ddl(types | dict.fromkeys(doubles, "string"))
+    rows = spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    return rows.withColumns({name: F.expr(as_double.format(name)) for name in doubles})
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

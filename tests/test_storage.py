@@ -124,6 +124,16 @@ def test_plain_csv_files_serve_as_inputs(spark, tmp_path):
         read_input(spark, str(tmp_path), "ground_truth")
 
 
+def test_csv_inputs_may_spell_nan_in_any_way_but_nothing_else(spark, tmp_path):
+    file = tmp_path / "card_transactions.csv"
+    file.write_text("transaction_id,amount\n1,nan\n2,NaN\n3,-inf\n4,\n")
+    amounts = [str(amount) for _, amount in rows_of(read_input(spark, str(tmp_path), "card_transactions"))]
+    assert amounts == ["nan", "nan", "-inf", "None"]
+    file.write_text("transaction_id,amount\n1,much\n")
+    with pytest.raises(Exception, match="amount is not a number: much"):
+        read_input(spark, str(tmp_path), "card_transactions").collect()
+
+
 def test_one_jobs_output_folder_is_the_next_ones_data_folder(spark, awkward_dir, tmp_path):
     folder = str(tmp_path)
     derived = features.score_raw_authorizations(spark, awkward_dir, folder).select("auth_id", "risk_score")
