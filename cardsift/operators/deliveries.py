@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.skew import lookup
+from cardsift.operators.skew import fits_broadcast, lookup
 from cardsift.sources.schemas import TRANSACTION_RECORD
+from cardsift.sources.scratch import materialized
 
 # One quoted or bare field and its comma, starting where the previous one ended.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
@@ -33,6 +34,9 @@ def parse_lines(lines: DataFrame, record: Mapping[str, str] = TRANSACTION_RECORD
     filled = lines.withColumn("line", F.regexp_replace("raw_line", r"\r\z", "")).where("line != ''")
     is_header = F.expr(f"line_no = 1 AND line = '{','.join(record)}'")
     accepted = filled.where(is_header).selectExpr("file_name", "true AS accepted").distinct()
+    if not fits_broadcast(accepted):
+        # Its size is estimated from the lines. Once stored, the true size usually spares them a shuffle.
+        accepted = materialized(accepted)
     data = lookup(filled.where(~is_header), accepted, ["file_name"], "line_id", lines)
 
     split = data.withColumn("fields", F.expr(f"regexp_extract_all(line || ',', r'{_NEXT_FIELD}')"))

@@ -12,6 +12,7 @@ time: a second one fails at its commit.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,9 @@ _READ_OPTIONS = {"csv": {**CSV_READ_OPTIONS, "nullValue": "\uffff"}}
 class Table:
     """A stored table that changes atomically. ``notes`` are committed together with the rows."""
 
+    # Beyond this many small folders, they are merged to keep reading cheap.
+    MAX_FOLDERS = 32
+
     key: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
@@ -46,9 +50,9 @@ class Table:
         self.path = path
         self.file_format = file_format
         self.partition_by = list(partition_by)
-        commits = [name for name in files.names_in(spark, f"{path}/_commits") if name.endswith(".json")]
-        empty = {"number": 0, "key": [], "folders": [], "notes": {}}
-        self._commit = files.read_json(spark, f"{path}/_commits/{commits[-1]}") if commits else empty
+        self._commit = {"number": 0, "key": [], "folders": [], "notes": {}}
+        if number := self._last_commit_number():
+            self._commit = files.read_json(spark, self._commit_path(number))
 
     @property
     def exists(self) -> bool:
@@ -77,17 +81,38 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the whole content; they may be derived from ``read()``."""
-        self._write(rows, [], notes)
+        self._write(rows, [], {**notes, "merged_folders": 1})
 
     def append(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows`` and leave the stored files as they are."""
         self._write(rows, self._commit["folders"], notes)
 
+    def merge_appends(self) -> None:
+        """Once many folders have been appended since the last merge, rewrite just those as one."""
+        merged = self.notes.get("merged_folders", 0)
+        if len(self.folders) - merged > self.MAX_FOLDERS:
+            rows = self._scan(self.folders[merged:]).drop("revision")
+            self._write(rows, self._commit["folders"][:merged], {"merged_folders": merged + 1})
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes."""
         names = (name for name in files.names_in(self.spark, self.path) if name.startswith("revision="))
         return [f"{self.path}/{name}" for name in names if name not in self._commit["folders"]]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"
+
+    def _last_commit_number(self) -> int:
+        """Commits are numbered without gaps, so bisection finds the last without listing a long history."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
         if kept and rows.schema.simpleString() != self._schema().simpleString():
             raise ValueError(f"{self.path} holds {self._schema().simpleString()}, not {rows.schema.simpleString()}")
@@ -103,7 +128,7 @@ class Table:
             "notes": {**self.notes, **notes},
             "schema": rows.schema.jsonValue(),
         }
-        files.write_json(self.spark, f"{self.path}/_commits/{number:08d}.json", commit, replace=False)
+        files.write_json(self.spark, self._commit_path(number), commit, replace=False)
         self._commit = commit
 
     def _schema(self) -> StructType:
@@ -121,8 +146,6 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows, which hide older ones."""
 
-    MAX_FOLDERS = 32
-
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         super().__init__(spark, path)
         self.key = list(key)

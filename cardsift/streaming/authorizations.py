@@ -103,7 +103,7 @@ class _LiveTables:
         """Append the events; whenever the horizon has moved on by its own length, rewrite them without the old ones."""
         (last_arrival,) = arrivals.selectExpr("max(received_at)").first()
         if last_arrival is None or last_arrival - self._forgotten_before() < 2 * _HORIZON:
-            self.recent.append(arrivals, batch=batch)
+            store_batch(self.recent, arrivals, batch)
             return
         horizon = last_arrival - _HORIZON
         known = arrivals.unionByName(self.recent.read()) if self.recent.exists else arrivals

@@ -93,6 +93,7 @@ def store_batch(table: Table, rows: DataFrame, batch: int) -> None:
         table.upsert(rows, batch=batch)
     else:
         table.append(rows, batch=batch)
+        table.merge_appends()
 
 
 @contextmanager

@@ -67,6 +67,7 @@ def stream_classify_transactions(
     def classify(arrivals: DataFrame, _batch: int) -> None:
         scored = with_risk_score(arrivals.select(*TRANSACTION_RECORD).distinct())
         answer_missing(scored, arrivals, WITH_RULES.prompt(), model, replies, keep=["risk_score"])
+        replies.merge_appends()
 
     stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
     run_stream(stream, outputs.path("_checkpoints/replies"), classify, pace)

@@ -149,6 +149,13 @@ def test_classifier_scores_every_later_row_and_ignores_later_labels(spark, tmp_p
     assert [row[1] for row in first] == pytest.approx([row[1] for row in second], abs=1e-6)
 
 
+def test_odd_rows_get_finite_explanations(spark, awkward_dir):
+    alerts = learning.train_fraud_classifier(spark, awkward_dir).where("flagged").toPandas()
+    explained = learning.explain_learned_scores(spark, awkward_dir).toPandas()
+    assert sorted(explained.transaction_id) == sorted(alerts.transaction_id) != []
+    assert np.isfinite(explained.top_contribution).all() and (explained.risk_factors != "").all()
+
+
 def test_explanations_cover_exactly_the_alerts_and_name_real_signals(spark, sample_dir):
     alerts = learning.train_fraud_classifier(spark, sample_dir).where("flagged").toPandas()
     explained = learning.explain_learned_scores(spark, sample_dir).toPandas()
@@ -217,6 +224,17 @@ def test_discovery_finds_a_planted_pattern_that_the_live_rules_miss(spark, tmp_p
     assert flagged.count() == rule.caught + rule.held_out_caught
 
 
+def test_discovery_finds_a_planted_pattern_among_odd_rows(spark, tmp_path):
+    tables = awkward_tables(seed=4)
+    changed = {row["transaction_id"]: row.get("device_changed") for row in tables["card_transactions"]}
+    tables["ground_truth"] = [
+        {"transaction_id": key, "true_label": "FRAUD" if flag else None, "labeled_at": datetime(2025, 1, 1)}
+        for key, flag in changed.items()
+    ]
+    (rule,) = learning.discover_rules(spark, write_tables(tmp_path, **tables)).collect()
+    assert (rule.condition, rule.held_out_precision) == ("device_changed", 1)
+
+
 def test_discovered_rules_hold_up_on_later_labels(spark, sample_dir):
     rules = learning.discover_rules(spark, sample_dir).toPandas()
     assert 1 <= len(rules) <= 5 and rules.weight.between(30, 60).all()

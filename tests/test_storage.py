@@ -68,6 +68,19 @@ def test_upserts_keep_the_newest_row_across_a_rewrite(spark, tmp_path, monkeypat
         assert dict(stored) == expected and len(stored) == len(expected) and len(table.folders) <= 3
 
 
+def test_many_appends_are_merged_without_rewriting_earlier_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "MAX_FOLDERS", 2)
+    first_folders = []
+    for batch in range(7):
+        table = Table(spark, str(tmp_path))
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch=batch)
+        table.merge_appends()
+        first_folders.append(table.folders[0])
+    table = Table(spark, str(tmp_path))
+    assert rows_of(table.read()) == [(batch,) for batch in range(7)]
+    assert (len(table.folders), table.notes["batch"], len(set(first_folders))) == (3, 6, 2)
+
+
 def test_csv_tables_and_exports_keep_text_intact(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(TRICKY_TEXTS)), "id int, text string")
     assert rows_of(Outputs(spark, str(tmp_path)).store("texts", rows, "csv")) == rows_of(rows)
