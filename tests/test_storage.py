@@ -219,6 +219,15 @@ def test_working_files_go_to_the_sessions_checkpoint_folder(spark):
     assert urlparse(first_file).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    session = mock.Mock()
+    session.conf.get.return_value = None
+    session.sparkContext.master = "local[2]"
+    session.sparkContext.getCheckpointDir.side_effect = [None, "file:/chosen"]
+    assert shared_folder(session) == "file:/chosen"
+    assert Path(*session.sparkContext.setCheckpointDir.call_args.args).is_dir()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
