@@ -27,13 +27,13 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/cardsift-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
     That cuts their lineage and, unlike ``checkpoint()``, tells the optimizer their true size.
     """
     spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
