@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import broadcast_if_few, computed_once, document_key, let, spread, unwrapped, wrapped
+from cardsift.llm.frames import attach, computed_once, document_key, let, spread, unwrapped, wrapped
 from cardsift.sources.scratch import materialized
 
 WORD = r"[a-z\p{L}\p{N}]+"
@@ -73,20 +73,20 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     Texts are searched whole. A null or empty text is clean, as is everything if the benchmark is empty. Null and
     repeated ids stay as they are, each row judged by its own text. Repeated items count once, as do all without an id.
     """
-    per_item = find_overlaps(documents, benchmark, rule).groupBy("document", "item_id")
-    spans = per_item.agg(F.max(F.col("last_word") - F.col("first_word") + 1).cast("bigint").alias("span"))
-    found = spans.groupBy("document").agg(F.count("*").alias("n_items"), F.max("span").alias("longest_overlap"))
-    rows = wrapped(documents, document_key().alias("document"))
-    rows = rows.join(broadcast_if_few(materialized(found)), "document", "left")
-    rows = rows.fillna(0, ["n_items", "longest_overlap"]).withColumn("contaminated", F.col("n_items") > 0)
-    return unwrapped(rows, "contaminated", "n_items", "longest_overlap")
+    return unwrapped(_flagged(documents, benchmark, rule), "contaminated", "n_items", "longest_overlap")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with their own columns only."""
-    found = materialized(find_overlaps(documents, benchmark, rule).select("document").distinct())
-    rows = wrapped(documents, document_key().alias("document"))
-    return unwrapped(rows.join(broadcast_if_few(found), "document", "left_anti"))
+    return unwrapped(_flagged(documents, benchmark, rule).where("NOT contaminated"))
+
+
+def _flagged(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    per_item = find_overlaps(documents, benchmark, rule).groupBy("document", "item_id")
+    spans = per_item.agg(F.max(F.col("last_word") - F.col("first_word") + 1).cast("bigint").alias("span"))
+    found = spans.groupBy("document").agg(F.count("*").alias("n_items"), F.max("span").alias("longest_overlap"))
+    rows = attach(wrapped(documents, document_key().alias("document")), materialized(found), "document", "document")
+    return rows.fillna(0, ["n_items", "longest_overlap"]).withColumn("contaminated", F.col("n_items") > 0)
 
 
 def _word_hashes(text: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cardsift.operators.skew import use_all_cores
+from cardsift.operators.skew import lookup, use_all_cores
 
 # Up to this many fixed-width keys, some 100 MB in memory, are broadcast so that the texts need not be shuffled.
 BROADCAST_KEYS_SETTING = "spark.cardsift.llm.maxBroadcastKeys"
@@ -66,7 +66,23 @@ def literal_table(spark: SparkSession, records: Iterable[Sequence], fields: str)
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, fields)))
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A stored table of fixed-width rows, marked for broadcast if their count allows it."""
-    most = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    return F.broadcast(keys) if keys.count() <= most else keys
+def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join to a ``stored`` table of fixed-width rows, one per key.
+
+    It is broadcast if its count allows. Otherwise both sides are shuffled, and hot keys are split by ``spread_by``.
+    """
+    most = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    if stored.count() <= most:
+        return rows.join(F.broadcast(stored), key, "left")
+    return lookup(rows, stored, [key], spread_by)
+
+
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on the columns only, so a retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def training_sample(rows: DataFrame, most: int, *identity: str) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of their ``identity``. Tasks thin out their rows before any are merged."""
+    draw = uniform_draw(*identity)
+    return rows.where(draw < most / max(rows.count(), 1)).orderBy(draw).limit(most)

@@ -4,10 +4,20 @@ The folder holds Parquet tables ``documents`` (doc_id, text, lang, ...), ``label
 (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.llm import decontamination, packing, quality_rules, sharding, token_store
+from cardsift.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    site_style,
+    token_store,
+)
 from cardsift.llm.frames import text_or_empty
 from cardsift.llm.tokenizer import tokenizer_path
 from cardsift.sources.outputs import Outputs
@@ -35,6 +45,36 @@ def token_blocks(
     return _with_checksum(token_store.read_documents(spark, path))
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents labelled as good, but for the third that is held out to measure the classifier."""
+    return read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_held_out()).select("doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, *, sample_rows: int = 20_000) -> DataFrame:
+    """Score every document with a classifier that learns from the documents labelled as good, and from no bad ones."""
+    measured = quality_classifier.measure_documents(read_corpus_table(spark, data_dir, "documents"))
+    model = quality_classifier.fit_quality_model(measured, trusted_ids(spark, data_dir), sample_rows)
+    scored = quality_classifier.with_scores(measured, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, *, percent: int = 75) -> DataFrame:
+    """Group documents that share most of their five-word shingles, and mark the one of each group to keep."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.group_near_duplicates(documents, near_duplicates.Similarity(percent))
+
+
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence family of every document that carries a notice."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(documents, licenses.fit_license_model(documents)).drop("text")
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without what its site puts around it."""
+    return site_style.extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, *, sequence_length: int = SEQUENCE_LENGTH, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -78,5 +118,9 @@ def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(documents, quality_rules.language_references(documents)).drop("text", "lang")
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

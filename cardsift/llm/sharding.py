@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from cardsift.llm.frames import computed_once, literal_array, literal_table, unwrapped, wrapped
+from cardsift.llm.frames import computed_once, literal_array, literal_table, uniform_draw, unwrapped, wrapped
 from cardsift.sources.scratch import materialized
 
 # A record's place is (key, tie). Ties are hashes from 0 up, so these two lie before and after all records of a key.
@@ -122,8 +122,7 @@ def _sample_splitters(ranged: DataFrame, cuts: list[tuple[Row, int]], seed: int)
     plans = [(found.range, found.size / parts, found.lowest.key == found.highest.key) for found, parts in cuts]
     plan = literal_table(ranged.sparkSession, plans, "range int, part_size double, one_key boolean")
     stride = F.col("part_size") / _SAMPLES_PER_CUT
-    draw = F.shiftrightunsigned(F.xxhash64("place", F.lit(seed)), 11) / 2**53
-    drawn = ranged.join(F.broadcast(plan), "range").where(draw * stride < F.col("size"))
+    drawn = ranged.join(F.broadcast(plan), "range").where(uniform_draw("place", F.lit(seed)) * stride < F.col("size"))
     sample = drawn.groupBy(*plan.columns, "place").agg(F.sum(F.greatest("size", stride)).alias("weight"))
     sample = sample.withColumn("reached", F.sum("weight").over(Window.partitionBy("range").orderBy("place")))
     passed = sample.withColumn("quantiles", F.expr("floor(reached / part_size) - floor((reached - weight) / part_size)"))
