@@ -19,3 +19,8 @@ def draw_integer(seed: int, purpose: str, key: str, low: int, high: int) -> Colu
 def draw_choice(seed: int, purpose: str, key: str, values: Sequence) -> Column:
     """One of ``values``, each equally likely."""
     return F.get(F.lit(list(values)), draw_integer(seed, purpose, key, 0, len(values) - 1).cast("int"))
+
+
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on the columns only."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

@@ -1,6 +1,12 @@
-"""Python values as Spark SQL literals, for expressions that are put together as text."""
+"""Python values as constants of a Spark plan."""
 
+import json
 import re
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 _NEEDS_NO_ESCAPE = re.compile(r"[\w .,:|/\n-]*")
 
@@ -13,3 +19,23 @@ def sql_text(value: str) -> str:
 def sql_double(value: float) -> str:
     """A double literal; a bare ``1.5`` would be a decimal."""
     return f"double('{float(value)!r}')"
+
+
+def literal_array(records: Iterable[Sequence], fields: str) -> Column:
+    """Tuples as a constant array of structs with the given ``fields``."""
+    schema = StructType.fromDDL(fields)
+    text = json.dumps([dict(zip(schema.names, record, strict=True)) for record in records])
+    return F.from_json(F.lit(text), ArrayType(schema))
+
+
+def count_up_to(value: Column, ordered: Sequence[Sequence], fields: str) -> Column:
+    """How many of the ``ordered`` tuples are at most the struct ``value``, by binary search."""
+    if not ordered:
+        return F.lit(0)
+    bounds = literal_array(ordered, fields)
+    steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -1,8 +1,8 @@
 """Velocity as it was known on arrival: the events that had already arrived and lie within 24 hours before this one.
 
 That is a count in two orders at once, arrival and event time, which no window frame expresses. For most customers one
-vectorised pass over their events does it. A hot customer's events are cut into short periods in both orders, and the
-count is the sum of three parts that each need only one period, or only the counts per pair of periods:
+vectorised pass over their events does it. A hot customer's events are cut into periods of few events in both
+orders, and the count is the sum of three parts that each need only one period, or only the counts per pair of periods:
 
 * the two event-time periods at the ends of the 24 hours, counted event by event;
 * the whole periods in between, for events of the same arrival period;
@@ -16,35 +16,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import MICROS_PER_SECOND, epoch_micros, period_number
+from cardsift.functions.clock import MICROS_PER_SECOND, epoch_micros
 from cardsift.operators.features import VELOCITY_HOURS
-from cardsift.operators.skew import hot_keys
+from cardsift.operators.rows import computed_once
+from cardsift.operators.timeline import Slices, cut_slices
 
 _SPAN_MICROS = VELOCITY_HOURS * 3_600 * MICROS_PER_SECOND
-_PERIOD_SECONDS = 300
-_PERIODS_PER_SPAN = VELOCITY_HOURS * 3_600 // _PERIOD_SECONDS
 
 
-def velocity_parts(events: DataFrame) -> DataFrame:
+def velocity_parts(events: DataFrame, by_arrival: Slices) -> DataFrame:
     """Rows of ``customer_id``, ``auth_id`` and ``found``, whose sum per event is its velocity on arrival.
 
     ``events`` are distinct and have a customer. All of them count, but only those marked ``is_new`` get rows.
+    ``by_arrival`` slices them by ``received_at``.
     """
-    hot = F.broadcast(hot_keys(events, ["customer_id"]))
-    timed = events.withColumn("micros", epoch_micros("ts")).join(hot, "customer_id", "left")
-    periods = {
-        "period": F.when(F.isnotnull("key_rows"), period_number("ts", _PERIOD_SECONDS)),
-        "arrival_period": period_number("received_at", _PERIOD_SECONDS),
-    }
-    placed = timed.withColumns(periods)
-    of_hot = placed.where("key_rows IS NOT NULL")
+    by_payment = cut_slices(events, "ts", hot=by_arrival.hot)
+    placed = computed_once(
+        events,
+        micros=epoch_micros("ts"),
+        period=by_payment.number("ts"),
+        far_period=by_payment.number(f"(ts - INTERVAL {VELOCITY_HOURS} HOURS)"),
+        arrival_period=by_arrival.number("received_at"),
+    )
+    of_hot = placed.where(F.isnotnull("period") & F.lit(bool(by_arrival.hot)))
     asking = of_hot.where("is_new")
 
     event = ["customer_id", "auth_id", "received_at", "is_new AS asks"]
     by_time = ["0 AS part", "micros AS value", f"micros - {_SPAN_MICROS} AS low", "micros AS high"]
-    by_period = ["1 AS part", "period AS value", f"period - {_PERIODS_PER_SPAN - 1} AS low", "period - 1 AS high"]
+    by_period = ["1 AS part", "period AS value", "least(far_period + 1, period) AS low", "period - 1 AS high"]
     near_end = placed.selectExpr(*event, *by_time, "period AS piece", "1L AS weight")
-    far_end = asking.selectExpr(*event, *by_time, f"period - {_PERIODS_PER_SPAN} AS piece", "0L AS weight")
+    far_end = asking.where("far_period < period").selectExpr(*event, *by_time, "far_period AS piece", "0L AS weight")
     between = of_hot.selectExpr(*event, *by_period, "arrival_period AS piece", "1L AS weight")
     one_by_one = _weight_in_range(
         near_end.unionByName(far_end).unionByName(between),
@@ -54,7 +55,7 @@ def velocity_parts(events: DataFrame) -> DataFrame:
     )
 
     # Within an arrival period later periods go first, so that a cell never counts cells of its own arrival period.
-    cell = ["customer_id", "period", "arrival_period"]
+    cell = ["customer_id", "period", "far_period", "arrival_period"]
     cells = of_hot.groupBy(cell).agg(F.expr("count(1) AS weight"), F.expr("max(is_new) AS asks"))
     earlier = _weight_in_range(cells.selectExpr("*", *by_period), cell[:1], ["arrival_period", F.desc("period")], cell)
     return one_by_one.unionByName(asking.join(earlier, cell).select(one_by_one.columns))

@@ -8,7 +8,10 @@ from cardsift.functions.hashing import digest
 from cardsift.functions.labels import SUSPICIOUS_FROM
 from cardsift.functions.money import cents
 from cardsift.operators.rows import first_per_group
-from cardsift.operators.timeline import with_slices
+from cardsift.operators.timeline import Slices, with_slices
+
+# Four hexadecimal digits make at most 65,536 cells per stratum.
+_CELL_DIGITS = 4
 
 
 def review_queue(alerts: DataFrame, per_day: int) -> DataFrame:
@@ -58,11 +61,11 @@ def cases(alerts: DataFrame, gap_minutes: int) -> DataFrame:
     return merged.drop("number")
 
 
-def summarize_customers(scored: DataFrame, widths: DataFrame) -> DataFrame:
+def summarize_customers(scored: DataFrame, time_slices: Slices) -> DataFrame:
     """Per customer, counts and extremes of ``behavioral_score`` and the longest streak of flagged transactions.
 
-    A streak is identified by the number of unflagged transactions before it. That number is counted within each slice
-    of time (``widths`` is from ``slice_widths``), and only each slice's first, last and longest streak go further.
+    A streak is identified by the number of unflagged transactions before it. That number is counted within each of the
+    ``time_slices``, and only each slice's first, last and longest streak go further.
     """
     once = (
         scored.where("customer_id IS NOT NULL")
@@ -72,7 +75,7 @@ def summarize_customers(scored: DataFrame, widths: DataFrame) -> DataFrame:
     )
     in_slice = Window.partitionBy("customer_id", "slice")
     streaks = (
-        with_slices(once, "ts", widths)
+        with_slices(once, "ts", time_slices)
         .withColumn("breaks", F.expr("count_if(NOT is_flagged)").over(in_slice.orderBy("ts", "transaction_id")))
         .groupBy("customer_id", "slice", "breaks")
         .agg(
@@ -105,17 +108,22 @@ def summarize_customers(scored: DataFrame, widths: DataFrame) -> DataFrame:
 
 
 def stratified_sample(scored: DataFrame, per_band: int, seed: int) -> DataFrame:
-    """Up to ``per_band`` distinct transactions of each ``rule_label``, weighted to stand for all of it."""
+    """Up to ``per_band`` distinct transactions of each ``rule_label``, weighted to stand for all of it.
+
+    The least digests are chosen. They are counted by their first digits, which tells the few cells that hold the sample
+    and how many rows precede each. Only those cells are ranked, each by itself, however large the sample is.
+    """
     once = scored.select("transaction_id", "rule_label").distinct()
-    sizes = once.groupBy("rule_label").agg(F.expr("count(1) AS stratum_size"))
-    order = [digest(seed, "sample", "transaction_id"), "transaction_id"]
-    return (
-        first_per_group(once, ["rule_label"], order, per_band, "position")
-        .join(sizes, "rule_label")
-        .selectExpr(
-            "transaction_id",
-            "rule_label",
-            "stratum_size",
-            f"stratum_size / least(stratum_size, {per_band}) AS sample_weight",
-        )
-    )
+    drawn = once.withColumn("draw", digest(seed, "sample", "transaction_id"))
+    celled = drawn.withColumn("cell", F.substring("draw", 1, _CELL_DIGITS))
+    cells = celled.groupBy("rule_label", "cell").count()
+    leading = cells.selectExpr(
+        "rule_label",
+        "cell",
+        "sum(count) OVER (PARTITION BY rule_label ORDER BY cell) - count AS before",
+        "sum(count) OVER (PARTITION BY rule_label) AS stratum_size",
+    ).where(f"before < {per_band}")
+    position = "before + row_number() OVER (PARTITION BY rule_label, cell ORDER BY draw, transaction_id) AS position"
+    weight = f"stratum_size / least(stratum_size, {per_band}) AS sample_weight"
+    ranked = celled.join(F.broadcast(leading), ["rule_label", "cell"]).selectExpr("*", position)
+    return ranked.where(f"position <= {per_band}").selectExpr("transaction_id", "rule_label", "stratum_size", weight)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.skew import lookup
-from cardsift.operators.timeline import Running, slice_widths, with_running
+from cardsift.operators.timeline import Running, cut_slices, with_running
 
 VELOCITY_HOURS = 24
 
@@ -28,27 +28,32 @@ def device_change_columns() -> dict[str, Column]:
 
 
 def _with_expiries(events: DataFrame) -> DataFrame:
-    """The distinct events with ``step`` 1, and for each a row with ``step`` -1 at the moment it stops counting.
+    """The events with ``step`` 1, and for each a row with ``step`` -1 at the moment it stops counting.
 
     A running sum of the steps is the velocity. A sliding window would recount all 24 hours for every event.
     """
     expiry = f"ts + INTERVAL {VELOCITY_HOURS} HOURS + INTERVAL 1 MICROSECOND"
     keys = ("auth_id", "customer_id")
     payload = [f"if(step = 1, `{name}`, NULL) AS `{name}`" for name in events.columns if name not in (*keys, "ts")]
-    doubled = events.distinct().selectExpr("*", "explode(array(1L, -1L)) AS step")
+    doubled = events.selectExpr("*", "explode(array(1L, -1L)) AS step")
     return doubled.selectExpr(*keys, f"if(step = 1, ts, {expiry}) AS ts", "step", *payload)
 
 
+def _with_velocity_and(events: DataFrame, **further: Running) -> DataFrame:
+    slices = cut_slices(_with_expiries(events), "ts")
+    counted = with_running(_with_expiries(events.distinct()), "ts", "auth_id", slices, velocity_24h=_VELOCITY, **further)
+    return counted.where("step = 1").drop("step")
+
+
 def with_velocity(events: DataFrame) -> DataFrame:
     """Add ``velocity_24h``: the customer's events from 24 hours before ``ts`` up to ``ts``, both ends included."""
-    counted = with_running(_with_expiries(events), "ts", "auth_id", slice_widths(events, "ts"), velocity_24h=_VELOCITY)
-    return counted.where("step = 1").select(*events.columns, "velocity_24h")
+    return _with_velocity_and(events).select(*events.columns, "velocity_24h")
 
 
 def with_device_change(events: DataFrame) -> DataFrame:
     """Add ``previous_device``, the customer's last known one by ``ts`` and ``auth_id``, and ``device_changed``."""
-    widths = slice_widths(events, "ts")
-    ordered = with_running(events.distinct(), "ts", "auth_id", widths, last_device=last_known_device("ts"))
+    slices = cut_slices(events, "ts")
+    ordered = with_running(events.distinct(), "ts", "auth_id", slices, last_device=last_known_device("ts"))
     return ordered.withColumns(device_change_columns()).select(*events.columns, "previous_device", "device_changed")
 
 
@@ -59,11 +64,8 @@ def with_account_age(events: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_all_features(events: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Complete the nine features that the rules and prompts read. Velocity and device change share one sort."""
-    widths = slice_widths(events, "ts")
-    ordered = with_running(
-        _with_expiries(events), "ts", "auth_id", widths, velocity_24h=_VELOCITY, last_device=last_known_device("ts")
-    )
-    derived = ordered.where("step = 1").withColumns(device_change_columns()).drop("step", "last_device")
+    ordered = _with_velocity_and(events, last_device=last_known_device("ts"))
+    derived = ordered.withColumns(device_change_columns()).drop("last_device")
     shops = merchants.select("merchant_id", "merchant_risk", "merchant_category", "merchant_country")
     return lookup(_attach_age(derived, events, accounts), shops, ["merchant_id"], "auth_id", events)
 

@@ -7,7 +7,7 @@ from cardsift.functions.labels import LABELS
 from cardsift.operators.components import connected_components
 from cardsift.operators.evaluation import labelled
 from cardsift.operators.rows import first_per_group
-from cardsift.operators.skew import lookup
+from cardsift.operators.skew import join_in_lanes, key_lanes, lookup
 from cardsift.sources.scratch import materialized
 
 STEPS_BETWEEN_CUTS = 5
@@ -51,8 +51,8 @@ def rings(devices: DataFrame, risk: DataFrame) -> DataFrame:
 def spread_risk(devices: DataFrame, risk: DataFrame, steps: int) -> DataFrame:
     """Each linked customer's ``network_risk``: ``steps`` times over, the mean of their own risk and their neighbours'.
 
-    A device adds few links, as public ones are gone. Both sides of each step's join are freshly shuffled, which lets
-    adaptive execution split a customer with very many neighbours.
+    A device adds few links, as public ones are gone. The links of a customer with very many neighbours are dealt
+    into lanes.
     """
     ends = devices.selectExpr("customers", "explode(customers) AS customer_id")
     links = ends.selectExpr("customer_id", "explode(array_remove(customers, customer_id)) AS neighbour").distinct()
@@ -60,10 +60,11 @@ def spread_risk(devices: DataFrame, risk: DataFrame, steps: int) -> DataFrame:
 
     customers = links.groupBy("customer_id", "own_risk").agg(F.expr("count(1) AS neighbours"))
     values = customers.withColumn("network_risk", F.col("own_risk"))
+    hubs = key_lanes(links, ["neighbour"])
     for step in range(1, steps + 1):
         offered = values.selectExpr("customer_id AS neighbour", "network_risk")
         values = (
-            links.join(offered, "neighbour")
+            join_in_lanes(links, offered, ["neighbour"], "customer_id", hubs)
             .groupBy("customer_id", "own_risk")
             .agg(F.expr("count(1) AS neighbours"), F.expr("(own_risk + avg(network_risk)) / 2 AS network_risk"))
         )

@@ -14,7 +14,7 @@ from cardsift.functions.clock import moment
 from cardsift.functions.money import cents, mean_amount
 from cardsift.operators.rows import latest
 from cardsift.operators.skew import lookup
-from cardsift.operators.timeline import Running, slice_widths, with_running
+from cardsift.operators.timeline import Running, cut_slices, with_running
 from cardsift.sources.schemas import PROFILE_FIELDS
 
 # Profile field -> the transaction column whose most frequent value it is. A habit's number is its position here.
@@ -48,8 +48,8 @@ def attach_profiles_as_of(transactions: DataFrame, profiles: DataFrame) -> DataF
     profile = f"struct(updated_at, profile_id, {', '.join(PROFILE_FIELDS)}) AS profile"
     updates = profiles.selectExpr("customer_id", "updated_at AS ts", profile)
     timeline = transactions.distinct().unionByName(updates, allowMissingColumns=True)
-    widths = slice_widths(transactions.unionByName(updates, allowMissingColumns=True), "ts")
-    carried = with_running(timeline, "ts", "transaction_id", widths, profile=Running(F.max, "profile"))
+    slices = cut_slices(transactions.unionByName(updates, allowMissingColumns=True), "ts")
+    carried = with_running(timeline, "ts", "transaction_id", slices, profile=Running(F.max, "profile"))
     return carried.where("transaction_id IS NOT NULL").select(*transactions.columns, "profile.*").drop("updated_at")
 
 

@@ -1,6 +1,6 @@
 """General helpers: choosing among rows that share a key, counting values, and handling small summaries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardsift.functions.hashing import uniform_draw
+from cardsift.functions.literals import literal_array
+
+_MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# A group too long for Spark's own limit is thinned out in this many lanes, then in that many.
+_THINNING_LANES = (4_096, 64)
+
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's row with the greatest ``order`` columns; rows that tie on them must be copies.
@@ -25,10 +32,31 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of every group, numbered from 1 in the column ``position``.
 
-    Spark applies such a limit within each task before it shuffles, so a large group doesn't gather in one place.
+    A large group never gathers in one place. Spark applies a small limit within each task before it shuffles; a
+    greater one is applied here to ever fewer lanes.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{position} <= {count}")
+
+    def leading(candidates: DataFrame, *within: str) -> DataFrame:
+        numbered = candidates.withColumn(position, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+        return numbered.where(f"{position} <= {count}")
+
+    if count > int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+        rows = rows.withColumn("lane", F.hash("*").cast("bigint") + F.spark_partition_id())
+        for lanes in _THINNING_LANES:
+            rows = leading(rows.withColumn("lane", F.pmod("lane", lanes)), *keys, "lane")
+        rows = rows.drop("lane")
+    return leading(rows, *keys)
+
+
+def training_sample(rows: DataFrame, most: int, *identity: str) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of their ``identity``. Tasks thin out their rows before any meet."""
+    draw = uniform_draw(*identity)
+    return rows.where(draw < most / max(rows.count(), 1)).orderBy(draw).limit(most)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns. Unlike after ``withColumns``, no later filter or lambda gets a copy of their expressions."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -63,3 +91,8 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def literal_table(spark: SparkSession, records: Iterable[Sequence], fields: str) -> DataFrame:
+    """A few rows of numbers and text as a constant of the plan, to which the JVM alone gives shape."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, fields)))

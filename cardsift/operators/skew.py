@@ -1,36 +1,38 @@
 """Keeping tasks even when one key, such as a corporate customer, holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.rows import latest
+from cardsift.operators.rows import literal_table
 
 HOT_KEY_SETTING = "spark.cardsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = 20_000
 MAX_LANES = 16_384
+# A key that is just hot shows this often in the sample.
+_SIGHTINGS = 20
 _BYTES_PER_BUSY_CORE = 32 << 20
 _EVERY_LANE = "sequence(0, coalesce(lanes, 1) - 1)"
 
 
 def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows up to which a key is never split."""
+    """The number of rows from which a key is worth splitting."""
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """The non-null keys worth splitting, with their ``key_rows`` and any further aggregates.
+def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
+    """The estimated rows of the busiest values of ``key``, from a sample, so that the keys are never all shuffled.
 
-    A hot key holds more than ``1 / MAX_HOT_KEYS`` of the rows. So there are fewer than ``MAX_HOT_KEYS`` of them at any
-    scale, and the result is safe to broadcast.
+    They only decide how work is divided. A value beyond the ``MAX_HOT_KEYS`` busiest holds less than that part of all.
     """
-    least_rows = rows.selectExpr(f"greatest({hot_key_rows(rows)}, count(1) DIV {MAX_HOT_KEYS})").scalar()
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    sizes = keyed.groupBy(*keys).agg(F.expr("count(1) AS key_rows"), *measures)
-    return sizes.where(F.col("key_rows") > least_rows)
+    share = min(_SIGHTINGS / hot_key_rows(rows), 1.0)
+    seen = rows.select(key.alias("key")).sample(share, seed=0).groupBy("key").count()
+    busiest = seen.where(F.col("count") > share * hot_key_rows(rows)).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return {value: round(count / share) for value, count in busiest.collect()}
 
 
 def lookup(
@@ -38,24 +40,40 @@ def lookup(
 ) -> DataFrame:
     """Left join ``rows`` to a ``table`` with one row per key.
 
-    A table within the session's broadcast threshold is broadcast. Otherwise the rows of each hot key are dealt into
-    lanes by their ``spread_by`` column and only that key's table row is copied to every lane; rows with a null key,
-    which match nothing, are scattered. ``traffic`` may name a cheaper table than ``rows`` in which to count the keys.
+    A table within the session's broadcast threshold is broadcast; a larger one is joined in lanes. ``traffic`` may name
+    a cheaper table than ``rows`` in which to look for hot keys.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, "left")
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return join_in_lanes(rows, table, keys, spread_by, key_lanes(rows if traffic is None else traffic, keys))
 
-    lanes = F.broadcast(_hot_key_lanes(rows if traffic is None else traffic, keys))
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    own_lane = F.expr(_own_lane(spread_by, f"if({keyless}, {MAX_LANES}, coalesce(lanes, 1))"))
-    dealt = rows.join(lanes, keys, "left").withColumn("lane", own_lane).drop("lanes")
-    copied = table.join(lanes, keys, "left").withColumn("lane", F.explode(F.expr(_EVERY_LANE))).drop("lanes")
-    return dealt.join(copied, [*keys, "lane"], "left").drop("lane")
+
+def key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hash of each hot key, null being a key like any other, the number of lanes that its rows need."""
+    hot = hot_keys(rows, F.xxhash64(*keys))
+    per_lane = hot_key_rows(rows)
+    return {key_hash: min(math.ceil(count / per_lane), MAX_LANES) for key_hash, count in hot.items()}
+
+
+def join_in_lanes(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, lanes: dict[int, int]
+) -> DataFrame:
+    """A left join in which a hot key's rows are dealt into ``lanes`` by ``spread_by``, and its table row goes to all."""
+    if not lanes:
+        return rows.join(table, list(keys), "left")
+    counts = F.broadcast(literal_table(rows.sparkSession, lanes.items(), "key_hash bigint, lanes int"))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+    def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        counted = side.join(counts, key_hash == F.col("key_hash"), "left")
+        return counted.withColumn("lane", F.expr(lane)).drop("key_hash", "lanes")
+
+    dealt = with_lane(rows, _own_lane(spread_by, "coalesce(lanes, 1)"))
+    return dealt.join(with_lane(table, f"explode({_EVERY_LANE})"), [*keys, "lane"], "left").drop("lane")
 
 
 def expand(table: DataFrame, details: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left join a ``table`` with one row per key to several ``details``, each of which may have many.
+    """Left join a ``table`` with one row per whole-number key to several ``details``, each of which may have many.
 
     Adaptive execution cannot split the right side of a left join. So a hot key's rows are dealt into lanes in the
     detail table that has most of them, and its rows in the other tables are copied to every lane.
@@ -63,9 +81,15 @@ def expand(table: DataFrame, details: Sequence[DataFrame], key: str) -> DataFram
     if all(map(fits_broadcast, details)):
         return reduce(lambda wide, detail: wide.join(F.broadcast(detail), key, "left"), details, table)
 
-    sides = (detail.selectExpr(key, f"{side} AS dealt_side") for side, detail in enumerate(details))
-    per_side = _hot_key_lanes(reduce(DataFrame.unionByName, sides), [key, "dealt_side"])
-    lanes = F.broadcast(latest(per_side, [key], "lanes", "dealt_side"))
+    per_lane, busiest = hot_key_rows(table), {}
+    for side, detail in enumerate(details):
+        for value, count in hot_keys(detail.dropna(subset=key), F.col(key)).items():
+            busiest[value] = max(busiest.get(value, (0, 0)), (min(math.ceil(count / per_lane), MAX_LANES), side))
+    if not busiest:
+        return reduce(lambda wide, detail: wide.join(detail, key, "left"), details, table)
+
+    records = ((value, *found) for value, found in busiest.items())
+    lanes = F.broadcast(literal_table(table.sparkSession, records, f"{key} bigint, lanes int, dealt_side int"))
     wide = table.join(lanes, key, "left").withColumn("lane", F.explode(F.expr(_EVERY_LANE))).drop("lanes")
     for side, detail in enumerate(details):
         placed = detail.join(lanes, key, "left").selectExpr("*", f"{_own_lane(key, 'lanes')} AS own_lane")
@@ -76,11 +100,6 @@ def expand(table: DataFrame, details: Sequence[DataFrame], key: str) -> DataFram
     return wide.drop("lane", "dealt_side")
 
 
-def _hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lanes = f"int(least(ceil(key_rows / {hot_key_rows(rows)}), {MAX_LANES})) AS lanes"
-    return hot_keys(rows, keys).selectExpr(*keys, lanes)
-
-
 def _own_lane(spread_by: str, lanes: str) -> str:
     """The partition number parts even exact copies. Unlike a random number, it is the same when a task is run again."""
     return f"int(pmod(bigint(hash({spread_by})) + spark_partition_id(), {lanes}))"

@@ -1,21 +1,25 @@
-"""Running aggregates along each customer's timeline, without any customer filling one task.
+"""Running aggregates along the timeline of each customer, or other key, without any of them filling one task.
 
 A window partitioned by customer sorts all of a customer's rows in one place. Here the timeline of a hot customer is
-cut into slices of time. Each slice is summarised, the summaries are accumulated, and the total of all earlier slices
-enters each slice as one extra first row. The usual window then runs per slice. Other customers have a single slice
-and no summary.
+cut into slices of about equally many rows, so a burst within one minute is divided like a steady year. Each slice is
+summarised, the summaries are accumulated, and the total of all earlier slices enters each slice as one extra first row.
+The usual window then runs per slice. Other customers have a single slice and no summary.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import epoch_seconds
+from cardsift.functions.clock import epoch_micros
+from cardsift.functions.literals import count_up_to
+from cardsift.operators.rows import computed_once
 from cardsift.operators.skew import hot_keys
 
-MAX_SLICE_SECONDS = 3_600
+MAX_SLICES = 20_000
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -31,48 +35,72 @@ class Running:
     before_row: bool = False
 
 
-def slice_widths(events: DataFrame, time: str) -> DataFrame:
-    """``slice_seconds`` for each hot customer.
+@dataclass(frozen=True)
+class Slices:
+    """Where the timelines of the ``hot`` values of ``key`` are cut: sorted pairs of a value and a time in microseconds.
 
-    About √n slices for n rows keep both the slices and their summaries small. The upper limit on the width keeps one
-    wild timestamp from stretching a slice over the whole history.
+    They decide how work is divided and never a result. Rows of one key and one instant always share a slice.
     """
-    seconds = epoch_seconds(time)
-    hot = hot_keys(events, ["customer_id"], (F.max(seconds) - F.min(seconds)).alias("span"))
-    width = f"least(greatest(ceil(span / sqrt(key_rows)), 1), {MAX_SLICE_SECONDS})"
-    return hot.selectExpr("customer_id", f"{width} AS slice_seconds")
-
-
-def with_slices(events: DataFrame, time: str, widths: DataFrame) -> DataFrame:
-    """Add ``slice``, which rises with time for hot customers and is null for all others."""
-    widened = events.join(F.broadcast(widths), "customer_id", "left")
-    return widened.withColumn("slice", F.floor(epoch_seconds(time) / F.col("slice_seconds"))).drop("slice_seconds")
-
 
-def with_running(events: DataFrame, time: str, row_id: str, widths: DataFrame, **aggregates: Running) -> DataFrame:
-    """Add one column per aggregate; ``time`` is never null. Rows without a customer get nulls and are never sorted.
-
-    ``widths`` comes from ``slice_widths``; it decides how the work is divided and never the result.
-    """
+    key: str
+    hot: Mapping[int, int]
+    cuts: Sequence[tuple[int, int]]
+
+    def number(self, time: str) -> Column:
+        """The slice of a time: it rises with the time for hot keys, and is null for all others."""
+        place = F.struct(F.col(self.key).cast("bigint").alias("key"), epoch_micros(time).alias("micros"))
+        return F.when(_is_one_of(self.key, self.hot), count_up_to(place, self.cuts, "key bigint, micros bigint"))
+
+
+def cut_slices(
+    events: DataFrame, time: str, key: str = "customer_id", hot: Mapping[int, int] | None = None
+) -> Slices:
+    """Cut at quantiles of a sample. About 2√n slices for n rows keep both the slices and their summaries small."""
+    if hot is None:
+        hot = hot_keys(events.dropna(subset=key), F.col(key))
+    if not hot:
+        return Slices(key, hot, [])
+    rows = sum(hot.values())
+    share = min(_SAMPLES_PER_SLICE * min(2 * math.sqrt(rows), MAX_SLICES) / rows, 1.0)
+    times = events.where(_is_one_of(key, hot)).select(key, epoch_micros(time)).dropna().sample(share, seed=1)
+    sample = sorted(zip(*times.toArrow().to_pydict().values(), strict=True))
+    step = min(_SAMPLES_PER_SLICE, math.isqrt(rows) // 2 + 1)
+    return Slices(key, hot, sorted(set(sample[step::step])))
+
+
+def with_slices(events: DataFrame, time: str, slices: Slices) -> DataFrame:
+    """Add the ``slice`` of each event."""
+    if not slices.hot:
+        return events.withColumn("slice", F.lit(None).cast("int"))
+    return computed_once(events, slice=slices.number(time))
+
+
+def with_running(events: DataFrame, time: str, row_id: str, slices: Slices, **aggregates: Running) -> DataFrame:
+    """Add one column per aggregate; ``time`` is never null. Rows with a null key get nulls and are never sorted."""
+    key = slices.key
     values = {name: F.expr(running.value) for name, running in aggregates.items()}
     # The optimizer would infer the test of the time for the summaries only; stated here, both uses share one scan.
-    known = events.where(f"customer_id IS NOT NULL AND {time} IS NOT NULL")
-    sliced = with_slices(known, time, widths).withColumns(values)
+    known = events.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
+    sliced = with_slices(known, time, slices).withColumns(values)
 
     folds = {name: running.fold(name) for name, running in aggregates.items()}
-    earlier_slices = Window.partitionBy("customer_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
         sliced.where("slice IS NOT NULL")
-        .groupBy("customer_id", "slice")
+        .groupBy(key, "slice")
         .agg(*(fold.alias(name) for name, fold in folds.items()))
         .withColumns({name: fold.over(earlier_slices) for name, fold in folds.items()})
     )
 
     # The carried rows have no time, so they sort first.
-    in_slice = Window.partitionBy("customer_id", "slice")
+    in_slice = Window.partitionBy(key, "slice")
     until_now = in_slice.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before_row = in_slice.orderBy(time, row_id).rowsBetween(Window.unboundedPreceding, -1)
     results = {name: folds[name].over(before_row if aggregates[name].before_row else until_now) for name in folds}
     accumulated = sliced.unionByName(carried_in, allowMissingColumns=True).withColumns(results)
-    guests = events.where("customer_id IS NULL").drop(*aggregates)
-    return accumulated.where(f"{time} IS NOT NULL").drop("slice").unionByName(guests, allowMissingColumns=True)
+    keyless = events.where(f"{key} IS NULL").drop(*aggregates)
+    return accumulated.where(f"{time} IS NOT NULL").drop("slice").unionByName(keyless, allowMissingColumns=True)
+
+
+def _is_one_of(key: str, values: Mapping[int, int]) -> Column:
+    return F.expr(f"{key} IN ({', '.join(map(str, values))})") if values else F.lit(False)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.operators import casework, networks
 from cardsift.operators.profiles import attach_profiles
 from cardsift.operators.scoring import rule_alerts, with_behavioral_score, with_risk_score
-from cardsift.operators.timeline import slice_widths
+from cardsift.operators.timeline import cut_slices
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.scratch import materialized
@@ -28,7 +28,7 @@ def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
     scored = with_behavioral_score(attach_profiles(transactions, profiles))
-    return casework.summarize_customers(scored, slice_widths(transactions, "ts"))
+    return casework.summarize_customers(scored, cut_slices(transactions, "ts"))
 
 
 def stratified_evaluation_sample(

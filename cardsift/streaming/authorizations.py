@@ -14,7 +14,7 @@ from cardsift.functions.clock import moment
 from cardsift.operators.arrivals import velocity_parts
 from cardsift.operators.features import VELOCITY_HOURS, device_change_columns, last_known_device
 from cardsift.operators.rows import latest
-from cardsift.operators.timeline import slice_widths, with_running
+from cardsift.operators.timeline import cut_slices, with_running
 from cardsift.session import run_together
 from cardsift.sources.inputs import stream_input
 from cardsift.sources.outputs import Outputs
@@ -54,11 +54,12 @@ def features_on_arrival(arrivals: DataFrame, recent: DataFrame | None, devices:
             return rows
         return rows.unionByName(known.join(arrivals, "customer_id", "left_semi").withColumn("is_new", F.lit(False)))
 
-    sightings, widths = with_known(_SIGHTING, devices), slice_widths(arrivals, "received_at")
-    ordered = with_running(sightings, "received_at", "auth_id", widths, last_device=last_known_device("received_at"))
+    events, sightings = with_known(_EVENT, recent), with_known(_SIGHTING, devices)
+    slices = cut_slices(events, "received_at")
+    ordered = with_running(sightings, "received_at", "auth_id", slices, last_device=last_known_device("received_at"))
     changes = ordered.where("is_new").withColumns(device_change_columns())
     return (
-        velocity_parts(with_known(_EVENT, recent))
+        velocity_parts(events, slices)
         .unionByName(changes.select("auth_id", "customer_id", "device_changed"), allowMissingColumns=True)
         .groupBy("auth_id", "customer_id")
         .agg(F.expr("sum(found) AS velocity_24h"), F.expr("max(device_changed) AS device_changed"))
