@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import attach, computed_once, document_key, let, spread, unwrapped, wrapped
+from cardsift.llm.frames import attach, document_key, let, spread, unwrapped, wrapped
+from cardsift.operators.rows import computed_once
 from cardsift.sources.scratch import materialized
 
 WORD = r"[a-z\p{L}\p{N}]+"

@@ -1,11 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from cardsift.operators.skew import lookup, use_all_cores
 
@@ -34,7 +32,7 @@ def document_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -
 
 
 def wrapped(rows: DataFrame, *working: Column | str) -> DataFrame:
-    """The ``working`` columns beside ``row``, a struct of all input columns, whose names can then clash with nothing."""
+    """The ``working`` columns beside ``row``, a struct of all input columns, whose names then cannot clash."""
     return rows.select(F.struct("*").alias("row"), *working)
 
 
@@ -44,28 +42,11 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns. Unlike after ``withColumns``, no later filter or lambda gets a copy of their expressions."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def literal_array(records: Iterable[Sequence], fields: str) -> Column:
-    """Python tuples as a constant array of structs with the given ``fields``."""
-    schema = StructType.fromDDL(fields)
-    text = json.dumps([dict(zip(schema.names, record, strict=True)) for record in records])
-    return F.from_json(F.lit(text), ArrayType(schema))
-
-
-def literal_table(spark: SparkSession, records: Iterable[Sequence], fields: str) -> DataFrame:
-    """A small table that is a constant of the plan, so that reading it involves neither Python nor Arrow."""
-    return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, fields)))
-
-
 def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a ``stored`` table of fixed-width rows, one per key.
 
@@ -75,14 +56,3 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> Data
     if stored.count() <= most:
         return rows.join(F.broadcast(stored), key, "left")
     return lookup(rows, stored, [key], spread_by)
-
-
-def uniform_draw(*columns: Column | str) -> Column:
-    """A number from 0 up to 1 that depends on the columns only, so a retried task draws the same."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
-
-
-def training_sample(rows: DataFrame, most: int, *identity: str) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of their ``identity``. Tasks thin out their rows before any are merged."""
-    draw = uniform_draw(*identity)
-    return rows.where(draw < most / max(rows.count(), 1)).orderBy(draw).limit(most)

@@ -17,7 +17,8 @@ LAYOUT_TAGS = frozenset(
 )
 # Elements that hold running text; those alike under one parent are one node.
 FLOW_TAGS = frozenset(
-    "address blockquote button caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary th tr ul".split()
+    "address blockquote button caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 "
+    "li ol p pre summary th tr ul".split()
 )
 BREAK_TAGS = frozenset({"br", "hr"})
 UNSEEN_TAGS = "iframe|noscript|script|select|style|svg|template|textarea|title"

@@ -53,7 +53,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     buckets = (shingles >> 64 - BUCKET_BITS).astype(np.intp)
     is_least = _starts_run(buckets)
     filled = buckets[is_least]
-    # A double holds 53 bits exactly; its exponent counts their leading zeros, and its fraction starts with the first one.
+    # A double holds 53 bits exactly; its exponent counts their leading zeros, and its fraction has the rest.
     fraction, exponent = np.frexp(shingles[is_least] << BUCKET_BITS >> 11 | 1)
     registers = np.empty(BUCKETS, REGISTER)
     registers[filled] = (53 - exponent << MANTISSA_BITS) + np.floor((2 * fraction - 1) * (1 << MANTISSA_BITS))

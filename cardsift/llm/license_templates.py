@@ -1,4 +1,4 @@
-"""How licence notices are worded: the material from which the licence classifier is trained and by which it is checked."""
+"""How licence notices are worded: what the licence classifier is trained on and checked by."""
 
 # Per family, the names that notices cite and the standard sentences that they quote.
 TEMPLATES = {
@@ -108,4 +108,15 @@ OTHER_WORDINGS = (
 )
 
 # Only a paragraph with one of these, in any case, can be a notice.
-LEGAL_TERMS = ("licen", "right", "permission", "redistribut", "public domain", "commons", "cc by", "cc-by", "cc0", "gpl")
+LEGAL_TERMS = (
+    "licen",
+    "right",
+    "permission",
+    "redistribut",
+    "public domain",
+    "commons",
+    "cc by",
+    "cc-by",
+    "cc0",
+    "gpl",
+)

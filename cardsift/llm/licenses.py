@@ -8,16 +8,8 @@ so the scan is all DataFrame expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import (
-    computed_once,
-    document_key,
-    literal_array,
-    literal_table,
-    spread,
-    training_sample,
-    unwrapped,
-    wrapped,
-)
+from cardsift.functions.literals import literal_array
+from cardsift.llm.frames import document_key, spread, unwrapped, wrapped
 from cardsift.llm.license_model import (
     EXCERPT_WORDS,
     UNKNOWN,
@@ -30,6 +22,7 @@ from cardsift.llm.license_model import (
     words_of,
 )
 from cardsift.llm.license_templates import LEGAL_TERMS, TEMPLATES
+from cardsift.operators.rows import computed_once, literal_table, training_sample
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
@@ -84,15 +77,15 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel) -> DataFrame:
     sizes = literal_array(((family, len(pairs)) for family, pairs in templates), "family string, size int")
     similarity = F.coalesce(F.array_max(F.transform(sizes, _similarity)), F.lit(0.0))
     judged = predicted.select("document", "paragraph", "family", "probability", similarity.alias("similarity"))
-    return judged.withColumn("confirmed", F.expr(f"probability >= {MIN_PROBABILITY} AND similarity >= {MIN_SIMILARITY}"))
+    return judged.selectExpr("*", f"probability >= {MIN_PROBABILITY} AND similarity >= {MIN_SIMILARITY} AS confirmed")
 
 
 def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """Add ``license``, ``probability``, ``families`` and ``n_notices``, replacing any columns of those names.
 
     ``license`` is the family of the likeliest notice, of equally likely ones the first, and ``families`` lists all that
-    were found, sorted and joined by commas. Without a notice, as for a null or empty text, it is ``unknown`` with a null
-    probability. Texts count whole. Null and repeated ids stay as they are, each row judged by its own text, and an
+    were found, sorted and joined by commas. Without a notice, as for a null or empty text, it is ``unknown`` with a
+    null probability. Texts count whole. Null and repeated ids stay as they are, each row judged by its own text, and an
     empty table stays empty.
     """
     notices = classify_paragraphs(documents, model).where("confirmed")

@@ -90,8 +90,8 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
     members = attach(_bands(worded, similarity).drop("fingerprint"), shared, "bucket", "node").where("size > 1")
-    members = members.join(nodes, "node", "left_semi")
-    members = materialized(members.select("bucket", "node", F.sum("size").over(Window.partitionBy("node")).alias("degree")))
+    degree = F.sum("size").over(Window.partitionBy("node")).alias("degree")
+    members = materialized(members.join(nodes, "node", "left_semi").select("bucket", "node", degree))
     linked = nodes.join(_components(members, nodes, texts, similarity), "node", "left")
 
     firsts = materialized(linked.where("component IS NOT NULL").groupBy("component").agg(_first_of("first")))
@@ -154,7 +154,7 @@ def _components(members: DataFrame, nodes: DataFrame, texts: DataFrame, similari
     dealt = _with_block_count(candidates.drop("document").withColumn("component", F.col("node")), F.col("home"))
     dealings = F.when(F.col("blocks") > 1, F.array(_block(0), _block(1))).otherwise(F.array(_block(0)))
     jobs = dealt.select("node", "component", F.explode(dealings).alias("block")).withColumn("job", F.col("block"))
-    placed = _merge(dealt.select("node", "home", "load", "component", _block(0).alias("met_in")), jobs, sets, similarity)
+    placed = _merge(dealt.withColumn("met_in", _block(0)).drop("team", "blocks"), jobs, sets, similarity)
     return _merge(placed, _unsettled_jobs(members, placed, similarity), sets, similarity).select("node", "component")
 
 

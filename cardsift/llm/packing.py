@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import literal_table, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import spread, text_or_empty, unwrapped, wrapped
 from cardsift.llm.tokenizer import id_column, shared_encoder
 from cardsift.llm.two_fit import plan_bins
-from cardsift.operators.rows import collect_summary
+from cardsift.operators.rows import collect_summary, literal_table
 from cardsift.sources.scratch import materialized
 
 # Pieces are ranked in about this many lanes of equal size, so a frequent length is spread over many tasks.

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.descent import descend
-from cardsift.llm.frames import computed_once, spread, training_sample, unwrapped, wrapped
+from cardsift.llm.frames import spread, unwrapped, wrapped
 from cardsift.llm.quality_features import text_features
+from cardsift.operators.rows import computed_once, training_sample
 from cardsift.sources.scratch import materialized
 
 log = logging.getLogger(__name__)

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import computed_once, let, spread, text_or_empty, unwrapped, wrapped
-from cardsift.operators.rows import first_per_group
+from cardsift.llm.frames import let, spread, text_or_empty, unwrapped, wrapped
+from cardsift.operators.rows import computed_once, first_per_group
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
@@ -200,7 +200,7 @@ def _repeated_words(words: Column) -> Column:
         return F.xxhash64(*(words[start + offset] for offset in range(REPEAT_WINDOW)))
 
     def covered(hashes: Column) -> Column:
-        ordered = F.sort_array(F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("at"))))
+        ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))))
         has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, let(let(ordered, repeated_starts), words_in_windows))
 

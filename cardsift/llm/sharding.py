@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from cardsift.llm.frames import computed_once, literal_array, literal_table, uniform_draw, unwrapped, wrapped
+from cardsift.functions.hashing import uniform_draw
+from cardsift.functions.literals import count_up_to
+from cardsift.llm.frames import unwrapped, wrapped
+from cardsift.operators.rows import computed_once, literal_table
 from cardsift.sources.scratch import materialized
 
 # A record's place is (key, tie). Ties are hashes from 0 up, so these two lie before and after all records of a key.
@@ -79,16 +82,9 @@ def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def _with_range(rows: DataFrame, splitters: list[tuple]) -> DataFrame:
-    """Add ``range``, the number of splitters at or before ``place``, by binary search."""
-    if not splitters:
-        return rows.withColumn("range", F.lit(0))
-    bounds = literal_array(splitters, f"key {rows.schema['place'].dataType['key'].dataType.simpleString()}, tie bigint")
-    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= F.col("place"), passed + step).otherwise(passed)
-
-    return computed_once(rows, range=F.aggregate(steps, F.lit(0), advance))
+    """Add ``range``, the number of splitters at or before ``place``."""
+    fields = f"key {rows.schema['place'].dataType['key'].dataType.simpleString()}, tie bigint"
+    return computed_once(rows, range=count_up_to(F.col("place"), splitters, fields))
 
 
 def _measure(ranged: DataFrame) -> list[Row]:
@@ -125,7 +121,7 @@ def _sample_splitters(ranged: DataFrame, cuts: list[tuple[Row, int]], seed: int)
     drawn = ranged.join(F.broadcast(plan), "range").where(uniform_draw("place", F.lit(seed)) * stride < F.col("size"))
     sample = drawn.groupBy(*plan.columns, "place").agg(F.sum(F.greatest("size", stride)).alias("weight"))
     sample = sample.withColumn("reached", F.sum("weight").over(Window.partitionBy("range").orderBy("place")))
-    passed = sample.withColumn("quantiles", F.expr("floor(reached / part_size) - floor((reached - weight) / part_size)"))
+    passed = sample.selectExpr("*", "floor(reached / part_size) - floor((reached - weight) / part_size) AS quantiles")
     tie = F.when(F.col("one_key"), F.col("place.tie")).otherwise(_BEFORE_KEY)
     chosen = passed.where("quantiles > 0").groupBy("place.key", tie).agg(F.sum("quantiles")).collect()
 

@@ -24,7 +24,7 @@ from cardsift.llm.urls import host_of
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
-# With l styles, a node's importance is its descendants' by the share ATTENUATION ** l, and its presentation's by the rest.
+# With l styles, descendants make up ATTENUATION ** l of a node's importance, and its presentation the rest.
 ATTENUATION = 0.9
 # Repetition counts as if this many further pages had shown none; more evidence is asked for within a declared article.
 DOUBTING_PAGES = {UNNAMED: 0.25, FURNITURE: 0.25, ARTICLE: 3.0}
@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25, trust_mark
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:
-    """Per ``path``: its ``pages``, ``n_styles``, both entropies, its ``chars`` per page and the share that is ``linked``.
+    """Per ``path``: its ``pages``, ``n_styles``, both entropies, its ``chars`` per page and their ``linked`` share.
 
     Entropies are to the base of the number of pages, so they lie between 0 and 1.
     """
@@ -76,7 +76,8 @@ def style_tree(outlines: DataFrame) -> DataFrame:
             block["link_chars"].alias("link_chars"),
         )
 
-    article = F.xxhash64(F.col("paths")[0], F.filter("blocks", lambda block: F.col("roles")[block["node"]] != FURNITURE))
+    unnamed_or_main = F.filter("blocks", lambda block: F.col("roles")[block["node"]] != FURNITURE)
+    article = F.xxhash64(F.col("paths")[0], unnamed_or_main)
     page = F.struct("paths", "styles", F.array_distinct(F.transform("blocks", digest)).alias("blocks"))
     distinct_pages = outlines.groupBy(article).agg(F.min(page).alias("page")).select("page.*")
 

@@ -98,7 +98,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_id_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from ``start`` up to ``stop``, as runs of ``start`` and ``ids``. Only the blocks needed are decoded."""
+    """The stream from ``start`` up to ``stop``, as runs of ``start`` and ``ids``. Only their blocks are decoded."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in (row for batch in batches for row in batch.to_struct_array()):

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.bloom import BlockedBloomFilter
-from cardsift.llm.frames import computed_once, unwrapped, wrapped
+from cardsift.llm.frames import unwrapped, wrapped
 from cardsift.llm.urls import canonical_url, host_of, path_of
+from cardsift.operators.rows import computed_once
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
