@@ -41,7 +41,8 @@ def _with_expiries(events: DataFrame) -> DataFrame:
 
 def _with_velocity_and(events: DataFrame, **further: Running) -> DataFrame:
     slices = cut_slices(_with_expiries(events), "ts")
-    counted = with_running(_with_expiries(events.distinct()), "ts", "auth_id", slices, velocity_24h=_VELOCITY, **further)
+    steps = _with_expiries(events.distinct())
+    counted = with_running(steps, "ts", "auth_id", slices, velocity_24h=_VELOCITY, **further)
     return counted.where("step = 1").drop("step")
 
 

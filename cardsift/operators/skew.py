@@ -58,7 +58,7 @@ def key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def join_in_lanes(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, lanes: dict[int, int]
 ) -> DataFrame:
-    """A left join in which a hot key's rows are dealt into ``lanes`` by ``spread_by``, and its table row goes to all."""
+    """A left join that deals a hot key's rows into ``lanes`` by ``spread_by``, and copies its table row to each."""
     if not lanes:
         return rows.join(table, list(keys), "left")
     counts = F.broadcast(literal_table(rows.sparkSession, lanes.items(), "key_hash bigint, lanes int"))
