@@ -62,9 +62,11 @@ def join_in_lanes(
     if not lanes:
         return rows.join(table, list(keys), "left")
     counts = F.broadcast(literal_table(rows.sparkSession, lanes.items(), "key_hash bigint, lanes int"))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_types = dict(rows.select(*keys).dtypes)
 
     def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        # Equal values of different types have different hashes.
+        key_hash = F.xxhash64(*(F.col(key).cast(sql_type) for key, sql_type in key_types.items()))
         counted = side.join(counts, key_hash == F.col("key_hash"), "left")
         return counted.withColumn("lane", F.expr(lane)).drop("key_hash", "lanes")
 
