@@ -14,6 +14,7 @@ from cardsift.functions.literals import literal_array
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # A group too long for Spark's own limit is thinned out in this many lanes, then in that many.
 _THINNING_LANES = (4_096, 64)
+_COVERING_RANGES = 16
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -96,3 +97,17 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def literal_table(spark: SparkSession, records: Iterable[Sequence], fields: str) -> DataFrame:
     """A few rows of numbers and text as a constant of the plan, to which the JVM alone gives shape."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, fields)))
+
+
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition of a few ranges that holds for all of the rows' whole numbers in ``column``.
+
+    On a stored table it reaches the scan, which then skips the row groups between the ranges.
+    """
+    values = rows.select(column).dropna()
+    low, high = values.select(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    cells = values.groupBy(F.expr(f"{column} DIV {(high - low) // _COVERING_RANGES + 1}"))
+    ranges = cells.agg(F.min(column), F.max(column)).collect()
+    return F.expr(" OR ".join(f"{column} >= {first} AND {column} <= {last}" for _, first, last in ranges))

@@ -1,6 +1,7 @@
 """Getting transactions in: loading delivered files, checking the feed, and applying corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.operators import deliveries, merges, validation
 from cardsift.session import run_together
@@ -20,13 +21,14 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
     refused files, go to ``quarantined_lines`` with the reason. Returns one row per valid line, repeats kept.
     """
     outputs = Outputs(spark, output_dir)
-    parsed = materialized(_parsed_lines(spark, data_dir))
-    stored, _ = run_together(
-        spark,
-        lambda: outputs.store("delivered_transactions", deliveries.valid_lines(parsed)),
-        lambda: outputs.table("quarantined_lines").replace(deliveries.refused_lines(parsed)),
-    )
-    return stored.select("file_name", *TRANSACTION_RECORD)
+    parsed = _parsed_lines(spark, data_dir)
+    destination = F.expr("if(reason IS NULL, 'delivered_transactions', 'quarantined_lines')")
+    columns = {
+        "delivered_transactions": deliveries.valid_lines(parsed).columns,
+        "quarantined_lines": deliveries.refused_lines(parsed).columns,
+    }
+    outputs.store_split("parsed_lines", parsed, destination, columns)
+    return outputs.table("delivered_transactions").read().select("file_name", *TRANSACTION_RECORD)
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +72,12 @@ def validate_transactions(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: read_checked(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
         lambda: read_checked(spark, data_dir, "customer_profiles", ["customer_id"]),
     )
-    checked = materialized(validation.check_transactions(transactions, profiles))
-    problems = validation.list_problems(checked)
-    counts, *_ = run_together(
-        spark,
-        problems.groupBy("field", "problem").count().collect,
-        lambda: outputs.table("clean_transactions").replace(checked.where("usable").select(transactions.columns)),
-        lambda: outputs.table("quarantined_transactions").replace(checked.where("NOT usable").drop("usable")),
-    )
+    checked = validation.check_transactions(transactions, profiles)
+    destination = F.expr("if(usable, 'clean_transactions', 'quarantined_transactions')")
+    columns = {"clean_transactions": transactions.columns, "quarantined_transactions": checked.drop("usable").columns}
+    outputs.store_split("checked_transactions", checked, destination, columns)
+    problems = validation.list_problems(outputs.table("checked_transactions").read())
+    counts = problems.groupBy("field", "problem").count().collect()
     outputs.report("problem_counts", [row.asDict() for row in sorted(counts)])
     return problems
 

@@ -1,4 +1,4 @@
-"""A folder of delivered text files as a table of numbered lines."""
+"""Numbering the rows of files in their order, and a folder of delivered text files as a table of such lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,31 +7,45 @@ from cardsift.functions.clock import EPOCH
 from cardsift.sources.scratch import materialized
 
 
-def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files' lines in the layout of ``transaction_csv_lines``; a file's modification time is its delivery time.
+def numbered_in_files(scanned: DataFrame) -> DataFrame:
+    """To rows straight from a file reader, add ``file_name``, ``modified`` and two numbers that start from 1.
 
-    A large file is read in several blocks. Lines are numbered within their block and shifted by the sizes of the
-    blocks before it, so no file passes through a single task.
+    ``row_in_file`` starts anew in each file, and ``row_overall`` runs on through the files in order of their paths. A
+    large file is read in several blocks. Rows are numbered within their block and shifted by the sizes of the blocks
+    before it, so no file passes through a single task.
     """
-    lines = materialized(
-        spark.read.text(folder, lineSep="\n").selectExpr(
-            "value AS raw_line",
+    rows = materialized(
+        scanned.selectExpr(
+            "*",
+            "_metadata.file_path",
             "_metadata.file_name",
             "_metadata.file_block_start AS block",
             "unix_millis(_metadata.file_modification_time) AS modified",
             "monotonically_increasing_id() AS position",
         )
     )
-    earlier = "sum(size) OVER (PARTITION BY file_name ORDER BY block) - size"
+    shift = "sum(size) OVER ({}) - size + 1 - first_position"
     shifts = (
-        lines.groupBy("file_name", "block")
+        rows.groupBy("file_path", "block")
         .agg(F.expr("count(1) AS size"), F.expr("min(position) AS first_position"))
-        .selectExpr("file_name", "block", f"{earlier} + 1 - first_position AS shift")
+        .withColumn("shift_in_file", F.expr(shift.format("PARTITION BY file_path ORDER BY block")))
+        .withColumn("shift_overall", F.expr(shift.format("ORDER BY file_path, block")))
+    )
+    return rows.join(shifts, ["file_path", "block"]).selectExpr(
+        *(f"`{name}`" for name in scanned.columns),
+        "file_name",
+        f"{EPOCH} + modified * INTERVAL 1 MILLISECOND AS modified",
+        "position + shift_in_file AS row_in_file",
+        "position + shift_overall AS row_overall",
     )
-    return lines.join(shifts, ["file_name", "block"]).selectExpr(
-        "shiftleft(bigint(hash(file_name)), 32) + (position + shift) AS line_id",
+
+
+def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files' lines in the layout of ``transaction_csv_lines``; a file's modification time is its delivery time."""
+    return numbered_in_files(spark.read.text(folder, lineSep="\n")).selectExpr(
+        "shiftleft(bigint(hash(file_name)), 32) + row_in_file AS line_id",
         "file_name",
-        "int(position + shift) AS line_no",
-        f"{EPOCH} + modified * INTERVAL 1 MILLISECOND AS delivered_at",
-        "raw_line",
+        "int(row_in_file) AS line_no",
+        "modified AS delivered_at",
+        "value AS raw_line",
     )

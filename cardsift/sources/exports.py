@@ -6,35 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsift.sources import files
-from cardsift.sources.tables import CSV_READ_OPTIONS, Table
-
-MANIFEST_NAME = "manifest.json"
-
-# How the manifest describes the files to the tool that loads them.
-UPLOAD_SETTINGS = {"format": "CSV", "delimiter": ",", "containsHeader": "true"}
+from cardsift.sources.tables import CSV_READ_OPTIONS, MANIFEST_NAME, Table
 
 
 def publish(rows: DataFrame, folder: str) -> str:
-    """Export the rows, replacing an earlier export, and return the manifest's path.
+    """Export the rows, replacing an earlier export, and return the manifest's path, which is always the same.
 
     The manifest is swapped in last and the earlier files stay, so it never names a missing or unfinished file.
     """
-    table = Table(rows.sparkSession, folder, "csv")
-    table.replace(rows)
-    return write_manifest(table)
+    Table(rows.sparkSession, folder, "csv").replace(rows)
+    return f"{folder}/{MANIFEST_NAME}"
 
 
-def write_manifest(table: Table) -> str:
-    """Publish a stored CSV table where it lies, and return the manifest's path."""
-    uris = sorted(table.read().inputFiles())
-    path = f"{table.path}/{MANIFEST_NAME}"
-    manifest = {"fileLocations": [{"URIs": uris}], "globalUploadSettings": UPLOAD_SETTINGS}
-    files.write_json(table.spark, path, manifest, replace=True)
-    return path
+def read_published(spark: SparkSession, manifest_path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The rows of the files that a manifest names, as a consumer sees them: empty text is null.
 
-
-def read_published(spark: SparkSession, manifest_path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the files that a manifest names, as a consumer sees them: empty text is null."""
+    Without a ``schema``, the header names the columns and all of them are text.
+    """
     manifest = files.read_json(spark, manifest_path)
     paths = [unquote(uri) for location in manifest["fileLocations"] for uri in location["URIs"]]
     settings = manifest["globalUploadSettings"]

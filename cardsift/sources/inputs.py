@@ -1,7 +1,7 @@
 """Reading the input tables of a data folder with their declared schemas.
 
-A table ``name`` is the first of these that exists: ``name.parquet``, ``name.csv`` (a file or a folder of files each),
-or a table ``name`` that another job stored there.
+A table ``name`` is the first of these that exists: a table ``name`` that a job stored there, ``name.parquet`` or
+``name.csv`` (a file or a folder of files each), or that table in the data folder that ``inputs_from.json`` names.
 """
 
 from collections.abc import Iterable, Mapping
@@ -10,23 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.sources import files
+from cardsift.sources.delivered_files import numbered_in_files
 from cardsift.sources.schemas import INPUTS, ddl, require_columns
 from cardsift.sources.tables import open_table
 
+# The report in an output folder that names the data folder with the tables that the job did not change.
+INPUTS_FROM = "inputs_from"
+
+# Set to false where no field holds a line feed, so that a large CSV file can be read by many tasks.
+MULTILINE_SETTING = "spark.cardsift.csv.multiLine"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
-    path = f"{data_dir}/{name}"
-    if files.exists(spark, f"{path}.parquet"):
-        return spark.read.schema(ddl(INPUTS[name])).parquet(f"{path}.parquet")
-    if files.exists(spark, f"{path}.csv"):
-        rows = read_csv(spark, f"{path}.csv", INPUTS[name])
-        # A profile's id is its position in the file, so a plain file need not spell it out.
-        is_numbered = "profile_id" in rows.columns or "profile_id" not in INPUTS[name]
-        return rows if is_numbered else rows.withColumn("profile_id", F.monotonically_increasing_id())
-    if files.exists(spark, path):
-        return open_table(spark, path).read()
-    raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or {name}")
+    """One input table. Where investigators have given no ``ground_truth``, stored ``baseline_labels`` stand for it."""
+    path = find_input(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} holds no {name}, {name}.parquet or {name}.csv")
+    if path.endswith(".parquet"):
+        return spark.read.schema(ddl(INPUTS[name])).parquet(path)
+    if path.endswith(".csv"):
+        header = spark.read.csv(path, header=True).columns
+        rows = read_csv(spark, path, {column: INPUTS[name].get(column, "string") for column in header})
+        # A profile's id is its position in the files, so plain files need not spell it out.
+        if "profile_id" in INPUTS[name] and "profile_id" not in header:
+            return numbered_in_files(rows).select(*header, F.col("row_overall").alias("profile_id"))
+        return rows
+    stored = open_table(spark, path).read()
+    return stored.select(*(column for column in stored.columns if column in INPUTS[name]))
+
+
+def find_input(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path from which ``read_input`` would read a table, if there is any."""
+    for stored_as in (name, "baseline_labels") if name == "ground_truth" else (name,):
+        folders = [data_dir]
+        for folder in folders:
+            for suffix, marker in (("", "/_commits"), (".parquet", ""), (".csv", "")):
+                if files.exists(spark, f"{folder}/{stored_as}{suffix}{marker}"):
+                    return f"{folder}/{stored_as}{suffix}"
+            link = f"{folder}/{INPUTS_FROM}.json"
+            if files.exists(spark, link) and (linked := files.read_json(spark, link)) not in folders:
+                folders.append(linked)
+    return None
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,25 +65,30 @@ def read_checked(spark: SparkSession, data_dir: str, name: str, needed: Iterable
     """
     rows = read_input(spark, data_dir, name)
     expected = {column: kind for column, kind in INPUTS[name].items() if column in {*needed, *rows.columns}}
-    parquet = f"{data_dir}/{name}.parquet"
-    require_columns(spark.read.parquet(parquet) if files.exists(spark, parquet) else rows, expected, name)
+    path = find_input(spark, data_dir, name)
+    require_columns(spark.read.parquet(path) if path.endswith(".parquet") else rows, expected, name)
     return rows
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Headered CSV with one record per line. The header picks and orders the columns; ``columns`` gives their types.
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Headered CSV with RFC 4180 quoting, in which a quoted line feed doesn't end a record and empty text is null.
 
-    A value that doesn't fit its type, or a file with another header than the first, fails the job.
+    A value that doesn't fit its type, or a file whose header is not exactly the columns of ``types``, fails the job.
     """
-    types = {name: columns.get(name, "string") for name in spark.read.csv(path, header=True).columns}
     # The CSV reader knows one spelling of NaN and of infinity. A cast also takes 'nan' and 'inf', as other tools write.
     doubles = [name for name, sql_type in types.items() if sql_type == "double"]
     as_double = "coalesce(try_cast({0} AS DOUBLE), nvl2({0}, raise_error('{0} is not a number: ' || {0}), NULL))"
     schema = ddl(types | dict.fromkeys(doubles, "string"))
-    rows = spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.option("multiLine", spark.conf.get(MULTILINE_SETTING, "true")).option("columnPruning", False)
+    rows = reader.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     return rows.withColumns({name: F.expr(as_double.format(name)) for name in doubles})
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All files that have so far arrived for ``stream_input``."""
+    return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """``name.parquet`` as a stream of its files, oldest first."""
     path = f"{data_dir}/{name}.parquet"

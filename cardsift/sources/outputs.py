@@ -1,9 +1,9 @@
 """The folder in which one run of a job keeps its tables and reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardsift.sources import files
 from cardsift.sources.scratch import fresh_folder
@@ -24,13 +24,15 @@ class Outputs:
         """Where ``name`` lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = (), bucket_by: str | None = None
+    ) -> Table:
         """A table that is replaced or appended to."""
-        return Table(self.spark, self.path(name), file_format, partition_by)
+        return Table(self.spark, self.path(name), file_format, partition_by, bucket_by)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+    def keyed_table(self, name: str, *key: str, bucket_by: str | None = None) -> KeyedTable:
         """A table that is upserted into."""
-        return KeyedTable(self.spark, self.path(name), key)
+        return KeyedTable(self.spark, self.path(name), key, bucket_by)
 
     def store(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table and return its rows as stored, so that using them computes nothing again."""
@@ -38,6 +40,23 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
+    def store_split(self, name: str, rows: DataFrame, destination: Column, columns: Mapping[str, list[str]]) -> None:
+        """Write the rows once, to ``name``, and replace each table that ``destination`` names by its share of them.
+
+        ``columns`` lists the columns of every such table.
+        """
+        whole = self.table(name, partition_by=["destination"])
+        whole.replace(rows.withColumn("destination", destination))
+        (revision,) = (folder.removeprefix(f"{self.folder}/") for folder in whole.folders)
+        for table, names in columns.items():
+            share = f"{revision}/destination={table}"
+            written = [f"../{share}"] if files.exists(self.spark, self.path(share)) else []
+            self.table(table).adopt(written, rows.select(*names).schema)
+
+    def has(self, name: str) -> bool:
+        """Whether ``save`` or ``report`` has kept such a value."""
+        return files.exists(self.spark, self.path(f"{name}.json"))
+
     def save(self, name: str, value: object) -> None:
         """Keep a small value, such as a trained model, as ``<name>.json``."""
         files.write_json(self.spark, self.path(f"{name}.json"), value, replace=True)

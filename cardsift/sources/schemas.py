@@ -50,6 +50,29 @@ DOMAINS = {
     "ip_country": COUNTRIES,
 }
 
+_TOKENS = {"input_tokens": "bigint", "output_tokens": "bigint", "total_tokens": "bigint"}
+
+# The CSV files that hold true labels, and those that hold each classifier version's predictions.
+TRUTH_FILE = {"transaction_id": "bigint", "true_label": "string"}
+PREDICTION_FILES = {
+    "v1": {"transaction_id": "bigint", "classification": "string", **_TOKENS, "context_usage_pct": "double"},
+    "v2": {
+        "transaction_id": "bigint",
+        "risk_score": "int",
+        "classification": "string",
+        "risk_factors": "string",
+        **_TOKENS,
+    },
+    "v3": {
+        "transaction_id": "bigint",
+        "customer_id": "bigint",
+        "behavioral_score": "int",
+        "classification": "string",
+        "risk_factors": "string",
+        **_TOKENS,
+    },
+}
+
 INPUTS = {
     "card_transactions": {
         **TRANSACTION_RECORD,
@@ -115,9 +138,7 @@ INPUTS = {
         "classification": "string",
         "score": "int",
         "risk_factors": "string",
-        "input_tokens": "bigint",
-        "output_tokens": "bigint",
-        "total_tokens": "bigint",
+        **_TOKENS,
         "predicted_at": "timestamp_ntz",
     },
     "model_calls": {

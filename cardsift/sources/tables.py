@@ -3,9 +3,13 @@
 Spark's overwrite mode deletes the old rows before it writes the new ones, and cannot write to a table that it reads.
 Here each write goes to a folder of its own, and a small commit file then names the folders that make up the table::
 
-    labels/revision=00000001-5f0c2a9e/part-*.csv
-    labels/revision=00000002-b71d03c4/part-*.csv
+    labels/revision-00000001-5f0c2a9e/part-*.csv
+    labels/revision-00000002-b71d03c4/part-*.csv
     labels/_commits/00000002.json
+    labels/_manifest.json
+
+Other tools find the current files of a CSV table in its manifest. The folders are not named like partitions, so a plain
+read of the table's path cannot mix old rows with new ones.
 
 Nothing is ever deleted; ``Table.unused_folders`` lists what a retention job may remove. A table has one writer at a
 time: a second one fails at its commit.
@@ -13,14 +17,23 @@ time: a second one fails at its commit.
 
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.operators.rows import latest
+from cardsift.operators.rows import latest, small_table
 from cardsift.sources import files
 
+MANIFEST_NAME = "_manifest.json"
+BUCKETS_SETTING = "spark.cardsift.stateBuckets"
+
+# How a manifest describes the files to the tool that loads them.
+UPLOAD_SETTINGS = {"format": "CSV", "delimiter": ",", "containsHeader": "true"}
+
 # RFC 4180 quoting, and text kept exactly as it is.
 CSV_DIALECT = {
     "header": True,
@@ -38,26 +51,43 @@ _READ_OPTIONS = {"csv": {**CSV_READ_OPTIONS, "nullValue": "\uffff"}}
 
 
 class Table:
-    """A stored table that changes atomically. ``notes`` are committed together with the rows."""
+    """A stored table that changes atomically. ``notes`` are committed together with the rows.
+
+    With ``bucket_by``, rows are filed by a hash of that column, so that a small batch reads and rewrites only its own
+    buckets. Their number is ``spark.cardsift.stateBuckets``, or the number of cores, at the time of the first write.
+    """
 
     # Beyond this many small folders, they are merged to keep reading cheap.
     MAX_FOLDERS = 32
 
     key: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.partition_by = list(partition_by)
-        self._commit = {"number": 0, "key": [], "folders": [], "notes": {}}
+        self.bucket_by = bucket_by
+        self._commit = {"number": 0, "key": [], "folders": [], "notes": {}, "buckets": None}
         if number := self._last_commit_number():
             self._commit = files.read_json(spark, self._commit_path(number))
 
+    @property
+    def revision(self) -> int:
+        """How many writes have finished."""
+        return self._commit["number"]
+
     @property
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._commit["number"] > 0
+        return self.revision > 0
 
     @property
     def notes(self) -> dict:
@@ -69,14 +99,18 @@ class Table:
         """The folders that hold the current rows, oldest first."""
         return [f"{self.path}/{name}" for name in self._commit["folders"]]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't disturb the DataFrame."""
-        return self._scan(self.folders).drop("revision")
-
-    def create_once(self, make_rows: Callable[[], DataFrame]) -> DataFrame:
-        """The current rows; they are made and stored first if no earlier run has done so."""
-        if not self.exists:
-            self.replace(make_rows())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only the buckets into which ``near`` falls. Later writes don't disturb the result."""
+        names = self._commit["folders"]
+        if near is not None and names:
+            touched = {f"bucket={bucket}" for (bucket,) in near.select(self._bucket()).distinct().collect()}
+            names = [name for name in names if _bucket_of(name) in touched]
+        return self._rows(names)
+
+    def create_once(self, make_rows: Callable[[], DataFrame], **basis: object) -> DataFrame:
+        """The current rows; they are made and stored first unless an earlier run has done so on the same ``basis``."""
+        if not self.exists or any(self.notes.get(name) != value for name, value in basis.items()):
+            self.replace(make_rows(), **basis)
         return self.read()
 
     def replace(self, rows: DataFrame, **notes: object) -> None:
@@ -87,17 +121,33 @@ class Table:
         """Add ``rows`` and leave the stored files as they are."""
         self._write(rows, self._commit["folders"], notes)
 
+    def adopt(self, folders: Sequence[str], schema: StructType) -> None:
+        """Make those columns of already written ``folders``, named relative to this table, the whole content."""
+        self._record(list(folders), schema, {"merged_folders": len(folders)})
+
     def merge_appends(self) -> None:
-        """Once many folders have been appended since the last merge, rewrite just those as one."""
-        merged = self.notes.get("merged_folders", 0)
-        if len(self.folders) - merged > self.MAX_FOLDERS:
-            rows = self._scan(self.folders[merged:]).drop("revision")
-            self._write(rows, self._commit["folders"][:merged], {"merged_folders": merged + 1})
+        """Rewrite each bucket that has many folders or, without buckets, many folders appended since the last merge."""
+        names = self._commit["folders"]
+        if self.bucket_by:
+            sizes = Counter(map(_bucket_of, names))
+            kept = [name for name in names if sizes[_bucket_of(name)] <= self.MAX_FOLDERS]
+        else:
+            merged = self.notes.get("merged_folders", 0)
+            kept = names[:merged] if len(names) - merged > self.MAX_FOLDERS else names
+        if crowded := sorted(set(names) - set(kept)):
+            self._write(self._rows(crowded), kept, {"merged_folders": len(kept) + 1})
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes."""
-        names = (name for name in files.names_in(self.spark, self.path) if name.startswith("revision="))
-        return [f"{self.path}/{name}" for name in names if name not in self._commit["folders"]]
+        used = set(map(_revision_of, self._commit["folders"]))
+        names = (name for name in files.names_in(self.spark, self.path) if name.startswith("revision-"))
+        return [f"{self.path}/{name}" for name in names if name not in used]
+
+    def write_manifest(self) -> None:
+        """List the current files at a fixed place. It is swapped in whole, so it never names an unfinished file."""
+        uris = sorted(self.read().inputFiles())
+        manifest = {"fileLocations": [{"URIs": uris}], "globalUploadSettings": UPLOAD_SETTINGS}
+        files.write_json(self.spark, f"{self.path}/{MANIFEST_NAME}", manifest, replace=True)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}.json"
@@ -113,61 +163,99 @@ class Table:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
+    def _bucket(self) -> Column:
+        if not self._commit["buckets"]:
+            chosen = self.spark.conf.get(BUCKETS_SETTING, None)
+            self._commit["buckets"] = int(chosen or self.spark.sparkContext.defaultParallelism)
+        return F.pmod(F.xxhash64(self.bucket_by), self._commit["buckets"])
+
     def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
         if kept and rows.schema.simpleString() != self._schema().simpleString():
             raise ValueError(f"{self.path} holds {self._schema().simpleString()}, not {rows.schema.simpleString()}")
-        number = self._commit["number"] + 1
-        folder = f"revision={number:08d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS.get(self.file_format, {}))
-        writer.partitionBy(self.partition_by).save(f"{self.path}/{folder}")
+        folder = f"revision-{self.revision + 1:08d}-{uuid.uuid4().hex[:8]}"
+        stored = rows.withColumn("revision", F.lit(self.revision + 1)) if self.key else rows
+        if self.bucket_by:
+            stored = stored.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        writer = stored.write.format(self.file_format).options(**_WRITE_OPTIONS.get(self.file_format, {}))
+        writer.partitionBy(["bucket"] if self.bucket_by else self.partition_by).save(f"{self.path}/{folder}")
+
+        written = [folder]
+        if self.bucket_by:
+            names = files.names_in(self.spark, f"{self.path}/{folder}")
+            written = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
+        self._record([*kept, *written], rows.schema, notes)
+
+    def _record(self, folders: list[str], schema: StructType, notes: dict) -> None:
         commit = {
-            "number": number,
+            "number": self.revision + 1,
             "format": self.file_format,
             "key": self.key,
-            "folders": [*kept, folder],
+            "partitioned": bool(self.partition_by),
+            "buckets": self._commit["buckets"],
+            "folders": folders,
             "notes": {**self.notes, **notes},
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
         }
-        files.write_json(self.spark, self._commit_path(number), commit, replace=False)
+        files.write_json(self.spark, self._commit_path(commit["number"]), commit, replace=False)
         self._commit = commit
+        if self.file_format == "csv":
+            self.write_manifest()
 
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._commit["schema"])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema = self._schema().add("revision", "string")
-        stored_format = self._commit["format"]
-        reader = self.spark.read.options(basePath=self.path, **_READ_OPTIONS.get(stored_format, {}))
-        return reader.load(folders, stored_format, schema).selectExpr(*(f"`{name}`" for name in schema.names))
+        return StructType.fromJson(self._commit["schema"])
+
+    def _rows(self, names: list[str]) -> DataFrame:
+        return self._scan(names, self._schema())
+
+    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
+        if not names:
+            return small_table(self.spark, [], schema.toDDL())
+        stored_format, folders = self._commit["format"], [f"{self.path}/{name}" for name in names]
+        reader = self.spark.read.options(**_READ_OPTIONS.get(stored_format, {}))
+        # Spark discovers partitions under one root at a time.
+        roots = [[folder] for folder in folders] if self._commit["partitioned"] else [folders]
+        rows = reduce(DataFrame.unionByName, (reader.load(root, stored_format, schema) for root in roots))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows, which hide older ones."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], bucket_by: str | None = None):
+        super().__init__(spark, path, bucket_by=bucket_by)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        base, later = self._scan(self.folders[:1]).drop("revision"), self.folders[1:]
+    def upsert(self, changes: DataFrame, **notes: object) -> None:
+        """Insert or replace rows, one per key. Now and then folders are merged, to keep reading cheap."""
+        self.append(changes, **notes)
+        self.merge_appends()
+        if not self.bucket_by and self.notes.get("merged_folders", 0) > self.MAX_FOLDERS:
+            self.replace(self.read())
+
+    def _rows(self, names: list[str]) -> DataFrame:
+        first = [name for name in names if _revision_of(name) == _revision_of(names[0])]
+        base, later = self._scan(first, self._schema()), names[len(first) :]
         if not later:
             return base
-        changes = self._scan(later) if len(later) == 1 else latest(self._scan(later), self.key, "revision")
+        changes = self._scan(later, self._schema().add("revision", "integer"))
+        if _revision_of(later[0]) != _revision_of(later[-1]):
+            changes = latest(changes, self.key, "revision")
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return changes.select(base.columns).unionByName(base.join(changes, same_key, "left_anti"))
 
-    def upsert(self, changes: DataFrame, **notes: object) -> None:
-        """Insert or replace rows, one per key. Now and then the table is rewritten, to keep reading it cheap."""
-        self.append(changes, **notes)
-        if len(self.folders) > self.MAX_FOLDERS:
-            self.replace(self.read())
-
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """A stored table for reading, whichever kind it is."""
     table = Table(spark, path)
     key = table._commit["key"]
     return KeyedTable(spark, path, key) if key else table
+
+
+def _revision_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _bucket_of(folder: str) -> str:
+    return folder.partition("/")[2]

@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.operators.rows import covering_ranges
 from cardsift.plans import evaluation, features, ingestion, labels, scoring
 from cardsift.plans.classification import classify_with_rules
 from cardsift.plans.profiles import build_customer_profiles
@@ -18,7 +19,7 @@ from cardsift.sources.inputs import read_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import SchemaError
 from cardsift.sources.scratch import materialized, shared_folder
-from cardsift.sources.tables import KeyedTable, Table, open_table
+from cardsift.sources.tables import BUCKETS_SETTING, KeyedTable, Table, open_table
 from tests.awkward import HEADER, MOMENTS
 from tests.support import payment, rows_of, settings, stop_before_commit, write_tables
 
@@ -81,6 +82,27 @@ def test_many_appends_are_merged_without_rewriting_earlier_merges(spark, tmp_pat
     assert (len(table.folders), table.notes["batch"], len(set(first_folders))) == (3, 6, 2)
 
 
+def test_a_batch_of_one_customer_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["customer_id"], bucket_by="customer_id")
+    with settings(spark, {BUCKETS_SETTING: "8"}):
+        table.upsert(spark.range(200).selectExpr("id AS customer_id", "0 AS visits"))
+    first_folders = set(table.folders)
+    for visits in (1, 2, 3):
+        batch = spark.sql(f"SELECT 7L AS customer_id, {visits} AS visits")
+        table.upsert(batch)
+
+    assert len(first_folders) == 8 and len(first_folders & set(table.folders)) == 7
+    assert len({Path(file).parent.name for file in table.read(near=batch).inputFiles()}) == 1
+    assert dict(table.read(near=batch).collect())[7] == 3
+    assert rows_of(open_table(spark, str(tmp_path)).read().groupBy("visits").count()) == [(0, 199), (3, 1)]
+
+
+def test_one_old_id_does_not_widen_the_ranges_that_are_read(spark):
+    batch = spark.range(990, 1_000).union(spark.range(3, 4))
+    assert sorted(rows_of(spark.range(1_000).where(covering_ranges(batch, "id")))) == sorted(rows_of(batch))
+
+
 def test_csv_tables_and_exports_keep_text_intact(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(TRICKY_TEXTS)), "id int, text string")
     assert rows_of(Outputs(spark, str(tmp_path)).store("texts", rows, "csv")) == rows_of(rows)
@@ -97,10 +119,10 @@ def test_the_manifest_names_exactly_the_last_finished_export(spark, awkward_dir,
     with stop_before_commit("export", 3):
         evaluation.publish_comparison(spark, awkward_dir, str(tmp_path))
 
-    manifest = json.loads((tmp_path / "export" / "manifest.json").read_text())
+    manifest = json.loads((tmp_path / "export" / "_manifest.json").read_text())
     assert manifest["globalUploadSettings"] == {"format": "CSV", "delimiter": ",", "containsHeader": "true"}
     named = {Path(unquote(urlparse(uri).path)) for location in manifest["fileLocations"] for uri in location["URIs"]}
-    assert named == set(tmp_path.glob("export/revision=00000002-*/*.csv"))
+    assert named == set(tmp_path.glob("export/revision-00000002-*/*.csv"))
 
 
 def test_baseline_labels_are_stored_without_features_and_replaced_on_a_rerun(spark, tmp_path):
@@ -111,6 +133,10 @@ def test_baseline_labels_are_stored_without_features_and_replaced_on_a_rerun(spa
     (folder,) = Outputs(spark, output).table("baseline_labels").folders
     assert csv_files(folder) == [[["transaction_id", "true_label"], ["2", "SUSPICIOUS"]]]
 
+    (location,) = json.loads(Path(output, "baseline_labels", "_manifest.json").read_text())["fileLocations"]
+    assert rows_of(spark.read.csv(location["URIs"], header=True)) == [("2", "SUSPICIOUS")]
+    assert spark.read.csv(f"{output}/baseline_labels", "transaction_id string, true_label string").isEmpty()
+
 
 def test_evaluation_stores_a_table_per_version_and_reports_zeros(spark, awkward_dir, tmp_path):
     outcomes = evaluation.evaluate_predictions(spark, awkward_dir, str(tmp_path))
@@ -137,6 +163,15 @@ def test_plain_csv_files_serve_as_inputs(spark, tmp_path):
         read_input(spark, str(tmp_path), "ground_truth")
 
 
+def test_the_later_profile_file_wins_and_quoted_line_feeds_are_kept(spark, tmp_path):
+    (tmp_path / "customer_profiles.csv").mkdir()
+    others = "".join(f"{number},BR\n" for number in range(10, 200))
+    for name, records in (("part-0.csv", "4,old\n"), ("part-1.csv", f'{others}4,"new\nline"\n')):
+        (tmp_path / "customer_profiles.csv" / name).write_text(f"customer_id,common_country\n{records}")
+    profiles = read_input(spark, str(tmp_path), "customer_profiles").where("customer_id = 4")
+    assert rows_of(profiles) == [(4, "new\nline", 192), (4, "old", 1)]
+
+
 def test_csv_inputs_may_spell_nan_in_any_way_but_nothing_else(spark, tmp_path):
     file = tmp_path / "card_transactions.csv"
     file.write_text("transaction_id,amount\n1,nan\n2,NaN\n3,-inf\n4,\n")
