@@ -1,12 +1,22 @@
-"""Money is added up in whole cents, so that totals don't depend on the order of the rows."""
+"""Money is added up in whole cents, as decimals, so totals neither overflow nor depend on the order of the rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Cents have 26 digits at most, which leaves room in a decimal for the sum of a trillion such amounts.
+_LARGEST_IN_CENTS = "1e23D"
+
 
 def cents(amount: str = "amount") -> Column:
-    """The amount in whole cents, halves away from zero; null if it is NaN, infinite or beyond 64 bits."""
-    return F.expr(f"try_cast({amount} * 100 + signum({amount}) * 0.5D AS BIGINT)")
+    """The amount in whole cents, halves away from zero, less its ``beyond_cents``; null if it is NaN or infinite."""
+    usual = f"try_cast({amount} * 100 + signum({amount}) * 0.5D AS BIGINT)"
+    vast = f"CAST({_clamped(amount)} * 100 AS DECIMAL(28, 0))"
+    return F.when(is_finite(amount), F.expr(f"coalesce({usual}, {vast})"))
+
+
+def beyond_cents(amount: str = "amount") -> Column:
+    """The part of a finite amount that is too large to be counted in cents; 0 for any real payment."""
+    return F.when(is_finite(amount), F.expr(f"{amount} - {_clamped(amount)}"))
 
 
 def cents_at_risk(amount: str = "amount") -> Column:
@@ -14,12 +24,23 @@ def cents_at_risk(amount: str = "amount") -> Column:
     return F.greatest(cents(amount), F.lit(0))
 
 
-def mean_amount(total_cents: str, count: str) -> Column:
-    """A mean rounded to the cent, halves away from zero, in integer arithmetic; null if ``count`` is 0."""
-    rounded = f"(2 * abs({total_cents}) + {count}) DIV nullif(2 * {count}, 0)"
-    return F.expr(f"if({total_cents} < 0, -1, 1) * ({rounded}) / 100D")
+def whole_cents(total: str) -> Column:
+    """A total as the 64-bit number that reports show; null if it doesn't fit, which spoils no other row."""
+    return F.expr(f"try_cast({total} AS BIGINT)")
+
+
+def mean_amount(total_cents: str, total_beyond: str, count: str) -> Column:
+    """A mean rounded to the cent, halves away from zero, in exact arithmetic; null if ``count`` is 0."""
+    size, divisor = f"abs({total_cents})", f"nullif({count}, 0)"
+    remainder = f"{size} % {divisor}"
+    rounded = f"double(({size} - {remainder}) / {divisor}) + int(2 * ({remainder}) >= {count})"
+    return F.expr(f"signum({total_cents}) * ({rounded}) / 100 + {total_beyond} / {divisor}")
 
 
 def is_finite(number: str) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.expr(f"abs({number}) < double('inf')")
+
+
+def _clamped(amount: str) -> str:
+    return f"least(greatest({amount}, -{_LARGEST_IN_CENTS}), {_LARGEST_IN_CENTS})"

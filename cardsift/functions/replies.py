@@ -15,6 +15,8 @@ TOKEN_PATHS = {
     "output_tokens": "usage.outputTokens",
     "total_tokens": "usage.totalTokens",
 }
+_KNOWN_FIELDS = """output: struct<message: struct<content: array<struct<text: variant>>>>, stopReason: variant,
+                   usage: struct<inputTokens: variant, outputTokens: variant, totalTokens: variant>"""
 
 
 def parse_enclosed(response: str) -> Column:
@@ -28,9 +30,19 @@ def parse_enclosed(response: str) -> Column:
 
 def whole_object(enclosed: str, response: str) -> Column:
     """From ``parse_enclosed``, the reply as a variant; null unless the response is exactly one JSON object."""
-    intact = f"try_variant_get({enclosed}, '$[1]', 'int') = hash({response})"
-    is_object = f"{response} RLIKE r'^\\s*[{{]'"
-    return F.expr(f"if({intact} AND {is_object}, try_variant_get({enclosed}, '$[0]'), NULL)")
+    intact = F.expr(f"try_variant_get({enclosed}, '$[1]', 'int') = hash({response})")
+    reply = F.when(intact, F.expr(f"try_variant_get({enclosed}, '$[0]')"))
+    return F.when(F.col(response).rlike(r"^\s*[{]"), reply.when(F.isnull(enclosed), _despite_repeated_keys(response)))
+
+
+def _despite_repeated_keys(response: str) -> Column:
+    """A variant cannot hold a key twice, though JSON may. The parser for known fields lets the last one win."""
+    enclosed = F.expr(f"""concat('{{"reply":', {response}, ',"checksum":', hash({response}), '}}')""")
+    schema = f"reply struct<{_KNOWN_FIELDS}>, checksum int, broken string"
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(enclosed, schema, strictly)
+    is_intact = parsed["broken"].isNull() & (parsed["checksum"] == F.hash(response))
+    return F.when(is_intact, F.try_parse_json(F.to_json(parsed["reply"])))
 
 
 def typed_field(reply: str, path: str, sql_type: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import period_number
 from cardsift.functions.hashing import digest
 from cardsift.functions.labels import SUSPICIOUS_FROM
-from cardsift.functions.money import cents
+from cardsift.functions.money import cents, whole_cents
 from cardsift.operators.rows import first_per_group
 from cardsift.operators.timeline import Slices, with_slices
 
@@ -56,7 +56,7 @@ def cases(alerts: DataFrame, gap_minutes: int) -> DataFrame:
         F.expr("max(last_alert_at) AS last_alert_at"),
         F.expr("sum(alerts) AS alerts"),
         F.expr("max(max_score) AS max_score"),
-        F.expr("sum(amount_cents) AS amount_cents"),
+        whole_cents("sum(amount_cents)").alias("amount_cents"),
     )
     return merged.drop("number")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import LABELS, label_of, outcome_counts
-from cardsift.functions.money import cents_at_risk
+from cardsift.functions.money import cents_at_risk, whole_cents
 
 _CLASSES = (*LABELS, "OTHER")
 
@@ -66,8 +66,8 @@ def outcomes_by_segment(judged: DataFrame, transactions: DataFrame) -> DataFrame
     totals = paid.groupingSets(levels, version, country, category).agg(
         F.expr("get(array('both', 'country', 'category', 'all'), int(grouping_id())) AS level"),
         *outcome_counts(),
-        F.expr("sum(if(actual AND NOT predicted, cents, 0)) AS missed_cents"),
-        F.expr("sum(if(predicted AND NOT actual, cents, 0)) AS false_alarm_cents"),
+        whole_cents("sum(if(actual AND NOT predicted, cents, 0))").alias("missed_cents"),
+        whole_cents("sum(if(predicted AND NOT actual, cents, 0))").alias("false_alarm_cents"),
     )
     measures = ["tp", "tn", "fp", "fn", "missed_cents", "false_alarm_cents"]
     return totals.select(version, "level", country, category, *measures)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import moment
-from cardsift.functions.money import cents, mean_amount
+from cardsift.functions.money import beyond_cents, cents, mean_amount
 from cardsift.operators.rows import latest
 from cardsift.operators.skew import lookup
 from cardsift.operators.timeline import Running, cut_slices, with_running
-from cardsift.sources.schemas import PROFILE_FIELDS
+from cardsift.sources.schemas import PROFILE_FIELDS, TRANSACTION_RECORD
 
 # Profile field -> the transaction column whose most frequent value it is. A habit's number is its position here.
 _HABITS = {
@@ -24,7 +24,7 @@ _HABITS = {
     "usual_card_present": "card_present",
 }
 HISTORY_COLUMNS = ("transaction_id", "customer_id", "amount", "velocity_24h", *_HABITS.values())
-_SUMS = ("n", "amounts", "amount_cents", "velocities", "velocity_total")
+_SUMS = ("n", "amounts", "amount_cents", "amount_beyond", "velocities", "velocity_total")
 
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
@@ -39,6 +39,11 @@ def attach_profiles(transactions: DataFrame, profiles: DataFrame, traffic: DataF
     return profiled.withColumn("has_profile", F.isnotnull("has_profile"))
 
 
+def distinct_with_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What all three classifier versions start from: each transaction once, with its customer's current profile."""
+    return attach_profiles(transactions.select(*TRANSACTION_RECORD).distinct(), profiles, traffic=transactions)
+
+
 def attach_profiles_as_of(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each distinct transaction with ``profile_id`` and the fields of the profile that held at its ``ts``.
 
@@ -91,12 +96,13 @@ def tally_habits(transactions: DataFrame, keys: Sequence[str] = ("customer_id",)
     """
     given = transactions.columns
     habits = [f"{number}, string({name})" for number, name in enumerate(_HABITS.values()) if name in given]
-    observations = transactions.withColumn("amount_cents", cents("amount")).selectExpr(
+    observations = transactions.withColumns({"amount_cents": cents(), "amount_beyond": beyond_cents()}).selectExpr(
         *keys,
         f"stack({len(habits)}, {', '.join(habits)}) AS (habit, value)",
         "1L AS n",
         "bigint(amount_cents IS NOT NULL) AS amounts",
         "amount_cents",
+        "amount_beyond",
         "bigint(velocity_24h IS NOT NULL) AS velocities",
         "double(velocity_24h) AS velocity_total",
         f"{'ts' if 'ts' in given else 'CAST(NULL AS TIMESTAMP_NTZ)'} AS last_seen_at",
@@ -119,7 +125,7 @@ def profiles_from_tallies(tallies: DataFrame, keys: Sequence[str] = ("customer_i
         for number, field in enumerate(_HABITS)
     ]
     summed = tallies.groupBy(*keys).agg(*totals, *commonest, F.expr("max(last_seen_at) AS last_seen_at"))
-    return summed.withColumn("avg_amount", mean_amount("amount_cents", "amounts")).selectExpr(
+    return summed.withColumn("avg_amount", mean_amount("amount_cents", "amount_beyond", "amounts")).selectExpr(
         *keys,
         "avg_amount",
         "common_country",

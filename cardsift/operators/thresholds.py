@@ -5,11 +5,11 @@ The predictions are first reduced to a histogram of scores; windows only ever ru
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import LABELS, MAX_SCORE, SUSPICIOUS_FROM, outcome_counts
-from cardsift.functions.money import cents_at_risk
+from cardsift.functions.money import cents_at_risk, whole_cents
 from cardsift.operators.metrics import with_payments
 
 _FLAG_NOTHING = MAX_SCORE + 1
@@ -37,18 +37,36 @@ def sweep(judged: DataFrame) -> DataFrame:
     )
 
 
-def ranking_quality(judged: DataFrame) -> DataFrame:
-    """ROC AUC, average precision and the Kolmogorov-Smirnov distance per version; null unless both classes occur."""
-    version = Window.partitionBy("model_version")
-    from_the_top = version.orderBy(F.desc("score"))
-    curve = score_histogram(judged).withColumns(
-        {
-            "tp": F.sum("positives").over(from_the_top),
-            "fp": F.sum("negatives").over(from_the_top),
-            "all_positives": F.nullifzero(F.sum("positives").over(version)),
-            "all_negatives": F.nullifzero(F.sum("negatives").over(version)),
-        }
-    )
+def ranking_quality(judged: DataFrame, band: Column | None = None) -> DataFrame:
+    """ROC AUC, average precision and the Kolmogorov-Smirnov distance per version; null unless both classes occur.
+
+    A score with very many values needs a ``band``, a coarser number that never falls as the score rises. Each band is
+    then ranked by itself, which changes no figure.
+    """
+
+    def accumulated(counts: DataFrame, order: str) -> DataFrame:
+        version = Window.partitionBy("model_version")
+        return counts.withColumns(
+            {
+                "tp": F.sum("positives").over(version.orderBy(F.desc(order))),
+                "fp": F.sum("negatives").over(version.orderBy(F.desc(order))),
+                "all_positives": F.nullifzero(F.sum("positives").over(version)),
+                "all_negatives": F.nullifzero(F.sum("negatives").over(version)),
+            }
+        )
+
+    if band is None:
+        curve = accumulated(score_histogram(judged), "score")
+    else:
+        histogram, keys = score_histogram(judged).withColumn("band", band), ["model_version", "band"]
+        bands = histogram.groupBy(keys).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))
+        higher = accumulated(bands, "band").selectExpr(
+            *keys, "tp - positives AS tp", "fp - negatives AS fp", "all_positives", "all_negatives"
+        )
+        in_band = Window.partitionBy(keys).orderBy(F.desc("score"))
+        curve = histogram.join(higher, keys).withColumns(
+            {"tp": F.col("tp") + F.sum("positives").over(in_band), "fp": F.col("fp") + F.sum("negatives").over(in_band)}
+        )
     steps = curve.selectExpr(
         "*",
         "negatives / all_negatives * (tp - positives / 2) / all_positives AS roc_area",
@@ -91,8 +109,13 @@ def cheapest_thresholds(judged: DataFrame, transactions: DataFrame, review_cents
         F.expr(f"least({best_score}, {flag_nothing}) AS best"),
         F.expr(f"{cost_at(SUSPICIOUS_FROM)} AS default_cost_cents"),
     )
-    best = ["-best.lowness AS threshold", "best.flagged", "best.cost_cents"]
-    return chosen.selectExpr(*keys, *best, "default_cost_cents")
+    return chosen.select(
+        *keys,
+        F.expr("-best.lowness AS threshold"),
+        "best.flagged",
+        whole_cents("best.cost_cents").alias("cost_cents"),
+        whole_cents("default_cost_cents").alias("default_cost_cents"),
+    )
 
 
 def cascade(judged: DataFrame, margins: Sequence[int]) -> DataFrame:
