@@ -1,8 +1,9 @@
 """The prompts of the three classifier versions, rendered by Spark expressions. None holds an id or a true label."""
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import FRAUD_FROM, MAX_SCORE, SUSPICIOUS_FROM
@@ -35,6 +36,15 @@ class PromptTemplate:
         """Whether the prompt only makes sense for a customer who has a profile."""
         return any(name in PROFILE_FIELDS for name in self.fields)
 
+    @property
+    def version(self) -> str:
+        """A digest that changes with the wording, the fields or the rules."""
+        return hashlib.sha256(repr((self, SCORE_HEADING, _SCALE, _QUESTION, _SPELLINGS)).encode()).hexdigest()[:12]
+
+    def eligible(self, rows: DataFrame) -> DataFrame:
+        """The rows that get this prompt."""
+        return rows.where("has_profile") if self.needs_profile else rows
+
     def facts(self) -> Column:
         """One ``name: value`` line per field."""
         types = FEATURES | PROFILE_FIELDS

@@ -1,4 +1,4 @@
-"""Calling the model from Spark tasks, with retries and within its limits, and keeping what was paid for."""
+"""Calling the model from Spark tasks, with retries and within its limits."""
 
 import math
 import random
@@ -10,17 +10,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsift.functions.replies import clean_label
 from cardsift.inference.service import ModelService, Request, read_reply
 from cardsift.operators.skew import use_all_cores
-from cardsift.sources.scratch import materialized
-from cardsift.sources.tables import Table
-
-MAX_COMMITS = 1_000
 
 # What became of a request.
 _RESULT = pa.schema(
@@ -46,8 +41,7 @@ def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[s
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     if model.max_concurrent_calls:
         tasks = min(tasks, model.max_concurrent_calls // threads)
-    limited = model.max_concurrent_calls or model.requests_per_minute or model.tokens_per_minute
-    spread = rows.repartition(tasks) if limited else use_all_cores(rows)
+    spread = rows.repartition(tasks) if model.is_limited else use_all_cores(rows)
 
     requests = spread.select("transaction_id", *keep, prompt.alias("prompt"))
     schema = StructType([*requests.schema[:-1], *from_arrow_schema(_RESULT)])
@@ -55,51 +49,6 @@ def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[s
     return answers.withColumn("classification", clean_label("reply_text"))
 
 
-def answer_missing(
-    rows: DataFrame, source: DataFrame, prompt: Column, model: ModelService, replies: Table, keep: Sequence[str] = ()
-) -> None:
-    """Call the model for each of the distinct ``rows`` without an answer in ``replies``, and append the results.
-
-    They are committed in portions, so a stop loses one portion at most and the next run picks up the rest. ``source``
-    is the cheaply read table that the rows were taken from. Its size tells whether one portion will do, and its range
-    of ids which of the stored replies can be skipped unread.
-    """
-    at_most, low, high = source.selectExpr("count(1)", "min(transaction_id)", "max(transaction_id)").first()
-    pending = rows
-    if replies.exists:
-        answered = answered_requests(replies).where(F.col("transaction_id").between(low, high))
-        pending = rows.join(answered, "transaction_id", "left_anti")
-    size = model.requests_per_commit
-    for portion in [pending] if at_most <= size else _portions(pending, size):
-        replies.append(infer(portion, prompt, model, keep))
-
-
-def _portions(pending: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The rows are queued in order of a hashed ticket, so that each portion can skip nearly all rows of the others."""
-    ticket = F.expr(f"pmod(xxhash64(transaction_id), {MAX_COMMITS})")
-    queue = materialized(pending.withColumn("ticket", ticket).sortWithinPartitions("ticket"))
-    portions = min(math.ceil(queue.count() / size) or 1, MAX_COMMITS)
-    for portion in range(portions):
-        first, beyond = (MAX_COMMITS * edge // portions for edge in (portion, portion + 1))
-        yield queue.where(f"ticket >= {first} AND ticket < {beyond}")
-
-
-def answered_requests(replies: Table) -> DataFrame:
-    """Of what ``answer_missing`` stored, the one successful row of each transaction that has one."""
-    return replies.read().where("error IS NULL")
-
-
-def unanswered_requests(replies: Table) -> DataFrame:
-    """Of what ``answer_missing`` stored, one failed row for each transaction that no run has got an answer for."""
-    failed = replies.read().where("error IS NOT NULL").dropDuplicates(["transaction_id"])
-    return failed.join(answered_requests(replies), "transaction_id", "left_anti")
-
-
-def final_replies(replies: Table) -> DataFrame:
-    """Of what ``answer_missing`` stored, one row per transaction."""
-    return answered_requests(replies).unionByName(unanswered_requests(replies))
-
-
 def _answer_batches(
     model: ModelService, tasks: int, threads: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

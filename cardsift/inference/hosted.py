@@ -4,6 +4,7 @@ import json
 import os
 import urllib.error
 import urllib.request
+import zlib
 from collections.abc import Callable
 from functools import partial
 
@@ -61,7 +62,7 @@ def configured_model(spark: SparkSession) -> ModelService | None:
         return None
     return ModelService(
         connect=partial(HttpClient, setting("url"), setting("tokenVariable"), setting("timeoutSeconds", float, 30)),
-        name=setting("name", default="hosted"),
+        name=setting("name", default=f"hosted-{zlib.crc32(setting('url').encode()):08x}"),
         max_attempts=setting("maxAttempts", int, 5),
         max_concurrent_calls=setting("maxConcurrentCalls", int, 32),
         calls_per_task=setting("callsPerTask", int, 8),

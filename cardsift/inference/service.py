@@ -65,7 +65,7 @@ class ModelService:
 
     Attributes:
         connect: Makes a client. It is called on the executors, once per calling thread.
-        name: Says in results which model answered.
+        name: Says which model answered. Stored replies are reused under the same name only, so give each its own.
         max_attempts: Tries per request, the first one included.
         backoff_seconds: The longest wait after a first failure; it doubles with each further one.
         max_concurrent_calls: The most calls in flight; by default ``calls_per_task`` for each core.
@@ -74,7 +74,7 @@ class ModelService:
         tokens_per_minute: The quota on estimated input tokens plus the allowed output tokens.
         max_failures_in_a_row: A task that loses this many requests in a row fails the job, so that an outage
             doesn't end as a table full of nulls.
-        requests_per_commit: About how many replies a resumable job may have to pay for again after a stop.
+        requests_per_commit: The most replies that a job may have to pay for again after a stop.
     """
 
     connect: Callable[[], Client]
@@ -92,6 +92,11 @@ class ModelService:
 
     def __post_init__(self) -> None:
         limits = ("max_attempts", "max_concurrent_calls", "calls_per_task", "requests_per_minute", "tokens_per_minute")
-        for name in limits:
+        for name in (*limits, "requests_per_commit"):
             if getattr(self, name) is not None and getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
+
+    @property
+    def is_limited(self) -> bool:
+        """Whether there is a limit that concurrent jobs would have to share."""
+        return bool(self.max_concurrent_calls or self.requests_per_minute or self.tokens_per_minute)

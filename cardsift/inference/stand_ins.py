@@ -11,6 +11,8 @@ from cardsift.functions.labels import FRAUD_FROM, MAX_SCORE, SUSPICIOUS_FROM
 from cardsift.functions.prompts import SCORE_HEADING
 from cardsift.inference.service import CallError, ModelService, Request
 
+STAND_IN_NAME = "stand-in"
+
 _TIER = re.compile(r"\nmerchant_risk: (.*?)\nmerchant_category: ", re.DOTALL)
 _SCORE = re.compile(rf"{SCORE_HEADING}(\d+)/{MAX_SCORE}")
 
@@ -63,7 +65,7 @@ class FlakyClient:
 
 
 # Their replies cost nothing, so there is no point in waiting before a retry or in committing often.
-_stand_in = partial(ModelService, name="stand-in", backoff_seconds=0, requests_per_commit=1_000_000)
+_stand_in = partial(ModelService, name=STAND_IN_NAME, backoff_seconds=0, requests_per_commit=1_000_000)
 
 BY_TIER = _stand_in(TierClient)
 BY_SCORE = _stand_in(ScoreClient)

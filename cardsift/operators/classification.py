@@ -1,14 +1,14 @@
-"""The three classifier versions: prompt, call, and reading the reply. The model, not the score, decides the label."""
+"""Prompts, replies and predictions of the three versions. The model, not the score, decides the label."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import replies
-from cardsift.functions.prompts import MODEL_ONLY, TEMPLATES, WITH_PROFILE, WITH_RULES
-from cardsift.inference.calls import infer
-from cardsift.inference.service import MAX_OUTPUT_TOKENS, TEMPERATURE, ModelService
+from cardsift.functions.prompts import TEMPLATES
+from cardsift.inference.service import MAX_OUTPUT_TOKENS, TEMPERATURE
 from cardsift.operators.rows import latest
 from cardsift.operators.scoring import with_behavioral_score, with_risk_score
+from cardsift.sources.schemas import PREDICTION_FILES
 
 TOKEN_COLUMNS = tuple(replies.TOKEN_PATHS)
 
@@ -37,38 +37,21 @@ def read_replies(calls: DataFrame) -> DataFrame:
     return parsed.withColumns(fields | tokens).withColumns(derived).drop("enclosed", "reply")
 
 
-def classify_model_only(transactions: DataFrame, model: ModelService) -> DataFrame:
-    """Version 1: the model sees only the nine features."""
-    context = replies.context_usage_pct("total_tokens").alias("context_usage_pct")
-    answers = infer(transactions, MODEL_ONLY.prompt(), model)
-    return answers.select("transaction_id", "classification", *TOKEN_COLUMNS, context)
-
-
-def classify_with_rules(transactions: DataFrame, model: ModelService) -> DataFrame:
-    """Version 2: the model also sees the operational score and its reasons."""
-    answers = infer(with_risk_score(transactions), WITH_RULES.prompt(), model, ["risk_score", "risk_factors"])
-    return answers.select("transaction_id", "risk_score", "classification", "risk_factors", *TOKEN_COLUMNS)
-
-
-def classify_with_profiles(profiled: DataFrame, model: ModelService) -> DataFrame:
-    """Version 3, on rows from ``attach_profiles``: the model sees the profile, the behavioural score and its reasons.
-
-    Rows without a profile are not sent.
-    """
-    scored = with_behavioral_score(profiled.where("has_profile"))
-    answers = infer(scored, WITH_PROFILE.prompt(), model, ["customer_id", "behavioral_score", "risk_factors"])
-    return answers.select(
-        "transaction_id", "customer_id", "behavioral_score", "classification", "risk_factors", *TOKEN_COLUMNS
-    )
+def as_predictions(replied: DataFrame, version: str) -> DataFrame:
+    """Rows that carry their replies, in the layout of the version's prediction files."""
+    if version == "v1":
+        described = replied.withColumn("context_usage_pct", replies.context_usage_pct("total_tokens"))
+    else:
+        described = {"v2": with_risk_score, "v3": with_behavioral_score}[version](replied)
+    return described.select(*PREDICTION_FILES[version])
 
 
 def version_prompts(profiled: DataFrame, version: str) -> DataFrame:
     """One version's ``facts``, ``bullets`` and ``prompt`` for rows from ``attach_profiles``."""
     template = TEMPLATES[version]
-    rows = profiled.where("has_profile") if template.needs_profile else profiled
     parts = {"model_version": F.lit(version), "facts": template.facts(), "bullets": template.bullets()}
     prompt = template.assemble(F.col("facts"), F.col("bullets"))
-    return rows.withColumns(parts).select("transaction_id", *parts, prompt.alias("prompt"))
+    return template.eligible(profiled).withColumns(parts).select("transaction_id", *parts, prompt.alias("prompt"))
 
 
 def batch_requests(prompts: DataFrame) -> DataFrame:

@@ -46,12 +46,22 @@ def judged_predictions(truth: DataFrame, predictions: DataFrame) -> DataFrame:
     return latest_predictions(predictions).join(verdicts(truth), "transaction_id")
 
 
-def with_outcomes(truth: DataFrame, predictions: DataFrame, policy: str = "flagged") -> DataFrame:
-    """Every prediction row that has a true label, with ``truth``, ``prediction`` and ``outcome``."""
-    labels = truth.selectExpr("transaction_id", "true_label AS truth", "true AS has_truth")
-    paired = lookup(predictions, labels, ["transaction_id"], "transaction_id").where("has_truth").drop("has_truth")
-    renamed = paired.withColumnRenamed("classification", "prediction")
-    return renamed.withColumn("outcome", outcome("truth", "prediction", policy))
+def with_truth(predictions: DataFrame, truth: DataFrame, may_have_hot_ids: bool = True) -> DataFrame:
+    """Every prediction row with ``true_label`` and ``outcome``; the outcome is null without a row of truth."""
+    labels = truth.selectExpr("transaction_id", "true_label", "true AS has_truth")
+    if may_have_hot_ids:
+        paired = lookup(predictions, labels, ["transaction_id"], "transaction_id")
+    else:
+        paired = predictions.join(labels, "transaction_id", "left")
+    return paired.withColumn("outcome", F.when(F.col("has_truth"), outcome("true_label", "classification")))
+
+
+def outcome_rows(truth: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The recorded predictions that have a row of truth, with ``truth``, ``prediction`` and ``outcome``."""
+    judged = with_truth(predictions, truth).where("has_truth")
+    return judged.selectExpr(
+        "model_version", "transaction_id", "true_label AS truth", "classification AS prediction", "score", "outcome"
+    )
 
 
 def outcome_totals(outcomes: DataFrame) -> DataFrame:
@@ -73,8 +83,12 @@ def count_outcomes(truth: DataFrame, predictions: DataFrame, policies: Sequence[
 
 def confusion_cells(truth: DataFrame, predictions: DataFrame, policy: str = "not_legit") -> DataFrame:
     """The four cells of each version's confusion matrix, empty ones included."""
+    return cells_of(count_outcomes(truth, predictions, [policy]))
+
+
+def cells_of(counts: DataFrame) -> DataFrame:
+    """Each version's ``tp``, ``tn``, ``fp`` and ``fn`` as four rows."""
     cells = ", ".join(f"{int(true)}, {int(said)}, '{name.upper()}', {name}" for name, (true, said) in OUTCOMES.items())
-    counts = count_outcomes(truth, predictions, [policy])
     return counts.selectExpr("model_version", f"stack({len(OUTCOMES)}, {cells}) AS (actual, predicted, cell, n)")
 
 

@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import LABELS
+from cardsift.functions.prompts import TEMPLATES
 from cardsift.functions.replies import CONTEXT_WINDOW_TOKENS
 from cardsift.inference.service import CHARACTERS_PER_TOKEN, MAX_OUTPUT_TOKENS
 from cardsift.operators.classification import TOKEN_COLUMNS, read_replies
 
 
-def token_budget(prompts: DataFrame) -> DataFrame:
-    """Per version, the ``calls``, their estimated ``input_tokens`` and the most that they may output."""
-    tokens = f"ceil(length(prompt) / {CHARACTERS_PER_TOKEN}) AS tokens"
+def token_budget(profiled: DataFrame) -> DataFrame:
+    """For rows from ``attach_profiles``: each version's ``calls``, estimated ``input_tokens`` and greatest output."""
+    lengths = (
+        F.struct(
+            F.lit(version).alias("model_version"),
+            (F.col("has_profile") if template.needs_profile else F.lit(True)).alias("is_sent"),
+            F.ceil(F.length(template.prompt()) / CHARACTERS_PER_TOKEN).alias("tokens"),
+        )
+        for version, template in TEMPLATES.items()
+    )
     return (
-        prompts.selectExpr("model_version", tokens)
+        profiled.select(F.inline(F.array(*lengths)))
+        .where("is_sent")
         .groupBy("model_version")
         .agg(
             F.expr("count(1) AS calls"),

@@ -2,23 +2,27 @@
 
 Every job takes the ``model`` to call. Without one it rehearses with a stand-in from ``cardsift.inference.stand_ins``,
 so that nothing is ever paid for by accident.
+
+Replies are stored as a job goes, apart for each model and prompt version. Copies of a row share one call, and a rerun
+into the same output folder sends only what has no answer yet. A request that fails for good has a null label in the
+result but is never stored as a prediction: ``failed_requests_<version>`` lists it, ``calls_<version>.json`` counts it.
 """
 
 import logging
 from functools import partial, reduce
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.prompts import MODEL_ONLY, TEMPLATES, WITH_RULES
+from cardsift.functions.prompts import TEMPLATES
 from cardsift.inference import stand_ins
-from cardsift.inference.calls import answer_missing, answered_requests, final_replies, unanswered_requests
 from cardsift.inference.hosted import SETTINGS_PREFIX, configured_model
+from cardsift.inference.replies import Replies
+from cardsift.inference.runs import for_each_version
 from cardsift.inference.service import ModelService
 from cardsift.operators import classification
 from cardsift.operators.classification import TOKEN_COLUMNS
-from cardsift.operators.profiles import attach_profiles
+from cardsift.operators.profiles import attach_profiles, distinct_with_profiles
 from cardsift.operators.usage import token_budget
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
@@ -40,8 +44,7 @@ def classify_model_only(
 
     The predictions replace the CSV table ``predictions_v1``.
     """
-    predictions = classification.classify_model_only(read_input(spark, data_dir, "card_transactions"), model)
-    return Outputs(spark, output_dir).store("predictions_v1", predictions, "csv")
+    return _classify(Outputs(spark, output_dir), "v1", model, read_input(spark, data_dir, "card_transactions"))
 
 
 def classify_with_rules(
@@ -51,8 +54,7 @@ def classify_with_rules(
 
     The predictions replace the CSV table ``predictions_v2``.
     """
-    predictions = classification.classify_with_rules(read_input(spark, data_dir, "card_transactions"), model)
-    return Outputs(spark, output_dir).store("predictions_v2", predictions, "csv")
+    return _classify(Outputs(spark, output_dir), "v2", model, read_input(spark, data_dir, "card_transactions"))
 
 
 def classify_with_profiles(
@@ -76,7 +78,7 @@ def classify_with_profiles(
         raise MissingProfileError(f"The customer of transaction {example.transaction_id} has no profile")
     predictions, _ = run_together(
         spark,
-        lambda: outputs.store("predictions_v3", classification.classify_with_profiles(profiled, model), "csv"),
+        lambda: _classify(outputs, "v3", model, profiled.where("has_profile"), transactions),
         lambda: outputs.table("without_profile").replace(unknown),
     )
     return predictions
@@ -87,23 +89,18 @@ def resume_classification(
 ) -> DataFrame:
     """Finish a stopped version 2 run, paying only for transactions without a usable reply in ``model_calls``.
 
-    New replies are committed to ``replies_v2`` as the run goes, so it can itself be stopped and resumed. Returns one
-    row per distinct transaction; ``call_id`` names the logged call where one was ``reused``.
+    New replies are committed as the run goes, so it can itself be stopped and resumed. Returns one row
+    per distinct transaction; ``call_id`` names the logged call where one was ``reused``.
     """
     transactions, calls = read_inputs(spark, data_dir, "card_transactions", "model_calls")
-    outputs = Outputs(spark, output_dir)
-    replies = outputs.table("replies_v2")
     once = transactions.select(*TRANSACTION_RECORD).distinct()
     matched = materialized(once.join(classification.usable_replies(calls, "v2"), "transaction_id", "left"))
-    answer_missing(matched.where("call_id IS NULL"), transactions, WITH_RULES.prompt(), model, replies)
 
-    new = answered_requests(replies).selectExpr("transaction_id", "classification AS new_label")
-    return matched.join(new, "transaction_id", "left").selectExpr(
-        "transaction_id",
-        "coalesce(classification, new_label) AS classification",
-        "call_id IS NOT NULL AS reused",
-        "call_id",
-    )
+    replies = Replies(Outputs(spark, output_dir), "v2", model)
+    new = replies.answer(matched.where("call_id IS NULL").drop("classification"))
+    replies.record_failures(new)
+    together = matched.where("call_id IS NOT NULL").union(new.select(matched.columns))
+    return together.selectExpr("transaction_id", "classification", "call_id IS NOT NULL AS reused", "call_id")
 
 
 def infer_with_retries(
@@ -111,15 +108,14 @@ def infer_with_retries(
 ) -> DataFrame:
     """Label each distinct transaction through an unreliable model; a failed request spoils only its own row.
 
-    The ``model`` sets the number of tries and of concurrent calls. Replies are stored in ``replies_v1`` and requests
-    that failed for good in ``failed_requests``; running the job again sends only those.
+    The ``model`` sets the number of tries and of concurrent calls. Requests that failed for good are stored in
+    ``failed_requests_v1``; running the job again sends only those.
     """
-    outputs = Outputs(spark, output_dir)
-    replies = outputs.table("replies_v1")
     transactions = read_input(spark, data_dir, "card_transactions").select(*TRANSACTION_RECORD)
-    answer_missing(transactions.distinct(), transactions, MODEL_ONLY.prompt(), model, replies)
-    failed = outputs.store("failed_requests", unanswered_requests(replies))
-    return failed.unionByName(answered_requests(replies)).selectExpr(
+    replies = Replies(Outputs(spark, output_dir), "v1", model)
+    replied = replies.answer(transactions.distinct(), transactions)
+    replies.record_failures(replied)
+    return replied.selectExpr(
         "transaction_id",
         "classification",
         "attempts",
@@ -135,8 +131,7 @@ def classify_with_hosted_model(
     """Label each distinct transaction in all three versions with a hosted model, within its rate limits.
 
     The model is ``model`` or the one in the ``spark.cardsift.model.*`` settings. With neither, stand-ins answer, and
-    the column ``model`` says so. The versions run one after another, so each may use the whole quota. Replies are
-    committed as the run goes, apart for each model, and a rerun sends only what is still unanswered.
+    the column ``model`` says so.
     """
     hosted = model or configured_model(spark)
     if hosted is None:
@@ -144,15 +139,13 @@ def classify_with_hosted_model(
     outputs = Outputs(spark, output_dir)
     profiled = _distinct_with_profiles(spark, data_dir)
 
-    answered = []
-    for version, template in TEMPLATES.items():
-        service = hosted or stand_ins.FOR_VERSION[version]
-        replies = outputs.table(f"{quote(service.name, safe='')}/replies_{version}")
-        rows = profiled.where("has_profile") if template.needs_profile else profiled
-        answer_missing(rows, profiled, template.prompt(), service, replies)
-        origin = {"model_version": F.lit(version), "model": F.lit(service.name)}
-        answered.append(final_replies(replies).withColumns(origin))
-    return reduce(DataFrame.unionByName, answered).select(
+    def classify(version: str, service: ModelService) -> DataFrame:
+        replies = Replies(outputs, version, service)
+        replied = replies.answer(TEMPLATES[version].eligible(profiled))
+        replies.record_failures(replied)
+        return replied.withColumns({"model_version": F.lit(version), "model": F.lit(service.name)})
+
+    return reduce(DataFrame.unionByName, for_each_version(spark, hosted, classify).values()).select(
         "transaction_id", "model_version", "model", "classification", *TOKEN_COLUMNS, "attempts", "error"
     )
 
@@ -175,13 +168,24 @@ def render_prompts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def forecast_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the calls and tokens that labelling every distinct transaction would take per version, before paying."""
-    profiled = _distinct_with_profiles(spark, data_dir)
-    prompts = (classification.version_prompts(profiled, version) for version in TEMPLATES)
-    return token_budget(reduce(DataFrame.unionByName, prompts))
+    return token_budget(distinct_with_profiles(*read_inputs(spark, data_dir, "card_transactions", "customer_profiles")))
+
+
+def _classify(
+    outputs: Outputs, version: str, model: ModelService, rows: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
+    replies = Replies(outputs, version, model)
+    replied = replies.answer(rows, source)
+    answered, failed = (
+        classification.as_predictions(replied.where(f"error IS {which}"), version) for which in ("NULL", "NOT NULL")
+    )
+    stored, failures = run_together(
+        outputs.spark,
+        partial(outputs.store, f"predictions_{version}", answered, "csv"),
+        partial(replies.record_failures, replied),
+    )
+    return stored.union(failed) if failures else stored
 
 
 def _distinct_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What all three versions start from, computed once."""
-    transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
-    once = transactions.select(*TRANSACTION_RECORD).distinct()
-    return materialized(attach_profiles(once, profiles, traffic=transactions))
+    return materialized(distinct_with_profiles(*read_inputs(spark, data_dir, "card_transactions", "customer_profiles")))

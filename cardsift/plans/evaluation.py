@@ -17,11 +17,8 @@ def evaluate_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     outputs = Outputs(spark, output_dir)
     truth, predictions = _truth_and_predictions(spark, data_dir)
-    outcomes = evaluation.with_outcomes(truth, predictions).select(
-        "model_version", "transaction_id", "truth", "prediction", "score", "outcome"
-    )
     table = outputs.table("outcomes", "csv", partition_by=["model_version"])
-    table.replace(outcomes)
+    table.replace(evaluation.outcome_rows(truth, predictions))
     # Spark files an empty partition value as null.
     stored = table.read().fillna({"model_version": ""})
     every_version = stored.unionByName(predictions.select("model_version"), allowMissingColumns=True)
@@ -43,7 +40,7 @@ def compare_versions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def publish_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the comparison as CSV files with ``export/manifest.json``, for a dashboard tool to load.
+    """Export the comparison as CSV files with ``export/_manifest.json``, for a dashboard tool to load.
 
     Returns the rows as that tool will see them, read back through the manifest.
     """

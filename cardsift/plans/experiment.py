@@ -1,29 +1,23 @@
 """The whole experiment from one entry point: does a model label better with rules, or with a customer profile?"""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.labels import OUTCOMES, is_positive, outcome_counts
-from cardsift.inference import stand_ins
+from cardsift.functions.labels import is_positive, outcome, outcome_counts
+from cardsift.inference.runs import for_each_version, stored_predictions
 from cardsift.inference.service import ModelService
-from cardsift.operators import classification, evaluation
-from cardsift.operators.profiles import attach_profiles
+from cardsift.operators.evaluation import VERSIONS, cells_of
+from cardsift.operators.profiles import attach_profiles, distinct_with_profiles
 from cardsift.operators.rows import with_placeholders
 from cardsift.operators.scoring import baseline_labels, with_both_scores
 from cardsift.session import run_together
-from cardsift.sources.exports import write_manifest
 from cardsift.sources.inputs import read_checked, read_inputs
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import PROFILE_FIELDS, TRANSACTION_RECORD
 
-_CLASSIFIERS = {
-    "v1": classification.classify_model_only,
-    "v2": classification.classify_with_rules,
-    "v3": classification.classify_with_profiles,
-}
 # What each version brings to its outcome table and to the comparison, besides its label.
 _OUTCOME_EXTRAS = {"v1": [], "v2": ["risk_score"], "v3": ["behavioral_score"]}
 _COMPARISON_EXTRAS = {"v1": [], "v2": [], "v3": ["behavioral_score", "risk_factors"]}
@@ -35,11 +29,13 @@ def run_experiment(
     """Label the distinct transactions by the rules, classify them three ways, evaluate, compare and publish.
 
     Stores ``inputs``, ``truth``, ``predictions_<version>``, ``outcomes_<version>``, ``confusion_matrices`` and the CSV
-    table ``comparison`` with its manifest. Run again with the same ``output_dir``, it skips every finished table and
-    goes on with the inputs as it first read them. Without a ``model``, stand-ins answer.
+    table ``comparison``. Run again with the same ``output_dir``, it goes on with the inputs as it first read them,
+    sends only unanswered requests, and skips every table whose predictions have not changed. Without a ``model``,
+    stand-ins answer.
 
-    Returns each version's outcome counts and the transactions that it left ``unclassified``. Version 2 is shown the
-    very score that defines this truth, so its perfect result is a check on the plumbing and no sign of quality.
+    Returns each version's outcome counts and the transactions that it left ``unclassified``. A failed request is one of
+    those and has no outcome anywhere; ``failed_requests_<version>`` lists them, ``calls_<version>.json`` counts them.
+    Version 2 is shown the very score that defines this truth, so its perfect result only checks the plumbing.
     """
     outputs = Outputs(spark, output_dir)
     transactions, profiles = run_together(
@@ -47,31 +43,28 @@ def run_experiment(
         lambda: read_checked(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
         lambda: read_checked(spark, data_dir, "customer_profiles", ["customer_id", *PROFILE_FIELDS]),
     )
+    inputs = outputs.table("inputs").create_once(lambda: distinct_with_profiles(transactions, profiles))
 
-    def stage(name: str, make_rows: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        return outputs.table(name).create_once(partial(make_rows, *arguments))
-
-    # One version at a time, so that each may use the model's whole quota. The truth is no part of their input.
-    def classify_all() -> dict[str, DataFrame]:
-        return {
-            version: stage(f"predictions_{version}", classify, inputs, model or stand_ins.FOR_VERSION[version])
-            for version, classify in _CLASSIFIERS.items()
-        }
+    # The truth is no part of what the versions are given.
+    truth, predictions = run_together(
+        spark,
+        lambda: outputs.table("truth").create_once(lambda: baseline_labels(inputs)),
+        lambda: for_each_version(spark, model, partial(stored_predictions, outputs, inputs)),
+    )
 
-    once = transactions.select(*TRANSACTION_RECORD).distinct()
-    inputs = stage("inputs", attach_profiles, once, profiles, transactions)
-    truth, predictions = run_together(spark, partial(stage, "truth", baseline_labels, inputs), classify_all)
+    def stage(name: str, make_rows: Callable[[], DataFrame], file_format: str = "parquet") -> DataFrame:
+        revisions = [table.revision for table in predictions.values()]
+        return outputs.table(name, file_format).create_once(make_rows, prediction_revisions=revisions)
 
-    comparison = outputs.table("comparison", "csv")
-    all_labels = _stacked(predictions, "classification")
-    *outcomes, _, _ = run_together(
+    joined = stage("truth_and_predictions", partial(_joined, outputs, truth))
+    run_together(
         spark,
-        *(partial(stage, f"outcomes_{name}", _outcomes, truth, name, rows) for name, rows in predictions.items()),
-        partial(stage, "confusion_matrices", evaluation.confusion_cells, truth, all_labels),
-        partial(comparison.create_once, partial(_comparison, truth, predictions)),
+        *(partial(stage, f"outcomes_{version}", partial(_outcomes, joined, version)) for version in VERSIONS),
+        partial(stage, "confusion_matrices", lambda: cells_of(_totals(joined, "not_legit"))),
+        partial(stage, "comparison", partial(_comparison, joined), "csv"),
     )
-    write_manifest(comparison)
-    return _totals(truth, dict(zip(predictions, outcomes, strict=True)))
+    outputs.table("comparison").write_manifest()
+    return _totals(joined, "flagged")
 
 
 def profile_rules_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,28 +82,51 @@ def profile_rules_against_baseline(spark: SparkSession, data_dir: str) -> DataFr
     return decisions.distinct().agg(*outcome_counts(), F.expr("count_if(predicted IS NULL) AS unclassified"))
 
 
-def _outcomes(truth: DataFrame, version: str, predictions: DataFrame) -> DataFrame:
-    judged = evaluation.with_outcomes(truth, predictions)
-    return judged.select("transaction_id", "truth", "prediction", *_OUTCOME_EXTRAS[version], "outcome")
-
+def _joined(outputs: Outputs, truth: DataFrame) -> DataFrame:
+    """The only join of the evaluation. ``<version>_answered`` is false for a failed request, and null if none was made.
 
-def _comparison(truth: DataFrame, predictions: dict[str, DataFrame]) -> DataFrame:
-    narrowed = {
-        version: rows.select("transaction_id", "classification", *_COMPARISON_EXTRAS[version])
-        for version, rows in predictions.items()
-    }
-    return evaluation.side_by_side(truth, narrowed)
+    All these tables have one row per transaction, so there are no hot keys to look for.
+    """
+    for version in VERSIONS:
+        predictions = outputs.table(f"predictions_{version}")
+        extras = dict.fromkeys(_OUTCOME_EXTRAS[version] + _COMPARISON_EXTRAS[version])
+        requests = predictions.read().selectExpr(
+            "transaction_id", f"true AS {version}_answered", f"classification AS {version}_label", *extras
+        )
+        if predictions.notes["failed_requests"]:
+            failed = outputs.table(f"failed_requests_{version}").read()
+            unanswered = failed.selectExpr("transaction_id", f"false AS {version}_answered")
+            requests = requests.unionByName(unanswered, allowMissingColumns=True)
+        truth = truth.join(requests, "transaction_id", "left")
+    return truth
+
+
+def _outcomes(joined: DataFrame, version: str) -> DataFrame:
+    return joined.where(f"{version}_answered").select(
+        "transaction_id",
+        F.col("true_label").alias("truth"),
+        F.col(f"{version}_label").alias("prediction"),
+        *_OUTCOME_EXTRAS[version],
+        outcome("true_label", f"{version}_label").alias("outcome"),
+    )
 
 
-def _stacked(by_version: dict[str, DataFrame], *columns: str) -> DataFrame:
-    tagged = [
-        rows.select(F.lit(version).alias("model_version"), "transaction_id", *columns)
-        for version, rows in by_version.items()
-    ]
-    return reduce(DataFrame.unionByName, tagged)
+def _comparison(joined: DataFrame) -> DataFrame:
+    columns = []
+    for version in VERSIONS:
+        judged = F.when(F.expr(f"{version}_answered IS NOT false"), outcome("true_label", f"{version}_label"))
+        columns += [f"{version}_label", judged.alias(f"{version}_outcome")]
+    extras = (name for version in VERSIONS for name in _COMPARISON_EXTRAS[version])
+    return joined.select("transaction_id", "true_label", *columns, *extras)
 
 
-def _totals(truth: DataFrame, outcomes: dict[str, DataFrame]) -> DataFrame:
-    answered = _stacked(outcomes, "prediction", "outcome").where("prediction IS NOT NULL")
-    counts = evaluation.outcome_totals(with_placeholders(answered, model_version=list(outcomes)))
-    return counts.withColumn("unclassified", truth.selectExpr("count(1)").scalar() - F.expr(" + ".join(OUTCOMES)))
+def _totals(joined: DataFrame, policy: str) -> DataFrame:
+    cases = ", ".join(f"'{version}', {version}_label, {version}_answered" for version in VERSIONS)
+    stacked = joined.selectExpr("true_label", f"stack({len(VERSIONS)}, {cases}) AS (model_version, label, answered)")
+    decisions = stacked.select(
+        "model_version",
+        is_positive("true_label", policy).alias("actual"),
+        F.when(F.col("answered"), is_positive("label", policy)).alias("predicted"),
+    )
+    by_version = with_placeholders(decisions, model_version=VERSIONS).groupBy("model_version")
+    return by_version.agg(*outcome_counts(), F.expr("count(actual) - count(predicted) AS unclassified"))

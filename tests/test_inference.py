@@ -5,6 +5,7 @@ The replies, the gateway address and the token in these tests are made up.
 
 import io
 import json
+import time
 import urllib.error
 from collections import Counter
 from datetime import datetime
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from cardsift.inference import stand_ins
 from cardsift.inference.calls import infer
 from cardsift.inference.hosted import HttpClient, configured_model
+from cardsift.inference.replies import Replies
 from cardsift.inference.service import CallError, ModelService, Request, read_reply
 from cardsift.operators.classification import read_replies
 from cardsift.plans import classification
 from cardsift.sources.outputs import Outputs
+from cardsift.streaming.transactions import stream_classify_transactions
 from tests.awkward import RESPONSES, reply
 from tests.expected import SQL_OF_JOB
 from tests.support import CallLog, assert_matches_sql, payment, rows_of, settings, stop_before_commit, write_tables
@@ -42,6 +45,9 @@ def test_replies_are_cleaned_in_order_and_totals_are_never_added_up(spark):
         reply("\u3000legit\u0085", usage={"inputTokens": 7, "outputTokens": 3}): ("LEGIT", 0),
         reply(5): (None, 137),
         reply("FRAUD") + "}": (None, 0),
+        '{"id": 1, "id": 2, ' + reply("FRAUD")[1:]: ("FRAUD", 137),
+        reply("FRAUD")[:-1] + ', "usage": {"totalTokens": 9}}': ("FRAUD", 9),
+        '{"id": 1, "id": 2, ' + reply("FRAUD")[1:-1]: (None, 0),
     }
     parsed = read_replies(spark.createDataFrame([(response,) for response in cases], "response string")).collect()
     assert {row.response: (row.classification, row.total_tokens) for row in parsed} == cases
@@ -82,7 +88,7 @@ def test_the_label_comes_from_the_reply_and_reading_it_again_costs_nothing(spark
     model = log.watch(ModelService(lambda: lambda request: overruling))
     result = classification.classify_with_rules(spark, folder, model=model)
     assert rows_of(result) == rows_of(result) == [(1, 0, "FRAUD", "", 130, 5, 137)] * 2
-    assert log.times_sent() == {1: 2}
+    assert log.times_sent() == {1: 1}
 
 
 def test_transactions_without_a_profile_are_set_aside_or_refused(spark, tmp_path):
@@ -105,14 +111,14 @@ def test_resuming_repeats_at_most_the_portion_that_was_stopped(spark, awkward_di
     resume = partial(classification.resume_classification, spark, awkward_dir, f"{tmp_path}/output", model=model)
     with stop_before_commit("replies_v2", 3):
         resume()
-    committed = Outputs(spark, f"{tmp_path}/output").table("replies_v2").read().collect()
+    committed = Replies(Outputs(spark, f"{tmp_path}/output"), "v2", model).table.read().collect()
     result = resume()
 
     assert_matches_sql(result, SQL_OF_JOB[classification.resume_classification], awkward_dir)
     sent = log.times_sent()
     assert set(sent) == {row.transaction_id for row in result.where("NOT reused").collect()}
     assert committed and all(sent[row.transaction_id] == 1 for row in committed)
-    assert 0 < Counter(sent.values())[2] < len(sent) / 3
+    assert 0 < Counter(sent.values())[2] <= model.requests_per_commit
     assert rows_of(resume()) == rows_of(result) and log.times_sent() == sent
 
 
@@ -121,7 +127,7 @@ def test_a_rerun_sends_only_the_requests_that_failed(spark, tmp_path):
     folder = write_tables(tmp_path, card_transactions=[payment(number) for number in (-100, -99, 2, 10, 11, 11)])
     classification.infer_with_retries(spark, folder, folder, model=log.watch(stand_ins.FLAKY)).collect()
     assert log.times_sent() == {-100: 3, -99: 3, 2: 2, 10: 1, 11: 1}
-    assert [row.transaction_id for row in Outputs(spark, folder).table("failed_requests").read().collect()] == [-100]
+    assert rows_of(Outputs(spark, folder).table("failed_requests_v1").read().select("transaction_id")) == [(-100,)]
 
     for model, failed in ((stand_ins.FLAKY, 1), (stand_ins.BY_TIER, 0)):
         result = classification.infer_with_retries(spark, folder, folder, model=log.watch(model)).collect()
@@ -196,3 +202,72 @@ def test_without_a_hosted_model_every_row_says_that_a_stand_in_answered(spark, a
     budget = classification.forecast_token_budget(spark, awkward_dir).toPandas().set_index("model_version")
     assert set(answers.model) == {"stand-in"} and not answers.duplicated(["transaction_id", "model_version"]).any()
     assert answers.groupby("model_version").input_tokens.sum().to_dict() == budget.input_tokens.to_dict()
+
+
+def test_failed_calls_are_reported_and_never_stored_as_predictions(spark, tmp_path):
+    log, outputs = CallLog(tmp_path), Outputs(spark, f"{tmp_path}/output")
+    folder = write_tables(tmp_path, card_transactions=[payment(number) for number in [*range(30), 10, 11]])
+
+    def fail_every_tenth(request):
+        if request.request_id % 10 == 0:
+            raise CallError("refused", retryable=False)
+        return LEGIT
+
+    failing = ModelService(lambda: fail_every_tenth)
+    first = classification.classify_model_only(spark, folder, outputs.folder, model=failing)
+    assert Counter(row.classification for row in first.collect()) == {"LEGIT": 28, None: 4}
+    assert outputs.table("predictions_v1").read().count() == 28 and outputs.load("calls_v1")["failed_requests"] == 3
+
+    healthy = log.watch(ModelService(lambda: lambda request: LEGIT))
+    second = classification.classify_model_only(spark, folder, outputs.folder, model=healthy)
+    assert [row.classification for row in second.collect()] == ["LEGIT"] * 32
+    assert log.times_sent() == {0: 1, 10: 1, 20: 1} and outputs.table("failed_requests_v1").read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [classification.resume_classification, classification.infer_with_retries, stream_classify_transactions]
+)
+def test_a_rehearsal_never_answers_for_a_real_model(spark, tmp_path, job):
+    folder = write_tables(tmp_path, card_transactions=[payment(11), payment(12)])
+    assert [row.classification for row in job(spark, folder, folder).collect()] == ["LEGIT"] * 2
+    fraud = reply("FRAUD")
+    real = job(spark, folder, folder, model=ModelService(lambda: lambda request: fraud))
+    assert [row.classification for row in real.collect()] == ["FRAUD"] * 2
+
+
+def test_a_corrected_transaction_is_asked_about_again(spark, tmp_path):
+    log, output = CallLog(tmp_path), f"{tmp_path}/output"
+    for velocity in (1, 9):
+        transactions = [payment(1), payment(2, velocity_24h=velocity)]
+        folder = write_tables(tmp_path / str(velocity), card_transactions=transactions)
+        result = classification.classify_with_rules(spark, folder, output, model=log.watch(stand_ins.BY_SCORE))
+    assert rows_of(result.select("transaction_id", "classification")) == [(1, "LEGIT"), (2, "SUSPICIOUS")]
+    assert log.times_sent() == {1: 1, 2: 2}
+
+
+def test_a_hosted_run_waits_when_throttled_keeps_its_quota_and_pays_once(spark, tmp_path):
+    posts, throttled = tmp_path / "posts", tmp_path / "throttled"
+
+    def send(post, timeout):
+        (message,) = json.loads(post.data)["messages"]
+        with posts.open("a") as lines:
+            print(json.dumps([time.time(), message["content"][0]["text"]]), file=lines)
+        if not throttled.exists():
+            throttled.touch()
+            raise urllib.error.HTTPError(GATEWAY, 429, "slow down", {"Retry-After": "1"}, None)
+        return io.BytesIO(LEGIT.encode())
+
+    limits = {"max_concurrent_calls": 1, "requests_per_minute": 600, "backoff_seconds": 0}
+    model = ModelService(partial(HttpClient, GATEWAY, send=send), name="gateway", **limits)
+    transactions = [payment(number, customer_id=987654, amount=float(number)) for number in range(4)]
+    folder = write_tables(tmp_path, card_transactions=transactions, customer_profiles=[PROFILE])
+    first, second = (
+        classification.classify_with_hosted_model(spark, folder, folder, model=model).collect() for _ in range(2)
+    )
+
+    answered = Counter((row.model_version, row.model, row.classification) for row in first)
+    assert answered == {(version, "gateway", "LEGIT"): 4 for version in ("v1", "v2", "v3")}
+    assert sorted(first) == sorted(second) and Counter(row.attempts for row in first) == {1: 11, 2: 1}
+    times, prompts = zip(*map(json.loads, posts.read_text().splitlines()), strict=True)
+    assert len(prompts) == 13 and prompts[0] == prompts[1] and times[1] - times[0] >= 1
+    assert all(later - earlier >= 0.2 for earlier, later in zip(times, times[3:]))
