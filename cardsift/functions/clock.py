@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def moment(value: object) -> Column:
@@ -26,11 +28,6 @@ def month_start(time: str) -> Column:
     return F.expr(f"trunc(to_date({time}), 'month')")
 
 
-def epoch_seconds(time: str) -> Column:
-    """Whole seconds since 1970."""
-    return F.expr(f"CAST({time} - {EPOCH} AS BIGINT)")
-
-
 def epoch_micros(time: str) -> Column:
     """Microseconds since 1970."""
     return F.expr(f"CAST(CAST({time} - {EPOCH} AS DECIMAL(18, 6)) * {MICROS_PER_SECOND} AS BIGINT)")
@@ -39,8 +36,3 @@ def epoch_micros(time: str) -> Column:
 def period_number(time: str, seconds: int) -> Column:
     """Which of the consecutive periods of that many seconds the time lies in."""
     return F.expr(f"CAST({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT) DIV {seconds}")
-
-
-def as_instant(time: str) -> Column:
-    """The same moment as a zoned timestamp, which watermarks require."""
-    return F.timestamp_micros(epoch_micros(time))

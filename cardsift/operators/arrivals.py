@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import MICROS_PER_SECOND, epoch_micros
+from cardsift.functions.clock import MICROS_PER_HOUR, epoch_micros
 from cardsift.operators.features import VELOCITY_HOURS
 from cardsift.operators.rows import computed_once
 from cardsift.operators.timeline import Slices, cut_slices
 
-_SPAN_MICROS = VELOCITY_HOURS * 3_600 * MICROS_PER_SECOND
+_SPAN_MICROS = VELOCITY_HOURS * MICROS_PER_HOUR
 
 
 def velocity_parts(events: DataFrame, by_arrival: Slices) -> DataFrame:

@@ -4,27 +4,34 @@ A keyed state store would pass all events of a customer through one task, and ho
 state is therefore kept in two tables, and each batch is worked out by the operators that split hot customers.
 """
 
-from datetime import datetime, timedelta
+import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import moment
+from cardsift.functions.clock import MICROS_PER_HOUR, epoch_micros
 from cardsift.operators.arrivals import velocity_parts
 from cardsift.operators.features import VELOCITY_HOURS, device_change_columns, last_known_device
 from cardsift.operators.rows import latest
+from cardsift.operators.skew import lookup
 from cardsift.operators.timeline import cut_slices, with_running
 from cardsift.session import run_together
-from cardsift.sources.inputs import stream_input
+from cardsift.sources.inputs import read_feed, stream_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.scratch import materialized
-from cardsift.streaming.runner import CATCH_UP, Pace, is_stored, run_stream, store_batch
+from cardsift.streaming.memory import RecentRows
+from cardsift.streaming.runner import CATCH_UP, Pace, run_stream, store_batch
+
+log = logging.getLogger(__name__)
 
 LATE_AFTER_HOURS = 24
 
 # An event older than this, measured from the latest arrival, cannot count toward any event that is still to come.
-_HORIZON = timedelta(hours=LATE_AFTER_HOURS + VELOCITY_HOURS)
+_HORIZON_MICROS = (LATE_AFTER_HOURS + VELOCITY_HOURS) * MICROS_PER_HOUR
+_SET_ASIDE_FOR = f"""CASE WHEN customer_id IS NULL THEN 'no_customer'
+                          WHEN received_at > ts + INTERVAL {LATE_AFTER_HOURS} HOURS THEN 'late' END"""
 _EVENT = ["customer_id", "auth_id", "received_at", "ts"]
 _SIGHTING = ["customer_id", "auth_id", "received_at", "device_id"]
 
@@ -34,11 +41,12 @@ def stream_live_features(
 ) -> DataFrame:
     """Append each authorization's velocity and device change to ``live_features``, from what had arrived by then.
 
-    Files must come in order of ``received_at``. Events without a customer or over a day late go to
-    ``set_aside_events`` and affect nothing. So does an event that comes after its neighbours have been forgotten.
+    Events without a customer or over a day late go to ``set_aside_events`` and affect nothing. The order of arrival is
+    that of ``received_at``. If a file comes after files with later arrivals, the rows of its customers are worked out
+    again from the whole feed, which is slow but leaves the result as if the files had come in order.
     """
     outputs = Outputs(spark, output_dir)
-    tables = _LiveTables(outputs)
+    tables = _LiveTables(outputs, partial(read_feed, spark, data_dir, "auth_events"))
     stream = stream_input(spark, data_dir, "auth_events", pace.files_per_batch)
     run_stream(stream, outputs.path("_checkpoints/live_features"), tables.add_batch, pace)
     return tables.features.read()
@@ -46,13 +54,13 @@ def stream_live_features(
 
 def features_on_arrival(arrivals: DataFrame, recent: DataFrame | None, devices: DataFrame | None) -> DataFrame:
     """The features of new, distinct events, given the ``recent`` events and each customer's last known device."""
-    new = arrivals.withColumn("is_new", F.lit(True))
+    new, customers = arrivals.withColumn("is_new", F.lit(True)), arrivals.select("customer_id").distinct()
 
     def with_known(columns: list[str], known: DataFrame | None) -> DataFrame:
         rows = new.select(*columns, "is_new")
         if known is None:
             return rows
-        return rows.unionByName(known.join(arrivals, "customer_id", "left_semi").withColumn("is_new", F.lit(False)))
+        return rows.unionByName(_of_customers(customers, known, True).withColumn("is_new", F.lit(False)))
 
     events, sightings = with_known(_EVENT, recent), with_known(_SIGHTING, devices)
     slices = cut_slices(events, "received_at")
@@ -69,43 +77,61 @@ def features_on_arrival(arrivals: DataFrame, recent: DataFrame | None, devices:
 class _LiveTables:
     """The job's results and its state."""
 
-    def __init__(self, outputs: Outputs):
-        self.features = outputs.table("live_features")
+    def __init__(self, outputs: Outputs, read_whole_feed: Callable[[], DataFrame]):
+        self.features = outputs.keyed_table("live_features", "auth_id")
         self.set_aside = outputs.keyed_table("set_aside_events", "auth_id")
-        self.recent = outputs.table("recent_events")
-        self.devices = outputs.keyed_table("last_devices", "customer_id")
+        self.recent = RecentRows(outputs.table("recent_events", bucket_by="customer_id"), _HORIZON_MICROS)
+        self.devices = outputs.keyed_table("last_devices", "customer_id", bucket_by="customer_id")
+        self._read_whole_feed = read_whole_feed
 
     def add_batch(self, delivered: DataFrame, batch: int) -> None:
         """Features are committed before any state and the recent events last, so a replay sees the same new events."""
-        reason = (
-            F.when(F.isnull("customer_id"), "no_customer")
-            .when(F.expr(f"received_at > ts + INTERVAL {LATE_AFTER_HOURS} HOURS"), "late")
-            .when(F.col("ts") < moment(self._forgotten_before()), "out_of_order")
-        )
-        judged = delivered.withColumn("reason", reason)
-        arrivals = judged.where("reason IS NULL").select(*_EVENT, "device_id").distinct()
-        recent, devices = (table.read() if table.exists else None for table in (self.recent, self.devices))
-        arrivals = materialized(arrivals if recent is None else arrivals.join(recent, "auth_id", "left_anti"))
-
+        arrivals, recent, devices = _counted(delivered).distinct(), None, None
+        if self.recent.table.exists:
+            recent, devices = self.recent.table.read(near=delivered).drop("micros"), self.devices.read(near=delivered)
+            arrivals = arrivals.join(recent, "auth_id", "left_anti")
+        arrivals = materialized(arrivals)
+
+        first, last = arrivals.select(F.min(_arrival()), F.max(_arrival())).first()
+        earlier = self.recent.table.notes.get("reached")
+        reached = max(filter(None, (earlier, last)), default=None)
+        if first and earlier and first <= earlier:
+            log.warning("Events came out of order: their customers are worked out again from the whole feed")
+            passed_over = arrivals.where(_arrival() <= _place(earlier)).select("customer_id").distinct()
+            redone = partial(_of_customers, materialized(passed_over))
+            history = redone(_counted(self._read_whole_feed()).where(_arrival() <= _place(reached)), True).distinct()
+            arrivals = materialized(redone(arrivals, False).unionByName(history))
+            recent, devices = redone(recent, False), redone(devices, False)
+            unremembered = arrivals.join(self.recent.table.read(near=delivered), "auth_id", "left_anti")
+        else:
+            unremembered = arrivals
+
+        set_aside = delivered.withColumn("reason", F.expr(_SET_ASIDE_FOR)).where("reason IS NOT NULL").distinct()
         run_together(
             delivered.sparkSession,
             lambda: store_batch(self.features, features_on_arrival(arrivals, recent, devices), batch),
-            partial(store_batch, self.set_aside, judged.where("reason IS NOT NULL").distinct(), batch),
+            partial(store_batch, self.set_aside, set_aside, batch),
         )
         sightings = arrivals.where("device_id != ''").select(_SIGHTING)
         store_batch(self.devices, latest(sightings, ["customer_id"], "received_at", "auth_id"), batch)
-        if not is_stored(self.recent, batch):
-            self._remember(arrivals.select(_EVENT), batch)
-
-    def _forgotten_before(self) -> datetime:
-        return datetime.fromisoformat(self.recent.notes.get("forgotten_before", str(datetime.min)))
-
-    def _remember(self, arrivals: DataFrame, batch: int) -> None:
-        """Append the events; whenever the horizon has moved on by its own length, rewrite them without the old ones."""
-        (last_arrival,) = arrivals.selectExpr("max(received_at)").first()
-        if last_arrival is None or last_arrival - self._forgotten_before() < 2 * _HORIZON:
-            store_batch(self.recent, arrivals, batch)
-            return
-        horizon = last_arrival - _HORIZON
-        known = arrivals.unionByName(self.recent.read()) if self.recent.exists else arrivals
-        self.recent.replace(known.where(F.col("ts") >= moment(horizon)), batch=batch, forgotten_before=str(horizon))
+        events = unremembered.select(*_EVENT, epoch_micros("ts").alias("micros"))
+        self.recent.add(events, batch, reached and reached[0] - _HORIZON_MICROS, reached=reached)
+
+
+def _counted(events: DataFrame) -> DataFrame:
+    return events.where(f"{_SET_ASIDE_FOR} IS NULL").select(*_EVENT, "device_id")
+
+
+def _arrival() -> Column:
+    """An event's place in the order of arrival."""
+    return F.array(epoch_micros("received_at"), "auth_id")
+
+
+def _place(arrival: list[int]) -> Column:
+    return F.lit(arrival).cast("array<bigint>")
+
+
+def _of_customers(customers: DataFrame, rows: DataFrame, listed: bool) -> DataFrame:
+    """The rows whose customer is, or is not, among the distinct ``customers``."""
+    marked = lookup(rows, customers.withColumn("listed", F.lit(True)), ["customer_id"], "auth_id")
+    return marked.where(F.isnotnull("listed") == listed).drop("listed")

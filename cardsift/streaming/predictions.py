@@ -5,15 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import as_instant
+from cardsift.functions.clock import MICROS_PER_DAY, epoch_micros
 from cardsift.functions.labels import outcome
 from cardsift.operators.classification import read_replies
-from cardsift.sources.inputs import stream_input
+from cardsift.operators.rows import covering_ranges
+from cardsift.operators.skew import lookup
+from cardsift.session import run_together
+from cardsift.sources.inputs import read_feed, stream_input
 from cardsift.sources.outputs import Outputs
-from cardsift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream, store_batch
+from cardsift.sources.scratch import cached, materialized
+from cardsift.streaming.memory import RecentRows, SeenRows
+from cardsift.streaming.runner import CATCH_UP, Pace, add_batch_totals, run_stream, store_batch
 
 OUTAGE_MIN_FAILURES = 3
 
+_PREDICTION = ("prediction_id", "transaction_id", "model_version", "classification")
+_LABEL = ("transaction_id", "true_label")
+
 
 def stream_outcomes(
     spark: SparkSession,
@@ -22,43 +30,62 @@ def stream_outcomes(
     *,
     days_before: int = 7,
     days_after: int = 30,
-    file_disorder: str = "10 days",
-    lanes: int = 4,
+    spare_days: int = 10,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Evaluate each prediction as soon as it and its label have both arrived, and append it to ``outcomes``.
 
     A label counts if it is dated from ``days_before`` the prediction to ``days_after`` it. Rows are forgotten once the
-    slower stream has passed that range by ``file_disorder``: how far files may stray from time order. One transaction's
-    predictions are dealt over ``lanes`` tasks, each of which keeps a copy of its label; that number is fixed by the
-    first run.
+    other stream has passed that range by ``spare_days``. A row that comes later still finds its partner, in the feed
+    itself, so ``spare_days`` trades state against such rereading and never changes the result.
     """
     outputs = Outputs(spark, output_dir)
     outcomes = outputs.table("outcomes")
-    delivered = stream_input(spark, data_dir, "recorded_predictions", pace.files_per_batch).selectExpr(
-        "prediction_id", "transaction_id", "model_version", "classification AS prediction", "predicted_at"
-    )
-    predictions = (
-        first_arrivals(delivered, "prediction_id", "predicted_at", file_disorder)
-        .withColumn("lane", F.expr(f"int(pmod(xxhash64(prediction_id), {lanes}))"))
-        .drop("predicted_at")
-    )
-    labels = (
-        stream_input(spark, data_dir, "ground_truth", pace.files_per_batch)
-        .withColumn("label_time", as_instant("labeled_at"))
-        .selectExpr("transaction_id AS labeled_id", "true_label AS truth", "label_time")
-        .withWatermark("label_time", file_disorder)
-        .withColumn("label_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    before, after, spare = (days * MICROS_PER_DAY for days in (days_before, days_after, spare_days))
+    waiting, known = (
+        RecentRows(outputs.table(name, bucket_by="transaction_id"), spare)
+        for name in ("recent_predictions", "recent_labels")
     )
-    # Hours and not days, whose length would follow the session's daylight-saving changes.
-    matches = F.expr(
-        f"""transaction_id = labeled_id AND lane = label_lane
-            AND label_time >= event_time - make_interval(0, 0, 0, 0, {24 * days_before})
-            AND label_time <= event_time + make_interval(0, 0, 0, 0, {24 * days_after})"""
+
+    def judged(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+        dated = labels.withColumnRenamed("micros", "labeled")
+        paired = lookup(predictions, dated, ["transaction_id"], "prediction_id")
+        timely = paired.where(f"labeled - micros BETWEEN {-before} AND {after}")
+        return timely.withColumn("outcome", outcome("true_label", "classification")).selectExpr(
+            *_PREDICTION[:-1], "true_label AS truth", "classification AS prediction", "outcome"
+        )
+
+    def match(delivered: DataFrame, batch: int) -> None:
+        arrivals = materialized(delivered.distinct())
+        predictions = arrivals.where("prediction_id IS NOT NULL").select(*_PREDICTION, "micros")
+        labels = arrivals.where("prediction_id IS NULL").select(*_LABEL, "micros")
+        (first_predicted, last_predicted), (first_labeled, last_labeled) = (
+            rows.selectExpr("min(micros)", "max(micros)").first() for rows in (predictions, labels)
+        )
+
+        found = judged(predictions, labels)
+        if known.table.exists and first_predicted is not None:
+            feed = _labels(read_feed(spark, data_dir, "ground_truth"))
+            found = found.union(judged(predictions, known.since(first_predicted - before, predictions, feed)))
+        if waiting.table.exists and first_labeled is not None:
+            feed = _predictions(read_feed(spark, data_dir, "recorded_predictions"))
+            found = found.union(judged(waiting.since(first_labeled - after, labels, feed), labels))
+        if outcomes.exists:
+            found = materialized(found.distinct())
+            stored = outcomes.read().where(covering_ranges(found, "prediction_id"))
+            found = found.join(stored, "prediction_id", "left_anti")
+
+        store_batch(outcomes, found, batch)
+        run_together(
+            spark,
+            partial(known.add, labels, batch, None if last_predicted is None else last_predicted - before - spare),
+            partial(waiting.add, predictions, batch, None if last_labeled is None else last_labeled - after - spare),
+        )
+
+    stream = _predictions(stream_input(spark, data_dir, "recorded_predictions", pace.files_per_batch)).unionByName(
+        _labels(stream_input(spark, data_dir, "ground_truth", pace.files_per_batch)), allowMissingColumns=True
     )
-    judged = predictions.join(labels, matches).withColumn("outcome", outcome("truth", "prediction"))
-    stream = judged.select("prediction_id", "transaction_id", "model_version", "truth", "prediction", "outcome")
-    run_stream(stream, outputs.path("_checkpoints/outcomes"), partial(store_batch, outcomes), pace)
+    run_stream(stream, outputs.path("_checkpoints/outcomes"), match, pace)
     return outcomes.read()
 
 
@@ -68,24 +95,34 @@ def stream_token_rate(
     """Keep calls, failures and tokens per version over a sliding hour in ``token_rate``, to catch outages and overruns.
 
     A window starts every quarter of an hour. It marks an outage if at least three calls, and at least half of all,
-    failed. A call counts once however late it or its repeat comes, so there is no watermark and the state store keeps
-    every call id.
+    failed. A call counts once however late it or its repeat comes.
     """
     outputs = Outputs(spark, output_dir)
     rates = outputs.keyed_table("token_rate", "window_start", "model_version")
-    calls = read_replies(stream_input(spark, data_dir, "model_calls", pace.files_per_batch))
-    stream = (
-        first_arrivals(calls.select("call_id", "called_at", "model_version", "error_code", "total_tokens"), "call_id")
-        .groupBy(F.window("called_at", "60 minutes", "15 minutes"), "model_version")
-        .agg(F.expr("count(1) AS calls"), F.expr("count(error_code) AS failed"), F.expr("sum(total_tokens) AS tokens"))
-        .selectExpr(
-            "window.start AS window_start",
-            "model_version",
-            "calls",
-            "failed",
-            "tokens AS total_tokens",
-            f"failed >= {OUTAGE_MIN_FAILURES} AND 2 * failed >= calls AS outage",
-        )
-    )
-    run_stream(stream, outputs.path("_checkpoints/token_rate"), partial(store_batch, rates), pace, mode="update")
+    seen = SeenRows(outputs.table("token_rate_ids"), "call_id", "called_at")
+
+    def count(delivered: DataFrame, batch: int) -> None:
+        calls = seen.new_in(delivered)
+        with cached(calls):
+            in_windows = calls.withColumn("window", F.window("called_at", "60 minutes", "15 minutes")).selectExpr(
+                "window.start AS window_start",
+                "model_version",
+                "1L AS calls",
+                "bigint(error_code IS NOT NULL) AS failed",
+                "total_tokens",
+            )
+            add_batch_totals(rates, in_windows, batch, outage=f"failed >= greatest({OUTAGE_MIN_FAILURES}, calls / 2)")
+            seen.add(calls, batch)
+
+    replies = read_replies(stream_input(spark, data_dir, "model_calls", pace.files_per_batch))
+    stream = replies.select("call_id", "called_at", "model_version", "error_code", "total_tokens")
+    run_stream(stream, outputs.path("_checkpoints/token_rate"), count, pace)
     return rates.read()
+
+
+def _predictions(recorded: DataFrame) -> DataFrame:
+    return recorded.select(*_PREDICTION, epoch_micros("predicted_at").alias("micros"))
+
+
+def _labels(truth: DataFrame) -> DataFrame:
+    return truth.select(*_LABEL, epoch_micros("labeled_at").alias("micros"))

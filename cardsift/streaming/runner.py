@@ -1,30 +1,13 @@
 """Running a stream into stored tables, with each batch taking effect exactly once."""
 
-import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsift.functions.clock import as_instant
 from cardsift.sources.tables import KeyedTable, Table
 
-log = logging.getLogger(__name__)
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-# Applied unless the session chooses a state store. RocksDB keeps state that outgrows memory on disk. No job here waits
-# for the watermark to emit a row, so a batch without data would only evict state, which the next one does anyway.
-_STREAM_DEFAULTS = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,40 +26,14 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def first_arrivals(stream: DataFrame, row_id: str, ordered_by: str | None = None, disorder: str = "") -> DataFrame:
-    """The stream without repeats of ``row_id``.
-
-    If its files come ``ordered_by`` a time, give or take ``disorder``, that time becomes the watermarked column
-    ``event_time`` and ids are forgotten behind it. Otherwise every id is kept.
-    """
-
-    # Streaming deduplication shuffles every row, so masses of copies are thinned out where they are read.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[row_id].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if ordered_by is None:
-        return thinned.dropDuplicates([row_id])
-    timed = thinned.withColumn("event_time", as_instant(ordered_by)).withWatermark("event_time", disorder)
-    return timed.dropDuplicates([row_id, "event_time"])
-
-
-def run_stream(
-    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Hand each batch and its number to ``on_batch``. After a stop, the unfinished batch is handed over again."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
-        query = writer.foreachBatch(on_batch).start()
+    query = stream.writeStream.trigger(**trigger).foreachBatch(on_batch).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if behind := sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators):
-        log.warning("%d rows lay behind the watermark and were taken for repeats; are the files in order?", behind)
 
 
 def is_stored(table: Table, batch: int) -> bool:
@@ -84,30 +41,22 @@ def is_stored(table: Table, batch: int) -> bool:
     return table.notes.get("batch", -1) >= batch
 
 
-def store_batch(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append the rows, or upsert them into a keyed table. The batch number is committed with them."""
+def store_batch(table: Table, rows: DataFrame, batch: int, **notes: object) -> None:
+    """Append the rows, or upsert them into a keyed table, unless that was done. The number is committed with them."""
     if is_stored(table, batch):
-        # Stateful operators only restore their state for a replayed batch if its rows are consumed.
-        rows.write.format("noop").mode("append").save()
-    elif isinstance(table, KeyedTable):
-        table.upsert(rows, batch=batch)
+        return
+    if isinstance(table, KeyedTable):
+        table.upsert(rows, batch=batch, **notes)
     else:
-        table.append(rows, batch=batch)
+        table.append(rows, batch=batch, **notes)
         table.merge_appends()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right after."""
-    defaults = {} if spark.conf.get(_STATE_STORE, None) else _STREAM_DEFAULTS
-    if spark.sparkContext.master.startswith("local"):
-        # Each shuffle partition opens its own state stores, and Spark's default of 200 overwhelms one machine.
-        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def add_batch_totals(table: KeyedTable, rows: DataFrame, batch: int, **derived: str) -> None:
+    """Add the rows' measures to the stored totals of their keys; ``derived`` columns are SQL on the new totals."""
+    measures = [F.sum(name).alias(name) for name in rows.columns if name not in table.key]
+    totals = rows.groupBy(table.key).agg(*measures)
+    if table.exists:
+        stored = table.read().drop(*derived).join(totals, table.key, "left_semi")
+        totals = totals.unionByName(stored).groupBy(table.key).agg(*measures)
+    store_batch(table, totals.selectExpr("*", *(f"{sql} AS {name}" for name, sql in derived.items())), batch)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import hour_start
-from cardsift.functions.money import cents
-from cardsift.functions.prompts import WITH_RULES
+from cardsift.functions.money import cents, whole_cents
 from cardsift.inference import stand_ins
-from cardsift.inference.calls import answer_missing, final_replies
+from cardsift.inference.replies import Replies
 from cardsift.inference.service import ModelService
 from cardsift.operators.profiles import (
     HISTORY_COLUMNS,
     add_tallies,
     attach_profiles,
+    current_profiles,
     profiles_from_tallies,
     tally_habits,
 )
@@ -22,9 +22,9 @@ from cardsift.operators.scoring import with_both_scores, with_risk_score
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, stream_input
 from cardsift.sources.outputs import Outputs
-from cardsift.sources.schemas import TRANSACTION_RECORD
 from cardsift.sources.scratch import cached
-from cardsift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream, store_batch
+from cardsift.streaming.memory import SeenRows
+from cardsift.streaming.runner import CATCH_UP, Pace, add_batch_totals, run_stream, store_batch
 
 
 def stream_score_transactions(
@@ -32,16 +32,22 @@ def stream_score_transactions(
 ) -> DataFrame:
     """Score arriving transactions with both rule sets, against the stored profiles.
 
-    Every input row is appended to ``scored_transactions`` exactly once, repeats and late rows included.
+    Every input row is appended to ``scored_transactions`` exactly once, repeats and late rows included. A run of
+    several batches stores the current profiles once, in buckets, and each batch reads those of its own customers.
     """
     outputs = Outputs(spark, output_dir)
     scored = outputs.table("scored_transactions")
     profiles = read_input(spark, data_dir, "customer_profiles")
     columns = ["transaction_id", "customer_id", "risk_score", "operational_band", "behavioral_score", "behavioral_band"]
 
+    indexed = outputs.table("indexed_profiles", bucket_by="customer_id")
+    if in_batches := pace != CATCH_UP:
+        indexed.replace(current_profiles(profiles).drop("profile_id"))
+
     # Joining batch by batch, and not in the stream's own plan, lets the lookup split hot customers.
     def score(arrivals: DataFrame, batch: int) -> None:
-        store_batch(scored, with_both_scores(attach_profiles(arrivals, profiles)).select(columns), batch)
+        profiled = attach_profiles(arrivals, indexed.read(near=arrivals) if in_batches else profiles)
+        store_batch(scored, with_both_scores(profiled).select(columns), batch)
 
     stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
     run_stream(stream, outputs.path("_checkpoints/scored_transactions"), score, pace)
@@ -58,20 +64,19 @@ def stream_classify_transactions(
 ) -> DataFrame:
     """Have the model label arriving transactions as version 2 does, paying once for one that is delivered again.
 
-    The table ``replies`` is the job's memory: a transaction with a reply there is never sent again, however late its
-    repeat comes. One whose request failed for good has a null label, and is sent again if it is delivered again.
+    The stored replies are the job's memory: a transaction with one is never sent again, however late its repeat comes.
+    One whose request failed for good has a null label, and is sent again if it is delivered again. Another model has
+    replies and a checkpoint of its own, and so starts from the first file.
     """
     outputs = Outputs(spark, output_dir)
-    replies = outputs.table("replies")
+    replies = Replies(outputs, "v2", model, name="streamed_replies")
 
     def classify(arrivals: DataFrame, _batch: int) -> None:
-        scored = with_risk_score(arrivals.select(*TRANSACTION_RECORD).distinct())
-        answer_missing(scored, arrivals, WITH_RULES.prompt(), model, replies, keep=["risk_score"])
-        replies.merge_appends()
+        replies.request(with_risk_score(arrivals), keep=["risk_score"])
 
     stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
-    run_stream(stream, outputs.path("_checkpoints/replies"), classify, pace)
-    return final_replies(replies).select("transaction_id", "risk_score", "classification", "output_tokens")
+    run_stream(stream, outputs.path(f"{replies.folder}/_checkpoint"), classify, pace)
+    return replies.final().select("transaction_id", "risk_score", "classification", "output_tokens")
 
 
 def stream_hourly_risk_counts(
@@ -80,40 +85,38 @@ def stream_hourly_risk_counts(
     output_dir: str | None = None,
     *,
     late_after_hours: int = 24,
-    file_disorder: str = "2 days",
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep counts and amounts per payment hour and risk band up to date in ``hourly_risk``.
 
     A transaction that arrives more than ``late_after_hours`` after it was paid goes to ``late_transactions`` instead.
-    Lateness is judged from the row itself, so it doesn't depend on how the stream is cut into batches. Repeats share
-    their ``received_at``, so ids are remembered only for ``file_disorder``: how far files may stray from that order.
+    Lateness is judged from the row itself, so nothing depends on the order of the files or on how they are batched.
     """
     outputs = Outputs(spark, output_dir)
     hours = outputs.keyed_table("hourly_risk", "hour_start", "rule_label")
     late = outputs.table("late_transactions")
+    seen = SeenRows(outputs.table("hourly_risk_ids"), "transaction_id", "received_at")
     is_late = F.expr(f"received_at > ts + INTERVAL {late_after_hours} HOURS")
 
-    def count(arrivals: DataFrame, batch: int) -> None:
+    def count(delivered: DataFrame, batch: int) -> None:
+        arrivals = seen.new_in(delivered)
         with cached(arrivals):
-            totals = (
-                with_risk_score(arrivals.where(~is_late))
-                .groupBy(hour_start("ts").alias("hour_start"), "rule_label")
-                .agg(F.expr("count(1) AS n"), F.zeroifnull(F.sum(cents())).alias("amount_cents"))
+            on_time = with_risk_score(arrivals.where(~is_late)).select(
+                hour_start("ts").alias("hour_start"),
+                "rule_label",
+                F.expr("1L AS n"),
+                F.zeroifnull(cents()).alias("amount_cents"),
             )
-            if hours.exists:
-                together = totals.unionByName(hours.read().join(totals, hours.key, "left_semi")).groupBy(hours.key)
-                totals = together.agg(F.expr("sum(n) AS n"), F.expr("sum(amount_cents) AS amount_cents"))
             run_together(
                 spark,
-                partial(store_batch, hours, totals, batch),
+                partial(add_batch_totals, hours, on_time, batch),
                 partial(store_batch, late, arrivals.where(is_late), batch),
             )
+            seen.add(arrivals, batch)
 
-    delivered = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
-    stream = first_arrivals(delivered, "transaction_id", "received_at", file_disorder).drop("event_time")
+    stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
     run_stream(stream, outputs.path("_checkpoints/hourly_risk"), count, pace)
-    return hours.read()
+    return hours.read().withColumn("amount_cents", whole_cents("amount_cents"))
 
 
 def stream_profile_memory(
@@ -121,23 +124,28 @@ def stream_profile_memory(
 ) -> DataFrame:
     """Keep each customer's profile in ``profiles`` up to date as their transactions arrive, in any order.
 
-    A batch adds to its own customers' ``habit_tallies`` and rewrites only their profiles, which always equal a full
-    rebuild. A repeat may come at any time, so the state store keeps every transaction id.
+    A batch reads the ``habit_tallies`` of its own customers' buckets, adds to them and rewrites only those customers'
+    profiles, which always equal a full rebuild.
     """
     outputs = Outputs(spark, output_dir)
-    tallies = outputs.keyed_table("habit_tallies", "customer_id", "habit", "value")
-    profiles = outputs.keyed_table("profiles", "customer_id")
-
-    def remember(arrivals: DataFrame, batch: int) -> None:
-        new = updated = tally_habits(arrivals)
-        if tallies.exists:
-            updated = add_tallies(new.unionByName(tallies.read().join(new, "customer_id", "left_semi")))
-        # The tallies go last: a stop in between must find them as they were before this batch.
-        with cached(new):
-            store_batch(profiles, profiles_from_tallies(updated), batch)
-            store_batch(tallies, updated, batch)
+    tallies = outputs.keyed_table("habit_tallies", "customer_id", "habit", "value", bucket_by="customer_id")
+    profiles = outputs.keyed_table("profiles", "customer_id", bucket_by="customer_id")
+    seen = SeenRows(outputs.table("profiled_ids"), "transaction_id", "received_at")
+
+    def remember(delivered: DataFrame, batch: int) -> None:
+        arrivals = seen.new_in(delivered)
+        with cached(arrivals):
+            updated = tally_habits(arrivals)
+            if tallies.exists:
+                stored = tallies.read(near=arrivals).join(arrivals.select("customer_id").distinct(), "customer_id")
+                updated = add_tallies(updated.unionByName(stored))
+            # The tallies follow the profiles: a stop in between must find them as they were before this batch.
+            with cached(updated):
+                store_batch(profiles, profiles_from_tallies(updated), batch)
+                store_batch(tallies, updated, batch)
+            seen.add(arrivals, batch)
 
     delivered = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
-    stream = first_arrivals(delivered.where("customer_id IS NOT NULL").select(*HISTORY_COLUMNS, "ts"), "transaction_id")
+    stream = delivered.where("customer_id IS NOT NULL").select(*HISTORY_COLUMNS, "ts", "received_at")
     run_stream(stream, outputs.path("_checkpoints/profiles"), remember, pace)
     return profiles.read()

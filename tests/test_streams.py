@@ -47,12 +47,14 @@ def deliver(folder, files, in_order=True) -> str:
     ("job", "stopped_table", "in_order"),
     [
         (stream_score_transactions, "scored_transactions", False),
-        (stream_classify_transactions, "replies", False),
-        (stream_hourly_risk_counts, "late_transactions", True),
+        (stream_classify_transactions, "streamed_replies_v2", False),
+        (stream_hourly_risk_counts, "late_transactions", False),
         (stream_profile_memory, "habit_tallies", False),
         (stream_live_features, "recent_events", True),
+        (stream_live_features, "recent_events", False),
         (stream_outcomes, "outcomes", True),
-        (stream_token_rate, "token_rate", False),
+        (stream_outcomes, "recent_labels", False),
+        (stream_token_rate, "token_rate_ids", False),
     ],
 )
 @pytest.mark.usefixtures("as_if_huge")
@@ -110,7 +112,7 @@ def test_live_features_forget_old_events_and_never_take_a_repeat_for_new(spark,
     assert rows_of(result.drop("customer_id")) == expected
     assert rows_of(open_table(spark, f"{tmp_path}/recent_events").read().select("auth_id")) == [(5,), (6,), (7,)]
     set_aside = open_table(spark, f"{tmp_path}/set_aside_events").read().select("auth_id", "reason")
-    assert rows_of(set_aside) == [(1, "out_of_order"), (2, "no_customer"), (4, "late")]
+    assert rows_of(set_aside) == [(2, "no_customer"), (4, "late")]
 
 
 def test_the_outcome_join_forgets_rows_that_can_no_longer_match(spark, tmp_path):
@@ -122,6 +124,15 @@ def test_the_outcome_join_forgets_rows_that_can_no_longer_match(spark, tmp_path)
     result = stream_outcomes(spark, str(tmp_path), str(tmp_path), pace=FILE_BY_FILE)
 
     assert result.count() == len(duck(tmp_path).sql(SQL_OF_JOB[stream_outcomes]).fetchall()) == 4
-    for side, key in (("left", "transaction_id"), ("right", "labeled_id")):
-        state = spark.read.format("statestore").option("joinSide", side).load(f"{tmp_path}/_checkpoints/outcomes")
-        assert {row.value[key] for row in state.collect()} == {2, 3}
+    for state in ("recent_predictions", "recent_labels"):
+        assert rows_of(open_table(spark, f"{tmp_path}/{state}").read().select("transaction_id")) == [(3,)]
+
+
+def test_a_label_finds_a_prediction_that_was_already_forgotten(spark, tmp_path, caplog):
+    january, december = datetime(2025, 1, 1), datetime(2025, 12, 1)
+    prediction = {"prediction_id": 1, "transaction_id": 1, "model_version": "v1", "predicted_at": january}
+    write_table(tmp_path, "recorded_predictions", [{**prediction, "classification": "LEGIT"}], 0)
+    write_table(tmp_path, "ground_truth", [{"transaction_id": 2, "labeled_at": december}], 0)
+    write_table(tmp_path, "ground_truth", [{"transaction_id": 1, "true_label": "FRAUD", "labeled_at": january}], 1)
+    result = stream_outcomes(spark, str(tmp_path), str(tmp_path), pace=FILE_BY_FILE)
+    assert rows_of(result) == [(1, 1, "v1", "FRAUD", "LEGIT", "FN")] and "out of order" in caplog.text
