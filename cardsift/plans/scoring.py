@@ -73,20 +73,21 @@ def score_new_arrivals(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep ``scored_transactions`` current by scoring only what has newly arrived, and summarise it per payment day.
 
     Each calendar month of ``received_at`` is one load. The table is partitioned by payment date, so a late row lands
-    on its own day, and a load only adds files. Each load's size is committed with it: a finished load is skipped, and
-    one that has grown since adds just its new transactions.
+    on its own day, and a load only adds files. A checksum of each load's ids is committed with it: a finished load is
+    skipped, and one that has changed since adds just its new transactions.
     """
     transactions = read_input(spark, data_dir, "card_transactions")
     table = Outputs(spark, output_dir).table("scored_transactions", partition_by=["payment_date"])
-    loads = collect_summary(transactions.groupBy(month_start("received_at")).count(), "monthly loads")
-    for month, size in sorted(loads):
+    checksum = F.expr("count(1) || '/' || sum(CAST(xxhash64(transaction_id) AS DECIMAL(28, 0)))")
+    loads = transactions.groupBy(month_start("received_at")).agg(F.count("*"), checksum)
+    for month, size, content in sorted(collect_summary(loads, "monthly loads")):
         finished = table.notes.get("loads", {})
-        if finished.get(str(month)) != size:
+        if finished.get(str(month)) != content:
             # Ranges give each day few files, and still split a day that is too large for one task.
             writers = max(size // _ROWS_PER_WRITER, spark.sparkContext.defaultParallelism)
             scored = _score_load(transactions, month, table)
             by_day = scored.repartitionByRange(writers, "payment_date", "transaction_id")
-            table.append(by_day, loads={**finished, str(month): size})
+            table.append(by_day, loads={**finished, str(month): content})
 
     stored = table.create_once(lambda: _scored_once(transactions))
     return stored.groupBy("payment_date").agg(

@@ -5,14 +5,14 @@ from datetime import datetime
 import pytest
 
 from cardsift.inference import stand_ins
-from cardsift.inference.service import ModelService
+from cardsift.inference.service import CallError, ModelService
 from cardsift.plans import ingestion, labels, profiles, scoring
 from cardsift.plans.experiment import run_experiment
 from cardsift.sources.exports import read_published
 from cardsift.sources.inputs import read_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import SchemaError
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, reply
 from tests.expected import SQL_OF_JOB
 from tests.support import CallLog, assert_matches_sql, payment, rows_of, stop_before_commit, write_tables
 
@@ -66,6 +66,13 @@ def test_a_grown_load_adds_only_its_new_rows_to_their_own_day(spark, tmp_path):
     assert added.parent.name == "payment_date=2025-01-30"
 
 
+def test_a_new_load_of_the_same_size_is_merged(spark, tmp_path):
+    for number in (1, 2):
+        delivery = write_tables(tmp_path / str(number), card_transactions=[payment(number)])
+        summary = scoring.score_new_arrivals(spark, delivery, str(tmp_path))
+    assert summary.first().n == 2
+
+
 def test_customer_ids_are_reassigned_in_place_without_losing_rows(spark, awkward_dir, tmp_path):
     folder = str(tmp_path)
     assigned = rows_of(ingestion.assign_customer_ids(spark, awkward_dir, folder))
@@ -84,7 +91,7 @@ def test_a_restarted_experiment_pays_only_for_the_unfinished_version(spark, awkw
         return by_score(request) if "Reasons:" in request.prompt else by_tier(request)
 
     model = log.watch(ModelService(lambda: answer_any_version))
-    with stop_before_commit("predictions_v3", 1):
+    with stop_before_commit("replies_v3", 1):
         run_experiment(spark, awkward_dir, outputs.folder, model=model)
     calls_before = len(log.calls())
     result = run_experiment(spark, awkward_dir, outputs.folder, model=model)
@@ -94,10 +101,32 @@ def test_a_restarted_experiment_pays_only_for_the_unfinished_version(spark, awkw
     assert outputs.table("confusion_matrices").read().count() == 12
     assert "risk_score" in outputs.table("outcomes_v2").read().columns
     schema = outputs.table("comparison").read().schema
-    published = read_published(spark, outputs.path("comparison/manifest.json"), schema)
+    published = read_published(spark, outputs.path("comparison/_manifest.json"), schema)
     assert len(schema) == 10 and len(published.collect()) == outputs.table("truth").read().count()
 
 
+def test_failed_calls_have_no_outcome_until_a_rerun_has_them_answered(spark, tmp_path):
+    log, outputs, legit = CallLog(tmp_path), Outputs(spark, f"{tmp_path}/output"), reply("LEGIT")
+    folder = write_tables(tmp_path, card_transactions=[payment(n, velocity_24h=9 * (n < 5)) for n in range(20)])
+
+    def fail_every_tenth(request):
+        if request.request_id % 10 == 0:
+            raise CallError("refused", retryable=False)
+        return legit
+
+    assert rows_of(run_experiment(spark, folder, outputs.folder))[1] == ("v2", 5, 15, 0, 0, 0)
+    failing = run_experiment(spark, folder, outputs.folder, model=ModelService(lambda: fail_every_tenth))
+    assert rows_of(failing) == [("v1", 0, 14, 0, 4, 2), ("v2", 0, 14, 0, 4, 2), ("v3", 0, 0, 0, 0, 20)]
+    cells = outputs.table("confusion_matrices").read().where("model_version = 'v1'").select("cell", "n")
+    assert dict(cells.collect()) == {"TP": 0, "TN": 14, "FP": 0, "FN": 4}
+    assert outputs.table("outcomes_v1").read().count() == 18 and outputs.load("calls_v1")["failed_requests"] == 2
+    assert outputs.table("comparison").read().where("v1_outcome IS NULL").count() == 2
+
+    healed = run_experiment(spark, folder, outputs.folder, model=log.watch(ModelService(lambda: lambda request: legit)))
+    assert rows_of(healed)[:2] == [("v1", 0, 15, 0, 5, 0), ("v2", 0, 15, 0, 5, 0)]
+    assert log.times_sent() == {0: 2, 10: 2} and outputs.table("outcomes_v1").read().count() == 20
+
+
 def test_the_experiment_checks_its_inputs_before_any_call(spark, awkward_dir, tmp_path):
     log = CallLog(tmp_path)
     for name in ("card_transactions", "customer_profiles"):
