@@ -3,19 +3,13 @@
 A transaction's score is the sum of its surprises: minus the logarithm of how common each of its binned values is.
 """
 
-import math
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.literals import sql_double, sql_text
 from cardsift.operators.rows import value_counts
+from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
-# Bins below this share all count as this rare. That leaves at most 1,000 bins per histogram to be fetched.
-RAREST_SHARE = 0.001
-
 
 def _log_bin(feature: str, factor: float) -> str:
     """Bins that each span the given factor, mirrored for negative values."""
@@ -39,22 +33,15 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
 
     A missing value is a gap in the data and no sign of fraud, so it is as surprising as the average value.
     """
-    bins = (f"{sql} AS {name}" for name, sql in _BINS.items())
+    bins = (f"string({sql}) AS {name}" for name, sql in _BINS.items())
     binned = materialized(transactions.selectExpr("transaction_id", *bins).distinct())
-    total = binned.count()
-    common = value_counts(binned, [], list(_BINS)).where(f"value IS NOT NULL AND count > {RAREST_SHARE * total}")
-
-    shares = defaultdict(dict)
-    for histogram, value, count in sorted(common.collect()):
-        shares[histogram][value] = count / total
-    score = " + ".join(_surprise(name, shares[name]) for name in _BINS)
-    return materialized(binned.select("transaction_id", F.expr(score).alias("anomaly_score")))
-
-
-def _surprise(column: str, shares: dict[str, float]) -> str:
-    average = sum(-share * math.log(share) for share in shares.values()) / (sum(shares.values()) or 1)
-    known = " ".join(
-        f"WHEN {column} = {sql_text(value)} THEN {sql_double(-math.log(share))}"
-        for value, share in sorted(shares.items(), key=lambda item: -item[1])
-    )
-    return f"CASE WHEN {column} IS NULL THEN {sql_double(average)} {known} ELSE {-math.log(RAREST_SHARE)}D END"
+    counts = value_counts(binned, [], list(_BINS)).where("value IS NOT NULL")
+    histograms = materialized(counts.withColumn("surprise", F.ln(binned.count() / F.col("count"))))
+    averages = dict(histograms.groupBy("feature").agg(F.expr("round(sum(count * surprise) / sum(count), 9)")).collect())
+
+    scored, score = binned, F.lit(0.0)
+    for name in _BINS:
+        histogram = histograms.where(F.col("feature") == name).selectExpr(f"value AS {name}", f"surprise AS of_{name}")
+        scored = lookup(scored, histogram, [name], "transaction_id", binned)
+        score += F.coalesce(f"of_{name}", F.lit(averages.get(name, 0.0)))
+    return materialized(scored.select("transaction_id", score.alias("anomaly_score")))

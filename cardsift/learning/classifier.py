@@ -8,143 +8,119 @@ exact, and it gives a finite answer whatever nulls, NaNs or unseen values a row
 More than two classes are taken as ordered, with the same terms and one intercept per boundary (proportional odds).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from functools import partial
+from itertools import pairwise
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double, sql_text
 from cardsift.functions.rules import REASON_SEPARATOR
-from cardsift.operators.rows import small_table
-from cardsift.sources.schemas import DOMAINS
+from cardsift.learning.newton import Derivatives, log_loss, minimise
+from cardsift.learning.signals import SIGNALS, Signal
+from cardsift.operators.rows import training_sample
 from cardsift.sources.scratch import cached
 
-# The ridge penalty on the summed loss. It is fixed, so it fades as the training set grows.
-PRIOR_STRENGTH = 1.0
-INTERCEPT_PRIOR_STRENGTH = 0.001
-MAX_PASSES = 25
+# The ridge penalties on the summed loss that are tried. They don't grow with the training set, and so fade with it.
+PENALTIES = (10.0, 3.0, 1.0, 0.3, 0.1, 0.03)
+INTERCEPT_PENALTY = 0.0005
+VALIDATION_SHARE = 0.25
 # Newton steps converge quadratically, so one this small leaves a far smaller error.
 LAST_STEP = 0.01
 
 
-@dataclass(frozen=True)
-class Curve:
-    """A number whose effect is linear between knots and flat beyond them; a missing one has an effect of its own."""
-
-    reason: str
-    feature: str
-    knots: tuple[int, ...]
-
-    def inputs(self) -> list[str]:
-        """A mark for a missing value, then a ramp from 0 to 1 between each two knots."""
-        value = f"nanvl({self.feature}, NULL)"
-        lines = (f"({value} - {low}) * {1 / (high - low)}D" for low, high in pairwise(self.knots))
-        return [f"double({value} IS NULL)", *(f"least(greatest({line}, 0), 1)" for line in lines)]
-
-    def term(self, coefficients: Sequence[float]) -> str:
-        """The weighted sum of the ``inputs``, as one line for each interval."""
-        missing, *rises = coefficients
-        cases = [f"WHEN nanvl({self.feature}, NULL) IS NULL THEN {sql_double(missing)}"]
-        cases.append(f"WHEN {self.feature} < {self.knots[0]} THEN 0")
-        level = 0.0
-        for (low, high), rise in zip(pairwise(self.knots), rises, strict=True):
-            slope = rise / (high - low)
-            line = f"{sql_double(level - slope * low)} + {sql_double(slope)} * {self.feature}"
-            cases.append(f"WHEN {self.feature} < {high} THEN {line}")
-            level += rise
-        return f"CASE {' '.join(cases)} ELSE {sql_double(level)} END"
-
-
-@dataclass(frozen=True)
-class Choice:
-    """Conditions that exclude one another, each with its own effect."""
-
-    reason: str
-    conditions: tuple[str, ...]
-
-    def inputs(self) -> list[str]:
-        """1 or 0 for each condition."""
-        return [f"if({condition}, 1D, 0D)" for condition in self.conditions]
-
-    def term(self, coefficients: Sequence[float]) -> str:
-        """The weighted sum of the ``inputs``."""
-        cases = zip(self.conditions, map(sql_double, coefficients), strict=True)
-        return f"CASE {' '.join(f'WHEN {condition} THEN {effect}' for condition, effect in cases)} ELSE 0 END"
-
-
-def _listed_values(feature: str) -> tuple[str, ...]:
-    return tuple(f"{feature} = '{value}'" for value in DOMAINS[feature])
-
-
-def _yes_or_no(condition: str) -> tuple[str, ...]:
-    return condition, f"NOT ({condition})"
-
-
-SIGNALS = (
-    Curve("Amount in a risky range", "amount", (0, 1, 10, 15, 50, 150, 400, 1000, 2000, 3000, 5000, 10_000, 20_000)),
-    Curve("Many attempts within a day", "velocity_24h", (1, 2, 4, 6, 8, 11, 15, 20, 100)),
-    Curve("Account age typical of fraud", "customer_age_days", (0, 1, 4, 10, 30, 90, 365)),
-    Choice("Risky merchant tier", _listed_values("merchant_risk")),
-    Choice("Risky merchant category", _listed_values("merchant_category")),
-    Choice("Risky merchant country", _listed_values("merchant_country")),
-    Choice("Risky network country", _listed_values("ip_country")),
-    Choice("Merchant and network countries not known to match", _yes_or_no("merchant_country != ip_country")),
-    Choice("Device changed or unknown", _yes_or_no("device_changed")),
-    Choice("Card not known to be present", _yes_or_no("card_present")),
-)
-
-
 @dataclass(frozen=True)
 class Model:
     """A trained classifier, feature preparation included.
 
     Attributes:
         terms: For each signal's reason, the SQL of what the signal adds to the log odds.
+        usual: For each signal's reason, what it adds on average to a training row.
         intercepts: The log odds of being above class 0, above class 1 and so on, before any term.
+        penalty: The ridge penalty that was chosen.
     """
 
     terms: dict[str, str]
+    usual: dict[str, float]
     intercepts: list[float]
+    penalty: float
 
 
-def train(examples: DataFrame, classes: int) -> Model:
-    """Fit rows with a ``label`` from 0 to ``classes - 1``, by Newton steps that each take one distributed pass.
+def train(examples: DataFrame, classes: int, sample_rows: int = 20_000) -> Model:
+    """Fit transactions with a ``label`` from 0 to ``classes - 1``.
 
-    The fit is defined even when a value or a class never occurs, or there are no examples at all.
+    A sample of at most ``sample_rows`` gives the knots and values, and the penalty: the one with which its earlier rows
+    best predict its latest quarter. The coefficients are then fitted to all examples, by Newton steps that each take
+    one distributed pass. The fit is defined even when a class never occurs, or there are no examples at all.
     """
-    inputs = [sql for signal in SIGNALS for sql in signal.inputs()]
-    strengths = [PRIOR_STRENGTH] * len(inputs) + [INTERCEPT_PRIOR_STRENGTH] * (classes - 1)
-    inputs += [f"double(boundary = {boundary})" for boundary in range(classes - 1)]
-    questions = (
-        examples.selectExpr("*", f"explode(sequence(0, {classes - 2})) AS boundary")
-        .selectExpr(f"array({', '.join(inputs)}) AS inputs", "double(label > boundary) AS label", "1D AS weight")
-        .unionByName(_prior_examples(examples.sparkSession, strengths))
-        .select(array_to_vector("inputs").alias("features"), "label", "weight")
+    observed = examples.selectExpr(
+        *(f"{signal.observed} AS signal_{number}" for number, signal in enumerate(SIGNALS)),
+        "label",
+        "ts",
+        "transaction_id",
     )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", fitIntercept=False, maxIter=MAX_PASSES, tol=LAST_STEP
+    with cached(observed):
+        drawn = training_sample(observed, sample_rows, "transaction_id").toArrow()
+        sample = drawn.sort_by([("ts", "ascending"), ("transaction_id", "ascending")])
+        signals = [signal.fitted(values) for signal, values in zip(SIGNALS, sample.columns)]
+        inputs, actual = _questions(signals, sample, classes)
+        penalty, start = _validated_penalty(inputs, actual, classes)
+        loss_at = partial(_distributed_loss, observed.drop("ts", "transaction_id"), signals, classes)
+        coefficients = minimise(loss_at, _penalties(penalty, len(start), classes), start, LAST_STEP)
+
+    terms, usual, first = {}, {}, 0
+    for signal, values in zip(signals, sample.columns):
+        own_inputs = signal.inputs(values)
+        own = coefficients[first : first + own_inputs.shape[1]]
+        terms[signal.reason], usual[signal.reason] = signal.term(own), (own_inputs @ own).sum() / max(len(sample), 1)
+        first += len(own)
+    return Model(terms, usual, sorted(coefficients[first:].tolist(), reverse=True), penalty)
+
+
+def _questions(signals: Sequence[Signal], rows: pa.Table | pa.RecordBatch, classes: int) -> tuple[np.ndarray, ...]:
+    """For each row and each boundary between two classes: the inputs, and whether the label lies above it."""
+    inputs = np.hstack([signal.inputs(values) for signal, values in zip(signals, rows.columns)])
+    boundaries = np.tile(np.eye(classes - 1), (len(rows), 1))
+    above = rows["label"].to_numpy()[:, None] > np.arange(classes - 1)
+    return np.hstack([inputs.repeat(classes - 1, axis=0), boundaries]), above.ravel()
+
+
+def _penalties(penalty: float, size: int, classes: int) -> np.ndarray:
+    return np.append(np.full(size - (classes - 1), penalty), np.full(classes - 1, INTERCEPT_PENALTY))
+
+
+def _validated_penalty(inputs: np.ndarray, actual: np.ndarray, classes: int) -> tuple[float, np.ndarray]:
+    """The best penalty for questions in order of time, and the coefficients that it gives on all of them."""
+    cut, size = int(len(actual) * (1 - VALIDATION_SHARE)), inputs.shape[1]
+    earlier, later, everything = (
+        partial(log_loss, inputs[part], actual[part], np.ones_like(actual[part], float))
+        for part in (slice(cut), slice(cut, None), slice(None))
     )
-    with cached(questions):
-        coefficients = iter(regression.fit(questions).coefficients.toArray().tolist())
-    terms = {signal.reason: signal.term(list(islice(coefficients, len(signal.inputs())))) for signal in SIGNALS}
-    return Model(terms, sorted(coefficients, reverse=True))
+    fits, coefficients = {}, np.zeros(size)
+    for penalty in PENALTIES:
+        fits[penalty] = coefficients = minimise(earlier, _penalties(penalty, size, classes), coefficients, LAST_STEP)
+    best = min(PENALTIES, key=lambda penalty: later(fits[penalty])[0])
+    return best, minimise(everything, _penalties(best, size, classes), fits[best], LAST_STEP)
 
 
-def _prior_examples(spark: SparkSession, strengths: list[float]) -> DataFrame:
-    """A ridge penalty as data: for each input, one undecided example that has only that input (Greenland, 2007).
+def _distributed_loss(rows: DataFrame, signals: Sequence[Signal], classes: int, at: np.ndarray) -> Derivatives:
+    size = len(at)
 
-    ``regParam`` would not do: it varies with the working weights, and spares inputs that happen to be constant.
-    """
-    size = 0.1
-    examples = [
-        ([size * (other == index) for other in range(len(strengths))], 0.5, 4 * strength / size**2)
-        for index, strength in enumerate(strengths)
-    ]
-    return small_table(spark, examples, "inputs array<double>, label double, weight double").coalesce(1)
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size**2)
+        for batch in batches:
+            inputs, actual = _questions(signals, batch, classes)
+            sums += np.concatenate(log_loss(inputs, actual, np.ones(len(actual)), at), axis=None)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    totals = np.zeros(1 + size + size**2)
+    summed = rows.mapInArrow(partial_sums, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    totals[summed[0].to_numpy()] = summed[1].to_numpy()
+    return totals[0], totals[1 : 1 + size], totals[1 + size :].reshape(size, size)
 
 
 def with_probabilities(rows: DataFrame, model: Model) -> DataFrame:
@@ -155,15 +131,14 @@ def with_probabilities(rows: DataFrame, model: Model) -> DataFrame:
     return summed.withColumn("probabilities", F.expr(f"array({classes})")).drop("log_odds")
 
 
-def with_explanations(rows: DataFrame, model: Model, usual: DataFrame, reasons: int) -> DataFrame:
+def with_explanations(rows: DataFrame, model: Model, reasons: int) -> DataFrame:
     """Add the main reasons for a high class as ``risk_factors``, and their ``contributions``, the greatest first.
 
-    A signal's contribution is the log odds that it adds beyond its mean over ``usual``; only positive ones are reasons.
+    A signal's contribution is the log odds that it adds beyond what is usual; only positive ones are reasons.
     """
-    means = usual.selectExpr(*(f"coalesce(avg({term}), 0)" for term in model.terms.values())).first()
     candidates = ", ".join(
-        f"struct({term} - {sql_double(mean)} AS excess, {sql_text(reason)} AS reason)"
-        for (reason, term), mean in zip(model.terms.items(), means, strict=True)
+        f"struct({term} - {sql_double(model.usual[reason])} AS excess, {sql_text(reason)} AS reason)"
+        for reason, term in model.terms.items()
     )
     ranked = rows.withColumn("ranked", F.expr(f"slice(sort_array(array({candidates}), false), 1, {reasons})"))
     return ranked.withColumn("main", F.expr("filter(ranked, signal -> signal.excess > 0)")).select(

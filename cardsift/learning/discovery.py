@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import FRAUD_FROM, SUSPICIOUS_FROM
+from cardsift.functions.literals import sql_text
 from cardsift.functions.rules import Rule, RuleSet
-from cardsift.sources.schemas import CATEGORIES, RISK_TIERS
+from cardsift.operators.rows import value_counts
 from cardsift.sources.scratch import materialized
 
 # Thresholds are tried below the low quantiles and above the high ones.
@@ -35,9 +36,15 @@ _FACTS = {
     "merchant_country != common_country": "away from the usual country",
     "merchant_category != preferred_category": "outside the usual category",
     "card_present != usual_card_present": "card used in an unusual way",
-    **{f"merchant_risk = '{tier}'": f"{tier.lower()}-risk merchant" for tier in RISK_TIERS},
-    **{f"merchant_category = '{category}'": f"{category.lower()} merchant" for category in CATEGORIES},
 }
+# Text feature -> how a reason words one of its values.
+_CATEGORIES = {
+    "merchant_risk": "{}-risk merchant",
+    "merchant_category": "{} merchant",
+    "merchant_country": "merchant in {}",
+    "ip_country": "network in {}",
+}
+_MASK_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -62,8 +69,8 @@ class _Condition:
 def discover(examples: DataFrame, search: Search) -> RuleSet:
     """Rules for the rows whose ``actual`` is true, each chosen for what the earlier ones leave uncaught.
 
-    ``examples`` holds features and profile fields, and is read twice. A rule's weight flags a transaction by itself,
-    and rises to the fraud threshold with the rule's precision.
+    ``examples`` holds features and profile fields, and is read three times. A rule's weight flags a transaction by
+    itself, and rises to the fraud threshold with the rule's precision.
     """
     quantiles = f"array{_LOW_QUANTILES + _HIGH_QUANTILES}"
     base_rate, *limits = examples.selectExpr(
@@ -72,7 +79,9 @@ def discover(examples: DataFrame, search: Search) -> RuleSet:
     if not base_rate:
         return RuleSet("discovered", ())
 
-    conditions = _candidate_conditions(limits)
+    facts, thresholds = [_Condition(sql, words, sql) for sql, words in _FACTS.items()], _thresholds(limits)
+    values = _riskiest_values(examples, base_rate, most=_MASK_BITS - len(facts) - len(thresholds))
+    conditions = [*facts, *values, *thresholds]
     mask = " | ".join(f"if({condition.sql}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
     alike = examples.groupBy(F.expr(mask).alias("mask"))
     uncovered = materialized(alike.agg(F.expr("count(1) AS n"), F.expr("count_if(actual) AS caught")))
@@ -89,8 +98,19 @@ def discover(examples: DataFrame, search: Search) -> RuleSet:
     return RuleSet("discovered", tuple(rules))
 
 
-def _candidate_conditions(limits: list[list[float] | None]) -> list[_Condition]:
-    conditions = [_Condition(sql, words, sql) for sql, words in _FACTS.items()]
+def _riskiest_values(examples: DataFrame, base_rate: float, most: int) -> list[_Condition]:
+    """Of all values of the text features, those whose catch exceeds chance the most."""
+    counts = value_counts(examples, ["actual"], list(_CATEGORIES)).where("value IS NOT NULL")
+    surprise = f"(sum(count * int(actual)) - sum(count) * {base_rate}D) / sqrt(sum(count)) AS surprise"
+    ranked = counts.groupBy("feature", "value").agg(F.expr(surprise))
+    return [
+        _Condition(f"{feature} = {sql_text(value)}", _CATEGORIES[feature].format(value), feature)
+        for feature, value, _ in ranked.orderBy(F.desc("surprise"), "feature", "value").limit(most).collect()
+    ]
+
+
+def _thresholds(limits: list[list[float] | None]) -> list[_Condition]:
+    conditions = []
     sides = [("<", "under")] * len(_LOW_QUANTILES) + [(">", "over")] * len(_HIGH_QUANTILES)
     for (number, wording), values in zip(_NUMBERS.items(), limits, strict=True):
         for (sign, side), value in zip(sides, values or (), strict=False):

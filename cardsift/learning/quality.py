@@ -8,14 +8,16 @@ from cardsift.functions.rules import RuleSet
 from cardsift.operators.thresholds import ranking_quality
 from cardsift.session import run_together
 
-PROBABILITY_STEPS = 10_000
+# Scores that agree in this many decimals are ranked by one task.
+_BAND_DECIMALS = 4
 
 
 def ranking(rows: DataFrame, **scores: str) -> dict[str, dict]:
-    """``ranking_quality`` of each named score expression, after rounding it to a whole number."""
-    named = ", ".join(f"'{name}', bigint(round({score}))" for name, score in scores.items())
+    """``ranking_quality`` of each named score expression."""
+    named = ", ".join(f"'{name}', double({score})" for name, score in scores.items())
     stacked = rows.selectExpr("actual", f"stack({len(scores)}, {named}) AS (model_version, score)")
-    figures = [row.asDict() for row in ranking_quality(stacked).collect()]
+    band = F.floor(F.col("score") * 10**_BAND_DECIMALS)
+    figures = [row.asDict() for row in ranking_quality(stacked, band).collect()]
     return {row.pop("model_version"): row for row in figures}
 
 
@@ -24,7 +26,7 @@ def beside_rules(rows: DataFrame) -> dict:
     error = rows.selectExpr("avg(pow(probability - int(actual), 2)) AS mean_squared_error")
     rankings, squared = run_together(
         rows.sparkSession,
-        lambda: ranking(rows, classifier=f"probability * {PROBABILITY_STEPS}", operational_rules="risk_score"),
+        lambda: ranking(rows, classifier="probability", operational_rules="risk_score"),
         error.first,
     )
     return rankings | squared.asDict()

@@ -1,5 +1,7 @@
 """Peer groups of customers who behave alike."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,10 @@ from pyspark.sql import functions as F
 from cardsift.functions.literals import sql_double
 from cardsift.sources.scratch import materialized
 
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 100
+
 # Trait -> what one transaction contributes to the customer's mean.
 _TRAITS = {
     "log_amount": "if(amount > 0 AND amount < double('inf'), ln(amount), NULL)",
@@ -44,8 +50,11 @@ def cluster(traits: DataFrame, segments: int, seed: int = 42) -> DataFrame:
     ]
     points = traits.selectExpr("customer_id", "n", f"array({', '.join(standardised)}) AS point")
     vectors = points.withColumn("features", array_to_vector("point"))
-    k_means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
-    assigned = k_means.fit(vectors).transform(vectors)
+    k_means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=MAX_PASSES, tol=0.01, solver="row")
+    fitted = k_means.fit(vectors)
+    if fitted.summary.numIter >= MAX_PASSES:
+        log.warning("The segments have not settled after %d passes", MAX_PASSES)
+    assigned = fitted.transform(vectors)
 
     axes = range(len(_AXES))
     centres = assigned.groupBy("segment").agg(F.array(*(F.expr(f"avg(point[{i}])") for i in axes)).alias("centre"))

@@ -4,15 +4,17 @@ Spark reduces the labelled transactions to ``firing_patterns``: at most two coun
 counts are all that either fit needs, so the data is read once however many steps the fit takes.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from cardsift.functions.labels import MAX_SCORE, SUSPICIOUS_FROM
 from cardsift.functions.rules import RuleSet
+from cardsift.learning.newton import log_loss, minimise
 from cardsift.operators.rows import collect_summary, small_table
 
 MAX_PATTERNS = 1 << 18
-MAX_NEWTON_STEPS = 200
 
 
 def _as_arrays(patterns: DataFrame, rules: RuleSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,26 +63,8 @@ def logistic_weights(patterns: DataFrame, rules: RuleSet, penalty: float = 0.000
     if actual.any() and not actual.all():
         inputs = np.column_stack([flags, np.ones(len(flags), dtype=np.int64)])
         penalties = np.append(np.full(flags.shape[1], penalty), 0)
-        coefficients = _newton(inputs, actual, counts / counts.sum(), penalties)
+        mean_loss = partial(log_loss, inputs, actual, counts / counts.sum())
+        coefficients = minimise(mean_loss, penalties, np.zeros(len(penalties)), last_step=1e-10)
         terms = [*(rule.name for rule in rules.rules), "intercept"]
         rows = list(zip(terms, coefficients.tolist(), (counts @ inputs).tolist(), strict=True))
     return small_table(patterns.sparkSession, rows, "term string, coefficient double, fired bigint")
-
-
-def _newton(inputs: np.ndarray, actual: np.ndarray, shares: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    def loss(coefficients: np.ndarray) -> float:
-        logits = inputs @ coefficients
-        return shares @ (np.logaddexp(0, logits) - actual * logits) + penalties @ coefficients**2
-
-    coefficients = np.zeros(inputs.shape[1])
-    for _ in range(MAX_NEWTON_STEPS):
-        predicted = np.exp(-np.logaddexp(0, -inputs @ coefficients))
-        slope = inputs.T @ (shares * (predicted - actual)) + 2 * penalties * coefficients
-        curvature = (inputs.T * (shares * predicted * (1 - predicted))) @ inputs + np.diag(2 * penalties)
-        step = np.linalg.solve(curvature, slope)
-        while loss(coefficients - step) > loss(coefficients):
-            step /= 2
-        coefficients -= step
-        if np.abs(step).max() < 1e-10:
-            break
-    return coefficients

@@ -13,6 +13,7 @@ from cardsift.learning.anomalies import anomaly_scores
 from cardsift.operators.evaluation import labelled, latest_predictions, verdicts
 from cardsift.operators.profiles import attach_profiles
 from cardsift.operators.ranking import with_top_flag
+from cardsift.operators.rows import computed_once
 from cardsift.operators.rule_analysis import firing_patterns
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
@@ -47,7 +48,7 @@ def train_fraud_classifier(
     """
     outputs = Outputs(spark, output_dir)
     transactions, truth = read_inputs(spark, data_dir, "card_transactions", "ground_truth")
-    outputs.save("fraud_classifier", asdict(classifier.train(_past_examples(transactions, truth, hold_out_from), 2)))
+    _train_and_save(outputs, transactions, truth, hold_out_from)
 
     model = classifier.Model(**outputs.load("fraud_classifier"))
     predicted = classifier.with_probabilities(_later(transactions, hold_out_from), model)
@@ -58,19 +59,27 @@ def train_fraud_classifier(
 
 
 def explain_learned_scores(
-    spark: SparkSession, data_dir: str, *, hold_out_from: str = HOLD_OUT_FROM, reasons: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hold_out_from: str = HOLD_OUT_FROM,
+    reasons: int = 3,
 ) -> DataFrame:
     """Give each alert of the learned classifier its main reasons, as ``risk_factors`` does for the rule scores.
 
-    The classifier is that of ``train_fraud_classifier``. Reasons come in order of the log odds that they add beyond a
-    usual training transaction; ``top_contribution`` is that figure for the first.
+    The classifier is the one that ``train_fraud_classifier`` saved in the output folder; if there is none, it is
+    trained and saved first. Reasons come in order of the log odds that they add beyond a usual training transaction;
+    ``top_contribution`` is that figure for the first.
     """
-    transactions, truth = read_inputs(spark, data_dir, "card_transactions", "ground_truth")
-    examples = materialized(_past_examples(transactions, truth, hold_out_from))
-    model = classifier.train(examples, 2)
+    outputs = Outputs(spark, output_dir)
+    transactions = read_input(spark, data_dir, "card_transactions")
+    if not outputs.has("fraud_classifier"):
+        _train_and_save(outputs, transactions, read_input(spark, data_dir, "ground_truth"), hold_out_from)
+    model = classifier.Model(**outputs.load("fraud_classifier"))
     scored = classifier.with_probabilities(_later(transactions, hold_out_from), model)
-    alerts = scored.withColumn("probability", F.expr("probabilities[1]")).where(f"probability >= {ALERT_PROBABILITY}")
-    return classifier.with_explanations(alerts, model, examples, reasons).selectExpr(
+    alerts = computed_once(scored, probability=F.expr("probabilities[1]")).where(f"probability >= {ALERT_PROBABILITY}")
+    return classifier.with_explanations(alerts, model, reasons).selectExpr(
         "transaction_id", "probability", "risk_factors", "get(contributions, 0) AS top_contribution"
     )
 
@@ -112,7 +121,13 @@ def distill_model_labels(
 
 
 def discover_rules(
-    spark: SparkSession, data_dir: str, *, hold_out_from: str = HOLD_OUT_FROM, max_rules: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hold_out_from: str = HOLD_OUT_FROM,
+    max_rules: int = discovery.Search.max_rules,
+    max_conditions: int = discovery.Search.max_conditions,
+    beam_width: int = discovery.Search.beam_width,
 ) -> DataFrame:
     """Learn readable new rules that catch positive transactions which the operational rules let through.
 
@@ -128,7 +143,7 @@ def discover_rules(
     usable = labelled(passed, truth).where((F.col("ts") >= cut) | (F.col("labeled_at") < cut))
     profiled = attach_profiles(usable, profiles.where(F.col("updated_at") < cut), traffic=transactions)
     rows = materialized(profiled.select(*FEATURES, *PROFILE_FIELDS, "actual", (F.col("ts") >= cut).alias("held_out")))
-    rules = discovery.discover(rows.where("NOT held_out"), discovery.Search(max_rules=max_rules))
+    rules = discovery.discover(rows.where("NOT held_out"), discovery.Search(max_rules, max_conditions, beam_width))
     return quality.rule_report(rows, rules)
 
 
@@ -151,16 +166,16 @@ def detect_anomalies(
     flagged, ranking = run_together(
         spark,
         lambda: with_top_flag(scores, "anomaly_score", "transaction_id", percent, "is_anomaly"),
-        lambda: quality.ranking(judged, anomaly_score="anomaly_score * 100"),
+        lambda: quality.ranking(judged, anomaly_score="anomaly_score"),
     )
     Outputs(spark, output_dir).report("anomaly_quality", ranking)
     return flagged
 
 
-def _past_examples(transactions: DataFrame, truth: DataFrame, before: str) -> DataFrame:
+def _train_and_save(outputs: Outputs, transactions: DataFrame, truth: DataFrame, before: str) -> None:
     cut = moment(before)
     past = labelled(transactions.where(F.col("ts") < cut), truth.where(F.col("labeled_at") < cut))
-    return past.selectExpr(*FEATURES, "int(actual) AS label")
+    outputs.save("fraud_classifier", asdict(classifier.train(past.selectExpr("*", "int(actual) AS label"), classes=2)))
 
 
 def _later(transactions: DataFrame, start: str) -> DataFrame:

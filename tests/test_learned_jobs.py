@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.labels import LABELS
 from cardsift.functions.rules import Rule, RuleSet
-from cardsift.learning import classifier, consensus
+from cardsift.learning import classifier, consensus, newton
 from cardsift.operators import ranking
 from cardsift.plans import learning
 from cardsift.plans import shared_sql as sql
@@ -131,7 +132,7 @@ def test_classifier_beats_the_rules_on_held_out_labels(spark, sample_dir, tmp_pa
     assert roc_auc(held_out.probability, held_out.actual) >= roc_auc(held_out.risk_score, held_out.actual)
     assert ((held_out.probability - held_out.actual) ** 2).mean() < ((base_rate - held_out.actual) ** 2).mean()
     report = json.loads((tmp_path / "held_out_quality.json").read_text())
-    assert report["classifier"]["roc_auc"] == pytest.approx(roc_auc(held_out.probability, held_out.actual), abs=1e-3)
+    assert report["classifier"]["roc_auc"] == pytest.approx(roc_auc(held_out.probability, held_out.actual))
     assert report["operational_rules"]["roc_auc"] == pytest.approx(roc_auc(held_out.risk_score, held_out.actual))
 
 
@@ -173,6 +174,46 @@ def test_explanations_cover_exactly_the_alerts_and_name_real_signals(spark, samp
     assert len(for_countries) > 0 and (for_countries.merchant_country != for_countries.ip_country).all()
 
 
+def test_an_unlisted_country_is_learned_and_the_saved_model_gives_it_as_the_first_reason(spark, tmp_path):
+    transactions, truth = [], []
+    for number in range(600):
+        country, label = ("BR", "LEGIT") if number % 5 else ("CL", "FRAUD")
+        fields = {"merchant_country": country, "ip_country": None, "device_changed": number % 10 < 3}
+        transactions.append(payment(number, ts=datetime(2025, number % 3 + 1, 9), **fields))
+        truth.append({"transaction_id": number, "true_label": label, "labeled_at": transactions[-1]["ts"]})
+    folder, output = write_tables(tmp_path / "data", card_transactions=transactions, ground_truth=truth), str(tmp_path)
+    learning.train_fraud_classifier(spark, folder, output)
+    assert learning.discover_rules(spark, folder, max_conditions=1).first().condition == "merchant_country = 'CL'"
+
+    without_labels = write_tables(tmp_path / "unlabelled", card_transactions=transactions)
+    explained = learning.explain_learned_scores(spark, without_labels, output).collect()
+    assert sorted(row.transaction_id for row in explained) == list(range(5, 600, 15))
+    assert all(row.risk_factors.startswith("Risky merchant country") for row in explained)
+
+
+def test_the_first_reason_adds_more_than_any_other_signal(spark, sample_dir, tmp_path):
+    explained = learning.explain_learned_scores(spark, sample_dir, str(tmp_path))
+    model = classifier.Model(**Outputs(spark, str(tmp_path)).load("fraud_classifier"))
+    alerts = explained.join(spark.read.parquet(f"{sample_dir}/card_transactions.parquet"), "transaction_id")
+    for reasons, *terms in alerts.selectExpr("risk_factors", *model.terms.values()).collect():
+        added = {reason: term - model.usual[reason] for reason, term in zip(model.terms, terms, strict=True)}
+        assert reasons.startswith(max(added, key=added.get))
+
+
+def test_rows_beyond_the_sample_still_shape_the_coefficients(spark, tmp_path):
+    rows = [payment(number, device_changed=number % 2 == 0) for number in range(4_000)]
+    examples = spark.read.parquet(f"{write_tables(tmp_path, card_transactions=rows)}/card_transactions.parquet")
+    model = classifier.train(examples.selectExpr("*", "int(transaction_id % 20 IN (0, 2, 4, 1)) AS label"), 2, 60)
+    scored = classifier.with_probabilities(examples, model).selectExpr("device_changed", "probabilities[1]").distinct()
+    assert dict(scored.collect()) == pytest.approx({True: 0.3, False: 0.1}, abs=0.01)
+
+
+def test_a_fit_that_does_not_settle_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    newton.minimise(partial(newton.log_loss, np.eye(2), np.array([0, 1]), np.ones(2)), np.zeros(2), np.zeros(2), 1e-9)
+    assert "not converged" in caplog.text
+
+
 def test_student_imitates_the_teacher(spark, data_dir, tmp_path):
     answers = learning.distill_model_labels(spark, data_dir, str(tmp_path)).toPandas()
     taught = f"""
@@ -284,11 +325,18 @@ def test_anomalies_are_exactly_the_top_percent(spark, data_dir, tmp_path, monkey
     assert result.groupby(list(FEATURES), dropna=False).anomaly_score.nunique().max() == 1
     judged = result.merge(database.sql(f"SELECT transaction_id, actual FROM {sql.LABELLED}").df())
     reported = json.loads((tmp_path / "anomaly_quality.json").read_text())["anomaly_score"]["roc_auc"]
-    assert reported == pytest.approx(roc_auc(judged.anomaly_score, judged.actual), abs=0.005)
+    assert reported == pytest.approx(roc_auc(judged.anomaly_score, judged.actual))
     if len(judged) >= 1_000:
         assert reported >= 0.65
 
 
+def test_the_rarer_of_two_rare_values_is_the_more_anomalous(spark, tmp_path):
+    amounts = [1e9] + [900.0] * 3 + [100.0] * 5_000
+    folder = write_tables(tmp_path, card_transactions=[payment(n, amount=amount) for n, amount in enumerate(amounts)])
+    scores = dict(learning.detect_anomalies(spark, folder).drop("is_anomaly").collect())
+    assert scores[0] > scores[1] > scores[4]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_top_flag_splits_one_huge_tie_by_id(spark, monkeypatch):
     monkeypatch.setattr(ranking, "MAX_MERGED_RANK", 1)
