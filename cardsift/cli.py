@@ -6,7 +6,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,16 @@ log = logging.getLogger(__name__)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir, ...)`` in ``cardsift.plans`` and ``cardsift.streaming``."""
-    modules = [
+    """Every job in ``cardsift.plans`` and ``cardsift.streaming``."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``(spark, data_dir, ...)`` in the modules."""
     return {
         name: function
         for module in modules
@@ -36,9 +41,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: dict[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job, store its result if there is an output folder, and show the first rows."""
-    available = jobs()
+    available = available or jobs()
     options = vars(_parser(available).parse_args(arguments))
     name, data_dir, output_dir, file_format = (options.pop(key) for key in ("job", "data", "output", "format"))
     logging.basicConfig(format="%(levelname)s %(message)s")

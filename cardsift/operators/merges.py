@@ -109,3 +109,9 @@ def review_changes(stored: DataFrame, reviews: DataFrame) -> DataFrame:
 def standing_labels(stored: DataFrame) -> DataFrame:
     """The labels that have not been withdrawn."""
     return stored.where("NOT withdrawn").select("transaction_id", "true_label", "labeled_at", "merge_action")
+
+
+def reviewed_truth(truth: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``standing_labels`` once all reviews are applied, without a stored table in between."""
+    changes = review_changes(unreviewed(truth), reviews)
+    return standing_labels(changes.unionByName(unreviewed(truth).join(changes, "transaction_id", "left_anti")))

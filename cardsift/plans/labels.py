@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import merges
 from cardsift.operators.evaluation import label_delays, outcome_moves
+from cardsift.operators.fraud_history import known_history
 from cardsift.operators.scoring import baseline_labels
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
@@ -43,3 +44,12 @@ def label_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Where fraud is confirmed later than the rest, figures for recent days flatter a classifier; this says for how long.
     """
     return label_delays(*read_inputs(spark, data_dir, "card_transactions", "ground_truth"))
+
+
+def derive_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each distinct transaction its customer's and merchant's record of fraud, as known when it was paid.
+
+    A verdict counts from when it was given until a review changes or withdraws it, and never for its own transaction.
+    So the counts can be features of a classifier without later knowledge leaking in.
+    """
+    return known_history(*read_inputs(spark, data_dir, "card_transactions", "ground_truth", "label_reviews"))

@@ -33,3 +33,23 @@ LABEL_DELAYS = f"""
                  cume_dist() OVER (PARTITION BY truth_class ORDER BY delay_days) AS share_arrived
           FROM {sql.LABELLED})
     GROUP BY ALL"""
+
+
+def _record(party: str) -> str:
+    others = f"""FROM spans s WHERE s.{party}_id = t.{party}_id AND s.transaction_id <> t.transaction_id
+                 AND s.given_at < t.ts AND t.ts <= s.ended_at"""
+    return f"""if({party}_id IS NULL, NULL, (SELECT count(*) {others})) AS {party}_labelled,
+               if({party}_id IS NULL, NULL, (SELECT count(*) {others} AND upper(label) = 'FRAUD')) AS {party}_frauds"""
+
+
+FRAUD_HISTORY = f"""
+    WITH verdicts AS (
+        SELECT transaction_id, labeled_at AS given_at, NULL AS review_id, true_label AS label, false AS withdrawn
+        FROM ground_truth
+        UNION SELECT transaction_id, reviewed_at, review_id, new_label, withdrawn FROM label_reviews),
+    spans AS (
+        SELECT transaction_id, customer_id, merchant_id, label, given_at,
+               lead(given_at, 1, TIMESTAMP 'infinity')
+                   OVER (PARTITION BY transaction_id ORDER BY given_at, review_id NULLS FIRST) AS ended_at
+        FROM verdicts JOIN {sql.TRANSACTIONS} USING (transaction_id) QUALIFY NOT withdrawn)
+    SELECT transaction_id, {_record("customer")}, {_record("merchant")} FROM {sql.TRANSACTIONS} t"""

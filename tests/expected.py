@@ -25,6 +25,8 @@ from cardsift.plans import (
     monitoring_sql,
     profiles,
     profiles_sql,
+    releases,
+    releases_sql,
     rules,
     rules_sql,
     scoring,
@@ -48,6 +50,8 @@ SQL_OF_JOB = {
     labels.apply_label_reviews: labels_sql.REVIEWED_TRUTH,
     labels.restate_outcomes: labels_sql.OUTCOME_MOVES,
     labels.label_delay_report: labels_sql.LABEL_DELAYS,
+    labels.derive_fraud_history: labels_sql.FRAUD_HISTORY,
+    releases.republish_results: releases_sql.RELEASE_CHANGES,
     features.derive_velocity: features_sql.VELOCITIES,
     features.derive_device_change: features_sql.DEVICE_CHANGES,
     features.derive_account_age: features_sql.ACCOUNT_AGES,
