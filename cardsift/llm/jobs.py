@@ -1,10 +1,8 @@
-"""Each corpus operator applied to the tables of a data folder.
+"""Each corpus operator applied to the tables of a data folder."""
 
-The folder holds Parquet tables ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html).
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm import (
@@ -17,8 +15,10 @@ from cardsift.llm import (
     sharding,
     site_style,
     token_store,
+    url_filter,
 )
 from cardsift.llm.frames import text_or_empty
+from cardsift.llm.inputs import is_held_out, read_corpus_table, trusted_ids
 from cardsift.llm.tokenizer import tokenizer_path
 from cardsift.sources.outputs import Outputs
 
@@ -30,11 +30,6 @@ SEQUENCE_LENGTH = 2_048
 RECORD_OVERHEAD_BYTES = 16
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def token_blocks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -45,17 +40,18 @@ def token_blocks(
     return _with_checksum(token_store.read_documents(spark, path))
 
 
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents labelled as good, but for the third that is held out to measure the classifier."""
-    return read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_held_out()).select("doc_id")
-
-
 def quality_scores(spark: SparkSession, data_dir: str, *, sample_rows: int = 20_000) -> DataFrame:
     """Score every document with a classifier that learns from the documents labelled as good, and from no bad ones."""
     measured = quality_classifier.measure_documents(read_corpus_table(spark, data_dir, "documents"))
     model = quality_classifier.fit_quality_model(measured, trusted_ids(spark, data_dir), sample_rows)
     scored = quality_classifier.with_scores(measured, model)
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def blocked_urls(spark: SparkSession, data_dir: str, *, rules: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Allow or block every page by ``rules``, each a verdict, a host and a path, or else by the table ``blocklist``."""
+    pages, blocklist = (read_corpus_table(spark, data_dir, name) for name in ("pages", "blocklist"))
+    return url_filter.judge_urls(pages.select("page_id", "url"), blocklist, [url_filter.UrlRule(*one) for one in rules])
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, *, percent: int = 75) -> DataFrame:
@@ -118,9 +114,5 @@ def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(documents, quality_rules.language_references(documents)).drop("text", "lang")
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
-
-
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
