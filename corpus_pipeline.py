@@ -7,6 +7,7 @@ folder with the ``labels`` and ``benchmark`` tables. All but the last return the
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.llm import decontamination, jobs, near_duplicates, packing, quality_classifier, quality_rules
+from cardsift.llm.inputs import read_corpus_table, trusted_ids
 from cardsift.llm.tokenizer import tokenizer_path
 from cardsift.sources.scratch import materialized
 
@@ -14,7 +15,7 @@ from cardsift.sources.scratch import materialized
 def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that learned from the trusted documents and from ``docs`` as a whole."""
     measured = quality_classifier.measure_documents(docs)
-    model = quality_classifier.fit_quality_model(measured, jobs.trusted_ids(spark, sf_dir))
+    model = quality_classifier.fit_quality_model(measured, trusted_ids(spark, sf_dir))
     return quality_classifier.drop_low_quality(docs, model)
 
 
@@ -30,7 +31,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what holds a passage of a benchmark item."""
-    return decontamination.drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored in the shared folder, so no stage is ever run twice."""
-    docs = jobs.read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
