@@ -86,18 +86,20 @@ def _examples(templates: Templates, ordinary: Sequence[Sequence[str]]) -> Iterat
     chance = random.Random(0)
     classes = [*((texts, EXAMPLES_PER_FAMILY) for texts in templates.values()), (OTHER_WORDINGS, UNKNOWN_EXAMPLES)]
     for label, (texts, count) in enumerate(classes):
-        for _ in range(count):
-            words = words_of(chance.choice(texts))
-            if len(words) > EXCERPT_WORDS:
-                first = chance.randrange(len(words) - EXCERPT_WORDS + 1)
-                words = words[first : chance.randint(first + EXCERPT_WORDS, len(words))]
-            else:
-                words = words_of(chance.choice(FRAMES).format(" ".join(words)))
+        wordings = [wording for text in texts for wording in _wordings(words_of(text))]
+        for words in chance.choices(wordings, k=count):
             around = chance.choice(ordinary) if ordinary and chance.random() < 0.5 else ()
             yield _grams([word for word in words if chance.random() > DROPPED_WORD_SHARE]).union(around), label
     yield from ((set(found), len(templates)) for found in ordinary)
 
 
+def _wordings(words: list[str]) -> list[list[str]]:
+    """A name in every frame, or every excerpt of a quotation."""
+    if len(words) > EXCERPT_WORDS:
+        return [words[first : first + EXCERPT_WORDS] for first in range(len(words) - EXCERPT_WORDS + 1)]
+    return [words_of(frame.format(" ".join(words))) for frame in FRAMES]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
