@@ -36,7 +36,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             return numbered_in_files(rows).select(*header, F.col("row_overall").alias("profile_id"))
         return rows
     stored = open_table(spark, path).read()
-    return stored.select(*(column for column in stored.columns if column in INPUTS[name]))
+    rows = stored.select(*(column for column in stored.columns if column in INPUTS[name]))
+    # Baseline labels are repeated with their transactions, whereas the truth has one row for each.
+    return rows.distinct() if path.endswith("/baseline_labels") else rows
 
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> str | None:

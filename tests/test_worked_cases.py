@@ -73,8 +73,8 @@ def test_reviews_move_outcomes(spark, tmp_path):
         {"review_id": 3, "transaction_id": 3, "new_label": "LEGIT", "withdrawn": False, "reviewed_at": PAID},
         {"review_id": 4, "transaction_id": 4, "new_label": "FRAUD", "withdrawn": False, "reviewed_at": later},
     ]
-    said = predictions("v1", "classification", *["FRAUD"] * 4)
-    folder = write_tables(tmp_path, ground_truth=truth(*["FRAUD"] * 3), label_reviews=reviews, recorded_predictions=said)
+    said, known = predictions("v1", "classification", *["FRAUD"] * 4), truth(*["FRAUD"] * 3)
+    folder = write_tables(tmp_path, ground_truth=known, label_reviews=reviews, recorded_predictions=said)
     moves = [("NONE", "TP"), ("TP", "FP"), ("TP", "NONE"), ("TP", "TP")]
     assert rows_of(labels.restate_outcomes(spark, folder)) == [("v1", *move, 1) for move in moves]
 
@@ -104,13 +104,15 @@ def test_history_holds_only_what_was_known_before_the_payment(spark, tmp_path):
 def test_a_profile_is_stale_once_its_customer_has_moved(spark, tmp_path):
     moved = [payment(number, merchant_country="US") for number in range(5)]
     folder = write_tables(tmp_path, card_transactions=moved, customer_profiles=[PROFILE])
-    assert rows_of(profiles.stale_profile_report(spark, folder)) == [(1, 5, 25, "Country differs from customer pattern")]
+    report = profiles.stale_profile_report(spark, folder)
+    assert rows_of(report) == [(1, 5, 25, "Country differs from customer pattern")]
 
 
 def test_a_placebo_profile_accepts_the_payment_that_it_happens_to_describe(spark, tmp_path):
     drawn = generate_profiles(spark.sql("SELECT 1L AS customer_id")).first()
     habits = {"merchant_country": drawn.common_country, "merchant_category": drawn.preferred_category}
-    tables = {"card_transactions": [payment(1, **habits), payment(2, customer_id=9)], "ground_truth": truth("FRAUD", "")}
+    transactions = [payment(1, **habits), payment(2, customer_id=9)]
+    tables = {"card_transactions": transactions, "ground_truth": truth("FRAUD", "LEGIT")}
     folder = write_tables(tmp_path, customer_profiles=[PROFILE | {"avg_amount": 1.0}], **tables)
     expected = [("placebo", 0, 1, 0, 1, 1), ("stored", 1, 1, 0, 0, 1)]
     assert rows_of(profiles.placebo_profile_backtest(spark, folder)) == expected
