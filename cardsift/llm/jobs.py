@@ -110,8 +110,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repetition and its distance from the rest of its language."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return quality_rules.judge_quality(documents, quality_rules.language_references(documents)).drop("text", "lang")
+    return quality_rules.judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Rejecting documents that repeat themselves, or whose characters and common words are unlike their language's.
 
-A language's reference is its histogram of character classes and of its commonest words, counted over a whole corpus. A
-document is compared with it by Jensen-Shannon distance, from 0 (alike) to 1 (nothing shared). A short text differs from
-any reference by chance, so the limits widen by the expected sampling noise, and very short texts are not compared.
+A language's reference is a histogram of character classes and one of its commonest words, taken from all its documents.
+A document is compared with them by Jensen-Shannon distance, from 0 (alike) to 1 (nothing shared). A short text differs
+from any reference by chance, so the limits widen by the expected sampling noise, and very short texts are not compared.
 
-Words are runs of anything but ASCII white space. Everything here is a DataFrame expression.
+Everything here is a DataFrame expression.
 """
 
 import math
@@ -13,97 +13,50 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import let, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import attach, document_key, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.text_measures import CHARACTER_CLASSES, split_at_white_space, with_measures
 from cardsift.operators.rows import computed_once, first_per_group
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
-REPEAT_WINDOW = 5
-
-# Besides these, letters that are not capitals form a class, and so does everything left over.
-CHARACTER_CLASSES = {
-    "white_space": r"\x20\x09-\x0D",
-    "capitals": r"\p{Lu}\p{Lt}",
-    "digits": r"\p{N}",
-    "punctuation": r""".,;:?'"()\-\p{Pi}\p{Pf}、。，""",
-}
-SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_CLASS_COUNT = len(CHARACTER_CLASSES) + 2
-
-RESULT_COLUMNS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "base_failed",
-    "kept",
-    "character_distance",
-    "word_distance",
-    "reason",
-)
+BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+# The words that mark a language are its short function words, and only those can be common words.
+FUNCTION_WORD_LETTERS = 5
 
 
 @dataclass(frozen=True)
-class QualityLimits:
-    """What a document may not exceed, and from which length on it is compared with a reference."""
+class QualityRules:
+    """What a document may not exceed, from which length on it is compared, and what makes a reference."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_character_distance: float = 0.2
-    max_word_distance: float = 0.36
+    max_word_distance: float = 0.24
     compare_from_characters: int = 100
     compare_from_words: int = 50
+    common_words: int = 10
+    min_reference_words: int = 5_000
 
 
-def language_references(documents: DataFrame, common_words: int = 16, min_words: int = 5_000) -> DataFrame:
-    """Per ``lang``: ``character_shares``, ``common_words`` and ``word_shares``, whose last entry is all other words.
-
-    All texts count. A character class gets its median share and only words of letters can be common, so that the junk
-    in a corpus does not become its norm. The null language, and one with under ``min_words`` words, has no reference.
-    """
-    texts = spread(documents.where("lang IS NOT NULL AND text != ''").select("lang", "text"))
-    frequencies = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    totals = frequencies.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
-    order = [F.col("word").rlike(r"^[\p{L}\p{M}]+$").desc(), F.desc("count"), "word"]
-    leading = first_per_group(frequencies, ["lang"], order, common_words, "rank")
-    common = leading.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(rank, word, count))) AS common"))
-
-    counts = let(_unusual(F.col("text")), lambda rest: _class_counts("text", rest))
-    # Rounded shares take few values, which bounds the memory of an exact median.
-    medians = F.array(*(F.median(F.round(F.col("shares")[place], 3)) for place in range(_CLASS_COUNT)))
-    characters = computed_once(texts, shares=_shares(counts)).groupBy("lang").agg(medians.alias("medians"))
-
-    references = common.join(totals, "lang").join(characters, "lang")
-    return materialized(
-        references.select(
-            "lang",
-            _shares(F.col("medians")).alias("character_shares"),
-            F.col("common.word").alias("common_words"),
-            _shares(_with_remainder(F.col("common.count"), F.col("total"))).alias("word_shares"),
-        )
-    )
-
-
-def judge_quality(documents: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Add the ``RESULT_COLUMNS`` to rows with ``text`` and ``lang``, replacing any columns of those names.
+def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """For each row of ``doc_id``, ``text`` and ``lang``: its id, the ``BASE_COLUMNS`` and the verdict.
 
-    ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier line,
-    and ``n_repeat_words`` the words in five-word windows that occur more than once. ``base_failed`` means too few or
-    too many repeated words. ``reason`` names the first rule that failed, and is null for a ``kept`` document.
+    ``base_failed`` means too few words or too many repeated ones. ``reason`` names the first rule that failed, and is
+    null for a ``kept`` document. ``character_distance`` and ``word_distance`` are null, and hold nothing against a
+    document, if it is under their least length or its language is null or has too few words to be a reference.
 
-    Every row is judged alone and whole, so repeated rows and null ids stay as they are and an empty table stays empty.
-    A null text is empty and fails. Without a reference for its language, or under the least length, a distance is null
-    and does not count against the document.
+    Texts count whole, and a null one is empty and fails. Null ids and repeated rows stay as they are. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    return unwrapped(_judged(documents, references, limits), *RESULT_COLUMNS)
+    verdict = ("base_failed", "kept", "character_distance", "word_distance", "reason")
+    return _judged(documents, rules).select("document.doc_id", *BASE_COLUMNS, *verdict)
 
 
-def drop_divergent(documents: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their own columns only."""
-    return unwrapped(_judged(documents, references, limits).where("kept"))
+def drop_divergent(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns."""
+    rejected = materialized(_judged(documents, rules).where("NOT kept").select("document", "kept").distinct())
+    return unwrapped(attach(wrapped(documents, _key()), rejected, "document", "document").where("kept IS NULL"))
 
 
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
@@ -112,123 +65,75 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     def half(own: Column, other: Column) -> Column:
         return F.when(own > 0, own * F.log2(2 * own / (own + other)) / 2).otherwise(0.0)
 
-    return F.sqrt(F.greatest(_total(F.zip_with(p, q, lambda a, b: half(a, b) + half(b, a)), "double"), F.lit(0.0)))
-
-
-def _judged(documents: DataFrame, references: DataFrame, limits: QualityLimits) -> DataFrame:
-    rows = lookup(wrapped(spread(documents), "lang", text_or_empty().alias("text")), references, ["lang"], "text")
-    words, rest, n_words, n_chars = map(F.col, ("words", "rest", "n_words", "n_chars"))
-    rows = computed_once(rows, words=_words(F.col("text")), rest=_unusual(F.col("text")), n_chars=F.length("text"))
-
-    character_distance = jensen_shannon_distance(_shares(_class_counts("text", rest)), F.col("character_shares"))
-    word_distance = jensen_shannon_distance(_shares(_word_counts(words, F.col("common_words"))), F.col("word_shares"))
-    has_reference = F.col("common_words").isNotNull()
-    rows = computed_once(
-        rows,
-        n_words=F.size(words).cast("bigint"),
-        word_chars=(n_chars - _white_space("text", rest)).cast("bigint"),
-        n_symbols=_count_of(SYMBOLS, rest).cast("bigint"),
-        n_dup_lines=_duplicate_lines(F.col("text")).cast("bigint"),
-        n_repeat_words=_repeated_words(words),
-        character_distance=F.when(has_reference & (n_chars >= limits.compare_from_characters), character_distance),
-        word_distance=F.when(has_reference & (F.size(words) >= limits.compare_from_words), word_distance),
-    )
-
-    too_short = n_words < limits.min_words
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    odd_characters = _beyond("character_distance", limits.max_character_distance, "character_shares")
-    odd_words = _beyond("word_distance", limits.max_word_distance, "word_shares")
-    reason = F.when(too_short, "too_short").when(repetitive, "repetitive")
-    reason = reason.when(odd_characters, "characters").when(odd_words, "common_words")
-    return rows.withColumns({"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()})
-
-
-def _beyond(distance: str, limit: float, reference: str) -> Column:
-    """n draws from the reference itself diverge from it by about (bins - 1) / (8 n ln 2). A word counts as one draw."""
-    chance = F.try_divide(F.size(reference) - 1, 8 * math.log(2) * F.col("n_words"))
-    return F.col(distance) ** 2 > limit**2 + chance
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
-def _unusual(text: Column) -> Column:
-    """The text without a to z and spaces. Little of most texts is left, so counting classes in it is cheap."""
-    return F.regexp_replace(text, "[a-z ]+", "")
-
+    return F.sqrt(F.abs(_total(F.zip_with(p, q, lambda a, b: half(a, b) + half(b, a)))))
 
-def _count_of(characters: str, text: Column) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
+def _key() -> Column:
+    """The verdict depends on the language too."""
+    return document_key(text=F.struct("text", "lang")).alias("document")
 
-def _spaces(text: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
+def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    texts = spread(documents).select(_key(), "lang", text_or_empty().alias("text"))
+    counted = with_measures(lookup(texts, _common_words(texts, rules), ["lang"], "document"), rules.common_words)
+    measured = materialized(counted.select("document", "lang", *BASE_COLUMNS, "n_chars", "class_counts", "word_counts"))
+    histograms = computed_once(
+        measured,
+        character_shares=_shares("class_counts", "n_chars", rules.compare_from_characters),
+        word_shares=_shares("word_counts", "n_words", rules.compare_from_words),
+    )
+    compared = computed_once(
+        lookup(histograms, _references(histograms, rules), ["lang"], "document"),
+        character_distance=jensen_shannon_distance(F.col("character_shares"), F.col("usual_characters")),
+        word_distance=jensen_shannon_distance(F.col("word_shares"), F.col("usual_words")),
+    )
 
-def _white_space(text: str, rest: Column) -> Column:
-    return _spaces(text) + _count_of(CHARACTER_CLASSES["white_space"], rest)
-
-
-def _class_counts(text: str, rest: Column) -> Column:
-    def counts(spaces: Column) -> Column:
-        found = {name: _count_of(characters, rest) for name, characters in CHARACTER_CLASSES.items()}
-        found["white_space"] += spaces
-        letters = F.length(text) - F.length(rest) - spaces + _count_of(SMALL_LETTERS, rest)
-        return F.array(letters, *found.values())
-
-    return _with_remainder(let(_spaces(text), counts), F.length(text))
-
-
-def _word_counts(words: Column, common_words: Column) -> Column:
-    def counts(places: Column) -> Column:
-        return F.transform(common_words, lambda _, index: F.size(places) - F.size(F.array_remove(places, index + 1)))
-
-    places = F.array_remove(F.transform(words, lambda word: F.array_position(common_words, word).cast("int")), 0)
-    return _with_remainder(let(places, counts), F.size(words))
-
-
-def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
-
-
-def _repeated_words(words: Column) -> Column:
-    """Windows are compared by 64-bit hashes, which are sorted only if some are equal."""
-
-    def window_hash(start: Column) -> Column:
-        return F.xxhash64(*(words[start + offset] for offset in range(REPEAT_WINDOW)))
+    too_short = F.col("n_words") < rules.min_words
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    reason = (
+        F.when(too_short, "too_short")
+        .when(repetitive, "repetitive")
+        .when(_beyond("character_distance", rules.max_character_distance, "usual_characters"), "characters")
+        .when(_beyond("word_distance", rules.max_word_distance, "usual_words"), "common_words")
+    )
+    return compared.withColumns({"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()})
 
-    def covered(hashes: Column) -> Column:
-        ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))))
-        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(has_repeats, let(let(ordered, repeated_starts), words_in_windows))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"]
-            return (window["hash"] == before) | (window["hash"] == after)
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    words = texts.select("lang", F.explode(split_at_white_space(F.col("text"))).alias("word"))
+    short = words.where(f"length(word) BETWEEN 1 AND {FUNCTION_WORD_LETTERS}").groupBy("lang", "word").count()
+    of_letters_first = [F.col("word").rlike(r"^[\p{L}\p{M}]+$").desc(), F.desc("count"), "word"]
+    leading = first_per_group(short, ["lang"], of_letters_first, rules.common_words, "rank")
+    return materialized(leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words")))
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
 
-    def words_in_windows(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
-        return _total(new_words, "bigint")
+def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each bin gets its median share, so that the junk in a corpus does not become its norm."""
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_hash)
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(hashes, covered)), F.lit(0).cast("bigint"))
+    def usual(shares: str, bins: int) -> Column:
+        # Rounded shares take few values, which bounds the memory of an exact median.
+        medians = F.array_compact(F.array(*(F.median(F.round(F.get(shares, place), 3)) for place in range(bins + 1))))
+        return F.transform(medians, lambda median: F.try_divide(median, _total(medians)))
 
+    references = histograms.groupBy("lang").agg(
+        F.sum("n_words").alias("total_words"),
+        usual("character_shares", len(CHARACTER_CLASSES)).alias("usual_characters"),
+        usual("word_shares", rules.common_words).alias("usual_words"),
+    )
+    return materialized(references.where(F.col("total_words") >= rules.min_reference_words))
 
-def _total(values: Column, sql_type: str) -> Column:
-    return F.aggregate(values, F.lit(0).cast(sql_type), lambda so_far, value: so_far + value)
 
+def _shares(counts: str, total: str, least_total: int) -> Column:
+    """The counts' shares of the total and then the remaining share; null if the total is too small."""
+    all_counts = F.array_append(F.col(counts).cast("array<double>"), F.col(total) - _total(F.col(counts)))
+    return F.when(F.col(total) >= max(least_total, 1), F.transform(all_counts, lambda count: count / F.col(total)))
 
-def _with_remainder(counts: Column, total: Column) -> Column:
-    return let(counts.cast("array<bigint>"), lambda known: F.array_append(known, total - _total(known, "bigint")))
 
+def _beyond(distance: str, limit: float, reference: str) -> Column:
+    """n draws from the reference itself diverge from it by about (bins - 1) / (8 n ln 2). A word counts as one draw."""
+    chance = F.try_divide(F.size(reference) - 1, 8 * math.log(2) * F.col("n_words"))
+    return F.col(distance) ** 2 > limit**2 + chance
 
-def _shares(counts: Column) -> Column:
-    def divided(known: Column) -> Column:
-        return let(_total(known, "double"), lambda total: F.transform(known, lambda count: F.try_divide(count, total)))
 
-    return let(counts, divided)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
