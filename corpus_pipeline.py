@@ -21,7 +21,7 @@ def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_typical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repeats itself, or diverges from the other documents of its language."""
-    return quality_rules.drop_divergent(docs, quality_rules.language_references(docs))
+    return quality_rules.drop_divergent(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
