@@ -8,25 +8,31 @@ texts whole, and gives the same ids. A tokenizer that fails a probe of this equa
 """
 
 import os
+import re
 import string
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
 # A worker remembers this many fragments, about 200 MB. The frequent ones are among the first that it meets.
 REMEMBERED_FRAGMENTS = 1_300_000
 LONGEST_REMEMBERED = 32
-FRAGMENTS_PER_CALL = 64
 
-# A cut always falls between these two characters, so no fragment holds them both.
-_SEPARATOR = "~\t"
-_PROBE = ["It's 12,345 o'clock...  Où est-ce?\n\n\tDon't (really)!\r\n a  b \n c=d[0]; ß 日本語 é. ", " x", "A"]
+# A fragment of just these letters is a single pre-token, and can go straight to the tokenizer's model.
+_LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
+_PROBE = [
+    "It's 12,345 o'clock...  Où est-ce?\n\n\tDon't (really)!\r\n a  b \n c=d[0]; ß 日本語 é.\nNext\n\nline ",
+    f" camelCase McDONALD Größe {_LATIN}",
+    "A",
+]
 
 _OTHER, _LETTER, _DIGIT, _PUNCTUATION, _SPACE = range(5)
 _BYTE_CLASSES = np.full(256, _OTHER, np.uint8)
@@ -74,32 +80,22 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN}
+        self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
         self._remembered: dict[str, bytes] = {}
-        self._tokenizer = self._load(definition)
-        expected = self._whole(pa.array(_PROBE))
-        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self.by_fragment = all(map(np.array_equal, self._by_fragment(pa.array(_PROBE)), expected))
-        if not self.by_fragment:
-            self._tokenizer = self._load(definition)
+        self.by_fragment = all(map(np.array_equal, self._by_fragment(pa.array(_PROBE)), self._whole(pa.array(_PROBE))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets between which each text's ids lie."""
         return self._by_fragment(texts) if self.by_fragment else self._whole(texts)
 
-    @staticmethod
-    def _load(definition: str) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._ids(text), ID).tobytes() for text in texts.to_pylist()]
-        return _flatten(pa.array(encoded, pa.large_binary()), ID)
+        return _flatten(pa.array([_packed(self._ids(text)) for text in texts.to_pylist()], pa.large_binary()), ID)
 
     def _by_fragment(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = _flatten(texts.cast(pa.large_binary()), np.dtype(np.uint8))
@@ -107,26 +103,32 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
         distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, offsets = _flatten(pa.array(self._look_up(distinct), pa.large_binary()).take(fragments.indices), ID)
+        known = list(map(self._remembered.get, distinct))
+        encoded = [self._learn(fragment) if ids is None else ids for fragment, ids in zip(distinct, known, strict=True)]
+        ids, offsets = _flatten(pa.array(encoded, pa.large_binary()).take(fragments.indices), ID)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, fragments: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, fragments))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        joined: list[int] = []
-        for first in range(0, len(unknown), FRAGMENTS_PER_CALL):
-            some = [fragments[place] for place in unknown[first : first + FRAGMENTS_PER_CALL]]
-            joined += self._ids(_SEPARATOR.join(some) + _SEPARATOR)
-
-        ids = np.array(joined, ID)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR)) * ID.itemsize
-        data, start = ids.tobytes(), 0
-        for place, end in zip(unknown, ends.tolist(), strict=True):
-            encoded[place], start = data[start:end], end + ID.itemsize
-        for place in unknown[: REMEMBERED_FRAGMENTS - len(self._remembered)]:
-            if len(fragments[place]) <= LONGEST_REMEMBERED:
-                self._remembered[fragments[place]] = encoded[place]
-        return encoded
+    def _learn(self, fragment: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(fragment):
+            ids = _packed([token.id for token in self._model.tokenize(fragment.translate(self._spelling))])
+        else:
+            ids = _packed(self._ids(fragment))
+        if len(fragment) <= LONGEST_REMEMBERED and len(self._remembered) < REMEMBERED_FRAGMENTS:
+            self._remembered[fragment] = ids
+        return ids
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _prepared(self, text: str) -> str:
+        """The text as the tokenizer's model would see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _flatten(values: pa.LargeBinaryArray, item: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +140,7 @@ def _flatten(values: pa.LargeBinaryArray, item: np.dtype) -> tuple[np.ndarray, n
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where texts meet, where white space follows a visible character, and where punctuation follows a letter."""
+    """Where texts meet, where white space or punctuation ends a word, and where a word follows a lone line feed."""
     classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES.tobytes()), np.uint8)
     before, after = classes[:-1], classes[1:]
     visible = (before != _OTHER) & (before != _SPACE)
@@ -146,5 +148,6 @@ def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     visible[1:] |= data[:-2] >= 0xC3
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible & (after == _SPACE) | (before == _LETTER) & (after == _PUNCTUATION)
+    is_cut[2:-1] |= visible[:-1] & (data[1:-1] == ord("\n")) & (after[1:] == _LETTER)
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
