@@ -103,10 +103,8 @@ def payment(transaction_id: int, **fields: object) -> dict:
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every input table in the folder."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
