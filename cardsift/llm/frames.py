@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.skew import lookup, use_all_cores
 
-# Up to this many fixed-width keys, some 100 MB in memory, are broadcast so that the texts need not be shuffled.
+# Up to this many fixed-width keys, some 130 MB in memory, are broadcast so that the texts need not be shuffled.
 BROADCAST_KEYS_SETTING = "spark.cardsift.llm.maxBroadcastKeys"
-DEFAULT_BROADCAST_KEYS = 1_500_000
+DEFAULT_BROADCAST_KEYS = 1_000_000
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 << 20
@@ -47,12 +47,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def are_few(stored: DataFrame) -> bool:
+    """Whether a stored table of fixed-width rows is short enough to be broadcast."""
+    return stored.count() <= int(stored.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
 def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a ``stored`` table of fixed-width rows, one per key.
 
     It is broadcast if its count allows. Otherwise both sides are shuffled, and hot keys are split by ``spread_by``.
     """
-    most = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    if stored.count() <= most:
-        return rows.join(F.broadcast(stored), key, "left")
-    return lookup(rows, stored, [key], spread_by)
+    return rows.join(F.broadcast(stored), key, "left") if are_few(stored) else lookup(rows, stored, [key], spread_by)
