@@ -6,6 +6,7 @@ out of order costs a longer look back but is never lost.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,3 +68,12 @@ class RecentRows:
         elif not is_stored(self.table, batch):
             known = rows.unionByName(self.table.read()) if self.table.exists else rows
             self.table.replace(known.where(F.col("micros") >= needed_from), batch=batch, horizon=needed_from, **notes)
+
+
+def added_up(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """For each ``key`` of a batch's rows, the sums of their other columns together with its ``stored`` totals."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+    totals = rows.groupBy(*key).agg(*sums)
+    if stored is None:
+        return totals
+    return totals.union(stored.join(totals, list(key), "left_semi").select(totals.columns)).groupBy(*key).agg(*sums)

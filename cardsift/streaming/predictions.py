@@ -14,8 +14,8 @@ from cardsift.session import run_together
 from cardsift.sources.inputs import read_feed, stream_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.scratch import cached, materialized
-from cardsift.streaming.memory import RecentRows, SeenRows
-from cardsift.streaming.runner import CATCH_UP, Pace, add_batch_totals, run_stream, store_batch
+from cardsift.streaming.memory import RecentRows, SeenRows, added_up
+from cardsift.streaming.runner import CATCH_UP, Pace, run_stream, store_batch
 
 OUTAGE_MIN_FAILURES = 3
 
@@ -111,7 +111,9 @@ def stream_token_rate(
                 "bigint(error_code IS NOT NULL) AS failed",
                 "total_tokens",
             )
-            add_batch_totals(rates, in_windows, batch, outage=f"failed >= greatest({OUTAGE_MIN_FAILURES}, calls / 2)")
+            totals = added_up(in_windows, rates.read() if rates.exists else None, rates.key)
+            outage = f"failed >= {OUTAGE_MIN_FAILURES} AND 2 * failed >= calls AS outage"
+            store_batch(rates, totals.selectExpr("*", outage), batch)
             seen.add(calls, batch)
 
     replies = read_replies(stream_input(spark, data_dir, "model_calls", pace.files_per_batch))

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsift.sources.tables import KeyedTable, Table
 
@@ -50,13 +49,3 @@ def store_batch(table: Table, rows: DataFrame, batch: int, **notes: object) -> N
     else:
         table.append(rows, batch=batch, **notes)
         table.merge_appends()
-
-
-def add_batch_totals(table: KeyedTable, rows: DataFrame, batch: int, **derived: str) -> None:
-    """Add the rows' measures to the stored totals of their keys; ``derived`` columns are SQL on the new totals."""
-    measures = [F.sum(name).alias(name) for name in rows.columns if name not in table.key]
-    totals = rows.groupBy(table.key).agg(*measures)
-    if table.exists:
-        stored = table.read().drop(*derived).join(totals, table.key, "left_semi")
-        totals = totals.unionByName(stored).groupBy(table.key).agg(*measures)
-    store_batch(table, totals.selectExpr("*", *(f"{sql} AS {name}" for name, sql in derived.items())), batch)

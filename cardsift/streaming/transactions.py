@@ -1,11 +1,12 @@
 """Jobs on the stream of card transactions."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import hour_start
+from cardsift.functions.clock import MICROS_PER_DAY, epoch_micros, hour_start
 from cardsift.functions.money import cents, whole_cents
 from cardsift.inference import stand_ins
 from cardsift.inference.replies import Replies
@@ -20,11 +21,13 @@ from cardsift.operators.profiles import (
 )
 from cardsift.operators.scoring import with_both_scores, with_risk_score
 from cardsift.session import run_together
-from cardsift.sources.inputs import read_input, stream_input
+from cardsift.sources.inputs import read_feed, read_input, stream_input
 from cardsift.sources.outputs import Outputs
-from cardsift.sources.scratch import cached
-from cardsift.streaming.memory import SeenRows
-from cardsift.streaming.runner import CATCH_UP, Pace, add_batch_totals, run_stream, store_batch
+from cardsift.sources.scratch import cached, materialized
+from cardsift.streaming.memory import RecentRows, SeenRows, added_up
+from cardsift.streaming.runner import CATCH_UP, Pace, run_stream, store_batch
+
+log = logging.getLogger(__name__)
 
 
 def stream_score_transactions(
@@ -85,34 +88,51 @@ def stream_hourly_risk_counts(
     output_dir: str | None = None,
     *,
     late_after_hours: int = 24,
+    spare_days: int = 2,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep counts and amounts per payment hour and risk band up to date in ``hourly_risk``.
 
     A transaction that arrives more than ``late_after_hours`` after it was paid goes to ``late_transactions`` instead.
-    Lateness is judged from the row itself, so nothing depends on the order of the files or on how they are batched.
+    Lateness is judged from the row itself. Repeats share their ``received_at``, so ids are forgotten ``spare_days``
+    after it. The hours of a row that comes later still are counted again from the feed itself, so nothing depends on
+    the order of the files or on how they are batched.
     """
     outputs = Outputs(spark, output_dir)
     hours = outputs.keyed_table("hourly_risk", "hour_start", "rule_label")
-    late = outputs.table("late_transactions")
-    seen = SeenRows(outputs.table("hourly_risk_ids"), "transaction_id", "received_at")
+    late = outputs.keyed_table("late_transactions", "transaction_id")
+    spare = spare_days * MICROS_PER_DAY
+    recent = RecentRows(outputs.table("recent_transactions"), spare)
     is_late = F.expr(f"received_at > ts + INTERVAL {late_after_hours} HOURS")
 
+    def on_time(transactions: DataFrame) -> DataFrame:
+        counted = with_risk_score(transactions.where(~is_late)).select(
+            "transaction_id",
+            epoch_micros("received_at").alias("micros"),
+            hour_start("ts").alias("hour_start"),
+            "rule_label",
+            "amount",
+        )
+        return counted.distinct()
+
+    def add_to_hours(delivered: DataFrame, batch: int) -> None:
+        arrivals, stored = on_time(delivered), hours.read() if hours.exists else None
+        if recent.table.exists:
+            arrivals = arrivals.join(recent.table.read(), "transaction_id", "left_anti")
+        first, last = delivered.select(F.min(epoch_micros("received_at")), F.max(epoch_micros("received_at"))).first()
+        if first is not None and first < recent.horizon:
+            log.warning("Transactions came far out of order: their hours are counted again from the whole feed")
+            stale = materialized(arrivals.where(F.col("micros") < recent.horizon).select("hour_start").distinct())
+            again = on_time(read_feed(spark, data_dir, "card_transactions")).join(stale, "hour_start", "left_semi")
+            arrivals = materialized(arrivals.join(stale, "hour_start", "left_anti").unionByName(again))
+            stored = stored.join(stale, "hour_start", "left_anti")
+        measures = arrivals.select(*hours.key, F.expr("1L AS n"), F.zeroifnull(cents()).alias("amount_cents"))
+        store_batch(hours, added_up(measures, stored, hours.key), batch)
+        recent.add(arrivals.select("transaction_id", "micros"), batch, None if last is None else last - spare)
+
     def count(delivered: DataFrame, batch: int) -> None:
-        arrivals = seen.new_in(delivered)
-        with cached(arrivals):
-            on_time = with_risk_score(arrivals.where(~is_late)).select(
-                hour_start("ts").alias("hour_start"),
-                "rule_label",
-                F.expr("1L AS n"),
-                F.zeroifnull(cents()).alias("amount_cents"),
-            )
-            run_together(
-                spark,
-                partial(add_batch_totals, hours, on_time, batch),
-                partial(store_batch, late, arrivals.where(is_late), batch),
-            )
-            seen.add(arrivals, batch)
+        set_aside = partial(store_batch, late, delivered.where(is_late).distinct(), batch)
+        run_together(spark, partial(add_to_hours, delivered, batch), set_aside)
 
     stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
     run_stream(stream, outputs.path("_checkpoints/hourly_risk"), count, pace)

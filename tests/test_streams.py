@@ -19,7 +19,7 @@ from cardsift.streaming.transactions import (
 )
 from tests.awkward import awkward_tables
 from tests.expected import SQL_OF_JOB
-from tests.support import CallLog, assert_matches_sql, duck, rows_of, stop_before_commit, write_table
+from tests.support import CallLog, assert_matches_sql, duck, payment, rows_of, stop_before_commit, write_table
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 FILES = 4
@@ -48,7 +48,8 @@ def deliver(folder, files, in_order=True) -> str:
     [
         (stream_score_transactions, "scored_transactions", False),
         (stream_classify_transactions, "streamed_replies_v2", False),
-        (stream_hourly_risk_counts, "late_transactions", False),
+        (stream_hourly_risk_counts, "late_transactions", True),
+        (stream_hourly_risk_counts, "recent_transactions", False),
         (stream_profile_memory, "habit_tallies", False),
         (stream_live_features, "recent_events", True),
         (stream_live_features, "recent_events", False),
@@ -91,6 +92,15 @@ def test_late_transactions_go_to_the_side_table_once_each(spark, awkward_dir, tm
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_hourly_counts_forget_old_ids_and_still_count_a_straggler_once(spark, tmp_path):
+    june = datetime(2025, 6, 1)
+    for part, transactions in enumerate([[payment(1)], [payment(2, ts=june)], [payment(1), payment(3)]]):
+        write_table(tmp_path, "card_transactions", transactions, part)
+    result = stream_hourly_risk_counts(spark, str(tmp_path), str(tmp_path), pace=FILE_BY_FILE)
+    assert rows_of(result) == [(payment(1)["ts"], "LEGIT", 2, 20_000), (june, "LEGIT", 1, 10_000)]
+    assert rows_of(open_table(spark, f"{tmp_path}/recent_transactions").read().select("transaction_id")) == [(2,)]
+
+
 def test_live_features_forget_old_events_and_never_take_a_repeat_for_new(spark, tmp_path):
     start = datetime(2025, 1, 1)
 
