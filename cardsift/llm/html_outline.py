@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)(?![^=]*\")|display\s*:\s*none", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits; browsers show the replacement character.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # A class such as ``has-sidebar`` describes an element's surroundings, not the element.
 _WORDS = re.compile(r"\b(?:has|no|with)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 
@@ -52,14 +54,15 @@ class Outline(NamedTuple):
     """A page's nodes, parents before children, and its text blocks in page order.
 
     A node's ``path`` hashes the site and the way down to it, so it is the same in every page that has that node. Its
-    ``style`` hashes its children. A block is its node's number, its text, and how much of that is link text.
+    ``style`` hashes its children. A block is its node's number, its text, how much of that is link text, and whether
+    the node has had that text before.
     """
 
     paths: list[int]
     parents: list[int]
     roles: list[int]
     styles: list[int]
-    blocks: list[tuple[int, str, int]]
+    blocks: list[tuple[int, str, int, bool]]
 
 
 class OutlineParser:
@@ -111,21 +114,24 @@ class _Tree:
 
     def __init__(self, site: str):
         self.paths, self.parents, self.roles, self.tags = [_hash(site)], [0], [UNNAMED], [""]
-        self.blocks: list[tuple[int, str, int]] = []
+        self.blocks: list[tuple[int, str, int, bool]] = []
         self.in_link = False
         self._children: dict[tuple[int, str, int], int] = {}
+        self._seen: set[tuple[int, str]] = set()
         self._siblings, self._open_tags = Counter(), Counter()
         self._current, self._pending, self._link_chars = 0, [], 0
 
     def add_text(self, text: str) -> None:
-        self._pending.append(html.unescape(text))
+        self._pending.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if self.in_link:
             self._link_chars += len(text)
 
     def end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                self.blocks.append((self._current, text, min(self._link_chars, len(text))))
+                is_repeat = (self._current, text) in self._seen
+                self._seen.add((self._current, text))
+                self.blocks.append((self._current, text, min(self._link_chars, len(text)), is_repeat))
             self._pending, self._link_chars = [], 0
 
     def open(self, tag: str, signature: str, role: int) -> None:
@@ -179,7 +185,7 @@ class _Tree:
             is_comment = above == own == ARTICLE and not titled[node]
             roles.append(FURNITURE if above == FURNITURE or is_comment else own or above)
 
-        found = {roles[node] for node, _, _ in self.blocks}
+        found = {roles[node] for node, *_ in self.blocks}
         declared = next((role for role in (ARTICLE, MAIN) if role in found), None)
         if declared is None:
             return [FURNITURE if role == FURNITURE else UNNAMED for role in roles]

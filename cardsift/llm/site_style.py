@@ -31,7 +31,7 @@ DOUBTING_PAGES = {UNNAMED: 0.25, FURNITURE: 0.25, ARTICLE: 3.0}
 
 _OUTLINE = (
     "paths array<bigint>, parents array<int>, roles array<int>, styles array<bigint>, "
-    "blocks array<struct<node: int, text: string, link_chars: int>>"
+    "blocks array<struct<node: int, text: string, link_chars: int, is_repeat: boolean>>"
 )
 
 
@@ -78,7 +78,8 @@ def style_tree(outlines: DataFrame) -> DataFrame:
 
     unnamed_or_main = F.filter("blocks", lambda block: F.col("roles")[block["node"]] != FURNITURE)
     article = F.xxhash64(F.col("paths")[0], unnamed_or_main)
-    page = F.struct("paths", "styles", F.array_distinct(F.transform("blocks", digest)).alias("blocks"))
+    distinct_blocks = F.filter("blocks", lambda block: ~block["is_repeat"])
+    page = F.struct("paths", "styles", F.transform(distinct_blocks, digest).alias("blocks"))
     distinct_pages = outlines.groupBy(article).agg(F.min(page).alias("page")).select("page.*")
 
     styles = distinct_pages.selectExpr("inline(arrays_zip(paths, styles)) AS (path, style)").groupBy("path", "style")

@@ -27,13 +27,13 @@ def pages(spark, rows):
         ('<nav>n</nav><div class="has-sidebar">a<div id=cookieBar>c</div><p hidden>h</div><form>f</form>', ["a"]),
         ("<form><p>x<article><header><h1>t</h1></header>a<article>reply</article><footer>f</article>", ["t", "a"]),
         ("<header><h1>site</h1></header><aside><article>teaser</article></aside><p>x<main>a</main>", ["a"]),
-        ("<div>" * 5_000 + "deep" + "</p>" * 5_000, ["deep"]),
+        ("<div>" * 5_000 + "deep&#" + "9" * 5_000 + "</p>" * 5_000, ["deep\ufffd"]),
     ],
     ids=["inline", "unseen", "implied ends", "named", "article", "main", "deep"],
 )
 def test_what_the_markup_leaves_of_a_page(page, blocks):
     outline = OutlineParser().parse(page, "site")
-    assert [text for node, text, _ in outline.blocks if outline.roles[node] != FURNITURE] == blocks
+    assert [text for node, text, *_ in outline.blocks if outline.roles[node] != FURNITURE] == blocks
 
 
 @given(st.lists(st.sampled_from("< > </ p div article a main h1 script <!-- --> = ' \" &# ; x é".split() + [" "])))
@@ -67,8 +67,9 @@ def test_a_fixed_notice_goes_from_within_articles_and_changing_adverts_from_arou
 
 
 def test_odd_pages_keep_their_rows_and_columns(spark):
-    long_text = line(1, 100_000)
-    rows = [(1, None, None), (2, "", ""), (None, None, "<p>😀 é"), *[(3, "http://a.example", f"<p>{long_text}")] * 2]
+    long_text = "\n".join([line(1, 50_000), *map(str, range(100_000))])
+    long_page = (3, "http://a.example", "<p>" + long_text.replace("\n", "<p>"))
+    rows = [(1, None, None), (2, "", ""), (None, None, "<p>😀 é"), long_page, long_page]
     result = extract_main_text(pages(spark, rows).selectExpr("*", "1 AS layout", "2 AS Text"))
     assert result.columns == ["page_id", "url", "layout", "text", "n_chars"]
     found = sorted((row.n_chars, row.text) for row in result.collect())
