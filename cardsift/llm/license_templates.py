@@ -101,22 +101,10 @@ OTHER_WORDINGS = (
     "same license as the original",
     "end user license agreement",
     "driving license",
+    "Apache 2.0 web server",
+    "sent in cc by mistake",
     "permission of the general public",
     "human rights are not reserved for all of the few",
     "domain name is public",
     "warranty covers parts and labour",
 )
-
-# Only a paragraph with one of these, in any case, can be a notice.
-LEGAL_TERMS = (
-    "licen",
-    "right",
-    "permission",
-    "redistribut",
-    "public domain",
-    "commons",
-    "cc by",
-    "cc-by",
-    "cc0",
-    "gpl",
-)

@@ -1,15 +1,17 @@
 """Finding licence notices in documents and naming their families.
 
-A paragraph is a line of text. It is a notice if it uses a legal term, if the classifier gives a known family enough
-probability, and if it also resembles one of that family's templates. The model is a broadcast table of n-gram weights,
-so the scan is all DataFrame expressions.
+A paragraph is a line of text. It is a notice if the classifier gives a known family enough probability and it also
+resembles one of that family's templates. The model is a broadcast table of n-gram weights, so the scan is all DataFrame
+expressions.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.literals import literal_array
-from cardsift.llm.frames import document_key, spread, unwrapped, wrapped
+from cardsift.functions.literals import literal_array, sql_text
+from cardsift.llm.frames import document_key, let, spread, unwrapped, wrapped
 from cardsift.llm.license_model import (
     EXCERPT_WORDS,
     UNKNOWN,
@@ -21,7 +23,7 @@ from cardsift.llm.license_model import (
     word_pairs,
     words_of,
 )
-from cardsift.llm.license_templates import LEGAL_TERMS, TEMPLATES
+from cardsift.llm.license_templates import TEMPLATES
 from cardsift.operators.rows import computed_once, literal_table, training_sample
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
@@ -31,24 +33,28 @@ MIN_SIMILARITY = 0.75
 
 
 def fit_license_model(documents: DataFrame, templates: Templates = TEMPLATES, sample_rows: int = 500) -> LicenseModel:
-    """Train on the templates, and on one paragraph each from at most ``sample_rows`` documents without legal terms."""
-    sample = training_sample(documents.select("text"), sample_rows, "text").select(F.lower("text").alias("text"))
+    """Train on the templates, and on one ordinary paragraph each from at most ``sample_rows`` documents."""
     lines = F.split("text", "\n")
-    paragraphs = sample.where(~_uses_legal_term("text")).select(lines[F.floor(F.size(lines) / 2)].alias("line"))
+    middle = F.lower(lines[F.floor(F.size(lines) / 2)]).alias("line")
+    sample = _with_words(training_sample(documents.select("text"), sample_rows, "text").dropna().select(middle))
     known = F.array_intersect(F.concat("words", "pairs"), F.split(F.lit("|".join(vocabulary(templates))), r"\|"))
-    return train_license_model(templates, sorted(grams for (grams,) in _with_grams(paragraphs).select(known).collect()))
+    ordinary = _with_pairs(sample.where(~_could_resemble(templates))).select(known)
+    return train_license_model(templates, sorted(grams for (grams,) in ordinary.collect()))
 
 
-def classify_paragraphs(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    """Each paragraph with a legal term: ``document`` (its key), ``paragraph`` (from 0) and the findings on it.
+def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: bool = False) -> DataFrame:
+    """Paragraphs with their ``document`` (its key), their number ``paragraph`` (from 0) and the findings on them.
 
     ``family`` is the likeliest class, with its ``probability``. ``similarity`` is the share of the word pairs of that
-    family's closest template that the paragraph has, or the other way round for an excerpt of a long template.
+    family's closest template that the paragraph has, or the other way round for an excerpt of a long template. Unless
+    ``everything`` is wanted, those that no template at all could make ``confirmed`` are left out.
     """
-    texts = computed_once(spread(documents).select(document_key().alias("document"), "text"), lowered=F.lower("text"))
-    lines = F.posexplode(F.split("lowered", "\n")).alias("paragraph", "line")
-    paragraphs = texts.where(_uses_legal_term("lowered")).select("document", lines).where(_uses_legal_term("line"))
-    grams = _with_grams(paragraphs.distinct()).select(
+    lines = F.posexplode(F.split(F.lower("text"), "\n")).alias("paragraph", "line")
+    keyed = spread(documents).select(document_key().alias("document"), "text")
+    paragraphs = _with_words(keyed.select("document", lines)).drop("line")
+    if not everything:
+        paragraphs = paragraphs.where(_could_resemble(model.templates))
+    grams = _with_pairs(paragraphs.distinct()).select(
         "document",
         "paragraph",
         F.size("pairs").alias("n_pairs"),
@@ -100,15 +106,30 @@ def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     return unwrapped(rows, "license", "probability", "families", "n_notices")
 
 
-def _uses_legal_term(lowered: str) -> Column:
-    return F.greatest(*(F.col(lowered).contains(term) for term in LEGAL_TERMS))
+def _with_words(paragraphs: DataFrame) -> DataFrame:
+    return computed_once(paragraphs, words=F.regexp_extract_all("line", F.lit(WORD), 0))
+
+
+def _with_pairs(paragraphs: DataFrame) -> DataFrame:
+    pairs = "transform(words, (word, at) -> word || ' ' || get(words, at + 1))"
+    return computed_once(paragraphs, pairs=F.array_distinct(F.array_compact(F.expr(pairs))))
+
+
+def _could_resemble(templates: Templates) -> Column:
+    """Resembling a short template takes one of its word pairs at the very least, and a long one most of an excerpt."""
+    pair_sets = [word_pairs(words_of(text)) for texts in templates.values() for text in texts]
+    of_short = {pair for pairs in pair_sets if len(pairs) < EXCERPT_WORDS - 1 for pair in pairs}
+    of_any = set().union(*pair_sets)
 
+    def listed(values: set[str]) -> str:
+        return ", ".join(map(sql_text, sorted(values))) or "NULL"
 
-def _with_grams(paragraphs: DataFrame) -> DataFrame:
-    """Add the ``words`` and the distinct word ``pairs`` of the lower-case ``line``."""
-    worded = computed_once(paragraphs, words=F.regexp_extract_all("line", F.lit(WORD), 0))
-    pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
-    return computed_once(worded, pairs=F.array_distinct(F.array_compact(pairs)))
+    first_words = listed({pair.split()[0] for pair in of_any})
+    pairs = f"transform(words, (word, at) -> if(word IN ({first_words}), word || ' ' || get(words, at + 1), NULL))"
+    in_short = F.expr(f"array({listed(of_short)})")
+    least_of_long = math.ceil(MIN_SIMILARITY * (EXCERPT_WORDS - 1))
+    found = F.expr(f"filter({pairs}, pair -> pair IN ({listed(of_any)}))")
+    return let(found, lambda shared: (F.size(shared) >= least_of_long) | F.arrays_overlap(shared, in_short))
 
 
 def _similarity(template: Column, number: Column) -> Column:

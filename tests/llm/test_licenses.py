@@ -27,6 +27,7 @@ PARAGRAPHS = {
     "The driver lost the license after a night at MIT.": "unknown",
     "The general public has a right to know which Apache helicopters fly.": "unknown",
     "Seats on the right are all reserved.": "unknown",
+    "We moved from the Apache 2.0 web server last year.": "unknown",
 }
 
 
@@ -41,9 +42,13 @@ def test_unseen_wordings_get_their_family_and_lookalikes_stay_unknown(spark, mod
     assert dict(zip(PARAGRAPHS, (row.license for row in scanned), strict=True)) == PARAGRAPHS
 
 
-def test_a_likely_family_counts_only_if_a_template_confirms_it(spark, model):
-    (shuffled,) = classify_paragraphs(documents(spark, [(1, "reserved rights, all of them reserved")]), model).collect()
-    assert (shuffled.similarity, shuffled.confirmed) == (0, False)
+def test_a_likely_family_needs_a_template_and_leaving_paragraphs_out_loses_no_notice(spark, model):
+    quoted = [text for texts in TEMPLATES.values() for text in texts]
+    table = documents(spark, [(0, "Mozilla, MPL"), (1, "\n".join([*PARAGRAPHS, *quoted, prose(1, 2_000)]))])
+    everything, some = classify_paragraphs(table, model, everything=True), classify_paragraphs(table, model)
+    mention = everything.where("document.doc_id = 0").first()
+    assert (mention.family, mention.probability > 0.5, mention.confirmed) == ("mpl", True, False)
+    assert rows_of(everything.where("confirmed")) == rows_of(some.where("confirmed"))
 
 
 @pytest.mark.usefixtures("without_broadcasts")
