@@ -61,7 +61,8 @@ class Replies:
         for portion in portions:
             self.table.append(ask(portion), **self.origin)
             self.table.merge_appends()
-        self.table.create_once(lambda: ask(pending).limit(0), **self.origin)
+        if not self.table.exists:
+            self.table.append(ask(pending).limit(0), **self.origin)
 
     def final(self) -> DataFrame:
         """One row per request: its answer, or else one of its failures, which has an ``error``."""
@@ -73,7 +74,7 @@ class Replies:
     def answer(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """``request`` the rows, and return them, repeats included, each with its ``final`` reply."""
         self.request(rows, source)
-        return lookup(self._with_facts(rows), self.final(), REQUEST_KEY, "transaction_id", source)
+        return lookup(self._with_facts(rows), self.final(), REQUEST_KEY, "transaction_id")
 
     def record_failures(self, replied: DataFrame) -> int:
         """From the result of ``answer``, store ``failed_requests_<version>`` and report how many requests those are."""
