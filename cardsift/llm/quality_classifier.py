@@ -9,12 +9,15 @@ corpus, and among its top scores, where bad text is absent, the corpus is rarer
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.literals import sql_double
 from cardsift.llm.descent import descend
 from cardsift.llm.frames import spread, unwrapped, wrapped
 from cardsift.llm.quality_features import text_features
@@ -23,40 +26,44 @@ from cardsift.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
-# A feature's usual range leaves out this share of the trusted documents at either end.
-UNUSUAL_SHARE = 0.02
+# A feature's usual range leaves out this share at either end: of the trusted documents, and of the mixed corpus.
+UNUSUAL_IF_TRUSTED = 0.02
+UNUSUAL_IN_CORPUS = 0.25
 # Excess over the usual range is counted in widths of that range, but in no smaller unit than this.
 SMALLEST_UNIT = 0.1
 SCORE_BINS = 1_000
 
 
+class Edge(NamedTuple):
+    """One end of a feature's usual range. ``unit`` is negative at the lower end."""
+
+    feature: int
+    limit: float
+    unit: float
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model of how far each feature lies under ``low`` and then over ``high``. Untrained, it scores 0.5."""
+    """A linear model of how far the features lie beyond the ``edges``. Untrained, it scores 0.5."""
 
-    low: tuple[float, ...] = ()
-    high: tuple[float, ...] = ()
+    edges: tuple[Edge, ...] = ()
     weights: tuple[float, ...] = ()
     bias: float = 0.0
     prior: float | None = None
 
-    def score(self, features: Column) -> Column:
+    def score(self, features: str) -> Column:
         """From 0 to 1; higher means that good quality is likelier."""
-        margin = F.lit(self.bias)
-        for (place, edge, unit), weight in zip(self._edges(), self.weights, strict=True):
-            margin += weight * F.tanh(F.greatest((features[place] - edge) / unit, F.lit(0.0)))
-        return (1 + F.tanh(margin / 2)) / 2
+        terms = [sql_double(self.bias)]
+        for (feature, limit, unit), weight in zip(self.edges, self.weights, strict=True):
+            excess = f"({features}[{feature}] - {sql_double(limit)}) * {sql_double(1 / unit)}"
+            terms.append(f"{sql_double(weight)} * tanh(greatest({excess}, 0))")
+        return F.expr(f"(1 + tanh(({' + '.join(terms)}) / 2)) / 2")
 
     def signals(self, features: np.ndarray) -> np.ndarray:
         """For a matrix of features, what ``score`` weighs, and a last column of ones for the bias."""
-        excess = [(features[:, place] - edge) / unit for place, edge, unit in self._edges()]
+        excess = [(features[:, feature] - limit) / unit for feature, limit, unit in self.edges]
         return np.column_stack([*np.tanh(np.maximum(excess, 0)), np.ones(len(features))])
 
-    def _edges(self) -> list[tuple[int, float, float]]:
-        units = [max(high - low, SMALLEST_UNIT) for low, high in zip(self.low, self.high, strict=True)]
-        sides = ((self.low, -1), (self.high, 1))
-        return [(place, edges[place], sign * unit) for edges, sign in sides for place, unit in enumerate(units)]
-
 
 def measure_documents(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``features`` of every row, stored so that training and scoring read the texts only once."""
@@ -75,8 +82,8 @@ def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_rows:
         log.warning("Too few trusted documents to learn from: every document scores 0.5")
         return QualityModel()
 
-    low, high = np.quantile(positives, [UNUSUAL_SHARE, 1 - UNUSUAL_SHARE], axis=0).tolist()
-    ranges = QualityModel(tuple(low), tuple(high))
+    # The first edges can mark what trusted documents never do, the others what only they do.
+    ranges = QualityModel((*_edges(positives, UNUSUAL_IF_TRUSTED), *_edges(unlabelled, UNUSUAL_IN_CORPUS)))
     # With a prior of one half, the risk is that of telling trusted from unlabelled documents.
     ranker = _minimise_risk(ranges, positives[::2], unlabelled, prior=0.5)
     prior = _estimate_prior(ranker, positives[1::2], measured)
@@ -100,7 +107,7 @@ def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def with_scores(measured: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score`` and ``predicted`` to rows that already have ``features``."""
-    scored = computed_once(measured, score=model.score(F.col("features")))
+    scored = computed_once(measured, score=model.score("features"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -113,6 +120,12 @@ def _sample(measured: DataFrame, most: int) -> np.ndarray:
     return np.array(sample.toArrow()["features"].to_pylist())
 
 
+def _edges(features: np.ndarray, unusual_share: float) -> Iterator[Edge]:
+    for feature, (low, high) in enumerate(np.quantile(features, [unusual_share, 1 - unusual_share], axis=0).T.tolist()):
+        unit = max(high - low, SMALLEST_UNIT)
+        yield from (Edge(feature, low, -unit), Edge(feature, high, unit))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
@@ -139,7 +152,7 @@ def _minimise_risk(ranges: QualityModel, positives: np.ndarray, unlabelled: np.n
 def _estimate_prior(ranker: QualityModel, positives: np.ndarray, measured: DataFrame) -> float:
     """The ratio of corpus to trusted share above the score at which that ratio's upper confidence bound is least."""
     corpus_counts = np.zeros(SCORE_BINS + 1)
-    for place, count in measured.groupBy(F.floor(ranker.score(F.col("features")) * SCORE_BINS)).count().collect():
+    for place, count in measured.groupBy(F.floor(ranker.score("features") * SCORE_BINS)).count().collect():
         corpus_counts[place] = count
     scores = _sigmoid(ranker.signals(positives) @ [*ranker.weights, ranker.bias])
     trusted_counts = np.bincount((scores * SCORE_BINS).astype(int), minlength=SCORE_BINS + 1)

@@ -63,6 +63,13 @@ def test_the_classifier_learns_the_prior_and_the_junk_from_good_examples_alone(s
     assert all(0 <= row.score == scores[row.text] <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
 
+def test_the_trusted_documents_decide_what_is_good_even_if_they_are_a_minority(spark):
+    measured = classifier.measure_documents(documents(spark, GOOD + BAD))
+    model = classifier.fit_quality_model(measured, measured.where("doc_id >= 350"))
+    predicted = classifier.with_scores(measured, model).where("predicted = 1")
+    assert sorted(row.doc_id for row in predicted.collect()) == list(range(300, 400))
+
+
 def test_a_clean_corpus_loses_nothing_to_the_classifier(spark):
     measured = classifier.measure_documents(documents(spark, GOOD))
     model = classifier.fit_quality_model(measured, measured.where("doc_id % 3 = 0"))
