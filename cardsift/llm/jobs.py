@@ -31,7 +31,7 @@ RECORD_OVERHEAD_BYTES = 16
 
 
 def token_blocks(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as compressed token ids, and list each one's place and checksum as read from the files."""
     path = Outputs(spark, output_dir).path("tokens")
@@ -81,7 +81,7 @@ def packed_sequences(
 
 
 def balanced_shards(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, shards: int = 40
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shards: int = 40
 ) -> DataFrame:
     """Write all documents into shards of nearly equal bytes, and list each one's place as read from the files.
 

@@ -108,11 +108,17 @@ def read_id_range(spark: SparkSession, path: str, start: int, stop: int) -> Data
             ids = decode_blocks(segment["blocks"].as_buffer(), needed.to_numpy())[first % BLOCK_IDS :][: end - first]
             yield pa.record_batch({"start": [origin + first], "ids": [ids.tobytes()]})
 
-    overlapping = _segments(spark, path).where(f"greatest(start, {start}) < least(start + n_ids, {stop})")
+    # A test of the part reaches the scan, which then skips the files of all other parts.
+    begun = (f"coalesce(max(part) FILTER (WHERE part_start <= {position}), 0)" for position in (start, stop))
+    nearby = _segments(spark, path).where(F.col("part").between(*_parts(spark, path).selectExpr(*begun).first()))
+    overlapping = nearby.where(f"greatest(start, {start}) < least(start + n_ids, {stop})")
     return overlapping.mapInArrow(runs, "start bigint, ids binary")
 
 
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("part int, part_start bigint").parquet(f"{path}/parts")
+
+
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema("part int, part_start bigint").parquet(f"{path}/parts")
-    segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments").join(F.broadcast(parts), "part")
+    segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments").join(F.broadcast(_parts(spark, path)), "part")
     return segments.withColumn("start", F.col("part_start") + F.col("offset"))
