@@ -61,6 +61,7 @@ class Outline(NamedTuple):
     paths: list[int]
     parents: list[int]
     roles: list[int]
+    titles: list[bool]
     styles: list[int]
     blocks: list[tuple[int, str, int, bool]]
 
@@ -161,7 +162,8 @@ class _Tree:
         styles = [0] * len(self.paths)
         for parent, signature, _ in self._children:
             styles[parent] = _hash(signature, styles[parent])
-        return Outline(self.paths, self.parents, self._inherited_roles(), styles, self.blocks)
+        titles = [tag == "h1" for tag in self.tags]
+        return Outline(self.paths, self.parents, self._inherited_roles(), titles, styles, self.blocks)
 
     def _leave(self) -> None:
         self._open_tags[self.tags[self._current]] -= 1

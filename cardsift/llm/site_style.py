@@ -19,18 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardsift.llm.frames import spread, text_or_empty, unwrapped, wrapped
-from cardsift.llm.html_outline import ARTICLE, FURNITURE, UNNAMED, OutlineParser
+from cardsift.llm.html_outline import FURNITURE, UNNAMED, OutlineParser
+from cardsift.llm.pruning import StyleNode, prune
 from cardsift.llm.urls import host_of
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
-# With l styles, descendants make up ATTENUATION ** l of a node's importance, and its presentation the rest.
-ATTENUATION = 0.9
-# Repetition counts as if this many further pages had shown none; more evidence is asked for within a declared article.
-DOUBTING_PAGES = {UNNAMED: 0.25, FURNITURE: 0.25, ARTICLE: 3.0}
-
 _OUTLINE = (
-    "paths array<bigint>, parents array<int>, roles array<int>, styles array<bigint>, "
+    "paths array<bigint>, parents array<int>, roles array<int>, titles array<boolean>, styles array<bigint>, "
     "blocks array<struct<node: int, text: string, link_chars: int, is_repeat: boolean>>"
 )
 
@@ -48,12 +44,12 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25, trust_mark
         rows = rows.withColumn("roles", F.array_repeat(F.lit(UNNAMED), F.size("roles")))
     outlines = materialized(rows.withColumn("layout", F.xxhash64("paths", "roles")), "zstd")
 
-    layouts = outlines.select("layout", "paths", "parents", "roles").distinct()
+    layouts = outlines.select("layout", "paths", "parents", "roles", "titles").distinct()
     nodes = layouts.select("*", F.posexplode("paths").alias("node", "path")).selectExpr(
-        "layout", "node", "path", "parents[node] AS parent", "roles[node] AS role"
+        "layout", "node", "path", "parents[node] AS parent", "roles[node] AS role", "titles[node] AS is_title"
     )
     measured = lookup(nodes, materialized(style_tree(outlines)), ["path"], "layout")
-    fields = F.struct("node", "parent", "role", "pages", "n_styles", "style_entropy", "text_entropy", "chars", "linked")
+    fields = F.struct(*measured.drop("layout", "path").columns)
     trees = measured.groupBy("layout").agg(F.sort_array(F.collect_list(fields)).alias("nodes"))
     pruned = materialized(trees.select("layout", _surviving_nodes("nodes", min_importance).alias("stays")))
 
@@ -101,41 +97,6 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     )
 
 
-def prune(nodes: list[dict], min_importance: float) -> list[bool]:
-    """For the nodes of one layout, with their measures from the site's tree: whether each one's own text stays."""
-    own = [_content_importance(node) for node in nodes]
-    # A declared article is measured against its own best part, so a site of near copies keeps it.
-    best = max((value for value, node in zip(own, nodes) if node["role"] == ARTICLE and node["chars"]), default=0) or 1
-    own = [value / best if node["role"] == ARTICLE else value for value, node in zip(own, nodes)]
-
-    chars = [node["chars"] for node in nodes]
-    worth = [value * size for value, size in zip(own, chars)]
-    most_worth = max(worth)
-    holds_main_text = [value == most_worth for value in worth]
-    has_children, branch = [False] * len(nodes), [0.0] * len(nodes)
-    for number, node in reversed(list(enumerate(nodes))[1:]):
-        share = ATTENUATION ** node["n_styles"] if has_children[number] else 1
-        content = worth[number] / (chars[number] or 1)
-        # On a large site even varied styles have a low entropy, so presentation can only speak for a branch.
-        branch[number] = max((1 - share) * node["style_entropy"] + share * content, content)
-        chars[node["parent"]] += chars[number]
-        worth[node["parent"]] += branch[number] * chars[number]
-        holds_main_text[node["parent"]] |= holds_main_text[number]
-        has_children[node["parent"]] = True
-
-    attached = [True]
-    for number, node in list(enumerate(nodes))[1:]:
-        attached.append(attached[node["parent"]] and (holds_main_text[number] or branch[number] >= min_importance))
-    return [is_attached and value >= min_importance for is_attached, value in zip(attached, own)]
-
-
-def _content_importance(node: dict) -> float:
-    if node["role"] == FURNITURE:
-        return 0.0
-    evidence = (node["pages"] - 1) / (node["pages"] - 1 + DOUBTING_PAGES[node["role"]])
-    return (1 - evidence * node["text_entropy"]) * (1 if node["role"] == ARTICLE else 1 - node["linked"])
-
-
 def _outline(page: Column, site: Column) -> Column:
     schema = StructType.fromDDL(_OUTLINE)
     arrow_type = to_arrow_type(schema)
@@ -151,6 +112,7 @@ def _outline(page: Column, site: Column) -> Column:
 def _surviving_nodes(nodes: str, min_importance: float) -> Column:
     @F.arrow_udf("array<boolean>")
     def prune_all(layouts: pa.Array) -> pa.Array:
-        return pa.array([prune(layout.as_py(), min_importance) for layout in layouts], pa.list_(pa.bool_()))
+        trees = ([StyleNode(**node) for node in layout.as_py()] for layout in layouts)
+        return pa.array([prune(tree, min_importance) for tree in trees], pa.list_(pa.bool_()))
 
     return prune_all(nodes)

@@ -57,6 +57,14 @@ def test_what_a_site_repeats_goes_although_its_markup_names_nothing(spark):
     assert texts[30] == texts[31] and texts[30].startswith(line(-1)) and texts[30].endswith("Visit 30")
 
 
+def test_an_undeclared_article_is_told_from_changing_text_by_its_title_or_its_length(spark):
+    advert, reply = f"<div class=a1>{line(1, 8)}</div>", f"<div class=b2><p>{line(2, 60)}</div>"
+    body = f"<div><p>{line(3, 90)}<ul><li>short</ul></div>"
+    rows = [(1, "http://a.example", f"{advert}<div><h1>Title</h1>{body}</div>{reply}"), (2, None, advert + body)]
+    texts = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert dict(texts.collect()) == {1: f"Title\n{line(3, 90)}\nshort", 2: f"{line(3, 90)}\nshort"}
+
+
 def test_a_fixed_notice_goes_from_within_articles_and_changing_adverts_from_around_them(spark):
     def page(number: int) -> str:
         article = f"<article><p>{line(number)}</p><div class=x>Support our work</div></article>"
@@ -75,3 +83,9 @@ def test_odd_pages_keep_their_rows_and_columns(spark):
     found = sorted((row.n_chars, row.text) for row in result.collect())
     assert found == [(0, ""), (0, ""), (3, "😀 é"), *[(len(long_text), long_text)] * 2]
     assert extract_main_text(pages(spark, [])).collect() == []
+
+
+def test_the_style_tree_alone_finds_what_the_markup_of_the_sample_pages_declares(spark, samples):
+    sample = spark.read.parquet(f"{samples}/sf0.1/pages.parquet")
+    declared, found = (set(extract_main_text(sample, trust_markup=trust).collect()) for trust in (True, False))
+    assert len(declared & found) >= 0.98 * len(declared)
