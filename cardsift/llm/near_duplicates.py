@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cardsift.llm.frames import attach, document_key, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import are_few, attach, document_key, spread, text_or_empty, unwrapped, wrapped
 from cardsift.llm.hyperminhash import BUCKETS, REGISTER, SHINGLE, band_width, estimate_jaccard, shingle_set, sketch
 from cardsift.operators.components import connected_components
 from cardsift.session import run_together
@@ -91,7 +91,8 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = attach(_bands(worded, similarity).drop("fingerprint"), shared, "bucket", "node").where("size > 1")
     degree = F.sum("size").over(Window.partitionBy("node")).alias("degree")
-    members = materialized(members.join(nodes, "node", "left_semi").select("bucket", "node", degree))
+    # As a semi join this would be pushed below the other one, and shuffle the bands of all documents.
+    members = materialized(members.join(nodes.select("node"), "node").select("bucket", "node", degree))
     linked = nodes.join(_components(members, nodes, texts, similarity), "node", "left")
 
     firsts = materialized(linked.where("component IS NOT NULL").groupBy("component").agg(_first_of("first")))
@@ -150,18 +151,20 @@ def _components(members: DataFrame, nodes: DataFrame, texts: DataFrame, similari
     sets = _sketched(chosen.select("node", "text").distinct(), similarity, with_shingles=True)
     sets = materialized(sets.select("node", "registers", "shingles"))
 
-    # A home of several blocks is dealt twice, in different ways, so that what each block connects is joined up.
-    dealt = _with_block_count(candidates.drop("document").withColumn("component", F.col("node")), F.col("home"))
+    # A home of several blocks is dealt twice, in different ways, so that what each block connects is joined up. Since
+    # no node is sent more often than that, half-filled blocks cost nothing here.
+    singletons = candidates.drop("document").withColumn("component", F.col("node"))
+    dealt = _with_block_count(singletons, F.col("home"), BLOCK_SHINGLES // 2)
     dealings = F.when(F.col("blocks") > 1, F.array(_block(0), _block(1))).otherwise(F.array(_block(0)))
     jobs = dealt.select("node", "component", F.explode(dealings).alias("block")).withColumn("job", F.col("block"))
     placed = _merge(dealt.withColumn("met_in", _block(0)).drop("team", "blocks"), jobs, sets, similarity)
     return _merge(placed, _unsettled_jobs(members, placed, similarity), sets, similarity).select("node", "component")
 
 
-def _with_block_count(nodes: DataFrame, team: Column) -> DataFrame:
+def _with_block_count(nodes: DataFrame, team: Column, capacity: int = BLOCK_SHINGLES) -> DataFrame:
     """Add ``team`` and the number of ``blocks`` that its nodes need."""
     teams = nodes.withColumn("team", team)
-    large = teams.groupBy("team").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks")).where("blocks > 1")
+    large = teams.groupBy("team").agg(F.ceil(F.sum("load") / capacity).alias("blocks")).where("blocks > 1")
     return attach(teams, materialized(large), "team", "node").fillna(1, ["blocks"])
 
 
@@ -204,7 +207,11 @@ def _merge(nodes: DataFrame, jobs: DataFrame, sets: DataFrame, similarity: Simil
         a, b = np.array(list(_spanning_links(job, similarity)), np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    links = materialized(jobs.join(sets, "node").groupBy("job").applyInArrow(compare, "a bigint, b bigint"))
+    jobs = materialized(jobs)
+    if jobs.isEmpty():
+        return nodes
+    supplied = sets.join(F.broadcast(jobs) if are_few(jobs) else jobs, "node")
+    links = materialized(supplied.groupBy("job").applyInArrow(compare, "a bigint, b bigint"))
     leaders = connected_components(links.coalesce(max(math.ceil(links.count() / LINKS_PER_TASK), 1)))
     led = attach(nodes, leaders.withColumnRenamed("node", "component"), "component", "node")
     return materialized(led.withColumn("component", F.coalesce("leader", "component")).drop("leader"))
