@@ -29,7 +29,7 @@ def whole_cents(total: str) -> Column:
     return F.expr(f"try_cast({total} AS BIGINT)")
 
 
-def mean_amount(total_cents: str, total_beyond: str, count: str) -> Column:
+def mean_amount(total_cents: str, count: str, total_beyond: str = "0") -> Column:
     """A mean rounded to the cent, halves away from zero, in exact arithmetic; null if ``count`` is 0."""
     size, divisor = f"abs({total_cents})", f"nullif({count}, 0)"
     remainder = f"{size} % {divisor}"

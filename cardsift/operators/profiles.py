@@ -125,7 +125,7 @@ def profiles_from_tallies(tallies: DataFrame, keys: Sequence[str] = ("customer_i
         for number, field in enumerate(_HABITS)
     ]
     summed = tallies.groupBy(*keys).agg(*totals, *commonest, F.expr("max(last_seen_at) AS last_seen_at"))
-    return summed.withColumn("avg_amount", mean_amount("amount_cents", "amount_beyond", "amounts")).selectExpr(
+    return summed.withColumn("avg_amount", mean_amount("amount_cents", "amounts", "amount_beyond")).selectExpr(
         *keys,
         "avg_amount",
         "common_country",
