@@ -24,7 +24,7 @@ PARAGRAPHS = {
     "© 2031 Example Press. All Rights Reserved.": "proprietary",
     "This work is licensed under the Example Community License, version 3.": "unknown",
     "Released under the zlib License.": "unknown",
-    "The driver lost the license after a night at MIT.": "unknown",
+    "The trucker lost the license after a night at MIT.": "unknown",
     "The general public has a right to know which Apache helicopters fly.": "unknown",
     "Seats on the right are all reserved.": "unknown",
     "We moved from the Apache 2.0 web server last year.": "unknown",

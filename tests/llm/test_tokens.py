@@ -16,7 +16,7 @@ from cardsift.llm.token_store import read_documents, read_id_range, write_token_
 from cardsift.llm.tokenizer import Encoder, tokenizer_path
 from tests.llm.corpus import documents, odd_rows, prose, token_ids, unpacked
 
-AT_THE_EDGE = "aZs'tlÉéßÿ×1.-<_ \n\n\t\r\x1c\x85  ̸́Σ日😀"
+AT_THE_EDGE = "aZs'tlÉéßÿ×1.-<_ \n\n\t\r\x1c\x85\u00a0\u2028\u0301\u0338Σ日😀"
 TRICKY = st.text(st.sampled_from(AT_THE_EDGE)) | st.text()
 
 
