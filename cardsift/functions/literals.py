@@ -35,7 +35,11 @@ def count_up_to(value: Column, ordered: Sequence[Sequence], fields: str) -> Colu
     bounds = literal_array(ordered, fields)
     steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= value, passed + step).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, passed + step - 1) <= sought, passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # Bound by a lambda, the value is computed once and not in every step.
+    return F.transform(F.array(value), search)[0]
