@@ -1,8 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.skew import lookup, use_all_cores
@@ -14,6 +15,25 @@ DEFAULT_BROADCAST_KEYS = 1_000_000
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 << 20
 
+# The most text that a Python worker is handed at once.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hold the Arrow batches of the actions within to ``BATCH_BYTES``, unless the session has chosen a size.
+
+    Batches of texts fill Spark's default of 64 MB, and each lies several times in memory that the heap limit ignores.
+    """
+    if is_unset := spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to have enough splits; a larger one is left as it is."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cardsift.llm.frames import are_few, attach, document_key, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import are_few, attach, document_key, small_batches, spread, text_or_empty, unwrapped, wrapped
 from cardsift.llm.hyperminhash import BUCKETS, REGISTER, SHINGLE, band_width, estimate_jaccard, shingle_set, sketch
 from cardsift.operators.components import connected_components
 from cardsift.session import run_together
@@ -80,7 +80,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its ``document`` key, ``n_shingles`` and the key of the ``first`` document of its group."""
     texts = documents.select(document_key().alias("document"), text_or_empty().cast("binary").alias("text"))
-    sketches = materialized(_sketched(spread(texts), similarity).withColumn("node", F.monotonically_increasing_id()))
+    numbered = _sketched(spread(texts), similarity).withColumn("node", F.monotonically_increasing_id())
+    with small_batches(documents.sparkSession):
+        sketches = materialized(numbered)
     worded = sketches.where("n_shingles > 0")
     equal_sets = worded.groupBy("fingerprint", "n_shingles").agg(
         F.min("node").alias("node"), F.count("*").alias("copies"), _first_of("document")
@@ -149,7 +151,8 @@ def _components(members: DataFrame, nodes: DataFrame, texts: DataFrame, similari
     # Full sets are made for candidates only; storing them for all would take more room than the corpus.
     chosen = attach(texts, candidates.select("document", "node"), "document", "document").where("node IS NOT NULL")
     sets = _sketched(chosen.select("node", "text").distinct(), similarity, with_shingles=True)
-    sets = materialized(sets.select("node", "registers", "shingles"))
+    with small_batches(texts.sparkSession):
+        sets = materialized(sets.select("node", "registers", "shingles"))
 
     # A home of several blocks is dealt twice, in different ways, so that what each block connects is joined up. Since
     # no node is sent more often than that, half-filled blocks cost nothing here.

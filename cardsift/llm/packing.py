@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import small_batches, spread, text_or_empty, unwrapped, wrapped
 from cardsift.llm.tokenizer import id_column, shared_encoder
 from cardsift.llm.two_fit import plan_bins
 from cardsift.operators.rows import collect_summary, literal_table
@@ -31,8 +31,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
     encode = shared_encoder(documents.sparkSession, tokenizer_file, end_id)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = encode(batch["text"])
+        for batch, ids, offsets in encode(batches):
             counts = -(-np.diff(offsets) // capacity)
             document = np.repeat(np.arange(batch.num_rows), counts)
             piece = np.arange(len(document)) - (np.cumsum(counts) - counts)[document]
@@ -58,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     own, null and repeated ids included; rows that tie on all three columns may swap places between runs. An empty table
     gives no rows. A length that is null or outside 1 to ``capacity`` is an error.
     """
-    pieces = materialized(pieces, "zstd")
+    with small_batches(pieces.sparkSession):
+        pieces = materialized(pieces, "zstd")
     counts = dict(collect_summary(pieces.groupBy("length").count(), "different lengths", capacity))
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"Every length must be from 1 to {capacity}")

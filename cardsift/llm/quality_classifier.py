@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double
 from cardsift.llm.descent import descend
-from cardsift.llm.frames import spread, unwrapped, wrapped
+from cardsift.llm.frames import small_batches, spread, unwrapped, wrapped
 from cardsift.llm.quality_features import text_features
 from cardsift.operators.rows import computed_once, training_sample
 from cardsift.sources.scratch import materialized
@@ -67,7 +67,8 @@ class QualityModel:
 
 def measure_documents(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``features`` of every row, stored so that training and scoring read the texts only once."""
-    return materialized(spread(documents).select("doc_id", text_features("text").alias("features")))
+    with small_batches(documents.sparkSession):
+        return materialized(spread(documents).select("doc_id", text_features("text").alias("features")))
 
 
 def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000) -> QualityModel:

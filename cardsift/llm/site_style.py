@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cardsift.llm.frames import spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import small_batches, spread, text_or_empty, unwrapped, wrapped
 from cardsift.llm.html_outline import FURNITURE, UNNAMED, OutlineParser
 from cardsift.llm.pruning import StyleNode, prune
 from cardsift.llm.urls import host_of
@@ -42,7 +42,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25, trust_mark
     rows = rows.select(F.col("row").dropFields("html").alias("row"), "outline.*")
     if not trust_markup:
         rows = rows.withColumn("roles", F.array_repeat(F.lit(UNNAMED), F.size("roles")))
-    outlines = materialized(rows.withColumn("layout", F.xxhash64("paths", "roles")), "zstd")
+    with small_batches(pages.sparkSession):
+        outlines = materialized(rows.withColumn("layout", F.xxhash64("paths", "roles")), "zstd")
 
     layouts = outlines.select("layout", "paths", "parents", "roles", "titles").distinct()
     nodes = layouts.select("*", F.posexplode("paths").alias("node", "path")).selectExpr(

@@ -10,7 +10,6 @@ any file system and a retried task leaves nothing behind::
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm.block_codec import BLOCK_IDS, decode_blocks, encode_blocks
-from cardsift.llm.frames import text_or_empty
-from cardsift.llm.tokenizer import id_column, shared_encoder
+from cardsift.llm.frames import small_batches, text_or_empty
+from cardsift.llm.tokenizer import id_column, runs_of, shared_encoder
 
 _SEGMENTS = (
     "part int, offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -49,10 +48,8 @@ def write_token_store(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
-            ids, offsets = encode(batch["text"])
-            first_documents = np.flatnonzero(np.diff(offsets[:-1] // segment_ids, prepend=-1))
-            for first, end in pairwise([*first_documents, batch.num_rows]):
+        for batch, ids, offsets in encode(batches):
+            for first, end in runs_of(np.diff(offsets), segment_ids):
                 blocks, block_starts = encode_blocks(ids[offsets[first] : offsets[end]], percentile)
                 yield pa.record_batch(
                     {
@@ -71,7 +68,8 @@ def write_token_store(
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     writer = ordered.mapInArrow(segments, _SEGMENTS).write.option("parquet.enable.dictionary", False)
-    writer.parquet(f"{path}/segments", compression="none")
+    with small_batches(spark):
+        writer.parquet(f"{path}/segments", compression="none")
 
     # One row per partition, so this window is small whatever the size of the corpus.
     sizes = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments").groupBy("part").agg(F.sum("n_ids").alias("n_ids"))

@@ -11,19 +11,25 @@ import os
 import re
 import string
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from cardsift.llm.frames import BATCH_BYTES
+
 ID = np.dtype("<u4")
 
-# A worker remembers this many fragments, about 200 MB. The frequent ones are among the first that it meets.
-REMEMBERED_FRAGMENTS = 1_300_000
-LONGEST_REMEMBERED = 32
+# A worker remembers fragments and their ids up to this size. The frequent ones are among the first that it meets.
+REMEMBERED_BYTES = 40 << 20
+LONGEST_REMEMBERED = 40
+_MOST_CHUNKS = 500
 
 # A fragment of just these letters is a single pre-token, and can go straight to the tokenizer's model.
 _LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -50,24 +56,43 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return str(Path(folder) / file_name)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[pa.Array], tuple]:
-    """A function for tasks that gives ``(ids, offsets)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``.
+class Encoded(NamedTuple):
+    """Rows and the ids of their texts: row ``i`` has ``ids[offsets[i] : offsets[i + 1]]``."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    offsets: np.ndarray
+
+
+def shared_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
+    """A function for tasks that encodes the non-null ``text`` of their rows, a bounded slice at a time.
 
     Every text ends with ``end_id``. Strings of special tokens in a text are ordinary text. The file is read here and
     broadcast, so executors don't need it.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
         # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        ids, offsets = shared.value["encoder"].encode(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        for batch in batches:
+            for first, end in runs_of(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+                ids, offsets = shared.value["encoder"].encode(batch["text"][first:end])
+                yield Encoded(batch[first:end], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        pa.default_memory_pool().release_unused()
 
     return encode
 
 
+def runs_of(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items whose sizes add up to about ``total``; a larger item ends its range."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // total, prepend=-1))
+    return pairwise([*firsts.tolist(), len(sizes)])
+
+
 def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ids between consecutive offsets as a binary column, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * ID.itemsize), pa.py_buffer(ids)]
@@ -87,7 +112,7 @@ class Encoder:
         self._model = self._tokenizer.model
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN}
         self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.schema({"fragment": pa.string(), "ids": pa.large_binary()}).empty_table()
         self.by_fragment = all(map(np.array_equal, self._by_fragment(pa.array(_PROBE)), self._whole(pa.array(_PROBE))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,21 +126,30 @@ class Encoder:
         data, text_offsets = _flatten(texts.cast(pa.large_binary()), np.dtype(np.uint8))
         cuts = _cuts(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._remembered.get, distinct))
-        encoded = [self._learn(fragment) if ids is None else ids for fragment, ids in zip(distinct, known, strict=True)]
-        ids, offsets = _flatten(pa.array(encoded, pa.large_binary()).take(fragments.indices), ID)
-        return ids, offsets[np.searchsorted(cuts, text_offsets)]
-
-    def _learn(self, fragment: str) -> bytes:
+        fragments = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
+        ids, offsets = _flatten(self._look_up(fragments.dictionary).take(fragments.indices), ID)
+        return ids, offsets[np.searchsorted(cuts, text_offsets.astype(cuts.dtype))]
+
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, from memory where possible."""
+        places = pc.index_in(self._remembered["fragment"], fragments)
+        known = pa.table({"place": places, "ids": self._remembered["ids"]}).drop_null()
+        new_places = np.delete(np.arange(len(fragments), dtype=np.int32), known["place"].to_numpy())
+        new = fragments.take(new_places)
+        new_ids = pa.array(map(self._fragment_ids, new.to_numpy(zero_copy_only=False)), pa.large_binary())
+        if self._remembered.get_total_buffer_size() < REMEMBERED_BYTES:
+            short = pc.less_equal(pc.binary_length(new), LONGEST_REMEMBERED)
+            learned = pa.table([new, new_ids], self._remembered.schema.names).filter(short)
+            self._remembered = pa.concat_tables([self._remembered, learned])
+            if places.num_chunks > _MOST_CHUNKS:
+                self._remembered = self._remembered.combine_chunks()
+        found = pa.concat_tables([known, pa.table({"place": new_places, "ids": new_ids})])
+        return found["ids"].combine_chunks().take(np.argsort(found["place"].to_numpy()))
+
+    def _fragment_ids(self, fragment: str) -> bytes:
         if _PLAIN_WORD.fullmatch(fragment):
-            ids = _packed([token.id for token in self._model.tokenize(fragment.translate(self._spelling))])
-        else:
-            ids = _packed(self._ids(fragment))
-        if len(fragment) <= LONGEST_REMEMBERED and len(self._remembered) < REMEMBERED_FRAGMENTS:
-            self._remembered[fragment] = ids
-        return ids
+            return _packed([token.id for token in self._model.tokenize(fragment.translate(self._spelling))])
+        return _packed(self._ids(fragment))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -150,4 +184,4 @@ def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut[1:-1] = visible & (after == _SPACE) | (before == _LETTER) & (after == _PUNCTUATION)
     is_cut[2:-1] |= visible[:-1] & (data[1:-1] == ord("\n")) & (after[1:] == _LETTER)
     is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    return np.flatnonzero(is_cut).astype(np.int32)
