@@ -108,7 +108,10 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     shares = ((length, -(-count * RANKING_LANES // total)) for length, count in counts.items())
     lanes = literal_table(pieces.sparkSession, shares, "length bigint, lanes int")
     dealt = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), "lanes"))
-    before = "sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS before"
-    lane_starts = dealt.groupBy("length", "lane").count().selectExpr("length", "lane", before)
+    starts, ranked = [], Counter()
+    for length, lane, count in sorted(dealt.groupBy("length", "lane").count().collect()):
+        starts.append((length, lane, ranked[length]))
+        ranked[length] += count
+    lane_starts = literal_table(pieces.sparkSession, starts, "length bigint, lane bigint, before bigint")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece"))
     return dealt.join(F.broadcast(lane_starts), ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
