@@ -23,8 +23,8 @@ from cardsift.sources.scratch import materialized
 
 # A record's place is (key, tie). Ties are hashes from 0 up, so these two lie before and after all records of a key.
 _BEFORE_KEY, _AFTER_KEY = -1, 1 << 62
-_SAMPLES_PER_CUT = 16
-_FEWEST_CUTS, _MOST_CUTS = 32, 4_096
+_SAMPLES_PER_CUT = 8
+_FEWEST_CUTS, _MOST_CUTS = 20, 4_096
 
 
 @dataclass(frozen=True)
