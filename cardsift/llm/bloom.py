@@ -1,7 +1,7 @@
 """A blocked Bloom filter as a table with one row per 512-bit block (Putze, Sanders and Singler, 2007).
 
 A key sets one bit in each of the eight words of a single block. So the filter is built by one aggregation and probed by
-one join, and a filter too large to broadcast works all the same.
+one broadcast join, which leaves the probing rows where they lie.
 """
 
 import math
@@ -11,32 +11,49 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import attach
+from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
 WORDS_PER_BLOCK = 8
+BLOCK_BITS = 64 * WORDS_PER_BLOCK
+BITS_PER_KEY = 16
+
+# No filter has more blocks, whatever its keys. They hold 64 MB of bits, and take some 120 MB as a broadcast table.
+MAX_BLOCKS = 1 << 20
+# With so many keys the largest filter passes one other key in a thousand; with four times as many, one in three.
+CAPACITY = MAX_BLOCKS * BLOCK_BITS // BITS_PER_KEY
 
 
 @dataclass(frozen=True)
 class BlockedBloomFilter:
-    """``blocks`` has ``block`` and ``words`` for those of the ``n_blocks`` in which a bit is set."""
+    """``blocks`` has ``block`` and ``block_words`` for those of the ``n_blocks`` in which a bit is set."""
 
     blocks: DataFrame
     n_blocks: int
 
     @classmethod
-    def build(cls, keys: DataFrame, key: str, bits_per_key: float) -> "BlockedBloomFilter":
-        """A filter of distinct keys. With 16 bits each, about one other key in a thousand passes."""
-        n_blocks = max(math.ceil(keys.count() * bits_per_key / (64 * WORDS_PER_BLOCK)), 1)
-        words = F.array(*map(F.bit_or, _bits(key))).alias("words")
+    def build(cls, keys: DataFrame, key: str, bits_per_key: float = BITS_PER_KEY) -> "BlockedBloomFilter":
+        """A filter of stored keys. They get fewer bits each if ``MAX_BLOCKS`` are too few, so that more others pass."""
+        n_blocks = min(max(math.ceil(keys.count() * bits_per_key / BLOCK_BITS), 1), MAX_BLOCKS)
+        words = F.array(*map(F.bit_or, _bits(key))).alias("block_words")
         return cls(materialized(keys.groupBy(_block(key, n_blocks).alias("block")).agg(words)), n_blocks)
 
     def probe(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``maybe``, which is true for every key in the filter and false for nearly all others."""
-        found = attach(rows.withColumn("block", _block(key, self.n_blocks)), self.blocks, "block", key)
-        is_set = (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(key)))
-        maybe = reduce(lambda so_far, bit: so_far & bit, is_set, F.col("words").isNotNull() & F.col(key).isNotNull())
-        return found.withColumn("maybe", maybe).drop("block", "words")
+        """Add ``maybe``, which is true for every key in the filter and false for null and for nearly all others."""
+        found = rows.withColumn("block", _block(key, self.n_blocks)).join(F.broadcast(self.blocks), "block", "left")
+        words = F.col("block_words")
+        is_set = (words[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(key)))
+        maybe = reduce(lambda so_far, bit: so_far & bit, is_set, words.isNotNull() & F.col(key).isNotNull())
+        return found.withColumn("maybe", maybe).drop("block", "block_words")
+
+
+def sifted_lookup(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, bits_per_key: float = BITS_PER_KEY
+) -> DataFrame:
+    """Left join to a ``stored`` table with one row per key. Only the rows that pass a filter of its keys are joined."""
+    probed = BlockedBloomFilter.build(stored, key, bits_per_key).probe(rows, key)
+    checked = lookup(probed.where("maybe"), stored, [key], spread_by)
+    return checked.unionByName(probed.where("NOT maybe"), allowMissingColumns=True).drop("maybe")
 
 
 def _block(key: str, n_blocks: int) -> Column:

@@ -10,11 +10,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.bloom import BlockedBloomFilter
+from cardsift.llm.bloom import BITS_PER_KEY, sifted_lookup
 from cardsift.llm.frames import unwrapped, wrapped
 from cardsift.llm.urls import canonical_url, host_of, path_of
 from cardsift.operators.rows import computed_once
-from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
 
@@ -27,7 +26,7 @@ class UrlRule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, blocklist: DataFrame, rules: Sequence[UrlRule] = (), bits_per_url: float = 16
+    pages: DataFrame, blocklist: DataFrame, rules: Sequence[UrlRule] = (), bits_per_url: float = BITS_PER_KEY
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``listed``, replacing such columns. Both tables have ``url``.
 
@@ -37,11 +36,9 @@ def judge_urls(
     nothing. ``bits_per_url`` trades the filter's size against the rows to be joined, and never changes a verdict.
     """
     listed = computed_once(blocklist.select("url"), canonical=canonical_url("url")).select("canonical")
-    listed = materialized(listed.dropna().distinct())
+    listed = materialized(listed.dropna().distinct()).withColumn("listed", F.lit(True))
     rows = computed_once(wrapped(pages, "url"), canonical=canonical_url("url"))
-    probed = BlockedBloomFilter.build(listed, "canonical", bits_per_url).probe(rows, "canonical")
-    checked = lookup(probed.where("maybe"), listed.withColumn("listed", F.lit(True)), ["canonical"], "url")
-    rows = checked.unionByName(probed.where("NOT maybe"), allowMissingColumns=True).fillna(False, ["listed"])
+    rows = sifted_lookup(rows, listed, "canonical", "url", bits_per_url).fillna(False, ["listed"])
 
     rows = rows.withColumns({"host": host_of("url"), "path": path_of("url")}).withColumn("fit", _longest_fit(rules))
     verdict = F.coalesce("fit.verdict", F.when(F.col("listed"), "block").otherwise("allow"))

@@ -53,6 +53,13 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
     assert passed[True] == 20_000 and passed[False] < 80_000 / 500
 
 
+def test_a_filter_never_outgrows_its_bound_and_still_passes_all_its_keys(spark, monkeypatch):
+    monkeypatch.setattr("cardsift.llm.bloom.MAX_BLOCKS", 10)
+    keys = spark.range(5_000)
+    bloom = BlockedBloomFilter.build(keys, "id")
+    assert bloom.blocks.count() == 10 and bloom.probe(keys, "id").where("NOT maybe").isEmpty()
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_the_exact_join_removes_the_false_hits_of_an_overloaded_filter(spark):
     pages = spark.range(3_000).selectExpr("id", "'http://a.example/' || if(id % 3 = 0, 0, id) AS url")
