@@ -6,11 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.llm import bloom
 from cardsift.operators.skew import lookup, use_all_cores
 
 # Up to this many fixed-width keys, some 130 MB in memory, are broadcast so that the texts need not be shuffled.
 BROADCAST_KEYS_SETTING = "spark.cardsift.llm.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 1_000_000
+# A Bloom filter of more keys than this clears too few rows to be worth a second scan.
+MAX_SIFTED_KEYS = 4 * bloom.CAPACITY
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 << 20
@@ -78,3 +81,15 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> Data
     It is broadcast if its count allows. Otherwise both sides are shuffled, and hot keys are split by ``spread_by``.
     """
     return rows.join(F.broadcast(stored), key, "left") if are_few(stored) else lookup(rows, stored, [key], spread_by)
+
+
+def attach_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left join whole documents, on their key ``document``, to the stored ``findings`` about a minority of them.
+
+    Findings too many to broadcast send a Bloom filter ahead, so that little more than their own texts is shuffled.
+    """
+    if are_few(findings):
+        return rows.join(F.broadcast(findings), "document", "left")
+    if findings.count() <= MAX_SIFTED_KEYS:
+        return bloom.sifted_lookup(rows, findings, "document", "document")
+    return lookup(rows, findings, ["document"], "document")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.literals import literal_array, sql_text
-from cardsift.llm.frames import document_key, let, spread, unwrapped, wrapped
+from cardsift.llm.frames import attach_findings, document_key, let, spread, unwrapped, wrapped
 from cardsift.llm.license_model import (
     EXCERPT_WORDS,
     UNKNOWN,
@@ -25,7 +25,6 @@ from cardsift.llm.license_model import (
 )
 from cardsift.llm.license_templates import TEMPLATES
 from cardsift.operators.rows import computed_once, literal_table, training_sample
-from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
 MIN_PROBABILITY = 0.5
@@ -101,7 +100,7 @@ def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
         F.array_join(F.sort_array(F.collect_set("family")), ",").alias("families"),
         F.count("*").alias("n_notices"),
     )
-    rows = lookup(wrapped(documents, document_key().alias("document")), materialized(found), ["document"], "document")
+    rows = attach_findings(wrapped(documents, document_key().alias("document")), materialized(found))
     rows = rows.fillna({"license": UNKNOWN, "families": "", "n_notices": 0})
     return unwrapped(rows, "license", "probability", "families", "n_notices")
 

@@ -20,7 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cardsift.llm.frames import are_few, attach, document_key, small_batches, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import (
+    are_few,
+    attach,
+    attach_findings,
+    document_key,
+    small_batches,
+    spread,
+    text_or_empty,
+    unwrapped,
+    wrapped,
+)
 from cardsift.llm.hyperminhash import BUCKETS, REGISTER, SHINGLE, band_width, estimate_jaccard, shingle_set, sketch
 from cardsift.operators.components import connected_components
 from cardsift.session import run_together
@@ -73,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     per_key = _grouped(documents, similarity).groupBy("document", F.expr("document = first").alias("stays")).count()
     affected = materialized(per_key.where("NOT stays OR count > 1").drop("count"))
-    rows = attach(wrapped(documents, document_key().alias("document")), affected, "document", "document")
+    rows = attach_findings(wrapped(documents, document_key().alias("document")), affected)
     return unwrapped(rows.where("stays IS NULL").unionByName(rows.where("stays").dropDuplicates(["document"])))
 
 
@@ -149,7 +159,7 @@ def _components(members: DataFrame, nodes: DataFrame, texts: DataFrame, similari
     candidates = materialized(homes.join(nodes, "node").select("node", "home", load, F.col("first").alias("document")))
 
     # Full sets are made for candidates only; storing them for all would take more room than the corpus.
-    chosen = attach(texts, candidates.select("document", "node"), "document", "document").where("node IS NOT NULL")
+    chosen = attach_findings(texts, candidates.select("document", "node")).where("node IS NOT NULL")
     sets = _sketched(chosen.select("node", "text").distinct(), similarity, with_shingles=True)
     with small_batches(texts.sparkSession):
         sets = materialized(sets.select("node", "registers", "shingles"))

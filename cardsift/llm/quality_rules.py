@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import attach, document_key, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.frames import attach_findings, document_key, spread, text_or_empty, unwrapped, wrapped
 from cardsift.llm.text_measures import CHARACTER_CLASSES, split_at_white_space, with_measures
 from cardsift.operators.rows import computed_once, first_per_group
 from cardsift.operators.skew import lookup
@@ -56,7 +56,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 def drop_divergent(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = materialized(_judged(documents, rules).where("NOT kept").select("document", "kept").distinct())
-    return unwrapped(attach(wrapped(documents, _key()), rejected, "document", "document").where("kept IS NULL"))
+    return unwrapped(attach_findings(wrapped(documents, _key()), rejected).where("kept IS NULL"))
 
 
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
