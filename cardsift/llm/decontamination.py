@@ -7,25 +7,28 @@ A spaced seed hashes the words under the ``#`` of a mask and ignores those under
 overlap fall, one of the default masks fits between them, so joining the seeds of both sides misses none (Kucherov, Noé
 and Roytberg, "Multiseed lossless filtration", 2005). Each hit is then verified on the words around it.
 
-The benchmark's seeds are broadcast, a large benchmark in several blocks, so the corpus is never shuffled. Everything
-here is a DataFrame expression.
+The seeds of a small benchmark are broadcast. A large one sends a Bloom filter of them instead, and only the seeds that
+pass it are shuffled to the join, so the corpus stays where it lies. Everything here is a DataFrame expression.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import attach, document_key, let, spread, unwrapped, wrapped
+from cardsift.llm import bloom
+from cardsift.llm.frames import attach_findings, document_key, let, spread, unwrapped, wrapped
 from cardsift.operators.rows import computed_once
+from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
 WORD = r"[a-z\p{L}\p{N}]+"
 
-# A word of the benchmark takes some 600 bytes in the seed table, so a block takes about 120 MB.
-BLOCK_WORDS = 200_000
+# A word of the benchmark takes some 600 bytes in the seed table, so the largest broadcast takes about 120 MB.
+BROADCAST_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -42,17 +45,24 @@ class OverlapRule:
 
 
 def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_words: int = BLOCK_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    *,
+    broadcast_words: int = BROADCAST_WORDS,
+    seeds_per_pass: int = bloom.CAPACITY,
 ) -> DataFrame:
     """One row per place where a document overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
     ``document`` is the ``document_key``; ``first_word`` and ``last_word``, from 0, enclose the verified windows, and
     the item's first word would lie at ``item_start``.
+
+    A benchmark of more than ``broadcast_words`` reads the corpus once for every ``seeds_per_pass`` seeds, by default
+    those of 16 million words. Neither number changes the result.
     """
     items = benchmark.select("item_id", _word_hashes("text").alias("words")).distinct()
     items = materialized(items.where(F.size("words") >= rule.min_item_words))
     (n_words,) = items.select(F.sum(F.size("words"))).first()
-    blocks = math.ceil((n_words or 1) / block_words)
 
     compared = F.least(F.size("words"), F.lit(rule.window))
     item_seeds = _seeds(items, rule).select(
@@ -62,10 +72,12 @@ def find_overlaps(
         _context(rule).alias("item_context"),
         (compared - F.floor(compared * rule.substitutions / rule.window)).alias("needed"),
     )
-    block = F.pmod(F.xxhash64("item_id", "item_at", "seed"), blocks)
     texts = spread(documents).select(document_key().alias("document"), _word_hashes("text").alias("words"))
-    found = (materialized(_verified(texts, item_seeds.where(block == number), rule)) for number in range(blocks))
-    return _merged(reduce(DataFrame.unionByName, found))
+    if (n_words or 0) <= broadcast_words:
+        hits = computed_once(_seeds(texts, rule).join(F.broadcast(item_seeds), "seed"), context=_context(rule))
+    else:
+        hits = reduce(DataFrame.unionByName, _sifted_hits(texts, item_seeds, rule, seeds_per_pass))
+    return materialized(_verified(hits, rule))
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -86,7 +98,7 @@ def _flagged(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> D
     per_item = find_overlaps(documents, benchmark, rule).groupBy("document", "item_id")
     spans = per_item.agg(F.max(F.col("last_word") - F.col("first_word") + 1).cast("bigint").alias("span"))
     found = spans.groupBy("document").agg(F.count("*").alias("n_items"), F.max("span").alias("longest_overlap"))
-    rows = attach(wrapped(documents, document_key().alias("document")), materialized(found), "document", "document")
+    rows = attach_findings(wrapped(documents, document_key().alias("document")), materialized(found))
     return rows.fillna(0, ["n_items", "longest_overlap"]).withColumn("contaminated", F.col("n_items") > 0)
 
 
@@ -117,8 +129,21 @@ def _context(rule: OverlapRule) -> Column:
     return F.concat(missing, F.slice("words", F.col("at") - before + 1, before + rule.window))
 
 
-def _verified(texts: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    hits = computed_once(_seeds(texts, rule).join(F.broadcast(item_seeds), "seed"), context=_context(rule))
+def _sifted_hits(texts: DataFrame, item_seeds: DataFrame, rule: OverlapRule, per_pass: int) -> Iterator[DataFrame]:
+    """The hits of each pass over the corpus. A seed that many documents share is joined in lanes."""
+    item_seeds = materialized(item_seeds.dropna(subset="seed"))
+    passes = max(math.ceil(item_seeds.count() / per_pass), 1)
+    for number in range(passes):
+        in_pass = F.pmod("seed", F.lit(passes)) == number
+        sought = item_seeds.where(in_pass)
+        probed = bloom.BlockedBloomFilter.build(sought, "seed").probe(_seeds(texts, rule).where(in_pass), "seed")
+        passed = computed_once(probed.where("maybe"), context=_context(rule))
+        passed = materialized(passed.select("seed", "document", "at", "context"))
+        yield lookup(passed, sought, ["seed"], "document").where("item_at IS NOT NULL")
+
+
+def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The overlaps around the hits; all hits of one alignment give one row."""
 
     def in_full_windows(agreeing: Column) -> Column:
         """The first and last agreeing word of every window that holds enough of them."""
@@ -129,10 +154,5 @@ def _verified(texts: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> Dat
     agreeing = F.transform("context", lambda word, index: F.when(word == F.get("item_context", index), origin + index))
     hits = computed_once(hits, ends=let(F.array_compact(agreeing), in_full_windows)).where(F.size("ends") > 0)
     spans = ("at - item_at AS item_start", "array_min(ends) AS first_word", "array_max(ends) AS last_word")
-    return _merged(hits.selectExpr("document", "item_id", *spans))
-
-
-def _merged(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("document", "item_id", "item_start").agg(
-        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
-    )
+    alignments = hits.selectExpr("document", "item_id", *spans).groupBy("document", "item_id", "item_start")
+    return alignments.agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))

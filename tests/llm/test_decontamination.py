@@ -39,13 +39,14 @@ def test_some_mask_fits_between_any_allowed_substitutions(size):
 
 
 @pytest.mark.usefixtures("jvm_only")
-def test_overlaps_equal_a_search_of_every_alignment_even_with_the_benchmark_in_blocks(spark):
+@pytest.mark.parametrize("limits", [{}, {"broadcast_words": 50, "seeds_per_pass": 100}], ids=["broadcast", "sifted"])
+def test_overlaps_equal_a_search_of_every_alignment(spark, limits):
     chance, rows = random.Random(1), []
     for doc_id in range(150):
         leaked = chance.choice(ITEMS)[1].split()[chance.randrange(3) :][: chance.randint(10, 24)]
         passage = edited(" ".join(leaked), chance.randrange(len(leaked) // 3 + 1), doc_id).upper()
         rows.append((doc_id, f"{prose(doc_id, doc_id % 15)} {passage} {prose(1_000 + doc_id, doc_id % 4)}"))
-    found = find_overlaps(documents(spark, rows), benchmark(spark), block_words=50).select("document.doc_id", "item_id")
+    found = find_overlaps(documents(spark, rows), benchmark(spark), **limits).select("document.doc_id", "item_id")
     expected = {(doc_id, item_id) for doc_id, text in rows for item_id, item in ITEMS if overlaps(text, item)}
     assert set(rows_of(found)) == expected and 30 < len(expected) < 120
 
@@ -61,6 +62,15 @@ def test_each_odd_row_is_judged_by_its_own_whole_text(spark):
     assert rows_of(drop_contaminated(table, items)) == rows_of(documents(spark, odd_rows(), table.columns[3:]))
 
 
+@pytest.mark.usefixtures("without_broadcasts", "jvm_only")
+def test_a_large_benchmark_gives_the_same_spans_when_a_third_of_the_corpus_leaks_one_item(spark):
+    rows = [(number, f"{prose(number, number % 9)} {ITEMS[4][1] if number % 3 == 0 else ''}") for number in range(150)]
+    table = documents(spark, [*rows, *odd_rows()])
+    sifted = find_overlaps(table, benchmark(spark), broadcast_words=0).collect()
+    assert sorted(sifted) == sorted(find_overlaps(table, benchmark(spark)).collect()) and len(sifted) == 50
+
+
 def test_empty_tables_on_either_side(spark):
+    assert find_overlaps(documents(spark, []), benchmark(spark), broadcast_words=0).collect() == []
     assert flag_contamination(documents(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
