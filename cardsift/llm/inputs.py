@@ -13,6 +13,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def files_checksum(table: DataFrame) -> int | None:
+    """A number that changes with the names, sizes or times of the files that hold a table's rows. No column is read."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return table.select(file.alias("file")).distinct().select(F.bit_xor("file")).first()[0]
+
+
 def is_held_out() -> Column:
     """True for the third of all ids whose labels are kept back to measure the classifier."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

@@ -1,41 +1,64 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` the data
-folder with the ``labels`` and ``benchmark`` tables. All but the last return the columns of ``docs``.
+folder with the ``labels`` and ``benchmark`` tables. All but the last return the columns of ``docs``, whatever
+further ones it has and however they are named.
+
+Every stage reads texts whole, treats a row without an id like any other, and turns an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.llm import decontamination, jobs, near_duplicates, packing, quality_classifier, quality_rules
-from cardsift.llm.inputs import read_corpus_table, trusted_ids
+from cardsift.llm.inputs import files_checksum, read_corpus_table, trusted_ids
 from cardsift.llm.tokenizer import tokenizer_path
-from cardsift.sources.scratch import materialized
+from cardsift.sources.outputs import Outputs
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learned from the trusted documents and from ``docs`` as a whole."""
+    """Drop what a classifier rejects that learned from the trusted documents and from ``docs`` as a whole.
+
+    A null text is scored as an empty one, and equal texts stay or go together. Without trusted documents all stay.
+    """
     measured = quality_classifier.measure_documents(docs)
     model = quality_classifier.fit_quality_model(measured, trusted_ids(spark, sf_dir))
     return quality_classifier.drop_low_quality(docs, model)
 
 
 def keep_typical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repeats itself, or diverges from the other documents of its language."""
+    """Drop what is too short, repeats itself, or diverges from the other documents of its language.
+
+    Null and empty texts go. Without a language only length and repetition count. Repeated rows stay or go together.
+    """
     return quality_rules.drop_divergent(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id comes last, a hash of the text decides between equal ids, and of repeated rows one stays. A text that is
+    null or has no words is no copy of another document.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what holds a passage of a benchmark item."""
+    """Drop what holds a passage of a benchmark item.
+
+    Null and empty texts stay, and equal texts stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence.
+
+    A null or empty text is one piece that holds just the end id. Repeated rows each get pieces of their own.
+    """
     pieces = packing.cut_into_pieces(docs, tokenizer_path(jobs.PACKING_TOKENIZER), jobs.SEQUENCE_LENGTH)
     return packing.pack_pieces(pieces, jobs.SEQUENCE_LENGTH).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
@@ -51,9 +74,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder, so no stage is ever run twice."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each one's result as a Parquet table of its name.
+
+    Run again with the same ``output_dir``, it goes on after the last finished stage, or starts over if a file of the
+    ``INPUT_TABLES`` has changed. ``stage_rows.json`` tells how many rows went in and how many each stage gave.
+    """
+    outputs = Outputs(spark, output_dir)
+    inputs = {name: files_checksum(read_corpus_table(spark, sf_dir, name)) for name in INPUT_TABLES}
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    rows = {"documents": docs.count()}
+    for name, stage in STAGES:
+        docs = outputs.table(name).create_once(partial(stage, spark, docs, sf_dir), inputs=inputs, after=list(rows))
+        rows[name] = docs.count()
+    outputs.report("stage_rows", rows)
     return docs

@@ -1,5 +1,6 @@
 """The pipeline from documents to packed sequences, and the jobs on sample tables."""
 
+import json
 import zlib
 
 import pandas as pd
@@ -8,7 +9,8 @@ import pytest
 import corpus_pipeline
 from cardsift.llm import jobs
 from cardsift.llm.packing import assemble_sequences
-from tests.llm.corpus import documents, edited, junk, prose, token_ids, unpacked
+from tests.llm.corpus import documents, edited, junk, odd_rows, prose, token_ids, unpacked
+from tests.support import rows_of
 
 
 def write_folder(spark, folder, rows, item: str) -> str:
@@ -47,9 +49,40 @@ def test_each_stage_removes_its_own_planted_documents_and_the_rest_is_packed(spa
     assert all(len(unpacked(row.ids)) <= jobs.SEQUENCE_LENGTH for row in assemble_sequences(docs).collect())
 
 
-@pytest.mark.parametrize("rows", [[(1, None, None), (None, "", "en")]])
-def test_a_corpus_of_which_nothing_stays_packs_to_nothing(spark, tmp_path, rows):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows, "")).collect() == []
+def test_a_corpus_of_which_nothing_stays_packs_to_nothing(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, [(1, None, None), (None, "", "en")], "")
+    assert corpus_pipeline.run(spark, folder, f"{tmp_path}/out").collect() == []
+    assert list(json.loads((tmp_path / "out/stage_rows.json").read_text()).values()) == [2, 2, 0, 0, 0, 0]
+
+
+def test_the_quality_stages_take_an_empty_table_and_keep_odd_rows_without_trusted_documents(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, odd_rows(), "")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert rows_of(corpus_pipeline.keep_predicted_good(spark, docs, folder)) == rows_of(docs)
+    for stage in (corpus_pipeline.keep_predicted_good, corpus_pipeline.keep_typical):
+        assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_a_stopped_run_goes_on_where_it_was_and_changed_inputs_start_over(spark, tmp_path, monkeypatch):
+    folder, output, ran = write_folder(spark, tmp_path, [(1, "a"), (2, "b")], ""), f"{tmp_path}/out", []
+
+    def keep_odd_ids(spark, docs, sf_dir):
+        ran.append("first")
+        return docs.where("doc_id % 2 = 1")
+
+    def stop_once(spark, docs, sf_dir):
+        ran.append("second")
+        if len(ran) == 2:
+            raise ConnectionError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_odd_ids), ("second", stop_once)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, folder, output)
+    assert corpus_pipeline.run(spark, folder, output).count() == 1 and ran == ["first", "second", "second"]
+
+    documents(spark, [(3, "c")], ["score", "kept", "row"]).write.parquet(f"{folder}/documents.parquet", "append")
+    assert rows_of(corpus_pipeline.run(spark, folder, output).select("doc_id")) == [(1,), (3,)]
 
 
 def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, sample_dir):
