@@ -6,8 +6,9 @@
    a band and whose estimated similarity is high enough are verified on their full sets, and a spanning forest results.
 4. Buckets that then still span several components are settled exactly, two blocks at a time.
 
-No candidate pair is skipped unless its ends are already connected, and none is ever a row. A group of near copies takes
-linear work however large it is; only members that resemble a group without joining it are compared with all of it.
+No candidate pair is skipped unless its ends are already connected or provably too far apart, and none is ever a row. A
+group of near copies takes linear work however large it is, and so do documents that merely share a passage (see
+``crowds``). Only those that consist of other documents' shingles without joining them are compared with all of them.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from cardsift.llm.crowds import split_off_crowds, thin_out
 from cardsift.llm.frames import (
     are_few,
     attach,
@@ -171,7 +173,13 @@ def _components(members: DataFrame, nodes: DataFrame, texts: DataFrame, similari
     dealings = F.when(F.col("blocks") > 1, F.array(_block(0), _block(1))).otherwise(F.array(_block(0)))
     jobs = dealt.select("node", "component", F.explode(dealings).alias("block")).withColumn("job", F.col("block"))
     placed = _merge(dealt.withColumn("met_in", _block(0)).drop("team", "blocks"), jobs, sets, similarity)
-    return _merge(placed, _unsettled_jobs(members, placed, similarity), sets, similarity).select("node", "component")
+
+    # Crowds come last: the more is connected by then, the fewer of their shingles count as shared.
+    sparse, crowded = split_off_crowds(_unsettled(members, placed, similarity), similarity.block_nodes)
+    placed = _merge(placed, _meetings(sparse), sets, similarity)
+    if crowded is not None:
+        placed = _merge(placed, _meetings(thin_out(crowded, placed, sets, similarity.percent)), sets, similarity)
+    return placed.select("node", "component")
 
 
 def _with_block_count(nodes: DataFrame, team: Column, capacity: int = BLOCK_SHINGLES) -> DataFrame:
@@ -185,8 +193,8 @@ def _block(dealing: int) -> Column:
     return F.xxhash64("team", F.lit(dealing), F.pmod(F.xxhash64("node", F.lit(dealing)), "blocks"))
 
 
-def _unsettled_jobs(members: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """A job for every two blocks that meet in a bucket of several components, with just the nodes that meet."""
+def _unsettled(members: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets of several components. Each one outside the largest component ``visits`` the others."""
     sized = _with_block_count(placed, F.col("component")).withColumnRenamed("blocks", "component_blocks")
     # A large component gets blocks of its own, which need not be compared with each other.
     teamed = _with_block_count(sized, F.xxhash64("home", F.when(F.col("component_blocks") > 1, F.col("component"))))
@@ -199,16 +207,20 @@ def _unsettled_jobs(members: DataFrame, placed: DataFrame, similarity: Similarit
         F.ceil(F.count("*") / (similarity.block_nodes * BLOCKS_PER_LANE)).alias("n_lanes"),
     )
     unsettled = attach(located, materialized(buckets.where("unsettled")), "bucket", "node").where("unsettled")
+    visits = F.expr("component != largest AS visits")
+    return materialized(unsettled.select("bucket", "n_lanes", "block", "node", "component", visits))
+
+
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """A job for every two blocks of which one visits the other in some bucket, with just the nodes that meet."""
     cells = unsettled.groupBy("bucket", "n_lanes", "block").agg(
-        F.collect_list(F.struct("node", "component", "block")).alias("nodes"),
-        F.expr("bool_or(component != largest) AS has_strangers"),
+        F.collect_list(F.struct("node", "component", "block")).alias("nodes"), F.bool_or("visits").alias("visits")
     )
-
     every_lane = "explode(sequence(0, n_lanes - 1)) AS lane"
-    visitors = cells.where("has_strangers").selectExpr("bucket", "block AS visitor", "nodes AS visiting", every_lane)
+    visitors = cells.where("visits").selectExpr("bucket", "block AS visitor", "nodes AS visiting", every_lane)
     meetings = cells.withColumn("lane", F.pmod("block", "n_lanes")).join(visitors, ["bucket", "lane"])
     job = F.xxhash64(F.least("block", "visitor"), F.greatest("block", "visitor")).alias("job")
-    jobs = meetings.where("NOT has_strangers OR visitor <= block").groupBy(job)
+    jobs = meetings.where("NOT visits OR visitor <= block").groupBy(job)
     attending = jobs.agg(F.array_distinct(F.flatten(F.collect_list(F.concat("nodes", "visiting")))).alias("nodes"))
     return attending.select("job", F.inline("nodes"))
 

@@ -1,11 +1,15 @@
 """HyperMinHash sketches and near-duplicate groups."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from cardsift.llm import hyperminhash
+from cardsift.llm.crowds import thin_out
 from cardsift.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
 from cardsift.llm.near_duplicates import ESTIMATE_MARGIN, Similarity, drop_near_duplicates, group_near_duplicates
+from cardsift.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, odd_rows, prose, sql_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +51,20 @@ def test_groups_equal_those_from_comparing_all_pairs_although_blocks_are_tiny(sp
     assert_same_rows(groups, sql_rows(table, NEAR_DUPLICATE_GROUPS))
 
 
+def test_of_a_crowd_around_one_passage_only_the_possible_links_are_left_to_compare(spark):
+    own_words = [0, 12, 16, 17, 32, 33, *range(20, 80)]
+    texts = [f"{numbered_words('passage', 100)} {numbered_words(node, own)}" for node, own in enumerate(own_words)]
+    sets = [hyperminhash.shingle_set(text.encode(), 5) for text in texts]
+    stored = small_table(spark, [(node, one.tobytes()) for node, one in enumerate(sets)], "node long, shingles binary")
+    members = stored.selectExpr("0L AS bucket", "node", "node AS component", "true AS visits")
+    visits = dict(thin_out(members, members, stored, percent=75).select("node", "visits").collect())
+
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 96 >= 0.75 * len(np.union1d(sets[a], sets[b]))]
+    assert (0, 4) in links and all({a, b} <= set(visits) and (visits[a] or visits[b]) for a, b in links)
+    assert sorted(node for node in visits if visits[node]) == [0, 1, 2]
+    assert max(own_words[node] for node in visits) == 32
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     long_text = odd_rows()[8][1]
