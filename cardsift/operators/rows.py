@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from cardsift.functions.hashing import uniform_draw
 from cardsift.functions.literals import literal_array
 
+SUMMARY_ROWS_SETTING = "spark.cardsift.maxSummaryRows"
+DEFAULT_SUMMARY_ROWS = 10_000
+
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # A group too long for Spark's own limit is thinned out in this many lanes, then in that many.
 _THINNING_LANES = (4_096, 64)
@@ -79,11 +82,15 @@ def with_placeholders(rows: DataFrame, **groups: Sequence[str]) -> DataFrame:
     return rows.unionByName(placeholders, allowMissingColumns=True)
 
 
-def collect_summary(summary: DataFrame, what: str, max_rows: int = 10_000) -> list[Row]:
+def collect_summary(summary: DataFrame, what: str, max_rows: int | None = None) -> list[Row]:
     """All rows of a table that is small by its nature. If it isn't, fail before memory runs out; never cut it."""
+    remedy = ""
+    if max_rows is None:
+        max_rows = int(summary.sparkSession.conf.get(SUMMARY_ROWS_SETTING, str(DEFAULT_SUMMARY_ROWS)))
+        remedy = f"; raise {SUMMARY_ROWS_SETTING} if there really are more"
     rows = summary.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"Expected at most {max_rows} {what}")
+        raise ValueError(f"Expected at most {max_rows} {what}{remedy}")
     return rows
 
 
