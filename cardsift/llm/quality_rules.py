@@ -4,6 +4,9 @@ A language's reference is a histogram of character classes and one of its common
 A document is compared with them by Jensen-Shannon distance, from 0 (alike) to 1 (nothing shared). A short text differs
 from any reference by chance, so the limits widen by the expected sampling noise, and very short texts are not compared.
 
+In a reference, a group of exact or near copies weighs about as much as one document, so that no text becomes the norm
+by being repeated. Every row is still judged.
+
 Everything here is a DataFrame expression.
 """
 
@@ -13,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.frames import attach_findings, document_key, spread, text_or_empty, unwrapped, wrapped
-from cardsift.llm.text_measures import CHARACTER_CLASSES, split_at_white_space, with_measures
+from cardsift.llm.frames import attach, attach_findings, document_key, spread, text_or_empty, unwrapped, wrapped
+from cardsift.llm.text_measures import CHARACTER_CLASSES, split_at_white_space, with_measures, with_word_counts
 from cardsift.operators.rows import computed_once, first_per_group
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
@@ -23,6 +26,11 @@ BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 
 # The words that mark a language are its short function words, and only those can be common words.
 FUNCTION_WORD_LETTERS = 5
+# Near copies are recognised by this many of a text's five-word windows: those with the least hashes.
+SKETCH_WINDOWS = 16
+
+# Percentiles take whole numbers as weights; this one stands for a text without copies.
+_FULL_WEIGHT = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -70,15 +78,12 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
 
 def _key() -> Column:
     """The verdict depends on the language too."""
-    return document_key(text=F.struct("text", "lang")).alias("document")
+    return document_key(text=F.struct(text_or_empty(), "lang")).alias("document")
 
 
 def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = spread(documents).select(_key(), "lang", text_or_empty().alias("text"))
-    counted = with_measures(lookup(texts, _common_words(texts, rules), ["lang"], "document"), rules.common_words)
-    measured = materialized(counted.select("document", "lang", *BASE_COLUMNS, "n_chars", "class_counts", "word_counts"))
     histograms = computed_once(
-        measured,
+        _measured(documents, rules),
         character_shares=_shares("class_counts", "n_chars", rules.compare_from_characters),
         word_shares=_shares("word_counts", "n_words", rules.compare_from_words),
     )
@@ -99,24 +104,60 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
     return compared.withColumns({"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()})
 
 
+def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """Every row's counts, and its ``weight`` in the references."""
+    texts = spread(documents).select(_key(), "lang", text_or_empty().alias("text"))
+    sketch = F.slice(F.array_distinct(F.sort_array("windows")), 1, SKETCH_WINDOWS).alias("sketch")
+    columns = ("document", "lang", *BASE_COLUMNS, "n_chars", "class_counts")
+    measured = materialized(with_measures(texts).select(*columns, sketch))
+    weights = _copy_weights(measured)
+
+    common = _common_words(attach_findings(texts, weights).fillna({"weight": 1.0}), rules)
+    counted = with_word_counts(lookup(texts, common, ["lang"], "document"), rules.common_words)
+    word_counts = materialized(counted.select("document", "word_counts").distinct())
+    rows = lookup(measured.select(*columns), word_counts, ["document"], "document")
+    return materialized(attach(rows, weights, "document", "document").fillna({"weight": 1.0}))
+
+
+def _copy_weights(measured: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``document`` that has copies in its language: one over their number.
+
+    Equal rows share the weight of their text. A text has as many near copies as hold each of the most widespread third
+    of its sketch, so a few edits hide no copy and a common line makes none. No pairs are formed.
+    """
+    texts = materialized(measured.groupBy("document.text_hash", "lang", "sketch").count())
+    windows = texts.select("*", F.explode_outer("sketch").alias("window"))
+    marks = windows.selectExpr("text_hash", "count", "xxhash64(lang, coalesce(window, text_hash)) AS mark")
+    shared = materialized(marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1"))
+    per_text = attach(marks, shared, "mark", "text_hash").groupBy("text_hash").agg(
+        F.expr("max(count) AS count"), F.expr("sort_array(collect_list(coalesce(holders, 1)), false) AS holders")
+    )
+    weights = per_text.selectExpr("text_hash", "1 / count / holders[size(holders) DIV 3] AS weight").where("weight < 1")
+    rows = attach(measured.select("document", "document.text_hash"), materialized(weights), "text_hash", "document")
+    return materialized(rows.select("document", "weight").dropna(subset="weight").distinct())
+
+
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    words = texts.select("lang", F.explode(split_at_white_space(F.col("text"))).alias("word"))
-    short = words.where(f"length(word) BETWEEN 1 AND {FUNCTION_WORD_LETTERS}").groupBy("lang", "word").count()
+    words = texts.select("lang", "weight", F.explode(split_at_white_space(F.col("text"))).alias("word"))
+    short = words.where(f"length(word) BETWEEN 1 AND {FUNCTION_WORD_LETTERS}").groupBy("lang", "word")
+    short = short.agg(F.round(F.sum("weight"), 3).alias("count"))
     of_letters_first = [F.col("word").rlike(r"^[\p{L}\p{M}]+$").desc(), F.desc("count"), "word"]
     leading = first_per_group(short, ["lang"], of_letters_first, rules.common_words, "rank")
     return materialized(leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words")))
 
 
 def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each bin gets its median share, so that the junk in a corpus does not become its norm."""
+    """Each bin gets its weighted median share, so that the junk in a corpus does not become its norm."""
+    weight = F.ceil(F.col("weight") * _FULL_WEIGHT)
 
     def usual(shares: str, bins: int) -> Column:
         # Rounded shares take few values, which bounds the memory of an exact median.
-        medians = F.array_compact(F.array(*(F.median(F.round(F.get(shares, place), 3)) for place in range(bins + 1))))
+        rounded = (F.rint(F.get(shares, place) * 1_000) / 1_000 for place in range(bins + 1))
+        medians = F.array_compact(F.array(*(F.percentile(share, 0.5, weight) for share in rounded)))
         return F.transform(medians, lambda median: F.try_divide(median, _total(medians)))
 
     references = histograms.groupBy("lang").agg(
-        F.sum("n_words").alias("total_words"),
+        F.expr("round(sum(n_words * weight)) AS total_words"),
         usual("character_shares", len(CHARACTER_CLASSES)).alias("usual_characters"),
         usual("word_shares", rules.common_words).alias("usual_words"),
     )

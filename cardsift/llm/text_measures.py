@@ -28,13 +28,14 @@ def split_at_white_space(text: Column) -> Column:
     return F.split(text, " ")
 
 
-def with_measures(texts: DataFrame, n_common_words: int) -> DataFrame:
-    """To rows of a non-null ``text`` and up to so many ``common_words``, add working columns and these counts.
+def with_measures(texts: DataFrame) -> DataFrame:
+    """To rows of a non-null ``text``, add working columns and these measures.
 
     - ``n_chars``, ``word_chars``, ``n_symbols``: all code points, those in words, and those among the ``SYMBOLS``.
     - ``n_words``, ``n_repeat_words``: all words, and those in five-word windows that occur more than once.
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
-    - ``class_counts``, ``word_counts``: arrays that follow ``CHARACTER_CLASSES`` and the common words.
+    - ``class_counts``: an array that follows ``CHARACTER_CLASSES``.
+    - ``windows``: the hashes of all five-word windows.
     """
     rows = computed_once(
         texts,
@@ -42,7 +43,7 @@ def with_measures(texts: DataFrame, n_common_words: int) -> DataFrame:
         spaces=F.expr("octet_length(text) - octet_length(replace(text, ' '))"),
         # Little of most texts is left without a to z and spaces, so counting classes in the rest is cheap.
         rest=F.regexp_replace("text", "[a-z ]+", ""),
-        hashes=F.transform(split_at_white_space(F.col("text")), lambda word: F.xxhash64(word)),
+        hashes=_word_hashes(),
         lines=F.expr(r"filter(split(text, '\n'), line -> line RLIKE r'\S')"),
     )
     classes = {name: _count_in_rest(characters) for name, characters in CHARACTER_CLASSES.items()}
@@ -55,17 +56,26 @@ def with_measures(texts: DataFrame, n_common_words: int) -> DataFrame:
         n_dup_lines=F.expr("bigint(size(lines) - size(array_distinct(lines)))"),
         words=F.expr("array_remove(hashes, xxhash64(''))"),
     )
-    without = (F.array_remove("words", F.xxhash64(F.get("common_words", place))) for place in range(n_common_words))
     white_space = F.col("class_counts")[list(CHARACTER_CLASSES).index("white_space")]
     rows = computed_once(
         rows,
         n_words=F.size("words").cast("bigint"),
         word_chars=(F.col("n_chars") - white_space).cast("bigint"),
-        word_counts=F.array(*(F.size("words") - F.size(others) for others in without)),
     )
     return _with_repeat_words(rows)
 
 
+def with_word_counts(texts: DataFrame, n_common_words: int) -> DataFrame:
+    """To rows of a non-null ``text`` and up to so many ``common_words``, add the array of their ``word_counts``."""
+    rows = computed_once(texts, hashes=_word_hashes())
+    without = (F.array_remove("hashes", F.xxhash64(F.get("common_words", place))) for place in range(n_common_words))
+    return computed_once(rows, word_counts=F.array(*(F.size("hashes") - F.size(others) for others in without)))
+
+
+def _word_hashes() -> Column:
+    return F.transform(split_at_white_space(F.col("text")), lambda word: F.xxhash64(word))
+
+
 def _count_in_rest(characters: str) -> Column:
     return F.length(F.regexp_replace("rest", f"[^{characters}]+", ""))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.llm import quality_classifier as classifier
 from cardsift.llm.jobs_sql import BASE_MEASURES
 from cardsift.llm.quality_rules import BASE_COLUMNS, drop_divergent, jensen_shannon_distance, judge_quality
-from tests.llm.corpus import ODD_TEXTS, documents, junk, odd_rows, prose, sql_rows
+from tests.llm.corpus import ODD_TEXTS, documents, edited, junk, odd_rows, prose, sql_rows
 from tests.support import assert_same_rows, rows_of
 
 GOOD = [(number, prose(number, 40 + number)) for number in range(300)]
@@ -48,6 +48,15 @@ def test_rules_keep_odd_rows_with_their_columns_and_accept_an_empty_table(spark)
     assert judge_quality(documents(spark, [])).collect() == []
 
 
+def test_a_third_of_the_rows_being_copies_does_not_make_their_text_the_norm(spark):
+    german = [(500 + number, prose(number, lang="de"), "de") for number in range(60)]
+    exact = [(1_000 + number, prose(7, 90), "de") for number in range(90)]
+    near = [(2_000 + number, edited(junk(0), 4, number), "de") for number in range(90)]
+    rows = [*GOOD, *german, *exact, *near]
+    kept = dict(judge_quality(documents(spark, rows)).select("doc_id", "kept").collect())
+    assert kept == {row[0]: row[0] < 1_000 for row in rows}
+
+
 def test_the_classifier_learns_the_prior_and_the_junk_from_good_examples_alone(spark):
     trusted = spark.createDataFrame([(key,) for key in [*range(0, 300, 3), 0, None, -5]], "doc_id bigint")
     model = classifier.fit_quality_model(classifier.measure_documents(documents(spark, GOOD + BAD)), trusted, 250)
