@@ -6,10 +6,14 @@ risk and keeps it from turning negative, which would be overfitting (Kiryo, Niu,
 
 The prior is estimated by best-bin estimation (Garg and others, 2021): a first model tells trusted documents from the
 corpus, and among its top scores, where bad text is absent, the corpus is rarer than the trusted set by just the prior.
+
+The corpus is never sampled. Documents of equal score enter the risk and its gradient only through their number and
+their mean signals, so Spark sums all rows into narrow cells of score, and does so anew as the weights move.
 """
 
+import itertools
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -33,6 +37,12 @@ UNUSUAL_IN_CORPUS = 0.25
 SMALLEST_UNIT = 0.1
 SCORE_BINS = 1_000
 
+# The steps of a descent before which the corpus is summed anew; the weights move fastest at first.
+_REGROUPING_STEPS = frozenset({0, 4, 12, 30, 70, 140, 240, 350})
+_CELLS_PER_LOGIT = 8
+# Beyond this margin a score is 0 or 1 to five places, and cells need not be narrow.
+_FLAT_MARGIN = 12
+
 
 class Edge(NamedTuple):
     """One end of a feature's usual range. ``unit`` is negative at the lower end."""
@@ -53,12 +63,17 @@ class QualityModel:
 
     def score(self, features: str) -> Column:
         """From 0 to 1; higher means that good quality is likelier."""
-        terms = [sql_double(self.bias)]
-        for (feature, limit, unit), weight in zip(self.edges, self.weights, strict=True):
-            excess = f"({features}[{feature}] - {sql_double(limit)}) * {sql_double(1 / unit)}"
-            terms.append(f"{sql_double(weight)} * tanh(greatest({excess}, 0))")
+        weighted = zip(self.weights, self.signal_sql(features), strict=True)
+        terms = [sql_double(self.bias), *(f"{sql_double(weight)} * {signal}" for weight, signal in weighted)]
         return F.expr(f"(1 + tanh(({' + '.join(terms)}) / 2)) / 2")
 
+    def signal_sql(self, features: str) -> list[str]:
+        """For each edge, SQL for what ``score`` weighs."""
+        return [
+            f"tanh(greatest(({features}[{feature}] - {sql_double(limit)}) * {sql_double(1 / unit)}, 0))"
+            for feature, limit, unit in self.edges
+        ]
+
     def signals(self, features: np.ndarray) -> np.ndarray:
         """For a matrix of features, what ``score`` weighs, and a last column of ones for the bias."""
         excess = [(features[:, feature] - limit) / unit for feature, limit, unit in self.edges]
@@ -74,17 +89,19 @@ def measure_documents(documents: DataFrame) -> DataFrame:
 def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000) -> QualityModel:
     """Learn from ``measure_documents`` and the ``doc_id`` of documents known to be good.
 
-    The weights are fitted on at most ``sample_rows`` trusted and as many unlabelled rows; the prior is estimated on all
-    rows. Null, repeated and unknown trusted ids are harmless. Under two trusted documents leave the model untrained.
+    The weights are fitted on at most ``sample_rows`` trusted rows and on all rows of the corpus. Null, repeated and
+    unknown trusted ids are harmless. Under two trusted documents leave the model untrained.
     """
     positives = _sample(measured.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi"), sample_rows)
-    unlabelled = _sample(measured, sample_rows)
-    if min(len(positives), len(unlabelled)) < 2:
+    if len(positives) < 2:
         log.warning("Too few trusted documents to learn from: every document scores 0.5")
         return QualityModel()
 
     # The first edges can mark what trusted documents never do, the others what only they do.
-    ranges = QualityModel((*_edges(positives, UNUSUAL_IF_TRUSTED), *_edges(unlabelled, UNUSUAL_IN_CORPUS)))
+    trusted_ranges = np.quantile(positives, [UNUSUAL_IF_TRUSTED, 1 - UNUSUAL_IF_TRUSTED], axis=0).T.tolist()
+    ranges = QualityModel((*_edges(trusted_ranges), *_edges(_corpus_ranges(measured, positives.shape[1]))))
+    signals = (f"{signal} AS signal_{place}" for place, signal in enumerate(ranges.signal_sql("features")))
+    unlabelled = materialized(measured.selectExpr(*signals))
     # With a prior of one half, the risk is that of telling trusted from unlabelled documents.
     ranker = _minimise_risk(ranges, positives[::2], unlabelled, prior=0.5)
     prior = _estimate_prior(ranker, positives[1::2], measured)
@@ -121,8 +138,15 @@ def _sample(measured: DataFrame, most: int) -> np.ndarray:
     return np.array(sample.toArrow()["features"].to_pylist())
 
 
-def _edges(features: np.ndarray, unusual_share: float) -> Iterator[Edge]:
-    for feature, (low, high) in enumerate(np.quantile(features, [unusual_share, 1 - unusual_share], axis=0).T.tolist()):
+def _corpus_ranges(measured: DataFrame, n_features: int) -> Sequence[Sequence[float]]:
+    # Rounded features take few values, which bounds the memory of exact percentiles.
+    rounded = (F.rint(F.col("features")[feature] * 1e4) / 1e4 for feature in range(n_features))
+    shares = [UNUSUAL_IN_CORPUS, 1 - UNUSUAL_IN_CORPUS]
+    return measured.select(*(F.percentile(values, shares) for values in rounded)).first()
+
+
+def _edges(ranges: Sequence[Sequence[float]]) -> Iterator[Edge]:
+    for feature, (low, high) in enumerate(ranges):
         unit = max(high - low, SMALLEST_UNIT)
         yield from (Edge(feature, low, -unit), Edge(feature, high, unit))
 
@@ -131,22 +155,40 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _minimise_risk(ranges: QualityModel, positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+def _cells(unlabelled: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean signals and the number of the rows that are alike in their margin and in their strongest signal."""
+    names, listed = unlabelled.columns, ", ".join(unlabelled.columns)
+    terms = (f"{sql_double(weight)} * {name}" for weight, name in zip(weights.tolist(), [*names, "1"], strict=True))
+    margin = f"least(greatest({' + '.join(terms)}, -{_FLAT_MARGIN}), {_FLAT_MARGIN})"
+    placed = unlabelled.selectExpr(
+        "*",
+        f"floor({margin} * {_CELLS_PER_LOGIT}) AS level",
+        f"array_position(array({listed}), greatest({listed})) AS strongest",
+        "1 AS rows",
+    )
+    sums = np.array(sorted(placed.groupBy("level", "strongest").sum(*names, "rows").collect()))[:, 2:]
+    return sums / sums[:, -1:], sums[:, -1]
+
+
+def _minimise_risk(ranges: QualityModel, positives: np.ndarray, unlabelled: DataFrame, prior: float) -> QualityModel:
     """With the sigmoid loss, a mean score is the loss of calling those documents bad, and one less it of good."""
-    trusted, corpus = ranges.signals(positives), ranges.signals(unlabelled)
+    trusted, corpus, steps = (ranges.signals(positives), np.ones(len(positives))), None, itertools.count()
     penalty = min(1e-3, 0.1 / len(positives))
 
-    def mean_score(signals: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = _sigmoid(signals @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ signals / len(signals)
+    def mean_score(signals: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores, shares = _sigmoid(signals @ weights), rows / rows.sum()
+        return scores @ shares, (scores * (1 - scores) * shares) @ signals
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted_score, trusted_slope = mean_score(trusted, weights)
-        corpus_score, corpus_slope = mean_score(corpus, weights)
+        nonlocal corpus
+        if next(steps) in _REGROUPING_STEPS:
+            corpus = _cells(unlabelled, weights)
+        trusted_score, trusted_slope = mean_score(*trusted, weights)
+        corpus_score, corpus_slope = mean_score(*corpus, weights)
         bad_risk, bad_slope = corpus_score - prior * trusted_score, corpus_slope - prior * trusted_slope
         return -prior * trusted_slope + (bad_risk > 0) * bad_slope + penalty * weights
 
-    *weights, bias = descend(gradient, np.zeros(trusted.shape[1]), steps=400, rate=0.2).tolist()
+    *weights, bias = descend(gradient, np.zeros(len(ranges.edges) + 1), steps=400, rate=0.2).tolist()
     return replace(ranges, weights=tuple(weights), bias=bias, prior=prior)
 
 
