@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# What the markup says about a node.
-UNNAMED, ARTICLE, FURNITURE, MAIN = range(4)
+# What the markup says about a node. ``OUTSIDE`` is unnamed, and beyond the article and main part that a page declares.
+UNNAMED, ARTICLE, FURNITURE, MAIN, OUTSIDE = range(5)
 
 # Elements that lay out a page; the second of two alike is another node than the first.
 LAYOUT_TAGS = frozenset(
@@ -170,7 +170,7 @@ class _Tree:
         self._current, self.in_link = self.parents[self._current], False
 
     def _inherited_roles(self) -> list[int]:
-        """Roles pass down the tree. Where a page declares its article, or else its main part, all else is furniture."""
+        """Roles pass down the tree. A page's main part stands for its article if it declares none."""
         # What encloses the main part or a titled article, such as a form around the whole page, is no furniture.
         titled, encloses = [tag == "h1" for tag in self.tags], [False] * len(self.tags)
         for node in reversed(range(1, len(self.tags))):
@@ -191,4 +191,5 @@ class _Tree:
         declared = next((role for role in (ARTICLE, MAIN) if role in found), None)
         if declared is None:
             return [FURNITURE if role == FURNITURE else UNNAMED for role in roles]
-        return [ARTICLE if role == declared else FURNITURE for role in roles]
+        settled = {FURNITURE: FURNITURE, MAIN: UNNAMED} | {declared: ARTICLE}
+        return [settled.get(role, OUTSIDE) for role in roles]

@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass, field
 
-from cardsift.llm.html_outline import ARTICLE, FURNITURE, UNNAMED
+from cardsift.llm.html_outline import ARTICLE, FURNITURE, OUTSIDE, UNNAMED
 
 # With l styles, descendants make up ATTENUATION ** l of a branch's importance, and its presentation the rest.
 ATTENUATION = 0.9
 # Repetition counts as if this many further pages had shown none; more evidence is asked for within a declared article.
-DOUBTING_PAGES = {UNNAMED: 0.25, ARTICLE: 3.0}
+DOUBTING_PAGES = {UNNAMED: 0.25, OUTSIDE: 0.25, ARTICLE: 3.0}
+# The prior odds that the main text lies in what a page declares, and not outside.
+DECLARED_ODDS = 9
 
 
 @dataclass(eq=False)
@@ -36,31 +38,36 @@ def prune(nodes: list[StyleNode], min_importance: float) -> list[bool]:
     """Whether each node's own text stays. The nodes come with parents before their children, the root first.
 
     A branch goes if its importance is under ``min_importance``, unless it leads to the main text, which is the text of
-    most worth, or to a title. Where no article is declared, what branches off on the way down to the main text also
-    goes if it is worth less than that share of it, or if the title too lies further down.
+    most worth, or to a title. Declared articles apart, what branches off on the way down to the main text also goes if
+    it is worth less than that share of it, or if the title too lies further down.
     """
-    _rate_texts(nodes)
+    _rate_texts(nodes, min_importance)
     _rate_branches(nodes)
     main = max(nodes, key=lambda node: node.importance * node.chars)
     title = max(nodes, key=lambda node: node.is_title and node.importance >= min_importance)
     to_main, to_title = _way_down(nodes, main), _way_down(nodes, title)
     above_main = {nodes[node.parent] for node in to_main if node.children}
     above_both = {nodes[node.parent] for node in to_main & to_title if node.children}
+    declared = {node for node in nodes if node.role == ARTICLE}
+    for node in reversed(nodes):
+        if node in declared:
+            declared.add(nodes[node.parent])
 
     attached = [True]
     for node in nodes[1:]:
         parent, is_minor = nodes[node.parent], node.branch_worth < min_importance * main.importance * main.chars
-        is_beside = node.role == UNNAMED and (parent in above_both or parent in above_main and is_minor)
+        is_beside = node not in declared and (parent in above_both or parent in above_main and is_minor)
         is_important = node.branch_worth >= min_importance * node.branch_chars and not is_beside
         attached.append(attached[node.parent] and (node in to_main or node in to_title or is_important))
     return [is_attached and node.importance >= min_importance for is_attached, node in zip(attached, nodes)]
 
 
-def _rate_texts(nodes: list[StyleNode]) -> None:
+def _rate_texts(nodes: list[StyleNode], min_importance: float) -> None:
     for node in nodes:
         if node.role != FURNITURE and node.chars:
             evidence = (node.pages - 1) / (node.pages - 1 + DOUBTING_PAGES[node.role])
             node.importance = (1 - evidence * node.text_entropy) * (1 if node.role == ARTICLE else 1 - node.linked)
+    _apply_prior(nodes, min_importance)
     # A declared article is measured against its own best part, so a site of near copies keeps it.
     article = [node for node in nodes if node.role == ARTICLE and node.chars]
     best = max((node.importance for node in article), default=1)
@@ -68,6 +75,17 @@ def _rate_texts(nodes: list[StyleNode]) -> None:
         node.importance /= best
 
 
+def _apply_prior(nodes: list[StyleNode], min_importance: float) -> None:
+    """Scale what is outside the declared parts by its chance of being main text, unless the only title is there too."""
+    if {node.role for node in nodes if node.is_title and node.importance >= min_importance} == {OUTSIDE}:
+        return
+    outside = [node for node in nodes if node.role == OUTSIDE and node.importance]
+    worth = sum(node.importance * node.chars for node in outside)
+    declared_worth = sum(node.importance * node.chars for node in nodes if node.role != OUTSIDE)
+    for node in outside:
+        node.importance *= worth / (worth + DECLARED_ODDS * declared_worth)
+
+
 def _rate_branches(nodes: list[StyleNode]) -> None:
     for node in reversed(nodes):
         node.branch_chars = node.chars + sum(child.branch_chars for child in node.children)

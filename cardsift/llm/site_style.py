@@ -6,8 +6,8 @@ The outlines of a host's pages are merged into one tree, a table with a row per
 - Its presentation importance is the entropy of the styles, the sequences of children, that pages give it.
 
 Both are composed up the tree, and each page loses its branches of low importance. Entropy cannot expose adverts and
-comments, which differ on every page, nor anything on a host with one page. So text that the markup itself sets apart
-from the article, and link text, counts as unimportant too.
+comments, which differ on every page, nor anything on a host with one page. So what the markup names as furniture,
+and link text, counts as unimportant too. A declared article is a prior: what lies around it is still measured.
 
 The tree is built by aggregations and pruned once per page layout, so no task ever holds a whole host.
 """

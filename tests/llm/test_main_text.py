@@ -25,8 +25,8 @@ def pages(spark, rows):
         ('<title>t</title><script>x="</p><!--"</script><!-- <p>c --><p title="a>b">kept<style>p{}', ["kept"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><svg/>f", ["a", "b", "c", "d", "e", "f"]),
         ('<nav>n</nav><div class="has-sidebar">a<div id=cookieBar>c</div><p hidden>h</div><form>f</form>', ["a"]),
-        ("<form><p>x<article><header><h1>t</h1></header>a<article>reply</article><footer>f</article>", ["t", "a"]),
-        ("<header><h1>site</h1></header><aside><article>teaser</article></aside><p>x<main>a</main>", ["a"]),
+        ("<form><p>x<article><header><h1>t</h1></header>a<article>reply</article><footer>f</article>", ["x", "t", "a"]),
+        ("<header><h1>site</h1></header><aside><article>teaser</article></aside><p>x<main>a</main>", ["x", "a"]),
         ("<div>" * 5_000 + "deep&#" + "9" * 5_000 + "</p>" * 5_000, ["deep\ufffd"]),
     ],
     ids=["inline", "unseen", "implied ends", "named", "article", "main", "deep"],
@@ -74,6 +74,19 @@ def test_a_fixed_notice_goes_from_within_articles_and_changing_adverts_from_arou
     assert dict(texts.select("page_id", "text").collect()) == {number: line(number) for number in range(30)}
 
 
+def test_a_story_outside_a_declared_teaser_stays_and_what_its_site_repeats_goes(spark):
+    def page(number: int) -> str:
+        return f"<div>{line(-1)}</div><div><p>{line(number, 200)}</div><article>{line(100 + number, 8)}</article>"
+
+    rows = [(number, "http://a.example", page(number)) for number in range(10)]
+    rows.append((10, "http://b.example", "<main><h1>T</h1><p>story</p><article>teaser</article></main>"))
+    rows.append((11, "http://c.example", "<h1>T</h1><p>story</p><div><article>teaser</article></div>"))
+    assert dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect()) == {
+        **{number: f"{line(number, 200)}\n{line(100 + number, 8)}" for number in range(10)},
+        **dict.fromkeys([10, 11], "T\nstory\nteaser"),
+    }
+
+
 def test_odd_pages_keep_their_rows_and_columns(spark):
     long_text = "\n".join([line(1, 50_000), *map(str, range(100_000))])
     long_page = (3, "http://a.example", "<p>" + long_text.replace("\n", "<p>"))
