@@ -11,6 +11,7 @@ Everything here is a DataFrame expression.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,9 @@ from cardsift.sources.scratch import materialized
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# The words that mark a language are its short function words, and only those can be common words.
-FUNCTION_WORD_LETTERS = 5
+# Longer words are many and seldom common, so they are first counted together in this many pools.
+SHORT_WORD_BYTES = 5
+LONG_WORD_POOLS = 4_096
 # Near copies are recognised by this many of a text's five-word windows: those with the least hashes.
 SKETCH_WINDOWS = 16
 
@@ -40,10 +42,10 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_character_distance: float = 0.2
-    max_word_distance: float = 0.24
+    max_word_distance: float = 0.22
     compare_from_characters: int = 100
     compare_from_words: int = 50
-    common_words: int = 10
+    common_words: int = 24
     min_reference_words: int = 5_000
 
 
@@ -52,7 +54,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     ``base_failed`` means too few words or too many repeated ones. ``reason`` names the first rule that failed, and is
     null for a ``kept`` document. ``character_distance`` and ``word_distance`` are null, and hold nothing against a
-    document, if it is under their least length or its language is null or has too few words to be a reference.
+    document, if it is under their least length or has no reference. Where the language is null or has too few words to
+    be a reference, characters are compared with those of all languages, and words are not compared.
 
     Texts count whole, and a null one is empty and fails. Null ids and repeated rows stay as they are. Other columns are
     ignored, and an empty table gives no rows.
@@ -87,19 +90,25 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
         character_shares=_shares("class_counts", "n_chars", rules.compare_from_characters),
         word_shares=_shares("word_counts", "n_words", rules.compare_from_words),
     )
+    referenced = lookup(histograms, materialized(_references(histograms, rules, "lang")), ["lang"], "document")
+    if overall := _references(histograms, rules).select("usual_characters").first():
+        fallback = F.lit(overall.usual_characters).cast("array<double>")
+        referenced = referenced.withColumn("usual_characters", F.coalesce("usual_characters", fallback))
     compared = computed_once(
-        lookup(histograms, _references(histograms, rules), ["lang"], "document"),
+        referenced,
         character_distance=jensen_shannon_distance(F.col("character_shares"), F.col("usual_characters")),
         word_distance=jensen_shannon_distance(F.col("word_shares"), F.col("usual_words")),
     )
 
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    # Chance scatters the common words over their bins; it does not explain why there is none at all.
+    wordless = (F.array_max("word_counts") == 0) & (F.col("word_distance") > rules.max_word_distance)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
         .when(_beyond("character_distance", rules.max_character_distance, "usual_characters"), "characters")
-        .when(_beyond("word_distance", rules.max_word_distance, "usual_words"), "common_words")
+        .when(wordless | _beyond("word_distance", rules.max_word_distance, "usual_words"), "common_words")
     )
     return compared.withColumns({"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()})
 
@@ -138,30 +147,51 @@ def _copy_weights(measured: DataFrame) -> DataFrame:
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The commonest words of any length. A pool's count bounds its words', so only a pool that could win is opened."""
     words = texts.select("lang", "weight", F.explode(split_at_white_space(F.col("text"))).alias("word"))
-    short = words.where(f"length(word) BETWEEN 1 AND {FUNCTION_WORD_LETTERS}").groupBy("lang", "word")
-    short = short.agg(F.round(F.sum("weight"), 3).alias("count"))
-    of_letters_first = [F.col("word").rlike(r"^[\p{L}\p{M}]+$").desc(), F.desc("count"), "word"]
-    leading = first_per_group(short, ["lang"], of_letters_first, rules.common_words, "rank")
-    return materialized(leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words")))
+    pool = F.when(F.octet_length("word") > SHORT_WORD_BYTES, F.pmod(F.hash("word"), LONG_WORD_POOLS))
+    words = words.where("lang IS NOT NULL AND word != ''").withColumn("pool", pool)
+    count = F.round(F.sum("weight"), 3).alias("count")
 
+    def leading(counts: DataFrame) -> DataFrame:
+        ranked = counts.select("lang", "word", "count", F.col("word").rlike(r"^[\p{L}\p{M}]+$").alias("of_letters"))
+        order = [F.desc("of_letters"), F.desc("count"), "word"]
+        return materialized(first_per_group(ranked, ["lang"], order, rules.common_words, "rank"))
 
-def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each bin gets its weighted median share, so that the junk in a corpus does not become its norm."""
+    pooled = materialized(words.groupBy("lang", "pool", F.expr("if(pool IS NULL, word, NULL) AS word")).agg(count))
+    best = leading(pooled.where("pool IS NULL"))
+    to_beat = best.where(f"rank = {rules.common_words} AND of_letters").selectExpr("lang", "count AS least")
+    pools = pooled.where("pool IS NOT NULL").join(to_beat, "lang", "left").where("count >= coalesce(least, 0)")
+    if not pools.isEmpty():
+        long = words.join(materialized(pools), ["lang", "pool"], "left_semi").groupBy("lang", "word").agg(count)
+        best = leading(long.unionByName(best.select(long.columns)))
+    return materialized(best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words")))
+
+
+def _references(histograms: DataFrame, rules: QualityRules, *keys: str) -> DataFrame:
+    """A character class gets its weighted median share, so that the junk in a corpus does not become its norm.
+
+    A word gets its weighted mean share: most short texts lack the rarer common words, whose median would be zero.
+    """
     weight = F.ceil(F.col("weight") * _FULL_WEIGHT)
 
-    def usual(shares: str, bins: int) -> Column:
+    def median(share: Column) -> Column:
         # Rounded shares take few values, which bounds the memory of an exact median.
-        rounded = (F.rint(F.get(shares, place) * 1_000) / 1_000 for place in range(bins + 1))
-        medians = F.array_compact(F.array(*(F.percentile(share, 0.5, weight) for share in rounded)))
-        return F.transform(medians, lambda median: F.try_divide(median, _total(medians)))
+        return F.percentile(F.rint(share * 1_000) / 1_000, 0.5, weight)
+
+    def mean(share: Column) -> Column:
+        return F.round(F.sum(share * weight) / F.sum(F.when(share.isNotNull(), weight)), 6)
+
+    def usual(shares: str, bins: int, average: Callable[[Column], Column]) -> Column:
+        averages = F.array_compact(F.array(*(average(F.get(shares, place)) for place in range(bins + 1))))
+        return F.transform(averages, lambda share: F.try_divide(share, _total(averages)))
 
-    references = histograms.groupBy("lang").agg(
+    references = histograms.groupBy(*keys).agg(
         F.expr("round(sum(n_words * weight)) AS total_words"),
-        usual("character_shares", len(CHARACTER_CLASSES)).alias("usual_characters"),
-        usual("word_shares", rules.common_words).alias("usual_words"),
+        usual("character_shares", len(CHARACTER_CLASSES), median).alias("usual_characters"),
+        usual("word_shares", rules.common_words, mean).alias("usual_words"),
     )
-    return materialized(references.where(F.col("total_words") >= rules.min_reference_words))
+    return references.where(F.col("total_words") >= rules.min_reference_words)
 
 
 def _shares(counts: str, total: str, least_total: int) -> Column:

@@ -23,9 +23,7 @@ CHARACTER_CLASSES = {
 
 def split_at_white_space(text: Column) -> Column:
     """The words, and an empty string wherever two separators meet."""
-    for separator in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.split(text, " ")
+    return F.split(_with_plain_spaces(text), " ")
 
 
 def with_measures(texts: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
         spaces=F.expr("octet_length(text) - octet_length(replace(text, ' '))"),
         # Little of most texts is left without a to z and spaces, so counting classes in the rest is cheap.
         rest=F.regexp_replace("text", "[a-z ]+", ""),
-        hashes=_word_hashes(),
+        hashes=F.transform(split_at_white_space(F.col("text")), lambda word: F.xxhash64(word)),
         lines=F.expr(r"filter(split(text, '\n'), line -> line RLIKE r'\S')"),
     )
     classes = {name: _count_in_rest(characters) for name, characters in CHARACTER_CLASSES.items()}
@@ -67,13 +65,23 @@ def with_measures(texts: DataFrame) -> DataFrame:
 
 def with_word_counts(texts: DataFrame, n_common_words: int) -> DataFrame:
     """To rows of a non-null ``text`` and up to so many ``common_words``, add the array of their ``word_counts``."""
-    rows = computed_once(texts, hashes=_word_hashes())
-    without = (F.array_remove("hashes", F.xxhash64(F.get("common_words", place))) for place in range(n_common_words))
-    return computed_once(rows, word_counts=F.array(*(F.size("hashes") - F.size(others) for others in without)))
+    # With doubled spaces every word has its own on both sides, so it can be counted without splitting the text.
+    space = F.lit(" ")
+    doubled = F.replace(_with_plain_spaces(F.col("text")), space, F.lit("  "))
+    rows = computed_once(texts, spaced=F.concat(space, doubled, space))
+
+    def count(place: Column) -> Column:
+        word = F.concat(space, F.get("common_words", place), space)
+        removed = F.octet_length("spaced") - F.octet_length(F.replace("spaced", word))
+        return F.coalesce((removed / F.octet_length(word)).cast("int"), F.lit(0))
 
+    return computed_once(rows, word_counts=F.transform(F.lit(list(range(n_common_words))), count))
 
-def _word_hashes() -> Column:
-    return F.transform(split_at_white_space(F.col("text")), lambda word: F.xxhash64(word))
+
+def _with_plain_spaces(text: Column) -> Column:
+    for separator in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return text
 
 
 def _count_in_rest(characters: str) -> Column:

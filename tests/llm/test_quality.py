@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.llm import quality_classifier as classifier
 from cardsift.llm.jobs_sql import BASE_MEASURES
 from cardsift.llm.quality_rules import BASE_COLUMNS, drop_divergent, jensen_shannon_distance, judge_quality
-from tests.llm.corpus import ODD_TEXTS, documents, edited, junk, odd_rows, prose, sql_rows
+from tests.llm.corpus import FUNCTION_WORDS, ODD_TEXTS, documents, edited, junk, odd_rows, prose, sql_rows
 from tests.support import assert_same_rows, rows_of
 
 GOOD = [(number, prose(number, 40 + number)) for number in range(300)]
@@ -32,7 +32,7 @@ def test_rules_count_exactly_and_reject_only_what_diverges_from_its_own_language
 
     assert_same_rows(judged.select("doc_id", *BASE_COLUMNS, "base_failed").collect(), sql_rows(table, BASE_MEASURES))
     assert dict(judged.where("NOT kept").select("doc_id", "reason").collect()) == {
-        **dict.fromkeys([300, 301, 302, 304, 305, 306], "characters"),
+        **dict.fromkeys([300, 301, 302, 304, 305, 306, 601, 602], "characters"),
         **dict.fromkeys([303, 307, 404], "repetitive"),
         **dict.fromkeys([400, 401, 402, 403, 405, 407], "too_short"),
         600: "common_words",
@@ -41,7 +41,7 @@ def test_rules_count_exactly_and_reject_only_what_diverges_from_its_own_language
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_rules_keep_odd_rows_with_their_columns_and_accept_an_empty_table(spark):
-    one_text = [(700, junk(0), "en"), (700, junk(0), None)]
+    one_text = [(700, prose(1, lang="de"), "en"), (700, prose(1, lang="de"), None), (701, junk(0), None)]
     table = documents(spark, [*GOOD[:40], *odd_rows(), *one_text], ["kept", "document", "words", "n_chars"])
     staying = [*GOOD[:40], odd_rows()[6], *odd_rows()[8:-1], one_text[1]]
     assert rows_of(drop_divergent(table)) == rows_of(documents(spark, staying, table.columns[3:]))
@@ -57,6 +57,17 @@ def test_a_third_of_the_rows_being_copies_does_not_make_their_text_the_norm(spar
     assert kept == {row[0]: row[0] < 1_000 for row in rows}
 
 
+def test_a_short_text_without_common_words_fails_even_where_those_are_long(spark):
+    def lengthened(text: str) -> str:
+        return " ".join(f"{word}lainen" if word in FUNCTION_WORDS["en"] else word for word in text.split())
+
+    # A made-up language whose function words all have more than five letters.
+    other = [(500 + number, lengthened(prose(number)), "xx") for number in range(60)]
+    keywords = " ".join([word for word in prose(900, 200).split() if len(word) > 4][:50])
+    judged = judge_quality(documents(spark, [*GOOD, *other, (900, keywords, "en"), (901, keywords, "xx")]))
+    assert rows_of(judged.where("NOT kept").select("doc_id", "reason")) == [(key, "common_words") for key in (900, 901)]
+
+
 def test_the_classifier_learns_the_prior_and_the_junk_from_good_examples_alone(spark):
     trusted = spark.createDataFrame([(key,) for key in [*range(0, 300, 3), 0, None, -5]], "doc_id bigint")
     model = classifier.fit_quality_model(classifier.measure_documents(documents(spark, GOOD + BAD)), trusted, 250)
