@@ -1,8 +1,9 @@
 """Finding licence notices in documents and naming their families.
 
-A paragraph is a line of text. It is a notice if the classifier gives a known family enough probability and it also
-resembles one of that family's templates. The model is a broadcast table of n-gram weights, so the scan is all DataFrame
-expressions.
+A paragraph is a line of text, with the lines after it for as long as a template's wording runs across the break. It is
+a notice if the classifier gives a known family enough probability and it also resembles one of that family's templates.
+A paragraph that resembles several families is also read once for each, without the words of the others. The model is a
+broadcast table of n-gram weights, so the scan is all DataFrame expressions.
 """
 
 import math
@@ -30,6 +31,8 @@ from cardsift.sources.scratch import materialized
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.75
 
+_LEAST_OF_EXCERPT = math.ceil(MIN_SIMILARITY * (EXCERPT_WORDS - 1))
+
 
 def fit_license_model(documents: DataFrame, templates: Templates = TEMPLATES, sample_rows: int = 500) -> LicenseModel:
     """Train on the templates, and on one ordinary paragraph each from at most ``sample_rows`` documents."""
@@ -42,25 +45,26 @@ def fit_license_model(documents: DataFrame, templates: Templates = TEMPLATES, sa
 
 
 def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: bool = False) -> DataFrame:
-    """Paragraphs with their ``document`` (its key), their number ``paragraph`` (from 0) and the findings on them.
+    """Paragraphs with their ``document`` (its key), their first line ``paragraph`` (from 0) and a row per finding.
 
-    ``family`` is the likeliest class, with its ``probability``. ``similarity`` is the share of the word pairs of that
-    family's closest template that the paragraph has, or the other way round for an excerpt of a long template. Unless
-    ``everything`` is wanted, those that no template at all could make ``confirmed`` are left out.
+    ``family`` is the likeliest class of a reading, with its ``probability``. ``similarity`` is the share of the word
+    pairs of that family's closest template that it has, or the other way round for an excerpt of a long template.
+    Unless ``everything`` is wanted, those that no template at all could make ``confirmed`` are left out.
     """
-    lines = F.posexplode(F.split(F.lower("text"), "\n")).alias("paragraph", "line")
     keyed = spread(documents).select(document_key().alias("document"), "text")
-    paragraphs = _with_words(keyed.select("document", lines)).drop("line")
+    paragraphs = _paragraphs(keyed, model.templates)
     if not everything:
         paragraphs = paragraphs.where(_could_resemble(model.templates))
-    grams = _with_pairs(paragraphs.distinct()).select(
+    readings = _per_family(_with_excerpts(paragraphs, model.templates), model.templates)
+    grams = _with_pairs(computed_once(readings.distinct(), reading=F.xxhash64("words"))).select(
         "document",
         "paragraph",
+        "reading",
         F.size("pairs").alias("n_pairs"),
         F.explode(F.array_union("words", "pairs")).alias("gram"),
     )
 
-    templates = [(family, word_pairs(words_of(text))) for family, texts in model.templates.items() for text in texts]
+    templates = _template_pairs(model.templates)
     entries = (
         (gram, weights, [number for number, (_, pairs) in enumerate(templates) if gram in pairs])
         for gram, weights in model.weights.items()
@@ -69,7 +73,7 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: b
     logits = (F.coalesce(F.sum(F.col("weights")[place]), F.lit(0.0)) + bias for place, bias in enumerate(model.biases))
     summed = (
         grams.join(F.broadcast(known), "gram", "left")
-        .groupBy("document", "paragraph", "n_pairs")
+        .groupBy("document", "paragraph", "reading", "n_pairs")
         .agg(F.array(*logits).alias("logits"), F.flatten(F.collect_list("templates")).alias("shared"))
     )
 
@@ -82,7 +86,10 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: b
     sizes = literal_array(((family, len(pairs)) for family, pairs in templates), "family string, size int")
     similarity = F.coalesce(F.array_max(F.transform(sizes, _similarity)), F.lit(0.0))
     judged = predicted.select("document", "paragraph", "family", "probability", similarity.alias("similarity"))
-    return judged.selectExpr("*", f"probability >= {MIN_PROBABILITY} AND similarity >= {MIN_SIMILARITY} AS confirmed")
+    confirmed = F.expr(f"probability >= {MIN_PROBABILITY} AND similarity >= {MIN_SIMILARITY}").alias("confirmed")
+    surest = F.max(F.struct(confirmed, "probability", "similarity")).alias("surest")
+    findings = judged.groupBy("document", "paragraph", "family").agg(surest)
+    return findings.select("*", "surest.probability", "surest.similarity", "surest.confirmed").drop("surest")
 
 
 def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
@@ -95,7 +102,7 @@ def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """
     notices = classify_paragraphs(documents, model).where("confirmed")
     found = notices.groupBy("document").agg(
-        F.expr("max_by(family, struct(probability, -paragraph)) AS license"),
+        F.expr("max_by(family, struct(probability, -paragraph, family)) AS license"),
         F.max("probability").alias("probability"),
         F.array_join(F.sort_array(F.collect_set("family")), ",").alias("families"),
         F.count("*").alias("n_notices"),
@@ -105,6 +112,70 @@ def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     return unwrapped(rows, "license", "probability", "families", "n_notices")
 
 
+def _template_pairs(templates: Templates) -> list[tuple[str, set[str]]]:
+    return [(family, word_pairs(words_of(text))) for family, texts in templates.items() for text in texts]
+
+
+def _listed(values: set[str]) -> str:
+    return ", ".join(map(sql_text, sorted(values))) or "NULL"
+
+
+def _paragraphs(keyed: DataFrame, templates: Templates) -> DataFrame:
+    """Each ``paragraph`` with its ``words``, and with the same words by ``lines``."""
+    known = _listed({pair for _, pairs in _template_pairs(templates) for pair in pairs})
+    lines = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
+    across = "try_element_at(get(lines, at - 1), -1) || ' ' || get(lines[at], 0)"
+    starts = F.expr(f"filter(sequence(0, size(lines) - 1), at -> NOT coalesce({across} IN ({known}), false))")
+    rows = computed_once(keyed.dropna(subset="text"), lines=lines).drop("text")
+    paragraphs = computed_once(rows, starts=starts).selectExpr(
+        "document",
+        """inline(transform(starts, (at, index) -> struct(
+               at AS paragraph, slice(lines, at + 1, coalesce(get(starts, index + 1), size(lines)) - at) AS lines)))""",
+    )
+    return paragraphs.withColumn("words", F.flatten("lines"))
+
+
+def _with_excerpts(paragraphs: DataFrame, templates: Templates) -> DataFrame:
+    """Add each line that may be an excerpt of a long template by itself, since its neighbours would dilute it."""
+    quoted = {pair for _, pairs in _template_pairs(templates) if len(pairs) >= EXCERPT_WORDS for pair in pairs}
+    shared = f"size(filter(line, (word, at) -> word || ' ' || get(line, at + 1) IN ({_listed(quoted)})))"
+    excerpts = f"filter(lines, line -> size(lines) > 1 AND {shared} >= {_LEAST_OF_EXCERPT})"
+    return paragraphs.selectExpr("document", "paragraph", f"explode(concat(array(words), {excerpts})) AS words")
+
+
+def _per_family(paragraphs: DataFrame, templates: Templates) -> DataFrame:
+    """Add for each family whose template matches the ``words`` with those of all other families blanked.
+
+    A match that overlaps a better or a wider one, as CC BY does CC BY-SA, is no notice of its own.
+    """
+    listed = ((family, sorted(pairs)) for family, pairs in _template_pairs(templates))
+    wordings = literal_array(listed, "family string, pairs array<string>")
+
+    def match(template: Column) -> Column:
+        found = F.array_intersect(template["pairs"], "pairs")
+        compared = F.least(F.size(template["pairs"]), F.greatest(F.size("pairs"), F.lit(EXCERPT_WORDS - 1)))
+        share = F.try_divide(F.size(found), compared)
+        return F.struct(template["family"].alias("family"), found.alias("found"), share.alias("share"))
+
+    def words_where(condition: str) -> str:
+        return f"split(array_join(flatten(filter(notices, other -> {condition}).found), ' '), ' ')"
+
+    steps = {
+        "matches": F.filter(F.transform(wordings, match), lambda one: one["share"] >= MIN_SIMILARITY),
+        "notices": F.expr("""filter(matches, one -> NOT exists(matches, other -> other.family != one.family AND (
+            other.share > one.share AND 3 * size(array_intersect(one.found, other.found)) >= size(one.found)
+            OR other.share = one.share AND size(other.found) > size(one.found)
+                AND size(array_except(one.found, other.found)) = 0)))"""),
+        "blanks": F.expr(f"""transform(array_distinct(notices.family), own -> array_except(
+            {words_where("other.family != own")}, {words_where("other.family = own")}))"""),
+    }
+    rows = _with_pairs(paragraphs)
+    for name, value in steps.items():
+        rows = computed_once(rows, **{name: value})
+    blanked = "transform(blanks, blank -> transform(words, word -> if(array_contains(blank, word), '', word)))"
+    return rows.selectExpr("document", "paragraph", f"explode(concat(array(words), {blanked})) AS words")
+
+
 def _with_words(paragraphs: DataFrame) -> DataFrame:
     return computed_once(paragraphs, words=F.regexp_extract_all("line", F.lit(WORD), 0))
 
@@ -119,16 +190,11 @@ def _could_resemble(templates: Templates) -> Column:
     pair_sets = [word_pairs(words_of(text)) for texts in templates.values() for text in texts]
     of_short = {pair for pairs in pair_sets if len(pairs) < EXCERPT_WORDS - 1 for pair in pairs}
     of_any = set().union(*pair_sets)
-
-    def listed(values: set[str]) -> str:
-        return ", ".join(map(sql_text, sorted(values))) or "NULL"
-
-    first_words = listed({pair.split()[0] for pair in of_any})
+    first_words = _listed({pair.split()[0] for pair in of_any})
     pairs = f"transform(words, (word, at) -> if(word IN ({first_words}), word || ' ' || get(words, at + 1), NULL))"
-    in_short = F.expr(f"array({listed(of_short)})")
-    least_of_long = math.ceil(MIN_SIMILARITY * (EXCERPT_WORDS - 1))
-    found = F.expr(f"filter({pairs}, pair -> pair IN ({listed(of_any)}))")
-    return let(found, lambda shared: (F.size(shared) >= least_of_long) | F.arrays_overlap(shared, in_short))
+    in_short = F.expr(f"array({_listed(of_short)})")
+    found = F.expr(f"filter({pairs}, pair -> pair IN ({_listed(of_any)}))")
+    return let(found, lambda shared: (F.size(shared) >= _LEAST_OF_EXCERPT) | F.arrays_overlap(shared, in_short))
 
 
 def _similarity(template: Column, number: Column) -> Column:

@@ -42,6 +42,25 @@ def test_unseen_wordings_get_their_family_and_lookalikes_stay_unknown(spark, mod
     assert dict(zip(PARAGRAPHS, (row.license for row in scanned), strict=True)) == PARAGRAPHS
 
 
+def test_wrapped_notices_count_once_and_every_notice_of_a_line_is_listed(spark, model):
+    expected = {
+        "Released under the GNU General\nPublic License.": ("gpl", 1),
+        "Released under the MIT\r\nLicense.": ("mit", 1),
+        " * Under the GNU\n * Lesser\n * General\n * Public License, version 3": ("lgpl", 1),
+        "Content is shared under CC BY-\nSA 4.0.": ("cc-by-sa", 1),
+        "Released under the MIT License or the Apache License, Version 2.0.": ("apache,mit", 2),
+        "Code: GNU General Public License. Text: CC BY-SA 4.0. Logo: all rights reserved.": (
+            "cc-by-sa,gpl,proprietary",
+            3,
+        ),
+        "Shared under CC BY-NC-SA 4.0.": ("cc-by-nc", 1),
+        f"{prose(1, 30)} Permission\nis hereby granted, free of charge, to any person": ("mit", 1),
+        "We moved from the Apache\n2.0 web server last year.": ("", 0),
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(expected))), model).collect()
+    assert {row.text: (row.families, row.n_notices) for row in scanned} == expected
+
+
 def test_a_likely_family_needs_a_template_and_leaving_paragraphs_out_loses_no_notice(spark, model):
     quoted = [text for texts in TEMPLATES.values() for text in texts]
     table = documents(spark, [(0, "Mozilla, MPL"), (1, "\n".join([*PARAGRAPHS, *quoted, prose(1, 2_000)]))])
