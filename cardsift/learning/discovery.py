@@ -8,13 +8,13 @@ over those counts, whose result is bounded by the number of candidates.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import FRAUD_FROM, SUSPICIOUS_FROM
-from cardsift.functions.literals import sql_text
+from cardsift.functions.literals import literal_array, sql_text
 from cardsift.functions.rules import Rule, RuleSet
-from cardsift.operators.rows import value_counts
+from cardsift.operators.rows import collect_summary, value_counts
 from cardsift.sources.scratch import materialized
 
 # Thresholds are tried below the low quantiles and above the high ones.
@@ -44,7 +44,8 @@ _CATEGORIES = {
     "merchant_country": "merchant in {}",
     "ip_country": "network in {}",
 }
-_MASK_BITS = 63
+# A stored mask is an array of as many words of this size as the conditions need.
+_WORD_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -80,10 +81,9 @@ def discover(examples: DataFrame, search: Search) -> RuleSet:
         return RuleSet("discovered", ())
 
     facts, thresholds = [_Condition(sql, words, sql) for sql, words in _FACTS.items()], _thresholds(limits)
-    values = _riskiest_values(examples, base_rate, most=_MASK_BITS - len(facts) - len(thresholds))
+    values = _possible_values(examples, base_rate, search.min_caught)
     conditions = [*facts, *values, *thresholds]
-    mask = " | ".join(f"if({condition.sql}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
-    alike = examples.groupBy(F.expr(mask).alias("mask"))
+    alike = examples.groupBy(_mask(conditions).alias("mask"))
     uncovered = materialized(alike.agg(F.expr("count(1) AS n"), F.expr("count_if(actual) AS caught")))
     candidates = _beam_search(uncovered, conditions, base_rate, search)
 
@@ -94,21 +94,35 @@ def discover(examples: DataFrame, search: Search) -> RuleSet:
         if candidates:
             best = max(candidates, key=lambda rule: (_surprise(*totals[rule], base_rate), -rule.bit_count(), -rule))
             rules.append(_as_rule(len(rules) + 1, best, conditions, _least_precision(*totals[best])))
-            uncovered = uncovered.where(f"mask & {best}L != {best}L")
+            unmet = (f"mask[{place}] & {bits}L != {bits}L" for place, bits in _words(best))
+            uncovered = uncovered.where(" OR ".join(unmet))
     return RuleSet("discovered", tuple(rules))
 
 
-def _riskiest_values(examples: DataFrame, base_rate: float, most: int) -> list[_Condition]:
-    """Of all values of the text features, those whose catch exceeds chance the most."""
+def _possible_values(examples: DataFrame, base_rate: float, min_caught: int) -> list[_Condition]:
+    """Every value of the text features that has enough positive rows to be part of a rule, the riskiest first."""
     counts = value_counts(examples, ["actual"], list(_CATEGORIES)).where("value IS NOT NULL")
-    surprise = f"(sum(count * int(actual)) - sum(count) * {base_rate}D) / sqrt(sum(count)) AS surprise"
-    ranked = counts.groupBy("feature", "value").agg(F.expr(surprise))
+    sums = (F.expr("sum(count) AS n"), F.expr("sum(count * int(actual)) AS caught"))
+    possible = counts.groupBy("feature", "value").agg(*sums).where(F.col("caught") >= min_caught)
+    rows = collect_summary(possible, "category values with positive rows")
+    rows.sort(key=lambda row: (-_surprise(row.n, row.caught, base_rate), row.feature, row.value))
     return [
         _Condition(f"{feature} = {sql_text(value)}", _CATEGORIES[feature].format(value), feature)
-        for feature, value, _ in ranked.orderBy(F.desc("surprise"), "feature", "value").limit(most).collect()
+        for feature, value, *_ in rows
     ]
 
 
+def _mask(conditions: list[_Condition]) -> Column:
+    bits = [f"if({condition.sql}, {1 << bit % _WORD_BITS}L, 0L)" for bit, condition in enumerate(conditions)]
+    return F.array(*(F.expr(" | ".join(bits[at : at + _WORD_BITS])) for at in range(0, len(bits), _WORD_BITS)))
+
+
+def _words(rule: int) -> list[tuple[int, int]]:
+    """The place and the bits of each mask word in which the rule has a condition."""
+    words = (rule >> first & (1 << _WORD_BITS) - 1 for first in range(0, rule.bit_length(), _WORD_BITS))
+    return [(place, bits) for place, bits in enumerate(words) if bits]
+
+
 def _thresholds(limits: list[list[float] | None]) -> list[_Condition]:
     conditions = []
     sides = [("<", "under")] * len(_LOW_QUANTILES) + [(">", "over")] * len(_HIGH_QUANTILES)
@@ -124,11 +138,12 @@ def _beam_search(counts: DataFrame, conditions: list[_Condition], base_rate: flo
     """Every convincing rule met while extending the most surprising ones by one condition at a time."""
     beam, convincing = [0], []
     for _ in range(search.max_conditions):
+        used = {rule: {part.subject for part in _parts(rule, conditions)} for rule in beam}
         longer = {
             rule | 1 << bit
             for rule in beam
             for bit, condition in enumerate(conditions)
-            if all(used.subject != condition.subject for used in _parts(rule, conditions))
+            if condition.subject not in used[rule]
         }
         totals = _totals(counts, sorted(longer))
         convincing += [rule for rule, (n, caught) in totals.items() if _is_convincing(n, caught, base_rate, search)]
@@ -138,9 +153,12 @@ def _beam_search(counts: DataFrame, conditions: list[_Condition], base_rate: flo
 
 def _totals(counts: DataFrame, rules: list[int]) -> dict[int, tuple[int, int]]:
     """For each rule that fires at all: on how many rows, and on how many positive ones."""
-    listed = f"CAST(array({', '.join(f'{rule}L' for rule in rules)}) AS ARRAY<BIGINT>)"
-    firing = counts.selectExpr("*", f"explode({listed}) AS rule").where("mask & rule = rule")
-    return {rule: (n, caught) for rule, n, caught in firing.groupBy("rule").sum("n", "caught").collect()}
+    words = [_words(rule) for rule in rules]
+    numbered = ((number, *zip(*parts, strict=True)) for number, parts in enumerate(words))
+    firing = counts.select("*", F.inline(literal_array(numbered, "rule int, places array<int>, bits array<bigint>")))
+    for at in range(max(map(len, words), default=0)):
+        firing = firing.where(f"get(mask, get(places, {at})) & get(bits, {at}) <=> get(bits, {at})")
+    return {rules[number]: (n, caught) for number, n, caught in firing.groupBy("rule").sum("n", "caught").collect()}
 
 
 def _surprise(n: int, caught: int, base_rate: float) -> float:

@@ -265,6 +265,21 @@ def test_discovery_finds_a_planted_pattern_that_the_live_rules_miss(spark, tmp_p
     assert flagged.count() == rule.caught + rule.held_out_caught
 
 
+def test_discovery_tries_a_value_that_is_risky_only_in_combination_among_very_many(spark, tmp_path):
+    cases = [("GAMING", False, True)] * 30 + [("GAMING", True, False)] * 600 + [("FOOD", False, False)] * 60
+    cases += [(f"KIND{kind}", True, place < 3) for kind in range(70) for place in range(12)]
+    transactions = [
+        payment(number, merchant_category=category, card_present=is_present)
+        for number, (category, is_present, _) in enumerate(cases)
+    ]
+    truth = [
+        {"transaction_id": number, "true_label": "FRAUD" if is_fraud else "LEGIT", "labeled_at": datetime(2025, 1, 16)}
+        for number, (*_, is_fraud) in enumerate(cases)
+    ]
+    rules = learning.discover_rules(spark, write_tables(tmp_path, card_transactions=transactions, ground_truth=truth))
+    assert rows_of(rules.select("condition", "caught")) == [("NOT card_present AND merchant_category = 'GAMING'", 30)]
+
+
 def test_discovery_finds_a_planted_pattern_among_odd_rows(spark, tmp_path):
     tables = awkward_tables(seed=4)
     changed = {row["transaction_id"]: row.get("device_changed") for row in tables["card_transactions"]}
