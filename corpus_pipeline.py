@@ -7,6 +7,10 @@ further ones it has and however they are named.
 Every stage reads texts whole, treats a row without an id like any other, and turns an empty table into an empty one.
 """
 
+import hashlib
+import itertools
+import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.llm import decontamination, jobs, near_duplicates, packing, quality_classifier, quality_rules
 from cardsift.llm.inputs import files_checksum, read_corpus_table, trusted_ids
 from cardsift.llm.tokenizer import tokenizer_path
+from cardsift.sources import files
 from cardsift.sources.outputs import Outputs
 
 INPUT_TABLES = ("documents", "labels", "benchmark")
@@ -32,7 +37,7 @@ def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_typical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repeats itself, or diverges from the other documents of its language.
 
-    Null and empty texts go. Without a language only length and repetition count. Repeated rows stay or go together.
+    Null and empty texts go. Without a language, words are not compared. Repeated rows stay or go together.
     """
     return quality_rules.drop_divergent(docs)
 
@@ -75,17 +80,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result as a Parquet table of its name.
+    """Apply all stages to ``documents``, storing each one's result as a plain Parquet folder under its name.
 
     Run again with the same ``output_dir``, it goes on after the last finished stage, or starts over if a file of the
-    ``INPUT_TABLES`` has changed. ``stage_rows.json`` tells how many rows went in and how many each stage gave.
+    ``INPUT_TABLES`` has changed. ``stage_rows.json`` tells how many rows went in and how many each stage gave, and
+    ``stage_folders.json`` where they lie.
     """
     outputs = Outputs(spark, output_dir)
     inputs = {name: files_checksum(read_corpus_table(spark, sf_dir, name)) for name in INPUT_TABLES}
     docs = read_corpus_table(spark, sf_dir, "documents")
-    rows = {"documents": docs.count()}
+    rows, folders = {"documents": docs.count()}, {}
     for name, stage in STAGES:
-        docs = outputs.table(name).create_once(partial(stage, spark, docs, sf_dir), inputs=inputs, after=list(rows))
+        basis = hashlib.sha256(json.dumps([inputs, folders]).encode()).hexdigest()[:16]
+        folders[name] = _written_once(outputs, f"{name}/{basis}", partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(outputs.path(folders[name]))
         rows[name] = docs.count()
     outputs.report("stage_rows", rows)
+    outputs.save("stage_folders", folders)
     return docs
+
+
+def _written_once(outputs: Outputs, prefix: str, make_rows: Callable[[], DataFrame]) -> str:
+    """The folder of the first attempt that finished. Those of stopped attempts are passed over, not overwritten."""
+    for attempt in itertools.count(1):
+        folder = f"{prefix}-{attempt}"
+        if files.exists(outputs.spark, outputs.path(f"{folder}/_SUCCESS")):
+            return folder
+        if not files.exists(outputs.spark, outputs.path(folder)):
+            make_rows().write.parquet(outputs.path(folder))
+            return folder

@@ -85,6 +85,20 @@ def test_a_stopped_run_goes_on_where_it_was_and_changed_inputs_start_over(spark,
     assert rows_of(corpus_pipeline.run(spark, folder, output).select("doc_id")) == [(1,), (3,)]
 
 
+def test_stages_are_plain_parquet_and_a_half_written_one_is_made_again(spark, tmp_path, monkeypatch):
+    folder, output = write_folder(spark, tmp_path, [(1, "a"), (2, "b")], ""), tmp_path / "out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs)])
+
+    def stage_folder():
+        assert corpus_pipeline.run(spark, folder, str(output)).count() == 2
+        return output / json.loads((output / "stage_folders.json").read_text())["only"]
+
+    first = stage_folder()
+    assert spark.read.parquet(str(first)).count() == 2 and not list(output.rglob("_commits"))
+    (first / "_SUCCESS").unlink()
+    assert stage_folder() != first and first.exists()
+
+
 def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     scored = jobs.quality_scores(spark, sample_dir).toPandas().merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     held_out = scored[scored.held_out]
