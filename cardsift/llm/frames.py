@@ -38,6 +38,19 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
+def per_worker(spark: SparkSession, make: Callable[..., object], *arguments: object) -> Callable[[], object]:
+    """A function for tasks that gives ``make(*arguments)``, made once in each Python worker from a broadcast."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def made() -> object:
+        # A worker keeps a broadcast value from task to task.
+        if "made" not in shared.value:
+            shared.value["made"] = make(*shared.value["arguments"])
+        return shared.value["made"]
+
+    return made
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to have enough splits; a larger one is left as it is."""
     return use_all_cores(rows, _SMALLEST_SPLIT)

@@ -11,7 +11,7 @@ import os
 import re
 import string
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from cardsift.llm.frames import BATCH_BYTES
 
 ID = np.dtype("<u4")
+BYTE = np.dtype(np.uint8)
 
 # A worker remembers fragments and their ids up to this size. The frequent ones are among the first that it meets.
 REMEMBERED_BYTES = 40 << 20
@@ -94,8 +95,8 @@ def runs_of(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
 
 
 def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The runs of ids between consecutive offsets as a binary column, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * ID.itemsize), pa.py_buffer(ids)]
+    """The runs of ids, or other fixed-width items, between consecutive offsets as a binary column, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * ids.itemsize), pa.py_buffer(ids)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
@@ -112,22 +113,48 @@ class Encoder:
         self._model = self._tokenizer.model
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN}
         self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
-        self._remembered = pa.schema({"fragment": pa.string(), "ids": pa.large_binary()}).empty_table()
-        self.by_fragment = all(map(np.array_equal, self._by_fragment(pa.array(_PROBE)), self._whole(pa.array(_PROBE))))
+        self._by_fragment = FragmentEncoder(self._fragment_ids).encode
+        self.by_fragment = agree_on_probe(self._by_fragment, self._whole)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets between which each text's ids lie."""
         return self._by_fragment(texts) if self.by_fragment else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flatten(pa.array([_packed(self._ids(text)) for text in texts.to_pylist()], pa.large_binary()), ID)
+        return flatten(pa.array([packed(self._ids(text)) for text in texts.to_pylist()], pa.large_binary()), ID)
+
+    def _fragment_ids(self, fragment: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(fragment):
+            return packed([token.id for token in self._model.tokenize(fragment.translate(self._spelling))])
+        return packed(self._ids(fragment))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _prepared(self, text: str) -> str:
+        """The text as the tokenizer's model would see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
 
-    def _by_fragment(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_offsets = _flatten(texts.cast(pa.large_binary()), np.dtype(np.uint8))
-        cuts = _cuts(data, text_offsets)
+class FragmentEncoder:
+    """Cuts texts where no token can cross, and asks ``fragment_ids`` only about fragments that it doesn't remember.
+
+    ``cuts`` gives those places from the bytes of all texts and the offsets between them; by default they are word ends.
+    """
+
+    def __init__(self, fragment_ids: Callable[[str], bytes], cuts: Callable[..., np.ndarray] | None = None):
+        self._fragment_ids, self._cuts = fragment_ids, cuts or _cuts
+        self._remembered = pa.schema({"fragment": pa.string(), "ids": pa.large_binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and the offsets between which each text's ids lie."""
+        data, text_offsets = flatten(texts)
+        cuts = self._cuts(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         fragments = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, offsets = _flatten(self._look_up(fragments.dictionary).take(fragments.indices), ID)
+        ids, offsets = flatten(self._look_up(fragments.dictionary).take(fragments.indices), ID)
         return ids, offsets[np.searchsorted(cuts, text_offsets.astype(cuts.dtype))]
 
     def _look_up(self, fragments: pa.Array) -> pa.Array:
@@ -146,27 +173,20 @@ class Encoder:
         found = pa.concat_tables([known, pa.table({"place": new_places, "ids": new_ids})])
         return found["ids"].combine_chunks().take(np.argsort(found["place"].to_numpy()))
 
-    def _fragment_ids(self, fragment: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(fragment):
-            return _packed([token.id for token in self._model.tokenize(fragment.translate(self._spelling))])
-        return _packed(self._ids(fragment))
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _prepared(self, text: str) -> str:
-        """The text as the tokenizer's model would see it."""
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = text if normalizer is None else normalizer.normalize_str(text)
-        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+def agree_on_probe(one: Callable[[pa.Array], tuple], other: Callable[[pa.Array], tuple]) -> bool:
+    """Whether two ways of encoding give the same ids for a few awkward texts."""
+    return all(map(np.array_equal, one(pa.array(_PROBE)), other(pa.array(_PROBE))))
 
 
-def _packed(ids: list[int]) -> bytes:
+def packed(ids: Sequence[int]) -> bytes:
+    """Ids as a binary value."""
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _flatten(values: pa.LargeBinaryArray, item: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """All values end to end, and their offsets counted in items."""
+def flatten(values: pa.Array, item: np.dtype = BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """All texts or binary values end to end, and their offsets counted in items."""
+    values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     items = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(item)
