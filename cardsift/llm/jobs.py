@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm import (
+    alignment,
+    byte_bpe,
     decontamination,
     licenses,
     near_duplicates,
@@ -14,16 +16,19 @@ from cardsift.llm import (
     quality_rules,
     sharding,
     site_style,
+    source_divergence,
     token_store,
     url_filter,
 )
 from cardsift.llm.frames import text_or_empty
 from cardsift.llm.inputs import is_held_out, read_corpus_table, trusted_ids
-from cardsift.llm.tokenizer import tokenizer_path
+from cardsift.llm.tokenizer import ID, tokenizer_path
 from cardsift.sources.outputs import Outputs
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 SEQUENCE_LENGTH = 2_048
 
 # What a stored record takes besides its text.
@@ -113,5 +118,34 @@ def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
+def source_divergences(
+    spark: SparkSession, data_dir: str, *, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """Measure how far each source's vocabulary is from that of its language's other sources, and by which terms."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return source_divergence.audit_sources(documents, min_documents, top_terms)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are in the whole corpus."""
+    tokenizers = (tokenizer_path(name, tokenizer_dir) for name in (STORE_TOKENIZER, PIECE_TOKENIZER))
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(documents, *tokenizers)
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digested = aligned.selectExpr(*sizes, "links", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return alignment.with_link_support(digested).select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the BPE transducer, decode it again, and list the digests of its ids and its bytes."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(documents, tokenizer_path(RANK_FILE, tokenizer_dir)).selectExpr(
+        "doc_id",
+        f"octet_length(ids) DIV {ID.itemsize} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -36,3 +36,34 @@ NEAR_DUPLICATE_GROUPS = f"""
         UNION SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other)
     SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
     FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id) GROUP BY doc_id"""
+
+SOURCE_DIVERGENCES = r"""
+    WITH filled AS (
+        SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        FROM documents),
+    occurrences AS (
+        SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM filled),
+    kept AS (
+        SELECT lang, term, count(*) AS n,
+               1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER (PARTITION BY lang) AS q
+        FROM occurrences GROUP BY lang, term HAVING count(DISTINCT document) >= 10),
+    sources AS (SELECT DISTINCT lang, source FROM filled),
+    counts AS (SELECT lang, source, term, count(*) AS found FROM occurrences GROUP BY ALL),
+    shares AS (
+        SELECT lang, source, term, q, coalesce(found, 0) AS times,
+               1 + 1000000000::HUGEINT * (times + 2) // sum(times + 2) OVER (PARTITION BY lang, source) AS p
+        FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)),
+    distances AS (
+        SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS total
+        FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+    findings AS (
+        SELECT lang, source, 'pair' AS part, item, coalesce(total, 0) AS value
+        FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+             LEFT JOIN distances USING (lang, source, item)
+        WHERE source != item
+        UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE times > 0 AND p > q)
+    SELECT * REPLACE (value::BIGINT AS value),
+           row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+    FROM findings QUALIFY part = 'pair' OR rank <= 10"""
