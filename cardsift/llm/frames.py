@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsift.llm import bloom
 from cardsift.operators.skew import lookup, use_all_cores
 
-# Up to this many fixed-width keys, some 130 MB in memory, are broadcast so that the texts need not be shuffled.
-BROADCAST_KEYS_SETTING = "spark.cardsift.llm.maxBroadcastKeys"
-DEFAULT_BROADCAST_KEYS = 1_000_000
+# Fixed-width rows that take at most this much as a hash table are broadcast, so that the texts need not be shuffled.
+BROADCAST_BYTES_SETTING = "spark.cardsift.llm.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+_HASH_ENTRY_BYTES = 48
 # A Bloom filter of more keys than this clears too few rows to be worth a second scan.
 MAX_SIFTED_KEYS = 4 * bloom.CAPACITY
 
@@ -84,14 +86,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def are_few(stored: DataFrame) -> bool:
-    """Whether a stored table of fixed-width rows is short enough to be broadcast."""
-    return stored.count() <= int(stored.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    """Whether a stored table of fixed-width rows is small enough to be broadcast. An entry holds its key twice."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return stored.count() * (_HASH_ENTRY_BYTES + 2 * _row_bytes(stored.schema)) <= limit
+
+
+def _row_bytes(schema: StructType) -> int:
+    nested = (field.dataType for field in schema if isinstance(field.dataType, StructType))
+    return 8 * (len(schema) + 1) + sum(map(_row_bytes, nested))
 
 
 def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a ``stored`` table of fixed-width rows, one per key.
 
-    It is broadcast if its count allows. Otherwise both sides are shuffled, and hot keys are split by ``spread_by``.
+    It is broadcast if its size allows. Otherwise both sides are shuffled, and hot keys are split by ``spread_by``.
     """
     return rows.join(F.broadcast(stored), key, "left") if are_few(stored) else lookup(rows, stored, [key], spread_by)
 

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.readwriter import DataFrameWriter
 
-from cardsift.llm.frames import BROADCAST_KEYS_SETTING
+from cardsift.llm.frames import BROADCAST_BYTES_SETTING
 from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Run the test through the code paths meant for very large corpora."""
-    with settings(spark, {**AS_IF_HUGE, BROADCAST_KEYS_SETTING: "-1"}):
+    with settings(spark, {**AS_IF_HUGE, BROADCAST_BYTES_SETTING: "-1"}):
         yield
 
 
