@@ -4,6 +4,10 @@ A language's reference is a histogram of character classes and one of its common
 A document is compared with them by Jensen-Shannon distance, from 0 (alike) to 1 (nothing shared). A short text differs
 from any reference by chance, so the limits widen by the expected sampling noise, and very short texts are not compared.
 
+No text is compared with another script's characters. Those of a language are blended with those of all texts in the
+same script, which weigh as much as ``prior_words`` of its own. So a rare language leans on its script and a common one
+on itself, with no step in between. Likewise, the fewer words a language has, the less its common words are trusted.
+
 In a reference, a group of exact or near copies weighs about as much as one document, so that no text becomes the norm
 by being repeated. Every row is still judged.
 
@@ -18,7 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.frames import attach, attach_findings, document_key, spread, text_or_empty, unwrapped, wrapped
-from cardsift.llm.text_measures import CHARACTER_CLASSES, split_at_white_space, with_measures, with_word_counts
+from cardsift.llm.text_measures import (
+    CHARACTER_CLASSES,
+    NO_SCRIPT,
+    split_at_white_space,
+    with_measures,
+    with_word_counts,
+)
 from cardsift.operators.rows import computed_once, first_per_group
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
@@ -46,7 +56,7 @@ class QualityRules:
     compare_from_characters: int = 100
     compare_from_words: int = 50
     common_words: int = 24
-    min_reference_words: int = 5_000
+    prior_words: int = 1_000
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -54,8 +64,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     ``base_failed`` means too few words or too many repeated ones. ``reason`` names the first rule that failed, and is
     null for a ``kept`` document. ``character_distance`` and ``word_distance`` are null, and hold nothing against a
-    document, if it is under their least length or has no reference. Where the language is null or has too few words to
-    be a reference, characters are compared with those of all languages, and words are not compared.
+    document, if it is under their least length or has no reference. Where the language is null, or there is no such
+    column, characters are compared with those of the script, and words are not compared. A text without any letter is
+    compared with the commonest script.
 
     Texts count whole, and a null one is empty and fails. Null ids and repeated rows stay as they are. Other columns are
     ignored, and an empty table gives no rows.
@@ -67,7 +78,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 def drop_divergent(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = materialized(_judged(documents, rules).where("NOT kept").select("document", "kept").distinct())
-    return unwrapped(attach_findings(wrapped(documents, _key()), rejected).where("kept IS NULL"))
+    return unwrapped(attach_findings(wrapped(documents, _key(documents)), rejected).where("kept IS NULL"))
 
 
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
@@ -79,9 +90,13 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(p, q, lambda a, b: half(a, b) + half(b, a)))))
 
 
-def _key() -> Column:
+def _language(documents: DataFrame) -> Column:
+    return F.expr("lang" if "lang" in map(str.lower, documents.columns) else "string(NULL) AS lang")
+
+
+def _key(documents: DataFrame) -> Column:
     """The verdict depends on the language too."""
-    return document_key(text=F.struct(text_or_empty(), "lang")).alias("document")
+    return document_key(text=F.struct(text_or_empty(), _language(documents))).alias("document")
 
 
 def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
@@ -90,10 +105,8 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
         character_shares=_shares("class_counts", "n_chars", rules.compare_from_characters),
         word_shares=_shares("word_counts", "n_words", rules.compare_from_words),
     )
-    referenced = lookup(histograms, materialized(_references(histograms, rules, "lang")), ["lang"], "document")
-    if overall := _references(histograms, rules).select("usual_characters").first():
-        fallback = F.lit(overall.usual_characters).cast("array<double>")
-        referenced = referenced.withColumn("usual_characters", F.coalesce("usual_characters", fallback))
+    references = materialized(_references(histograms, rules))
+    referenced = lookup(histograms.withColumn("writing", _writing()), references, ["writing"], "document")
     compared = computed_once(
         referenced,
         character_distance=jensen_shannon_distance(F.col("character_shares"), F.col("usual_characters")),
@@ -102,22 +115,23 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    by_words = F.col("word_distance") * F.col("trust")
     # Chance scatters the common words over their bins; it does not explain why there is none at all.
-    wordless = (F.array_max("word_counts") == 0) & (F.col("word_distance") > rules.max_word_distance)
+    wordless = (F.array_max("word_counts") == 0) & (by_words > rules.max_word_distance)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(_beyond("character_distance", rules.max_character_distance, "usual_characters"), "characters")
-        .when(wordless | _beyond("word_distance", rules.max_word_distance, "usual_words"), "common_words")
+        .when(_beyond(F.col("character_distance"), rules.max_character_distance, "usual_characters"), "characters")
+        .when(wordless | _beyond(by_words, rules.max_word_distance, "usual_words"), "common_words")
     )
     return compared.withColumns({"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()})
 
 
 def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
     """Every row's counts, and its ``weight`` in the references."""
-    texts = spread(documents).select(_key(), "lang", text_or_empty().alias("text"))
+    texts = spread(documents).select(_key(documents), _language(documents), text_or_empty().alias("text"))
     sketch = F.slice(F.array_distinct(F.sort_array("windows")), 1, SKETCH_WINDOWS).alias("sketch")
-    columns = ("document", "lang", *BASE_COLUMNS, "n_chars", "class_counts")
+    columns = ("document", "lang", "script", *BASE_COLUMNS, "n_chars", "class_counts")
     measured = materialized(with_measures(texts).select(*columns, sketch))
     weights = _copy_weights(measured)
 
@@ -168,10 +182,16 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return materialized(best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words")))
 
 
-def _references(histograms: DataFrame, rules: QualityRules, *keys: str) -> DataFrame:
-    """A character class gets its weighted median share, so that the junk in a corpus does not become its norm.
+def _writing() -> Column:
+    """A never-null key for a language in a script."""
+    return F.xxhash64("lang", "script").alias("writing")
+
+
+def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``writing``: its ``usual_characters``, and its language's ``usual_words`` with the ``trust`` that they earn.
 
-    A word gets its weighted mean share: most short texts lack the rarer common words, whose median would be zero.
+    A character class gets its weighted median share, so that the junk in a corpus does not become its norm. A word gets
+    its weighted mean share: most short texts lack the rarer common words, whose median would be zero.
     """
     weight = F.ceil(F.col("weight") * _FULL_WEIGHT)
 
@@ -186,12 +206,23 @@ def _references(histograms: DataFrame, rules: QualityRules, *keys: str) -> DataF
         averages = F.array_compact(F.array(*(average(F.get(shares, place)) for place in range(bins + 1))))
         return F.transform(averages, lambda share: F.try_divide(share, _total(averages)))
 
-    references = histograms.groupBy(*keys).agg(
-        F.expr("round(sum(n_words * weight)) AS total_words"),
-        usual("character_shares", len(CHARACTER_CLASSES), median).alias("usual_characters"),
-        usual("word_shares", rules.common_words, mean).alias("usual_words"),
+    def blend(own: Column, of_script: Column) -> Column:
+        return of_script + F.coalesce(F.col("own_part") * (own - of_script), F.lit(0.0))
+
+    size = F.expr("round(sum(n_words * weight))")
+    characters = usual("character_shares", len(CHARACTER_CLASSES), median)
+    writings = histograms.groupBy("lang", "script").agg(size.alias("own_size"), characters.alias("own"))
+    scripts = histograms.where(F.col("script") != NO_SCRIPT).groupBy("script")
+    scripts = scripts.agg(size.alias("size"), characters.alias("of_script"))
+    scripts = scripts.union(scripts.selectExpr(str(NO_SCRIPT), "0", "max_by(of_script, struct(size, script))"))
+    languages = histograms.groupBy("lang").agg(
+        size.alias("lang_size"), usual("word_shares", rules.common_words, mean).alias("usual_words")
     )
-    return references.where(F.col("total_words") >= rules.min_reference_words)
+    doubted = F.col("lang_size") + rules.prior_words
+    own_part = F.when(F.col("script") != NO_SCRIPT, F.try_divide("own_size", doubted))
+    joined = writings.join(scripts, "script").join(languages, "lang", "left").withColumn("own_part", own_part)
+    blended = F.when(F.size("of_script") > 0, F.zip_with("own", "of_script", blend)).alias("usual_characters")
+    return joined.select(_writing(), blended, "usual_words", F.try_divide("lang_size", doubted).alias("trust"))
 
 
 def _shares(counts: str, total: str, least_total: int) -> Column:
@@ -200,10 +231,10 @@ def _shares(counts: str, total: str, least_total: int) -> Column:
     return F.when(F.col(total) >= max(least_total, 1), F.transform(all_counts, lambda count: count / F.col(total)))
 
 
-def _beyond(distance: str, limit: float, reference: str) -> Column:
+def _beyond(distance: Column, limit: float, reference: str) -> Column:
     """n draws from the reference itself diverge from it by about (bins - 1) / (8 n ln 2). A word counts as one draw."""
     chance = F.try_divide(F.size(reference) - 1, 8 * math.log(2) * F.col("n_words"))
-    return F.col(distance) ** 2 > limit**2 + chance
+    return distance**2 > limit**2 + chance
 
 
 def _total(values: Column) -> Column:

@@ -7,6 +7,7 @@ kept off the bulk of the text wherever a built-in array or string function will
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.llm.frames import let
 from cardsift.operators.rows import computed_once
 
 SYMBOLS = "#*$%&|<>"
@@ -20,6 +21,10 @@ CHARACTER_CLASSES = {
     "punctuation": r""".,;:?'"()\-\p{Pi}\p{Pf}、。，""",
 }
 
+# A script is numbered by its block of 128 code points. These span several: their first and last code point.
+WIDE_SCRIPTS = {"ethiopic": (0x1200, 0x139F), "kana and han": (0x3040, 0x9FFF), "hangul": (0xAC00, 0xD7FF)}
+LATIN, NO_SCRIPT = 0, -1
+
 
 def split_at_white_space(text: Column) -> Column:
     """The words, and an empty string wherever two separators meet."""
@@ -33,6 +38,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
     - ``n_words``, ``n_repeat_words``: all words, and those in five-word windows that occur more than once.
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``class_counts``: an array that follows ``CHARACTER_CLASSES``.
+    - ``script``: ``LATIN`` if at least half of the letters are, else that of the median other letter, or ``NO_SCRIPT``.
     - ``windows``: the hashes of all five-word windows.
     """
     rows = computed_once(
@@ -53,12 +59,14 @@ def with_measures(texts: DataFrame) -> DataFrame:
         n_symbols=_count_in_rest(SYMBOLS).cast("bigint"),
         n_dup_lines=F.expr("bigint(size(lines) - size(array_distinct(lines)))"),
         words=F.expr("array_remove(hashes, xxhash64(''))"),
+        foreign=F.regexp_replace("rest", r"[\x{0}-\x{36F}\p{IsLatin}[^\p{L}\p{M}]]+", ""),
     )
-    white_space = F.col("class_counts")[list(CHARACTER_CLASSES).index("white_space")]
+    counted = {name: F.col("class_counts")[place] for place, name in enumerate(CHARACTER_CLASSES)}
     rows = computed_once(
         rows,
         n_words=F.size("words").cast("bigint"),
-        word_chars=(F.col("n_chars") - white_space).cast("bigint"),
+        word_chars=(F.col("n_chars") - counted["white_space"]).cast("bigint"),
+        script=_script(F.col("foreign"), counted["small_letters"] + counted["capitals"]),
     )
     return _with_repeat_words(rows)
 
@@ -84,6 +92,15 @@ def _with_plain_spaces(text: Column) -> Column:
     return text
 
 
+def _script(foreign: Column, n_letters: Column) -> Column:
+    def block(point: Column) -> Column:
+        return F.coalesce(*(F.when(point.between(*ends), ends[0]) for ends in WIDE_SCRIPTS.values()), point) / 128
+
+    median = F.ascii(F.sort_array(F.split(foreign, ""))[F.floor(F.length(foreign) / 2)])
+    of_letters = F.when(2 * F.length(foreign) <= n_letters, LATIN).otherwise(let(median, block))
+    return F.when(n_letters == 0, NO_SCRIPT).otherwise(of_letters).cast("int")
+
+
 def _count_in_rest(characters: str) -> Column:
     return F.length(F.regexp_replace("rest", f"[^{characters}]+", ""))
 

@@ -1,6 +1,7 @@
 """The quality rules and the quality classifier. The junk is spoiled on purpose."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,26 @@ def test_rules_keep_odd_rows_with_their_columns_and_accept_an_empty_table(spark)
     assert judge_quality(documents(spark, [])).collect() == []
 
 
+def test_a_clean_language_in_another_script_stays_at_any_size_while_its_junk_goes(spark):
+    def unspaced(seed: int, first_letter: int) -> str:
+        chance = random.Random(seed)
+        return " ".join("".join(chr(first_letter + chance.randrange(40)) for _ in range(18)) + "。" for _ in range(40))
+
+    rows, spoiled = list(GOOD), set()
+    for size, first_letter in {10: 0x4E00, 100: 0x0E01, 1_000: 0xAC00}.items():
+        rows += [(100 * size + number, unspaced(number, first_letter), f"l{size}") for number in range(size)]
+        rows += [(-size, unspaced(-1, first_letter).replace("。", "$#@" * 5), f"l{size}")]
+        rows += [(-size - 1, " ".join(map(str, range(1_000, 1_040))), f"l{size}")]
+        spoiled |= {-size, -size - 1}
+    rows += [(500, unspaced(0, 0x10D0), None), (501, unspaced(-2, 0x4E00), "en")]
+    assert {row.doc_id for row in judge_quality(documents(spark, rows)).where("NOT kept").collect()} == spoiled
+
+
+def test_a_table_without_languages_is_judged_by_its_characters(spark):
+    table = documents(spark, [*GOOD[:40], BAD[0]]).drop("lang")
+    assert sorted(drop_divergent(table).collect()) == GOOD[:40]
+
+
 def test_a_third_of_the_rows_being_copies_does_not_make_their_text_the_norm(spark):
     german = [(500 + number, prose(number, lang="de"), "de") for number in range(60)]
     exact = [(1_000 + number, prose(7, 90), "de") for number in range(90)]
