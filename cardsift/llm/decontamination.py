@@ -1,7 +1,8 @@
 """Finding passages of benchmark items in training documents, even where a few words were substituted.
 
-Words are runs of letters and digits, in lower case. A document overlaps an item if, laid side by side, they agree in 13
-of some 16 consecutive words; an item shorter than that must agree in the same share of all its words.
+Words are runs of letters and digits, in lower case; in scripts without spaces each character is one. A document
+overlaps an item if, laid side by side, they agree in 13 of some 16 consecutive words; an item shorter than that must
+agree in the same share of all its words, and a very short one must occur whole.
 
 A spaced seed hashes the words under the ``#`` of a mask and ignores those under ``-``. Wherever the substitutions of an
 overlap fall, one of the default masks fits between them, so joining the seeds of both sides misses none (Kucherov, Noé
@@ -13,7 +14,7 @@ pass it are shuffled to the join, so the corpus stays where it lies. Everything
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,9 @@ from cardsift.operators.rows import computed_once
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
-WORD = r"[a-z\p{L}\p{N}]+"
+# Scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana and the ideographs.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
 
 # A word of the benchmark takes some 600 bytes in the seed table, so the largest broadcast takes about 120 MB.
 BROADCAST_WORDS = 200_000
@@ -35,13 +38,16 @@ BROADCAST_WORDS = 200_000
 class OverlapRule:
     """An overlap is ``window`` aligned words with at most ``substitutions`` differences.
 
-    Items under ``min_item_words`` occur in clean text by chance, and never count. Other values need masks of their own.
+    Items under ``whole_below`` words leave no room for a mask beside a difference, and must occur word for word. Other
+    values of these three need masks of their own. Every item with a word is sought, unless ``min_item_words`` is raised
+    to spare the texts that hold a bare answer such as "yes".
     """
 
     masks: tuple[str, ...] = ("##-###", "##-#--##")
     window: int = 16
     substitutions: int = 3
-    min_item_words: int = 8
+    whole_below: int = 8
+    min_item_words: int = 1
 
 
 def find_overlaps(
@@ -61,16 +67,20 @@ def find_overlaps(
     those of 16 million words. Neither number changes the result.
     """
     items = benchmark.select("item_id", _word_hashes("text").alias("words")).distinct()
-    items = materialized(items.where(F.size("words") >= rule.min_item_words))
-    (n_words,) = items.select(F.sum(F.size("words"))).first()
-
-    compared = F.least(F.size("words"), F.lit(rule.window))
-    item_seeds = _seeds(items, rule).select(
+    items = materialized(items.where(F.size("words") >= max(rule.min_item_words, 1)))
+    size, shortest_mask = F.size("words"), min(map(len, rule.masks))
+    n_words, tiny_sizes = items.select(F.sum(size), F.collect_set(F.when(size < shortest_mask, size))).first()
+    # An item that no mask fits into is its own seed.
+    rule = replace(rule, masks=(*rule.masks, *("#" * tiny for tiny in sorted(tiny_sizes))))
+
+    compared = F.least(size, F.lit(rule.window))
+    allowed = F.when(size < rule.whole_below, 0).otherwise(F.floor(compared * rule.substitutions / rule.window))
+    item_seeds = _seeds(items, rule, whole_below=shortest_mask).select(
         "seed",
         "item_id",
         F.col("at").alias("item_at"),
         _context(rule).alias("item_context"),
-        (compared - F.floor(compared * rule.substitutions / rule.window)).alias("needed"),
+        (compared - allowed).alias("needed"),
     )
     texts = spread(documents).select(document_key().alias("document"), _word_hashes("text").alias("words"))
     if (n_words or 0) <= broadcast_words:
@@ -106,12 +116,18 @@ def _word_hashes(text: str) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row for each mask at each word ``at``. Generated code streams these rows without copying ``words``."""
+def _seeds(texts: DataFrame, rule: OverlapRule, whole_below: int = 0) -> DataFrame:
+    """A row for each mask at each word ``at``. Generated code streams these rows without copying ``words``.
+
+    A mask shorter than ``whole_below`` gives a seed only where it covers the whole text.
+    """
 
     def seed(mask: str) -> Column:
         words = (F.get("words", F.col("at") + offset) for offset, sign in enumerate(mask) if sign == "#")
-        return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(rule.masks.index(mask)), *words))
+        fits = F.col("at") + len(mask) <= F.size("words")
+        if len(mask) < whole_below:
+            fits &= F.size("words") == len(mask)
+        return F.when(fits, F.xxhash64(F.lit(rule.masks.index(mask)), *words))
 
     places = texts.select("*", F.posexplode_outer("words").alias("at", "word"))
     return places.withColumn("seed", F.explode(F.array(*map(seed, rule.masks))))

@@ -24,14 +24,15 @@ def overlaps(text: str, item: str) -> bool:
     words, wanted = (re.findall(r"\w+", whole.lower()) for whole in (text, item))
     size = min(len(wanted), RULE.window)
     padded = [None] * size + words + [None] * size
-    return len(wanted) >= RULE.min_item_words and any(
-        sum(a != b for a, b in zip(wanted[first : first + size], padded[at : at + size])) <= size * 3 // 16
+    allowed = size * 3 // 16 if size >= RULE.whole_below else 0
+    return any(
+        sum(a != b for a, b in zip(wanted[first : first + size], padded[at : at + size])) <= allowed
         for first in range(len(wanted) - size + 1)
         for at in range(len(words) + size)
     )
 
 
-@pytest.mark.parametrize("size", range(RULE.min_item_words, RULE.window + 1))
+@pytest.mark.parametrize("size", range(RULE.whole_below, RULE.window + 1))
 def test_some_mask_fits_between_any_allowed_substitutions(size):
     some_mask = re.compile("|".join(mask.replace("-", ".") for mask in RULE.masks))
     for changed in combinations(range(size), size * RULE.substitutions // RULE.window):
@@ -70,6 +71,24 @@ def test_a_large_benchmark_gives_the_same_spans_when_a_third_of_the_corpus_leaks
     assert sorted(sifted) == sorted(find_overlaps(table, benchmark(spark)).collect()) and len(sifted) == 50
 
 
+@pytest.mark.parametrize("broadcast_words", [1_000, 0])
+def test_short_items_must_occur_whole_and_unspaced_scripts_count_by_character(spark, broadcast_words):
+    items = ["What is the capital of Burkina Faso?", "Define zymurgy", "Name three noble gases", "布基纳法索的首都是哪里，它有多少人口？"]
+    texts = {
+        "Quiz: what is the capital of Burkina Faso, then?": [0],
+        "What is the capital of Burkina now?": [],
+        "define zymurgy": [1],
+        "Define the word zymurgy, and name three noble gases.": [2],
+        "Name three noble families.": [],
+        "今天的问题是布基纳法索的首都是哪里它有多少人口呢": [3],
+        "问：布基纳法索的首都在哪里，那有多少人口？": [3],
+        "法国的首都是巴黎，它有很多人口。": [],
+    }
+    table, sought = documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))
+    found = find_overlaps(table, sought, broadcast_words=broadcast_words).select("document.doc_id", "item_id")
+    assert rows_of(found) == [(number, item) for number, leaked in enumerate(texts.values()) for item in leaked]
+
+
 def test_empty_tables_on_either_side(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark), broadcast_words=0).collect() == []
     assert flag_contamination(documents(spark, []), benchmark(spark)).collect() == []
