@@ -4,12 +4,12 @@ Splitters are quantiles of a sample in which a record's chance grows with its si
 measured exactly, and each overfull one is sampled and cut again: one too large for a task, or one that would overfill
 its shard. Consecutive ranges make up a shard, so no task ever holds a whole shard.
 
-Records with equal keys stay together unless they alone overfill a range; then they are divided by their ids. Everything
-here is a DataFrame expression, and only one row per range is ever collected.
+Records with equal keys stay in one shard unless they alone exceed a mean shard; then they are divided by their ids.
+Everything here is a DataFrame expression, and only one row per range is ever collected.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ _FEWEST_CUTS, _MOST_CUTS = 20, 4_096
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """Each end of a shard is off by at most ``tolerance`` of the mean shard size, or by half a record.
+    """Each end of a shard is off by at most ``tolerance`` of the mean shard size, or by half the records of a key.
 
     A range is sorted by one task. It holds at most ``range_bytes`` and at most ``1 / min_ranges`` of the table.
     """
@@ -78,7 +78,7 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All stored shards; a filter on ``shard`` reads only that shard's files."""
-    return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))
+    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
 def _with_range(rows: DataFrame, splitters: list[tuple]) -> DataFrame:
@@ -93,13 +93,19 @@ def _measure(ranged: DataFrame) -> list[Row]:
 
 
 def _extents(ranges: list[Row], layout: ShardLayout) -> list[tuple[Row, int, float]]:
-    """Each range with the shard that holds its middle, and how far, in shards, it juts out of that one."""
-    ends = list(accumulate((found.size for found in ranges), initial=0))
-    extents = []
-    for found, before in zip(ranges, ends):
-        start, end = (position * layout.shards / ends[-1] for position in (before, before + found.size))
-        shard = min(int((start + end) / 2), layout.shards - 1)
-        extents.append((found, shard, max(shard - start, end - shard - 1)))
+    """Each range with the shard that holds its middle, and how far, in shards, a cut could keep it from jutting out.
+
+    The ranges of a key that fits into a shard count as one, which no cut may part.
+    """
+    total, before, extents = sum(found.size for found in ranges), 0, []
+    for (lowest, highest), of_keys in groupby(ranges, lambda found: (found.lowest.key, found.highest.key)):
+        members = list(of_keys)
+        stays_whole = lowest == highest and sum(found.size for found in members) * layout.shards <= total
+        for unit in [members] if stays_whole else [[found] for found in members]:
+            start, before = before * layout.shards / total, before + sum(found.size for found in unit)
+            end = before * layout.shards / total
+            shard = min(int((start + end) / 2), layout.shards - 1)
+            extents += [(found, shard, 0 if stays_whole else max(shard - start, end - shard - 1)) for found in unit]
     return extents
 
 

@@ -39,8 +39,17 @@ def test_shards_are_even_ranges_although_one_key_holds_a_third_of_the_rows(spark
     assert {key for key in divided if key < 29_000 // 4} == {500}
 
 
+def test_a_key_that_fits_into_a_shard_goes_whole_to_the_shard_of_its_middle(spark):
+    records = spark.range(3_000).selectExpr("id", "bigint(sqrt(id) / 2) AS key", "1 + id % 7 AS bytes")
+    placed = assign_shards(records, F.col("key"), F.col("bytes"), F.col("id"), ShardLayout(9, tolerance=0)).collect()
+    sizes = [sum(row.bytes for row in placed if row.key == key) for key in range(28)]
+    middles = [sum(sizes[:key]) + size / 2 for key, size in enumerate(sizes)]
+    assert {(row.key, row.shard) for row in placed} == set(enumerate(int(9 * at / sum(sizes)) for at in middles))
+    assert len(by_shard(placed)) == 9
+
+
 def test_odd_rows_are_all_written_with_their_columns(spark, tmp_path):
-    table = documents(spark, odd_rows(), ["range", "place", "row", "Shard"])
+    table = documents(spark, odd_rows(), ["range", "place", "row", "a``b.c", "Shard"])
     assigned = assign_shards(table, F.substring("text", 1, 9), F.length("text"), F.col("doc_id"), ShardLayout(40))
     stored = write_shards(assigned, f"{tmp_path}/shards")
 
