@@ -4,12 +4,15 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 # What the markup says about a node. ``OUTSIDE`` is unnamed, and beyond the article and main part that a page declares.
 UNNAMED, ARTICLE, FURNITURE, MAIN, OUTSIDE = range(5)
+# How firmly a node's own markup calls it furniture: not at all, by a part of a name, by a whole name, or beyond doubt.
+UNCALLED, HINTED, CALLED, CERTAIN = range(4)
 
 # Elements that lay out a page; the second of two alike is another node than the first.
 LAYOUT_TAGS = frozenset(
@@ -34,7 +37,15 @@ FURNITURE_WORDS = frozenset(
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 
-# Later siblings than this share one node, so that a long run of paragraphs in ``div`` does not widen the tree.
+# Words that only say where or in what shape furniture stands. Beside any other, as in ``social-impact``, a furniture
+# word may well be a topic.
+PLACING_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container content global icons inner item left links list main "
+    "media page post posts primary right secondary section site top wrap wrapper".split()
+)
+
+# Later siblings than this share one node, so that a long run of paragraphs in ``div`` does not widen the tree. Each is
+# still judged by how often the site repeats its wording.
 _TOLD_APART = 8
 
 _MARKUP = re.compile(
@@ -46,24 +57,26 @@ _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)"
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)(?![^=]*\")|display\s*:\s*none", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits; browsers show the replacement character.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
-# A class such as ``has-sidebar`` describes an element's surroundings, not the element.
-_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# A class such as ``has-sidebar`` or ``tag-cookies`` describes an element's surroundings or topic, not the element.
+_WORDS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 
 
 class Outline(NamedTuple):
     """A page's nodes, parents before children, and its text blocks in page order.
 
     A node's ``path`` hashes the site and the way down to it, so it is the same in every page that has that node. Its
-    ``style`` hashes its children. A block is its node's number, its text, how much of that is link text, and whether
-    the node has had that text before.
+    ``style`` hashes its children, and its ``heading`` is the level of one, or 0. A block is its node's number, its
+    text, how much of that is link text, whether the node has had that text before, and the wording of the layout
+    element that it is directly in: a hash of all text there, or 0 for an article or a main part.
     """
 
     paths: list[int]
     parents: list[int]
     roles: list[int]
-    titles: list[bool]
+    callings: list[int]
+    headings: list[int]
     styles: list[int]
-    blocks: list[tuple[int, str, int, bool]]
+    blocks: list[tuple[int, str, int, bool, int]]
 
 
 class OutlineParser:
@@ -94,16 +107,29 @@ class OutlineParser:
         return tree.finish()
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, int]:
-    """An element's signature, without the digits that differ from page to page, and the role that its markup names."""
-    words = [word.lower() for value in _NAMES.findall(attributes) for word in _WORDS.findall(value) if word]
+def _describe(tag: str, attributes: str) -> tuple[str, int, int]:
+    """An element's signature, without the digits that differ from page to page, its named role and its calling."""
+    names = [name for value in _NAMES.findall(attributes) for name in value.split()]
+    names = [[word.lower() for word in _WORDS.findall(name) if word] for name in names]
     is_hidden = bool(_HIDDEN.search(attributes))
-    signature = " ".join([tag, *words, *["hidden"] * is_hidden])
+    signature = " ".join([tag, *chain(*names), *["hidden"] * is_hidden])
     if tag == "main" or re.search(r"""role\s*=\s*["']?main""", attributes):
-        return signature, MAIN
-    if tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words) or is_hidden:
-        return signature, FURNITURE
-    return signature, ARTICLE if tag == "article" else UNNAMED
+        return signature, MAIN, UNCALLED
+    by_name = UNCALLED if _heading_level(tag) else max(map(_calling, names), default=UNCALLED)
+    if calling := CERTAIN if is_hidden else CALLED if tag in FURNITURE_TAGS else by_name:
+        return signature, FURNITURE, calling
+    return signature, ARTICLE if tag == "article" else UNNAMED, UNCALLED
+
+
+def _calling(words: list[str]) -> int:
+    if FURNITURE_WORDS.isdisjoint(words):
+        return UNCALLED
+    # Reader comments are long, unique and unlinked too, so nothing but their name tells them from an article.
+    return CALLED if set(words) <= FURNITURE_WORDS | PLACING_WORDS or {"comment", "comments"} & set(words) else HINTED
+
+
+def _heading_level(tag: str) -> int:
+    return int(tag[1:]) if tag[1:].isdigit() else 0
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -115,7 +141,10 @@ class _Tree:
 
     def __init__(self, site: str):
         self.paths, self.parents, self.roles, self.tags = [_hash(site)], [0], [UNNAMED], [""]
-        self.blocks: list[tuple[int, str, int, bool]] = []
+        self.callings = [UNCALLED]
+        self.blocks: list[tuple[int, str, int, bool, int]] = []
+        # The wording so far of every layout element, and the numbers of those that are open.
+        self._wordings, self._elements = [0], [0]
         self.in_link = False
         self._children: dict[tuple[int, str, int], int] = {}
         self._seen: set[tuple[int, str]] = set()
@@ -132,21 +161,26 @@ class _Tree:
             if text := " ".join("".join(self._pending).split()):
                 is_repeat = (self._current, text) in self._seen
                 self._seen.add((self._current, text))
-                self.blocks.append((self._current, text, min(self._link_chars, len(text)), is_repeat))
+                element = self._elements[-1]
+                self._wordings[element] = self._wordings[element] and _hash(text, self._wordings[element])
+                self.blocks.append((self._current, text, min(self._link_chars, len(text)), is_repeat, element))
             self._pending, self._link_chars = [], 0
 
-    def open(self, tag: str, signature: str, role: int) -> None:
+    def open(self, tag: str, signature: str, role: int, calling: int) -> None:
         while tag in ENDED_BY.get(self.tags[self._current], ()):
             self._leave()
         ordinal = 0
         if tag in LAYOUT_TAGS:
             self._siblings[self._current, signature] += 1
             ordinal = min(self._siblings[self._current, signature], _TOLD_APART)
+            self._elements.append(len(self._wordings))
+            self._wordings.append(0 if role in (ARTICLE, MAIN) else _hash(signature))
         node = self._children.setdefault((self._current, signature, ordinal), len(self.paths))
         if node == len(self.paths):
             self.paths.append(_hash(f"{signature} {ordinal}", self.paths[self._current]))
             self.parents.append(self._current)
             self.roles.append(role)
+            self.callings.append(calling)
             self.tags.append(tag)
         self._current = node
         self._open_tags[tag] += 1
@@ -162,10 +196,13 @@ class _Tree:
         styles = [0] * len(self.paths)
         for parent, signature, _ in self._children:
             styles[parent] = _hash(signature, styles[parent])
-        titles = [tag == "h1" for tag in self.tags]
-        return Outline(self.paths, self.parents, self._inherited_roles(), titles, styles, self.blocks)
+        roles, headings = self._inherited_roles(), list(map(_heading_level, self.tags))
+        blocks = [(*block, self._wordings[element]) for *block, element in self.blocks]
+        return Outline(self.paths, self.parents, roles, self.callings, headings, styles, blocks)
 
     def _leave(self) -> None:
+        if self.tags[self._current] in LAYOUT_TAGS:
+            self._elements.pop()
         self._open_tags[self.tags[self._current]] -= 1
         self._current, self.in_link = self.parents[self._current], False
 
@@ -181,11 +218,15 @@ class _Tree:
         roles = [UNNAMED]
         for node in range(1, len(self.tags)):
             above, own = roles[self.parents[node]], self.roles[node]
-            if own == FURNITURE and (encloses[node] or above == ARTICLE and titled[node]):
-                own = ARTICLE if self.tags[node] == "article" else UNNAMED
+            if own == FURNITURE and (encloses[node] or above in (ARTICLE, MAIN) and titled[node]):
+                own, self.callings[node] = ARTICLE if self.tags[node] == "article" else UNNAMED, UNCALLED
             # An article within an article is, by the HTML standard, a comment on it.
             is_comment = above == own == ARTICLE and not titled[node]
             roles.append(FURNITURE if above == FURNITURE or is_comment else own or above)
+            self.callings[node] = CERTAIN if is_comment else self.callings[node]
+        # A page that says where its main text is, even if there is none, does not keep it in its furniture.
+        if ARTICLE in roles or MAIN in roles:
+            self.callings = [CERTAIN if calling == CALLED else calling for calling in self.callings]
 
         found = {roles[node] for node, *_ in self.blocks}
         declared = next((role for role in (ARTICLE, MAIN) if role in found), None)

@@ -1,8 +1,9 @@
 """Deciding which nodes of one page layout hold its main text, from their measures in the site's style tree."""
 
+import math
 from dataclasses import dataclass, field
 
-from cardsift.llm.html_outline import ARTICLE, FURNITURE, OUTSIDE, UNNAMED
+from cardsift.llm.html_outline import ARTICLE, CALLED, CERTAIN, FURNITURE, HINTED, OUTSIDE, UNCALLED, UNNAMED
 
 # With l styles, descendants make up ATTENUATION ** l of a branch's importance, and its presentation the rest.
 ATTENUATION = 0.9
@@ -10,6 +11,8 @@ ATTENUATION = 0.9
 DOUBTING_PAGES = {UNNAMED: 0.25, OUTSIDE: 0.25, ARTICLE: 3.0}
 # The prior odds that the main text lies in what a page declares, and not outside.
 DECLARED_ODDS = 9
+# So many characters of unique, unlinked text outweigh a hint of furniture. A whole name takes those odds besides.
+NAME_WORTH = 100
 
 
 @dataclass(eq=False)
@@ -19,7 +22,8 @@ class StyleNode:
     node: int
     parent: int
     role: int
-    is_title: bool
+    calling: int
+    heading: int
     pages: int
     n_styles: int
     style_entropy: float
@@ -33,14 +37,26 @@ class StyleNode:
     branch_chars: float = 0.0
     branch_worth: float = 0.0
 
+    @property
+    def is_title(self) -> bool:
+        """Whether it is a heading of the first level."""
+        return self.heading == 1
+
+    def measured(self, role: int) -> float:
+        """The importance of its own text, if it has that role."""
+        evidence = (self.pages - 1) / (self.pages - 1 + DOUBTING_PAGES[role])
+        return (1 - evidence * self.text_entropy) * (1 if role == ARTICLE else 1 - self.linked)
+
 
 def prune(nodes: list[StyleNode], min_importance: float) -> list[bool]:
     """Whether each node's own text stays. The nodes come with parents before their children, the root first.
 
     A branch goes if its importance is under ``min_importance``, unless it leads to the main text, which is the text of
     most worth, or to a title. Declared articles apart, what branches off on the way down to the main text also goes if
-    it is worth less than that share of it, or if the title too lies further down.
+    it is worth less than that share of it, or if the title too lies further down. A subheading stays with the text
+    beside it, however often the site repeats it.
     """
+    _overrule_names(nodes)
     _rate_texts(nodes, min_importance)
     _rate_branches(nodes)
     main = max(nodes, key=lambda node: node.importance * node.chars)
@@ -59,14 +75,31 @@ def prune(nodes: list[StyleNode], min_importance: float) -> list[bool]:
         is_beside = node not in declared and (parent in above_both or parent in above_main and is_minor)
         is_important = node.branch_worth >= min_importance * node.branch_chars and not is_beside
         attached.append(attached[node.parent] and (node in to_main or node in to_title or is_important))
-    return [is_attached and node.importance >= min_importance for is_attached, node in zip(attached, nodes)]
+
+    def is_subheading(node: StyleNode) -> bool:
+        is_within = node.role == ARTICLE or nodes[node.parent] not in above_both and node.role == main.role
+        return node.heading > 1 and node.role != FURNITURE and attached[node.parent] and is_within and node.linked < 1
+
+    return [attached[node.node] and node.importance >= min_importance or is_subheading(node) for node in nodes]
+
+
+def _overrule_names(nodes: list[StyleNode]) -> None:
+    """Give a branch that is called furniture its parent's role if its text, less furniture in it, is worth enough."""
+    worth = [node.measured(UNNAMED) * node.chars for node in nodes]
+    for node in reversed(nodes[1:]):
+        worth[node.parent] += 0 if node.calling else worth[node.node]
+    rest = worth[0]
+    for node in nodes[1:]:
+        needed = {UNCALLED: 0, HINTED: NAME_WORTH, CALLED: NAME_WORTH + DECLARED_ODDS * rest, CERTAIN: math.inf}
+        if node.role == FURNITURE != nodes[node.parent].role and worth[node.node] >= needed[node.calling]:
+            node.role = nodes[node.parent].role
+            rest += worth[node.node] if node.calling else 0
 
 
 def _rate_texts(nodes: list[StyleNode], min_importance: float) -> None:
     for node in nodes:
         if node.role != FURNITURE and node.chars:
-            evidence = (node.pages - 1) / (node.pages - 1 + DOUBTING_PAGES[node.role])
-            node.importance = (1 - evidence * node.text_entropy) * (1 if node.role == ARTICLE else 1 - node.linked)
+            node.importance = node.measured(node.role)
     _apply_prior(nodes, min_importance)
     # A declared article is measured against its own best part, so a site of near copies keeps it.
     article = [node for node in nodes if node.role == ARTICLE and node.chars]

@@ -6,8 +6,9 @@ The outlines of a host's pages are merged into one tree, a table with a row per
 - Its presentation importance is the entropy of the styles, the sequences of children, that pages give it.
 
 Both are composed up the tree, and each page loses its branches of low importance. Entropy cannot expose adverts and
-comments, which differ on every page, nor anything on a host with one page. So what the markup names as furniture,
-and link text, counts as unimportant too. A declared article is a prior: what lies around it is still measured.
+comments, which differ on every page, nor anything on a host with one page. So link text counts as unimportant too, and
+so does what the markup names as furniture, unless enough unique, unlinked text outweighs the name. A declared article
+is a prior: what lies around it is still measured.
 
 The tree is built by aggregations and pruned once per page layout, so no task ever holds a whole host.
 """
@@ -19,15 +20,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardsift.llm.frames import small_batches, spread, text_or_empty, unwrapped, wrapped
-from cardsift.llm.html_outline import FURNITURE, UNNAMED, OutlineParser
-from cardsift.llm.pruning import StyleNode, prune
+from cardsift.llm.html_outline import ARTICLE, FURNITURE, UNNAMED, OutlineParser
+from cardsift.llm.pruning import DOUBTING_PAGES, StyleNode, prune
 from cardsift.llm.urls import host_of
+from cardsift.operators.rows import computed_once
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
 _OUTLINE = (
-    "paths array<bigint>, parents array<int>, roles array<int>, titles array<boolean>, styles array<bigint>, "
-    "blocks array<struct<node: int, text: string, link_chars: int, is_repeat: boolean>>"
+    "paths array<bigint>, parents array<int>, roles array<int>, callings array<int>, headings array<int>, "
+    "styles array<bigint>, "
+    "blocks array<struct<node: int, text: string, link_chars: int, is_repeat: boolean, element: bigint>>"
 )
 
 
@@ -43,27 +46,32 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25, trust_mark
     if not trust_markup:
         rows = rows.withColumn("roles", F.array_repeat(F.lit(UNNAMED), F.size("roles")))
     with small_batches(pages.sparkSession):
-        outlines = materialized(rows.withColumn("layout", F.xxhash64("paths", "roles")), "zstd")
-
-    layouts = outlines.select("layout", "paths", "parents", "roles", "titles").distinct()
-    nodes = layouts.select("*", F.posexplode("paths").alias("node", "path")).selectExpr(
-        "layout", "node", "path", "parents[node] AS parent", "roles[node] AS role", "titles[node] AS is_title"
-    )
-    measured = lookup(nodes, materialized(style_tree(outlines)), ["path"], "layout")
+        outlines = materialized(rows.withColumn("layout", F.xxhash64("paths", "roles", "callings")), "zstd")
+
+    per_node = ("paths", "parents", "roles", "callings", "headings")
+    each_node = F.posexplode(F.arrays_zip(*per_node)).alias("node", "described")
+    nodes = outlines.select("layout", *per_node).distinct().select("layout", each_node).select("*", "described.*")
+    nodes = nodes.drop("described").withColumnsRenamed({name: name.removesuffix("s") for name in per_node})
+    distinct = materialized(distinct_pages(outlines), "zstd")
+    measured = lookup(nodes, materialized(style_tree(distinct)), ["path"], "layout")
     fields = F.struct(*measured.drop("layout", "path").columns)
-    trees = measured.groupBy("layout").agg(F.sort_array(F.collect_list(fields)).alias("nodes"))
-    pruned = materialized(trees.select("layout", _surviving_nodes("nodes", min_importance).alias("stays")))
-
-    main_blocks = F.filter("blocks", lambda block: F.col("stays")[block["node"]])
-    texts = lookup(outlines, pruned, ["layout"], "row.url").withColumn("text", F.array_join(main_blocks["text"], "\n"))
+    site = F.min_by("path", "node").alias("site")
+    trees = measured.groupBy("layout").agg(F.sort_array(F.collect_list(fields)).alias("nodes"), site)
+    verdicts = trees.select("layout", "site", _surviving_nodes("nodes", min_importance).alias("stays"))
+    templates, roots = materialized(_templates(distinct, min_importance)), nodes.where("node = 0")
+    pruned = materialized(lookup(verdicts, templates, ["site"], "layout", roots.selectExpr("path AS site")))
+
+    main = F.filter("blocks", lambda block: F.col("stays")[block["node"]])
+    judged = computed_once(lookup(outlines, pruned, ["layout"], "row.url"), main=main)
+    own = F.expr("filter(main, block -> array_contains(template, block.element) IS NOT true)")
+    judged = computed_once(judged, own=own)
+    # On a site of near copies even the article is repeated.
+    texts = judged.withColumn("text", F.array_join(F.expr("if(size(own) > 0, own, main).text"), "\n"))
     return unwrapped(texts.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars")
 
 
-def style_tree(outlines: DataFrame) -> DataFrame:
-    """Per ``path``: its ``pages``, ``n_styles``, both entropies, its ``chars`` per page and their ``linked`` share.
-
-    Entropies are to the base of the number of pages, so they lie between 0 and 1.
-    """
+def distinct_pages(outlines: DataFrame) -> DataFrame:
+    """A row for each different article of a site: its ``paths``, ``styles``, ``elements`` and hashed ``blocks``."""
 
     def digest(block: Column) -> Column:
         return F.struct(
@@ -73,17 +81,26 @@ def style_tree(outlines: DataFrame) -> DataFrame:
             block["link_chars"].alias("link_chars"),
         )
 
-    unnamed_or_main = F.filter("blocks", lambda block: F.col("roles")[block["node"]] != FURNITURE)
-    article = F.xxhash64(F.col("paths")[0], unnamed_or_main)
+    # Without a declared article, what is named as furniture may be the article.
+    may_be_main = f"roles[block.node] != {FURNITURE} OR NOT is_declared"
+    article = F.expr(f"xxhash64(paths[0], filter(blocks, block -> {may_be_main}))")
     distinct_blocks = F.filter("blocks", lambda block: ~block["is_repeat"])
-    page = F.struct("paths", "styles", F.transform(distinct_blocks, digest).alias("blocks"))
-    distinct_pages = outlines.groupBy(article).agg(F.min(page).alias("page")).select("page.*")
+    elements = F.array_remove(F.array_distinct("blocks.element"), 0).alias("elements")
+    page = F.struct("paths", "styles", elements, F.transform(distinct_blocks, digest).alias("blocks"))
+    copies = computed_once(outlines, is_declared=F.array_contains("roles", ARTICLE)).groupBy(article)
+    return copies.agg(F.min(page).alias("page")).select("page.*")
+
 
-    styles = distinct_pages.selectExpr("inline(arrays_zip(paths, styles)) AS (path, style)").groupBy("path", "style")
+def style_tree(distinct: DataFrame) -> DataFrame:
+    """Per ``path``: its ``pages``, ``n_styles``, both entropies, its ``chars`` per page and their ``linked`` share.
+
+    Entropies are to the base of the number of pages, so they lie between 0 and 1.
+    """
+    styles = distinct.selectExpr("inline(arrays_zip(paths, styles)) AS (path, style)").groupBy("path", "style")
     presentation = styles.count().groupBy("path").agg(
         F.sum("count").alias("pages"), F.count("*").alias("n_styles"), F.expr("sum(count * ln(count)) AS style_mass")
     )
-    wordings = distinct_pages.select(F.inline("blocks")).groupBy("path", "wording")
+    wordings = distinct.select(F.inline("blocks")).groupBy("path", "wording")
     sums = (F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"))
     content = wordings.agg(F.count("*").alias("count"), *sums).groupBy("path")
     content = content.agg(*sums, F.expr("sum(chars * ln(count)) AS text_mass"))
@@ -98,6 +115,20 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _templates(distinct: DataFrame, min_importance: float) -> DataFrame:
+    """Per ``site``, the ``template``: the wordings of elements that their own entropy makes unimportant.
+
+    Each is on most pages of a small site or on very many of a large one, so they are few.
+    """
+    of_site = distinct.selectExpr("paths[0] AS site", "elements")
+    sizes = materialized(of_site.groupBy("site").agg(F.expr("count(1) AS pages")))
+    repeated = of_site.selectExpr("site", "explode(elements) AS element").groupBy("site", "element").count()
+    importance = f"1 - (pages - 1) / (pages - 1 + {DOUBTING_PAGES[ARTICLE]}) * log(pages, count)"
+    sized = lookup(repeated.where("count > 1"), sizes, ["site"], "element", of_site)
+    unimportant = sized.where(F.expr(importance) < min_importance)
+    return unimportant.groupBy("site").agg(F.collect_list("element").alias("template"))
+
+
 def _outline(page: Column, site: Column) -> Column:
     schema = StructType.fromDDL(_OUTLINE)
     arrow_type = to_arrow_type(schema)

@@ -1,9 +1,13 @@
 """Page outlines and the site style tree. The sites and their pages are made up."""
 
+import math
+from collections import Counter, defaultdict
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cardsift.llm import site_style
 from cardsift.llm.html_outline import FURNITURE, OutlineParser
 from cardsift.llm.site_style import extract_main_text
 from cardsift.operators.rows import small_table
@@ -87,6 +91,53 @@ def test_a_story_outside_a_declared_teaser_stays_and_what_its_site_repeats_goes(
     }
 
 
+def test_long_unique_text_outweighs_a_name_that_sounds_like_furniture(spark):
+    story, more, menu = line(1), line(2), "<nav><a href=/>Home</a></nav>"
+    expected = {
+        f'{menu}<div class="post tag-social-media"><h2>T</h2><p>{story}</div>': f"T\n{story}",
+        f'{menu}<article class="post category-cookies"><h2>T</h2><p>{story}</article>': f"T\n{story}",
+        f"<form>{menu}<div><h2>T</h2><p>{story}</div><div class=comments>{more}</div></form>": f"T\n{story}",
+        f'<article><p>{story}<section id="social-impact"><p>{more}</section></article>': f"{story}\n{more}",
+        f'<article><h2 id="related-work">T</h2><p>{story}<div class=share-this>Share</div></article>': f"T\n{story}",
+        f"<main><header><h1>T</h1></header><p>{story}</main>": f"T\n{story}",
+        f"<article></article><footer>{story}</footer>": "",
+    }
+    rows = [(number, f"http://{number}.example", page) for number, page in enumerate(expected)]
+    assert [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())] == list(expected.values())
+
+
+def test_repeated_subheadings_stay_and_a_repeated_footer_goes_at_any_position(spark):
+    rows, expected = [], {}
+    for number in range(40):
+        parts = [line(number, 4), "Ingredients", line(100 + number, 9), "Method", line(200 + number)]
+        recipe = "<h1>{}</h1><h2>{}</h2><ul><li>{}</ul><h2>{}</h2><p>{}</p>".format(*parts)
+        rows += [(number, "http://a.example", f"<article>{recipe}</article>")]
+        rows += [(100 + number, "http://b.example", f"<h2>Our motto</h2><div>{recipe}</div>")]
+        paragraphs = [line(1_000 * number + place) for place in range(4 + number % 9)]
+        rows += [(200 + number, "http://c.example", "".join(f"<div>{text}</div>" for text in [*paragraphs, line(-99)]))]
+        expected |= {number: "\n".join(parts), 100 + number: "\n".join(parts), 200 + number: "\n".join(paragraphs)}
+    assert dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect()) == expected
+
+
+def test_entropies_equal_those_of_a_tree_merged_page_by_page(spark):
+    site = [f"<div>{line(n % 3, 5)}</div><div><p>{line(n)}{'<ul><li>x</ul>' * (n % 4 == 0)}</div>" for n in range(12)]
+    styles, texts = defaultdict(Counter), defaultdict(Counter)
+    for outline in (OutlineParser().parse(page, "") for page in site):
+        for path, style in zip(outline.paths, outline.styles, strict=True):
+            styles[path][style] += 1
+        for node, text, *_ in outline.blocks:
+            texts[outline.paths[node]][text] += 1
+
+    outlines = pages(spark, [(0, "", page) for page in site * 2]).select(site_style._outline("html", "url").alias("o"))
+    tree = site_style.style_tree(site_style.distinct_pages(outlines.select("o.*"))).collect()
+    assert {node.path for node in tree} == set(styles)
+    for node in tree:
+        total, chars = styles[node.path].total(), {text: len(text) * n for text, n in texts[node.path].items()}
+        spread = sum(size * math.log(texts[node.path][text], total) for text, size in chars.items())
+        variety = -sum(n / total * math.log(n / total, total) for n in styles[node.path].values())
+        assert (node.style_entropy, node.text_entropy) == pytest.approx((variety, spread / (sum(chars.values()) or 1)))
+
+
 def test_odd_pages_keep_their_rows_and_columns(spark):
     long_text = "\n".join([line(1, 50_000), *map(str, range(100_000))])
     long_page = (3, "http://a.example", "<p>" + long_text.replace("\n", "<p>"))
