@@ -1,12 +1,13 @@
 """Training the paragraph classifier for licence families: multinomial logistic regression on words and word pairs.
 
 Examples of a family are its templates in varying frames, cut, thinned and surrounded by ordinary text. The class
-``unknown`` learns from the same frames around other wordings, and from ordinary text. A held-out quarter then
-calibrates the probabilities, with one temperature and a shift of the unknown class.
+``unknown`` learns from the same frames around other wordings, and from ordinary text. The probabilities are calibrated,
+with one temperature and a shift of the unknown class, on a quarter of the wordings that a first fit never saw.
 """
 
 import random
 import re
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -18,7 +19,8 @@ from cardsift.llm.license_templates import FRAMES, OTHER_WORDINGS
 
 WORD = "[a-z0-9]+"
 UNKNOWN = "unknown"
-EXAMPLES_PER_FAMILY = 200
+EXAMPLES_PER_TEMPLATE = 35
+LEAST_EXAMPLES = 200
 UNKNOWN_EXAMPLES = 1_500
 # A template of more words is a quotation, of which a wrapped line may show just this many.
 EXCERPT_WORDS = 8
@@ -64,33 +66,40 @@ def train_license_model(templates: Templates, ordinary: Sequence[Sequence[str]])
     places = {gram: place for place, gram in enumerate(grams)}
     examples = list(_examples(templates, ordinary))
     present = np.zeros((len(examples), len(grams) + 1), np.float32)
-    for row, (found, _) in enumerate(examples):
+    for row, (found, *_) in enumerate(examples):
         present[row, [-1, *(places[gram] for gram in found if gram in places)]] = 1
-    truth = np.eye(len(templates) + 1, dtype=np.float32)[[label for _, label in examples]]
-    held_out = np.arange(len(examples)) % 4 == 0
-    inputs, targets = present[~held_out], truth[~held_out]
+    truth = np.eye(len(templates) + 1, dtype=np.float32)[[label for _, label, _ in examples]]
+    held_out = np.array([zlib.crc32(wording.encode()) % 4 == 0 for *_, wording in examples])
+    first = _fitted(present[~held_out], truth[~held_out])
+    temperature, shift = _calibration(present[held_out] @ first, truth[held_out])
+    weights = _fitted(present, truth) / temperature
+    weights[-1, -1] += shift
+    return LicenseModel(templates, dict(zip(grams, weights.round(4).tolist())), weights[-1].tolist())
+
 
+def _fitted(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     def gradient(weights: np.ndarray) -> np.ndarray:
         return inputs.T @ (_softmax(inputs @ weights) - targets) / len(inputs) + PENALTY * weights
 
-    weights = descend(gradient, np.zeros((inputs.shape[1], truth.shape[1]), np.float32), steps=80, rate=0.3)
-    weights = _calibrated(weights.astype(float), present[held_out], truth[held_out])
-    return LicenseModel(templates, dict(zip(grams, weights.round(4).tolist())), weights[-1].tolist())
+    start = np.zeros((inputs.shape[1], targets.shape[1]), np.float32)
+    return descend(gradient, start, steps=80, rate=0.3).astype(float)
 
 
 def _grams(words: Sequence[str]) -> set[str]:
     return {*words, *word_pairs(words)}
 
 
-def _examples(templates: Templates, ordinary: Sequence[Sequence[str]]) -> Iterator[tuple[set[str], int]]:
+def _examples(templates: Templates, ordinary: Sequence[Sequence[str]]) -> Iterator[tuple[set[str], int, str]]:
+    """Each example's n-grams, its class, and the wording that it was made from."""
     chance = random.Random(0)
-    classes = [*((texts, EXAMPLES_PER_FAMILY) for texts in templates.values()), (OTHER_WORDINGS, UNKNOWN_EXAMPLES)]
-    for label, (texts, count) in enumerate(classes):
+    families = [(texts, max(EXAMPLES_PER_TEMPLATE * len(texts), LEAST_EXAMPLES)) for texts in templates.values()]
+    for label, (texts, count) in enumerate([*families, (OTHER_WORDINGS, UNKNOWN_EXAMPLES)]):
         wordings = [wording for text in texts for wording in _wordings(words_of(text))]
         for words in chance.choices(wordings, k=count):
             around = chance.choice(ordinary) if ordinary and chance.random() < 0.5 else ()
-            yield _grams([word for word in words if chance.random() > DROPPED_WORD_SHARE]).union(around), label
-    yield from ((set(found), len(templates)) for found in ordinary)
+            thinned = [word for word in words if chance.random() > DROPPED_WORD_SHARE]
+            yield _grams(thinned).union(around), label, " ".join(words)
+    yield from ((set(found), len(templates), " ".join(found)) for found in ordinary)
 
 
 def _wordings(words: list[str]) -> list[list[str]]:
@@ -105,14 +114,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _calibrated(weights: np.ndarray, present: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """The weights with the temperature and the shift of the unknown class that make the held-out labels likeliest."""
-    logits, is_unknown = present @ weights, np.eye(weights.shape[1])[-1]
+def _calibration(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
+    """The temperature and the shift of the unknown class that make held-out labels likeliest."""
+    is_unknown = np.eye(logits.shape[1])[-1]
 
     def likelihood(setting: tuple[float, float]) -> float:
         return np.log((_softmax(logits / setting[0] + setting[1] * is_unknown) * truth).sum(axis=1)).sum()
 
-    temperature, shift = max(product(np.geomspace(0.4, 2.5, 17), np.linspace(-3, 3, 13)), key=likelihood)
-    calibrated = weights / temperature
-    calibrated[-1] += shift * is_unknown
-    return calibrated
+    return max(product(np.geomspace(0.4, 2.5, 17), np.linspace(-3, 3, 13)), key=likelihood)

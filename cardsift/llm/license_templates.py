@@ -1,5 +1,16 @@
 """How licence notices are worded: what the licence classifier is trained on and checked by."""
 
+
+def _cited(*names: str) -> tuple[str, ...]:
+    """A bare name is a notice only beside a word that makes it one."""
+    forms = ("under {}", "under the {}", "License: {}", "{} license")
+    return tuple(form.format(name) for name in names for form in forms)
+
+
+def _commons(*spellings: str) -> tuple[str, ...]:
+    return tuple(f"Creative Commons Attribution-{spelling}" for spelling in spellings)
+
+
 # Per family, the names that notices cite and the standard sentences that they quote.
 TEMPLATES = {
     "mit": (
@@ -30,6 +41,7 @@ TEMPLATES = {
         "GNU GPL",
         "GPL-2.0",
         "GPL-3.0",
+        *_cited("GPL", "GPLv2", "GPLv3"),
     ),
     "lgpl": (
         "GNU Lesser General Public License",
@@ -37,33 +49,37 @@ TEMPLATES = {
         "GNU LGPL",
         "LGPL-2.1",
         "LGPL-3.0",
+        *_cited("LGPL", "LGPLv3"),
     ),
     "agpl": (
         "GNU Affero General Public License",
         "GNU Affero General Public License, version 3",
         "GNU AGPL",
         "AGPL-3.0",
+        *_cited("AGPL", "AGPLv3"),
     ),
     "mpl": ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
     "cc-by": (
-        "CC BY",
+        *_cited("CC BY"),
+        "CC BY 2.0",
         "CC BY 3.0",
         "CC BY 4.0",
         "Creative Commons Attribution",
         "Creative Commons Attribution 4.0 International License",
     ),
-    "cc-by-sa": ("CC BY-SA", "CC BY-SA 3.0", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"),
-    "cc-by-nd": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
+    "cc-by-sa": ("CC BY-SA", "CC BY-SA 3.0", "CC BY-SA 4.0", *_commons("ShareAlike", "Share Alike")),
+    "cc-by-nd": ("CC BY-ND", "CC BY-ND 4.0", *_commons("NoDerivatives", "NoDerivs", "No Derivative Works")),
     "cc-by-nc": (
         "CC BY-NC",
         "CC BY-NC 4.0",
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial",
-        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        *_commons("NonCommercial", "NonCommercial-ShareAlike", "NonCommercial-NoDerivs", "NonCommercial-NoDerivatives"),
+        *_commons("Non-Commercial", "Non-Commercial Share Alike", "Noncommercial-No Derivative Works"),
     ),
     "public-domain": (
         "CC0 1.0",
+        *_cited("CC0"),
         "Public Domain Dedication",
         "The Unlicense",
         "This is free and unencumbered software released into the public domain",
@@ -75,6 +91,16 @@ TEMPLATES = {
     ),
 }
 
+_NOT_FOR_PROFIT = ("nc", "noncommercial", "non commercial")
+_UNCHANGED = ("nd", "noderivs", "noderivatives", "no derivs", "no derivative", "no derivatives")
+
+# Per family, the words and word pairs that restrict a notice further than the family does. They rule it out.
+RESTRICTIONS = {
+    "cc-by": (*_NOT_FOR_PROFIT, *_UNCHANGED, "sa", "sharealike", "share alike"),
+    "cc-by-sa": (*_NOT_FOR_PROFIT, *_UNCHANGED),
+    "cc-by-nd": _NOT_FOR_PROFIT,
+}
+
 # Sentences that carry a licence's name and say nothing about its family.
 FRAMES = (
     "{}",
@@ -103,6 +129,7 @@ OTHER_WORDINGS = (
     "driving license",
     "Apache 2.0 web server",
     "sent in cc by mistake",
+    "a motor of 250 cc by 2.0 metres",
     "permission of the general public",
     "human rights are not reserved for all of the few",
     "domain name is public",

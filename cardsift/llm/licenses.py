@@ -24,7 +24,7 @@ from cardsift.llm.license_model import (
     word_pairs,
     words_of,
 )
-from cardsift.llm.license_templates import TEMPLATES
+from cardsift.llm.license_templates import RESTRICTIONS, TEMPLATES
 from cardsift.operators.rows import computed_once, literal_table, training_sample
 from cardsift.sources.scratch import materialized
 
@@ -48,8 +48,9 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: b
     """Paragraphs with their ``document`` (its key), their first line ``paragraph`` (from 0) and a row per finding.
 
     ``family`` is the likeliest class of a reading, with its ``probability``. ``similarity`` is the share of the word
-    pairs of that family's closest template that it has, or the other way round for an excerpt of a long template.
-    Unless ``everything`` is wanted, those that no template at all could make ``confirmed`` are left out.
+    pairs of that family's closest template that it has, or the other way round for an excerpt of a long template; it is
+    0 if the paragraph holds one of the family's ``RESTRICTIONS``. Unless ``everything`` is wanted, those that no
+    template at all could make ``confirmed`` are left out.
     """
     keyed = spread(documents).select(document_key().alias("document"), "text")
     paragraphs = _paragraphs(keyed, model.templates)
@@ -60,6 +61,7 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: b
         "document",
         "paragraph",
         "reading",
+        "ruled_out",
         F.size("pairs").alias("n_pairs"),
         F.explode(F.array_union("words", "pairs")).alias("gram"),
     )
@@ -73,7 +75,7 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: b
     logits = (F.coalesce(F.sum(F.col("weights")[place]), F.lit(0.0)) + bias for place, bias in enumerate(model.biases))
     summed = (
         grams.join(F.broadcast(known), "gram", "left")
-        .groupBy("document", "paragraph", "reading", "n_pairs")
+        .groupBy("document", "paragraph", "reading", "ruled_out", "n_pairs")
         .agg(F.array(*logits).alias("logits"), F.flatten(F.collect_list("templates")).alias("shared"))
     )
 
@@ -84,7 +86,8 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: b
         probability=F.round(1 / F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - best)), 6),
     )
     sizes = literal_array(((family, len(pairs)) for family, pairs in templates), "family string, size int")
-    similarity = F.coalesce(F.array_max(F.transform(sizes, _similarity)), F.lit(0.0))
+    closest = F.when(~F.array_contains("ruled_out", F.col("family")), F.array_max(F.transform(sizes, _similarity)))
+    similarity = F.coalesce(closest, F.lit(0.0))
     judged = predicted.select("document", "paragraph", "family", "probability", similarity.alias("similarity"))
     confirmed = F.expr(f"probability >= {MIN_PROBABILITY} AND similarity >= {MIN_SIMILARITY}").alias("confirmed")
     surest = F.max(F.struct(confirmed, "probability", "similarity")).alias("surest")
@@ -95,14 +98,14 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel, everything: b
 def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """Add ``license``, ``probability``, ``families`` and ``n_notices``, replacing any columns of those names.
 
-    ``license`` is the family of the likeliest notice, of equally likely ones the first, and ``families`` lists all that
-    were found, sorted and joined by commas. Without a notice, as for a null or empty text, it is ``unknown`` with a
-    null probability. Texts count whole. Null and repeated ids stay as they are, each row judged by its own text, and an
-    empty table stays empty.
+    ``license`` is the family of the likeliest notice, of equally likely ones the first; a named licence goes before a
+    mere reservation of rights, which many of them include. ``families`` lists all that were found, sorted and joined by
+    commas. Without a notice, as for a null or empty text, it is ``unknown`` with a null probability. Texts count whole.
+    Null and repeated ids stay as they are, each row judged by its own text, and an empty table stays empty.
     """
     notices = classify_paragraphs(documents, model).where("confirmed")
     found = notices.groupBy("document").agg(
-        F.expr("max_by(family, struct(probability, -paragraph, family)) AS license"),
+        F.expr("max_by(family, struct(family != 'proprietary', probability, -paragraph, family)) AS license"),
         F.max("probability").alias("probability"),
         F.array_join(F.sort_array(F.collect_set("family")), ",").alias("families"),
         F.count("*").alias("n_notices"),
@@ -146,7 +149,8 @@ def _with_excerpts(paragraphs: DataFrame, templates: Templates) -> DataFrame:
 def _per_family(paragraphs: DataFrame, templates: Templates) -> DataFrame:
     """Add for each family whose template matches the ``words`` with those of all other families blanked.
 
-    A match that overlaps a better or a wider one, as CC BY does CC BY-SA, is no notice of its own.
+    A match that overlaps a better or a wider one, as CC BY does CC BY-SA, is no notice of its own. ``ruled_out`` lists
+    the families that the whole paragraph restricts further.
     """
     listed = ((family, sorted(pairs)) for family, pairs in _template_pairs(templates))
     wordings = literal_array(listed, "family string, pairs array<string>")
@@ -160,7 +164,12 @@ def _per_family(paragraphs: DataFrame, templates: Templates) -> DataFrame:
     def words_where(condition: str) -> str:
         return f"split(array_join(flatten(filter(notices, other -> {condition}).found), ' '), ' ')"
 
+    ruled_out = (
+        F.when(F.arrays_overlap(F.concat("words", "pairs"), F.lit(list(restricting))), family)
+        for family, restricting in RESTRICTIONS.items()
+    )
     steps = {
+        "ruled_out": F.array_compact(F.array(*ruled_out)),
         "matches": F.filter(F.transform(wordings, match), lambda one: one["share"] >= MIN_SIMILARITY),
         "notices": F.expr("""filter(matches, one -> NOT exists(matches, other -> other.family != one.family AND (
             other.share > one.share AND 3 * size(array_intersect(one.found, other.found)) >= size(one.found)
@@ -173,7 +182,7 @@ def _per_family(paragraphs: DataFrame, templates: Templates) -> DataFrame:
     for name, value in steps.items():
         rows = computed_once(rows, **{name: value})
     blanked = "transform(blanks, blank -> transform(words, word -> if(array_contains(blank, word), '', word)))"
-    return rows.selectExpr("document", "paragraph", f"explode(concat(array(words), {blanked})) AS words")
+    return rows.selectExpr("document", "paragraph", "ruled_out", f"explode(concat(array(words), {blanked})) AS words")
 
 
 def _with_words(paragraphs: DataFrame) -> DataFrame:

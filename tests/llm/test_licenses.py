@@ -22,6 +22,14 @@ PARAGRAPHS = {
     "Content is shared under CC BY-SA 4.0 unless otherwise noted.": "cc-by-sa",
     "Our articles carry a Creative Commons Attribution-NonCommercial 4.0 licence.": "cc-by-nc",
     "© 2031 Example Press. All Rights Reserved.": "proprietary",
+    "Creative Commons Attribution-Share Alike 3.0": "cc-by-sa",
+    "Creative Commons Attribution-NoDerivs 3.0": "cc-by-nd",
+    "Creative Commons Attribution Non-Commercial 4.0": "cc-by-nc",
+    "Licensed under GPLv3.": "gpl",
+    "Released under the GPL.": "gpl",
+    "Licensed under CC0.": "public-domain",
+    f"Copyright (c) 2031 Example. All rights reserved.\n\n{TEMPLATES['bsd'][-1]}:": "bsd",
+    "The engine grew to 1600 cc by 1972.": "unknown",
     "This work is licensed under the Example Community License, version 3.": "unknown",
     "Released under the zlib License.": "unknown",
     "The trucker lost the license after a night at MIT.": "unknown",
@@ -42,6 +50,14 @@ def test_unseen_wordings_get_their_family_and_lookalikes_stay_unknown(spark, mod
     assert dict(zip(PARAGRAPHS, (row.license for row in scanned), strict=True)) == PARAGRAPHS
 
 
+def test_no_restricted_notice_passes_for_plain_attribution(spark, model):
+    names = ["Creative Commons Attribution", "Creative Commons Attribution 4.0", "Licensed under CC BY", "CC BY 4.0"]
+    limits = ["NC", "ND", "SA", "NonCommercial", "(non-commercial use only)", "No Derivatives", "and share alike"]
+    notices = [f"{name} {limit}" for name in names for limit in limits]
+    scanned = scan_licenses(documents(spark, list(enumerate(notices))), model).collect()
+    assert [row.text for row in scanned if "cc-by" in row.families.split(",")] == []
+
+
 def test_wrapped_notices_count_once_and_every_notice_of_a_line_is_listed(spark, model):
     expected = {
         "Released under the GNU General\nPublic License.": ("gpl", 1),
