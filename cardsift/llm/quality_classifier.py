@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double
 from cardsift.llm.descent import descend
-from cardsift.llm.frames import small_batches, spread, unwrapped, wrapped
+from cardsift.llm.frames import attach_findings, document_key, small_batches, spread, unwrapped, wrapped
 from cardsift.llm.quality_features import text_features
 from cardsift.operators.rows import computed_once, training_sample
 from cardsift.sources.scratch import materialized
@@ -81,9 +81,10 @@ class QualityModel:
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features`` of every row, stored so that training and scoring read the texts only once."""
+    """Every row's ``doc_id``, key ``document`` and ``features``, stored so that the texts are measured only once."""
     with small_batches(documents.sparkSession):
-        return materialized(spread(documents).select("doc_id", text_features("text").alias("features")))
+        features = text_features("text").alias("features")
+        return materialized(spread(documents).select("doc_id", document_key().alias("document"), features))
 
 
 def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000) -> QualityModel:
@@ -118,9 +119,16 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return unwrapped(_scored(documents, model), "score", "predicted")
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows that ``score_quality`` predicts to be good, with their own columns only."""
-    return unwrapped(_scored(documents, model).where("predicted = 1"))
+def drop_low_quality(documents: DataFrame, model: QualityModel, measured: DataFrame | None = None) -> DataFrame:
+    """The rows that ``score_quality`` predicts to be good, with their own columns only.
+
+    If the documents have been ``measured`` already, the verdicts come from there.
+    """
+    if measured is None:
+        return unwrapped(_scored(documents, model).where("predicted = 1"))
+    rejected = with_scores(measured, model).where("predicted = 0").select("document", "predicted").distinct()
+    judged = attach_findings(wrapped(documents, document_key().alias("document")), materialized(rejected))
+    return unwrapped(judged.where("predicted IS NULL"))
 
 
 def with_scores(measured: DataFrame, model: QualityModel) -> DataFrame:
