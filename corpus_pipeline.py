@@ -31,7 +31,7 @@ def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     measured = quality_classifier.measure_documents(docs)
     model = quality_classifier.fit_quality_model(measured, trusted_ids(spark, sf_dir))
-    return quality_classifier.drop_low_quality(docs, model)
+    return quality_classifier.drop_low_quality(docs, model, measured)
 
 
 def keep_typical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
