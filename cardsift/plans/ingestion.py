@@ -7,7 +7,7 @@ from cardsift.operators import deliveries, merges, validation
 from cardsift.session import run_together
 from cardsift.sources import files
 from cardsift.sources.delivered_files import read_delivered_files
-from cardsift.sources.inputs import read_checked, read_input
+from cardsift.sources.inputs import read_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import TRANSACTION_RECORD
 from cardsift.sources.scratch import materialized
@@ -69,8 +69,8 @@ def validate_transactions(spark: SparkSession, data_dir: str, output_dir: str |
     outputs = Outputs(spark, output_dir)
     transactions, profiles = run_together(
         spark,
-        lambda: read_checked(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
-        lambda: read_checked(spark, data_dir, "customer_profiles", ["customer_id"]),
+        lambda: read_input(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
+        lambda: read_input(spark, data_dir, "customer_profiles", ["customer_id"]),
     )
     checked = validation.check_transactions(transactions, profiles)
     destination = F.expr("if(usable, 'clean_transactions', 'quarantined_transactions')")

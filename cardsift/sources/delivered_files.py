@@ -1,5 +1,7 @@
 """Numbering the rows of files in their order, and a folder of delivered text files as a table of such lines."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,23 +9,21 @@ from cardsift.functions.clock import EPOCH
 from cardsift.sources.scratch import materialized
 
 
-def numbered_in_files(scanned: DataFrame) -> DataFrame:
-    """To rows straight from a file reader, add ``file_name``, ``modified`` and two numbers that start from 1.
+def numbered_in_files(*scans: DataFrame) -> DataFrame:
+    """To rows straight from file readers, add ``file_name``, ``modified`` and two numbers that start from 1.
 
     ``row_in_file`` starts anew in each file, and ``row_overall`` runs on through the files in order of their paths. A
     large file is read in several blocks. Rows are numbered within their block and shifted by the sizes of the blocks
     before it, so no file passes through a single task.
     """
-    rows = materialized(
-        scanned.selectExpr(
-            "*",
-            "_metadata.file_path",
-            "_metadata.file_name",
-            "_metadata.file_block_start AS block",
-            "unix_millis(_metadata.file_modification_time) AS modified",
-            "monotonically_increasing_id() AS position",
-        )
+    places = (
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start AS block",
+        "unix_millis(_metadata.file_modification_time) AS modified",
+        "monotonically_increasing_id() AS position",
     )
+    rows = materialized(reduce(DataFrame.union, (scanned.selectExpr("*", *places) for scanned in scans)))
     shift = "sum(size) OVER ({}) - size + 1 - first_position"
     shifts = (
         rows.groupBy("file_path", "block")
@@ -32,7 +32,7 @@ def numbered_in_files(scanned: DataFrame) -> DataFrame:
         .withColumn("shift_overall", F.expr(shift.format("ORDER BY file_path, block")))
     )
     return rows.join(shifts, ["file_path", "block"]).selectExpr(
-        *(f"`{name}`" for name in scanned.columns),
+        *(f"`{name}`" for name in scans[0].columns),
         "file_name",
         f"{EPOCH} + modified * INTERVAL 1 MILLISECOND AS modified",
         "position + shift_in_file AS row_in_file",

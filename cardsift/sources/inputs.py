@@ -4,39 +4,37 @@ A table ``name`` is the first of these that exists: a table ``name`` that a job
 ``name.csv`` (a file or a folder of files each), or that table in the data folder that ``inputs_from.json`` names.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cardsift.session import run_together
 from cardsift.sources import files
-from cardsift.sources.delivered_files import numbered_in_files
+from cardsift.sources.readers import parquet_columns, read_table
 from cardsift.sources.schemas import INPUTS, ddl, require_columns
 from cardsift.sources.tables import open_table
 
 # The report in an output folder that names the data folder with the tables that the job did not change.
 INPUTS_FROM = "inputs_from"
 
-# Set to false where no field holds a line feed, so that a large CSV file can be read by many tasks.
-MULTILINE_SETTING = "spark.cardsift.csv.multiLine"
 
+def read_input(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str] = ()) -> DataFrame:
+    """One input table. Where investigators have given no ``ground_truth``, stored ``baseline_labels`` stand for it.
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. Where investigators have given no ``ground_truth``, stored ``baseline_labels`` stand for it."""
-    path = find_input(spark, data_dir, name)
+    It has only those declared columns that it really holds, so a job that uses another fails before it computes
+    anything. Missing or mistyped columns that are ``needed`` are all named in one ``SchemaError``.
+    """
+    path, declared = find_input(spark, data_dir, name), INPUTS[name]
     if path is None:
         raise FileNotFoundError(f"{data_dir} holds no {name}, {name}.parquet or {name}.csv")
-    if path.endswith(".parquet"):
-        return spark.read.schema(ddl(INPUTS[name])).parquet(path)
-    if path.endswith(".csv"):
-        header = spark.read.csv(path, header=True).columns
-        rows = read_csv(spark, path, {column: INPUTS[name].get(column, "string") for column in header})
+    if path.endswith((".parquet", ".csv")):
         # A profile's id is its position in the files, so plain files need not spell it out.
-        if "profile_id" in INPUTS[name] and "profile_id" not in header:
-            return numbered_in_files(rows).select(*header, F.col("row_overall").alias("profile_id"))
-        return rows
+        position = "profile_id" if "profile_id" in declared else None
+        return read_table(spark, path, path.rpartition(".")[2], declared, needed, position)
     stored = open_table(spark, path).read()
-    rows = stored.select(*(column for column in stored.columns if column in INPUTS[name]))
+    require_columns(dict(stored.dtypes), {column: declared[column] for column in needed}, path)
+    rows = stored.select(*(column for column in stored.columns if column in declared))
     # Baseline labels are repeated with their transactions, whereas the truth has one row for each.
     return rows.distinct() if path.endswith("/baseline_labels") else rows
 
@@ -57,38 +55,12 @@ def find_input(spark: SparkSession, data_dir: str, name: str) -> str | None:
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
-    return [read_input(spark, data_dir, name) for name in names]
-
-
-def read_checked(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str]) -> DataFrame:
-    """One input table, after checking that its files hold the ``needed`` columns and all that it claims to have.
-
-    A declared schema alone would fill a missing Parquet column with nulls.
-    """
-    rows = read_input(spark, data_dir, name)
-    expected = {column: kind for column, kind in INPUTS[name].items() if column in {*needed, *rows.columns}}
-    path = find_input(spark, data_dir, name)
-    require_columns(spark.read.parquet(path) if path.endswith(".parquet") else rows, expected, name)
-    return rows
-
-
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Headered CSV with RFC 4180 quoting, in which a quoted line feed doesn't end a record and empty text is null.
-
-    A value that doesn't fit its type, or a file whose header is not exactly the columns of ``types``, fails the job.
-    """
-    # The CSV reader knows one spelling of NaN and of infinity. A cast also takes 'nan' and 'inf', as other tools write.
-    doubles = [name for name, sql_type in types.items() if sql_type == "double"]
-    as_double = "coalesce(try_cast({0} AS DOUBLE), nvl2({0}, raise_error('{0} is not a number: ' || {0}), NULL))"
-    schema = ddl(types | dict.fromkeys(doubles, "string"))
-    reader = spark.read.option("multiLine", spark.conf.get(MULTILINE_SETTING, "true")).option("columnPruning", False)
-    rows = reader.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return rows.withColumns({name: F.expr(as_double.format(name)) for name in doubles})
+    return run_together(spark, *(partial(read_input, spark, data_dir, name) for name in names))
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All files that have so far arrived for ``stream_input``."""
-    return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return read_table(spark, f"{data_dir}/{name}.parquet", "parquet", INPUTS[name])
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -97,7 +69,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
     # By default Spark would pass over a file whose modification time is a week older than the newest one.
-    reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(ddl(parquet_columns(spark, path, INPUTS[name]))).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.

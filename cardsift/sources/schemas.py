@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
-
 # What the processor says about a payment.
 FEATURES = {
     "amount": "double",
@@ -36,6 +34,9 @@ PROFILE_FIELDS = {
     "usual_card_present": "boolean",
 }
 
+# A profile as another system delivers it.
+MEMORY_FILE = {"customer_id": "bigint", **PROFILE_FIELDS}
+
 # A transaction as CSV files carry it.
 TRANSACTION_RECORD = {"transaction_id": "bigint", **FEATURES, "customer_id": "bigint"}
 
@@ -162,9 +163,8 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
-def require_columns(rows: DataFrame, columns: Mapping[str, str], table: str) -> None:
+def require_columns(found: Mapping[str, str], columns: Mapping[str, str], table: str) -> None:
     """Raise a ``SchemaError`` that names every missing or mistyped column; further columns are allowed."""
-    found = dict(rows.dtypes)
     faults = [
         f"{name} should be {sql_type} but is {found.get(name, 'missing')}"
         for name, sql_type in columns.items()
