@@ -24,3 +24,8 @@ def draw_choice(seed: int, purpose: str, key: str, values: Sequence) -> Column:
 def uniform_draw(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that depends on the columns only."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of the columns. Spark's own passes over nulls; this one also tells which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")

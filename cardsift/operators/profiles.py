@@ -6,13 +6,14 @@ before any shuffle.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import moment
+from cardsift.functions.hashing import row_hash
 from cardsift.functions.money import beyond_cents, cents, mean_amount
-from cardsift.operators.rows import latest
 from cardsift.operators.skew import lookup
 from cardsift.operators.timeline import Running, cut_slices, with_running
 from cardsift.sources.schemas import PROFILE_FIELDS, TRANSACTION_RECORD
@@ -27,21 +28,68 @@ HISTORY_COLUMNS = ("transaction_id", "customer_id", "amount", "velocity_24h", *_
 _SUMS = ("n", "amounts", "amount_cents", "amount_beyond", "velocities", "velocity_total")
 
 
-def current_profiles(profiles: DataFrame) -> DataFrame:
-    """Each customer's row with the greatest ``profile_id``. A table without that column has one row per customer."""
-    return latest(profiles, ["customer_id"], "profile_id") if "profile_id" in profiles.columns else profiles
+class MissingProfileError(LookupError):
+    """A transaction's customer has no usable profile, and the job was told not to go on without one."""
 
 
-def attach_profiles(transactions: DataFrame, profiles: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
-    """Add the fields of the customer's current profile, null if there is none, and ``has_profile``."""
-    current = current_profiles(profiles).selectExpr("customer_id", *PROFILE_FIELDS, "true AS has_profile")
-    profiled = lookup(transactions, current, ["customer_id"], "transaction_id", traffic)
-    return profiled.withColumn("has_profile", F.isnotnull("has_profile"))
+def resolve_profiles(profiles: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per customer: their last by ``order_by``, and whether it is ``ambiguous``.
+
+    That is so if rows with different profile fields tie for last; null equals null and NaN equals NaN. The order is by
+    default ``profile_id`` where there is one. Without any, all of a customer's rows tie.
+    """
+    if order_by is None:
+        order_by = ["profile_id"] if "profile_id" in profiles.columns else []
+    order, content = [order_by] if isinstance(order_by, str) else list(order_by), row_hash(*PROFILE_FIELDS)
+    others = [name for name in profiles.columns if name != "customer_id"]
+    # Among the last rows, these find the greatest and the least content. Both reduce a hot customer before the shuffle.
+    last = F.max(F.struct(F.struct(*order, F.lit(0)), content.alias("content"), F.struct(*others).alias("fields")))
+    rival = F.max(F.struct(F.struct(*order, F.lit(0)), F.bitwise_not(content).alias("content")))
+    by_customer = profiles.where("customer_id IS NOT NULL").groupBy("customer_id")
+    return by_customer.agg(last.alias("last"), rival.alias("rival")).selectExpr(
+        "customer_id", "last.fields.*", "last.content != ~rival.content AS ambiguous"
+    )
+
+
+def current_profiles(profiles: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Each customer's last row, as ``resolve_profiles`` finds it. An ambiguous one fails the job that meets it."""
+    complaint = "'Customer ' || customer_id || ' has different profiles and no order says which is current'"
+    checked = resolve_profiles(profiles, order_by).where(f"if(ambiguous, raise_error({complaint}), true)")
+    return checked.drop("ambiguous")
+
+
+def attach_profiles(
+    transactions: DataFrame,
+    profiles: DataFrame,
+    on_missing: Literal["error", "keep", "drop"] = "error",
+    order_by: Sequence[str] | None = None,
+    traffic: DataFrame | None = None,
+) -> DataFrame:
+    """Add the fields of the customer's current profile and ``has_profile``, to a table or a stream.
+
+    A transaction whose customer is null or has no profile fails the job, is kept with null fields, or is dropped, as
+    ``on_missing`` says. Rows are never multiplied: see ``current_profiles`` for ``order_by``. Both checks are part of
+    the plan, so they cost no pass of their own and are made when it runs. ``traffic`` is as for ``lookup``.
+    """
+    if on_missing not in ("error", "keep", "drop"):
+        raise ValueError(f"on_missing must be 'error', 'keep' or 'drop', not {on_missing!r}")
+    current = current_profiles(profiles, order_by).selectExpr("customer_id", *PROFILE_FIELDS, "true AS has_profile")
+    bare = transactions.drop(*PROFILE_FIELDS, "has_profile")
+    profiled = lookup(bare, current, ["customer_id"], "transaction_id", traffic)
+    if on_missing == "keep":
+        return profiled.withColumn("has_profile", F.isnotnull("has_profile"))
+    if on_missing == "drop":
+        return profiled.where("has_profile")
+    complaint = "format_string('Customer %s of transaction %s has no profile', customer_id, transaction_id)"
+    is_known = F.expr(f"coalesce(has_profile, raise_error({complaint}))")
+    # Were the fields not guarded too, a later filter on them would make the join an inner one, and hide the misses.
+    guarded = {name: F.when(is_known, F.col(name)) for name in PROFILE_FIELDS}
+    return profiled.where(is_known).withColumns(guarded | {"has_profile": F.lit(True)})
 
 
 def distinct_with_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """What all three classifier versions start from: each transaction once, with its customer's current profile."""
-    return attach_profiles(transactions.select(*TRANSACTION_RECORD).distinct(), profiles, traffic=transactions)
+    return attach_profiles(transactions.select(*TRANSACTION_RECORD).distinct(), profiles, "keep", traffic=transactions)
 
 
 def attach_profiles_as_of(transactions: DataFrame, profiles: DataFrame) -> DataFrame:

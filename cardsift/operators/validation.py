@@ -31,7 +31,7 @@ def check_transactions(transactions: DataFrame, profiles: DataFrame) -> DataFram
     once = transactions.groupBy(transactions.columns).agg(F.expr("count(1) AS copies"))
     found = ", ".join(f"if({condition}, '{field}:{problem}', NULL)" for (field, problem), condition in _CHECKS.items())
     return (
-        attach_profiles(once, profiles, traffic=transactions)
+        attach_profiles(once, profiles, "keep", traffic=transactions)
         .withColumn("problems", F.expr(f"array_except(array({found}), array(NULL))"))
         .select(*transactions.columns, "problems", F.expr("size(problems) = int(copies > 1) AS usable"))
     )

@@ -14,9 +14,9 @@ from cardsift.operators.profiles import attach_profiles, distinct_with_profiles
 from cardsift.operators.rows import with_placeholders
 from cardsift.operators.scoring import baseline_labels, with_both_scores
 from cardsift.session import run_together
-from cardsift.sources.inputs import read_checked, read_inputs
+from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
-from cardsift.sources.schemas import PROFILE_FIELDS, TRANSACTION_RECORD
+from cardsift.sources.schemas import MEMORY_FILE, TRANSACTION_RECORD
 
 # What each version brings to its outcome table and to the comparison, besides its label.
 _OUTCOME_EXTRAS = {"v1": [], "v2": ["risk_score"], "v3": ["behavioral_score"]}
@@ -40,8 +40,8 @@ def run_experiment(
     outputs = Outputs(spark, output_dir)
     transactions, profiles = run_together(
         spark,
-        lambda: read_checked(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
-        lambda: read_checked(spark, data_dir, "customer_profiles", ["customer_id", *PROFILE_FIELDS]),
+        lambda: read_input(spark, data_dir, "card_transactions", TRANSACTION_RECORD),
+        lambda: read_input(spark, data_dir, "customer_profiles", MEMORY_FILE),
     )
     inputs = outputs.table("inputs").create_once(lambda: distinct_with_profiles(transactions, profiles))
 
@@ -73,7 +73,8 @@ def profile_rules_against_baseline(spark: SparkSession, data_dir: str) -> DataFr
     That is what version 3 would score in ``run_experiment`` if the model never overruled its thresholds, at no cost.
     Transactions without a profile are ``unclassified``.
     """
-    scored = with_both_scores(attach_profiles(*read_inputs(spark, data_dir, "card_transactions", "customer_profiles")))
+    transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
+    scored = with_both_scores(attach_profiles(transactions, profiles, "keep"))
     decisions = scored.select(
         "transaction_id",
         is_positive("operational_band").alias("actual"),

@@ -141,7 +141,7 @@ def discover_rules(
     cut = moment(hold_out_from)
     passed = transactions.where(OPERATIONAL.score() < SUSPICIOUS_FROM)
     usable = labelled(passed, truth).where((F.col("ts") >= cut) | (F.col("labeled_at") < cut))
-    profiled = attach_profiles(usable, profiles.where(F.col("updated_at") < cut), traffic=transactions)
+    profiled = attach_profiles(usable, profiles.where(F.col("updated_at") < cut), "keep", traffic=transactions)
     rows = materialized(profiled.select(*FEATURES, *PROFILE_FIELDS, "actual", (F.col("ts") >= cut).alias("held_out")))
     rules = discovery.discover(rows.where("NOT held_out"), discovery.Search(max_rules, max_conditions, beam_width))
     return quality.rule_report(rows, rules)

@@ -16,7 +16,7 @@ _WITH_PROFILES = ("card_transactions", "ground_truth", "customer_profiles")
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each operational and behavioural rule how often it fires, and how often it is right."""
     transactions, truth, profiles = read_inputs(spark, data_dir, *_WITH_PROFILES)
-    profiled = attach_profiles(labelled(transactions, truth), profiles, traffic=transactions)
+    profiled = attach_profiles(labelled(transactions, truth), profiles, "keep", traffic=transactions)
     return rule_analysis.effectiveness(profiled, [OPERATIONAL, BEHAVIORAL])
 
 
@@ -28,7 +28,7 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross both rule sets' bands with the truth, to see whether it merely repeats the rules and what profiles add."""
     transactions, truth, profiles = read_inputs(spark, data_dir, *_WITH_PROFILES)
-    return rule_analysis.bands_against_truth(attach_profiles(transactions, profiles), truth)
+    return rule_analysis.bands_against_truth(attach_profiles(transactions, profiles, "keep"), truth)
 
 
 def challenger_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:

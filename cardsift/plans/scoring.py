@@ -26,13 +26,14 @@ def score_operational(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("transaction_id", *OPERATIONAL.flags(), "risk_score", "rule_label", "risk_factors")
 
 
-def score_behavioral(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_behavioral(spark: SparkSession, data_dir: str, *, on_missing: str = "keep") -> DataFrame:
     """Score every transaction row against its customer's current profile.
 
-    Rows without a profile are kept; only the device and merchant rules can fire for them.
+    Rows without a profile are kept; only the device and merchant rules can fire for them. With ``on_missing`` set to
+    "drop" they are left out, and with "error" they fail the job.
     """
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
-    return with_behavioral_score(attach_profiles(transactions, profiles)).select(
+    return with_behavioral_score(attach_profiles(transactions, profiles, on_missing)).select(
         "transaction_id", "customer_id", "has_profile", "behavioral_score", "rule_label", "risk_factors"
     )
 

@@ -8,7 +8,7 @@ import time
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -17,7 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cardsift.inference.service import ModelService
 from cardsift.operators.skew import HOT_KEY_SETTING
@@ -140,6 +140,33 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with all of each scan's filters."""
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def actions(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of everything that is written, counted or collected within."""
+    plans, frames = [], type(spark.range(0))
+
+    def watched(owner: type, name: str):
+        original = getattr(owner, name)
+
+        def act(self, *arguments, **options):
+            plans.append(plan_of(self.groupBy().count() if name == "count" else self if owner is frames else self._df))
+            return original(self, *arguments, **options)
+
+        return mock.patch.object(owner, name, act)
+
+    with ExitStack() as patches:
+        for owner, names in {DataFrameWriter: "save parquet", frames: "collect count isEmpty toArrow"}.items():
+            for name in names.split():
+                patches.enter_context(watched(owner, name))
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
