@@ -36,3 +36,8 @@ def epoch_micros(time: str) -> Column:
 def period_number(time: str, seconds: int) -> Column:
     """Which of the consecutive periods of that many seconds the time lies in."""
     return F.expr(f"CAST({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT) DIV {seconds}")
+
+
+def time_at(micros: int) -> str:
+    """The SQL constant for that many microseconds since 1970."""
+    return f"{EPOCH} + {micros}L * INTERVAL 1 MICROSECOND"

@@ -17,7 +17,8 @@ DEFAULT_SUMMARY_ROWS = 10_000
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # A group too long for Spark's own limit is thinned out in this many lanes, then in that many.
 _THINNING_LANES = (4_096, 64)
-_COVERING_RANGES = 16
+_COVERING_RANGES = 64
+_MOST_COPIES = 100_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -52,6 +53,16 @@ def first_per_group(
     return leading(rows, *keys)
 
 
+def repeated(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row as often as its column ``times`` says, from 1 to ``most``. Very many copies are made by many tasks."""
+    if most > _MOST_COPIES:
+        is_many = F.col(times) > _MOST_COPIES
+        parts = f"explode(transform(sequence({times}, 1, -{_MOST_COPIES}), rest -> least(rest, {_MOST_COPIES})))"
+        divided = rows.where(is_many).withColumn(times, F.expr(parts))
+        rows = rows.where(~is_many).union(divided.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.withColumn(times, F.expr(f"explode(sequence(1, {times}))")).drop(times)
+
+
 def training_sample(rows: DataFrame, most: int, *identity: str) -> DataFrame:
     """At most ``most`` rows, chosen by a hash of their ``identity``. Tasks thin out their rows before any meet."""
     draw = uniform_draw(*identity)
@@ -106,15 +117,24 @@ def literal_table(spark: SparkSession, records: Iterable[Sequence], fields: str)
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, fields)))
 
 
-def covering_ranges(rows: DataFrame, column: str) -> Column:
-    """A condition of a few ranges that holds for all of the rows' whole numbers in ``column``.
+def value_ranges(rows: DataFrame, number: Column | str) -> list[tuple[int, int]]:
+    """A few tight ranges, ends included, that hold all of the rows' values of a whole ``number``."""
+    values = rows.select(number).toDF("value").dropna()
+    low, high = values.selectExpr("min(value)", "max(value)").first()
+    if low is None:
+        return []
+    cells = values.groupBy(F.expr(f"value DIV {(high - low) // _COVERING_RANGES + 1}"))
+    return sorted((first, last) for _, first, last in cells.agg(F.min("value"), F.max("value")).collect())
+
 
-    On a stored table it reaches the scan, which then skips the row groups between the ranges.
+def within(column: str, ranges: Iterable[tuple]) -> Column:
+    """Whether a column lies in any of the ranges, whose ends are SQL constants.
+
+    On a stored table the condition reaches the scan, which then skips the row groups and pages between the ranges.
     """
-    values = rows.select(column).dropna()
-    low, high = values.select(F.min(column), F.max(column)).first()
-    if low is None:
-        return F.lit(False)
-    cells = values.groupBy(F.expr(f"{column} DIV {(high - low) // _COVERING_RANGES + 1}"))
-    ranges = cells.agg(F.min(column), F.max(column)).collect()
-    return F.expr(" OR ".join(f"{column} >= {first} AND {column} <= {last}" for _, first, last in ranges))
+    return F.expr(" OR ".join(f"{column} >= {first} AND {column} <= {last}" for first, last in ranges) or "false")
+
+
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition for another table's scan that holds for all of the rows' whole numbers in ``column``."""
+    return within(column, value_ranges(rows, column))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.rows import literal_table
+from cardsift.sources.scratch import bucketed
 
 HOT_KEY_SETTING = "spark.cardsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
@@ -42,10 +43,14 @@ def lookup(
 
     A table within the session's broadcast threshold is broadcast; a larger one is joined in lanes. ``traffic`` may name
     a cheaper table than ``rows`` in which to look for hot keys.
+
+    The rows may be a stream. That cannot be sampled, so its hot keys are those of ``traffic``, such as its own past. A
+    table that is not broadcast is then stored once in Spark's buckets, so that no batch computes or shuffles it again.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return join_in_lanes(rows, table, keys, spread_by, key_lanes(rows if traffic is None else traffic, keys))
+    sampled = rows if traffic is None else traffic
+    return join_in_lanes(rows, table, keys, spread_by, {} if sampled.isStreaming else key_lanes(sampled, keys))
 
 
 def key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -59,8 +64,12 @@ def join_in_lanes(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, lanes: dict[int, int]
 ) -> DataFrame:
     """A left join that deals a hot key's rows into ``lanes`` by ``spread_by``, and copies its table row to each."""
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(bucketed(right, on) if left.isStreaming else right, on, "left")
+
     if not lanes:
-        return rows.join(table, list(keys), "left")
+        return join(rows, table, list(keys))
     counts = F.broadcast(literal_table(rows.sparkSession, lanes.items(), "key_hash bigint, lanes int"))
     key_types = dict(rows.select(*keys).dtypes)
 
@@ -71,7 +80,7 @@ def join_in_lanes(
         return counted.withColumn("lane", F.expr(lane)).drop("key_hash", "lanes")
 
     dealt = with_lane(rows, _own_lane(spread_by, "coalesce(lanes, 1)"))
-    return dealt.join(with_lane(table, f"explode({_EVERY_LANE})"), [*keys, "lane"], "left").drop("lane")
+    return join(dealt, with_lane(table, f"explode({_EVERY_LANE})"), [*keys, "lane"]).drop("lane")
 
 
 def expand(table: DataFrame, details: Sequence[DataFrame], key: str) -> DataFrame:

@@ -25,14 +25,14 @@ class Outputs:
         return f"{self.folder}/{name}"
 
     def table(
-        self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = (), bucket_by: str | None = None
+        self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = (), sort_by: str | None = None
     ) -> Table:
         """A table that is replaced or appended to."""
-        return Table(self.spark, self.path(name), file_format, partition_by, bucket_by)
+        return Table(self.spark, self.path(name), file_format, partition_by, sort_by)
 
-    def keyed_table(self, name: str, *key: str, bucket_by: str | None = None) -> KeyedTable:
+    def keyed_table(self, name: str, *key: str, sort_by: str | None = None) -> KeyedTable:
         """A table that is upserted into."""
-        return KeyedTable(self.spark, self.path(name), key, bucket_by)
+        return KeyedTable(self.spark, self.path(name), key, sort_by)
 
     def store(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table and return its rows as stored, so that using them computes nothing again."""

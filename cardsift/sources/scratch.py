@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,18 @@ def materialized(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``materialized``, with one bucket per shuffle partition, so that joins on ``keys`` don't move them."""
+    spark, name = rows.sparkSession, f"cardsift_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=fresh_folder(spark))
+    stored = spark.table(name)
+    # Only a catalog table can have buckets. Its DataFrame and, as it is external, its files outlive the name.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep the rows on the executors for several actions, and free them afterwards. Lost blocks are computed again."""

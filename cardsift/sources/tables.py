@@ -17,7 +17,6 @@ time: a second one fails at its commit.
 
 import uuid
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -29,7 +28,6 @@ from cardsift.operators.rows import latest, small_table
 from cardsift.sources import files
 
 MANIFEST_NAME = "_manifest.json"
-BUCKETS_SETTING = "spark.cardsift.stateBuckets"
 
 # How a manifest describes the files to the tool that loads them.
 UPLOAD_SETTINGS = {"format": "CSV", "delimiter": ",", "containsHeader": "true"}
@@ -46,6 +44,8 @@ CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "m
 
 # Quoted line feeds keep CSV files from being split, so they are held to a size that suits one task.
 _WRITE_OPTIONS = {"csv": {**CSV_DIALECT, "maxRecordsPerFile": 2_000_000}}
+# Parquet skips whole pages, so those of a sorted table are short.
+_SORTED_OPTIONS = {"parquet.page.row.count.limit": 1_000}
 # With a null marker that no text holds, an unquoted empty field reads as null and a quoted one as ''.
 _READ_OPTIONS = {"csv": {**CSV_READ_OPTIONS, "nullValue": "\uffff"}}
 
@@ -53,8 +53,7 @@ _READ_OPTIONS = {"csv": {**CSV_READ_OPTIONS, "nullValue": "\uffff"}}
 class Table:
     """A stored table that changes atomically. ``notes`` are committed together with the rows.
 
-    With ``bucket_by``, rows are filed by a hash of that column, so that a small batch reads and rewrites only its own
-    buckets. Their number is ``spark.cardsift.stateBuckets``, or the number of cores, at the time of the first write.
+    With ``sort_by``, each file is sorted by that column, so that Spark skips most of it under a filter on the column.
     """
 
     # Beyond this many small folders, they are merged to keep reading cheap.
@@ -68,14 +67,14 @@ class Table:
         path: str,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
-        bucket_by: str | None = None,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.partition_by = list(partition_by)
-        self.bucket_by = bucket_by
-        self._commit = {"number": 0, "key": [], "folders": [], "notes": {}, "buckets": None}
+        self.sort_by = sort_by
+        self._commit = {"number": 0, "key": [], "folders": [], "notes": {}}
         if number := self._last_commit_number():
             self._commit = files.read_json(spark, self._commit_path(number))
 
@@ -99,13 +98,9 @@ class Table:
         """The folders that hold the current rows, oldest first."""
         return [f"{self.path}/{name}" for name in self._commit["folders"]]
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only the buckets into which ``near`` falls. Later writes don't disturb the result."""
-        names = self._commit["folders"]
-        if near is not None and names:
-            touched = {f"bucket={bucket}" for (bucket,) in near.select(self._bucket()).distinct().collect()}
-            names = [name for name in names if _bucket_of(name) in touched]
-        return self._rows(names)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition. Later writes don't disturb the result."""
+        return self._rows(self._commit["folders"], where)
 
     def create_once(self, make_rows: Callable[[], DataFrame], **basis: object) -> DataFrame:
         """The current rows; they are made and stored first unless an earlier run has done so on the same ``basis``."""
@@ -121,27 +116,43 @@ class Table:
         """Add ``rows`` and leave the stored files as they are."""
         self._write(rows, self._commit["folders"], notes)
 
-    def adopt(self, folders: Sequence[str], schema: StructType) -> None:
+    def append_and_expire(self, rows: DataFrame, is_live: Column, **notes: object) -> None:
+        """Add ``rows``, and let go of the folders that no longer hold any live row. Nothing is rewritten."""
+        folder = F.expr("element_at(split(_metadata.file_path, '/'), -2)")
+        live = {name for (name,) in self.read(is_live).select(folder).distinct().collect()} if self.folders else set()
+        kept = [name for name in self._commit["folders"] if name in live]
+        merged = len(live.intersection(self._commit["folders"][: self.notes.get("merged_folders", 0)]))
+        self._write(rows, kept, {**notes, "merged_folders": merged})
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows to a new folder that is no part of the table yet. Several threads may do so at once."""
+        folder = f"revision-{self.revision + 1:08d}-{uuid.uuid4().hex[:8]}"
+        stored = rows.withColumn("revision", F.lit(self.revision + 1)) if self.key else rows
+        options = _WRITE_OPTIONS.get(self.file_format, {})
+        if self.sort_by:
+            stored, options = stored.sortWithinPartitions(self.sort_by), options | _SORTED_OPTIONS
+        stored.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by, **options)
+        return folder
+
+    def append_staged(self, folder: str, schema: StructType, **notes: object) -> None:
+        """Add a folder that ``stage`` has written."""
+        self._require_schema(schema)
+        self._record([*self._commit["folders"], folder], schema, notes)
+
+    def adopt(self, folders: Sequence[str], schema: StructType, **notes: object) -> None:
         """Make those columns of already written ``folders``, named relative to this table, the whole content."""
-        self._record(list(folders), schema, {"merged_folders": len(folders)})
+        self._record(list(folders), schema, {**notes, "merged_folders": len(folders)})
 
     def merge_appends(self) -> None:
-        """Rewrite each bucket that has many folders or, without buckets, many folders appended since the last merge."""
-        names = self._commit["folders"]
-        if self.bucket_by:
-            sizes = Counter(map(_bucket_of, names))
-            kept = [name for name in names if sizes[_bucket_of(name)] <= self.MAX_FOLDERS]
-        else:
-            merged = self.notes.get("merged_folders", 0)
-            kept = names[:merged] if len(names) - merged > self.MAX_FOLDERS else names
-        if crowded := sorted(set(names) - set(kept)):
-            self._write(self._rows(crowded), kept, {"merged_folders": len(kept) + 1})
+        """Rewrite the folders appended since the last merge as one, if they are many."""
+        names, merged = self._commit["folders"], self.notes.get("merged_folders", 0)
+        if len(names) - merged > self.MAX_FOLDERS:
+            self._write(self._rows(names[merged:]), names[:merged], {"merged_folders": merged + 1})
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes."""
-        used = set(map(_revision_of, self._commit["folders"]))
+        """Folders of replaced, expired or unfinished writes."""
         names = (name for name in files.names_in(self.spark, self.path) if name.startswith("revision-"))
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        return [f"{self.path}/{name}" for name in names if name not in self._commit["folders"]]
 
     def write_manifest(self) -> None:
         """List the current files at a fixed place. It is swapped in whole, so it never names an unfinished file."""
@@ -163,27 +174,14 @@ class Table:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    def _bucket(self) -> Column:
-        if not self._commit["buckets"]:
-            chosen = self.spark.conf.get(BUCKETS_SETTING, None)
-            self._commit["buckets"] = int(chosen or self.spark.sparkContext.defaultParallelism)
-        return F.pmod(F.xxhash64(self.bucket_by), self._commit["buckets"])
-
     def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
-        if kept and rows.schema.simpleString() != self._schema().simpleString():
-            raise ValueError(f"{self.path} holds {self._schema().simpleString()}, not {rows.schema.simpleString()}")
-        folder = f"revision-{self.revision + 1:08d}-{uuid.uuid4().hex[:8]}"
-        stored = rows.withColumn("revision", F.lit(self.revision + 1)) if self.key else rows
-        if self.bucket_by:
-            stored = stored.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        writer = stored.write.format(self.file_format).options(**_WRITE_OPTIONS.get(self.file_format, {}))
-        writer.partitionBy(["bucket"] if self.bucket_by else self.partition_by).save(f"{self.path}/{folder}")
+        if kept:
+            self._require_schema(rows.schema)
+        self._record([*kept, self.stage(rows)], rows.schema, notes)
 
-        written = [folder]
-        if self.bucket_by:
-            names = files.names_in(self.spark, f"{self.path}/{folder}")
-            written = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
-        self._record([*kept, *written], rows.schema, notes)
+    def _require_schema(self, schema: StructType) -> None:
+        if self.exists and schema.simpleString() != self._schema().simpleString():
+            raise ValueError(f"{self.path} holds {self._schema().simpleString()}, not {schema.simpleString()}")
 
     def _record(self, folders: list[str], schema: StructType, notes: dict) -> None:
         commit = {
@@ -191,7 +189,6 @@ class Table:
             "format": self.file_format,
             "key": self.key,
             "partitioned": bool(self.partition_by),
-            "buckets": self._commit["buckets"],
             "folders": folders,
             "notes": {**self.notes, **notes},
             "schema": schema.jsonValue(),
@@ -206,10 +203,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return StructType.fromJson(self._commit["schema"])
 
-    def _rows(self, names: list[str]) -> DataFrame:
-        return self._scan(names, self._schema())
+    def _rows(self, names: list[str], where: Column | None = None) -> DataFrame:
+        return self._scan(names, self._schema(), where)
 
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, names: list[str], schema: StructType, where: Column | None) -> DataFrame:
         if not names:
             return small_table(self.spark, [], schema.toDDL())
         stored_format, folders = self._commit["format"], [f"{self.path}/{name}" for name in names]
@@ -217,30 +214,32 @@ class Table:
         # Spark discovers partitions under one root at a time.
         roots = [[folder] for folder in folders] if self._commit["partitioned"] else [folders]
         rows = reduce(DataFrame.unionByName, (reader.load(root, stored_format, schema) for root in roots))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return (rows if where is None else rows.where(where)).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows, which hide older ones."""
+    """A table with one row per key. An upsert writes only the changed rows, which hide older ones.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], bucket_by: str | None = None):
-        super().__init__(spark, path, bucket_by=bucket_by)
+    A condition given to ``read`` is applied before that hiding, so it may concern only the key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], sort_by: str | None = None):
+        super().__init__(spark, path, sort_by=sort_by)
         self.key = list(key)
 
     def upsert(self, changes: DataFrame, **notes: object) -> None:
         """Insert or replace rows, one per key. Now and then folders are merged, to keep reading cheap."""
         self.append(changes, **notes)
         self.merge_appends()
-        if not self.bucket_by and self.notes.get("merged_folders", 0) > self.MAX_FOLDERS:
+        if self.notes.get("merged_folders", 0) > self.MAX_FOLDERS:
             self.replace(self.read())
 
-    def _rows(self, names: list[str]) -> DataFrame:
-        first = [name for name in names if _revision_of(name) == _revision_of(names[0])]
-        base, later = self._scan(first, self._schema()), names[len(first) :]
+    def _rows(self, names: list[str], where: Column | None = None) -> DataFrame:
+        base, later = self._scan(names[:1], self._schema(), where), names[1:]
         if not later:
             return base
-        changes = self._scan(later, self._schema().add("revision", "integer"))
-        if _revision_of(later[0]) != _revision_of(later[-1]):
+        changes = self._scan(later, self._schema().add("revision", "integer"), where)
+        if len(later) > 1:
             changes = latest(changes, self.key, "revision")
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return changes.select(base.columns).unionByName(base.join(changes, same_key, "left_anti"))
@@ -251,11 +250,3 @@ def open_table(spark: SparkSession, path: str) -> Table:
     table = Table(spark, path)
     key = table._commit["key"]
     return KeyedTable(spark, path, key) if key else table
-
-
-def _revision_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
-def _bucket_of(folder: str) -> str:
-    return folder.partition("/")[2]

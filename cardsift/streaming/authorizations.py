@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import MICROS_PER_HOUR, epoch_micros
 from cardsift.operators.arrivals import velocity_parts
 from cardsift.operators.features import VELOCITY_HOURS, device_change_columns, last_known_device
-from cardsift.operators.rows import latest
+from cardsift.operators.rows import covering_ranges, latest
 from cardsift.operators.skew import lookup
 from cardsift.operators.timeline import cut_slices, with_running
 from cardsift.session import run_together
@@ -43,7 +43,7 @@ def stream_live_features(
 
     Events without a customer or over a day late go to ``set_aside_events`` and affect nothing. The order of arrival is
     that of ``received_at``. If a file comes after files with later arrivals, the rows of its customers are worked out
-    again from the whole feed, which is slow but leaves the result as if the files had come in order.
+    again from their events in the feed, which is slow but leaves the result as if the files had come in order.
     """
     outputs = Outputs(spark, output_dir)
     tables = _LiveTables(outputs, partial(read_feed, spark, data_dir, "auth_events"))
@@ -77,18 +77,19 @@ def features_on_arrival(arrivals: DataFrame, recent: DataFrame | None, devices:
 class _LiveTables:
     """The job's results and its state."""
 
-    def __init__(self, outputs: Outputs, read_whole_feed: Callable[[], DataFrame]):
+    def __init__(self, outputs: Outputs, read_events: Callable[[], DataFrame]):
         self.features = outputs.keyed_table("live_features", "auth_id")
         self.set_aside = outputs.keyed_table("set_aside_events", "auth_id")
-        self.recent = RecentRows(outputs.table("recent_events", bucket_by="customer_id"), _HORIZON_MICROS)
-        self.devices = outputs.keyed_table("last_devices", "customer_id", bucket_by="customer_id")
-        self._read_whole_feed = read_whole_feed
+        self.recent = RecentRows(outputs.table("recent_events", sort_by="customer_id"), _HORIZON_MICROS)
+        self.devices = outputs.keyed_table("last_devices", "customer_id", sort_by="customer_id")
+        self._read_feed = read_events
 
     def add_batch(self, delivered: DataFrame, batch: int) -> None:
         """Features are committed before any state and the recent events last, so a replay sees the same new events."""
         arrivals, recent, devices = _counted(delivered).distinct(), None, None
         if self.recent.table.exists:
-            recent, devices = self.recent.table.read(near=delivered).drop("micros"), self.devices.read(near=delivered)
+            wanted = covering_ranges(delivered, "customer_id")
+            recent, devices = self.recent.read(wanted).drop("micros"), self.devices.read(wanted)
             arrivals = arrivals.join(recent, "auth_id", "left_anti")
         arrivals = materialized(arrivals)
 
@@ -96,13 +97,14 @@ class _LiveTables:
         earlier = self.recent.table.notes.get("reached")
         reached = max(filter(None, (earlier, last)), default=None)
         if first and earlier and first <= earlier:
-            log.warning("Events came out of order: their customers are worked out again from the whole feed")
-            passed_over = arrivals.where(_arrival() <= _place(earlier)).select("customer_id").distinct()
-            redone = partial(_of_customers, materialized(passed_over))
-            history = redone(_counted(self._read_whole_feed()).where(_arrival() <= _place(reached)), True).distinct()
+            log.warning("Events came out of order: their customers are worked out again from the feed")
+            passed_over = materialized(arrivals.where(_arrival() <= _place(earlier)).select("customer_id").distinct())
+            redone = partial(_of_customers, passed_over)
+            feed = self._read_feed().where(covering_ranges(passed_over, "customer_id"))
+            history = redone(_counted(feed).where(_arrival() <= _place(reached)), True).distinct()
             arrivals = materialized(redone(arrivals, False).unionByName(history))
+            unremembered = arrivals.join(recent, "auth_id", "left_anti")
             recent, devices = redone(recent, False), redone(devices, False)
-            unremembered = arrivals.join(self.recent.table.read(near=delivered), "auth_id", "left_anti")
         else:
             unremembered = arrivals
 

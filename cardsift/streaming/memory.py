@@ -6,9 +6,9 @@ out of order costs a longer look back but is never lost.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import epoch_micros
@@ -31,7 +31,7 @@ class SeenRows:
         """The distinct rows of a batch that no earlier batch held."""
         if not self._table.exists:
             return delivered.distinct()
-        of_those_times = self._table.read().where(covering_ranges(delivered.select(self._micros), "micros"))
+        of_those_times = self._table.read(covering_ranges(delivered.select(self._micros), "micros"))
         return delivered.distinct().join(of_those_times, self._row_id, "left_anti")
 
     def add(self, rows: DataFrame, batch: int) -> None:
@@ -50,24 +50,28 @@ class RecentRows:
         """Rows before this time have been forgotten."""
         return self.table.notes.get("horizon", _BEGINNING_OF_TIME)
 
-    def since(self, start: int, near: DataFrame, feed: DataFrame) -> DataFrame:
-        """All rows of earlier batches from ``start`` on that can match ``near``, and maybe further rows of the feed.
+    def read(self, where: Column) -> DataFrame:
+        """The remembered rows that meet a condition on the column by which the table is sorted."""
+        return self.table.read(where & (F.col("micros") >= self.horizon))
 
-        Those already forgotten are read again from ``feed``, the stream's own files.
+    def since(self, start: int, where: Column, read_feed: Callable[[], DataFrame]) -> DataFrame:
+        """All rows of earlier batches from ``start`` on that meet a condition on their key, and maybe later rows too.
+
+        Those already forgotten are read again from the stream's own files, whose scan the condition reaches as well.
         """
-        remembered = self.table.read(near)
         if start >= self.horizon:
-            return remembered
+            return self.read(where)
         log.warning("Rows came far out of order: the feed is read again to make up for %s", self.table.path)
-        return remembered.unionByName(feed.where(F.col("micros").between(start, self.horizon - 1)))
+        forgotten = read_feed().where(where & F.col("micros").between(start, self.horizon - 1))
+        return self.read(where).unionByName(forgotten)
 
     def add(self, rows: DataFrame, batch: int, needed_from: int | None, **notes: object) -> None:
         """Remember the rows. Those before ``needed_from`` matter to no row that is still to come in order."""
         if needed_from is None or needed_from - self.horizon < self._step:
             store_batch(self.table, rows.where(F.col("micros") >= self.horizon), batch, **notes)
         elif not is_stored(self.table, batch):
-            known = rows.unionByName(self.table.read()) if self.table.exists else rows
-            self.table.replace(known.where(F.col("micros") >= needed_from), batch=batch, horizon=needed_from, **notes)
+            is_needed = F.col("micros") >= needed_from
+            self.table.append_and_expire(rows.where(is_needed), is_needed, batch=batch, horizon=needed_from, **notes)
 
 
 def added_up(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:

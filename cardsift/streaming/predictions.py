@@ -40,13 +40,19 @@ def stream_outcomes(
     itself, so ``spare_days`` trades state against such rereading and never changes the result.
     """
     outputs = Outputs(spark, output_dir)
-    outcomes = outputs.table("outcomes")
+    outcomes = outputs.table("outcomes", sort_by="prediction_id")
     before, after, spare = (days * MICROS_PER_DAY for days in (days_before, days_after, spare_days))
     waiting, known = (
-        RecentRows(outputs.table(name, bucket_by="transaction_id"), spare)
+        RecentRows(outputs.table(name, sort_by="transaction_id"), spare)
         for name in ("recent_predictions", "recent_labels")
     )
 
+    def all_labels() -> DataFrame:
+        return _labels(read_feed(spark, data_dir, "ground_truth"))
+
+    def all_predictions() -> DataFrame:
+        return _predictions(read_feed(spark, data_dir, "recorded_predictions"))
+
     def judged(predictions: DataFrame, labels: DataFrame) -> DataFrame:
         dated = labels.withColumnRenamed("micros", "labeled")
         paired = lookup(predictions, dated, ["transaction_id"], "prediction_id")
@@ -65,14 +71,14 @@ def stream_outcomes(
 
         found = judged(predictions, labels)
         if known.table.exists and first_predicted is not None:
-            feed = _labels(read_feed(spark, data_dir, "ground_truth"))
-            found = found.union(judged(predictions, known.since(first_predicted - before, predictions, feed)))
+            wanted = covering_ranges(predictions, "transaction_id")
+            found = found.union(judged(predictions, known.since(first_predicted - before, wanted, all_labels)))
         if waiting.table.exists and first_labeled is not None:
-            feed = _predictions(read_feed(spark, data_dir, "recorded_predictions"))
-            found = found.union(judged(waiting.since(first_labeled - after, labels, feed), labels))
+            wanted = covering_ranges(labels, "transaction_id")
+            found = found.union(judged(waiting.since(first_labeled - after, wanted, all_predictions), labels))
         if outcomes.exists:
             found = materialized(found.distinct())
-            stored = outcomes.read().where(covering_ranges(found, "prediction_id"))
+            stored = outcomes.read(covering_ranges(found, "prediction_id"))
             found = found.join(stored, "prediction_id", "left_anti")
 
         store_batch(outcomes, found, batch)
@@ -99,7 +105,7 @@ def stream_token_rate(
     """
     outputs = Outputs(spark, output_dir)
     rates = outputs.keyed_table("token_rate", "window_start", "model_version")
-    seen = SeenRows(outputs.table("token_rate_ids"), "call_id", "called_at")
+    seen = SeenRows(outputs.table("token_rate_ids", sort_by="micros"), "call_id", "called_at")
 
     def count(delivered: DataFrame, batch: int) -> None:
         calls = seen.new_in(delivered)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.sources.tables import KeyedTable, Table
 
@@ -27,8 +28,21 @@ CATCH_UP = Pace()
 
 def run_stream(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Hand each batch and its number to ``on_batch``. After a stop, the unfinished batch is handed over again."""
+    _run(stream.writeStream.foreachBatch(on_batch), checkpoint, pace)
+
+
+def append_to_files(stream: DataFrame, folder: str, checkpoint: str, pace: Pace) -> DataFrame:
+    """Run a stream into Spark's own Parquet sink, and return all that it holds.
+
+    The sink lists the files of each finished batch in ``_spark_metadata``, and Spark's readers see no others.
+    """
+    _run(stream.writeStream.format("parquet").option("path", folder), checkpoint, pace)
+    return stream.sparkSession.read.schema(stream.schema).parquet(folder)
+
+
+def _run(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = stream.writeStream.trigger(**trigger).foreachBatch(on_batch).start(checkpointLocation=checkpoint)
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

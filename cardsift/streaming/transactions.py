@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import MICROS_PER_DAY, epoch_micros, hour_start
+from cardsift.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, hour_start, time_at
 from cardsift.functions.money import cents, whole_cents
 from cardsift.inference import stand_ins
 from cardsift.inference.replies import Replies
@@ -15,46 +15,57 @@ from cardsift.operators.profiles import (
     HISTORY_COLUMNS,
     add_tallies,
     attach_profiles,
-    current_profiles,
     profiles_from_tallies,
     tally_habits,
 )
+from cardsift.operators.rows import covering_ranges, value_ranges, within
 from cardsift.operators.scoring import with_both_scores, with_risk_score
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_feed, read_input, stream_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.scratch import cached, materialized
 from cardsift.streaming.memory import RecentRows, SeenRows, added_up
-from cardsift.streaming.runner import CATCH_UP, Pace, run_stream, store_batch
+from cardsift.streaming.runner import CATCH_UP, Pace, append_to_files, run_stream, store_batch
 
 log = logging.getLogger(__name__)
 
 
-def stream_score_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+def score_stream(
+    stream: DataFrame, profiles: DataFrame, on_missing: str = "keep", history: DataFrame | None = None
 ) -> DataFrame:
-    """Score arriving transactions with both rule sets, against the stored profiles.
+    """Both scores and bands for a stream of transactions, by a join with static profiles in the stream's own plan.
 
-    Every input row is appended to ``scored_transactions`` exactly once, repeats and late rows included. A run of
-    several batches stores the current profiles once, in buckets, and each batch reads those of its own customers.
+    It keeps no state, so it needs no watermark, suits any sink and equals batch scoring. Profiles too many to broadcast
+    are read once and stay as they are while the stream runs; the customers who are hot in ``history`` are then spread
+    over many tasks.
     """
-    outputs = Outputs(spark, output_dir)
-    scored = outputs.table("scored_transactions")
-    profiles = read_input(spark, data_dir, "customer_profiles")
-    columns = ["transaction_id", "customer_id", "risk_score", "operational_band", "behavioral_score", "behavioral_band"]
+    return with_both_scores(attach_profiles(stream, profiles, on_missing, traffic=history)).select(
+        "transaction_id", "customer_id", "risk_score", "operational_band", "behavioral_score", "behavioral_band"
+    )
 
-    indexed = outputs.table("indexed_profiles", bucket_by="customer_id")
-    if in_batches := pace != CATCH_UP:
-        indexed.replace(current_profiles(profiles).drop("profile_id"))
 
-    # Joining batch by batch, and not in the stream's own plan, lets the lookup split hot customers.
-    def score(arrivals: DataFrame, batch: int) -> None:
-        profiled = attach_profiles(arrivals, indexed.read(near=arrivals) if in_batches else profiles)
-        store_batch(scored, with_both_scores(profiled).select(columns), batch)
+def stream_score_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    on_missing: str = "keep",
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Score arriving transactions with both rule sets, against the stored profiles.
 
-    stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
-    run_stream(stream, outputs.path("_checkpoints/scored_transactions"), score, pace)
-    return scored.read()
+    Every input row is appended to the Parquet folder ``scored_transactions`` exactly once, repeats and late rows
+    included. ``on_missing`` says whether to "keep" or "drop" rows without a profile, or to stop with an "error".
+    """
+    outputs = Outputs(spark, output_dir)
+    stream, profiles, history = run_together(
+        spark,
+        partial(stream_input, spark, data_dir, "card_transactions", pace.files_per_batch),
+        partial(read_input, spark, data_dir, "customer_profiles"),
+        partial(read_feed, spark, data_dir, "card_transactions"),
+    )
+    folder, checkpoint = outputs.path("scored_transactions"), outputs.path("_checkpoints/scored_transactions")
+    return append_to_files(score_stream(stream, profiles, on_missing, history), folder, checkpoint, pace)
 
 
 def stream_classify_transactions(
@@ -75,7 +86,7 @@ def stream_classify_transactions(
     replies = Replies(outputs, "v2", model, name="streamed_replies")
 
     def classify(arrivals: DataFrame, _batch: int) -> None:
-        replies.request(with_risk_score(arrivals), keep=["risk_score"])
+        replies.answer(arrivals)
 
     stream = stream_input(spark, data_dir, "card_transactions", pace.files_per_batch)
     run_stream(stream, outputs.path(f"{replies.folder}/_checkpoint"), classify, pace)
@@ -102,7 +113,7 @@ def stream_hourly_risk_counts(
     hours = outputs.keyed_table("hourly_risk", "hour_start", "rule_label")
     late = outputs.keyed_table("late_transactions", "transaction_id")
     spare = spare_days * MICROS_PER_DAY
-    recent = RecentRows(outputs.table("recent_transactions"), spare)
+    recent = RecentRows(outputs.table("recent_transactions", sort_by="micros"), spare)
     is_late = F.expr(f"received_at > ts + INTERVAL {late_after_hours} HOURS")
 
     def on_time(transactions: DataFrame) -> DataFrame:
@@ -117,13 +128,16 @@ def stream_hourly_risk_counts(
 
     def add_to_hours(delivered: DataFrame, batch: int) -> None:
         arrivals, stored = on_time(delivered), hours.read() if hours.exists else None
+        first, last = delivered.select(epoch_micros("min(received_at)"), epoch_micros("max(received_at)")).first()
         if recent.table.exists:
-            arrivals = arrivals.join(recent.table.read(), "transaction_id", "left_anti")
-        first, last = delivered.select(F.min(epoch_micros("received_at")), F.max(epoch_micros("received_at"))).first()
+            arrivals = arrivals.join(recent.read(F.col("micros").between(first, last)), "transaction_id", "left_anti")
         if first is not None and first < recent.horizon:
-            log.warning("Transactions came far out of order: their hours are counted again from the whole feed")
+            log.warning("Transactions came far out of order: their hours are counted again from the feed")
             stale = materialized(arrivals.where(F.col("micros") < recent.horizon).select("hour_start").distinct())
-            again = on_time(read_feed(spark, data_dir, "card_transactions")).join(stale, "hour_start", "left_semi")
+            starts = value_ranges(stale, epoch_micros("hour_start"))
+            paid_then = within("ts", ((time_at(low), time_at(high + MICROS_PER_HOUR)) for low, high in starts))
+            feed = read_feed(spark, data_dir, "card_transactions").where(paid_then)
+            again = on_time(feed).join(stale, "hour_start", "left_semi")
             arrivals = materialized(arrivals.join(stale, "hour_start", "left_anti").unionByName(again))
             stored = stored.join(stale, "hour_start", "left_anti")
         measures = arrivals.select(*hours.key, F.expr("1L AS n"), F.zeroifnull(cents()).alias("amount_cents"))
@@ -144,20 +158,21 @@ def stream_profile_memory(
 ) -> DataFrame:
     """Keep each customer's profile in ``profiles`` up to date as their transactions arrive, in any order.
 
-    A batch reads the ``habit_tallies`` of its own customers' buckets, adds to them and rewrites only those customers'
+    A batch reads the ``habit_tallies`` of its own customers, adds to them and rewrites only those customers'
     profiles, which always equal a full rebuild.
     """
     outputs = Outputs(spark, output_dir)
-    tallies = outputs.keyed_table("habit_tallies", "customer_id", "habit", "value", bucket_by="customer_id")
-    profiles = outputs.keyed_table("profiles", "customer_id", bucket_by="customer_id")
-    seen = SeenRows(outputs.table("profiled_ids"), "transaction_id", "received_at")
+    tallies = outputs.keyed_table("habit_tallies", "customer_id", "habit", "value", sort_by="customer_id")
+    profiles = outputs.keyed_table("profiles", "customer_id", sort_by="customer_id")
+    seen = SeenRows(outputs.table("profiled_ids", sort_by="micros"), "transaction_id", "received_at")
 
     def remember(delivered: DataFrame, batch: int) -> None:
         arrivals = seen.new_in(delivered)
         with cached(arrivals):
             updated = tally_habits(arrivals)
             if tallies.exists:
-                stored = tallies.read(near=arrivals).join(arrivals.select("customer_id").distinct(), "customer_id")
+                nearby = tallies.read(covering_ranges(arrivals, "customer_id"))
+                stored = nearby.join(arrivals.select("customer_id").distinct(), "customer_id")
                 updated = add_tallies(updated.unionByName(stored))
             # The tallies follow the profiles: a stop in between must find them as they were before this batch.
             with cached(updated):

@@ -1,17 +1,20 @@
 """Streams give the batch result however they are cut, stopped and restarted."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from cardsift.inference import stand_ins
 from cardsift.plans import shared_sql as sql
+from cardsift.sources.inputs import read_inputs, stream_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.tables import open_table
 from cardsift.streaming.authorizations import stream_live_features
 from cardsift.streaming.predictions import stream_outcomes, stream_token_rate
 from cardsift.streaming.runner import Pace
 from cardsift.streaming.transactions import (
+    score_stream,
     stream_classify_transactions,
     stream_hourly_risk_counts,
     stream_profile_memory,
@@ -19,7 +22,7 @@ from cardsift.streaming.transactions import (
 )
 from tests.awkward import awkward_tables
 from tests.expected import SQL_OF_JOB
-from tests.support import CallLog, assert_matches_sql, duck, payment, rows_of, stop_before_commit, write_table
+from tests.support import CallLog, actions, assert_matches_sql, duck, payment, rows_of, stop_before_commit, write_table
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 FILES = 4
@@ -46,7 +49,6 @@ def deliver(folder, files, in_order=True) -> str:
 @pytest.mark.parametrize(
     ("job", "stopped_table", "in_order"),
     [
-        (stream_score_transactions, "scored_transactions", False),
         (stream_classify_transactions, "streamed_replies_v2", False),
         (stream_hourly_risk_counts, "late_transactions", True),
         (stream_hourly_risk_counts, "recent_transactions", False),
@@ -78,6 +80,53 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
     assert_matches_sql(job(spark, data, str(output)), SQL_OF_JOB[job], data)
 
 
+@pytest.mark.parametrize("unrecorded", [["_checkpoints/*/commits"], ["_checkpoints/*/commits", "*/_spark_metadata"]])
+@pytest.mark.usefixtures("as_if_huge")
+def test_scoring_stopped_before_or_after_its_sink_commits_equals_batch(spark, tmp_path, unrecorded):
+    data, output = deliver(tmp_path / "data", [0, 1], in_order=False), tmp_path / "output"
+    stream_score_transactions(spark, data, str(output), pace=FILE_BY_FILE)
+    for record in [record for log in unrecorded for record in output.glob(f"{log}/*1*")]:
+        record.unlink()
+    deliver(tmp_path / "data", [2, 3], in_order=False)
+    for pace in (FILE_BY_FILE, Pace()):
+        result = stream_score_transactions(spark, data, str(output), pace=pace)
+        assert_matches_sql(result, SQL_OF_JOB[stream_score_transactions], data)
+
+
+@pytest.mark.parametrize("knows_history", [True, False])
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_scored_stream_joins_in_its_own_plan_and_never_shuffles_the_profiles(spark, tmp_path, knows_history):
+    data = deliver(tmp_path / "data", range(FILES))
+    history, profiles = read_inputs(spark, data, "card_transactions", "customer_profiles")
+    stream = stream_input(spark, data, "card_transactions")
+    writer = score_stream(stream, profiles, history=history if knows_history else None).writeStream
+    query = writer.trigger(availableNow=True).start(f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan and "Aggregate" not in plan
+    assert ("lane#" in plan) == knows_history and spark.catalog.listTables() == []
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/scored"), SQL_OF_JOB[stream_score_transactions], data)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "column"),
+    [
+        (stream_hourly_risk_counts, "card_transactions", "ts"),
+        (stream_live_features, "auth_events", "customer_id"),
+        (stream_outcomes, "recorded_predictions", "transaction_id"),
+    ],
+)
+def test_a_straggler_reads_the_feed_through_a_pushed_filter(spark, tmp_path, job, feed, column):
+    for part, month in enumerate([12, 1]):
+        times = dict.fromkeys(["ts", "received_at", "predicted_at", "labeled_at"], datetime(2025, month, 1))
+        for name in ARRIVAL_ORDER:
+            write_table(tmp_path, name, [payment(part, auth_id=part, prediction_id=part, **times)], part)
+    with actions(spark) as plans:
+        job(spark, str(tmp_path), pace=FILE_BY_FILE)
+    scans = re.findall(rf"/{feed}\.parquet\],.*PushedFilters: (.*), ReadSchema", "\n".join(plans))
+    assert scans and all(f"GreaterThanOrEqual({column}," in filters for filters in scans)
+
+
 def test_a_transaction_delivered_again_is_not_paid_for_again(spark, tmp_path):
     log = CallLog(tmp_path)
     data = deliver(tmp_path / "data", range(FILES), in_order=False)
