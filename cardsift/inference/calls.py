@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsift.functions.replies import clean_label
+from cardsift.inference.pacing import Pacer
 from cardsift.inference.service import ModelService, Request, read_reply
 from cardsift.operators.skew import use_all_cores
 
@@ -28,33 +29,29 @@ _RESULT = pa.schema(
         "error": pa.string(),
     }
 )
+REPLY_COLUMNS = (*_RESULT.names, "classification")
 
 
-def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[str] = ()) -> DataFrame:
+def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Send each row's prompt, and return its ``transaction_id`` and the columns to ``keep`` with what came back.
 
     That is ``reply_text``, the token counts, ``attempts``, ``error`` and the cleaned ``classification``. A request that
     fails for good has no text but an error, and spoils no other row. The calls are made by every action on the result
     and again for a lost task, so filter first, and store the result before using it.
     """
-    threads = min(model.calls_per_task, model.max_concurrent_calls or model.calls_per_task)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if model.max_concurrent_calls:
-        tasks = min(tasks, model.max_concurrent_calls // threads)
+    tasks = model.tasks(rows.sparkSession.sparkContext.defaultParallelism)
     spread = rows.repartition(tasks) if model.is_limited else use_all_cores(rows)
 
     requests = spread.select("transaction_id", *keep, prompt.alias("prompt"))
     schema = StructType([*requests.schema[:-1], *from_arrow_schema(_RESULT)])
-    answers = requests.mapInArrow(partial(_answer_batches, model, tasks, threads), schema)
+    answers = requests.mapInArrow(partial(_answer_batches, model, tasks), schema)
     return answers.withColumn("classification", clean_label("reply_text"))
 
 
-def _answer_batches(
-    model: ModelService, tasks: int, threads: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _answer_batches(model: ModelService, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     caller = _Caller(model, tasks)
-    with ThreadPoolExecutor(threads) as pool:
-        apply = map if threads == 1 else pool.map
+    with ThreadPoolExecutor(model.threads) as pool:
+        apply = map if model.threads == 1 else pool.map
         for batch in filter(len, batches):
             answers = apply(caller.answer, batch["transaction_id"].to_pylist(), batch["prompt"].to_pylist())
             kept = batch.drop_columns("prompt")
@@ -62,15 +59,14 @@ def _answer_batches(
 
 
 class _Caller:
-    """One task's calls: a client per thread, bounded retries, and an even pace within its share of the quotas."""
+    """One task's calls: a client per thread, bounded retries, and one pace for all its threads."""
 
     def __init__(self, model: ModelService, tasks: int):
         self._model = model
-        self._seconds_per_request = 60 * tasks / (model.requests_per_minute or math.inf)
-        self._seconds_per_token = 60 * tasks / (model.tokens_per_minute or math.inf)
+        quotas = (model.requests_per_minute, model.tokens_per_minute)
+        self._pacer = Pacer(*(60 * tasks / (quota or math.inf) for quota in quotas))
         self._thread = threading.local()
         self._lock = threading.Lock()
-        self._last_start = time.monotonic()
         self._failures_in_a_row = 0
 
     def answer(self, request_id: int, prompt: str) -> tuple:
@@ -82,27 +78,21 @@ class _Caller:
         attempt = 0
         while True:
             attempt += 1
-            self._keep_pace(request)
+            started = self._pacer.wait_turn(request.input_tokens() + request.max_tokens)
             try:
                 reply = read_reply(self._thread.client(request))
             except Exception as error:
+                if getattr(error, "throttled", False):
+                    self._pacer.throttled(started, getattr(error, "retry_after", 0))
                 if attempt == model.max_attempts or not getattr(error, "retryable", True):
                     self._count_failure(error)
                     return None, 0, 0, 0, attempt, f"{type(error).__name__}: {error}"
                 self._back_off(attempt, error)
             else:
+                self._pacer.answered()
                 self._failures_in_a_row = 0
                 return *reply, attempt, None
 
-    def _keep_pace(self, request: Request) -> None:
-        if not (self._seconds_per_request or self._seconds_per_token):
-            return
-        tokens = request.input_tokens() + request.max_tokens
-        with self._lock:
-            interval = max(self._seconds_per_request, tokens * self._seconds_per_token)
-            start = self._last_start = max(self._last_start + interval, time.monotonic())
-        time.sleep(max(start - time.monotonic(), 0))
-
     def _back_off(self, attempt: int, error: Exception) -> None:
         jittered = self._model.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1)
         if wait := max(jittered, getattr(error, "retry_after", 0)):

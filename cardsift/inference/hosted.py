@@ -16,6 +16,8 @@ SETTINGS_PREFIX = "spark.cardsift.model."
 
 # Request timeout and too many requests; all server errors are worth another try as well.
 _RETRYABLE_CLIENT_ERRORS = (408, 429)
+# Too many requests, and service unavailable.
+_THROTTLING = (429, 503)
 
 
 class HttpClient:
@@ -48,7 +50,8 @@ class HttpClient:
         except urllib.error.HTTPError as error:
             wait = error.headers.get("Retry-After", "")
             retryable = error.code >= 500 or error.code in _RETRYABLE_CLIENT_ERRORS
-            raise CallError(f"HTTP {error.code}", retryable, int(wait) if wait.isdigit() else 0) from error
+            seconds = int(wait) if wait.isdigit() else 0
+            raise CallError(f"HTTP {error.code}", retryable, seconds, error.code in _THROTTLING) from error
 
 
 def configured_model(spark: SparkSession) -> ModelService | None:

@@ -3,26 +3,48 @@
 import hashlib
 import logging
 import re
-from collections.abc import Iterator, Sequence
-from functools import partial
-from urllib.parse import unquote
+import threading
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cardsift.functions.hashing import row_hash
 from cardsift.functions.prompts import TEMPLATES
-from cardsift.inference.calls import infer
+from cardsift.inference.calls import REPLY_COLUMNS, infer
+from cardsift.inference.portions import OVERLAPPING_PORTIONS, portions_of, work_through
 from cardsift.inference.service import ModelService
-from cardsift.operators.rows import covering_ranges
-from cardsift.operators.skew import lookup
+from cardsift.operators.classification import guidance_columns
+from cardsift.operators.rows import covering_ranges, repeated
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
-# ``facts`` hashes the fields that the prompt shows, so a corrected transaction or a new profile is asked about anew.
+# ``facts`` hashes the fields of the request, so a corrected transaction or a new profile is asked about anew.
 REQUEST_KEY = ["transaction_id", "facts"]
 
+_MOST_COPIES = "coalesce(max(copies), 0) AS most_copies"
+
+
+class Replied(NamedTuple):
+    """What a run made of its rows. Using it reads stored files only, and neither the input nor the model.
+
+    Attributes:
+        requests: One row per request: its key, its version's ``guidance_columns``, the number of input rows that are
+            ``copies`` of it, and the ``REPLY_COLUMNS``.
+        failures: How many of them have an ``error`` and no answer.
+        most_copies: The greatest number of copies.
+    """
+
+    requests: DataFrame
+    failures: int
+    most_copies: int
+
+    def rows(self) -> DataFrame:
+        """Each request as often as the input held it."""
+        return repeated(self.requests, "copies", self.most_copies)
+
 
 class Replies:
     """One model's replies to one classifier version's prompt.
@@ -42,71 +64,80 @@ class Replies:
         digest = hashlib.sha256(repr(self.origin).encode()).hexdigest()[:12]
         self.folder = f"models/{re.sub('[^A-Za-z0-9]+', '-', model.name)}-{digest}"
         self.table = outputs.table(f"{self.folder}/{name}_{version}")
+        self._committing = threading.Lock()
 
-    def request(self, rows: DataFrame, source: DataFrame | None = None, keep: Sequence[str] = ()) -> None:
-        """Call the model once for each of the ``rows`` that has no answer yet, and store what comes back.
+    def answer(self, rows: DataFrame) -> Replied:
+        """Call the model once for each different row that has no answer yet, and store what comes back.
 
-        At most ``requests_per_commit`` calls are made between two commits, so a stop loses no more than that.
-        ``source`` may name a cheaper table that holds at least these rows. The columns to ``keep`` are stored too.
+        The rows' fields are read once: what a prediction needs travels through the call, and failures are counted while
+        the replies are written. At most ``requests_per_commit`` calls are uncommitted at any time, so a stop loses no
+        more than that.
         """
-        source = rows if source is None else source
-        pending = self._with_facts(rows.select("transaction_id", *self._template.fields, *keep).distinct())
-        if self.table.exists:
-            answered = self._answered().where(covering_ranges(source, "transaction_id"))
-            pending = pending.join(answered, REQUEST_KEY, "left_anti")
-        size = self._model.requests_per_commit
-        in_one_go = not self.table.exists and source.count() <= size
-        portions = [pending] if in_one_go else _portions(pending, size)
-        ask = partial(infer, prompt=self._template.prompt(), model=self._model, keep=["facts", *keep])
-        for portion in portions:
-            self.table.append(ask(portion), **self.origin)
-            self.table.merge_appends()
-        if not self.table.exists:
-            self.table.append(ask(pending).limit(0), **self.origin)
+        run = self.table.revision
+        fields = [*self._template.fields, *(["customer_id"] if self._template.needs_profile else [])]
+        counted = rows.groupBy("transaction_id", *fields).agg(F.expr("count(1) AS copies"))
+        requests = counted.withColumn("facts", row_hash(*fields))
+        if self.table.exists or rows.count() > self._model.requests_per_commit:
+            return self._answer_in_portions(requests, rows, run)
+        counters = self._ask(requests, self._model, run)
+        return Replied(self.table.read(), **counters)
+
+    def record_failures(self, replied: Replied) -> None:
+        """Store ``failed_requests_<version>``, and their number in ``calls_<version>.json``."""
+        table = self._outputs.table(f"failed_requests_{self.version}")
+        failed = replied.requests.where("error IS NOT NULL").select("transaction_id", "attempts", "error")
+        if replied.failures:
+            log.warning("%d requests of %s got no answer; a rerun sends only those", replied.failures, self.version)
+            table.replace(failed)
+        else:
+            table.adopt([], failed.schema)
+        self._outputs.report(f"calls_{self.version}", {**self.origin, "failed_requests": replied.failures})
 
     def final(self) -> DataFrame:
-        """One row per request: its answer, or else one of its failures, which has an ``error``."""
+        """One row per request of any run: its answer, or else one of its failures, which has an ``error``."""
         if self.table.revision == 1:
             return self.table.read()
-        failed = self.table.read().where("error IS NOT NULL").dropDuplicates(REQUEST_KEY)
-        return self._answered().unionByName(failed.join(self._answered(), REQUEST_KEY, "left_anti"))
-
-    def answer(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-        """``request`` the rows, and return them, repeats included, each with its ``final`` reply."""
-        self.request(rows, source)
-        return lookup(self._with_facts(rows), self.final(), REQUEST_KEY, "transaction_id")
-
-    def record_failures(self, replied: DataFrame) -> int:
-        """From the result of ``answer``, store ``failed_requests_<version>`` and report how many requests those are."""
-        failed = replied.where("error IS NOT NULL").select("transaction_id", "attempts", "error").distinct()
-        if self.table.read().where("error IS NOT NULL").isEmpty():
-            failed = failed.limit(0)
-        count = self._outputs.store(f"failed_requests_{self.version}", failed).count()
-        self._outputs.report(f"calls_{self.version}", {**self.origin, "failed_requests": count})
-        if count:
-            log.warning("%d requests of %s got no answer; run the job again to send only those", count, self.version)
-        return count
-
-    def _answered(self) -> DataFrame:
-        return self.table.read().where("error IS NULL")
-
-    def _with_facts(self, rows: DataFrame) -> DataFrame:
-        # A hash passes over nulls, so each field's being null is hashed as well.
-        fields = ", ".join(f"{name}, {name} IS NULL" for name in self._template.fields)
-        return rows.withColumn("facts", F.expr(f"xxhash64({fields})"))
-
-
-def _portions(pending: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The rows are queued in files of at most ``size``, and each portion reads as many whole files as it can hold."""
-    spark, queue = pending.sparkSession, fresh_folder(pending.sparkSession)
-    pending.write.option("maxRecordsPerFile", size).parquet(queue)
-    reader = spark.read.schema(pending.schema)
-    paths, held = [], 0
-    for path, count in sorted(reader.parquet(queue).groupBy("_metadata.file_path").count().collect()):
-        if held + count > size:
-            yield reader.parquet(*paths)
-            paths, held = [], 0
-        paths.append(unquote(path))
-        held += count
-    if paths:
-        yield reader.parquet(*paths)
+        answered, failed = self.table.read(F.isnull("error")), self.table.read(F.isnotnull("error"))
+        return answered.unionByName(failed.dropDuplicates(REQUEST_KEY).join(answered, REQUEST_KEY, "left_anti"))
+
+    def _answer_in_portions(self, requests: DataFrame, rows: DataFrame, run: int) -> Replied:
+        """One write parts the requests into those with a stored answer and a queue of small files for the others."""
+        spark, folder, counters = self._outputs.spark, fresh_folder(self._outputs.spark), Observation()
+        shares = self._model.shares(OVERLAPPING_PORTIONS, spark.sparkContext.defaultParallelism)
+        size = shares[0].requests_per_commit
+        if not self.table.exists:
+            self.table.adopt([], self._replies_to(requests, self._model, run).schema, **self.origin)
+        nearby = covering_ranges(rows, "transaction_id") if self.table.folders else F.lit(False)
+        stored = self.table.read(F.isnull("error") & nearby)
+        matched = requests.join(stored.select(*REQUEST_KEY, *REPLY_COLUMNS, "run"), REQUEST_KEY, "left")
+        observed = matched.observe(counters, F.expr("count_if(run IS NULL) AS pending"), F.expr(_MOST_COPIES))
+        parted = observed.selectExpr("*", "if(run IS NULL, 'pending', 'answered') AS state")
+        parted.write.option("maxRecordsPerFile", size).parquet(folder, partitionBy="state")
+
+        def ask(portion: DataFrame, share: ModelService) -> int:
+            return self._ask(portion, share, run)["failures"]
+
+        queue = spark.read.schema(parted.schema).parquet(folder)
+        pending, failures = queue.where("state = 'pending'").select(requests.columns), 0
+        if counters.get["pending"] > self._model.requests_per_commit:
+            failures = work_through(spark, portions_of(pending, size), shares, ask)
+        elif counters.get["pending"]:
+            failures = ask(pending, self._model)
+        fresh = self.table.read(F.col("run") == run)
+        reused = queue.where("state = 'answered'").withColumns(guidance_columns(self.version))
+        return Replied(fresh.union(reused.select(fresh.columns)), failures, counters.get["most_copies"])
+
+    def _ask(self, requests: DataFrame, model: ModelService, run: int) -> dict[str, int]:
+        """Make the calls and commit the replies. Returns their ``failures`` and ``most_copies``."""
+        replies, counters = self._replies_to(requests, model, run), Observation()
+        observed = replies.observe(counters, F.expr("count(error) AS failures"), F.expr(_MOST_COPIES))
+        folder = self.table.stage(observed)
+        with self._committing:
+            self.table.append_staged(folder, replies.schema, **self.origin)
+            self.table.merge_appends()
+        return counters.get
+
+    def _replies_to(self, requests: DataFrame, model: ModelService, run: int) -> DataFrame:
+        guidance = (column.alias(name) for name, column in guidance_columns(self.version).items())
+        replies = infer(requests, self._template.prompt(), model, keep=["facts", *guidance, "copies"])
+        return replies.withColumn("run", F.lit(run))

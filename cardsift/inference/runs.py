@@ -35,7 +35,7 @@ def stored_predictions(outputs: Outputs, profiled: DataFrame, version: str, mode
     replies, table = Replies(outputs, version, model), outputs.table(f"predictions_{version}")
     if table.notes.get("origin") != replies.origin or table.notes["failed_requests"]:
         replied = replies.answer(TEMPLATES[version].eligible(profiled))
-        failures = replies.record_failures(replied)
-        answered = replied.where("error IS NULL")
-        table.replace(as_predictions(answered, version), origin=replies.origin, failed_requests=failures)
+        replies.record_failures(replied)
+        answered = replied.requests.where("error IS NULL")
+        table.replace(as_predictions(answered, version), origin=replies.origin, failed_requests=replied.failures)
     return table

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 # A label needs no variety and only a few tokens.
@@ -37,12 +37,16 @@ Client = Callable[[Request], dict | str]
 
 
 class CallError(Exception):
-    """A failed call that says whether, and after how many seconds, to try again. Any other exception is retried."""
+    """A failed call that says whether, and after how many seconds, to try again. Any other exception is retried.
 
-    def __init__(self, message: str, retryable: bool = True, retry_after: float = 0.0):
+    ``throttled`` says that it was refused for coming too fast, which slows down all calls of the task.
+    """
+
+    def __init__(self, message: str, retryable: bool = True, retry_after: float = 0.0, throttled: bool = False):
         super().__init__(message)
         self.retryable = retryable
         self.retry_after = retry_after
+        self.throttled = throttled
 
 
 def read_reply(reply: dict | str) -> tuple[str, int, int, int]:
@@ -78,7 +82,7 @@ class ModelService:
     """
 
     connect: Callable[[], Client]
-    name: str = "model"
+    name: str
     temperature: float = TEMPERATURE
     max_tokens: int = MAX_OUTPUT_TOKENS
     max_attempts: int = 3
@@ -91,6 +95,8 @@ class ModelService:
     requests_per_commit: int = 50_000
 
     def __post_init__(self) -> None:
+        if not (self.name or "").strip():
+            raise ValueError("A model needs a name, so that it never gets the stored replies of another")
         limits = ("max_attempts", "max_concurrent_calls", "calls_per_task", "requests_per_minute", "tokens_per_minute")
         for name in (*limits, "requests_per_commit"):
             if getattr(self, name) is not None and getattr(self, name) <= 0:
@@ -100,3 +106,29 @@ class ModelService:
     def is_limited(self) -> bool:
         """Whether there is a limit that concurrent jobs would have to share."""
         return bool(self.max_concurrent_calls or self.requests_per_minute or self.tokens_per_minute)
+
+    @property
+    def threads(self) -> int:
+        """The calls that one task keeps in flight."""
+        return min(self.calls_per_task, self.max_concurrent_calls or self.calls_per_task)
+
+    def tasks(self, cores: int) -> int:
+        """How many tasks may call at once."""
+        return min(cores, self.max_concurrent_calls // self.threads) if self.max_concurrent_calls else cores
+
+    def shares(self, most: int, cores: int) -> list["ModelService"]:
+        """The model for each of at ``most`` that many concurrent jobs, which together keep to its limits."""
+        tasks = self.tasks(cores)
+        count = min(most, tasks, self.requests_per_commit)
+        share = replace(self, requests_per_commit=self.requests_per_commit // count)
+        if not self.is_limited:
+            return [share] * count
+        return [
+            replace(
+                share,
+                max_concurrent_calls=own * self.threads,
+                requests_per_minute=self.requests_per_minute and self.requests_per_minute * own / tasks,
+                tokens_per_minute=self.tokens_per_minute and self.tokens_per_minute * own / tasks,
+            )
+            for own in ((tasks + number) // count for number in range(count))
+        ]

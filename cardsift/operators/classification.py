@@ -1,16 +1,16 @@
 """Prompts, replies and predictions of the three versions. The model, not the score, decides the label."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import replies
 from cardsift.functions.prompts import TEMPLATES
 from cardsift.inference.service import MAX_OUTPUT_TOKENS, TEMPERATURE
 from cardsift.operators.rows import latest
-from cardsift.operators.scoring import with_behavioral_score, with_risk_score
 from cardsift.sources.schemas import PREDICTION_FILES
 
 TOKEN_COLUMNS = tuple(replies.TOKEN_PATHS)
+SCORE_COLUMNS = {"v2": "risk_score", "v3": "behavioral_score"}
 
 
 def read_replies(calls: DataFrame) -> DataFrame:
@@ -37,12 +37,18 @@ def read_replies(calls: DataFrame) -> DataFrame:
     return parsed.withColumns(fields | tokens).withColumns(derived).drop("enclosed", "reply")
 
 
+def guidance_columns(version: str) -> dict[str, Column]:
+    """What a version's predictions hold besides the reply: the score and reasons in its prompt, and whose profile."""
+    template = TEMPLATES[version]
+    columns = {"customer_id": F.col("customer_id")} if template.needs_profile else {}
+    if template.rules:
+        columns |= {SCORE_COLUMNS[version]: template.rules.score(), "risk_factors": template.rules.reasons()}
+    return columns
+
+
 def as_predictions(replied: DataFrame, version: str) -> DataFrame:
-    """Rows that carry their replies, in the layout of the version's prediction files."""
-    if version == "v1":
-        described = replied.withColumn("context_usage_pct", replies.context_usage_pct("total_tokens"))
-    else:
-        described = {"v2": with_risk_score, "v3": with_behavioral_score}[version](replied)
+    """Rows with their replies and ``guidance_columns``, in the layout of the version's prediction files."""
+    described = replied.withColumn("context_usage_pct", replies.context_usage_pct("total_tokens"))
     return described.select(*PREDICTION_FILES[version])
 
 

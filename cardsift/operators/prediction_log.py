@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import EPOCH
 from cardsift.functions.prompts import TEMPLATES
-from cardsift.operators.classification import TOKEN_COLUMNS
+from cardsift.operators.classification import SCORE_COLUMNS, TOKEN_COLUMNS
 
 # Further columns of a stored log. They say which model was shown what, and are null in rows from elsewhere.
 PROVENANCE = {"model": "string", "prompt_version": "string", "facts": "bigint"}
@@ -23,8 +23,8 @@ def log_entries(answered: DataFrame, version: str, model_name: str) -> DataFrame
         "transaction_id",
         F.lit(version).alias("model_version"),
         "classification",
-        (template.rules.score() if template.rules else F.lit(None).cast("int")).alias("score"),
-        (template.rules.reasons() if template.rules else F.lit(None).cast("string")).alias("risk_factors"),
+        F.expr(SCORE_COLUMNS.get(version, "int(NULL)")).alias("score"),
+        F.expr("risk_factors" if template.rules else "string(NULL)").alias("risk_factors"),
         *TOKEN_COLUMNS,
         F.lit(model_name).alias("model"),
         F.lit(template.version).alias("prompt_version"),

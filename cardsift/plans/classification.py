@@ -11,7 +11,7 @@ result but is never stored as a prediction: ``failed_requests_<version>`` lists
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.prompts import TEMPLATES
@@ -22,7 +22,7 @@ from cardsift.inference.runs import for_each_version
 from cardsift.inference.service import ModelService
 from cardsift.operators import classification
 from cardsift.operators.classification import TOKEN_COLUMNS
-from cardsift.operators.profiles import attach_profiles, distinct_with_profiles
+from cardsift.operators.profiles import MissingProfileError, attach_profiles, distinct_with_profiles
 from cardsift.operators.usage import token_budget
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
@@ -33,10 +33,6 @@ from cardsift.sources.scratch import materialized
 log = logging.getLogger(__name__)
 
 
-class MissingProfileError(LookupError):
-    """A transaction's customer has no profile, and the job was told not to go on without one."""
-
-
 def classify_model_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ModelService = stand_ins.BY_TIER
 ) -> DataFrame:
@@ -67,21 +63,24 @@ def classify_with_profiles(
 ) -> DataFrame:
     """Version 3: have the model label every transaction row with its customer's profile, score and reasons in view.
 
-    The predictions replace the CSV table ``predictions_v3``. Rows without a profile go to ``without_profile``; with
-    ``strict`` they fail the job before any call is made.
+    The predictions replace the CSV table ``predictions_v3``. The profiles are joined once, and that one write parts the
+    rows into ``with_profile`` and ``without_profile`` and counts them for ``profile_counts.json``. With ``strict``, a
+    row without a profile fails the job before any call is made.
     """
     outputs = Outputs(spark, output_dir)
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
-    profiled = attach_profiles(transactions, profiles)
-    unknown = profiled.where("NOT has_profile").select(transactions.columns)
-    if strict and (example := unknown.first()):
-        raise MissingProfileError(f"The customer of transaction {example.transaction_id} has no profile")
-    predictions, _ = run_together(
-        spark,
-        lambda: _classify(outputs, "v3", model, profiled.where("has_profile"), transactions),
-        lambda: outputs.table("without_profile").replace(unknown),
+    counters = Observation()
+    profiled = attach_profiles(transactions, profiles, "keep").observe(
+        counters,
+        F.expr("count_if(has_profile) AS with_profile"),
+        F.expr("count_if(NOT has_profile) AS without_profile"),
     )
-    return predictions
+    shares = {"with_profile": profiled.columns, "without_profile": transactions.columns}
+    outputs.store_split("profiled", profiled, F.expr("if(has_profile, 'with_profile', 'without_profile')"), shares)
+    outputs.report("profile_counts", counters.get)
+    if strict and (missing := counters.get["without_profile"]):
+        raise MissingProfileError(f"{missing} transactions have no profile; see {outputs.path('without_profile')}")
+    return _classify(outputs, "v3", model, outputs.table("with_profile").read())
 
 
 def resume_classification(
@@ -97,9 +96,10 @@ def resume_classification(
     matched = materialized(once.join(classification.usable_replies(calls, "v2"), "transaction_id", "left"))
 
     replies = Replies(Outputs(spark, output_dir), "v2", model)
-    new = replies.answer(matched.where("call_id IS NULL").drop("classification"))
+    new = replies.answer(matched.where("call_id IS NULL"))
     replies.record_failures(new)
-    together = matched.where("call_id IS NOT NULL").union(new.select(matched.columns))
+    logged = matched.where("call_id IS NOT NULL").select("transaction_id", "classification", "call_id")
+    together = logged.union(new.requests.selectExpr("transaction_id", "classification", "NULL"))
     return together.selectExpr("transaction_id", "classification", "call_id IS NOT NULL AS reused", "call_id")
 
 
@@ -111,11 +111,10 @@ def infer_with_retries(
     The ``model`` sets the number of tries and of concurrent calls. Requests that failed for good are stored in
     ``failed_requests_v1``; running the job again sends only those.
     """
-    transactions = read_input(spark, data_dir, "card_transactions").select(*TRANSACTION_RECORD)
     replies = Replies(Outputs(spark, output_dir), "v1", model)
-    replied = replies.answer(transactions.distinct(), transactions)
+    replied = replies.answer(read_input(spark, data_dir, "card_transactions"))
     replies.record_failures(replied)
-    return replied.selectExpr(
+    return replied.requests.selectExpr(
         "transaction_id",
         "classification",
         "attempts",
@@ -143,11 +142,10 @@ def classify_with_hosted_model(
         replies = Replies(outputs, version, service)
         replied = replies.answer(TEMPLATES[version].eligible(profiled))
         replies.record_failures(replied)
-        return replied.withColumns({"model_version": F.lit(version), "model": F.lit(service.name)})
+        origin = F.lit(version).alias("model_version"), F.lit(service.name).alias("model")
+        return replied.requests.select("transaction_id", *origin, "classification", *TOKEN_COLUMNS, "attempts", "error")
 
-    return reduce(DataFrame.unionByName, for_each_version(spark, hosted, classify).values()).select(
-        "transaction_id", "model_version", "model", "classification", *TOKEN_COLUMNS, "attempts", "error"
-    )
+    return reduce(DataFrame.unionByName, for_each_version(spark, hosted, classify).values())
 
 
 def render_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -171,20 +169,13 @@ def forecast_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_budget(distinct_with_profiles(*read_inputs(spark, data_dir, "card_transactions", "customer_profiles")))
 
 
-def _classify(
-    outputs: Outputs, version: str, model: ModelService, rows: DataFrame, source: DataFrame | None = None
-) -> DataFrame:
+def _classify(outputs: Outputs, version: str, model: ModelService, rows: DataFrame) -> DataFrame:
     replies = Replies(outputs, version, model)
-    replied = replies.answer(rows, source)
-    answered, failed = (
-        classification.as_predictions(replied.where(f"error IS {which}"), version) for which in ("NULL", "NOT NULL")
-    )
-    stored, failures = run_together(
-        outputs.spark,
-        partial(outputs.store, f"predictions_{version}", answered, "csv"),
-        partial(replies.record_failures, replied),
-    )
-    return stored.union(failed) if failures else stored
+    replied = replies.answer(rows)
+    answered = classification.as_predictions(replied.rows().where("error IS NULL"), version)
+    outputs.table(f"predictions_{version}", "csv").replace(answered)
+    replies.record_failures(replied)
+    return classification.as_predictions(replied.rows(), version)
 
 
 def _distinct_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

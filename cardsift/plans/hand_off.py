@@ -15,8 +15,9 @@ from cardsift.operators.classification import TOKEN_COLUMNS
 from cardsift.operators.evaluation import with_truth
 from cardsift.operators.profiles import distinct_with_profiles
 from cardsift.operators.rows import small_table
-from cardsift.sources.inputs import INPUTS_FROM, find_input, read_csv, read_input, read_inputs
+from cardsift.sources.inputs import INPUTS_FROM, find_input, read_input, read_inputs
 from cardsift.sources.outputs import Outputs
+from cardsift.sources.readers import read_csv
 from cardsift.sources.schemas import INPUTS, PREDICTION_FILES, TRUTH_FILE, ddl
 from cardsift.sources.scratch import materialized
 
@@ -42,7 +43,7 @@ def record_classification_run(
         replies = Replies(outputs, version, service)
         replied = replies.answer(TEMPLATES[version].eligible(profiled))
         replies.record_failures(replied)
-        return prediction_log.log_entries(replied.where("error IS NULL"), version, service.name)
+        return prediction_log.log_entries(replied.requests.where("error IS NULL"), version, service.name)
 
     entries = reduce(DataFrame.unionByName, for_each_version(spark, model, classify).values())
     log = outputs.table("recorded_predictions")

@@ -66,7 +66,7 @@ def test_failed_calls_stay_out_of_the_log_and_another_model_is_another_run(spark
     folder = write_tables(tmp_path, card_transactions=[payment(1), payment(2)], ground_truth=truth)
 
     def record(client=None):
-        model = client and log.watch(ModelService(lambda: client))
+        model = client and log.watch(ModelService(lambda: client, "made-up"))
         latest = record_classification_run(spark, folder, outputs.folder, model=model).where("model_version = 'v1'")
         return rows_of(latest.select("transaction_id", "classification", "fresh", "runs", "outcome"))
 

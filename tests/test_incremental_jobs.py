@@ -90,7 +90,7 @@ def test_a_restarted_experiment_pays_only_for_the_unfinished_version(spark, awkw
     def answer_any_version(request):
         return by_score(request) if "Reasons:" in request.prompt else by_tier(request)
 
-    model = log.watch(ModelService(lambda: answer_any_version))
+    model = log.watch(ModelService(lambda: answer_any_version, "made-up"))
     with stop_before_commit("replies_v3", 1):
         run_experiment(spark, awkward_dir, outputs.folder, model=model)
     calls_before = len(log.calls())
@@ -115,14 +115,15 @@ def test_failed_calls_have_no_outcome_until_a_rerun_has_them_answered(spark, tmp
         return legit
 
     assert rows_of(run_experiment(spark, folder, outputs.folder))[1] == ("v2", 5, 15, 0, 0, 0)
-    failing = run_experiment(spark, folder, outputs.folder, model=ModelService(lambda: fail_every_tenth))
+    failing = run_experiment(spark, folder, outputs.folder, model=ModelService(lambda: fail_every_tenth, "made-up"))
     assert rows_of(failing) == [("v1", 0, 14, 0, 4, 2), ("v2", 0, 14, 0, 4, 2), ("v3", 0, 0, 0, 0, 20)]
     cells = outputs.table("confusion_matrices").read().where("model_version = 'v1'").select("cell", "n")
     assert dict(cells.collect()) == {"TP": 0, "TN": 14, "FP": 0, "FN": 4}
     assert outputs.table("outcomes_v1").read().count() == 18 and outputs.load("calls_v1")["failed_requests"] == 2
     assert outputs.table("comparison").read().where("v1_outcome IS NULL").count() == 2
 
-    healed = run_experiment(spark, folder, outputs.folder, model=log.watch(ModelService(lambda: lambda request: legit)))
+    healthy = log.watch(ModelService(lambda: lambda request: legit, "made-up"))
+    healed = run_experiment(spark, folder, outputs.folder, model=healthy)
     assert rows_of(healed)[:2] == [("v1", 0, 15, 0, 5, 0), ("v2", 0, 15, 0, 5, 0)]
     assert log.times_sent() == {0: 2, 10: 2} and outputs.table("outcomes_v1").read().count() == 20
 

@@ -20,12 +20,22 @@ from cardsift.inference.hosted import HttpClient, configured_model
 from cardsift.inference.replies import Replies
 from cardsift.inference.service import CallError, ModelService, Request, read_reply
 from cardsift.operators.classification import read_replies
+from cardsift.operators.rows import repeated
 from cardsift.plans import classification
 from cardsift.sources.outputs import Outputs
 from cardsift.streaming.transactions import stream_classify_transactions
 from tests.awkward import RESPONSES, reply
 from tests.expected import SQL_OF_JOB
-from tests.support import CallLog, assert_matches_sql, payment, rows_of, settings, stop_before_commit, write_tables
+from tests.support import (
+    CallLog,
+    actions,
+    assert_matches_sql,
+    payment,
+    rows_of,
+    settings,
+    stop_before_commit,
+    write_tables,
+)
 
 GATEWAY = "https://gateway.invalid/label"
 LEGIT = reply("LEGIT")
@@ -85,7 +95,7 @@ def test_live_and_exported_requests_are_the_same_and_hold_no_ids(spark, tmp_path
 def test_the_label_comes_from_the_reply_and_reading_it_again_costs_nothing(spark, tmp_path):
     log, overruling = CallLog(tmp_path), json.loads(reply("fraud"))
     folder = write_tables(tmp_path, card_transactions=[payment(1), payment(1)])
-    model = log.watch(ModelService(lambda: lambda request: overruling))
+    model = log.watch(ModelService(lambda: lambda request: overruling, "made-up"))
     result = classification.classify_with_rules(spark, folder, model=model)
     assert rows_of(result) == rows_of(result) == [(1, 0, "FRAUD", "", 130, 5, 137)] * 2
     assert log.times_sent() == {1: 1}
@@ -138,7 +148,7 @@ def test_a_rerun_sends_only_the_requests_that_failed(spark, tmp_path):
 @pytest.mark.parametrize(("limit", "per_task"), [(2, 1), (5, 2), (3, 8)])
 def test_concurrent_calls_stay_within_the_limit(spark, tmp_path, limit, per_task):
     log = CallLog(tmp_path)
-    silent = ModelService(lambda: lambda request: LEGIT)
+    silent = ModelService(lambda: lambda request: LEGIT, "made-up")
     model = log.watch(silent, seconds_per_call=0.04, max_concurrent_calls=limit, calls_per_task=per_task)
     assert len(infer(numbered(spark, 60), F.lit("?"), model).collect()) == 60
     calls = log.calls()
@@ -149,7 +159,8 @@ def test_concurrent_calls_stay_within_the_limit(spark, tmp_path, limit, per_task
 @pytest.mark.parametrize("quota", [{"requests_per_minute": 1_200}, {"tokens_per_minute": 1_200 * 15}])
 def test_quotas_hold_across_all_tasks(spark, tmp_path, quota):
     log = CallLog(tmp_path)
-    model = log.watch(ModelService(lambda: lambda request: LEGIT), max_concurrent_calls=4, calls_per_task=2, **quota)
+    silent = ModelService(lambda: lambda request: LEGIT, "made-up")
+    model = log.watch(silent, max_concurrent_calls=4, calls_per_task=2, **quota)
     infer(numbered(spark, 40), F.lit("x" * 40), model).collect()
     starts = [call["start"] for call in log.calls()]
     assert max(starts) - min(starts) >= (40 - 2) / 20 - 0.1
@@ -159,7 +170,7 @@ def test_a_refused_request_is_not_tried_again_and_an_outage_fails_the_job(spark)
     def refuse(request):
         raise CallError("malformed", retryable=False)
 
-    model = ModelService(lambda: refuse, max_concurrent_calls=1, max_failures_in_a_row=5)
+    model = ModelService(lambda: refuse, "made-up", max_concurrent_calls=1, max_failures_in_a_row=5)
     (refused,) = infer(numbered(spark, 1), F.lit("?"), model).collect()
     assert (refused.classification, refused.attempts, refused.error) == (None, 1, "CallError: malformed")
     with pytest.raises(Exception, match="failed 5 requests in a row"):
@@ -213,12 +224,12 @@ def test_failed_calls_are_reported_and_never_stored_as_predictions(spark, tmp_pa
             raise CallError("refused", retryable=False)
         return LEGIT
 
-    failing = ModelService(lambda: fail_every_tenth)
+    failing = ModelService(lambda: fail_every_tenth, "made-up")
     first = classification.classify_model_only(spark, folder, outputs.folder, model=failing)
     assert Counter(row.classification for row in first.collect()) == {"LEGIT": 28, None: 4}
     assert outputs.table("predictions_v1").read().count() == 28 and outputs.load("calls_v1")["failed_requests"] == 3
 
-    healthy = log.watch(ModelService(lambda: lambda request: LEGIT))
+    healthy = log.watch(ModelService(lambda: lambda request: LEGIT, "made-up"))
     second = classification.classify_model_only(spark, folder, outputs.folder, model=healthy)
     assert [row.classification for row in second.collect()] == ["LEGIT"] * 32
     assert log.times_sent() == {0: 1, 10: 1, 20: 1} and outputs.table("failed_requests_v1").read().isEmpty()
@@ -231,7 +242,7 @@ def test_a_rehearsal_never_answers_for_a_real_model(spark, tmp_path, job):
     folder = write_tables(tmp_path, card_transactions=[payment(11), payment(12)])
     assert [row.classification for row in job(spark, folder, folder).collect()] == ["LEGIT"] * 2
     fraud = reply("FRAUD")
-    real = job(spark, folder, folder, model=ModelService(lambda: lambda request: fraud))
+    real = job(spark, folder, folder, model=ModelService(lambda: lambda request: fraud, "made-up"))
     assert [row.classification for row in real.collect()] == ["FRAUD"] * 2
 
 
@@ -271,3 +282,49 @@ def test_a_hosted_run_waits_when_throttled_keeps_its_quota_and_pays_once(spark,
     times, prompts = zip(*map(json.loads, posts.read_text().splitlines()), strict=True)
     assert len(prompts) == 13 and prompts[0] == prompts[1] and times[1] - times[0] >= 1
     assert all(later - earlier >= 0.2 for earlier, later in zip(times, times[3:]))
+
+
+def test_a_model_needs_a_name_and_never_gets_the_replies_of_another(spark, tmp_path):
+    with pytest.raises(TypeError, match="name"):
+        ModelService(stand_ins.TierClient)
+    with pytest.raises(ValueError, match="needs a name"):
+        ModelService(stand_ins.TierClient, " ")
+    folder = write_tables(tmp_path, card_transactions=[payment(1)])
+    for name, label in {"vendor/a": "LEGIT", "vendor-a": "FRAUD"}.items():
+        model = ModelService(lambda answer=reply(label): lambda request: answer, name)
+        assert classification.classify_model_only(spark, folder, folder, model=model).first().classification == label
+
+
+@pytest.mark.parametrize("job", [classification.classify_model_only, classification.classify_with_rules])
+def test_a_first_run_reads_the_features_once_joins_nothing_and_counts_failures_in_passing(spark, sample_dir, job):
+    with actions(spark) as plans:
+        job(spark, sample_dir)
+    size, calls, predictions = plans
+    assert "ReadSchema: struct<>" in size and "CollectMetrics" in calls and "card_transactions" not in predictions
+    assert "Join" not in calls + predictions
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_profiles_are_aggregated_and_joined_once_for_all_results(spark, sample_dir, tmp_path, threshold):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), actions(spark) as plans:
+        predictions = len(classification.classify_with_profiles(spark, sample_dir, str(tmp_path)).collect())
+    (joining,) = (plan for plan in plans if "customer_profiles" in plan or "Join" in plan)
+    assert joining.count("customer_profiles.parquet") == joining.count("functions=[partial_max") == 1
+    outputs = Outputs(spark, str(tmp_path))
+    counted = {"with_profile": predictions, "without_profile": outputs.table("without_profile").read().count()}
+    assert outputs.load("profile_counts") == counted
+
+
+def test_a_rerun_gives_a_stored_answer_to_as_many_copies_as_there_now_are(spark, tmp_path):
+    log = CallLog(tmp_path)
+    for copies in (3, 2):
+        folder = write_tables(tmp_path / str(copies), card_transactions=[payment(1), payment(copies)] * copies)
+        result = classification.classify_with_rules(spark, folder, str(tmp_path), model=log.watch(stand_ins.BY_SCORE))
+        assert Counter(row.transaction_id for row in result.collect()) == {1: copies, copies: copies}
+    assert log.times_sent() == {1: 1, 2: 1, 3: 1}
+
+
+def test_very_many_copies_are_made_by_several_tasks(spark):
+    rows = repeated(spark.sql("VALUES (1, 1L), (2, 400001L), (3, 100000L) AS t(id, copies)"), "copies", 400_001)
+    made = rows.withColumn("task", F.spark_partition_id()).groupBy("id").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert rows_of(made) == [(1, 1, False), (2, 400_001, True), (3, 100_000, False)]
