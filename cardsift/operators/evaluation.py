@@ -1,16 +1,19 @@
 """Setting predictions beside the truth."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import OUTCOMES, POLICIES, is_positive, label_of, outcome, outcome_counts, severity
+from cardsift.functions.literals import sql_text
 from cardsift.operators.merges import review_changes, unreviewed
-from cardsift.operators.rows import latest
+from cardsift.operators.rows import collect_summary, latest
 from cardsift.operators.skew import expand, lookup
 
 VERSIONS = ("v1", "v2", "v3")
+# What ``outcome_rows`` needs of a prediction.
+EVALUATED = ["model_version", "transaction_id", "classification", "score"]
 
 
 def verdicts(truth: DataFrame) -> DataFrame:
@@ -56,10 +59,9 @@ def with_truth(predictions: DataFrame, truth: DataFrame, may_have_hot_ids: bool
     return paired.withColumn("outcome", F.when(F.col("has_truth"), outcome("true_label", "classification")))
 
 
-def outcome_rows(truth: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The recorded predictions that have a row of truth, with ``truth``, ``prediction`` and ``outcome``."""
-    judged = with_truth(predictions, truth).where("has_truth")
-    return judged.selectExpr(
+def outcome_rows(judged: DataFrame) -> DataFrame:
+    """Those rows from ``with_truth`` that have a truth, with ``truth``, ``prediction`` and ``outcome``."""
+    return judged.where("has_truth").selectExpr(
         "model_version", "transaction_id", "true_label AS truth", "classification AS prediction", "score", "outcome"
     )
 
@@ -70,6 +72,31 @@ def outcome_totals(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("model_version").agg(*counts)
 
 
+def observe_totals(outcomes: DataFrame, expected: Sequence[str] = VERSIONS) -> tuple[DataFrame, Callable[[], list]]:
+    """The same rows, and a function that gives their ``outcome_totals`` as dicts once an action has used them.
+
+    The ``expected`` versions are counted as the rows pass. Only if there are others do those take a pass of their own.
+    """
+    seen, is_other = Observation(), ~F.col("model_version").isin(*expected)
+    counts = ", ".join(f"count_if(model_version = {{0}} AND outcome = '{name.upper()}') AS {name}" for name in OUTCOMES)
+    totals = f"if(any(model_version = {{0}}), struct({{0}} AS model_version, {counts}), NULL)"
+    metrics = [F.expr(totals.format(sql_text(version))) for version in expected]
+
+    def found() -> list[dict]:
+        rows = [row for row in seen.get["expected"] if row]
+        if seen.get["others"]:
+            rows += collect_summary(outcome_totals(outcomes.where(is_other)), "versions")
+        return [row.asDict() for row in sorted(rows)]
+
+    return outcomes.observe(seen, F.array(metrics).alias("expected"), F.count_if(is_other).alias("others")), found
+
+
+def observe_summary(rows: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and a function that gives their number and the column names once an action has used them."""
+    seen = Observation()
+    return rows.observe(seen, F.expr("count(1) AS rows")), lambda: seen.get | {"columns": rows.columns}
+
+
 def count_outcomes(truth: DataFrame, predictions: DataFrame, policies: Sequence[str] = tuple(POLICIES)) -> DataFrame:
     """``tp``, ``tn``, ``fp`` and ``fn`` per ``model_version`` and ``policy``; zeros for a version without any truth."""
     actual = [is_positive("true_label", policy).alias(f"actual_{policy}") for policy in policies]

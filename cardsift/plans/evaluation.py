@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import evaluation
-from cardsift.operators.rows import collect_summary
 from cardsift.sources.exports import publish, read_published
 from cardsift.sources.inputs import read_inputs
 from cardsift.sources.outputs import Outputs
@@ -12,19 +11,17 @@ from cardsift.sources.outputs import Outputs
 def evaluate_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tag every prediction that has a true label as TP, TN, FP or FN; FRAUD and SUSPICIOUS are positive.
 
-    The rows replace the CSV table ``outcomes``, which has a folder per version; the totals go to
-    ``outcome_totals.json``.
+    The rows replace the CSV table ``outcomes``, which has a folder per version; the totals are counted while they
+    are written, and go to ``outcome_totals.json``.
     """
     outputs = Outputs(spark, output_dir)
     truth, predictions = _truth_and_predictions(spark, data_dir)
     table = outputs.table("outcomes", "csv", partition_by=["model_version"])
-    table.replace(evaluation.outcome_rows(truth, predictions))
+    judged, totals = evaluation.observe_totals(evaluation.with_truth(predictions.select(evaluation.EVALUATED), truth))
+    table.replace(evaluation.outcome_rows(judged))
+    outputs.report("outcome_totals", totals())
     # Spark files an empty partition value as null.
-    stored = table.read().fillna({"model_version": ""})
-    every_version = stored.unionByName(predictions.select("model_version"), allowMissingColumns=True)
-    totals = collect_summary(evaluation.outcome_totals(every_version), "versions")
-    outputs.report("outcome_totals", [row.asDict() for row in sorted(totals)])
-    return stored
+    return table.read().fillna({"model_version": ""})
 
 
 def compare_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,9 +31,10 @@ def compare_versions(spark: SparkSession, data_dir: str, output_dir: str | None
     ``comparison_summary.json`` gives their number and the column names.
     """
     outputs = Outputs(spark, output_dir)
-    comparison = outputs.store("comparison", _comparison(spark, data_dir), "csv")
-    outputs.report("comparison_summary", {"rows": comparison.count(), "columns": comparison.columns})
-    return comparison
+    comparison, summary = evaluation.observe_summary(_comparison(spark, data_dir))
+    stored = outputs.store("comparison", comparison, "csv")
+    outputs.report("comparison_summary", summary())
+    return stored
 
 
 def publish_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

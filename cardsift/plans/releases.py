@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.labels import POLICIES, outcome_counts
 from cardsift.operators import evaluation, merges
 from cardsift.operators.rows import with_placeholders
 from cardsift.session import run_together
@@ -45,12 +46,15 @@ def republish_results(spark: SparkSession, data_dir: str, output_dir: str | None
 def release(truth: DataFrame, predictions: DataFrame, destination: str) -> DataFrame:
     """Publish the ``RELEASED_TABLES``, and return each ``record`` that their manifests then lead to, as text fields."""
     spark = truth.sparkSession
-    outcomes = evaluation.outcome_rows(truth, predictions)
+    judged = materialized(evaluation.with_truth(predictions.select(*evaluation.EVALUATED), truth))
+    outcomes = evaluation.outcome_rows(judged)
+    actual, predicted = (POLICIES["not_legit"].format(label=label) for label in ("true_label", "classification"))
+    counts = judged.groupBy("model_version").agg(*outcome_counts(actual, predicted, weight="int(has_truth)"))
     tables = {
         "truth": truth.select("transaction_id", "true_label"),
         **{f"outcomes_{version}": outcomes.where(F.col("model_version") == version) for version in evaluation.VERSIONS},
         "comparison": evaluation.side_by_side(truth, evaluation.split_versions(predictions)),
-        "confusion": evaluation.confusion_cells(truth, predictions),
+        "confusion": evaluation.cells_of(counts),
     }
 
     def published(name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.operators.evaluation import outcome_totals
 from cardsift.operators.rows import covering_ranges
 from cardsift.plans import evaluation, features, ingestion, labels, scoring
 from cardsift.plans.classification import classify_with_rules
@@ -19,9 +20,9 @@ from cardsift.sources.inputs import read_input
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import SchemaError
 from cardsift.sources.scratch import materialized, shared_folder
-from cardsift.sources.tables import BUCKETS_SETTING, KeyedTable, Table, open_table
+from cardsift.sources.tables import KeyedTable, Table, open_table
 from tests.awkward import HEADER, MOMENTS
-from tests.support import payment, rows_of, settings, stop_before_commit, write_tables
+from tests.support import actions, payment, rows_of, settings, stop_before_commit, write_tables
 
 TRICKY_TEXTS = [None, "", " ", " a ", "a,b", '"', 'say "hi"', "\\", '\\"', "a\nb", "a\r\nb", "#", "é😀", "null"]
 
@@ -82,20 +83,29 @@ def test_many_appends_are_merged_without_rewriting_earlier_merges(spark, tmp_pat
     assert (len(table.folders), table.notes["batch"], len(set(first_folders))) == (3, 6, 2)
 
 
-def test_a_batch_of_one_customer_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 2)
-    table = KeyedTable(spark, str(tmp_path), ["customer_id"], bucket_by="customer_id")
-    with settings(spark, {BUCKETS_SETTING: "8"}):
-        table.upsert(spark.range(200).selectExpr("id AS customer_id", "0 AS visits"))
-    first_folders = set(table.folders)
+def test_a_batch_of_few_customers_reads_few_pages_and_rewrites_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["customer_id"], sort_by="customer_id")
+    table.upsert(spark.range(100_000, numPartitions=1).selectExpr("id * 7919 % 100000 AS customer_id", "0 AS visits"))
+    batch, (first_folder,) = spark.sql("SELECT explode(array(7L, 50000L, 99999L)) AS customer_id"), table.folders
+    nearby = table.read(covering_ranges(batch, "customer_id"))
+    assert len(nearby.collect()) == 3
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4_000
+
     for visits in (1, 2, 3):
-        batch = spark.sql(f"SELECT 7L AS customer_id, {visits} AS visits")
-        table.upsert(batch)
+        table.upsert(batch.withColumn("visits", F.lit(visits)))
+    assert table.folders[0] == first_folder
+    assert dict(table.read(covering_ranges(batch, "customer_id")).collect()) == {7: 3, 50_000: 3, 99_999: 3}
+    assert rows_of(open_table(spark, str(tmp_path)).read().groupBy("visits").count()) == [(0, 99_997), (3, 3)]
+
 
-    assert len(first_folders) == 8 and len(first_folders & set(table.folders)) == 7
-    assert len({Path(file).parent.name for file in table.read(near=batch).inputFiles()}) == 1
-    assert dict(table.read(near=batch).collect())[7] == 3
-    assert rows_of(open_table(spark, str(tmp_path)).read().groupBy("visits").count()) == [(0, 199), (3, 1)]
+def test_expiring_drops_whole_folders_and_rewrites_none(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for start in (0, 10):
+        table.append(spark.range(start, start + 10))
+    expired, straddling = table.folders
+    table.append_and_expire(spark.range(20, 21), F.col("id") >= 15)
+    assert (table.folders[0], table.unused_folders(), table.read().count()) == (straddling, [expired], 11)
 
 
 def test_one_old_id_does_not_widen_the_ranges_that_are_read(spark):
@@ -152,6 +162,18 @@ def test_evaluation_stores_a_table_per_version_and_reports_zeros(spark, awkward_
     assert summary == {"rows": len(comparison.collect()), "columns": comparison.columns}
 
 
+@pytest.mark.parametrize("job", [evaluation.evaluate_predictions, evaluation.compare_versions])
+def test_totals_are_taken_during_the_only_write(spark, sample_dir, tmp_path, job):
+    with actions(spark) as plans:
+        result = job(spark, sample_dir, str(tmp_path))
+    assert len(plans) == 1 and "CollectMetrics" in plans[0]
+    (report,) = (json.loads(path.read_text()) for path in tmp_path.glob("*.json"))
+    if job is evaluation.evaluate_predictions:
+        assert report == [row.asDict() for row in sorted(outcome_totals(result).collect())]
+    else:
+        assert report["rows"] == result.count()
+
+
 def test_plain_csv_files_serve_as_inputs(spark, tmp_path):
     (tmp_path / "card_transactions.csv").write_text(f"{HEADER}\n1,3500.5,HIGH,TECH,2,MX,MX,True,False,20,4\n")
     profile_header = "customer_id,avg_amount,common_country,preferred_category,avg_velocity,usual_card_present"
