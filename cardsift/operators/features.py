@@ -3,16 +3,18 @@
 Each function returns every distinct event once, with the columns it was given and the derived ones.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.skew import lookup
-from cardsift.operators.timeline import Running, cut_slices, with_running
+from cardsift.operators.spans import checked_spans, total_within, with_expiries
+from cardsift.operators.timeline import Running, cut_slices, with_running, with_running_over_distinct
 
 VELOCITY_HOURS = 24
 
-_VELOCITY = Running(F.sum, "step")
-
 
 def last_known_device(time: str) -> Running:
     """The aggregate ``last_device``, which ``device_change_columns`` reads: the latest earlier event with a device."""
@@ -27,28 +29,23 @@ def device_change_columns() -> dict[str, Column]:
     }
 
 
-def _with_expiries(events: DataFrame) -> DataFrame:
-    """The events with ``step`` 1, and for each a row with ``step`` -1 at the moment it stops counting.
-
-    A running sum of the steps is the velocity. A sliding window would recount all 24 hours for every event.
-    """
-    expiry = f"ts + INTERVAL {VELOCITY_HOURS} HOURS + INTERVAL 1 MICROSECOND"
-    keys = ("auth_id", "customer_id")
-    payload = [f"if(step = 1, `{name}`, NULL) AS `{name}`" for name in events.columns if name not in (*keys, "ts")]
-    doubled = events.selectExpr("*", "explode(array(1L, -1L)) AS step")
-    return doubled.selectExpr(*keys, f"if(step = 1, ts, {expiry}) AS ts", "step", *payload)
-
+def _with_velocity_and(events: DataFrame, hours: Sequence[int], **further: Running) -> DataFrame:
+    unfold = partial(with_expiries, hours=hours, keys=("auth_id", "customer_id", "slice"))
+    velocities = {f"velocity_{span}h": total_within(span, "1L") for span in hours}
+    slices = cut_slices(unfold(events), "ts")
+    counted = with_running_over_distinct(events, unfold, "ts", "auth_id", slices, **velocities, **further)
+    return counted.where("leaves = 0").drop("leaves")
 
-def _with_velocity_and(events: DataFrame, **further: Running) -> DataFrame:
-    slices = cut_slices(_with_expiries(events), "ts")
-    steps = _with_expiries(events.distinct())
-    counted = with_running(steps, "ts", "auth_id", slices, velocity_24h=_VELOCITY, **further)
-    return counted.where("step = 1").drop("step")
 
+def with_velocity(events: DataFrame, hours: int | Sequence[int] = VELOCITY_HOURS) -> DataFrame:
+    """Add ``velocity_<hours>h``: the customer's events from that long before ``ts`` up to ``ts``, both ends included.
 
-def with_velocity(events: DataFrame) -> DataFrame:
-    """Add ``velocity_24h``: the customer's events from 24 hours before ``ts`` up to ``ts``, both ends included."""
-    return _with_velocity_and(events).select(*events.columns, "velocity_24h")
+    Any number of spans come from one shuffle and one sort.
+    """
+    spans = checked_spans(hours)
+    names = [f"velocity_{span}h" for span in spans]
+    bare = events.drop(*names)
+    return _with_velocity_and(bare, spans).select(*bare.columns, *names)
 
 
 def with_device_change(events: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def with_account_age(events: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_all_features(events: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Complete the nine features that the rules and prompts read. Velocity and device change share one sort."""
-    ordered = _with_velocity_and(events, last_device=last_known_device("ts"))
+    ordered = _with_velocity_and(events, [VELOCITY_HOURS], last_device=last_known_device("ts"))
     derived = ordered.withColumns(device_change_columns()).drop("last_device")
     shops = merchants.select("merchant_id", "merchant_risk", "merchant_category", "merchant_country")
     return lookup(_attach_age(derived, events, accounts), shops, ["merchant_id"], "auth_id", events)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cardsift.functions.clock import epoch_micros
 from cardsift.functions.literals import count_up_to
@@ -39,33 +40,36 @@ class Running:
 class Slices:
     """Where the timelines of the ``hot`` values of ``key`` are cut: sorted pairs of a value and a time in microseconds.
 
-    They decide how work is divided and never a result. Rows of one key and one instant always share a slice.
+    They decide how work is divided and never a result. Rows of one key and one instant always share a slice. The values
+    are those of ``code``: the key itself if it is a whole number, and else its hash.
     """
 
     key: str
+    code: str
     hot: Mapping[int, int]
     cuts: Sequence[tuple[int, int]]
 
     def number(self, time: str) -> Column:
         """The slice of a time: it rises with the time for hot keys, and is null for all others."""
-        place = F.struct(F.col(self.key).cast("bigint").alias("key"), epoch_micros(time).alias("micros"))
-        return F.when(_is_one_of(self.key, self.hot), count_up_to(place, self.cuts, "key bigint, micros bigint"))
+        place = F.struct(F.expr(self.code).cast("bigint").alias("key"), epoch_micros(time).alias("micros"))
+        return F.when(_is_one_of(self.code, self.hot), count_up_to(place, self.cuts, "key bigint, micros bigint"))
 
 
 def cut_slices(
     events: DataFrame, time: str, key: str = "customer_id", hot: Mapping[int, int] | None = None
 ) -> Slices:
     """Cut at quantiles of a sample. About 2√n slices for n rows keep both the slices and their summaries small."""
+    code = key if isinstance(events.schema[key].dataType, IntegralType) else f"xxhash64({key})"
     if hot is None:
-        hot = hot_keys(events.dropna(subset=key), F.col(key))
+        hot = hot_keys(events.dropna(subset=key), F.expr(code))
     if not hot:
-        return Slices(key, hot, [])
+        return Slices(key, code, hot, [])
     rows = sum(hot.values())
     share = min(_SAMPLES_PER_SLICE * min(2 * math.sqrt(rows), MAX_SLICES) / rows, 1.0)
-    times = events.where(_is_one_of(key, hot)).select(key, epoch_micros(time)).dropna().sample(share, seed=1)
+    times = events.where(_is_one_of(code, hot)).select(F.expr(code), epoch_micros(time)).dropna().sample(share, seed=1)
     sample = sorted(zip(*times.toArrow().to_pydict().values(), strict=True))
     step = min(_SAMPLES_PER_SLICE, math.isqrt(rows) // 2 + 1)
-    return Slices(key, hot, sorted(set(sample[step::step])))
+    return Slices(key, code, hot, sorted(set(sample[step::step])))
 
 
 def with_slices(events: DataFrame, time: str, slices: Slices) -> DataFrame:
@@ -93,13 +97,41 @@ def with_running(events: DataFrame, time: str, row_id: str, slices: Slices, **ag
     )
 
     # The carried rows have no time, so they sort first.
+    timeline = sliced.unionByName(carried_in, allowMissingColumns=True)
+    accumulated = timeline.withColumns(_windows(key, time, row_id, aggregates))
+    keyless = events.where(f"{key} IS NULL").drop(*aggregates)
+    return accumulated.where(f"{time} IS NOT NULL").drop("slice").unionByName(keyless, allowMissingColumns=True)
+
+
+def with_running_over_distinct(
+    events: DataFrame,
+    unfold: Callable[[DataFrame], DataFrame],
+    time: str,
+    row_id: str,
+    slices: Slices,
+    **aggregates: Running,
+) -> DataFrame:
+    """``with_running`` on the rows that ``unfold`` makes of the distinct events; it must keep any column ``slice``.
+
+    The events of all but the hot keys are shuffled just once: repeats go, and rows are added, where they are sorted.
+    """
+    key, is_hot = slices.key, _is_one_of(slices.code, slices.hot)
+    ordinary = events.where(F.isnull(key) | ~is_hot).selectExpr("*", f"if({key} IS NULL, hash({row_id}), 0) AS slice")
+    rows = unfold(ordinary.repartition(key, "slice").distinct())
+    valued = rows.withColumns({name: F.expr(running.value) for name, running in aggregates.items()})
+    windows = {name: F.when(F.isnotnull(key), total) for name, total in _windows(key, time, row_id, aggregates).items()}
+    accumulated = valued.withColumns(windows).drop("slice")
+    if not slices.hot:
+        return accumulated
+    crowded = unfold(events.where(is_hot).distinct())
+    return accumulated.unionByName(with_running(crowded, time, row_id, slices, **aggregates))
+
+
+def _windows(key: str, time: str, row_id: str, aggregates: Mapping[str, Running]) -> dict[str, Column]:
     in_slice = Window.partitionBy(key, "slice")
     until_now = in_slice.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before_row = in_slice.orderBy(time, row_id).rowsBetween(Window.unboundedPreceding, -1)
-    results = {name: folds[name].over(before_row if aggregates[name].before_row else until_now) for name in folds}
-    accumulated = sliced.unionByName(carried_in, allowMissingColumns=True).withColumns(results)
-    keyless = events.where(f"{key} IS NULL").drop(*aggregates)
-    return accumulated.where(f"{time} IS NOT NULL").drop("slice").unionByName(keyless, allowMissingColumns=True)
+    return {name: one.fold(name).over(before_row if one.before_row else until_now) for name, one in aggregates.items()}
 
 
 def _is_one_of(key: str, values: Mapping[int, int]) -> Column:

@@ -1,17 +1,35 @@
-"""Deriving features from the raw authorization log. Every job gives one row per distinct event."""
+"""Deriving features from the raw authorization log. Repeated events count once."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import features
+from cardsift.operators.activity import recent_activity
 from cardsift.operators.scoring import with_risk_score
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import INPUTS
 
 
-def derive_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each authorization, its customer's events in the 24 hours up to it, itself and ties included."""
-    return features.with_velocity(read_input(spark, data_dir, "auth_events").select("auth_id", "customer_id", "ts"))
+def derive_velocity(
+    spark: SparkSession, data_dir: str, *, hours: int | Sequence[int] = features.VELOCITY_HOURS
+) -> DataFrame:
+    """Count, for each authorization, its customer's events in the ``hours`` up to it, itself and ties included."""
+    events = read_input(spark, data_dir, "auth_events").select("auth_id", "customer_id", "ts")
+    return features.with_velocity(events, hours)
+
+
+def build_activity_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: int | Sequence[int] = (1, 24, 168)
+) -> DataFrame:
+    """Give each authorization the attempts, spend and devices of its customer, and the customers of its device.
+
+    There is a row for each span of ``hours`` up to the event. Many small attempts within an hour point to card testing,
+    and many customers on one device to a device farm. The rows replace the table ``activity_features``.
+    """
+    activity = recent_activity(read_input(spark, data_dir, "auth_events"), hours)
+    return Outputs(spark, output_dir).store("activity_features", activity)
 
 
 def derive_device_change(spark: SparkSession, data_dir: str) -> DataFrame:

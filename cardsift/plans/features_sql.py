@@ -24,3 +24,15 @@ AUTHORIZATION_SCORES = f"""
     SELECT auth_id, velocity_24h, device_changed, customer_age_days, {sql.RISK_SCORE} AS risk_score,
            {sql.band("risk_score")} AS rule_label
     FROM {_DERIVED} LEFT JOIN merchants USING (merchant_id)"""
+
+_ACTIVITY_IN_SPAN = f"""
+    SELECT auth_id, {{0}} AS span_hours,
+           if(customer_id IS NULL, NULL, count(*) OVER of_customer) AS attempts,
+           if(customer_id IS NULL, NULL, TRY_CAST(coalesce(sum(cents) OVER of_customer, 0) AS BIGINT)) AS amount_cents,
+           if(customer_id IS NULL, NULL, count(DISTINCT nullif(device_id, '')) OVER of_customer) AS customer_devices,
+           if(device_id != '', count(DISTINCT customer_id) OVER on_device, NULL) AS device_customers
+    FROM (SELECT *, TRY_CAST(round({sql.AMOUNT} * 100) AS HUGEINT) AS cents FROM {sql.EVENTS})
+    WINDOW of_customer AS (PARTITION BY customer_id ORDER BY ts RANGE INTERVAL {{0}} HOURS PRECEDING),
+           on_device AS (PARTITION BY device_id ORDER BY ts RANGE INTERVAL {{0}} HOURS PRECEDING)"""
+
+RECENT_ACTIVITY = " UNION ALL ".join(map(_ACTIVITY_IN_SPAN.format, (1, 24, 168)))

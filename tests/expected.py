@@ -53,6 +53,7 @@ SQL_OF_JOB = {
     labels.derive_fraud_history: labels_sql.FRAUD_HISTORY,
     releases.republish_results: releases_sql.RELEASE_CHANGES,
     features.derive_velocity: features_sql.VELOCITIES,
+    features.build_activity_features: features_sql.RECENT_ACTIVITY,
     features.derive_device_change: features_sql.DEVICE_CHANGES,
     features.derive_account_age: features_sql.ACCOUNT_AGES,
     features.score_raw_authorizations: features_sql.AUTHORIZATION_SCORES,
