@@ -1,8 +1,10 @@
 """Work for fraud analysts: what to look at first, and whom. Repeated transactions count once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsift.operators import casework, networks
+from cardsift.functions.clock import moment
+from cardsift.operators import casework, networks, precedents
 from cardsift.operators.profiles import attach_profiles
 from cardsift.operators.scoring import rule_alerts, with_behavioral_score, with_risk_score
 from cardsift.operators.timeline import cut_slices
@@ -21,13 +23,27 @@ def group_alerts_into_cases(spark: SparkSession, data_dir: str, *, gap_minutes:
     return casework.cases(rule_alerts(read_input(spark, data_dir, "card_transactions")), gap_minutes)
 
 
+def retrieve_precedents(
+    spark: SparkSession, data_dir: str, *, alerts_from: str = "2025-03-01", per_alert: int = 5
+) -> DataFrame:
+    """Give each new alert the most similar past transactions with a known verdict, for an analyst or a prompt.
+
+    Alerts are the transactions from ``alerts_from`` on that the operational rules flag. Precedents were paid and
+    labelled before then, so no later knowledge leaks in. The search is exact, and ``rank`` 1 is the nearest.
+    """
+    transactions, truth = read_inputs(spark, data_dir, "card_transactions", "ground_truth")
+    is_new, was_labelled = F.col("ts") >= moment(alerts_from), F.col("labeled_at") < moment(alerts_from)
+    known = precedents.with_verdicts(transactions.where(~is_new), truth.where(was_labelled))
+    return precedents.most_similar(rule_alerts(transactions.where(is_new)), known, per_alert)
+
+
 def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how often and how persistently each customer departs from their profile.
 
     A long streak of flagged transactions points to a taken-over account or a stale profile.
     """
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
-    scored = with_behavioral_score(attach_profiles(transactions, profiles))
+    scored = with_behavioral_score(attach_profiles(transactions, profiles, "keep"))
     return casework.summarize_customers(scored, cut_slices(transactions, "ts"))
 
 

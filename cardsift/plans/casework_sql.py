@@ -74,3 +74,24 @@ _SPREADING_STEPS = ", ".join(
 NETWORK_RISK = f"""
     WITH {_NETWORK}, step_0 AS (SELECT customer_id, own_risk AS network_risk FROM own), {_SPREADING_STEPS}
     FROM step_10"""
+
+_LOGARITHMS = {
+    name: f"ln(1 + if({name} > 0 AND {name}::VARCHAR NOT IN ('nan', '-nan', 'inf'), {name}::DOUBLE, 0)) AS {name}"
+    for name in ("amount", "velocity_24h", "customer_age_days")
+}
+_CATEGORIES = ("merchant_risk", "merchant_category", "merchant_country", "ip_country", "device_changed", "card_present")
+
+# Every precedent that an alert may be given: its five nearest, and all that tie with the fifth.
+PRECEDENT_CANDIDATES = f"""
+    WITH scaled AS (SELECT * REPLACE ({", ".join(_LOGARITHMS.values())}) FROM {sql.SCORED}),
+    known AS (
+        FROM scaled JOIN ground_truth USING (transaction_id)
+        WHERE greatest(ts, labeled_at) < '2025-03-01' AND upper(true_label) IN ('LEGIT', 'SUSPICIOUS', 'FRAUD')),
+    pairs AS (
+        SELECT a.transaction_id, b.transaction_id AS precedent_id, upper(true_label) AS precedent_label,
+               {" + ".join(f"abs(a.{name} - b.{name})" for name in _LOGARITHMS)}
+               + {" + ".join(f"(a.{name} IS DISTINCT FROM b.{name})::INT" for name in _CATEGORIES)} AS distance
+        FROM scaled a, known b WHERE a.ts >= '2025-03-01' AND a.risk_score >= 30)
+    SELECT pairs.* FROM pairs
+    JOIN (SELECT transaction_id, min(distance, 5)[-1] AS fifth FROM pairs GROUP BY ALL) USING (transaction_id)
+    WHERE distance <= fifth + 1e-9"""
