@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from cardsift.functions.literals import sql_double, sql_text
 from cardsift.functions.rules import REASON_SEPARATOR
 from cardsift.learning.newton import Derivatives, log_loss, minimise
-from cardsift.learning.signals import SIGNALS, Signal
+from cardsift.learning.signals import SIGNALS, Choice, Signal, fitted_choices
 from cardsift.operators.rows import training_sample
+from cardsift.session import run_together
 from cardsift.sources.scratch import cached
 
 # The ridge penalties on the summed loss that are tried. They don't grow with the training set, and so fade with it.
@@ -53,9 +54,10 @@ class Model:
 def train(examples: DataFrame, classes: int, sample_rows: int = 20_000) -> Model:
     """Fit transactions with a ``label`` from 0 to ``classes - 1``.
 
-    A sample of at most ``sample_rows`` gives the knots and values, and the penalty: the one with which its earlier rows
-    best predict its latest quarter. The coefficients are then fitted to all examples, by Newton steps that each take
-    one distributed pass. The fit is defined even when a class never occurs, or there are no examples at all.
+    A sample of at most ``sample_rows`` gives the knots, and the penalty: the one with which its earlier rows best
+    predict its latest quarter. The values of the other features are counted over all examples, however rare they are.
+    The coefficients are then fitted to all examples, by Newton steps that each take one distributed pass. The fit is
+    defined even when a class never occurs, or there are no examples at all.
     """
     observed = examples.selectExpr(
         *(f"{signal.observed} AS signal_{number}" for number, signal in enumerate(SIGNALS)),
@@ -64,9 +66,14 @@ def train(examples: DataFrame, classes: int, sample_rows: int = 20_000) -> Model
         "transaction_id",
     )
     with cached(observed):
-        drawn = training_sample(observed, sample_rows, "transaction_id").toArrow()
+        named = dict(zip(observed.columns, SIGNALS))
+        drawn, choices = run_together(
+            examples.sparkSession,
+            training_sample(observed, sample_rows, "transaction_id").toArrow,
+            partial(fitted_choices, observed, {name: one for name, one in named.items() if isinstance(one, Choice)}),
+        )
         sample = drawn.sort_by([("ts", "ascending"), ("transaction_id", "ascending")])
-        signals = [signal.fitted(values) for signal, values in zip(SIGNALS, sample.columns)]
+        signals = [choices.get(name) or signal.fitted(sample[name]) for name, signal in named.items()]
         inputs, actual = _questions(signals, sample, classes)
         penalty, start = _validated_penalty(inputs, actual, classes)
         loss_at = partial(_distributed_loss, observed.drop("ts", "transaction_id"), signals, classes)

@@ -1,12 +1,12 @@
 """Held-out figures for learned scores and rules. The rows carry the truth as the boolean ``actual``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_text
 from cardsift.functions.rules import RuleSet
 from cardsift.operators.thresholds import ranking_quality
-from cardsift.session import run_together
+from cardsift.sources.scratch import materialized
 
 # Scores that agree in this many decimals are ranked by one task.
 _BAND_DECIMALS = 4
@@ -23,13 +23,10 @@ def ranking(rows: DataFrame, **scores: str) -> dict[str, dict]:
 
 def beside_rules(rows: DataFrame) -> dict:
     """How well ``probability`` and ``risk_score`` rank the rows, and the former's mean squared error."""
-    error = rows.selectExpr("avg(pow(probability - int(actual), 2)) AS mean_squared_error")
-    rankings, squared = run_together(
-        rows.sparkSession,
-        lambda: ranking(rows, classifier="probability", operational_rules="risk_score"),
-        error.first,
-    )
-    return rankings | squared.asDict()
+    seen = Observation()
+    error = F.expr("avg(pow(probability - int(actual), 2)) AS mean_squared_error")
+    stored = materialized(rows.select("actual", "probability", "risk_score").observe(seen, error))
+    return ranking(stored, classifier="probability", operational_rules="risk_score") | seen.get
 
 
 def rule_report(rows: DataFrame, rules: RuleSet) -> DataFrame:

@@ -1,26 +1,30 @@
 """The signals of the learned classifier. Their knots and values come from the training rows and from nothing else."""
 
-import logging
+import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double, sql_text
-
-log = logging.getLogger(__name__)
+from cardsift.operators.rows import first_per_group
 
 # Risk lies in the tails, so each knot halves the share of the rows beyond it.
 _TAIL_SHARES = [0.5**halvings for halvings in range(1, 9)]
 KNOT_QUANTILES = sorted({*_TAIL_SHARES, *(1 - share for share in _TAIL_SHARES)})
 
-# A value gets an effect of its own if it occurs this often, and is among this many commonest of its feature.
+# A value gets an effect of its own if it occurs this often, and is among this many commonest of its feature. All other
+# values are hashed into buckets, each of which gets an effect if its values together occur that often.
 MIN_VALUE_ROWS = 5
-MAX_VALUES = 250
+OWN_VALUES = 250
+TAIL_BUCKETS = 256
+_BUCKET = f"crc32(binary({{}})) % {TAIL_BUCKETS}"
 
 
 @dataclass(frozen=True)
@@ -64,35 +68,35 @@ class Curve:
 
 @dataclass(frozen=True)
 class Choice:
-    """An expression whose frequent values each have an effect; rare, unseen and null ones have none."""
+    """An expression whose frequent ``values`` each have an effect, while the others share that of their bucket."""
 
     reason: str
     expression: str
     values: tuple[str, ...] = ()
+    buckets: tuple[int, ...] = ()
 
     @property
     def observed(self) -> str:
         """The SQL of what the signal looks at."""
         return f"string({self.expression})"
 
-    def fitted(self, values: pa.Array) -> "Choice":
-        """The choice among the frequent observed training values."""
-        counts = Counter(sorted(values.drop_null().to_pylist()))
-        frequent = [value for value, count in counts.most_common() if count >= MIN_VALUE_ROWS]
-        if len(frequent) > MAX_VALUES:
-            log.warning("Only the %d commonest values of %s get an effect", MAX_VALUES, self.expression)
-        return replace(self, values=tuple(frequent[:MAX_VALUES]))
-
     def inputs(self, values: pa.Array) -> np.ndarray:
-        """1 or 0 for each known value."""
-        places = pc.index_in(values, pa.array(self.values, values.type)).fill_null(-1).to_numpy()
-        return places[:, None] == np.arange(len(self.values))
+        """1 or 0 for each known value, and then for each bucket. A null has none of them."""
+        known = {name: place for place, name in enumerate(self.values + self.buckets)}
+        distinct = pc.unique(values).drop_null()
+        places = [known.get(value, known.get(_bucket(value), -1)) for value in distinct.to_pylist()]
+        per_row = np.array([*places, -1])[pc.index_in(values, distinct).fill_null(-1).to_numpy()]
+        return per_row[:, None] == np.arange(len(known))
 
     def term(self, coefficients: Sequence[float]) -> str:
         """The weighted sum of the ``inputs`` as SQL."""
-        effects = zip(map(sql_text, self.values), map(sql_double, coefficients), strict=True)
-        cases = " ".join(f"WHEN {value} THEN {effect}" for value, effect in effects)
-        return f"CASE {self.observed} {cases} ELSE 0 END" if cases else "0D"
+
+        def choose(subject: str, names: Iterable, effects: Sequence[float], otherwise: str) -> str:
+            cases = " ".join(map("WHEN {} THEN {}".format, names, map(sql_double, effects)))
+            return f"CASE {subject} {cases} ELSE {otherwise} END" if cases else otherwise
+
+        tail = choose(_BUCKET.format(self.observed), self.buckets, coefficients[len(self.values) :], "0D")
+        return choose(self.observed, map(sql_text, self.values), coefficients[: len(self.values)], tail)
 
 
 Signal = Curve | Choice
@@ -109,3 +113,33 @@ SIGNALS = (
     Choice("Device changed or unknown", "device_changed"),
     Choice("Card not known to be present", "card_present"),
 )
+
+
+def fitted_choices(observed: DataFrame, choices: dict[str, Choice]) -> dict[str, Choice]:
+    """The choices with their values and buckets, counted over all rows of the ``observed`` column of each one's name.
+
+    However many different values there are, at most ``OWN_VALUES + TAIL_BUCKETS`` rows per choice are collected.
+    """
+    named = ", ".join(f"'{name}', {name}" for name in choices)
+    values = observed.selectExpr(f"stack({len(choices)}, {named}) AS (signal, value)").dropna()
+    bucketed = values.withColumn("bucket", F.expr(_BUCKET.format("value")))
+    counts = bucketed.groupingSets([["signal", "value"], ["signal", "bucket"]], "signal", "value", "bucket").count()
+    frequent = counts.where(F.col("count") >= MIN_VALUE_ROWS)
+    leading = first_per_group(frequent, ["signal", "bucket"], [F.desc("count"), "value"], OWN_VALUES, "rank")
+
+    own, tails = {name: [] for name in choices}, {name: Counter() for name in choices}
+    for name, value, bucket, count, _ in leading.collect():
+        if value is None:
+            tails[name][bucket] += count
+        else:
+            own[name].append(value)
+            tails[name][_bucket(value)] -= count
+    filled = {name: [bucket for bucket, rows in tail.items() if rows >= MIN_VALUE_ROWS] for name, tail in tails.items()}
+    return {
+        name: replace(choice, values=tuple(sorted(own[name])), buckets=tuple(sorted(filled[name])))
+        for name, choice in choices.items()
+    }
+
+
+def _bucket(value: str) -> int:
+    return zlib.crc32(value.encode()) % TAIL_BUCKETS

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.labels import LABELS
 from cardsift.functions.rules import Rule, RuleSet
-from cardsift.learning import classifier, consensus, newton
+from cardsift.learning import classifier, consensus, newton, signals
 from cardsift.operators import ranking
 from cardsift.plans import learning
 from cardsift.plans import shared_sql as sql
@@ -376,3 +376,16 @@ def test_top_flag_splits_one_huge_tie_by_id(spark, monkeypatch):
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_rare_countries_are_learned_from_all_rows_with_an_effect_of_their_own_or_of_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(signals, "OWN_VALUES", 3)
+    country = "CASE WHEN id < 40 THEN 'rare' WHEN id < 70 THEN 'rarer' WHEN id % 2 = 0 THEN 'BR' ELSE 'US' END"
+    fixed = {name: F.lit(value) for name, value in payment(0).items() if name in (*FEATURES, "ts")}
+    examples = spark.range(200_000, numPartitions=2).withColumns(fixed | {"merchant_country": F.expr(country)})
+    examples = examples.selectExpr("*", "id AS transaction_id", "int(id < 70 OR id % 10 < 2) AS label")
+    model = classifier.train(examples, classes=2, sample_rows=2_000)
+    scored = classifier.with_probabilities(examples.where("id < 80"), model)
+    risk = dict(scored.selectExpr("merchant_country", "probabilities[1]").collect())
+    assert min(risk["rare"], risk["rarer"]) > 0.35 > 0.21 > max(risk["BR"], risk["US"])
+    assert "'rare'" in model.terms["Risky merchant country"] and "'rarer'" not in model.terms["Risky merchant country"]
