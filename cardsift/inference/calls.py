@@ -40,7 +40,7 @@ def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[C
     and again for a lost task, so filter first, and store the result before using it.
     """
     tasks = model.tasks(rows.sparkSession.sparkContext.defaultParallelism)
-    spread = rows.repartition(tasks) if model.is_limited else use_all_cores(rows)
+    spread = rows.repartition(tasks) if model.is_limited else use_all_cores(rows, by=["transaction_id"])
 
     requests = spread.select("transaction_id", *keep, prompt.alias("prompt"))
     schema = StructType([*requests.schema[:-1], *from_arrow_schema(_RESULT)])

@@ -16,6 +16,7 @@ from cardsift.inference.portions import OVERLAPPING_PORTIONS, portions_of, work_
 from cardsift.inference.service import ModelService
 from cardsift.operators.classification import guidance_columns
 from cardsift.operators.rows import covering_ranges, repeated
+from cardsift.operators.skew import use_all_cores
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.scratch import fresh_folder
 
@@ -75,7 +76,8 @@ class Replies:
         """
         run = self.table.revision
         fields = [*self._template.fields, *(["customer_id"] if self._template.needs_profile else [])]
-        counted = rows.groupBy("transaction_id", *fields).agg(F.expr("count(1) AS copies"))
+        spread = use_all_cores(rows.select("transaction_id", *fields), by=["transaction_id"])
+        counted = spread.groupBy(spread.columns).agg(F.expr("count(1) AS copies"))
         requests = counted.withColumn("facts", row_hash(*fields))
         if self.table.exists or rows.count() > self._model.requests_per_commit:
             return self._answer_in_portions(requests, rows, run)

@@ -122,9 +122,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def use_all_cores(rows: DataFrame, bytes_per_core: int = _BYTES_PER_BUSY_CORE) -> DataFrame:
-    """Spread a small input over the cluster ahead of costly per-row work; a large one has enough splits already."""
+def use_all_cores(rows: DataFrame, bytes_per_core: int = _BYTES_PER_BUSY_CORE, by: Sequence[str] = ()) -> DataFrame:
+    """Spread a small input over the cluster ahead of costly per-row work; a large one has enough splits already.
+
+    Rows that are spread ``by`` some columns need no further shuffle to be grouped, or spread again, by those.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     largest = max(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return rows.repartition(cores) if largest < cores * bytes_per_core else rows
+    return rows.repartition(cores, *by) if largest < cores * bytes_per_core else rows

@@ -23,6 +23,7 @@ from cardsift.inference.service import ModelService
 from cardsift.operators import classification
 from cardsift.operators.classification import TOKEN_COLUMNS
 from cardsift.operators.profiles import MissingProfileError, attach_profiles, distinct_with_profiles
+from cardsift.operators.skew import use_all_cores
 from cardsift.operators.usage import token_budget
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
@@ -69,8 +70,8 @@ def classify_with_profiles(
     """
     outputs = Outputs(spark, output_dir)
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
-    counters = Observation()
-    profiled = attach_profiles(transactions, profiles, "keep").observe(
+    spread, counters = use_all_cores(transactions, by=["transaction_id"]), Observation()
+    profiled = attach_profiles(spread, profiles, "keep", traffic=transactions).observe(
         counters,
         F.expr("count_if(has_profile) AS with_profile"),
         F.expr("count_if(NOT has_profile) AS without_profile"),

@@ -301,7 +301,7 @@ def test_a_first_run_reads_the_features_once_joins_nothing_and_counts_failures_i
         job(spark, sample_dir)
     size, calls, predictions = plans
     assert "ReadSchema: struct<>" in size and "CollectMetrics" in calls and "card_transactions" not in predictions
-    assert "Join" not in calls + predictions
+    assert "Join" not in calls + predictions and (calls + predictions).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
