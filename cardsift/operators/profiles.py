@@ -8,7 +8,7 @@ before any shuffle.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import moment
@@ -32,22 +32,32 @@ class MissingProfileError(LookupError):
     """A transaction's customer has no usable profile, and the job was told not to go on without one."""
 
 
+def profile_order(profiles: DataFrame, order_by: Sequence[str] | None = None) -> list[str]:
+    """The columns by which a customer's last row is current: by default ``profile_id``, or none if there is none."""
+    if order_by is None:
+        return ["profile_id"] if "profile_id" in profiles.columns else []
+    return [order_by] if isinstance(order_by, str) else list(order_by)
+
+
+def last_by(order: Sequence[str], value: Column) -> Column:
+    """The greatest ``value`` among the rows that tie for last. As an aggregate, it reduces a hot key in every task."""
+    return F.max(F.struct(F.struct(*order, F.lit(0)), value.alias("value")))["value"]
+
+
 def resolve_profiles(profiles: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
     """One row per customer: their last by ``order_by``, and whether it is ``ambiguous``.
 
-    That is so if rows with different profile fields tie for last; null equals null and NaN equals NaN. The order is by
-    default ``profile_id`` where there is one. Without any, all of a customer's rows tie.
+    That is so if rows with different profile fields tie for last; null equals null and NaN equals NaN. Without any
+    ``profile_order``, all of a customer's rows tie.
     """
-    if order_by is None:
-        order_by = ["profile_id"] if "profile_id" in profiles.columns else []
-    order, content = [order_by] if isinstance(order_by, str) else list(order_by), row_hash(*PROFILE_FIELDS)
+    order, content = profile_order(profiles, order_by), row_hash(*PROFILE_FIELDS)
     others = [name for name in profiles.columns if name != "customer_id"]
-    # Among the last rows, these find the greatest and the least content. Both reduce a hot customer before the shuffle.
-    last = F.max(F.struct(F.struct(*order, F.lit(0)), content.alias("content"), F.struct(*others).alias("fields")))
-    rival = F.max(F.struct(F.struct(*order, F.lit(0)), F.bitwise_not(content).alias("content")))
+    # Among the last rows, these find the greatest and the least content.
+    last = last_by(order, F.struct(content.alias("content"), F.struct(*others).alias("fields")))
+    rival = last_by(order, F.bitwise_not(content))
     by_customer = profiles.where("customer_id IS NOT NULL").groupBy("customer_id")
     return by_customer.agg(last.alias("last"), rival.alias("rival")).selectExpr(
-        "customer_id", "last.fields.*", "last.content != ~rival.content AS ambiguous"
+        "customer_id", "last.fields.*", "last.content != ~rival AS ambiguous"
     )
 
 

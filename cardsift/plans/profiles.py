@@ -1,10 +1,13 @@
 """Building, maintaining and testing customer profiles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import moment
 from cardsift.operators import merges
+from cardsift.operators.profile_audit import doubtful_lookups
 from cardsift.operators.profiles import current_profiles, learn_profiles
 from cardsift.operators.rule_analysis import backtest_profiles, stale_profiles
 from cardsift.session import run_together
@@ -102,3 +105,14 @@ def stale_profile_report(spark: SparkSession, data_dir: str, *, min_transactions
     transactions, profiles = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
     learned = learn_profiles(transactions).where(F.col("history_size") >= min_transactions)
     return stale_profiles(current_profiles(profiles), learned)
+
+
+def audit_profile_lookups(
+    spark: SparkSession, data_dir: str, *, order_by: Sequence[str] | None = ("updated_at",)
+) -> DataFrame:
+    """List every customer on whom strict profile scoring would fail, or whose newest profile a late row overrides.
+
+    Scoring takes the row that was appended last, which need not be the last by ``order_by``. Each customer comes with
+    the fields in doubt and the transactions and money affected, so one run tells the supplier all there is to mend.
+    """
+    return doubtful_lookups(*read_inputs(spark, data_dir, "card_transactions", "customer_profiles"), order_by)

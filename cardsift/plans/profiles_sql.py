@@ -58,3 +58,29 @@ STALE_PROFILES = f"""
     FROM ({LEARNED_PROFILES}) typical(customer_id, amount, merchant_country, merchant_category, velocity_24h)
     JOIN {sql.CURRENT_PROFILES} USING (customer_id)
     WHERE history_size >= 5 AND typical_score > 0"""
+
+_PROFILE_FIELDS = "avg_amount common_country preferred_category avg_velocity usual_card_present".split()
+_AS_TEXT = ", ".join(f"[{name}::VARCHAR] AS {name}" for name in _PROFILE_FIELDS)
+_DIFFERING = ", ".join(f"if(count(DISTINCT {name}) > 1, '{name}', NULL)" for name in _PROFILE_FIELDS)
+_BAND = sql.band(sql.BEHAVIORAL_SCORE)
+
+DOUBTFUL_LOOKUPS = f"""
+    WITH marked AS (
+        SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1 AS is_newest,
+               row_number() OVER (PARTITION BY customer_id ORDER BY profile_id DESC) = 1 AS is_last
+        FROM customer_profiles),
+    rivals AS (
+        SELECT customer_id, concat_ws(',', {_DIFFERING}) AS differing_fields,
+               count(DISTINCT ({", ".join(_PROFILE_FIELDS)})) FILTER (WHERE is_newest) > 1 AS ambiguous
+        FROM (SELECT customer_id, is_newest, {_AS_TEXT} FROM marked WHERE is_newest OR is_last) GROUP BY customer_id),
+    bands AS (
+        SELECT transaction_id, count(DISTINCT {_BAND}) - 1 AS changes_band
+        FROM {sql.TRANSACTIONS} JOIN marked USING (customer_id) WHERE is_newest OR is_last GROUP BY transaction_id),
+    judged AS (
+        SELECT *, CASE WHEN customer_id IS NULL THEN 'guest' WHEN ambiguous IS NULL THEN 'unknown'
+                       WHEN ambiguous THEN 'ambiguous' WHEN differing_fields != '' THEN 'overridden' END AS problem
+        FROM {sql.TRANSACTIONS} LEFT JOIN rivals USING (customer_id) LEFT JOIN bands USING (transaction_id))
+    SELECT customer_id, problem, differing_fields, count(*) AS transactions,
+           {sql.total(f"greatest({sql.CENTS}, 0)")} AS cents_at_risk,
+           if(problem = 'overridden', {sql.total("changes_band")}, NULL) AS band_changes
+    FROM judged WHERE problem IS NOT NULL GROUP BY customer_id, problem, differing_fields"""

@@ -4,11 +4,12 @@ import math
 
 import pytest
 
+from cardsift.operators.profile_audit import doubtful_lookups
 from cardsift.operators.profiles import MissingProfileError, attach_profiles, current_profiles
 from cardsift.operators.rows import small_table
 from cardsift.plans.customer_memory import score_against_delivered_memory
 from cardsift.plans.scoring import score_behavioral
-from cardsift.sources.inputs import read_inputs
+from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.schemas import MEMORY_FILE, ddl
 from tests.expected import SQL_OF_JOB
@@ -88,6 +89,31 @@ def test_the_checks_take_no_pass_of_their_own(spark, sample_dir):
         strict.collect()
 
 
+@pytest.mark.usefixtures("either_join")
+def test_the_audit_names_all_customers_on_whom_a_strict_lookup_fails(spark, tmp_path):
+    paid = [payment(number, customer_id=number % 6 or None, device_changed=number > 5) for number in [*range(12), 3]]
+    transactions = read_input(spark, write_tables(tmp_path, card_transactions=paid), "card_transactions")
+    by_customer = {
+        1: [(*ABROAD, 1), (*USUAL, 2), (*USUAL, 2)],
+        2: [(*USUAL, 2), (*ABROAD, 2), (*USUAL[:4], None, 2)],
+        3: [(*USUAL, 2), (*UNKNOWN, 1), (*ABROAD, 1)],
+        4: [(*UNKNOWN, None)] * 2,
+    }
+    rows = [(customer, *row, place) for customer, own in by_customer.items() for place, row in enumerate(own)]
+    profiles = memory(spark, rows, "day int", "profile_id bigint")
+
+    assert rows_of(doubtful_lookups(transactions, profiles, "day")) == [
+        (2, "ambiguous", "common_country,usual_card_present", 2, 20_000, None),
+        (3, "overridden", "common_country", 2, 20_000, 1),
+        (5, "unknown", None, 2, 20_000, None),
+        (None, "guest", None, 2, 20_000, None),
+    ]
+    others = "customer_id NOT IN (2, 5)"
+    assert attach_profiles(transactions.where(others), profiles.where(others), order_by="day").count() == 7
+    unordered = doubtful_lookups(transactions, profiles.select(*MEMORY_FILE)).where("problem = 'ambiguous'")
+    assert rows_of(unordered.select("customer_id")) == [(1,), (2,), (3,)]
+
+
 @pytest.mark.usefixtures("either_join")
 def test_deliveries_are_stored_quarantined_and_scored_against(spark, tmp_path):
     transactions = [payment(number, customer_id=number or None) for number in (0, 1, 1, 2, 3)]
