@@ -27,29 +27,39 @@ _RESULT = pa.schema(
         "total_tokens": pa.int64(),
         "attempts": pa.int32(),
         "error": pa.string(),
+        "throttled": pa.int32(),
+        "pace": pa.float64(),
     }
 )
-REPLY_COLUMNS = (*_RESULT.names, "classification")
+PACING_COLUMNS = ("throttled", "pace")
+REPLY_COLUMNS = (*(name for name in _RESULT.names if name not in PACING_COLUMNS), "classification")
 
 
-def infer(rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[Column | str] = ()) -> DataFrame:
+def infer(
+    rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[Column | str] = (), pace: float = math.inf
+) -> DataFrame:
     """Send each row's prompt, and return its ``transaction_id`` and the columns to ``keep`` with what came back.
 
     That is ``reply_text``, the token counts, ``attempts``, ``error`` and the cleaned ``classification``. A request that
     fails for good has no text but an error, and spoils no other row. The calls are made by every action on the result
     and again for a lost task, so filter first, and store the result before using it.
+
+    ``throttled`` counts the attempts that came too fast, and ``pace`` gives the calls per second to which the task had
+    adapted by then. Passed to a later run, it spares that run's tasks from being throttled to find it again.
     """
     tasks = model.tasks(rows.sparkSession.sparkContext.defaultParallelism)
     spread = rows.repartition(tasks) if model.is_limited else use_all_cores(rows, by=["transaction_id"])
 
     requests = spread.select("transaction_id", *keep, prompt.alias("prompt"))
     schema = StructType([*requests.schema[:-1], *from_arrow_schema(_RESULT)])
-    answers = requests.mapInArrow(partial(_answer_batches, model, tasks), schema)
+    answers = requests.mapInArrow(partial(_answer_batches, model, tasks, pace), schema)
     return answers.withColumn("classification", clean_label("reply_text"))
 
 
-def _answer_batches(model: ModelService, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    caller = _Caller(model, tasks)
+def _answer_batches(
+    model: ModelService, tasks: int, pace: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    caller = _Caller(model, tasks, pace)
     with ThreadPoolExecutor(model.threads) as pool:
         apply = map if model.threads == 1 else pool.map
         for batch in filter(len, batches):
@@ -61,13 +71,13 @@ def _answer_batches(model: ModelService, tasks: int, batches: Iterator[pa.Record
 class _Caller:
     """One task's calls: a client per thread, bounded retries, and one pace for all its threads."""
 
-    def __init__(self, model: ModelService, tasks: int):
+    def __init__(self, model: ModelService, tasks: int, pace: float):
         self._model = model
         quotas = (model.requests_per_minute, model.tokens_per_minute)
-        self._pacer = Pacer(*(60 * tasks / (quota or math.inf) for quota in quotas))
+        self._pacer = Pacer(*(60 * tasks / (quota or math.inf) for quota in quotas), pace)
         self._thread = threading.local()
         self._lock = threading.Lock()
-        self._failures_in_a_row = 0
+        self._failures_in_a_row, self._answered_at = 0, time.monotonic()
 
     def answer(self, request_id: int, prompt: str) -> tuple:
         """One request's row of ``_RESULT``."""
@@ -75,26 +85,31 @@ class _Caller:
         if not hasattr(self._thread, "client"):
             self._thread.client = model.connect()
         request = Request(request_id, prompt, model.temperature, model.max_tokens)
-        attempt = 0
+        attempt = throttled = failed = 0
         while True:
             attempt += 1
             started = self._pacer.wait_turn(request.input_tokens() + request.max_tokens)
             try:
                 reply = read_reply(self._thread.client(request))
             except Exception as error:
+                is_retryable = getattr(error, "retryable", True)
                 if getattr(error, "throttled", False):
+                    throttled += 1
                     self._pacer.throttled(started, getattr(error, "retry_after", 0))
-                if attempt == model.max_attempts or not getattr(error, "retryable", True):
+                    if is_retryable and started - self._answered_at < model.patience_seconds:
+                        continue
+                failed += 1
+                if failed == model.max_attempts or not is_retryable:
                     self._count_failure(error)
-                    return None, 0, 0, 0, attempt, f"{type(error).__name__}: {error}"
-                self._back_off(attempt, error)
+                    return None, 0, 0, 0, attempt, f"{type(error).__name__}: {error}", throttled, self._pacer.rate
+                self._back_off(failed, error)
             else:
                 self._pacer.answered()
-                self._failures_in_a_row = 0
-                return *reply, attempt, None
+                self._failures_in_a_row, self._answered_at = 0, started
+                return *reply, attempt, None, throttled, self._pacer.rate
 
-    def _back_off(self, attempt: int, error: Exception) -> None:
-        jittered = self._model.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1)
+    def _back_off(self, failed: int, error: Exception) -> None:
+        jittered = self._model.backoff_seconds * 2 ** (failed - 1) * random.uniform(0.5, 1)
         if wait := max(jittered, getattr(error, "retry_after", 0)):
             time.sleep(wait)
 

@@ -67,6 +67,7 @@ def configured_model(spark: SparkSession) -> ModelService | None:
         connect=partial(HttpClient, setting("url"), setting("tokenVariable"), setting("timeoutSeconds", float, 30)),
         name=setting("name", default=f"hosted-{zlib.crc32(setting('url').encode()):08x}"),
         max_attempts=setting("maxAttempts", int, 5),
+        patience_seconds=setting("patienceSeconds", float, ModelService.patience_seconds),
         max_concurrent_calls=setting("maxConcurrentCalls", int, 32),
         calls_per_task=setting("callsPerTask", int, 8),
         requests_per_minute=setting("requestsPerMinute", float),

@@ -18,19 +18,22 @@ class Pacer:
     When a call is throttled, all threads pause for as long as the service asks and go on at half the rate. Each answer
     then raises the rate by a little. Tasks that share a service thus settle on even shares of it without talking to
     each other (additive increase, multiplicative decrease: Chiu and Jain, 1989).
+
+    ``rate`` is in calls per second. It is infinite until a call is throttled, unless an earlier task has handed one on.
     """
 
     def __init__(
         self,
         seconds_per_request: float = 0,
         seconds_per_token: float = 0,
+        rate: float = math.inf,
         clock: Callable[[], float] = time.monotonic,
         sleep: Callable[[float], None] = time.sleep,
     ):
         self._seconds_per_request, self._seconds_per_token = seconds_per_request, seconds_per_token
         self._clock, self._sleep, self._lock = clock, sleep, threading.Lock()
         self._starts = deque([clock()], maxlen=_MEASURED_CALLS)
-        self._rate, self._rise = math.inf, 0.0
+        self._go_on_at(rate)
         self._paused_until = self._slowed_at = -math.inf
 
     def wait_turn(self, tokens: int = 0) -> float:
@@ -38,7 +41,7 @@ class Pacer:
         while True:
             with self._lock:
                 now = self._clock()
-                interval = max(self._seconds_per_request, tokens * self._seconds_per_token, 1 / self._rate)
+                interval = max(self._seconds_per_request, tokens * self._seconds_per_token, 1 / self.rate)
                 turn = max(self._starts[-1] + interval, self._paused_until)
                 if now >= turn:
                     self._starts.append(now)
@@ -47,9 +50,9 @@ class Pacer:
 
     def answered(self) -> None:
         """Note a call that went through."""
-        if self._rise:
+        if self.rate < math.inf:
             with self._lock:
-                self._rate += self._rise / self._rate
+                self.rate += self._rise / self.rate
 
     def throttled(self, started: float, retry_after: float = 0) -> None:
         """Note a call that was refused for coming too fast. Those in flight together halve the rate only once."""
@@ -58,5 +61,8 @@ class Pacer:
             self._paused_until = max(self._paused_until, now + retry_after)
             if started > self._slowed_at:
                 measured = (len(self._starts) - 1) / max(now - self._starts[0], 1e-3)
-                self._rate = max(min(self._rate, measured) / 2, SLOWEST_CALLS_PER_SECOND)
-                self._rise, self._slowed_at = max(self._rate, 1) / RECOVERY_SECONDS, now
+                self._go_on_at(min(self.rate, measured) / 2)
+                self._slowed_at = now
+
+    def _go_on_at(self, rate: float) -> None:
+        self.rate, self._rise = max(rate, SLOWEST_CALLS_PER_SECOND), max(rate, 1) / RECOVERY_SECONDS

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import math
 import re
 import threading
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.hashing import row_hash
 from cardsift.functions.prompts import TEMPLATES
-from cardsift.inference.calls import REPLY_COLUMNS, infer
+from cardsift.inference.calls import PACING_COLUMNS, REPLY_COLUMNS, infer
 from cardsift.inference.portions import OVERLAPPING_PORTIONS, portions_of, work_through
 from cardsift.inference.service import ModelService
 from cardsift.operators.classification import guidance_columns
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 REQUEST_KEY = ["transaction_id", "facts"]
 
 _MOST_COPIES = "coalesce(max(copies), 0) AS most_copies"
+# Under throttling the pace swings around what is granted. Without any, all that it has reached was granted.
+_GRANTED_PACE = "if(sum(throttled) > 0, 1 / avg(nullif(1 / pace, 0)), max(nullif(pace, double('inf')))) AS pace"
 
 
 class Replied(NamedTuple):
@@ -52,6 +55,8 @@ class Replies:
 
     Each model name, wording of the prompt and sampling setting has a table of its own under ``models``. So a rehearsal
     with a stand-in, or an earlier model, never answers for the model of this run.
+
+    The rate that a throttling service grants is committed with the replies, and the next portion or run starts from it.
     """
 
     def __init__(self, outputs: Outputs, version: str, model: ModelService, name: str = "replies"):
@@ -65,6 +70,7 @@ class Replies:
         digest = hashlib.sha256(repr(self.origin).encode()).hexdigest()[:12]
         self.folder = f"models/{re.sub('[^A-Za-z0-9]+', '-', model.name)}-{digest}"
         self.table = outputs.table(f"{self.folder}/{name}_{version}")
+        self._tasks = model.tasks(outputs.spark.sparkContext.defaultParallelism)
         self._committing = threading.Lock()
 
     def answer(self, rows: DataFrame) -> Replied:
@@ -82,10 +88,10 @@ class Replies:
         if self.table.exists or rows.count() > self._model.requests_per_commit:
             return self._answer_in_portions(requests, rows, run)
         counters = self._ask(requests, self._model, run)
-        return Replied(self.table.read(), **counters)
+        return Replied(self.table.read(), counters["failures"], counters["most_copies"])
 
     def record_failures(self, replied: Replied) -> None:
-        """Store ``failed_requests_<version>``, and their number in ``calls_<version>.json``."""
+        """Store ``failed_requests_<version>``. ``calls_<version>.json`` counts them, and all runs' throttled calls."""
         table = self._outputs.table(f"failed_requests_{self.version}")
         failed = replied.requests.where("error IS NOT NULL").select("transaction_id", "attempts", "error")
         if replied.failures:
@@ -93,7 +99,8 @@ class Replies:
             table.replace(failed)
         else:
             table.adopt([], failed.schema)
-        self._outputs.report(f"calls_{self.version}", {**self.origin, "failed_requests": replied.failures})
+        pacing = {name: self.table.notes.get(name) for name in ("throttled_calls", "granted_per_minute")}
+        self._outputs.report(f"calls_{self.version}", {**self.origin, "failed_requests": replied.failures, **pacing})
 
     def final(self) -> DataFrame:
         """One row per request of any run: its answer, or else one of its failures, which has an ``error``."""
@@ -108,7 +115,7 @@ class Replies:
         shares = self._model.shares(OVERLAPPING_PORTIONS, spark.sparkContext.defaultParallelism)
         size = shares[0].requests_per_commit
         if not self.table.exists:
-            self.table.adopt([], self._replies_to(requests, self._model, run).schema, **self.origin)
+            self.table.adopt([], self._replies_to(requests, self._model, run).drop(*PACING_COLUMNS).schema)
         nearby = covering_ranges(rows, "transaction_id") if self.table.folders else F.lit(False)
         stored = self.table.read(F.isnull("error") & nearby)
         matched = requests.join(stored.select(*REQUEST_KEY, *REPLY_COLUMNS, "run"), REQUEST_KEY, "left")
@@ -132,14 +139,19 @@ class Replies:
     def _ask(self, requests: DataFrame, model: ModelService, run: int) -> dict[str, int]:
         """Make the calls and commit the replies. Returns their ``failures`` and ``most_copies``."""
         replies, counters = self._replies_to(requests, model, run), Observation()
-        observed = replies.observe(counters, F.expr("count(error) AS failures"), F.expr(_MOST_COPIES))
-        folder = self.table.stage(observed)
+        measures = "count(error) AS failures", "zeroifnull(sum(throttled)) AS throttled", _MOST_COPIES, _GRANTED_PACE
+        stored = replies.observe(counters, *map(F.expr, measures)).drop(*PACING_COLUMNS)
+        folder = self.table.stage(stored)
         with self._committing:
-            self.table.append_staged(folder, replies.schema, **self.origin)
+            pacing = {"throttled_calls": self.table.notes.get("throttled_calls", 0) + counters.get["throttled"]}
+            if pace := counters.get["pace"]:
+                pacing["granted_per_minute"] = round(60 * self._tasks * pace)
+            self.table.append_staged(folder, stored.schema, **self.origin, **pacing)
             self.table.merge_appends()
         return counters.get
 
     def _replies_to(self, requests: DataFrame, model: ModelService, run: int) -> DataFrame:
         guidance = (column.alias(name) for name, column in guidance_columns(self.version).items())
-        replies = infer(requests, self._template.prompt(), model, keep=["facts", *guidance, "copies"])
+        pace = self.table.notes.get("granted_per_minute", math.inf) / 60 / self._tasks
+        replies = infer(requests, self._template.prompt(), model, ["facts", *guidance, "copies"], pace)
         return replies.withColumn("run", F.lit(run))

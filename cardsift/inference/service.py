@@ -70,7 +70,8 @@ class ModelService:
     Attributes:
         connect: Makes a client. It is called on the executors, once per calling thread.
         name: Says which model answered. Stored replies are reused under the same name only, so give each its own.
-        max_attempts: Tries per request, the first one included.
+        max_attempts: Tries per request, the first one included and throttled ones not.
+        patience_seconds: Once a task has gone this long without any answer, throttled tries count too.
         backoff_seconds: The longest wait after a first failure; it doubles with each further one.
         max_concurrent_calls: The most calls in flight; by default ``calls_per_task`` for each core.
         calls_per_task: Calls that one task keeps in flight, since a task that waits for the network idles its core.
@@ -86,6 +87,7 @@ class ModelService:
     temperature: float = TEMPERATURE
     max_tokens: int = MAX_OUTPUT_TOKENS
     max_attempts: int = 3
+    patience_seconds: float = 300
     backoff_seconds: float = 1.0
     max_concurrent_calls: int | None = None
     calls_per_task: int = 1

@@ -4,6 +4,7 @@ They reply as untidily as a real model does. Their labels say nothing about how
 """
 
 import re
+import time
 from collections import Counter
 from functools import partial
 
@@ -43,6 +44,22 @@ class ScoreClient:
         return _reply(request, "Suspicious" if score >= SUSPICIOUS_FROM else "LEGIT")
 
 
+class RationedClient(ScoreClient):
+    """Goes by the score, but grants only so many ``calls`` in each period of ``seconds`` and throttles the others."""
+
+    def __init__(self, calls: int = 500, seconds: float = 0.1):
+        self._calls, self._seconds = calls, seconds
+        self._left, self._renewal = 0, time.monotonic()
+
+    def __call__(self, request: Request) -> dict:
+        if (now := time.monotonic()) >= self._renewal:
+            self._left, self._renewal = self._calls, now + self._seconds
+        if not self._left:
+            raise CallError("too many requests", retry_after=self._renewal - now, throttled=True)
+        self._left -= 1
+        return super().__call__(request)
+
+
 class FlakyClient:
     """Goes by the merchant's risk tier, with faults that depend on the request id modulo 100.
 
@@ -69,6 +86,7 @@ _stand_in = partial(ModelService, name=STAND_IN_NAME, backoff_seconds=0, request
 
 BY_TIER = _stand_in(TierClient)
 BY_SCORE = _stand_in(ScoreClient)
+RATIONED = _stand_in(RationedClient)
 FLAKY = _stand_in(FlakyClient, max_failures_in_a_row=None)
 
 FOR_VERSION = {"v1": BY_TIER, "v2": BY_SCORE, "v3": BY_SCORE}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.clock import period_number
 from cardsift.functions.labels import LABELS
 from cardsift.functions.prompts import TEMPLATES
 from cardsift.functions.replies import CONTEXT_WINDOW_TOKENS
@@ -90,6 +91,27 @@ def reliability(calls: DataFrame) -> DataFrame:
     return endings.join(_latency_percentiles(once.where("succeeded"), 50, 99), "model_version", "left")
 
 
+def throttling_by_load(calls: DataFrame, tolerated_share: float) -> DataFrame:
+    """The distinct calls by how many their clock minute held, in classes from ``load_from`` to just under twice that.
+
+    A class ``is_safe`` if neither it nor a lighter one had more than the tolerated share of its calls throttled.
+    """
+    marked = calls.select("call_id", period_number("called_at", 60).alias("minute"), "error_code").distinct()
+    minutes = marked.groupBy("minute").agg(
+        F.expr("count(1) AS calls"),
+        F.expr("count_if(error_code = 'throttled') AS throttled"),
+        F.expr("count_if(error_code IS NULL) AS answered"),
+    )
+    classes = minutes.groupBy(F.expr("shiftleft(1L, length(bin(calls)) - 1) AS load_from")).agg(
+        F.expr("count(1) AS minutes"),
+        F.expr("sum(calls) AS calls"),
+        F.expr("sum(throttled) / sum(calls) AS throttled_share"),
+        F.expr("avg(answered) AS answered_per_minute"),
+    )
+    # There are at most 63 classes.
+    return classes.withColumn("is_safe", F.expr("max(throttled_share) OVER (ORDER BY load_from)") <= tolerated_share)
+
+
 def _latency_percentiles(calls: DataFrame, *percents: int) -> DataFrame:
     """Nearest-rank percentiles from a histogram of whole milliseconds, so the calls themselves are never sorted."""
     histogram = calls.where("latency_ms IS NOT NULL").groupBy("model_version", "latency_ms").count()

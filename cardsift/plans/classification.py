@@ -125,6 +125,20 @@ def infer_with_retries(
     )
 
 
+def classify_under_throttling(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ModelService = stand_ins.RATIONED
+) -> DataFrame:
+    """Label each distinct transaction as version 2 does, through a service whose rate limit is unknown or shared.
+
+    The tasks slow down until their calls go through, and being throttled costs a request none of its tries.
+    ``calls_v2.json`` reports the ``throttled_calls``, and the ``granted_per_minute`` from which a rerun starts.
+    """
+    replies = Replies(Outputs(spark, output_dir), "v2", model)
+    replied = replies.answer(read_input(spark, data_dir, "card_transactions"))
+    replies.record_failures(replied)
+    return classification.as_predictions(replied.requests, "v2")
+
+
 def classify_with_hosted_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ModelService | None = None
 ) -> DataFrame:

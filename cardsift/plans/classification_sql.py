@@ -81,3 +81,5 @@ RETRIED_REQUESTS = f"""
            CASE WHEN r IN (0, 10) THEN 0 WHEN classification = 'LEGIT' THEN 3 ELSE 5 END::BIGINT AS output_tokens,
            r = 0 AS failed, if(r = 0, 'CallError: the service is unavailable', NULL) AS error_message
     FROM (SELECT *, (transaction_id % 100 + 100) % 100 AS r FROM {sql.TRANSACTIONS})"""
+
+DISTINCT_RULE_GUIDED_PREDICTIONS = f"SELECT DISTINCT * FROM ({RULE_GUIDED_PREDICTIONS})"

@@ -27,3 +27,8 @@ def reply_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_reliability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each version's retries, lost requests, calls paid twice, and median and 99th-percentile latency."""
     return usage.reliability(read_input(spark, data_dir, "model_calls"))
+
+
+def throttling_by_load_report(spark: SparkSession, data_dir: str, *, tolerated_share: float = 0.05) -> DataFrame:
+    """Show how throttling rises with the calls per minute of all versions together, to choose a quota for new runs."""
+    return usage.throttling_by_load(read_input(spark, data_dir, "model_calls"), tolerated_share)

@@ -66,3 +66,14 @@ CALL_RELIABILITY = f"""
     SELECT * EXCLUDE (waits), waits[ceil(0.5 * len(waits))::INT] AS p50_latency_ms,
            waits[ceil(0.99 * len(waits))::INT] AS p99_latency_ms
     FROM counted"""
+
+THROTTLING_BY_LOAD = f"""
+    WITH loaded AS (
+        SELECT *, date_trunc('minute', called_at) AS minute, count(*) OVER (PARTITION BY minute) AS load
+        FROM (SELECT DISTINCT * FROM model_calls)),
+    classes AS (
+        SELECT (2 ** floor(log2(load)))::BIGINT AS load_from, count(DISTINCT minute) AS minutes, count(*) AS calls,
+               {sql.count("error_code = 'throttled'")} / calls AS throttled_share,
+               {sql.count("error_code IS NULL")} / minutes AS answered_per_minute
+        FROM loaded GROUP BY load_from)
+    SELECT *, bool_and(throttled_share <= 0.05) OVER (ORDER BY load_from) AS is_safe FROM classes"""

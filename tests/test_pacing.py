@@ -2,6 +2,8 @@
 
 import time
 from collections import deque
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,8 @@ from cardsift.inference import stand_ins
 from cardsift.inference.calls import infer
 from cardsift.inference.pacing import Pacer
 from cardsift.inference.service import CallError, ModelService
-from cardsift.plans.classification import classify_model_only
+from cardsift.plans.classification import classify_model_only, classify_under_throttling
+from cardsift.sources.outputs import Outputs
 from tests.awkward import reply
 from tests.support import CallLog, payment, write_tables
 
@@ -86,6 +89,47 @@ def test_after_one_throttled_call_all_threads_of_the_task_pause_and_slow_down(sp
     assert (later[-1] - later[0]) / (len(later) - 1) >= 1.7 / 40
 
 
+def test_a_rate_that_is_handed_on_is_kept_from_the_first_call_and_still_rises():
+    clock = Clock()
+    pacer = clock.pacer(rate=10)
+    assert clock.call_for(3, pacer, 20) == (pytest.approx(32, abs=2), 0)
+    assert clock.call_for(20, pacer, 20)[1] == 0 and pacer.rate > 15
+
+
+def test_throttled_tries_are_free_until_the_service_has_been_silent_for_too_long(spark):
+    def connect(refusals):
+        left = iter(range(refusals))
+
+        def answer(request):
+            if next(left, None) is None:
+                return LEGIT
+            raise CallError("slow down", retry_after=0.05, throttled=True)
+
+        return answer
+
+    request, model = spark.range(1).toDF("transaction_id"), ModelService(partial(connect, 3), "made-up", max_attempts=2)
+    for patience, expected in {60: ("LEGIT", 4, 3), 0: (None, 2, 2)}.items():
+        answered = infer(request, F.lit("?"), replace(model, patience_seconds=patience, backoff_seconds=0))
+        assert answered.select("classification", "attempts", "throttled").collect() == [expected]
+
+
+def test_a_later_run_starts_from_the_rate_that_was_granted(spark, tmp_path):
+    outputs, service = Outputs(spark, f"{tmp_path}/output"), partial(stand_ins.RationedClient, calls=10, seconds=0.25)
+    log = CallLog(tmp_path)
+    model = log.watch(ModelService(service, "made-up", max_attempts=1, max_concurrent_calls=1))
+
+    def run(transactions):
+        folder = write_tables(tmp_path / str(transactions), card_transactions=map(payment, range(transactions)))
+        labels = classify_under_throttling(spark, folder, outputs.folder, model=model).select("classification")
+        assert labels.collect() == [("LEGIT",)] * transactions
+        return outputs.load("calls_v2")
+
+    first, second = run(150), run(160)
+    assert 0 < first["throttled_calls"] == second["throttled_calls"] and 600 <= first["granted_per_minute"] <= 3_600
+    later = [call["start"] for call in log.calls() if call["id"] >= 150]
+    assert len(later) == 10 and max(later) - min(later) >= 8 * 60 / first["granted_per_minute"]
+
+
 @pytest.mark.parametrize(("concurrent", "per_task", "cores"), [(7, 1, 16), (64, 8, 6), (3, 8, 4), (None, 2, 10)])
 def test_shares_of_a_model_add_up_to_its_limits(concurrent, per_task, cores):
     limits = {"requests_per_minute": 600, "tokens_per_minute": 9_000}
