@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.money import cents, whole_cents
+from cardsift.operators.features import with_velocity
 from cardsift.operators.spans import checked_spans, presence_steps, total_within, with_expiries
 from cardsift.operators.timeline import Running, cut_slices, with_running
 from cardsift.session import run_together
@@ -52,3 +53,17 @@ def recent_activity(events: DataFrame, hours: int | Sequence[int]) -> DataFrame:
     stacked = f"stack({len(spans)}, {per_span}) AS (span_hours, {', '.join(_MEASURES)})"
     features = by_customer.join(by_device, "auth_id").selectExpr("auth_id", stacked)
     return features.withColumn("amount_cents", whole_cents("amount_cents"))
+
+
+def velocity_spikes(events: DataFrame, burst_hours: int, usual_hours: int, factor: float, least: int) -> DataFrame:
+    """The distinct events at which a customer is ``factor`` times as busy as they usually are, with both velocities.
+
+    At ``least`` that many events must lie within ``burst_hours``. They are set against the number ``expected`` from the
+    rest of the ``usual_hours``, counted with one event more so that a dormant customer has a rate too.
+    """
+    if burst_hours >= usual_hours:
+        raise ValueError("burst_hours must be fewer than usual_hours")
+    counted = with_velocity(events, [burst_hours, usual_hours])
+    burst, usual = F.col(f"velocity_{burst_hours}h"), F.col(f"velocity_{usual_hours}h")
+    expected = (usual - burst + 1) * burst_hours / (usual_hours - burst_hours)
+    return counted.withColumn("expected", expected).where((burst >= least) & (burst >= factor * F.col("expected")))

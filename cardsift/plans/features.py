@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import features
-from cardsift.operators.activity import recent_activity
+from cardsift.operators.activity import recent_activity, velocity_spikes
 from cardsift.operators.scoring import with_risk_score
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
@@ -32,6 +32,23 @@ def build_activity_features(
     return Outputs(spark, output_dir).store("activity_features", activity)
 
 
+def flag_velocity_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    burst_hours: int = 1,
+    usual_hours: int = 168,
+    factor: float = 20,
+    min_attempts: int = 4,
+) -> DataFrame:
+    """List the authorizations in bursts that are far beyond the customer's own rate over the past week.
+
+    A fixed limit on the day's velocity flags a corporate customer always, and a card tester only after many tries.
+    """
+    events = read_input(spark, data_dir, "auth_events").select("auth_id", "customer_id", "ts")
+    return velocity_spikes(events, burst_hours, usual_hours, factor, min_attempts)
+
+
 def derive_device_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, for each authorization, the customer's last known device and whether this one is another."""
     events = read_input(spark, data_dir, "auth_events").select("auth_id", "customer_id", "ts", "device_id")

@@ -36,3 +36,11 @@ _ACTIVITY_IN_SPAN = f"""
            on_device AS (PARTITION BY device_id ORDER BY ts RANGE INTERVAL {{0}} HOURS PRECEDING)"""
 
 RECENT_ACTIVITY = " UNION ALL ".join(map(_ACTIVITY_IN_SPAN.format, (1, 24, 168)))
+
+VELOCITY_SPIKES = f"""
+    SELECT auth_id, customer_id, ts,
+           count(*) OVER (PARTITION BY customer_id ORDER BY ts RANGE INTERVAL 1 HOUR PRECEDING) AS velocity_1h,
+           count(*) OVER (PARTITION BY customer_id ORDER BY ts RANGE INTERVAL 168 HOURS PRECEDING) AS velocity_168h,
+           (velocity_168h - velocity_1h + 1) / 167 AS expected
+    FROM {sql.EVENTS} WHERE customer_id IS NOT NULL
+    QUALIFY velocity_1h >= 4 AND velocity_1h >= 20 * expected"""

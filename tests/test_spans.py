@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsift.operators.features import with_velocity
 from cardsift.operators.spans import presence_steps
 from cardsift.operators.timeline import cut_slices, with_slices
-from cardsift.plans.features import build_activity_features, derive_velocity
+from cardsift.plans.features import build_activity_features, derive_velocity, flag_velocity_spikes
 from cardsift.sources.outputs import Outputs
 from tests.support import assert_same_rows, plan_of, write_tables
 
@@ -83,6 +83,17 @@ def test_activity_in_spans_that_are_no_multiples_of_each_other(spark, events, fo
     assert_same_rows(Outputs(spark, str(tmp_path)).table("activity_features").read().collect(), expected)
 
 
+def test_a_burst_is_a_spike_for_a_quiet_customer_and_none_for_one_who_is_always_busy(spark, tmp_path):
+    minutes = {1: range(0, 20_160, 10), 2: [0, 12_000, *range(20_000, 20_005)], None: range(20_000, 20_009)}
+    log = [
+        {"auth_id": 3 * minute + (key or 0), "customer_id": key, "ts": datetime(2025, 3, 1) + timedelta(minutes=minute)}
+        for key, own in minutes.items()
+        for minute in own
+    ]
+    spikes = flag_velocity_spikes(spark, write_tables(tmp_path, auth_events=log * 2)).where("ts >= '2025-03-08'")
+    assert_same_rows(spikes.drop("auth_id", "ts").collect(), [(2, 4, 5, 2 / 167), (2, 5, 6, 2 / 167)])
+
+
 def test_a_busy_pair_shrinks_to_its_comings_and_goings_and_a_terminal_is_cut_small(spark):
     time = "TIMESTAMP_NTZ '2025-01-01 00:00:00' + id * INTERVAL 1 SECOND AS ts"
     device = "if(id % 3 = 0, 'terminal', string(id)) AS device_id"
