@@ -53,6 +53,7 @@ SQL_OF_JOB = {
     labels.derive_fraud_history: labels_sql.FRAUD_HISTORY,
     releases.republish_results: releases_sql.RELEASE_CHANGES,
     features.derive_velocity: features_sql.VELOCITIES,
+    features.flag_velocity_spikes: features_sql.VELOCITY_SPIKES,
     features.build_activity_features: features_sql.RECENT_ACTIVITY,
     features.derive_device_change: features_sql.DEVICE_CHANGES,
     features.derive_account_age: features_sql.ACCOUNT_AGES,
@@ -63,6 +64,7 @@ SQL_OF_JOB = {
     profiles.backtest_history_profiles: profiles_sql.PROFILE_BACKTEST,
     profiles.placebo_profile_backtest: profiles_sql.PLACEBO_BACKTEST,
     profiles.stale_profile_report: profiles_sql.STALE_PROFILES,
+    profiles.audit_profile_lookups: profiles_sql.DOUBTFUL_LOOKUPS,
     scoring.score_operational: scoring_sql.OPERATIONAL_SCORES,
     scoring.score_behavioral: scoring_sql.BEHAVIORAL_SCORES,
     scoring.score_rule_sets: scoring_sql.RULE_SET_SCORES,
@@ -74,6 +76,7 @@ SQL_OF_JOB = {
     classification.classify_with_profiles: classification_sql.PROFILE_GUIDED_PREDICTIONS,
     classification.resume_classification: classification_sql.RESUMED_CLASSIFICATIONS,
     classification.infer_with_retries: classification_sql.RETRIED_REQUESTS,
+    classification.classify_under_throttling: classification_sql.DISTINCT_RULE_GUIDED_PREDICTIONS,
     classification.render_prompts: classification_sql.PROMPTS,
     classification.forecast_token_budget: classification_sql.TOKEN_BUDGET,
     experiment.run_experiment: experiment_sql.EXPERIMENT_TOTALS,
@@ -101,6 +104,7 @@ SQL_OF_JOB = {
     model_service.token_usage_report: model_service_sql.TOKEN_USAGE,
     model_service.reply_quality_audit: model_service_sql.REPLY_VERDICTS,
     model_service.call_reliability_report: model_service_sql.CALL_RELIABILITY,
+    model_service.throttling_by_load_report: model_service_sql.THROTTLING_BY_LOAD,
     rules.rule_effectiveness: rules_sql.RULE_EFFECTIVENESS,
     rules.rule_ablation: rules_sql.RULE_ABLATION,
     rules.label_leakage_audit: rules_sql.BANDS_AGAINST_TRUTH,
