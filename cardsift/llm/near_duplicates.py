@@ -35,6 +35,7 @@ from cardsift.llm.frames import (
 )
 from cardsift.llm.hyperminhash import BUCKETS, REGISTER, SHINGLE, band_width, estimate_jaccard, shingle_set, sketch
 from cardsift.operators.components import connected_components
+from cardsift.operators.skew import lookup
 from cardsift.session import run_together
 from cardsift.sources.scratch import materialized
 
@@ -235,7 +236,7 @@ def _merge(nodes: DataFrame, jobs: DataFrame, sets: DataFrame, similarity: Simil
     jobs = materialized(jobs)
     if jobs.isEmpty():
         return nodes
-    supplied = sets.join(F.broadcast(jobs) if are_few(jobs) else jobs, "node")
+    supplied = sets.join(F.broadcast(jobs), "node") if are_few(jobs) else lookup(jobs, sets, ["node"], "job")
     links = materialized(supplied.groupBy("job").applyInArrow(compare, "a bigint, b bigint"))
     leaders = connected_components(links.coalesce(max(math.ceil(links.count() / LINKS_PER_TASK), 1)))
     led = attach(nodes, leaders.withColumnRenamed("node", "component"), "component", "node")

@@ -9,13 +9,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm.frames import small_batches, spread, text_or_empty, unwrapped, wrapped
 from cardsift.llm.tokenizer import id_column, shared_encoder
 from cardsift.llm.two_fit import plan_bins
 from cardsift.operators.rows import collect_summary, literal_table
+from cardsift.operators.skew import hot_keys
 from cardsift.sources.scratch import materialized
 
 # Pieces are ranked in about this many lanes of equal size, so a frequent length is spread over many tasks.
@@ -54,8 +55,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and ``offset`` in the sequence to rows of ``doc_id``, ``piece``, ``length``.
 
     Other columns are carried along, and any named like the two new ones are replaced. Every row gets a place of its
-    own, null and repeated ids included; rows that tie on all three columns may swap places between runs. An empty table
-    gives no rows. A length that is null or outside 1 to ``capacity`` is an error.
+    own, null and repeated ids included. Rows that tie on all three columns may change places between runs, and a crowd
+    of them is spread over many tasks. An empty table gives no rows. A length that is null or outside 1 to ``capacity``
+    is an error.
     """
     with small_batches(pieces.sparkSession):
         pieces = materialized(pieces, "zstd")
@@ -66,7 +68,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slot_fields = "length bigint, first_rank bigint, end_rank bigint, copies int, first_bin bigint, first_offset bigint"
     slots = literal_table(pieces.sparkSession, _slots(counts, capacity), slot_fields)
     placed = (
-        _ranked(wrapped(pieces, "doc_id", "piece", "length"), counts)
+        _ranked(wrapped(pieces, "doc_id", "piece", "length", _lot(pieces)), counts)
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_bin + (rank - first_rank) DIV copies"))
@@ -102,12 +104,19 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
         first_bin += bins
 
 
+def _lot(stored: DataFrame) -> Column:
+    """What deals a piece to its lane: a hash of its name, and where a crowd shares that, its place in its file too."""
+    name = F.xxhash64("doc_id", "piece")
+    place = F.when(name.isin(*hot_keys(stored, name)), stored.metadataColumn("_metadata")["row_index"])
+    return F.xxhash64("doc_id", "piece", place).alias("lot")
+
+
 def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Add ``rank``, gapless from 0 within each length. There are at most ``RANKING_LANES + len(counts)`` lanes."""
     total = sum(counts.values())
     shares = ((length, -(-count * RANKING_LANES // total)) for length, count in counts.items())
     lanes = literal_table(pieces.sparkSession, shares, "length bigint, lanes int")
-    dealt = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), "lanes"))
+    dealt = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod("lot", "lanes"))
     starts, ranked = [], Counter()
     for length, lane, count in sorted(dealt.groupBy("length", "lane").count().collect()):
         starts.append((length, lane, ranked[length]))

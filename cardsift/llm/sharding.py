@@ -5,7 +5,7 @@ measured exactly, and each overfull one is sampled and cut again: one too large
 its shard. Consecutive ranges make up a shard, so no task ever holds a whole shard.
 
 Records with equal keys stay in one shard unless they alone exceed a mean shard; then they are divided by their ids.
-Everything here is a DataFrame expression, and only one row per range is ever collected.
+Everything here is a DataFrame expression. Only one row per range is collected, and the ranges' number is bounded.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,7 @@ from cardsift.functions.hashing import uniform_draw
 from cardsift.functions.literals import count_up_to
 from cardsift.llm.frames import unwrapped, wrapped
 from cardsift.operators.rows import computed_once, literal_table
+from cardsift.operators.skew import hot_keys
 from cardsift.sources.scratch import materialized
 
 # A record's place is (key, tie). Ties are hashes from 0 up, so these two lie before and after all records of a key.
@@ -31,28 +32,30 @@ _FEWEST_CUTS, _MOST_CUTS = 20, 4_096
 class ShardLayout:
     """Each end of a shard is off by at most ``tolerance`` of the mean shard size, or by half the records of a key.
 
-    A range is sorted by one task. It holds at most ``range_bytes`` and at most ``1 / min_ranges`` of the table.
+    A range is sorted by one task. It holds at most ``range_bytes`` and at most ``1 / min_ranges`` of the table, but is
+    not cut for its size below ``1 / max_ranges``. So a table of any size has a few times ``max_ranges`` at the most.
     """
 
     shards: int
     tolerance: float = 0.002
     range_bytes: int = 1 << 30
     min_ranges: int = 256
+    max_ranges: int = 16_384
 
 
 def assign_shards(records: DataFrame, key: Column, size: Column, record_id: Column, layout: ShardLayout) -> DataFrame:
     """Add ``shard``, which never falls as ``key`` rises, and ``slot``, gapless from 0 in order of the key.
 
     The key is a whole number, or else is ordered as text; null comes first. A size that is null or under 1 counts as 1.
-    Rows that agree in key and id, null or not, cannot be divided and get consecutive slots. Columns named ``shard`` or
-    ``slot`` are replaced. Shards stay empty where records are too few or too large, and an empty table gives no rows.
+    Rows that agree in key and id, null or not, get consecutive slots; a crowd of them is divided like different rows.
+    Columns named ``shard`` or ``slot`` are replaced. Shards stay empty where records are too few or too large, and an
+    empty table gives no rows.
     """
     if layout.shards < 1:
         raise ValueError("There must be at least one shard")
     key_type = "bigint" if isinstance(records.select(key).schema[0].dataType, IntegralType) else "string"
-    place = F.struct(key.cast(key_type).alias("key"), F.shiftrightunsigned(F.xxhash64(record_id), 2).alias("tie"))
-    weight = F.greatest(size.cast("bigint"), F.lit(1))
-    places = materialized(records.select(place.alias("place"), weight.alias("size")))
+    weight = F.greatest(size.cast("bigint"), F.lit(1)).alias("size")
+    rows, places = _told_apart(wrapped(records, _place(key.cast(key_type), record_id), weight))
 
     splitters: list[tuple] = []
     while True:
@@ -65,7 +68,7 @@ def assign_shards(records: DataFrame, key: Column, size: Column, record_id: Colu
         splitters = sorted(found, key=lambda splitter: (splitter[0] is not None, *splitter))
 
     starts = literal_table(records.sparkSession, _starts(ranges, layout), "range int, shard int, first_slot bigint")
-    rows = _with_range(wrapped(records, place.alias("place")), splitters).join(F.broadcast(starts), "range")
+    rows = _with_range(rows, splitters).join(F.broadcast(starts), "range")
     in_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("place"))
     return unwrapped(rows.withColumn("slot", F.col("first_slot") + in_range - 1), "shard", "slot")
 
@@ -81,6 +84,21 @@ def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
+def _place(key: Column, *identity: Column) -> Column:
+    return F.struct(key.alias("key"), F.shiftrightunsigned(F.xxhash64(*identity), 2).alias("tie")).alias("place")
+
+
+def _told_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows, and their stored places and sizes. A crowd in one place is stored whole, each row with a new tie."""
+    places = materialized(rows.select("place", "size"))
+    if not (crowds := hot_keys(places, F.xxhash64("place"))):
+        return rows, places
+    is_crowded = F.xxhash64("place").isin(*crowds)
+    own_place = _place(F.col("place.key"), F.col("place.tie"), F.monotonically_increasing_id())
+    numbered = materialized(rows.where(is_crowded).withColumn("place", own_place))
+    return rows.where(~is_crowded).union(numbered), places.where(~is_crowded).union(numbered.select(places.columns))
+
+
 def _with_range(rows: DataFrame, splitters: list[tuple]) -> DataFrame:
     """Add ``range``, the number of splitters at or before ``place``."""
     fields = f"key {rows.schema['place'].dataType['key'].dataType.simpleString()}, tie bigint"
@@ -111,7 +129,8 @@ def _extents(ranges: list[Row], layout: ShardLayout) -> list[tuple[Row, int, flo
 
 def _overfull(ranges: list[Row], layout: ShardLayout) -> list[tuple[Row, int]]:
     """The ranges to subdivide, and into how many parts."""
-    largest = min(layout.range_bytes, sum(found.size for found in ranges) / layout.min_ranges)
+    total = sum(found.size for found in ranges)
+    largest = max(min(layout.range_bytes, total / layout.min_ranges), total / layout.max_ranges)
     return [
         (found, min(max(int(3 * found.size / largest), _FEWEST_CUTS), _MOST_CUTS))
         for found, _, overflow in _extents(ranges, layout)

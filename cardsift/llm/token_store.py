@@ -39,7 +39,8 @@ def write_token_store(
 
     A block's width fits ``percentile`` percent of its ids. A null or empty text is just the end id; a very long one
     makes a longer segment. Null ids come first, equal ids are ordered by a hash of their text, and repeated rows are
-    all written. Other columns are ignored, and an empty table gives an empty store. An existing store is an error.
+    all written, very many of them by several tasks. Other columns are ignored, and an empty table gives an empty store.
+    An existing store is an error.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
@@ -64,8 +65,10 @@ def write_token_store(
                 )
             written += len(ids)
 
-    order = ["doc_id", F.xxhash64("text")]
+    # Copies of one row may come in any order, so where they were read can part a crowd of them.
+    order = ["doc_id", F.xxhash64("text"), "origin"]
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = texts.withColumn("origin", F.spark_partition_id())
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     writer = ordered.mapInArrow(segments, _SEGMENTS).write.option("parquet.enable.dictionary", False)
     with small_batches(spark):

@@ -73,6 +73,15 @@ def test_one_frequent_length_is_ranked_by_many_tasks(spark):
     assert max(count for _, count in per_task) < 6_000 / 3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_crowd_of_pieces_without_ids_is_ranked_by_many_tasks_and_gets_a_place_each(spark):
+    pieces = spark.range(6_000).selectExpr("if(id % 3 = 0, id, NULL) AS doc_id", "0 AS piece", "8L AS length")
+    placed = pack_pieces(pieces.withColumn("_metadata", F.lit(1)), 64).withColumn("task", F.spark_partition_id())
+    found = placed.collect()
+    assert max(Counter(row.task for row in found).values()) < 6_000 / 3
+    assert sorted(64 * row.sequence_id + row.offset for row in found) == list(range(0, 48_000, 8))
+
+
 def test_nothing_is_packed_from_an_empty_table_and_an_impossible_length_is_refused(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_path(PACKING_TOKENIZER), 8), 8).collect() == []
     with pytest.raises(ValueError, match="from 1 to 8"):

@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.llm import sharding
 from cardsift.llm.sharding import ShardLayout, assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows
 from tests.support import rows_of
@@ -48,6 +49,23 @@ def test_a_key_that_fits_into_a_shard_goes_whole_to_the_shard_of_its_middle(spar
     assert len(by_shard(placed)) == 9
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_crowd_without_ids_is_divided_like_different_rows(spark):
+    columns = "if(id % 2 = 0, id, NULL) AS record", "if(id % 2 = 0, id, 3001) AS key", "10 AS bytes"
+    records = spark.range(6_000, numPartitions=3).selectExpr(*columns)
+    placed = assign_shards(records, F.col("key"), F.col("bytes"), F.col("record"), ShardLayout(8))
+    assert rows_of(placed.select(records.columns)) == rows_of(records)
+    assert [len(rows) for rows in by_shard(placed.collect()).values()] == pytest.approx([750] * 8, abs=4)
+
+
+def test_the_ranges_of_a_table_of_any_size_are_few(spark, monkeypatch):
+    measure, collected = sharding._measure, []
+    monkeypatch.setattr(sharding, "_measure", lambda ranged: collected.append(measure(ranged)) or collected[-1])
+    layout = ShardLayout(2, tolerance=0.05, min_ranges=4, max_ranges=50)
+    assign_shards(spark.range(20_000), F.col("id"), F.lit(1 << 40), F.col("id"), layout)
+    assert max(map(len, collected)) < 5 * layout.max_ranges
+
+
 def test_odd_rows_are_all_written_with_their_columns(spark, tmp_path):
     table = documents(spark, odd_rows(), ["range", "place", "row", "a``b.c", "Shard"])
     assigned = assign_shards(table, F.substring("text", 1, 9), F.length("text"), F.col("doc_id"), ShardLayout(40))

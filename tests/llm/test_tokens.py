@@ -78,6 +78,15 @@ def test_a_store_holds_every_row_in_order_of_id_and_is_readable_anywhere(spark,
         assert unpacked(b"".join(run.ids for run in runs)) == stream[start:stop]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_crowd_of_copies_of_one_row_is_written_by_several_tasks(spark, tmp_path):
+    table = spark.range(4_000, numPartitions=16).selectExpr("if(id % 4 = 0, id, NULL) AS doc_id", "'same' AS text")
+    write_token_store(table, str(tmp_path), tokenizer_path(STORE_TOKENIZER))
+    per_task = spark.read.parquet(f"{tmp_path}/segments").selectExpr("part", "size(doc_ids) AS size").groupBy("part")
+    assert max(size for _, size in per_task.sum("size").collect()) < 1_500
+    assert sorted(row.start for row in read_documents(spark, str(tmp_path)).collect()) == list(range(0, 8_000, 2))
+
+
 def test_an_empty_store_is_readable_and_is_never_overwritten(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_path(STORE_TOKENIZER))
     assert read_documents(spark, str(tmp_path)).collect() == []
