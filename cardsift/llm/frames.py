@@ -104,13 +104,13 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> Data
     return rows.join(F.broadcast(stored), key, "left") if are_few(stored) else lookup(rows, stored, [key], spread_by)
 
 
-def attach_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left join whole documents, on their key ``document``, to the stored ``findings`` about a minority of them.
+def attach_findings(rows: DataFrame, findings: DataFrame, key: str = "document") -> DataFrame:
+    """Left join whole documents, which have their key ``document``, to stored ``findings`` about a minority of them.
 
     Findings too many to broadcast send a Bloom filter ahead, so that little more than their own texts is shuffled.
     """
     if are_few(findings):
-        return rows.join(F.broadcast(findings), "document", "left")
+        return rows.join(F.broadcast(findings), key, "left")
     if findings.count() <= MAX_SIFTED_KEYS:
-        return bloom.sifted_lookup(rows, findings, "document", "document")
-    return lookup(rows, findings, ["document"], "document")
+        return bloom.sifted_lookup(rows, findings, key, "document")
+    return lookup(rows, findings, [key], "document")

@@ -21,23 +21,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.llm.common_words import choose_words, copy_weights, shortlists
 from cardsift.llm.frames import attach, attach_findings, document_key, spread, text_or_empty, unwrapped, wrapped
-from cardsift.llm.text_measures import (
-    CHARACTER_CLASSES,
-    NO_SCRIPT,
-    split_at_white_space,
-    with_measures,
-    with_word_counts,
-)
-from cardsift.operators.rows import computed_once, first_per_group
+from cardsift.llm.text_measures import CHARACTER_CLASSES, NO_SCRIPT, with_measures, with_word_counts, word_fences
+from cardsift.operators.rows import computed_once
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = ("document", "lang", "script", *BASE_COLUMNS, "n_chars", "class_counts", "word_counts")
 
-# Longer words are many and seldom common, so they are first counted together in this many pools.
-SHORT_WORD_BYTES = 5
-LONG_WORD_POOLS = 4_096
 # Near copies are recognised by this many of a text's five-word windows: those with the least hashes.
 SKETCH_WINDOWS = 16
 
@@ -128,58 +121,40 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    """Every row's counts, and its ``weight`` in the references."""
-    texts = spread(documents).select(_key(documents), _language(documents), text_or_empty().alias("text"))
-    sketch = F.slice(F.array_distinct(F.sort_array("windows")), 1, SKETCH_WINDOWS).alias("sketch")
-    columns = ("document", "lang", "script", *BASE_COLUMNS, "n_chars", "class_counts")
-    measured = materialized(with_measures(texts).select(*columns, sketch))
-    weights = _copy_weights(measured)
-
-    common = _common_words(attach_findings(texts, weights).fillna({"weight": 1.0}), rules)
-    counted = with_word_counts(lookup(texts, common, ["lang"], "document"), rules.common_words)
-    word_counts = materialized(counted.select("document", "word_counts").distinct())
-    rows = lookup(measured.select(*columns), word_counts, ["document"], "document")
-    return materialized(attach(rows, weights, "document", "document").fillna({"weight": 1.0}))
-
+    """Every row's measures, its ``word_counts`` of its language's common words, and its ``weight`` in the references.
 
-def _copy_weights(measured: DataFrame) -> DataFrame:
-    """The ``weight`` of each ``document`` that has copies in its language: one over their number.
-
-    Equal rows share the weight of their text. A text has as many near copies as hold each of the most widespread third
-    of its sketch, so a few edits hide no copy and a common line makes none. No pairs are formed.
+    That takes two scans: one for the shortlists and one for all measures. Only where copies have crowded the true
+    common words out of a language's shortlist are its texts set aside and counted again, by their weights.
     """
-    texts = materialized(measured.groupBy("document.text_hash", "lang", "sketch").count())
-    windows = texts.select("*", F.explode_outer("sketch").alias("window"))
-    marks = windows.selectExpr("text_hash", "count", "xxhash64(lang, coalesce(window, text_hash)) AS mark")
-    shared = materialized(marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1"))
-    per_text = attach(marks, shared, "mark", "text_hash").groupBy("text_hash").agg(
-        F.expr("max(count) AS count"), F.expr("sort_array(collect_list(coalesce(holders, 1)), false) AS holders")
-    )
-    weights = per_text.selectExpr("text_hash", "1 / count / holders[size(holders) DIV 3] AS weight").where("weight < 1")
-    rows = attach(measured.select("document", "document.text_hash"), materialized(weights), "text_hash", "document")
-    return materialized(rows.select("document", "weight").dropna(subset="weight").distinct())
-
-
-def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The commonest words of any length. A pool's count bounds its words', so only a pool that could win is opened."""
-    words = texts.select("lang", "weight", F.explode(split_at_white_space(F.col("text"))).alias("word"))
-    pool = F.when(F.octet_length("word") > SHORT_WORD_BYTES, F.pmod(F.hash("word"), LONG_WORD_POOLS))
-    words = words.where("lang IS NOT NULL AND word != ''").withColumn("pool", pool)
-    count = F.round(F.sum("weight"), 3).alias("count")
-
-    def leading(counts: DataFrame) -> DataFrame:
-        ranked = counts.select("lang", "word", "count", F.col("word").rlike(r"^[\p{L}\p{M}]+$").alias("of_letters"))
-        order = [F.desc("of_letters"), F.desc("count"), "word"]
-        return materialized(first_per_group(ranked, ["lang"], order, rules.common_words, "rank"))
-
-    pooled = materialized(words.groupBy("lang", "pool", F.expr("if(pool IS NULL, word, NULL) AS word")).agg(count))
-    best = leading(pooled.where("pool IS NULL"))
-    to_beat = best.where(f"rank = {rules.common_words} AND of_letters").selectExpr("lang", "count AS least")
-    pools = pooled.where("pool IS NOT NULL").join(to_beat, "lang", "left").where("count >= coalesce(least, 0)")
-    if not pools.isEmpty():
-        long = words.join(materialized(pools), ["lang", "pool"], "left_semi").groupBy("lang", "word").agg(count)
-        best = leading(long.unionByName(best.select(long.columns)))
-    return materialized(best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words")))
+    texts = spread(documents).select(_key(documents), _language(documents), text_or_empty().alias("text"))
+    texts = texts.select("*", "document.text_hash")
+    listed = shortlists(texts.withColumn("weight", F.lit(1.0)), rules.common_words)
+    sketch = F.slice(F.array_distinct(F.sort_array("windows")), 1, SKETCH_WINDOWS).alias("sketch")
+    sketched = materialized(_counted(texts, listed).select(*_MEASURES, "text_hash", sketch))
+    weights = copy_weights(sketched)
+    weighted = attach(sketched, weights, "text_hash", "document").fillna({"weight": 1.0})
+    rows = materialized(weighted.select(*_MEASURES, "weight"))
+    chosen = choose_words(rows, listed, rules.common_words)
+    settled, crowded = _of_chosen_words(rows, chosen, rules), chosen.where("NOT proven")
+    if crowded.isEmpty():
+        return settled
+
+    theirs = lookup(texts, crowded.select("lang", "proven"), ["lang"], "document").where("NOT proven")
+    theirs = spread(materialized(attach_findings(theirs, weights, "text_hash").fillna({"weight": 1.0}), "zstd"))
+    listed = shortlists(theirs, rules.common_words)
+    again = materialized(_counted(theirs, listed).select(rows.columns))
+    mended = _of_chosen_words(again, choose_words(again, listed, rules.common_words), rules)
+    return settled.where("proven IS NOT false").union(mended)
+
+
+def _counted(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    fences = listed.select("lang", word_fences(F.col("shortlist")).alias("fences"))
+    return with_word_counts(with_measures(lookup(texts, fences, ["lang"], "document")))
+
+
+def _of_chosen_words(rows: DataFrame, chosen: DataFrame, rules: QualityRules) -> DataFrame:
+    counts = f"transform(sequence(0, {rules.common_words - 1}), rank -> zeroifnull(word_counts[get(places, rank)]))"
+    return lookup(rows, chosen, ["lang"], "document").withColumn("word_counts", F.expr(counts))
 
 
 def _writing() -> Column:

@@ -31,6 +31,11 @@ def split_at_white_space(text: Column) -> Column:
     return F.split(_with_plain_spaces(text), " ")
 
 
+def word_hash(word: Column) -> Column:
+    """An odd 64-bit number."""
+    return F.xxhash64(word).bitwiseOR(1)
+
+
 def with_measures(texts: DataFrame) -> DataFrame:
     """To rows of a non-null ``text``, add working columns and these measures.
 
@@ -39,7 +44,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``class_counts``: an array that follows ``CHARACTER_CLASSES``.
     - ``script``: ``LATIN`` if at least half of the letters are, else that of the median other letter, or ``NO_SCRIPT``.
-    - ``windows``: the hashes of all five-word windows.
+    - ``words``, ``windows``: the hashes of all words and of all five-word windows.
     """
     rows = computed_once(
         texts,
@@ -47,7 +52,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
         spaces=F.expr("octet_length(text) - octet_length(replace(text, ' '))"),
         # Little of most texts is left without a to z and spaces, so counting classes in the rest is cheap.
         rest=F.regexp_replace("text", "[a-z ]+", ""),
-        hashes=F.transform(split_at_white_space(F.col("text")), lambda word: F.xxhash64(word)),
+        hashes=F.transform(split_at_white_space(F.col("text")), word_hash),
         lines=F.expr(r"filter(split(text, '\n'), line -> line RLIKE r'\S')"),
     )
     classes = {name: _count_in_rest(characters) for name, characters in CHARACTER_CLASSES.items()}
@@ -58,7 +63,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
         class_counts=F.array(*classes.values()),
         n_symbols=_count_in_rest(SYMBOLS).cast("bigint"),
         n_dup_lines=F.expr("bigint(size(lines) - size(array_distinct(lines)))"),
-        words=F.expr("array_remove(hashes, xxhash64(''))"),
+        words=F.array_remove("hashes", word_hash(F.lit(""))),
         foreign=F.regexp_replace("rest", r"[\x{0}-\x{36F}\p{IsLatin}[^\p{L}\p{M}]]+", ""),
     )
     counted = {name: F.col("class_counts")[place] for place, name in enumerate(CHARACTER_CLASSES)}
@@ -71,19 +76,20 @@ def with_measures(texts: DataFrame) -> DataFrame:
     return _with_repeat_words(rows)
 
 
-def with_word_counts(texts: DataFrame, n_common_words: int) -> DataFrame:
-    """To rows of a non-null ``text`` and up to so many ``common_words``, add the array of their ``word_counts``."""
-    # With doubled spaces every word has its own on both sides, so it can be counted without splitting the text.
-    space = F.lit(" ")
-    doubled = F.replace(_with_plain_spaces(F.col("text")), space, F.lit("  "))
-    rows = computed_once(texts, spaced=F.concat(space, doubled, space))
+def word_fences(words: Column) -> Column:
+    """The even numbers just under and just over each word's hash."""
+    return F.flatten(F.transform(F.transform(words, word_hash), lambda odd: F.array(odd - 1, odd + 1)))
 
-    def count(place: Column) -> Column:
-        word = F.concat(space, F.get("common_words", place), space)
-        removed = F.octet_length("spaced") - F.octet_length(F.replace("spaced", word))
-        return F.coalesce((removed / F.octet_length(word)).cast("int"), F.lit(0))
 
-    return computed_once(rows, word_counts=F.transform(F.lit(list(range(n_common_words))), count))
+def with_word_counts(measured: DataFrame) -> DataFrame:
+    """To rows from ``with_measures``, add ``word_counts`` of the words with these ``fences``, in order of their hashes.
+
+    Sorted together with the fences, all occurrences of a word lie between its two. So one sort counts any number.
+    """
+    rows = computed_once(measured, fenced=F.expr("sort_array(concat(words, fences))"))
+    rows = computed_once(rows, posts=F.expr("filter(sequence(0, size(fenced)), at -> get(fenced, at) & 1 = 0)"))
+    counts = "transform(sequence(1, size(posts), 2), upper -> posts[upper] - posts[upper - 1] - 1)"
+    return computed_once(rows, word_counts=F.expr(f"if(size(fences) > 0, {counts}, NULL)"))
 
 
 def _with_plain_spaces(text: Column) -> Column:
