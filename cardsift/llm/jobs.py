@@ -47,8 +47,8 @@ def token_blocks(
 
 def quality_scores(spark: SparkSession, data_dir: str, *, sample_rows: int = 20_000) -> DataFrame:
     """Score every document with a classifier that learns from the documents labelled as good, and from no bad ones."""
-    measured = quality_classifier.measure_documents(read_corpus_table(spark, data_dir, "documents"))
-    model = quality_classifier.fit_quality_model(measured, trusted_ids(spark, data_dir), sample_rows)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model, measured = quality_classifier.fit_quality_model(documents, trusted_ids(spark, data_dir), sample_rows)
     scored = quality_classifier.with_scores(measured, model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 

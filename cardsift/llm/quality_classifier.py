@@ -7,6 +7,9 @@ risk and keeps it from turning negative, which would be overfitting (Kiryo, Niu,
 The prior is estimated by best-bin estimation (Garg and others, 2021): a first model tells trusted documents from the
 corpus, and among its top scores, where bad text is absent, the corpus is rarer than the trusted set by just the prior.
 
+The features describe a text's form, and how many of its hashed character and word n-grams no trusted document has. A
+family of copies enters with its mean features as one document, or a good text would be learned as bad for being common.
+
 The corpus is never sampled. Documents of equal score enter the risk and its gradient only through their number and
 their mean signals, so Spark sums all rows into narrow cells of score, and does so anew as the weights move.
 """
@@ -14,18 +17,22 @@ their mean signals, so Spark sums all rows into narrow cells of score, and does
 import itertools
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.literals import sql_double
 from cardsift.llm.descent import descend
 from cardsift.llm.frames import attach_findings, document_key, small_batches, spread, unwrapped, wrapped
-from cardsift.llm.quality_features import text_features
+from cardsift.llm.lexicon import Lexicon, learn_lexicon
+from cardsift.llm.quality_features import FEATURES, FORM_FEATURES, text_measures
 from cardsift.operators.rows import computed_once, training_sample
+from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
@@ -60,54 +67,52 @@ class QualityModel:
     weights: tuple[float, ...] = ()
     bias: float = 0.0
     prior: float | None = None
+    lexicon: Lexicon = field(default_factory=Lexicon)
 
     def score(self, features: str) -> Column:
         """From 0 to 1; higher means that good quality is likelier."""
-        weighted = zip(self.weights, self.signal_sql(features), strict=True)
-        terms = [sql_double(self.bias), *(f"{sql_double(weight)} * {signal}" for weight, signal in weighted)]
+        terms = [sql_double(self.bias)]
+        for weight, (feature, limit, unit) in zip(self.weights, self.edges, strict=True):
+            excess = f"({features}[{feature}] - {sql_double(limit)}) * {sql_double(1 / unit)}"
+            terms.append(f"{sql_double(weight)} * tanh(greatest({excess}, 0))")
         return F.expr(f"(1 + tanh(({' + '.join(terms)}) / 2)) / 2")
 
-    def signal_sql(self, features: str) -> list[str]:
-        """For each edge, SQL for what ``score`` weighs."""
-        return [
-            f"tanh(greatest(({features}[{feature}] - {sql_double(limit)}) * {sql_double(1 / unit)}, 0))"
-            for feature, limit, unit in self.edges
-        ]
-
-    def signals(self, features: np.ndarray) -> np.ndarray:
-        """For a matrix of features, what ``score`` weighs, and a last column of ones for the bias."""
-        excess = [(features[:, feature] - limit) / unit for feature, limit, unit in self.edges]
-        return np.column_stack([*np.tanh(np.maximum(excess, 0)), np.ones(len(features))])
 
+class Fit(NamedTuple):
+    """A model, and the stored ``doc_id``, key ``document`` and ``features`` of the rows that it was fitted on."""
 
-def measure_documents(documents: DataFrame) -> DataFrame:
-    """Every row's ``doc_id``, key ``document`` and ``features``, stored so that the texts are measured only once."""
-    with small_batches(documents.sparkSession):
-        features = text_features("text").alias("features")
-        return materialized(spread(documents).select("doc_id", document_key().alias("document"), features))
+    model: QualityModel
+    measured: DataFrame
 
 
-def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000) -> QualityModel:
-    """Learn from ``measure_documents`` and the ``doc_id`` of documents known to be good.
+def fit_quality_model(
+    documents: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000, lexicon_rows: int = 4_000
+) -> Fit:
+    """Learn from all documents and the ``doc_id`` of some that are known to be good. Each text is measured once.
 
-    The weights are fitted on at most ``sample_rows`` trusted rows and on all rows of the corpus. Null, repeated and
-    unknown trusted ids are harmless. Under two trusted documents leave the model untrained.
+    The lexicon is made of at most ``lexicon_rows`` trusted documents, and the weights are fitted on at most
+    ``sample_rows`` trusted rows and on all rows of the corpus. Null, repeated and unknown trusted ids are harmless.
+    Under two different trusted texts leave the model untrained.
     """
-    positives = _sample(measured.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi"), sample_rows)
+    spark, lexicon = documents.sparkSession, learn_lexicon(documents, trusted_ids, lexicon_rows)
+    with small_batches(spark):
+        measures = text_measures(spark, "text", lexicon).alias("measures")
+        keyed = spread(documents).select("doc_id", document_key().alias("document"), measures)
+        measured = materialized(keyed.select("doc_id", "document", "measures.*"))
+    corpus = _families(measured, trusted_ids)
+    positives = _sample(corpus.where("is_trusted"), sample_rows)
     if len(positives) < 2:
         log.warning("Too few trusted documents to learn from: every document scores 0.5")
-        return QualityModel()
+        return Fit(QualityModel(), measured)
 
     # The first edges can mark what trusted documents never do, the others what only they do.
     trusted_ranges = np.quantile(positives, [UNUSUAL_IF_TRUSTED, 1 - UNUSUAL_IF_TRUSTED], axis=0).T.tolist()
-    ranges = QualityModel((*_edges(trusted_ranges), *_edges(_corpus_ranges(measured, positives.shape[1]))))
-    signals = (f"{signal} AS signal_{place}" for place, signal in enumerate(ranges.signal_sql("features")))
-    unlabelled = materialized(measured.selectExpr(*signals))
+    edges = (*_edges(trusted_ranges), *_edges(_corpus_ranges(corpus)))
     # With a prior of one half, the risk is that of telling trusted from unlabelled documents.
-    ranker = _minimise_risk(ranges, positives[::2], unlabelled, prior=0.5)
-    prior = _estimate_prior(ranker, positives[1::2], measured)
+    ranker = _minimise_risk(edges, positives[::2], corpus, prior=0.5)
+    prior = _estimate_prior(ranker, positives[1::2], corpus)
     log.info("Estimated share of good documents: %.3f", prior)
-    return _minimise_risk(ranges, positives, unlabelled, prior)
+    return Fit(replace(_minimise_risk(edges, positives, corpus, prior), lexicon=lexicon), measured)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -122,7 +127,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 def drop_low_quality(documents: DataFrame, model: QualityModel, measured: DataFrame | None = None) -> DataFrame:
     """The rows that ``score_quality`` predicts to be good, with their own columns only.
 
-    If the documents have been ``measured`` already, the verdicts come from there.
+    If they are those that ``fit_quality_model`` has ``measured``, the verdicts come from there.
     """
     if measured is None:
         return unwrapped(_scored(documents, model).where("predicted = 1"))
@@ -138,49 +143,76 @@ def with_scores(measured: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _scored(documents: DataFrame, model: QualityModel) -> DataFrame:
-    return with_scores(wrapped(spread(documents), text_features("text").alias("features")), model)
+    features = text_measures(documents.sparkSession, "text", model.lexicon)["features"].alias("features")
+    return with_scores(wrapped(spread(documents), features), model)
+
+
+def _families(measured: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """A stored row per ``family``, with its mean ``features`` and whether any member ``is_trusted``."""
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
+    means = F.array(*(F.avg(F.col("features")[place]) for place in range(len(FEATURES)))).cast("array<float>")
+    members = lookup(measured.drop("document"), trusted, ["doc_id"], "family").groupBy("family")
+    return materialized(members.agg(means.alias("features"), F.bool_or("is_trusted").alias("is_trusted")))
 
 
-def _sample(measured: DataFrame, most: int) -> np.ndarray:
-    sample = training_sample(measured, most, "doc_id", "features").select("features")
-    return np.array(sample.toArrow()["features"].to_pylist())
+def _sample(families: DataFrame, most: int) -> np.ndarray:
+    return _matrix(training_sample(families, most, "family").select("features").toArrow()["features"])
 
 
-def _corpus_ranges(measured: DataFrame, n_features: int) -> Sequence[Sequence[float]]:
+def _corpus_ranges(corpus: DataFrame) -> Sequence[Sequence[float]]:
     # Rounded features take few values, which bounds the memory of exact percentiles.
-    rounded = (F.rint(F.col("features")[feature] * 1e4) / 1e4 for feature in range(n_features))
+    rounded = (F.rint(F.col("features")[feature] * 1e4) / 1e4 for feature in range(len(FEATURES)))
     shares = [UNUSUAL_IN_CORPUS, 1 - UNUSUAL_IN_CORPUS]
-    return measured.select(*(F.percentile(values, shares) for values in rounded)).first()
+    return corpus.select(*(F.percentile(values, shares) for values in rounded)).first()
 
 
 def _edges(ranges: Sequence[Sequence[float]]) -> Iterator[Edge]:
+    """Wording has no lower edge: that a text is familiar, as the near copy of a trusted one is, never counts."""
     for feature, (low, high) in enumerate(ranges):
         unit = max(high - low, SMALLEST_UNIT)
-        yield from (Edge(feature, low, -unit), Edge(feature, high, unit))
+        if feature < len(FORM_FEATURES):
+            yield Edge(feature, low, -unit)
+        yield Edge(feature, high, unit)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _cells(unlabelled: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells(unlabelled: DataFrame, edges: Sequence[Edge], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean signals and the number of the rows that are alike in their margin and in their strongest signal."""
-    names, listed = unlabelled.columns, ", ".join(unlabelled.columns)
-    terms = (f"{sql_double(weight)} * {name}" for weight, name in zip(weights.tolist(), [*names, "1"], strict=True))
-    margin = f"least(greatest({' + '.join(terms)}, -{_FLAT_MARGIN}), {_FLAT_MARGIN})"
-    placed = unlabelled.selectExpr(
-        "*",
-        f"floor({margin} * {_CELLS_PER_LOGIT}) AS level",
-        f"array_position(array({listed}), greatest({listed})) AS strongest",
-        "1 AS rows",
-    )
-    sums = np.array(sorted(placed.groupBy("level", "strongest").sum(*names, "rows").collect()))[:, 2:]
+    width = len(weights)
+    size = (2 * _FLAT_MARGIN * _CELLS_PER_LOGIT + 1) * width * width
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            signals = _signals(edges, _matrix(batch["features"]))
+            levels = ((signals @ weights).clip(-_FLAT_MARGIN, _FLAT_MARGIN) + _FLAT_MARGIN) * _CELLS_PER_LOGIT
+            cells = levels.astype(int) * width + signals[:, :-1].argmax(axis=1)
+            sums += np.bincount(np.add.outer(cells * width, np.arange(width)).ravel(), signals.ravel(), size)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    partial = unlabelled.select("features").mapInArrow(partial_sums, "place bigint, value double")
+    places, values = (column.to_numpy() for column in partial.groupBy("place").sum("value").toArrow())
+    sums = np.bincount(places, values, size).reshape(-1, width)
+    sums = sums[sums[:, -1] > 0]
     return sums / sums[:, -1:], sums[:, -1]
 
 
-def _minimise_risk(ranges: QualityModel, positives: np.ndarray, unlabelled: DataFrame, prior: float) -> QualityModel:
+def _signals(edges: Sequence[Edge], features: np.ndarray) -> np.ndarray:
+    """For a matrix of features, what a score weighs, and a last column of ones for the bias."""
+    excess = [(features[:, feature] - limit) / unit for feature, limit, unit in edges]
+    return np.column_stack([*np.tanh(np.maximum(excess, 0)), np.ones(len(features))])
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(features), float).reshape(-1, len(FEATURES))
+
+
+def _minimise_risk(edges: tuple[Edge, ...], positives: np.ndarray, unlabelled: DataFrame, prior: float) -> QualityModel:
     """With the sigmoid loss, a mean score is the loss of calling those documents bad, and one less it of good."""
-    trusted, corpus, steps = (ranges.signals(positives), np.ones(len(positives))), None, itertools.count()
+    trusted, corpus, steps = (_signals(edges, positives), np.ones(len(positives))), None, itertools.count()
     penalty = min(1e-3, 0.1 / len(positives))
 
     def mean_score(signals: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -190,22 +222,22 @@ def _minimise_risk(ranges: QualityModel, positives: np.ndarray, unlabelled: Data
     def gradient(weights: np.ndarray) -> np.ndarray:
         nonlocal corpus
         if next(steps) in _REGROUPING_STEPS:
-            corpus = _cells(unlabelled, weights)
+            corpus = _cells(unlabelled, edges, weights)
         trusted_score, trusted_slope = mean_score(*trusted, weights)
         corpus_score, corpus_slope = mean_score(*corpus, weights)
         bad_risk, bad_slope = corpus_score - prior * trusted_score, corpus_slope - prior * trusted_slope
         return -prior * trusted_slope + (bad_risk > 0) * bad_slope + penalty * weights
 
-    *weights, bias = descend(gradient, np.zeros(len(ranges.edges) + 1), steps=400, rate=0.2).tolist()
-    return replace(ranges, weights=tuple(weights), bias=bias, prior=prior)
+    *weights, bias = descend(gradient, np.zeros(len(edges) + 1), steps=400, rate=0.2).tolist()
+    return QualityModel(edges, tuple(weights), bias, prior)
 
 
-def _estimate_prior(ranker: QualityModel, positives: np.ndarray, measured: DataFrame) -> float:
+def _estimate_prior(ranker: QualityModel, positives: np.ndarray, corpus: DataFrame) -> float:
     """The ratio of corpus to trusted share above the score at which that ratio's upper confidence bound is least."""
     corpus_counts = np.zeros(SCORE_BINS + 1)
-    for place, count in measured.groupBy(F.floor(ranker.score("features") * SCORE_BINS)).count().collect():
+    for place, count in corpus.groupBy(F.floor(ranker.score("features") * SCORE_BINS)).count().collect():
         corpus_counts[place] = count
-    scores = _sigmoid(ranker.signals(positives) @ [*ranker.weights, ranker.bias])
+    scores = _sigmoid(_signals(ranker.edges, positives) @ [*ranker.weights, ranker.bias])
     trusted_counts = np.bincount((scores * SCORE_BINS).astype(int), minlength=SCORE_BINS + 1)
 
     corpus_above, trusted_above = (np.cumsum(counts[::-1]) / counts.sum() for counts in (corpus_counts, trusted_counts))

@@ -1,18 +1,28 @@
-"""Measures of how a whole text is written. They lie between 0 and 1 and do not depend on its vocabulary."""
+"""Measures of how a whole text is written, and of how unfamiliar its wording is. They lie between 0 and 1."""
 
-import math
-import operator
 import string
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-FEATURES = (
-    "capitals",
-    "digits",
-    "punctuation",
-    "symbols",
+from cardsift.llm.frames import text_or_empty
+from cardsift.llm.lexicon import KINDS, TEXT_BYTES, Lexicon
+from cardsift.llm.ngrams import Batch
+from cardsift.llm.tokenizer import runs_of
+
+_SENTENCE_MARKS = ".,;:?'\"()-"
+CHARACTER_CLASSES = {
+    "capitals": string.ascii_uppercase,
+    "digits": string.digits,
+    "punctuation": _SENTENCE_MARKS,
+    "symbols": "".join(sign for sign in string.punctuation if sign not in _SENTENCE_MARKS),
+}
+FORM_FEATURES = (
+    *CHARACTER_CLASSES,
     "words_per_character",
     "plain_words",
     "word_variety",
@@ -21,42 +31,67 @@ FEATURES = (
     "repeated_lines",
     "lines_per_word",
 )
+FEATURES = (*FORM_FEATURES, *(f"unfamiliar_{kind}" for kind in KINDS))
 
-_SENTENCE_MARKS = ".,;:?'\"()-"
-_CLASSES = [
-    string.ascii_uppercase.encode(),
-    string.digits.encode(),
-    _SENTENCE_MARKS.encode(),
-    string.punctuation.encode().translate(None, _SENTENCE_MARKS.encode()),
-]
-_ORDINARY = (string.ascii_lowercase + " ").encode()
-
-
-def text_features(text: Column | str) -> Column:
-    """The ``FEATURES`` as an array. A null text, or one without words, has zeros."""
-
-    @F.arrow_udf("array<float>")
-    def measure_all(texts: pa.Array) -> pa.Array:
-        return pa.array([measure(text.as_py() or "") for text in texts], pa.list_(pa.float32()))
-
-    return measure_all(text)
-
-
-def measure(text: str) -> list[float]:
-    """The ``FEATURES`` of one text."""
-    words = text.split()
-    if not words:
-        return [0.0] * len(FEATURES)
-    unusual = text.encode().translate(None, _ORDINARY)
-    lines = [line for line in text.split("\n") if line.strip()]
-    phrases = len(words) - 2
-    return [
-        *((len(unusual) - len(unusual.translate(None, members))) / len(text) for members in _CLASSES),
-        len(words) / len(text),
-        sum(map(str.isalpha, words)) / len(words),
-        math.log1p(len(set(words))) / math.log1p(len(words)),
-        sum(map(operator.eq, words, words[1:])) / len(words),
-        1 - len(set(map(hash, zip(words, words[1:], words[2:])))) / phrases if phrases > 0 else 0.0,
-        1 - sum(map(len, set(lines))) / sum(map(len, lines)),
-        len(lines) / len(words),
-    ]
+_CLASS_OF_BYTE = bytes(
+    next((number for number, members in enumerate(CHARACTER_CLASSES.values(), 1) if chr(byte) in members), 0)
+    for byte in range(256)
+)
+
+
+def text_measures(spark: SparkSession, text: Column | str, lexicon: Lexicon) -> Column:
+    """A struct of the array of ``features`` and the text's ``family``. Without words, or if null, it has zeros."""
+    shared = spark.sparkContext.broadcast(lexicon)
+
+    @F.arrow_udf("features array<float>, family bigint")
+    def measure_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, hashes in batches:
+            for first, end in runs_of(pc.binary_length(texts).to_numpy(), TEXT_BYTES):
+                batch = Batch(texts[first:end])
+                features = measure(batch, hashes[first:end].to_numpy(), shared.value)
+                lists = pa.ListArray.from_arrays(np.arange(0, features.size + 1, len(FEATURES)), features.ravel())
+                yield pa.StructArray.from_arrays([lists, families(batch)], ["features", "family"])
+        pa.default_memory_pool().release_unused()
+
+    return measure_all(text_or_empty(text), F.xxhash64(text_or_empty(text)))
+
+
+def measure(batch: Batch, text_hashes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """A row of ``FEATURES`` for each text. The hashes tell which of them the lexicon was learned from."""
+    features = np.column_stack([*_form(batch), *lexicon.unfamiliar_shares(batch, text_hashes)])
+    features[batch.count(batch.words.owners) == 0] = 0
+    return features.astype(np.float32)
+
+
+def families(batch: Batch) -> np.ndarray:
+    """The least hash of each text's five-word runs, which most near copies share, or else the sum of its words'."""
+    least, total = np.full(len(batch.texts), np.iinfo(np.uint64).max), np.zeros(len(batch.texts), np.uint64)
+    np.minimum.at(least, *batch.words.runs(5))
+    np.add.at(total, *batch.words)
+    return np.where(batch.count(batch.words.owners) >= 5, least, total).view(np.int64)
+
+
+def _form(batch: Batch) -> Iterator[np.ndarray]:
+    (owners, hashes), phrases = batch.words, batch.words.runs(3)
+    n_chars, n_words = pc.utf8_length(batch.texts).to_numpy(), batch.count(owners)
+    classes = np.frombuffer(batch.data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
+    for number in range(1, len(CHARACTER_CLASSES) + 1):
+        yield _share(np.diff(np.searchsorted(np.flatnonzero(classes == number), batch.offsets)), n_chars)
+    yield _share(n_words, n_chars)
+    yield _share(batch.count(owners[pc.utf8_is_alpha(batch.spellings).to_numpy(zero_copy_only=False)]), n_words)
+    yield _share(np.log1p(batch.count(batch.words.distinct().owners)), np.log1p(n_words))
+    yield _share(batch.count(owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]), n_words)
+
+    n_phrases = batch.count(phrases.owners)
+    yield _share(n_phrases - batch.count(phrases.distinct().owners), n_phrases)
+    different = batch.lines.group_by(["owner", "line"], use_threads=False).aggregate([])
+    in_lines, in_different = (
+        batch.count(lines["owner"].to_numpy(), pc.utf8_length(lines["line"]).to_numpy())
+        for lines in (batch.lines, different)
+    )
+    yield _share(in_lines - in_different, in_lines)
+    yield _share(batch.count(batch.lines["owner"].to_numpy()), n_words)
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.where(whole > 0, whole, 1)

@@ -2,6 +2,7 @@
 
 import json
 import zlib
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -23,6 +24,7 @@ def write_folder(spark, folder, rows, item: str) -> str:
 
 def test_each_stage_removes_its_own_planted_documents_and_the_rest_is_packed(spark, tmp_path):
     clean = {number: prose(number, 80 + number) for number in range(150)} | {None: prose(999, 3_000)}
+    german = {-number: prose(-number, lang="de") for number in range(1, 40)}
     item = prose(-1_000, 30)
     planted = {
         "quality_classifier": [(200 + number, junk(number)) for number in range(40)],
@@ -31,7 +33,8 @@ def test_each_stage_removes_its_own_planted_documents_and_the_rest_is_packed(spa
         "decontamination": [(500, f"{prose(500)} {edited(item, 3, 1)}")],
     }
     waiting = [row for rows in planted.values() for row in rows]
-    folder = write_folder(spark, tmp_path, [*clean.items(), *waiting], item)
+    folder = write_folder(spark, tmp_path, [*clean.items(), *((*row, "de") for row in german.items()), *waiting], item)
+    clean |= german
 
     docs = original = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
@@ -63,6 +66,30 @@ def test_the_quality_stages_take_an_empty_table_and_keep_odd_rows_without_truste
         assert stage(spark, docs.limit(0), folder).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.keep_typical, [0, 1, 2, 3, 4, 5, 7, 13]),
+        (corpus_pipeline.keep_one_per_group, [10]),
+        (corpus_pipeline.keep_uncontaminated, [8]),
+    ],
+)
+def test_each_later_filter_judges_odd_rows_by_their_whole_texts(spark, tmp_path, stage, dropped):
+    end_of_the_longest = odd_rows()[8][1][-300:]
+    folder = write_folder(spark, tmp_path, odd_rows(), end_of_the_longest)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    staying = [row for place, row in enumerate(odd_rows()) if place not in dropped]
+    assert rows_of(stage(spark, docs, folder)) == rows_of(documents(spark, staying, docs.columns[3:]))
+    assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_packing_gives_every_odd_row_all_its_ids(spark, tmp_path):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, odd_rows(), ["ids", "offset"]), str(tmp_path))
+    found = Counter((piece.doc_id, token) for piece in pieces.collect() for token in unpacked(piece.ids))
+    tokens = ((doc_id, token) for doc_id, text in odd_rows() for token in token_ids(jobs.PACKING_TOKENIZER, text))
+    assert found == Counter(tokens)
+
+
 def test_a_stopped_run_goes_on_where_it_was_and_changed_inputs_start_over(spark, tmp_path, monkeypatch):
     folder, output, ran = write_folder(spark, tmp_path, [(1, "a"), (2, "b")], ""), f"{tmp_path}/out", []
 

@@ -91,7 +91,7 @@ def test_a_short_text_without_common_words_fails_even_where_those_are_long(spark
 
 def test_the_classifier_learns_the_prior_and_the_junk_from_good_examples_alone(spark):
     trusted = spark.createDataFrame([(key,) for key in [*range(0, 300, 3), 0, None, -5]], "doc_id bigint")
-    model = classifier.fit_quality_model(classifier.measure_documents(documents(spark, GOOD + BAD)), trusted, 250)
+    model, _ = classifier.fit_quality_model(documents(spark, GOOD + BAD), trusted, 250)
     assert model.prior == pytest.approx(0.75, abs=0.04)
 
     good, bad = ([(key, make(key)) for key in range(1_000, 1_040)] for make in (prose, junk))
@@ -105,20 +105,20 @@ def test_the_classifier_learns_the_prior_and_the_junk_from_good_examples_alone(s
 
 
 def test_the_trusted_documents_decide_what_is_good_even_if_they_are_a_minority(spark):
-    measured = classifier.measure_documents(documents(spark, GOOD + BAD))
-    model = classifier.fit_quality_model(measured, measured.where("doc_id >= 350"))
+    table = documents(spark, GOOD + BAD)
+    model, measured = classifier.fit_quality_model(table, table.where("doc_id >= 350"))
     predicted = classifier.with_scores(measured, model).where("predicted = 1")
     assert sorted(row.doc_id for row in predicted.collect()) == list(range(300, 400))
 
 
 def test_a_clean_corpus_loses_nothing_to_the_classifier(spark):
-    measured = classifier.measure_documents(documents(spark, GOOD))
-    model = classifier.fit_quality_model(measured, measured.where("doc_id % 3 = 0"))
+    table = documents(spark, GOOD)
+    model, measured = classifier.fit_quality_model(table, table.where("doc_id % 3 = 0"))
     assert classifier.with_scores(measured, model).where("predicted = 0").isEmpty()
 
 
 @pytest.mark.parametrize("rows", [[], BAD[:3]])
 def test_without_trusted_documents_everything_is_undecided_and_stays(spark, rows):
     table = documents(spark, rows)
-    model = classifier.fit_quality_model(classifier.measure_documents(table), table.limit(0))
+    model, _ = classifier.fit_quality_model(table, table.limit(0))
     assert rows_of(classifier.score_quality(table, model).select("score", "predicted")) == [(0.5, 1)] * len(rows)

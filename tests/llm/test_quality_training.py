@@ -1,24 +1,123 @@
-"""What the quality classifier learns from the unlabelled corpus. The junk is made up and spoiled on purpose."""
+"""What the quality classifier measures and learns. The junk is made up and spoiled on purpose."""
+
+import math
+import random
+import re
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cardsift.llm import quality_classifier as classifier
-from tests.llm.corpus import documents, junk, prose
+from cardsift.llm.lexicon import Lexicon
+from cardsift.llm.ngrams import Batch
+from cardsift.llm.quality_features import CHARACTER_CLASSES, FORM_FEATURES, measure
+from tests.llm.corpus import documents, edited, junk, odd_rows, prose
+
+
+def gibberish(seed: int) -> str:
+    """Prose with a random consonant for each small letter, so that only its wording gives it away."""
+    chance, spellings = random.Random(seed), {}
+
+    def respelled(word: re.Match) -> str:
+        return spellings.setdefault(word[0], "".join(chance.choices("bcdfghjklmnpqrstvwxz", k=len(word[0]))))
+
+    return re.sub("[a-z]+", respelled, prose(seed))
+
+
+def form_by_hand(text: str) -> list[float]:
+    words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+    if not words:
+        return [0] * len(FORM_FEATURES)
+    phrases = list(zip(words, words[1:], words[2:], strict=False))
+    return [
+        *(sum(character in members for character in text) / len(text) for members in CHARACTER_CLASSES.values()),
+        len(words) / len(text),
+        sum(map(str.isalpha, words)) / len(words),
+        math.log1p(len(set(words))) / math.log1p(len(words)),
+        sum(one == other for one, other in pairwise(words)) / len(words),
+        1 - len(set(phrases)) / len(phrases) if phrases else 0,
+        1 - sum(map(len, set(lines))) / sum(map(len, lines)),
+        len(lines) / len(words),
+    ]
+
+
+def ngrams_by_hand(text: str) -> list[list]:
+    data, words = text.encode(), text.split()
+    return [[data[at : at + 4] for at in range(len(data) - 3) if words], words, list(pairwise(words))]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aaB1.$é日  \n\t ")) | st.text(), min_size=1, max_size=6))
+def test_a_batch_is_measured_like_each_text_alone(texts):
+    features = measure(Batch(pa.array(["skipped", *texts])[1:]), np.zeros(len(texts), np.int64), Lexicon())
+    assert features[:, : len(FORM_FEATURES)] == pytest.approx(np.array(list(map(form_by_hand, texts))), abs=1e-6)
+
+
+def test_unfamiliar_shares_leave_out_a_trusted_text_itself_and_count_its_copies_once(spark):
+    rows = [*((number, prose(number % 30)) for number in range(45)), *odd_rows(), (99, gibberish(1))]
+    table = documents(spark, rows)
+    _, measured = classifier.fit_quality_model(table, table.where("doc_id < 20 OR doc_id BETWEEN 30 AND 44"))
+
+    expected = []
+    for text in (text or "" for _, text in rows):
+        others = [ngrams_by_hand(prose(number)) for number in range(20) if prose(number) != text]
+        known = [set().union(*of_kind) for of_kind in zip(*others, strict=True)]
+        kinds = zip(ngrams_by_hand(text), known, strict=True)
+        expected.append([sum(gram not in seen for gram in grams) / max(len(grams), 1) for grams, seen in kinds])
+    found = np.array([row.features[len(FORM_FEATURES) :] for row in measured.collect()])
+    assert np.sort(found, axis=0) == pytest.approx(np.sort(expected, axis=0), abs=0.01)
+
+
+def test_gibberish_of_good_form_goes_and_near_copies_of_trusted_texts_stay(spark):
+    good = [*((number, prose(number)) for number in range(600)), *((-n, edited(prose(3), 2, n)) for n in range(1, 30))]
+    table = documents(spark, [*good, *((1_000 + number, gibberish(number)) for number in range(20))])
+    model, measured = classifier.fit_quality_model(table, table.where("doc_id BETWEEN 0 AND 249"))
+    rejected = classifier.with_scores(measured, model).where("predicted = 0")
+    assert sorted(row.doc_id for row in rejected.collect()) == list(range(1_000, 1_020))
+
+    unseen = documents(spark, [(0, gibberish(5_000)), (1, prose(5_000))])
+    assert dict(classifier.score_quality(unseen, model).select("doc_id", "predicted").collect()) == {0: 0, 1: 1}
+
+
+def test_an_independent_descent_on_the_risk_of_every_row_finds_the_same_verdicts(spark):
+    spoiled = [(-number, (junk, gibberish)[number % 5 == 0](number)) for number in range(1, 101)]
+    table = documents(spark, [*((number, prose(number)) for number in range(400)), *spoiled])
+    model, measured = classifier.fit_quality_model(table, table.where("doc_id BETWEEN 0 AND 149"))
+    rows = classifier.with_scores(measured, model).collect()
+    excess = [[max((row.features[feature] - limit) / unit, 0) for feature, limit, unit in model.edges] for row in rows]
+    signals = np.column_stack([np.tanh(excess), np.ones(len(rows))])
+    is_trusted = np.array([0 <= row.doc_id < 150 for row in rows])
+
+    def risks(weights: np.ndarray) -> np.ndarray:
+        scores = 1 / (1 + np.exp(-signals @ weights))
+        of_trusted = scores[is_trusted].mean(axis=0)
+        of_bad = scores.mean(axis=0) - model.prior * of_trusted
+        return model.prior * (1 - of_trusted) + np.maximum(of_bad, 0) + (weights**2).sum(axis=0) * 0.1 / 150 / 2
+
+    weights, nudges = np.zeros((signals.shape[1], 1)), 1e-5 * np.eye(signals.shape[1])
+    for _ in range(1_500):
+        weights -= 2 * (risks(weights + nudges) - risks(weights - nudges))[:, None] / 2e-5
+    assert [row.predicted for row in rows] == (signals @ weights >= 0).ravel().tolist()
+    assert risks(np.array([*model.weights, model.bias])) == pytest.approx(risks(weights)[0], abs=2e-3)
 
 
 def test_quartiles_and_risk_cover_all_rows_however_small_the_trusted_sample(spark, monkeypatch):
     rows = [*((number, prose(number)) for number in range(1_500)), *((-key, junk(4 * key)) for key in range(1, 400))]
     rare = [(2_000 + number, prose(number).upper()) for number in range(8)]
-    measured = classifier.measure_documents(documents(spark, rows + rare))
-    trusted = measured.where("doc_id BETWEEN 0 AND 999")
-    model = classifier.fit_quality_model(measured, trusted, sample_rows=100)
+    table = documents(spark, rows + rare)
+    trusted = table.where("doc_id BETWEEN 0 AND 999")
+    model, measured = classifier.fit_quality_model(table, trusted, sample_rows=100)
 
     features = np.array([row.features for row in measured.collect()])
-    quartiles = np.quantile(features, [0.25, 0.75], axis=0).T.ravel()
-    assert [edge.limit for edge in model.edges[-len(quartiles) :]] == pytest.approx(quartiles, abs=1e-4)
+    for feature, limit, unit in model.edges[len(model.edges) // 2 :]:
+        assert limit == pytest.approx(np.quantile(features[:, feature], 0.75 if unit > 0 else 0.25), abs=1e-4)
 
-    monkeypatch.setattr(classifier, "_cells", lambda *_: (model.signals(features), np.ones(len(features))))
-    row_by_row = classifier.fit_quality_model(measured, trusted, sample_rows=100)
+    every_row = classifier._signals(model.edges, features), np.ones(len(features))
+    monkeypatch.setattr(classifier, "_cells", lambda *_: every_row)
+    row_by_row, _ = classifier.fit_quality_model(table, trusted, sample_rows=100)
     scores = np.array(measured.select(model.score("features"), row_by_row.score("features")).collect())
     assert scores[:, 0] == pytest.approx(scores[:, 1], abs=1e-3)
