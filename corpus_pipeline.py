@@ -29,8 +29,7 @@ def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is scored as an empty one, and equal texts stay or go together. Without trusted documents all stay.
     """
-    measured = quality_classifier.measure_documents(docs)
-    model = quality_classifier.fit_quality_model(measured, trusted_ids(spark, sf_dir))
+    model, measured = quality_classifier.fit_quality_model(docs, trusted_ids(spark, sf_dir))
     return quality_classifier.drop_low_quality(docs, model, measured)
 
 
