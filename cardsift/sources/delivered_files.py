@@ -1,29 +1,33 @@
 """Numbering the rows of files in their order, and a folder of delivered text files as a table of such lines."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import EPOCH
 from cardsift.sources.scratch import materialized
 
+PLACES = {
+    "file_path": "_metadata.file_path",
+    "file_name": "_metadata.file_name",
+    "modified": "unix_millis(_metadata.file_modification_time)",
+    "block": "_metadata.file_block_start",
+    "position": "monotonically_increasing_id()",
+}
+
+
+def with_places(scanned: DataFrame) -> DataFrame:
+    """To rows straight from a file reader, add the ``PLACES``. Within a block, ``position`` rises without gaps."""
+    return scanned.selectExpr("*", *(f"{value} AS {name}" for name, value in PLACES.items()))
 
-def numbered_in_files(*scans: DataFrame) -> DataFrame:
-    """To rows straight from file readers, add ``file_name``, ``modified`` and two numbers that start from 1.
+
+def numbered_in_files(placed: DataFrame) -> DataFrame:
+    """Turn the places of rows from ``with_places`` into ``file_name``, ``modified`` and two numbers that start from 1.
 
     ``row_in_file`` starts anew in each file, and ``row_overall`` runs on through the files in order of their paths. A
     large file is read in several blocks. Rows are numbered within their block and shifted by the sizes of the blocks
     before it, so no file passes through a single task.
     """
-    places = (
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start AS block",
-        "unix_millis(_metadata.file_modification_time) AS modified",
-        "monotonically_increasing_id() AS position",
-    )
-    rows = materialized(reduce(DataFrame.union, (scanned.selectExpr("*", *places) for scanned in scans)))
+    rows = materialized(placed)
     shift = "sum(size) OVER ({}) - size + 1 - first_position"
     shifts = (
         rows.groupBy("file_path", "block")
@@ -32,7 +36,7 @@ def numbered_in_files(*scans: DataFrame) -> DataFrame:
         .withColumn("shift_overall", F.expr(shift.format("ORDER BY file_path, block")))
     )
     return rows.join(shifts, ["file_path", "block"]).selectExpr(
-        *(f"`{name}`" for name in scans[0].columns),
+        *(f"`{name}`" for name in placed.columns if name not in PLACES),
         "file_name",
         f"{EPOCH} + modified * INTERVAL 1 MILLISECOND AS modified",
         "position + shift_in_file AS row_in_file",
@@ -42,7 +46,7 @@ def numbered_in_files(*scans: DataFrame) -> DataFrame:
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files' lines in the layout of ``transaction_csv_lines``; a file's modification time is its delivery time."""
-    return numbered_in_files(spark.read.text(folder, lineSep="\n")).selectExpr(
+    return numbered_in_files(with_places(spark.read.text(folder, lineSep="\n"))).selectExpr(
         "shiftleft(bigint(hash(file_name)), 32) + row_in_file AS line_id",
         "file_name",
         "int(row_in_file) AS line_no",

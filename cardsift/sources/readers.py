@@ -1,19 +1,23 @@
 """Reading CSV and Parquet files with declared types, in parallel, and without ever making up a column."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.sources.delivered_files import numbered_in_files
+from cardsift.sources.delivered_files import PLACES, numbered_in_files, with_places
+from cardsift.sources.quoted_lines import stitched_records
 from cardsift.sources.schemas import ddl, require_columns
 
 # A CSV file of up to this many bytes is read by one task, and needs no probe.
 SPLIT_FROM_SETTING = "spark.cardsift.csv.splitFromBytes"
 DEFAULT_SPLIT_FROM = 4 << 20
+# So is one with quoted line feeds of up to this many, since stitching its lines together takes a shuffle.
+STITCH_FROM_SETTING = "spark.cardsift.csv.stitchFromBytes"
+DEFAULT_STITCH_FROM = 128 << 20
 
 # A line of whole fields, each quoted, unquoted or empty. Any other line begins or continues a quoted line break.
 _WHOLE_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+(?:,|\z))*+\z'
@@ -75,28 +79,41 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], position:
     A further column ``position`` can number the records from 1, by the paths of the files and then within each.
 
     Only a reader that starts at the top of a file can tell a quoted line feed from the end of a record. So large files
-    are first probed for them, in parallel, and those without any are read by many tasks.
+    are first probed for them, in parallel, and those without any are read by many tasks. A very large one with such
+    line feeds is read as lines by many tasks, which are then stitched together.
     """
     # The CSV reader knows one spelling of NaN and of infinity. A cast also takes 'nan' and 'inf', as other tools write.
     doubles = [name for name, sql_type in types.items() if sql_type == "double"]
     as_double = "coalesce(try_cast({0} AS DOUBLE), nvl2({0}, raise_error('{0} is not a number: ' || {0}), NULL))"
-    schema = ddl(types | dict.fromkeys(doubles, "string"))
+    records = reduce(DataFrame.union, _csv_parts(spark, path, types | dict.fromkeys(doubles, "string")))
+    if position:
+        rows = numbered_in_files(records).selectExpr("record.*", f"row_overall AS {position}")
+    else:
+        rows = records.select("record.*")
+    return rows.withColumns({name: F.expr(as_double.format(name)) for name in doubles})
+
+
+def _csv_parts(spark: SparkSession, path: str, types: Mapping[str, str]) -> Iterator[DataFrame]:
+    """Each ``record`` with its places: of the files that are split, that are stitched, and that are read whole."""
+    dialect, file = {"escape": '"', "mode": "FAILFAST"}, F.col("_metadata.file_path")
 
-    def scan(whole_files: bool) -> DataFrame:
-        reader = spark.read.options(multiLine=whole_files, columnPruning=False)
-        return reader.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    def scan(files: Column, whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**dialect, multiLine=whole_files, columnPruning=False, enforceSchema=False)
+        rows = reader.csv(path, ddl(types), header=True).where(files)
+        return with_places(rows.select(F.struct("*").alias("record")))
 
-    scans = [scan(whole_files=True)]
-    is_large = F.col("_metadata.file_size") > int(spark.conf.get(SPLIT_FROM_SETTING, str(DEFAULT_SPLIT_FROM)))
+    def exceeds(setting: str, default: int) -> Column:
+        return F.col("_metadata.file_size") > int(spark.conf.get(setting, str(default)))
+
+    is_large, is_whole = exceeds(SPLIT_FROM_SETTING, DEFAULT_SPLIT_FROM), F.lit(True)
     lines = spark.read.text(path).where(is_large)
     if not lines.isEmpty():
         broken = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD))
-        with_breaks = [file for (file,) in broken.select("_metadata.file_path").distinct().collect()]
-        can_split = is_large & ~F.col("_metadata.file_path").isin(with_breaks)
-        scans = [scans[0].where(~can_split), scan(whole_files=False).where(can_split)]
-
-    if position:
-        rows = numbered_in_files(*scans).selectExpr(*(f"`{name}`" for name in types), f"row_overall AS {position}")
-    else:
-        rows = reduce(DataFrame.union, scans)
-    return rows.withColumns({name: F.expr(as_double.format(name)) for name in doubles})
+        is_huge = dict(broken.select(file, exceeds(STITCH_FROM_SETTING, DEFAULT_STITCH_FROM)).distinct().collect())
+        is_whole = ~is_large | file.isin(*is_huge)
+        yield scan(~is_whole, whole_files=False)
+        if huge := set(filter(is_huge.get, is_huge)):
+            records, left_out = stitched_records(spark.read.text(path, lineSep="\n").where(file.isin(huge)), types)
+            is_whole &= ~file.isin(huge.difference(left_out))
+            yield records.select(F.from_csv("value", ddl(types), dialect).alias("record"), *PLACES)
+    yield scan(is_whole, whole_files=True)

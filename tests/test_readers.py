@@ -10,19 +10,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardsift.plans import scoring
-from cardsift.sources.readers import SPLIT_FROM_SETTING, read_csv, read_table
+from cardsift.sources.quoted_lines import stitched_records
+from cardsift.sources.readers import SPLIT_FROM_SETTING, STITCH_FROM_SETTING, read_csv, read_table
 from cardsift.sources.schemas import SchemaError
 from cardsift.streaming.transactions import stream_score_transactions
-from tests.support import payment, rows_of, settings, write_tables
+from tests.support import actions, payment, rows_of, settings, write_tables
 
 TYPES = {"id": "bigint", "text": "string"}
 SMALL_SPLITS = {SPLIT_FROM_SETTING: "500", "spark.sql.files.maxPartitionBytes": "500"}
+STITCHING = SMALL_SPLITS | {STITCH_FROM_SETTING: "1000"}
 WITHOUT_BREAKS = ["plain", "a,b", 'say "hi"', '"', '","', " é ", "\\", None]
+WITH_BREAKS = ["a\nb", "\n", '"\n7,looks like a record\n"', 'x\n\n"",\n', "a\r\nb", "longer than a block\n" * 60]
 
 
-def write_csv(path, records):
+def write_csv(path, records, line_end="\n"):
     with path.open("w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([TYPES, *records])
+        csv.writer(file, lineterminator=line_end).writerows([TYPES, *records])
 
 
 def test_a_large_plain_file_is_read_by_many_tasks_by_default(spark, tmp_path):
@@ -45,6 +48,34 @@ def test_only_files_with_quoted_line_breaks_stay_whole_and_records_keep_their_or
     assert sorted(numbered) == [(*record, record[0]) for record in records]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_huge_file_with_quoted_line_feeds_is_stitched_to_what_one_task_reads(spark, tmp_path, line_end):
+    chance = random.Random(1)
+    records = [(number, chance.choice(WITHOUT_BREAKS * 3 + WITH_BREAKS)) for number in range(1, 303)]
+    for part, name in enumerate(["a.csv", "b [feed].csv", "c small.csv"]):
+        write_csv(tmp_path / name, records[150 * part : 150 * part + 150], line_end)
+    by_one_task = rows_of(read_csv(spark, str(tmp_path), TYPES))
+    with settings(spark, STITCHING), actions(spark) as plans:
+        assert rows_of(read_csv(spark, str(tmp_path), TYPES)) == by_one_task
+        numbered = read_csv(spark, str(tmp_path), TYPES, position="place")
+        assert rows_of(numbered) == [(*record, record[0]) for record in by_one_task]
+        stitched, left_out = stitched_records(spark.read.text(str(tmp_path), lineSep="\n"), TYPES)
+    assert "from_csv" in "".join(plans) and left_out == [] and stitched.count() == len(records)
+    assert stitched.select("block").distinct().count() > 5
+
+
+def test_a_huge_file_whose_quotes_cannot_be_counted_is_read_whole_and_faults_still_fail(spark, tmp_path):
+    lines = "".join(f'{number},"a\nb"\n' for number in range(200))
+    for name, text in {"stray": 'id,text\n-1,5" disk\n', "header": "text,id\n", "value": "id,text\nmany,x\n"}.items():
+        (tmp_path / name).write_text(text + lines)
+    with settings(spark, STITCHING):
+        found = read_csv(spark, f"{tmp_path}/stray", TYPES).collect()
+        assert sorted(found) == [(-1, '5" disk'), *((number, "a\nb") for number in range(200))]
+        for name, complaint in {"header": "header", "value": "MALFORMED"}.items():
+            with pytest.raises(Exception, match=complaint):
+                read_csv(spark, f"{tmp_path}/{name}", TYPES).collect()
+
+
 def test_a_split_file_still_has_its_header_and_values_checked(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [(number, "x") for number in [*range(300), "many"]])
     with settings(spark, SMALL_SPLITS):
