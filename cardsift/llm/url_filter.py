@@ -31,9 +31,10 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``listed``, replacing such columns. Both tables have ``url``.
 
     The longest rule that fits decides, and of equally long ones a block. Without one, a page is blocked if its
-    canonical URL is listed. A null or empty URL has empty parts and is allowed; in the list it is ignored, as are
-    repeats. Each page is judged alone, so repeated rows stay and an empty table stays empty; an empty list blocks
-    nothing. ``bits_per_url`` trades the filter's size against the rows to be joined, and never changes a verdict.
+    canonical URL is listed. URLs of any length are compared whole. A null or empty one has empty parts and is allowed;
+    in the list it is ignored, as are repeats. Each page is judged alone, so repeated rows stay and an empty table stays
+    empty; an empty list blocks nothing. ``bits_per_url`` trades the filter's size against the rows to be joined, and
+    never changes a verdict.
     """
     listed = computed_once(blocklist.select("url"), canonical=canonical_url("url")).select("canonical")
     listed = materialized(listed.dropna().distinct()).withColumn("listed", F.lit(True))

@@ -1,8 +1,13 @@
 """The licence scan. The notices are made up, and worded otherwise than those that the model is trained on."""
 
+import re
+from dataclasses import replace
+from itertools import pairwise
+
+import numpy as np
 import pytest
 
-from cardsift.llm.license_templates import TEMPLATES
+from cardsift.llm.license_templates import RESTRICTIONS, TEMPLATES
 from cardsift.llm.licenses import classify_paragraphs, fit_license_model, scan_licenses
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
@@ -50,6 +55,41 @@ def test_unseen_wordings_get_their_family_and_lookalikes_stay_unknown(spark, mod
     assert dict(zip(PARAGRAPHS, (row.license for row in scanned), strict=True)) == PARAGRAPHS
 
 
+def scored_by_hand(model, line: str) -> tuple[str, float, float, bool]:
+    def words_and_pairs(text: str) -> tuple[set[str], set[str]]:
+        words = re.findall("[a-z0-9]+", text.lower())
+        return set(words), set(map(" ".join, pairwise(words)))
+
+    words, pairs = words_and_pairs(line)
+    odds = np.exp(np.sum([model.biases, *(model.weights[gram] for gram in model.weights.keys() & (words | pairs))], 0))
+    family, probability, similarity = model.classes[odds.argmax()], odds.max() / odds.sum(), 0
+    if (words | pairs).isdisjoint(RESTRICTIONS.get(family, ())):
+        for _, template in map(words_and_pairs, TEMPLATES.get(family, ())):
+            similarity = max(similarity, len(pairs & template) / min(len(template), max(len(pairs), 7)))
+    return family, probability, similarity, probability >= 0.5 and similarity >= 0.75
+
+
+def test_findings_equal_those_of_scoring_each_line_by_hand(spark, model):
+    lines = [*(line for line in PARAGRAPHS if "\n" not in line), *(prose(seed, 6).strip() for seed in range(9))]
+    found = classify_paragraphs(documents(spark, list(enumerate(lines))), model, everything=True).collect()
+    for number, line in enumerate(lines):
+        family, probability, similarity, confirmed = scored_by_hand(model, line)
+        others = {row.family: row for row in found if row.document.doc_id == number}
+        own = others.pop(family)
+        assert (own.similarity, own.confirmed) == (pytest.approx(similarity), confirmed), line
+        assert not any(other.confirmed for other in others.values()), line
+        # A line that resembles another family too is read again without its words, and the surest reading counts.
+        assert probability - 1e-6 <= own.probability <= (1 if others else probability + 1e-6), line
+
+
+def test_of_equally_likely_notices_the_first_names_the_licence(spark, model):
+    certain = replace(model, weights={gram: [99 * weight for weight in row] for gram, row in model.weights.items()})
+    notices = ["Released under the MIT License.", "Released under the GNU General Public License."]
+    table = documents(spark, list(enumerate(["\n\n".join(notices), "\n\n".join(reversed(notices))])))
+    found = scan_licenses(table, certain).select("doc_id", "license", "probability", "families")
+    assert rows_of(found) == [(0, "mit", 1, "gpl,mit"), (1, "gpl", 1, "gpl,mit")]
+
+
 def test_no_restricted_notice_passes_for_plain_attribution(spark, model):
     names = ["Creative Commons Attribution", "Creative Commons Attribution 4.0", "Licensed under CC BY", "CC BY 4.0"]
     limits = ["NC", "ND", "SA", "NonCommercial", "(non-commercial use only)", "No Derivatives", "and share alike"]

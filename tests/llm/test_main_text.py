@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cardsift.llm import site_style
 from cardsift.llm.html_outline import FURNITURE, OutlineParser
@@ -153,3 +154,13 @@ def test_the_style_tree_alone_finds_what_the_markup_of_the_sample_pages_declares
     sample = spark.read.parquet(f"{samples}/sf0.1/pages.parquet")
     declared, found = (set(extract_main_text(sample, trust_markup=trust).collect()) for trust in (True, False))
     assert len(declared & found) >= 0.98 * len(declared)
+
+
+def test_with_all_tags_made_neutral_it_is_a_sites_repetition_that_removes_its_footer(spark, samples):
+    sample = neutral = spark.read.parquet(f"{samples}/sf0.1/pages.parquet")
+    for tags, plain in {"nav|article|footer|div": "<$1div>", "h1": "<$1p>", "a": ""}.items():
+        neutral = neutral.withColumn("html", F.regexp_replace("html", rf"<(/?)(?:{tags})\b[^>]*>", plain))
+    assert set(extract_main_text(neutral).collect()) == set(extract_main_text(sample).collect())
+
+    each_on_its_own_site = neutral.withColumn("url", F.format_string("http://%d.example/", "page_id"))
+    assert extract_main_text(each_on_its_own_site).where(F.col("text").contains("©")).count() > 100
