@@ -102,7 +102,7 @@ def test_a_scored_stream_joins_in_its_own_plan_and_never_shuffles_the_profiles(s
     writer = score_stream(stream, profiles, history=history if knows_history else None).writeStream
     query = writer.trigger(availableNow=True).start(f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/checkpoint")
     query.awaitTermination()
-    plan = query._jsq.explainInternal(False)
+    plan, _, _ = query._jsq.explainInternal(False).partition("== Initial Plan ==")
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan and "Aggregate" not in plan
     assert ("lane#" in plan) == knows_history and spark.catalog.listTables() == []
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/scored"), SQL_OF_JOB[stream_score_transactions], data)
