@@ -1,6 +1,6 @@
 """Which character sequences, words and word pairs trusted documents use, as hashed tables of a fixed size."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.hashing import uniform_draw
 from cardsift.llm.frames import small_batches, text_or_empty
 from cardsift.llm.ngrams import Batch, Items
 from cardsift.llm.tokenizer import runs_of
-from cardsift.operators.rows import training_sample
 
 KINDS = ("characters", "words", "word_pairs")
 BUCKET_BITS = 22
@@ -19,7 +19,7 @@ BUCKET_BITS = 22
 TEXT_BYTES = 1 << 19
 
 _TASKS = 8
-_PART = "text_hashes array<bigint>, once binary, twice binary"
+_ROW = "text_hashes array<bigint>, once binary, twice binary"
 
 
 class Lexicon:
@@ -33,6 +33,11 @@ class Lexicon:
         self._text_hashes = np.empty(0, np.int64)
         self._once, self._twice = np.zeros((2, len(KINDS) << BUCKET_BITS - 3), np.uint8)
 
+    def as_row(self) -> pa.RecordBatch:
+        """What ``add`` takes."""
+        once, twice = self._once.tobytes(), self._twice.tobytes()
+        return pa.record_batch({"text_hashes": [self._text_hashes], "once": [once], "twice": [twice]})
+
     def add(self, text_hashes: list[int], once: bytes, twice: bytes) -> None:
         """Take in further texts, given by the bits of the buckets that at least one and at least two of them have."""
         self._text_hashes = np.append(self._text_hashes, np.array(text_hashes, np.int64))
@@ -54,13 +59,18 @@ class Lexicon:
 def learn_lexicon(documents: DataFrame, trusted_ids: DataFrame, most_documents: int) -> Lexicon:
     """The lexicon of the whole texts of at most that many trusted ``doc_id``, one text each. Copies count once."""
     present = documents.select("doc_id").distinct().join(trusted_ids.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(training_sample(present, most_documents, "doc_id"))
+    chosen = F.broadcast(present.orderBy(uniform_draw("doc_id")).limit(most_documents))
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     different = texts.groupBy("doc_id").agg(F.min("text").alias("text")).select("text").repartition(_TASKS, "text")
-    lexicon = Lexicon()
+    parts = different.distinct().withColumn("hash", F.xxhash64("text")).mapInArrow(_tally, _ROW)
     with small_batches(documents.sparkSession):
-        for part in different.distinct().withColumn("hash", F.xxhash64("text")).mapInArrow(_tally, _PART).collect():
-            lexicon.add(*part)
+        return _joined([parts.repartition(1).mapInArrow(lambda rows: iter([_joined(rows).as_row()]), _ROW).toArrow()])
+
+
+def _joined(batches: Iterable[pa.RecordBatch | pa.Table]) -> Lexicon:
+    lexicon = Lexicon()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        lexicon.add(**row)
     return lexicon
 
 

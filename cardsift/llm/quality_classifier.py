@@ -33,7 +33,7 @@ from cardsift.llm.lexicon import Lexicon, learn_lexicon
 from cardsift.llm.quality_features import FEATURES, FORM_FEATURES, text_measures
 from cardsift.operators.rows import computed_once, training_sample
 from cardsift.operators.skew import lookup
-from cardsift.sources.scratch import materialized
+from cardsift.sources.scratch import cached, materialized
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,8 @@ _REGROUPING_STEPS = frozenset({0, 4, 12, 30, 70, 140, 240, 350})
 _CELLS_PER_LOGIT = 8
 # Beyond this margin a score is 0 or 1 to five places, and cells need not be narrow.
 _FLAT_MARGIN = 12
+# The sums of more tasks than this are added up in a shuffle before they are collected.
+_COLLECTED_TASKS = 16
 
 
 class Edge(NamedTuple):
@@ -108,11 +110,12 @@ def fit_quality_model(
     # The first edges can mark what trusted documents never do, the others what only they do.
     trusted_ranges = np.quantile(positives, [UNUSUAL_IF_TRUSTED, 1 - UNUSUAL_IF_TRUSTED], axis=0).T.tolist()
     edges = (*_edges(trusted_ranges), *_edges(_corpus_ranges(corpus)))
-    # With a prior of one half, the risk is that of telling trusted from unlabelled documents.
-    ranker = _minimise_risk(edges, positives[::2], corpus, prior=0.5)
-    prior = _estimate_prior(ranker, positives[1::2], corpus)
-    log.info("Estimated share of good documents: %.3f", prior)
-    return Fit(replace(_minimise_risk(edges, positives, corpus, prior), lexicon=lexicon), measured)
+    with cached(unlabelled := corpus.select("features")):
+        # With a prior of one half, the risk is that of telling trusted from unlabelled documents.
+        ranker = _minimise_risk(edges, positives[::2], unlabelled, prior=0.5)
+        prior = _estimate_prior(ranker, positives[1::2], unlabelled)
+        log.info("Estimated share of good documents: %.3f", prior)
+        return Fit(replace(_minimise_risk(edges, positives, unlabelled, prior), lexicon=lexicon), measured)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -179,7 +182,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _cells(unlabelled: DataFrame, edges: Sequence[Edge], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells(unlabelled: DataFrame, tasks: int, edges: Sequence[Edge], weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """The mean signals and the number of the rows that are alike in their margin and in their strongest signal."""
     width = len(weights)
     size = (2 * _FLAT_MARGIN * _CELLS_PER_LOGIT + 1) * width * width
@@ -194,7 +197,9 @@ def _cells(unlabelled: DataFrame, edges: Sequence[Edge], weights: np.ndarray) ->
         yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
 
     partial = unlabelled.select("features").mapInArrow(partial_sums, "place bigint, value double")
-    places, values = (column.to_numpy() for column in partial.groupBy("place").sum("value").toArrow())
+    if tasks > _COLLECTED_TASKS:
+        partial = partial.groupBy("place").sum("value")
+    places, values = (column.to_numpy() for column in partial.toArrow())
     sums = np.bincount(places, values, size).reshape(-1, width)
     sums = sums[sums[:, -1] > 0]
     return sums / sums[:, -1:], sums[:, -1]
@@ -202,8 +207,10 @@ def _cells(unlabelled: DataFrame, edges: Sequence[Edge], weights: np.ndarray) ->
 
 def _signals(edges: Sequence[Edge], features: np.ndarray) -> np.ndarray:
     """For a matrix of features, what a score weighs, and a last column of ones for the bias."""
-    excess = [(features[:, feature] - limit) / unit for feature, limit, unit in edges]
-    return np.column_stack([*np.tanh(np.maximum(excess, 0)), np.ones(len(features))])
+    signals = np.ones((len(features), len(edges) + 1))
+    for place, (feature, limit, unit) in enumerate(edges):
+        signals[:, place] = np.tanh(np.maximum((features[:, feature] - limit) / unit, 0))
+    return signals
 
 
 def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -213,7 +220,7 @@ def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _minimise_risk(edges: tuple[Edge, ...], positives: np.ndarray, unlabelled: DataFrame, prior: float) -> QualityModel:
     """With the sigmoid loss, a mean score is the loss of calling those documents bad, and one less it of good."""
     trusted, corpus, steps = (_signals(edges, positives), np.ones(len(positives))), None, itertools.count()
-    penalty = min(1e-3, 0.1 / len(positives))
+    penalty, tasks = min(1e-3, 0.1 / len(positives)), unlabelled.rdd.getNumPartitions()
 
     def mean_score(signals: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
         scores, shares = _sigmoid(signals @ weights), rows / rows.sum()
@@ -222,7 +229,7 @@ def _minimise_risk(edges: tuple[Edge, ...], positives: np.ndarray, unlabelled: D
     def gradient(weights: np.ndarray) -> np.ndarray:
         nonlocal corpus
         if next(steps) in _REGROUPING_STEPS:
-            corpus = _cells(unlabelled, edges, weights)
+            corpus = _cells(unlabelled, tasks, edges, weights)
         trusted_score, trusted_slope = mean_score(*trusted, weights)
         corpus_score, corpus_slope = mean_score(*corpus, weights)
         bad_risk, bad_slope = corpus_score - prior * trusted_score, corpus_slope - prior * trusted_slope

@@ -83,7 +83,8 @@ def test_gibberish_of_good_form_goes_and_near_copies_of_trusted_texts_stay(spark
     assert dict(classifier.score_quality(unseen, model).select("doc_id", "predicted").collect()) == {0: 0, 1: 1}
 
 
-def test_an_independent_descent_on_the_risk_of_every_row_finds_the_same_verdicts(spark):
+def test_an_independent_descent_on_the_risk_of_every_row_finds_the_same_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "_COLLECTED_TASKS", 0)
     spoiled = [(-number, (junk, gibberish)[number % 5 == 0](number)) for number in range(1, 101)]
     table = documents(spark, [*((number, prose(number)) for number in range(400)), *spoiled])
     model, measured = classifier.fit_quality_model(table, table.where("doc_id BETWEEN 0 AND 149"))
