@@ -252,4 +252,6 @@ def _estimate_prior(ranker: QualityModel, positives: np.ndarray, corpus: DataFra
     # The Dvoretzky-Kiefer-Wolfowitz margin of both shares, at 90% confidence.
     margin = sum(np.sqrt(np.log(4 / 0.1) / (2 * counts.sum())) for counts in (corpus_counts, trusted_counts))
     best = np.argmin((corpus_above + margin) / trusted_above)
-    return float(min(corpus_above[best] / trusted_above[best], 1.0))
+    # On average k / (n + 1) of all good documents lie above the k-th best of n trusted ones.
+    good_above = trusted_above[best] * len(positives) / (len(positives) + 1)
+    return float(min(corpus_above[best] / good_above, 1.0))
