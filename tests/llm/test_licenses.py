@@ -70,7 +70,7 @@ def scored_by_hand(model, line: str) -> tuple[str, float, float, bool]:
 
 
 def test_findings_equal_those_of_scoring_each_line_by_hand(spark, model):
-    lines = [*(line for line in PARAGRAPHS if "\n" not in line), *(prose(seed, 6).strip() for seed in range(9))]
+    lines = [*(line for line in PARAGRAPHS if "\n" not in line), *prose(1, 300).splitlines()]
     found = classify_paragraphs(documents(spark, list(enumerate(lines))), model, everything=True).collect()
     for number, line in enumerate(lines):
         family, probability, similarity, confirmed = scored_by_hand(model, line)
