@@ -6,7 +6,7 @@ import numpy as np
 
 # Rounding must never put a box out of reach that holds a point right at the radius.
 _SLACK = 1e-9
-_QUERIES_AT_ONCE = 2_048
+_QUERIES_AT_ONCE = 512
 
 
 class KdTree:
@@ -73,7 +73,9 @@ class KdTree:
         def compare(leaf: int, candidates: np.ndarray) -> None:
             members = self._members[leaf]
             for rows in np.split(candidates, range(_QUERIES_AT_ONCE, len(candidates), _QUERIES_AT_ONCE)):
-                new = np.minimum(np.abs(queries[rows, None] - self._points[members]), self.limits).sum(axis=2)
+                new = self._distances(queries[rows], self._points[members])
+                gains = (new < distances[rows, -1:]).any(axis=1)
+                rows, new = rows[gains], new[gains]
                 pooled = np.hstack([distances[rows], new])
                 owners = np.hstack([places[rows], np.broadcast_to(members, new.shape)])
                 best = np.argsort(pooled, axis=1, kind="stable")[:, :count]
@@ -87,6 +89,14 @@ class KdTree:
             compare(leaf, rows[homes[rows] != leaf])
         return distances, places
 
+    def _distances(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """From each query to each point. Adding one axis at a time keeps the arrays small enough for the cache."""
+        total, gaps = np.zeros((2, len(queries), len(points)))
+        for ours, theirs, limit in zip(queries.T, points.T.copy(), self.limits, strict=True):
+            np.abs(np.subtract.outer(ours, theirs, out=gaps), out=gaps)
+            total += gaps.clip(0, limit, out=gaps)
+        return total
+
     def _best_split(self, points: np.ndarray, least: int) -> tuple[int, float] | None:
         """The axis of the greatest spread that can be split, and the last value before its most even split."""
         spreads = np.minimum(np.abs(points - np.median(points, axis=0)), self.limits).mean(axis=0)

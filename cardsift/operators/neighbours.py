@@ -40,6 +40,9 @@ class SearchSizes:
 
 
 _SAMPLE_PER_CELL = 64
+# Lanes find their tasks by hash, and with spare tasks few of them have to share one.
+_TASKS_PER_LANE = 2
+_MOST_TASKS = 50_000
 
 
 def nearest(
@@ -66,10 +69,12 @@ def nearest(
     routed = materialized(_to_cells_in_reach(use_all_cores(queries), tree, count))
     busy = routed.groupBy("cell").agg(F.ceil(F.count("*") / sizes.task_queries)).collect()
     asking_names, found_names = asking.columns, found.columns
+    # A search costs far more than its bytes suggest, so adaptive execution must not merge the tasks.
+    tasks = min(_TASKS_PER_LANE * max(sum(lanes for _, lanes in busy), 1), _MOST_TASKS)
 
     def in_lanes(side: DataFrame, lane: Column) -> GroupedData:
         counted = side.join(F.broadcast(literal_table(spark, busy, "cell int, lanes int")), "cell")
-        return counted.withColumn("lane", lane).drop("lanes").groupBy("cell", "lane")
+        return counted.withColumn("lane", lane).drop("lanes").repartition(tasks, "cell", "lane").groupBy("cell", "lane")
 
     def search(some: pa.Table, cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([(name, "ascending") for name in found_names])

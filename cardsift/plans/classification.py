@@ -9,6 +9,7 @@ result but is never stored as a prediction: ``failed_requests_<version>`` lists
 """
 
 import logging
+import math
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +21,7 @@ from cardsift.inference.hosted import SETTINGS_PREFIX, configured_model
 from cardsift.inference.replies import Replies
 from cardsift.inference.runs import for_each_version
 from cardsift.inference.service import ModelService
-from cardsift.operators import classification
+from cardsift.operators import budget, classification
 from cardsift.operators.classification import TOKEN_COLUMNS
 from cardsift.operators.profiles import MissingProfileError, attach_profiles, distinct_with_profiles
 from cardsift.operators.skew import use_all_cores
@@ -139,6 +140,42 @@ def classify_under_throttling(
     return classification.as_predictions(replied.requests, "v2")
 
 
+def classify_within_budget(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: ModelService = stand_ins.BY_SCORE,
+    percent: float = 25,
+    max_tokens: float = math.inf,
+) -> DataFrame:
+    """Label every distinct transaction, paying version 2 only for the most doubtful ones that a token budget covers.
+
+    The budget is ``percent`` of what asking about all would cost, and at most ``max_tokens``. It goes by estimates of
+    one try each, as ``forecast_token_budget`` makes them. The score's band labels the other transactions and those
+    whose request fails; ``decided_by`` says which. The result replaces ``decisions``, and ``budget.json`` sums it up. A
+    rerun with a greater budget pays only for the transactions that it adds.
+    """
+    outputs, wanted, used = Outputs(spark, output_dir), Observation(), Observation()
+    requests = budget.priced_requests(read_input(spark, data_dir, "card_transactions"), model.max_tokens)
+    priced = materialized(requests.observe(wanted, F.expr("zeroifnull(sum(cost)) AS tokens_for_all")))
+    allowed = int(min(wanted.get["tokens_for_all"] * percent // 100, max_tokens))
+    is_sent = budget.affordable(priced, budget.PRIORITY, "cost", allowed)
+
+    replies = Replies(outputs, "v2", model)
+    replied = replies.answer(priced.where(is_sent))
+    replies.record_failures(replied)
+    decisions = budget.decisions(replied.requests, priced.where(~is_sent)).observe(
+        used,
+        F.expr("zeroifnull(sum(total_tokens)) AS tokens_used"),
+        F.expr("count_if(decided_by = 'model') AS by_model"),
+        F.expr("count_if(decided_by != 'model') AS by_rules"),
+    )
+    stored = outputs.store("decisions", decisions)
+    outputs.report("budget", {**wanted.get, "tokens_allowed": allowed, **used.get})
+    return stored
+
+
 def classify_with_hosted_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ModelService | None = None
 ) -> DataFrame:

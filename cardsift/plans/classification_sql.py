@@ -83,3 +83,14 @@ RETRIED_REQUESTS = f"""
     FROM (SELECT *, (transaction_id % 100 + 100) % 100 AS r FROM {sql.TRANSACTIONS})"""
 
 DISTINCT_RULE_GUIDED_PREDICTIONS = f"SELECT DISTINCT * FROM ({RULE_GUIDED_PREDICTIONS})"
+
+BUDGETED_DECISIONS = f"""
+    WITH priced AS (
+        SELECT *, input_tokens + 5 AS cost,
+               if({sql.AMOUNT} > 0 AND isfinite(amount), floor(least(amount, 1e15)), 0) AS stake
+        FROM ({DISTINCT_RULE_GUIDED_PREDICTIONS}) JOIN {sql.TRANSACTIONS} USING (transaction_id))
+    SELECT transaction_id, risk_score, classification, if(is_sent, 'model', 'rules') AS decided_by,
+           if(is_sent, total_tokens, 0) AS total_tokens
+    FROM (SELECT *, 4 * sum(cost) OVER (ORDER BY abs(risk_score - 30), stake DESC, transaction_id)
+                    <= sum(cost) OVER () AS is_sent
+          FROM priced)"""

@@ -11,7 +11,7 @@ from cardsift.operators.skew import lookup
 from cardsift.session import run_together
 from cardsift.sources.inputs import INPUTS_FROM, read_input
 from cardsift.sources.outputs import Outputs
-from cardsift.sources.readers import read_table, require_in_every_file
+from cardsift.sources.readers import read_table
 from cardsift.sources.schemas import BEHAVIORAL_FEATURES, MEMORY_FILE
 
 
@@ -67,8 +67,6 @@ def load_memory(outputs: Outputs, path: str, file_format: str) -> DataFrame:
     """
     is_ordered = file_format == "csv"
     delivered = read_table(outputs.spark, path, file_format, MEMORY_FILE, MEMORY_FILE, position="record_number")
-    if not is_ordered:
-        require_in_every_file(delivered, MEMORY_FILE)
     counts = Observation()
     resolved = resolve_profiles(delivered, ["record_number"] if is_ordered else []).observe(
         counts, F.expr("count_if(NOT ambiguous) AS usable"), F.expr("count_if(ambiguous) AS ambiguous")

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, and neither a folder nor a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.sources.delivered_files import PLACES, numbered_in_files, with_places
+from cardsift.sources.files import is_file
+from cardsift.sources.presence import absent_columns, filled_counts, scan_with_paths
 from cardsift.sources.quoted_lines import stitched_records
 from cardsift.sources.schemas import ddl, require_columns
 
@@ -34,11 +36,15 @@ def read_table(
     """Those of the ``declared`` columns that the files at ``path`` hold.
 
     A column that they lack is left out and not filled with nulls, so any use of it fails. If it is ``needed``, this
-    raises a ``SchemaError`` at once. CSV files have an order, so they need not spell out the column ``position``.
+    raises a ``SchemaError`` at once, even if only one file of a folder lacks it; in Parquet that takes a pass over
+    those columns. CSV files have an order, so they need not spell out the column ``position``.
     """
     required = {name: declared[name] for name in needed}
     if file_format == "parquet":
-        return spark.read.schema(ddl(parquet_columns(spark, path, declared, required))).parquet(path)
+        rows = spark.read.schema(ddl(parquet_columns(spark, path, declared, required))).parquet(path)
+        if required and not is_file(spark, path):
+            _require_in_every_file(spark, path, required)
+        return rows
     if file_format != "csv":
         raise ValueError(f"Expected csv or parquet, not {file_format!r}")
     header = spark.read.csv(path, header=True, escape='"').columns
@@ -62,14 +68,10 @@ def parquet_columns(
     return {name: sql_type for name, sql_type in declared.items() if name in found}
 
 
-def require_in_every_file(scanned: DataFrame, columns: Mapping[str, str]) -> None:
-    """Raise a ``SchemaError`` if any Parquet file under a scan lacks one of the columns.
-
-    Such a file shows as one in which the column is null throughout, so only those files are opened again.
-    """
-    counts = scanned.groupBy("_metadata.file_path").agg(F.array_min(F.array(*map(F.count, columns))).alias("values"))
-    for path, _ in counts.where("values = 0").toLocalIterator():
-        parquet_columns(scanned.sparkSession, unquote(path), columns, columns)
+def _require_in_every_file(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
+    counts = filled_counts(scan_with_paths(spark, path, ddl(columns)))
+    if absent := absent_columns(counts, path, columns).first():
+        parquet_columns(spark, unquote(absent.file_path), columns, columns)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], position: str | None = None) -> DataFrame:

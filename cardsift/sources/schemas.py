@@ -1,6 +1,7 @@
 """The declared columns of every input table, and the values that the categorical features may take."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 # What the processor says about a payment.
 FEATURES = {
@@ -154,6 +155,36 @@ INPUTS = {
 }
 
 
+class Assumptions(NamedTuple):
+    """What the jobs rely on in a table: columns without nulls, and one row per ``key``, or else only copies of it."""
+
+    key: str
+    filled: tuple[str, ...] = ()
+    allows_copies: bool = False
+
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The columns that are never null."""
+        return self.key, *self.filled
+
+
+ASSUMPTIONS = {
+    "card_transactions": Assumptions("transaction_id", ("ts", "received_at"), allows_copies=True),
+    "transaction_csv_lines": Assumptions("line_id", ("file_name", "line_no", "delivered_at")),
+    "auth_events": Assumptions("auth_id", ("ts", "received_at"), allows_copies=True),
+    "customer_profiles": Assumptions("profile_id", ("customer_id", "updated_at")),
+    "customer_accounts": Assumptions("customer_id"),
+    "merchants": Assumptions("merchant_id"),
+    "risk_rules": Assumptions("rule_id", ("rule_set", "feature", "comparison", "weight")),
+    "ground_truth": Assumptions("transaction_id", ("labeled_at",)),
+    "label_reviews": Assumptions("review_id", ("transaction_id", "withdrawn", "reviewed_at"), allows_copies=True),
+    "recorded_predictions": Assumptions(
+        "prediction_id", ("transaction_id", "model_version", "predicted_at"), allows_copies=True
+    ),
+    "model_calls": Assumptions("call_id", ("transaction_id", "model_version", "called_at"), allows_copies=True),
+}
+
+
 class SchemaError(ValueError):
     """A table lacks a column or holds it in another type."""
 

@@ -15,6 +15,8 @@ from cardsift.plans import (
     features_sql,
     ingestion,
     ingestion_sql,
+    input_audit,
+    input_audit_sql,
     labels,
     labels_sql,
     metrics,
@@ -46,6 +48,7 @@ SQL_OF_JOB = {
     ingestion.upsert_transaction_corrections: ingestion_sql.CORRECTED_TRANSACTIONS,
     ingestion.validate_transactions: ingestion_sql.TRANSACTION_PROBLEMS,
     ingestion.assign_customer_ids: ingestion_sql.ASSIGNED_CUSTOMERS,
+    input_audit.audit_inputs: input_audit_sql.COLUMN_AUDIT,
     labels.label_ground_truth: labels_sql.BASELINE_LABELS,
     labels.apply_label_reviews: labels_sql.REVIEWED_TRUTH,
     labels.restate_outcomes: labels_sql.OUTCOME_MOVES,
@@ -77,6 +80,7 @@ SQL_OF_JOB = {
     classification.resume_classification: classification_sql.RESUMED_CLASSIFICATIONS,
     classification.infer_with_retries: classification_sql.RETRIED_REQUESTS,
     classification.classify_under_throttling: classification_sql.DISTINCT_RULE_GUIDED_PREDICTIONS,
+    classification.classify_within_budget: classification_sql.BUDGETED_DECISIONS,
     classification.render_prompts: classification_sql.PROMPTS,
     classification.forecast_token_budget: classification_sql.TOKEN_BUDGET,
     experiment.run_experiment: experiment_sql.EXPERIMENT_TOTALS,

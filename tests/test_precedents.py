@@ -57,6 +57,14 @@ def test_with_crowds_of_equal_rows_queries_visit_few_of_many_cells_and_miss_noth
     assert len(set(cells)) >= 30 and len(cells) <= 4 * len(queries)
 
 
+def test_a_search_of_few_bytes_still_keeps_all_cores_busy(spark):
+    asking, known = (spark.range(2_000).selectExpr(f"id AS {name}", "array(double(id)) AS point") for name in "ab")
+    plan = plan_of(nearest(asking, known, [math.inf], 1))
+    tasks = re.findall(r"hashpartitioning\(cell#\d+, lane#\d+, (\d+)\), (\w+)", plan)
+    assert [origin for _, origin in tasks] == ["REPARTITION_BY_NUM"] * 2
+    assert all(int(count) >= spark.sparkContext.defaultParallelism for count, _ in tasks)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_alert_gets_its_truly_nearest_precedents(spark, request, tables):
     folder, candidates, found = request.getfixturevalue(tables), defaultdict(dict), defaultdict(list)
