@@ -90,6 +90,13 @@ def test_tokens_come_out_after_a_short_lookahead_and_states_are_made_once(alphab
     assert transducer.transitions == made
 
 
+@pytest.mark.parametrize("alphabet", ["a", " ", "=", "ACGT", "0123456789", "日本語の文章"])
+def test_a_long_run_that_the_pattern_cannot_split_is_encoded_whole(alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=10_000))
+    (ids,) = codec(jobs.RANK_FILE).encode(pa.array([text])).to_pylist()
+    assert unpacked(ids) == library().encode_ordinary(text)
+
+
 def test_ranks_that_no_merges_give_are_refused():
     with pytest.raises(ValueError, match="single bytes"):
         parse_ranks(base64.b64encode(b"a") + b" 0\n")
