@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -17,9 +18,12 @@ from cardsift.sources.schemas import ddl, require_columns
 # A CSV file of up to this many bytes is read by one task, and needs no probe.
 SPLIT_FROM_SETTING = "spark.cardsift.csv.splitFromBytes"
 DEFAULT_SPLIT_FROM = 4 << 20
-# So is one with quoted line feeds of up to this many, since stitching its lines together takes a shuffle.
+# A file with quoted line feeds is stitched beyond this many bytes. Without the setting, ``worth_stitching`` decides.
 STITCH_FROM_SETTING = "spark.cardsift.csv.stitchFromBytes"
-DEFAULT_STITCH_FROM = 128 << 20
+
+_BYTES_PER_TASK = 128 << 20
+# Stitching sorts, stores and rereads the lines, which is roughly this many times the work of parsing them in one go.
+_STITCH_COST = 32
 
 # A line of whole fields, each quoted, unquoted or empty. Any other line begins or continues a quoted line break.
 _WHOLE_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+(?:,|\z))*+\z'
@@ -81,8 +85,8 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], position:
     A further column ``position`` can number the records from 1, by the paths of the files and then within each.
 
     Only a reader that starts at the top of a file can tell a quoted line feed from the end of a record. So large files
-    are first probed for them, in parallel, and those without any are read by many tasks. A very large one with such
-    line feeds is read as lines by many tasks, which are then stitched together.
+    are first probed for them, in parallel, and those without any are read by many tasks. One with such line feeds that
+    would hold up the cluster is read as lines by many tasks, which are then stitched together.
     """
     # The CSV reader knows one spelling of NaN and of infinity. A cast also takes 'nan' and 'inf', as other tools write.
     doubles = [name for name, sql_type in types.items() if sql_type == "double"]
@@ -95,6 +99,17 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], position:
     return rows.withColumns({name: F.expr(as_double.format(name)) for name in doubles})
 
 
+def worth_stitching(sizes: Mapping[str, int], cores: int) -> set[str]:
+    """The greatest files, as many as make stitching them on all cores and reading the others whole end soonest."""
+    paths = sorted(sizes, key=sizes.get, reverse=True)
+    lengths = [sizes[path] for path in paths]
+    waits = [
+        _STITCH_COST * stitched / cores + max(longest_whole, _BYTES_PER_TASK)
+        for stitched, longest_whole in zip(accumulate(lengths, initial=0), [*lengths, 0], strict=True)
+    ]
+    return set(paths[: waits.index(min(waits))])
+
+
 def _csv_parts(spark: SparkSession, path: str, types: Mapping[str, str]) -> Iterator[DataFrame]:
     """Each ``record`` with its places: of the files that are split, that are stitched, and that are read whole."""
     dialect, file = {"escape": '"', "mode": "FAILFAST"}, F.col("_metadata.file_path")
@@ -104,17 +119,20 @@ def _csv_parts(spark: SparkSession, path: str, types: Mapping[str, str]) -> Iter
         rows = reader.csv(path, ddl(types), header=True).where(files)
         return with_places(rows.select(F.struct("*").alias("record")))
 
-    def exceeds(setting: str, default: int) -> Column:
-        return F.col("_metadata.file_size") > int(spark.conf.get(setting, str(default)))
+    def to_stitch(sizes: Mapping[str, int]) -> set[str]:
+        if (limit := spark.conf.get(STITCH_FROM_SETTING, None)) is None:
+            return worth_stitching(sizes, spark.sparkContext.defaultParallelism)
+        return {name for name, length in sizes.items() if length > int(limit)}
 
-    is_large, is_whole = exceeds(SPLIT_FROM_SETTING, DEFAULT_SPLIT_FROM), F.lit(True)
+    size = F.col("_metadata.file_size")
+    is_large, is_whole = size > int(spark.conf.get(SPLIT_FROM_SETTING, str(DEFAULT_SPLIT_FROM))), F.lit(True)
     lines = spark.read.text(path).where(is_large)
     if not lines.isEmpty():
         broken = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD))
-        is_huge = dict(broken.select(file, exceeds(STITCH_FROM_SETTING, DEFAULT_STITCH_FROM)).distinct().collect())
-        is_whole = ~is_large | file.isin(*is_huge)
+        sizes = dict(broken.select(file, size).distinct().collect())
+        is_whole = ~is_large | file.isin(*sizes)
         yield scan(~is_whole, whole_files=False)
-        if huge := set(filter(is_huge.get, is_huge)):
+        if huge := to_stitch(sizes):
             records, left_out = stitched_records(spark.read.text(path, lineSep="\n").where(file.isin(huge)), types)
             is_whole &= ~file.isin(huge.difference(left_out))
             yield records.select(F.from_csv("value", ddl(types), dialect).alias("record"), *PLACES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsift.plans import scoring
 from cardsift.sources.quoted_lines import stitched_records
-from cardsift.sources.readers import SPLIT_FROM_SETTING, STITCH_FROM_SETTING, read_csv, read_table
+from cardsift.sources.readers import SPLIT_FROM_SETTING, STITCH_FROM_SETTING, read_csv, read_table, worth_stitching
 from cardsift.sources.schemas import SchemaError
 from cardsift.streaming.transactions import stream_score_transactions
 from tests.support import actions, payment, rows_of, settings, write_tables
@@ -76,6 +76,22 @@ def test_a_huge_file_whose_quotes_cannot_be_counted_is_read_whole_and_faults_sti
                 read_csv(spark, f"{tmp_path}/{name}", TYPES).collect()
 
 
+@pytest.mark.parametrize(
+    ("megabytes", "cores", "stitched"),
+    [
+        ([], 1_000, 0),
+        ([100], 1_000, 0),
+        ([50_000], 8, 0),
+        ([50_000], 1_000, 1),
+        ([2_000] * 500, 1_000, 0),
+        ([50_000, 40_000, *[300] * 500], 1_000, 2),
+    ],
+)
+def test_files_are_stitched_only_if_the_cluster_would_wait_for_them(megabytes, cores, stitched):
+    sizes = {f"{number}.csv": size << 20 for number, size in enumerate(megabytes)}
+    assert worth_stitching(sizes, cores) == set(list(sizes)[:stitched])
+
+
 def test_a_split_file_still_has_its_header_and_values_checked(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [(number, "x") for number in [*range(300), "many"]])
     with settings(spark, SMALL_SPLITS):
