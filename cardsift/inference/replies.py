@@ -73,19 +73,19 @@ class Replies:
         self._tasks = model.tasks(outputs.spark.sparkContext.defaultParallelism)
         self._committing = threading.Lock()
 
-    def answer(self, rows: DataFrame) -> Replied:
+    def answer(self, rows: DataFrame, row_count: int | None = None) -> Replied:
         """Call the model once for each different row that has no answer yet, and store what comes back.
 
         The rows' fields are read once: what a prediction needs travels through the call, and failures are counted while
         the replies are written. At most ``requests_per_commit`` calls are uncommitted at any time, so a stop loses no
-        more than that.
+        more than that. A caller who knows the ``row_count`` spares the rows from being counted for it.
         """
         run = self.table.revision
         fields = [*self._template.fields, *(["customer_id"] if self._template.needs_profile else [])]
         spread = use_all_cores(rows.select("transaction_id", *fields), by=["transaction_id"])
         counted = spread.groupBy(spread.columns).agg(F.expr("count(1) AS copies"))
         requests = counted.withColumn("facts", row_hash(*fields))
-        if self.table.exists or rows.count() > self._model.requests_per_commit:
+        if self.table.exists or (row_count or rows.count()) > self._model.requests_per_commit:
             return self._answer_in_portions(requests, rows, run)
         counters = self._ask(requests, self._model, run)
         return Replied(self.table.read(), counters["failures"], counters["most_copies"])

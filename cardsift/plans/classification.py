@@ -82,7 +82,7 @@ def classify_with_profiles(
     outputs.report("profile_counts", counters.get)
     if strict and (missing := counters.get["without_profile"]):
         raise MissingProfileError(f"{missing} transactions have no profile; see {outputs.path('without_profile')}")
-    return _classify(outputs, "v3", model, outputs.table("with_profile").read())
+    return _classify(outputs, "v3", model, outputs.table("with_profile").read(), counters.get["with_profile"])
 
 
 def resume_classification(
@@ -221,13 +221,19 @@ def forecast_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_budget(distinct_with_profiles(*read_inputs(spark, data_dir, "card_transactions", "customer_profiles")))
 
 
-def _classify(outputs: Outputs, version: str, model: ModelService, rows: DataFrame) -> DataFrame:
-    replies = Replies(outputs, version, model)
-    replied = replies.answer(rows)
-    answered = classification.as_predictions(replied.rows().where("error IS NULL"), version)
-    outputs.table(f"predictions_{version}", "csv").replace(answered)
-    replies.record_failures(replied)
-    return classification.as_predictions(replied.rows(), version)
+def _classify(
+    outputs: Outputs, version: str, model: ModelService, rows: DataFrame, row_count: int | None = None
+) -> DataFrame:
+    replies, table = Replies(outputs, version, model), outputs.table(f"predictions_{version}", "csv")
+    replied = replies.answer(rows, row_count)
+    every_row = replied.rows()
+    *_, predictions = run_together(
+        outputs.spark,
+        lambda: table.replace(classification.as_predictions(every_row.where("error IS NULL"), version)),
+        lambda: replies.record_failures(replied),
+        lambda: classification.as_predictions(every_row, version),
+    )
+    return predictions
 
 
 def _distinct_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
