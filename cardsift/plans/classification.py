@@ -200,16 +200,20 @@ def classify_with_hosted_model(
     return reduce(DataFrame.unionByName, for_each_version(spark, hosted, classify).values())
 
 
-def render_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def render_prompts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, gzip_from: float = 250_000
+) -> DataFrame:
     """Render each distinct transaction's prompt in all three versions, for a provider's batch inference.
 
-    The tables ``requests/<version>`` get one JSON request per line. Version 3 needs a profile.
+    The tables ``requests/<version>`` get one JSON request per line. Version 3 needs a profile. Requests repeat most of
+    their text, so from ``gzip_from`` transactions on the files are ``*.json.gz``: 0 means always, and infinity never.
     """
     outputs = Outputs(spark, output_dir)
     profiled = _distinct_with_profiles(spark, data_dir)
+    table = partial(outputs.table, file_format="json", compression="gzip" if profiled.count() >= gzip_from else None)
     prompts = {version: classification.version_prompts(profiled, version) for version in TEMPLATES}
     exports = [
-        partial(outputs.table(f"requests/{version}", "json").replace, classification.batch_requests(rows))
+        partial(table(f"requests/{version}").replace, classification.batch_requests(rows))
         for version, rows in prompts.items()
     ]
     run_together(spark, *exports)

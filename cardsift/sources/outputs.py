@@ -25,10 +25,15 @@ class Outputs:
         return f"{self.folder}/{name}"
 
     def table(
-        self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = (), sort_by: str | None = None
+        self,
+        name: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        sort_by: str | None = None,
+        compression: str | None = None,
     ) -> Table:
         """A table that is replaced or appended to."""
-        return Table(self.spark, self.path(name), file_format, partition_by, sort_by)
+        return Table(self.spark, self.path(name), file_format, partition_by, sort_by, compression)
 
     def keyed_table(self, name: str, *key: str, sort_by: str | None = None) -> KeyedTable:
         """A table that is upserted into."""

@@ -42,8 +42,8 @@ CSV_DIALECT = {
 }
 CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-# Quoted line feeds keep CSV files from being split, so they are held to a size that suits one task.
-_WRITE_OPTIONS = {"csv": {**CSV_DIALECT, "maxRecordsPerFile": 2_000_000}}
+# Quoted line feeds keep CSV files from being split, as gzip does JSON, so they are held to a size that suits one task.
+_WRITE_OPTIONS = {"csv": {**CSV_DIALECT, "maxRecordsPerFile": 2_000_000}, "json": {"maxRecordsPerFile": 2_000_000}}
 # Parquet skips whole pages, so those of a sorted table are short.
 _SORTED_OPTIONS = {"parquet.page.row.count.limit": 1_000}
 # With a null marker that no text holds, an unquoted empty field reads as null and a quoted one as ''.
@@ -54,6 +54,7 @@ class Table:
     """A stored table that changes atomically. ``notes`` are committed together with the rows.
 
     With ``sort_by``, each file is sorted by that column, so that Spark skips most of it under a filter on the column.
+    ``compression`` names a codec for new files in place of the format's default.
     """
 
     # Beyond this many small folders, they are merged to keep reading cheap.
@@ -68,12 +69,14 @@ class Table:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         sort_by: str | None = None,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.partition_by = list(partition_by)
         self.sort_by = sort_by
+        self.compression = compression
         self._commit = {"number": 0, "key": [], "folders": [], "notes": {}}
         if number := self._last_commit_number():
             self._commit = files.read_json(spark, self._commit_path(number))
@@ -129,6 +132,8 @@ class Table:
         folder = f"revision-{self.revision + 1:08d}-{uuid.uuid4().hex[:8]}"
         stored = rows.withColumn("revision", F.lit(self.revision + 1)) if self.key else rows
         options = _WRITE_OPTIONS.get(self.file_format, {})
+        if self.compression:
+            options = options | {"compression": self.compression}
         if self.sort_by:
             stored, options = stored.sortWithinPartitions(self.sort_by), options | _SORTED_OPTIONS
         stored.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by, **options)
