@@ -36,7 +36,12 @@ REPLY_COLUMNS = (*(name for name in _RESULT.names if name not in PACING_COLUMNS)
 
 
 def infer(
-    rows: DataFrame, prompt: Column, model: ModelService, keep: Sequence[Column | str] = (), pace: float = math.inf
+    rows: DataFrame,
+    prompt: Column,
+    model: ModelService,
+    keep: Sequence[Column | str] = (),
+    pace: float = math.inf,
+    is_spread: bool = False,
 ) -> DataFrame:
     """Send each row's prompt, and return its ``transaction_id`` and the columns to ``keep`` with what came back.
 
@@ -46,11 +51,16 @@ def infer(
 
     ``throttled`` counts the attempts that came too fast, and ``pace`` gives the calls per second to which the task had
     adapted by then. Passed to a later run, it spares that run's tasks from being throttled to find it again.
+
+    ``is_spread`` says that the rows come in enough partitions, so that only a model's limits call for a shuffle.
     """
     tasks = model.tasks(rows.sparkSession.sparkContext.defaultParallelism)
-    spread = rows.repartition(tasks) if model.is_limited else use_all_cores(rows, by=["transaction_id"])
+    if model.is_limited:
+        rows = rows.repartition(tasks)
+    elif not is_spread:
+        rows = use_all_cores(rows, by=["transaction_id"])
 
-    requests = spread.select("transaction_id", *keep, prompt.alias("prompt"))
+    requests = rows.select("transaction_id", *keep, prompt.alias("prompt"))
     schema = StructType([*requests.schema[:-1], *from_arrow_schema(_RESULT)])
     answers = requests.mapInArrow(partial(_answer_batches, model, tasks, pace), schema)
     return answers.withColumn("classification", clean_label("reply_text"))

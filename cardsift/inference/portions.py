@@ -1,5 +1,6 @@
 """Working through more requests than may be lost at a stop, in portions that overlap."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -11,6 +12,14 @@ from cardsift.inference.service import ModelService
 from cardsift.session import run_together
 
 OVERLAPPING_PORTIONS = 4
+# With tasks to spare, the cores stay busy while a portion is being committed.
+_TASKS_PER_CORE = 2
+
+
+def rows_per_file(shares: Sequence[ModelService], cores: int) -> int:
+    """The size of queued files at which a portion's scan has enough tasks. A limited model deals out rows by itself."""
+    files = 1 if shares[0].is_limited else math.ceil(_TASKS_PER_CORE * cores / len(shares))
+    return max(shares[0].requests_per_commit // files, 1)
 
 
 def portions_of(queued: DataFrame, size: int) -> Iterator[DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.hashing import row_hash
 from cardsift.functions.prompts import TEMPLATES
 from cardsift.inference.calls import PACING_COLUMNS, REPLY_COLUMNS, infer
-from cardsift.inference.portions import OVERLAPPING_PORTIONS, portions_of, work_through
+from cardsift.inference.portions import OVERLAPPING_PORTIONS, portions_of, rows_per_file, work_through
 from cardsift.inference.service import ModelService
 from cardsift.operators.classification import guidance_columns
 from cardsift.operators.rows import covering_ranges, repeated
@@ -73,19 +73,25 @@ class Replies:
         self._tasks = model.tasks(outputs.spark.sparkContext.defaultParallelism)
         self._committing = threading.Lock()
 
-    def answer(self, rows: DataFrame, row_count: int | None = None) -> Replied:
+    def answer(self, rows: DataFrame, row_count: int | None = None, unique_ids: bool = False) -> Replied:
         """Call the model once for each different row that has no answer yet, and store what comes back.
 
         The rows' fields are read once: what a prediction needs travels through the call, and failures are counted while
         the replies are written. At most ``requests_per_commit`` calls are uncommitted at any time, so a stop loses no
-        more than that. A caller who knows the ``row_count`` spares the rows from being counted for it.
+        more than that. A caller who knows the ``row_count`` spares the rows from being counted for it, and one who
+        knows that they have ``unique_ids`` spares a queue the shuffle that finds copies.
         """
         run = self.table.revision
         fields = [*self._template.fields, *(["customer_id"] if self._template.needs_profile else [])]
-        spread = use_all_cores(rows.select("transaction_id", *fields), by=["transaction_id"])
-        counted = spread.groupBy(spread.columns).agg(F.expr("count(1) AS copies"))
+        asked = rows.select("transaction_id", *fields)
+        is_queued = self.table.exists or (row_count or rows.count()) > self._model.requests_per_commit
+        if is_queued and unique_ids:
+            counted = asked.selectExpr("*", "1L AS copies")
+        else:
+            spread = use_all_cores(asked, by=["transaction_id"])
+            counted = spread.groupBy(asked.columns).agg(F.expr("count(1) AS copies"))
         requests = counted.withColumn("facts", row_hash(*fields))
-        if self.table.exists or (row_count or rows.count()) > self._model.requests_per_commit:
+        if is_queued:
             return self._answer_in_portions(requests, rows, run)
         counters = self._ask(requests, self._model, run)
         return Replied(self.table.read(), counters["failures"], counters["most_copies"])
@@ -112,7 +118,8 @@ class Replies:
     def _answer_in_portions(self, requests: DataFrame, rows: DataFrame, run: int) -> Replied:
         """One write parts the requests into those with a stored answer and a queue of small files for the others."""
         spark, folder, counters = self._outputs.spark, fresh_folder(self._outputs.spark), Observation()
-        shares = self._model.shares(OVERLAPPING_PORTIONS, spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        shares = self._model.shares(OVERLAPPING_PORTIONS, cores)
         size = shares[0].requests_per_commit
         if not self.table.exists:
             self.table.adopt([], self._replies_to(requests, self._model, run).drop(*PACING_COLUMNS).schema)
@@ -121,24 +128,24 @@ class Replies:
         matched = requests.join(stored.select(*REQUEST_KEY, *REPLY_COLUMNS, "run"), REQUEST_KEY, "left")
         observed = matched.observe(counters, F.expr("count_if(run IS NULL) AS pending"), F.expr(_MOST_COPIES))
         parted = observed.selectExpr("*", "if(run IS NULL, 'pending', 'answered') AS state")
-        parted.write.option("maxRecordsPerFile", size).parquet(folder, partitionBy="state")
+        parted.write.option("maxRecordsPerFile", rows_per_file(shares, cores)).parquet(folder, partitionBy="state")
 
         def ask(portion: DataFrame, share: ModelService) -> int:
-            return self._ask(portion, share, run)["failures"]
+            return self._ask(portion, share, run, is_spread=True)["failures"]
 
         queue = spark.read.schema(parted.schema).parquet(folder)
         pending, failures = queue.where("state = 'pending'").select(requests.columns), 0
         if counters.get["pending"] > self._model.requests_per_commit:
             failures = work_through(spark, portions_of(pending, size), shares, ask)
         elif counters.get["pending"]:
-            failures = ask(pending, self._model)
+            failures = self._ask(pending, self._model, run)["failures"]
         fresh = self.table.read(F.col("run") == run)
         reused = queue.where("state = 'answered'").withColumns(guidance_columns(self.version))
         return Replied(fresh.union(reused.select(fresh.columns)), failures, counters.get["most_copies"])
 
-    def _ask(self, requests: DataFrame, model: ModelService, run: int) -> dict[str, int]:
+    def _ask(self, requests: DataFrame, model: ModelService, run: int, is_spread: bool = False) -> dict[str, int]:
         """Make the calls and commit the replies. Returns their ``failures`` and ``most_copies``."""
-        replies, counters = self._replies_to(requests, model, run), Observation()
+        replies, counters = self._replies_to(requests, model, run, is_spread), Observation()
         measures = "count(error) AS failures", "zeroifnull(sum(throttled)) AS throttled", _MOST_COPIES, _GRANTED_PACE
         stored = replies.observe(counters, *map(F.expr, measures)).drop(*PACING_COLUMNS)
         folder = self.table.stage(stored)
@@ -150,8 +157,8 @@ class Replies:
             self.table.merge_appends()
         return counters.get
 
-    def _replies_to(self, requests: DataFrame, model: ModelService, run: int) -> DataFrame:
+    def _replies_to(self, requests: DataFrame, model: ModelService, run: int, is_spread: bool = False) -> DataFrame:
         guidance = (column.alias(name) for name, column in guidance_columns(self.version).items())
         pace = self.table.notes.get("granted_per_minute", math.inf) / 60 / self._tasks
-        replies = infer(requests, self._template.prompt(), model, ["facts", *guidance, "copies"], pace)
+        replies = infer(requests, self._template.prompt(), model, ["facts", *guidance, "copies"], pace, is_spread)
         return replies.withColumn("run", F.lit(run))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import EPOCH
 from cardsift.functions.prompts import TEMPLATES
 from cardsift.operators.classification import SCORE_COLUMNS, TOKEN_COLUMNS
+from cardsift.operators.skew import in_small_tasks
 
 # Further columns of a stored log. They say which model was shown what, and are null in rows from elsewhere.
 PROVENANCE = {"model": "string", "prompt_version": "string", "facts": "bigint"}
@@ -34,8 +35,9 @@ def log_entries(answered: DataFrame, version: str, model_name: str) -> DataFrame
 
 def unrecorded(entries: DataFrame, log: DataFrame) -> DataFrame:
     """The entries that the log lacks, dated now and with ids above all of its own."""
-    (last_id,) = log.selectExpr("coalesce(max(prediction_id), 0)").first()
-    new = entries.join(log, ["transaction_id", "model_version", *PROVENANCE], "left_anti")
+    last_id, with_origin = log.selectExpr("coalesce(max(prediction_id), 0)", "count(model)").first()
+    # Rows from elsewhere name no model, so no entry can be among them.
+    new = entries.join(log, ["transaction_id", "model_version", *PROVENANCE], "left_anti") if with_origin else entries
     return new.selectExpr(
         "*",
         f"{last_id}L + 1 + monotonically_increasing_id() AS prediction_id",
@@ -44,7 +46,11 @@ def unrecorded(entries: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def last_runs(log: DataFrame) -> DataFrame:
-    """Per version and transaction, the row with the greatest id, and how many different ``runs`` there were."""
+    """Per version and transaction, the row with the greatest id, and how many different ``runs`` there were.
+
+    One shuffle by transaction serves to drop repeats, to choose the rows, and for a later join on ``transaction_id``.
+    """
     keys = ["model_version", "transaction_id"]
     last = (F.max_by(name, "prediction_id").alias(name) for name in log.columns if name not in keys)
-    return log.distinct().groupBy(keys).agg(*last, F.count("*").alias("runs"))
+    by_transaction = in_small_tasks(log, ["transaction_id"], log.count())
+    return by_transaction.distinct().groupBy(keys).agg(*last, F.count("*").alias("runs"))

@@ -32,6 +32,11 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*values)
 
 
+def is_unique(rows: DataFrame, key: str) -> bool:
+    """Whether no two rows share a value of ``key``, null being a value like any other. Only that column is shuffled."""
+    return rows.groupBy(key).count().where("count > 1").isEmpty()
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
 ) -> DataFrame:

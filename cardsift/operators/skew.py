@@ -14,6 +14,8 @@ HOT_KEY_SETTING = "spark.cardsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 20_000
 MAX_LANES = 16_384
+TASK_ROWS_SETTING = "spark.cardsift.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 # A key that is just hot shows this often in the sample.
 _SIGHTINGS = 20
 _BYTES_PER_BUSY_CORE = 32 << 20
@@ -122,6 +124,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def in_small_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys`` so that more rows make more tasks, and not larger ones.
+
+    Adaptive execution goes by compressed bytes, of which a chain of aggregations and sorts holds many times as much.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return rows.repartition(max(math.ceil(row_count / per_task), spark.sparkContext.defaultParallelism), *keys)
+
+
 def use_all_cores(rows: DataFrame, bytes_per_core: int = _BYTES_PER_BUSY_CORE, by: Sequence[str] = ()) -> DataFrame:
     """Spread a small input over the cluster ahead of costly per-row work; a large one has enough splits already.
 

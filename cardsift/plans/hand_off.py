@@ -14,7 +14,7 @@ from cardsift.operators import prediction_log
 from cardsift.operators.classification import TOKEN_COLUMNS
 from cardsift.operators.evaluation import with_truth
 from cardsift.operators.profiles import distinct_with_profiles
-from cardsift.operators.rows import small_table
+from cardsift.operators.rows import is_unique, small_table
 from cardsift.sources.inputs import INPUTS_FROM, find_input, read_input, read_inputs
 from cardsift.sources.outputs import Outputs
 from cardsift.sources.readers import read_csv
@@ -38,10 +38,11 @@ def record_classification_run(
     outputs = Outputs(spark, output_dir)
     inputs = read_inputs(spark, data_dir, "card_transactions", "customer_profiles")
     profiled = materialized(distinct_with_profiles(*inputs))
+    unique_ids = is_unique(profiled, "transaction_id")
 
     def classify(version: str, service: ModelService) -> DataFrame:
         replies = Replies(outputs, version, service)
-        replied = replies.answer(TEMPLATES[version].eligible(profiled))
+        replied = replies.answer(TEMPLATES[version].eligible(profiled), unique_ids=unique_ids)
         replies.record_failures(replied)
         return prediction_log.log_entries(replied.requests.where("error IS NULL"), version, service.name)
 

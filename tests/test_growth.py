@@ -1,12 +1,16 @@
 """What is written, shuffled and held by one task as the tables grow. All rows are made up for the tests."""
 
 import gzip
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
+from cardsift.inference import stand_ins
 from cardsift.plans import classification
-from tests.support import payment, write_tables
+from cardsift.plans.hand_off import record_classification_run
+from cardsift.plans.hand_off_sql import LATEST_RUNS
+from tests.support import actions, assert_matches_sql, payment, plan_of, rows_of, settings, write_tables
 
 
 @pytest.fixture
@@ -28,3 +32,36 @@ def test_large_request_exports_are_gzipped_and_hold_the_same_lines(spark, tmp_pa
         lines = sorted(b"".join(plain).splitlines())
         assert len(lines) == requests and sorted(b"".join(map(gzip.decompress, packed)).splitlines()) == lines
         assert 5 * sum(map(len, packed)) < sum(map(len, plain))
+
+
+@pytest.fixture
+def short_commits(monkeypatch):
+    """Stand-ins that commit so often that even a few requests are queued."""
+    for version, model in stand_ins.FOR_VERSION.items():
+        monkeypatch.setitem(stand_ins.FOR_VERSION, version, replace(model, requests_per_commit=58))
+
+
+def assert_requests_are_never_shuffled(plans):
+    queues = [plan for plan in plans if " AS pending" in plan]
+    portions = [plan for plan in plans if "MapInArrow" in plan]
+    assert queues and portions and not any("Exchange" in plan for plan in queues + portions)
+
+
+@pytest.mark.usefixtures("short_commits")
+def test_recording_a_run_shuffles_no_request_and_the_log_only_once(spark, tmp_path, tables):
+    day = datetime(2025, 2, 1)
+    earlier = {"prediction_id": 7, "transaction_id": 1, "model_version": "v1", "predicted_at": day}
+    truth = {"transaction_id": 1, "true_label": "FRAUD", "labeled_at": day}
+    folder = write_tables(tmp_path, **tables, recorded_predictions=[earlier] * 2, ground_truth=[truth])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), actions(spark) as plans:
+        result = record_classification_run(spark, folder)
+        assert plan_of(result).count("Exchange") == plan_of(result).count("FileScan") == 2
+    (appending,) = (plan for plan in plans if "monotonically_increasing_id" in plan)
+    assert "Exchange" not in appending
+    assert_requests_are_never_shuffled(plans)
+    assert_matches_sql(result.drop("prediction_id"), LATEST_RUNS, folder)
+
+
+def test_rows_of_one_id_that_differ_only_outside_the_prompt_are_recorded_once(spark, tmp_path):
+    folder = write_tables(tmp_path, card_transactions=[payment(1, customer_id=5), payment(1, customer_id=None)])
+    assert rows_of(record_classification_run(spark, folder).select("model_version", "runs")) == [("v1", 1), ("v2", 1)]
