@@ -88,7 +88,8 @@ class Replies:
         if is_queued and unique_ids:
             counted = asked.selectExpr("*", "1L AS copies")
         else:
-            spread = use_all_cores(asked, by=["transaction_id"])
+            # One task per core suits the calls. A queue may be of any length, and its rows are spread later.
+            spread = asked if is_queued else use_all_cores(asked, by=["transaction_id"])
             counted = spread.groupBy(asked.columns).agg(F.expr("count(1) AS copies"))
         requests = counted.withColumn("facts", row_hash(*fields))
         if is_queued:
@@ -128,7 +129,12 @@ class Replies:
         matched = requests.join(stored.select(*REQUEST_KEY, *REPLY_COLUMNS, "run"), REQUEST_KEY, "left")
         observed = matched.observe(counters, F.expr("count_if(run IS NULL) AS pending"), F.expr(_MOST_COPIES))
         parted = observed.selectExpr("*", "if(run IS NULL, 'pending', 'answered') AS state")
-        parted.write.option("maxRecordsPerFile", rows_per_file(shares, cores)).parquet(folder, partitionBy="state")
+        file_size = {"maxRecordsPerFile": rows_per_file(shares, cores)}
+        if self.table.folders:
+            parted.write.options(**file_size).parquet(folder, partitionBy="state")
+        else:
+            # All are pending, and a partitioned write would have each task sort all of its rows to find that out.
+            observed.write.options(**file_size).parquet(f"{folder}/state=pending")
 
         def ask(portion: DataFrame, share: ModelService) -> int:
             return self._ask(portion, share, run, is_spread=True)["failures"]

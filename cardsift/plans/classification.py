@@ -24,6 +24,7 @@ from cardsift.inference.service import ModelService
 from cardsift.operators import budget, classification
 from cardsift.operators.classification import TOKEN_COLUMNS
 from cardsift.operators.profiles import MissingProfileError, attach_profiles, distinct_with_profiles
+from cardsift.operators.rows import is_unique
 from cardsift.operators.skew import use_all_cores
 from cardsift.operators.usage import token_budget
 from cardsift.session import run_together
@@ -189,10 +190,11 @@ def classify_with_hosted_model(
         log.warning("%surl is not set: rehearsing with stand-ins, no hosted model is called", SETTINGS_PREFIX)
     outputs = Outputs(spark, output_dir)
     profiled = _distinct_with_profiles(spark, data_dir)
+    unique_ids = is_unique(profiled, "transaction_id")
 
     def classify(version: str, service: ModelService) -> DataFrame:
         replies = Replies(outputs, version, service)
-        replied = replies.answer(TEMPLATES[version].eligible(profiled))
+        replied = replies.answer(TEMPLATES[version].eligible(profiled), unique_ids=unique_ids)
         replies.record_failures(replied)
         origin = F.lit(version).alias("model_version"), F.lit(service.name).alias("model")
         return replied.requests.select("transaction_id", *origin, "classification", *TOKEN_COLUMNS, "attempts", "error")

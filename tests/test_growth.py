@@ -65,3 +65,13 @@ def test_recording_a_run_shuffles_no_request_and_the_log_only_once(spark, tmp_pa
 def test_rows_of_one_id_that_differ_only_outside_the_prompt_are_recorded_once(spark, tmp_path):
     folder = write_tables(tmp_path, card_transactions=[payment(1, customer_id=5), payment(1, customer_id=None)])
     assert rows_of(record_classification_run(spark, folder).select("model_version", "runs")) == [("v1", 1), ("v2", 1)]
+
+
+def test_queued_requests_are_not_gathered_in_one_task_per_core(spark, tmp_path, tables, request):
+    folder = write_tables(tmp_path, **tables)
+    at_once = rows_of(classification.classify_with_hosted_model(spark, folder))
+    request.getfixturevalue("short_commits")
+    with actions(spark) as plans:
+        queued = classification.classify_with_hosted_model(spark, folder)
+    assert_requests_are_never_shuffled(plans)
+    assert len(at_once) == 179 and rows_of(queued) == at_once
