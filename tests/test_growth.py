@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from cardsift.inference import stand_ins
+from cardsift.operators import neighbours
 from cardsift.plans import classification
 from cardsift.plans.hand_off import record_classification_run
 from cardsift.plans.hand_off_sql import LATEST_RUNS
@@ -75,3 +76,14 @@ def test_queued_requests_are_not_gathered_in_one_task_per_core(spark, tmp_path,
         queued = classification.classify_with_hosted_model(spark, folder)
     assert_requests_are_never_shuffled(plans)
     assert len(at_once) == 179 and rows_of(queued) == at_once
+
+
+def test_among_dense_points_most_queries_stay_in_their_own_cell(spark, monkeypatch):
+    visits, route = [], neighbours._to_cells_in_reach
+    monkeypatch.setattr(neighbours, "_to_cells_in_reach", lambda *given: visits.append(route(*given)) or visits[0])
+    point = "array(hash(id, '{0}', 1) / 1e9, hash(id, '{0}', 2) / 1e9) AS point"
+    asking, known = (
+        spark.range(size).selectExpr(f"id AS {name}", point.format(name)) for name, size in (("a", 500), ("b", 20_000))
+    )
+    found = neighbours.nearest(asking, known, [float("inf")] * 2, 5, neighbours.SearchSizes(cell_points=2_000))
+    assert found.count() == 5 * 500 and visits[0].count() < 500 / 4
