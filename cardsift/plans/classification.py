@@ -99,7 +99,8 @@ def resume_classification(
     matched = materialized(once.join(classification.usable_replies(calls, "v2"), "transaction_id", "left"))
 
     replies = Replies(Outputs(spark, output_dir), "v2", model)
-    new = replies.answer(matched.where("call_id IS NULL"))
+    unanswered = matched.where("call_id IS NULL")
+    new = replies.answer(unanswered, unique_ids=is_unique(unanswered, "transaction_id"))
     replies.record_failures(new)
     logged = matched.where("call_id IS NOT NULL").select("transaction_id", "classification", "call_id")
     together = logged.union(new.requests.selectExpr("transaction_id", "classification", "NULL"))

@@ -11,6 +11,8 @@ from cardsift.operators import neighbours
 from cardsift.plans import classification
 from cardsift.plans.hand_off import record_classification_run
 from cardsift.plans.hand_off_sql import LATEST_RUNS
+from tests.awkward import reply
+from tests.expected import SQL_OF_JOB
 from tests.support import actions, assert_matches_sql, payment, plan_of, rows_of, settings, write_tables
 
 
@@ -87,3 +89,13 @@ def test_among_dense_points_most_queries_stay_in_their_own_cell(spark, monkeypat
     )
     found = neighbours.nearest(asking, known, [float("inf")] * 2, 5, neighbours.SearchSizes(cell_points=2_000))
     assert found.count() == 5 * 500 and visits[0].count() < 500 / 4
+
+
+def test_resuming_queues_the_unanswered_without_gathering_them(spark, tmp_path, tables):
+    call = {"call_id": 1, "transaction_id": 3, "model_version": "v2", "called_at": datetime(2025, 2, 1)}
+    folder = write_tables(tmp_path, **tables, model_calls=[call | {"response": reply("FRAUD")}])
+    model = replace(stand_ins.BY_SCORE, requests_per_commit=58)
+    with actions(spark) as plans:
+        result = classification.resume_classification(spark, folder, model=model)
+    assert_requests_are_never_shuffled(plans)
+    assert_matches_sql(result, SQL_OF_JOB[classification.resume_classification], folder)
