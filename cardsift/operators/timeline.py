@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 from cardsift.functions.clock import epoch_micros
 from cardsift.functions.literals import count_up_to
 from cardsift.operators.rows import computed_once
-from cardsift.operators.skew import hot_keys
+from cardsift.operators.skew import hot_keys, in_small_tasks
 
 MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 16
@@ -117,7 +117,7 @@ def with_running_over_distinct(
     """
     key, is_hot = slices.key, _is_one_of(slices.code, slices.hot)
     ordinary = events.where(F.isnull(key) | ~is_hot).selectExpr("*", f"if({key} IS NULL, hash({row_id}), 0) AS slice")
-    rows = unfold(ordinary.repartition(key, "slice").distinct())
+    rows = unfold(in_small_tasks(ordinary, [key, "slice"], events.count()).distinct())
     valued = rows.withColumns({name: F.expr(running.value) for name, running in aggregates.items()})
     windows = {name: F.when(F.isnotnull(key), total) for name, total in _windows(key, time, row_id, aggregates).items()}
     accumulated = valued.withColumns(windows).drop("slice")

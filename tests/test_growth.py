@@ -1,6 +1,7 @@
 """What is written, shuffled and held by one task as the tables grow. All rows are made up for the tests."""
 
 import gzip
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,6 +10,7 @@ import pytest
 from cardsift.inference import stand_ins
 from cardsift.operators import neighbours
 from cardsift.plans import classification
+from cardsift.plans.features import score_raw_authorizations
 from cardsift.plans.hand_off import record_classification_run
 from cardsift.plans.hand_off_sql import LATEST_RUNS
 from tests.awkward import reply
@@ -99,3 +101,15 @@ def test_resuming_queues_the_unanswered_without_gathering_them(spark, tmp_path,
         result = classification.resume_classification(spark, folder, model=model)
     assert_requests_are_never_shuffled(plans)
     assert_matches_sql(result, SQL_OF_JOB[classification.resume_classification], folder)
+
+
+@pytest.mark.parametrize("events", [100, 300])
+def test_more_authorizations_make_more_tasks_and_not_larger_ones(spark, tmp_path, events):
+    times = (datetime(2025, 1, 1 + n // 24, n % 24) for n in range(events))
+    log = [{"auth_id": n, "customer_id": n % 7, "ts": ts, "received_at": ts} for n, ts in enumerate(times)]
+    folder = write_tables(tmp_path, auth_events=log)
+    with settings(spark, {"spark.cardsift.taskRows": "20"}), actions(spark) as plans:
+        result = score_raw_authorizations(spark, folder)
+    tasks = re.findall(r"hashpartitioning\(customer_id#\w+, slice#\w+, (\d+)\), (\w+)", plans[-1])
+    assert tasks == [(str(events // 20), "REPARTITION_BY_NUM")]
+    assert_matches_sql(result, SQL_OF_JOB[score_raw_authorizations], folder)
