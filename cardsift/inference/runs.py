@@ -27,14 +27,17 @@ def for_each_version(
     return dict(zip(TEMPLATES, results, strict=True))
 
 
-def stored_predictions(outputs: Outputs, profiled: DataFrame, version: str, model: ModelService) -> Table:
+def stored_predictions(
+    outputs: Outputs, profiled: DataFrame, version: str, model: ModelService, unique_ids: bool = False
+) -> Table:
     """The table ``predictions_<version>`` for rows that don't change between runs.
 
-    It is made again only if another model or prompt made it, or if some of its requests failed.
+    It is made again only if another model or prompt made it, or if some of its requests failed. ``unique_ids`` is as
+    for ``Replies.answer``.
     """
     replies, table = Replies(outputs, version, model), outputs.table(f"predictions_{version}")
     if table.notes.get("origin") != replies.origin or table.notes["failed_requests"]:
-        replied = replies.answer(TEMPLATES[version].eligible(profiled))
+        replied = replies.answer(TEMPLATES[version].eligible(profiled), unique_ids=unique_ids)
         replies.record_failures(replied)
         answered = replied.requests.where("error IS NULL")
         table.replace(as_predictions(answered, version), origin=replies.origin, failed_requests=replied.failures)

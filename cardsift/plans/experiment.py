@@ -11,7 +11,7 @@ from cardsift.inference.runs import for_each_version, stored_predictions
 from cardsift.inference.service import ModelService
 from cardsift.operators.evaluation import VERSIONS, cells_of
 from cardsift.operators.profiles import attach_profiles, distinct_with_profiles
-from cardsift.operators.rows import with_placeholders
+from cardsift.operators.rows import is_unique, with_placeholders
 from cardsift.operators.scoring import baseline_labels, with_both_scores
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
@@ -44,12 +44,13 @@ def run_experiment(
         lambda: read_input(spark, data_dir, "customer_profiles", MEMORY_FILE),
     )
     inputs = outputs.table("inputs").create_once(lambda: distinct_with_profiles(transactions, profiles))
+    classify = partial(stored_predictions, outputs, inputs, unique_ids=is_unique(inputs, "transaction_id"))
 
     # The truth is no part of what the versions are given.
     truth, predictions = run_together(
         spark,
         lambda: outputs.table("truth").create_once(lambda: baseline_labels(inputs)),
-        lambda: for_each_version(spark, model, partial(stored_predictions, outputs, inputs)),
+        lambda: for_each_version(spark, model, classify),
     )
 
     def stage(name: str, make_rows: Callable[[], DataFrame], file_format: str = "parquet") -> DataFrame:

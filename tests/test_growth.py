@@ -10,6 +10,7 @@ import pytest
 from cardsift.inference import stand_ins
 from cardsift.operators import neighbours
 from cardsift.plans import classification
+from cardsift.plans.experiment import run_experiment
 from cardsift.plans.features import score_raw_authorizations
 from cardsift.plans.hand_off import record_classification_run
 from cardsift.plans.hand_off_sql import LATEST_RUNS
@@ -113,3 +114,12 @@ def test_more_authorizations_make_more_tasks_and_not_larger_ones(spark, tmp_path
     tasks = re.findall(r"hashpartitioning\(customer_id#\w+, slice#\w+, (\d+)\), (\w+)", plans[-1])
     assert tasks == [(str(events // 20), "REPARTITION_BY_NUM")]
     assert_matches_sql(result, SQL_OF_JOB[score_raw_authorizations], folder)
+
+
+@pytest.mark.usefixtures("short_commits")
+def test_the_experiment_drops_copies_once_and_not_again_for_each_version(spark, tmp_path, tables):
+    folder = write_tables(tmp_path, **tables)
+    with actions(spark) as plans:
+        result = run_experiment(spark, folder)
+    assert_requests_are_never_shuffled(plans)
+    assert_matches_sql(result, SQL_OF_JOB[run_experiment], folder)
