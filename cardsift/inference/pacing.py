@@ -6,18 +6,24 @@ import time
 from collections import deque
 from collections.abc import Callable
 
-# After being halved, the rate takes about this long to come back if nothing is throttled.
+# By creeping alone, a halved rate would take about this long to come back.
 RECOVERY_SECONDS = 30
 SLOWEST_CALLS_PER_SECOND = 0.2
-_MEASURED_CALLS = 32
+# A halved rate heads for this share of the refused one, and gets most of the way there within so many answers.
+_SAFE_SHARE = 0.9
+_RETURN_ANSWERS = 200
+# The faster of these spans of calls counts, so that one stall of the task doesn't pass for a slow service.
+_MEASURED_CALLS = (32, 4_096)
+# Sleeps end late. Up to this much of that is made up for by the next calls.
+_CATCH_UP_SECONDS = 0.005
 
 
 class Pacer:
     """Spaces calls evenly within a share of the quotas, and adapts to what the service really grants.
 
-    When a call is throttled, all threads pause for as long as the service asks and go on at half the rate. Each answer
-    then raises the rate by a little. Tasks that share a service thus settle on even shares of it without talking to
-    each other (additive increase, multiplicative decrease: Chiu and Jain, 1989).
+    When a call is throttled, all threads pause for as long as the service asks and go on at half the rate. Answers then
+    bring it back to a little under the rate that was refused, from where it creeps on. Tasks that share a service thus
+    use nearly all of it without talking to each other (much as in BIC: Xu, Harfoush and Rhee, 2004).
 
     ``rate`` is in calls per second. It is infinite until a call is throttled, unless an earlier task has handed one on.
     """
@@ -32,7 +38,8 @@ class Pacer:
     ):
         self._seconds_per_request, self._seconds_per_token = seconds_per_request, seconds_per_token
         self._clock, self._sleep, self._lock = clock, sleep, threading.Lock()
-        self._starts = deque([clock()], maxlen=_MEASURED_CALLS)
+        self._starts = deque([clock()], maxlen=max(_MEASURED_CALLS))
+        self._last_turn, self._safe_rate = self._starts[0], 0.0
         self._go_on_at(rate)
         self._paused_until = self._slowed_at = -math.inf
 
@@ -41,10 +48,11 @@ class Pacer:
         while True:
             with self._lock:
                 now = self._clock()
-                interval = max(self._seconds_per_request, tokens * self._seconds_per_token, 1 / self.rate)
-                turn = max(self._starts[-1] + interval, self._paused_until)
+                within_quotas = self._starts[-1] + max(self._seconds_per_request, tokens * self._seconds_per_token)
+                turn = max(within_quotas, self._last_turn + 1 / self.rate, self._paused_until)
                 if now >= turn:
                     self._starts.append(now)
+                    self._last_turn = max(turn, now - _CATCH_UP_SECONDS)
                     return now
             self._sleep(turn - now)
 
@@ -52,7 +60,7 @@ class Pacer:
         """Note a call that went through."""
         if self.rate < math.inf:
             with self._lock:
-                self.rate += self._rise / self.rate
+                self.rate += self._rise / self.rate + max(self._safe_rate - self.rate, 0) / _RETURN_ANSWERS
 
     def throttled(self, started: float, retry_after: float = 0) -> None:
         """Note a call that was refused for coming too fast. Those in flight together halve the rate only once."""
@@ -60,9 +68,11 @@ class Pacer:
             now = self._clock()
             self._paused_until = max(self._paused_until, now + retry_after)
             if started > self._slowed_at:
-                measured = (len(self._starts) - 1) / max(now - self._starts[0], 1e-3)
-                self._go_on_at(min(self.rate, measured) / 2)
-                self._slowed_at = now
+                spans = (min(calls, len(self._starts)) for calls in _MEASURED_CALLS)
+                measured = max((calls - 1) / max(now - self._starts[-calls], 1e-3) for calls in spans)
+                refused_rate = min(self.rate, measured)
+                self._go_on_at(refused_rate / 2)
+                self._slowed_at, self._safe_rate = now, _SAFE_SHARE * refused_rate
 
     def _go_on_at(self, rate: float) -> None:
         self.rate, self._rise = max(rate, SLOWEST_CALLS_PER_SECOND), max(rate, 1) / RECOVERY_SECONDS

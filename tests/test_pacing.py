@@ -4,7 +4,9 @@ import time
 from collections import deque
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from cardsift.inference import stand_ins
 from cardsift.inference.calls import infer
 from cardsift.inference.pacing import Pacer
-from cardsift.inference.service import CallError, ModelService
+from cardsift.inference.service import CallError, ModelService, Request
 from cardsift.plans.classification import classify_model_only, classify_under_throttling
 from cardsift.sources.outputs import Outputs
 from tests.awkward import reply
@@ -58,6 +60,54 @@ def test_the_rate_settles_just_under_an_unknown_limit_and_follows_it_up_again():
         assert answered >= 0.7 * 300 * per_second and refused <= 0.02 * answered
 
 
+class LateClock(Clock):
+    """Every sleep ends a little late, as on a real machine."""
+
+    def sleep(self, seconds):
+        super().sleep(seconds + 1e-4)
+
+
+def test_nearly_all_of_a_ration_is_used_and_few_calls_are_refused(monkeypatch):
+    clock, answered, refused = LateClock(), 0, 0
+    monkeypatch.setattr(stand_ins, "time", SimpleNamespace(monotonic=lambda: clock.now))
+    pacer, client = clock.pacer(), stand_ins.RationedClient(calls=500, seconds=0.1)
+    request = Request(1, "Risk score: 0/100", 0, 5)
+    while clock.now < 20:
+        started = pacer.wait_turn()
+        try:
+            client(request)
+        except CallError as error:
+            refused += 1
+            pacer.throttled(started, error.retry_after)
+        else:
+            answered += 1
+            pacer.answered()
+    assert answered >= 0.9 * 20 * 5_000 and refused <= 0.001 * answered
+
+
+def test_late_sleeps_are_made_up_for_but_not_idle_time_and_never_beyond_a_quota():
+    clock = LateClock()
+    pacer = clock.pacer(rate=5_000)
+    clock.sleep(60)
+    starts = [pacer.wait_turn() for _ in range(5_000)]
+    assert starts[-1] - starts[0] == pytest.approx(1, abs=0.01)
+
+    pacer = clock.pacer(seconds_per_request=0.001, rate=5_000)
+    clock.sleep(60)
+    starts = [pacer.wait_turn() for _ in range(100)]
+    assert min(later - earlier for earlier, later in pairwise(starts)) >= 0.001
+
+
+def test_a_stall_just_before_a_throttled_call_does_not_pass_for_a_slow_service():
+    clock = Clock()
+    pacer = clock.pacer(rate=5_000)
+    for _ in range(5_000):
+        pacer.wait_turn()
+    clock.sleep(0.05)
+    pacer.throttled(pacer.wait_turn())
+    assert 2_250 <= pacer.rate <= 2_500
+
+
 def test_recovery_never_goes_beyond_the_quota():
     clock = Clock()
     pacer = clock.pacer(seconds_per_request=0.1)
