@@ -7,7 +7,7 @@ import re
 import threading
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsift.functions.hashing import row_hash
@@ -71,6 +71,7 @@ class Replies:
         self.folder = f"models/{re.sub('[^A-Za-z0-9]+', '-', model.name)}-{digest}"
         self.table = outputs.table(f"{self.folder}/{name}_{version}")
         self._tasks = model.tasks(outputs.spark.sparkContext.defaultParallelism)
+        self._fields = [*self._template.fields, *(["customer_id"] if self._template.needs_profile else [])]
         self._committing = threading.Lock()
 
     def answer(self, rows: DataFrame, row_count: int | None = None, unique_ids: bool = False) -> Replied:
@@ -82,16 +83,14 @@ class Replies:
         knows that they have ``unique_ids`` spares a queue the shuffle that finds copies.
         """
         run = self.table.revision
-        fields = [*self._template.fields, *(["customer_id"] if self._template.needs_profile else [])]
-        asked = rows.select("transaction_id", *fields)
+        asked = rows.select("transaction_id", *self._fields)
         is_queued = self.table.exists or (row_count or rows.count()) > self._model.requests_per_commit
         if is_queued and unique_ids:
-            counted = asked.selectExpr("*", "1L AS copies")
+            requests = asked.selectExpr("*", "1L AS copies")
         else:
             # One task per core suits the calls. A queue may be of any length, and its rows are spread later.
             spread = asked if is_queued else use_all_cores(asked, by=["transaction_id"])
-            counted = spread.groupBy(asked.columns).agg(F.expr("count(1) AS copies"))
-        requests = counted.withColumn("facts", row_hash(*fields))
+            requests = spread.groupBy(asked.columns).agg(F.expr("count(1) AS copies"))
         if is_queued:
             return self._answer_in_portions(requests, rows, run)
         counters = self._ask(requests, self._model, run)
@@ -126,7 +125,9 @@ class Replies:
             self.table.adopt([], self._replies_to(requests, self._model, run).drop(*PACING_COLUMNS).schema)
         nearby = covering_ranges(rows, "transaction_id") if self.table.folders else F.lit(False)
         stored = self.table.read(F.isnull("error") & nearby)
-        matched = requests.join(stored.select(*REQUEST_KEY, *REPLY_COLUMNS, "run"), REQUEST_KEY, "left")
+        keyed = requests.withColumn("facts", row_hash(*self._fields))
+        # A hash does not compress, and would be a third of the queue. It is worked out again from the fields.
+        matched = keyed.join(stored.select(*REQUEST_KEY, *REPLY_COLUMNS, "run"), REQUEST_KEY, "left").drop("facts")
         observed = matched.observe(counters, F.expr("count_if(run IS NULL) AS pending"), F.expr(_MOST_COPIES))
         parted = observed.selectExpr("*", "if(run IS NULL, 'pending', 'answered') AS state")
         file_size = {"maxRecordsPerFile": rows_per_file(shares, cores)}
@@ -146,25 +147,29 @@ class Replies:
         elif counters.get["pending"]:
             failures = self._ask(pending, self._model, run)["failures"]
         fresh = self.table.read(F.col("run") == run)
-        reused = queue.where("state = 'answered'").withColumns(guidance_columns(self.version))
+        reused = queue.where("state = 'answered'").withColumns(self._derived_columns())
         return Replied(fresh.union(reused.select(fresh.columns)), failures, counters.get["most_copies"])
 
     def _ask(self, requests: DataFrame, model: ModelService, run: int, is_spread: bool = False) -> dict[str, int]:
         """Make the calls and commit the replies. Returns their ``failures`` and ``most_copies``."""
         replies, counters = self._replies_to(requests, model, run, is_spread), Observation()
         measures = "count(error) AS failures", "zeroifnull(sum(throttled)) AS throttled", _MOST_COPIES, _GRANTED_PACE
-        stored = replies.observe(counters, *map(F.expr, measures)).drop(*PACING_COLUMNS)
+        stored = replies.observe(counters, F.expr("count(1) AS replies"), *map(F.expr, measures)).drop(*PACING_COLUMNS)
         folder = self.table.stage(stored)
         with self._committing:
             pacing = {"throttled_calls": self.table.notes.get("throttled_calls", 0) + counters.get["throttled"]}
             if pace := counters.get["pace"]:
                 pacing["granted_per_minute"] = round(60 * self._tasks * pace)
-            self.table.append_staged(folder, stored.schema, **self.origin, **pacing)
+            self.table.append_staged(folder, stored.schema, counters.get["replies"], **self.origin, **pacing)
             self.table.merge_appends()
         return counters.get
 
     def _replies_to(self, requests: DataFrame, model: ModelService, run: int, is_spread: bool = False) -> DataFrame:
-        guidance = (column.alias(name) for name, column in guidance_columns(self.version).items())
+        derived = (column.alias(name) for name, column in self._derived_columns().items())
         pace = self.table.notes.get("granted_per_minute", math.inf) / 60 / self._tasks
-        replies = infer(requests, self._template.prompt(), model, ["facts", *guidance, "copies"], pace, is_spread)
+        replies = infer(requests, self._template.prompt(), model, [*derived, "copies"], pace, is_spread)
         return replies.withColumn("run", F.lit(run))
+
+    def _derived_columns(self) -> dict[str, Column]:
+        """What a reply keeps of its request's fields."""
+        return {"facts": row_hash(*self._fields), **guidance_columns(self.version)}

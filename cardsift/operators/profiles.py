@@ -74,18 +74,20 @@ def attach_profiles(
     on_missing: Literal["error", "keep", "drop"] = "error",
     order_by: Sequence[str] | None = None,
     traffic: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add the fields of the customer's current profile and ``has_profile``, to a table or a stream.
 
     A transaction whose customer is null or has no profile fails the job, is kept with null fields, or is dropped, as
     ``on_missing`` says. Rows are never multiplied: see ``current_profiles`` for ``order_by``. Both checks are part of
-    the plan, so they cost no pass of their own and are made when it runs. ``traffic`` is as for ``lookup``.
+    the plan, so they cost no pass of their own and are made when it runs. ``traffic`` and ``distinct`` are as for
+    ``lookup``.
     """
     if on_missing not in ("error", "keep", "drop"):
         raise ValueError(f"on_missing must be 'error', 'keep' or 'drop', not {on_missing!r}")
     current = current_profiles(profiles, order_by).selectExpr("customer_id", *PROFILE_FIELDS, "true AS has_profile")
     bare = transactions.drop(*PROFILE_FIELDS, "has_profile")
-    profiled = lookup(bare, current, ["customer_id"], "transaction_id", traffic)
+    profiled = lookup(bare, current, ["customer_id"], "transaction_id", traffic, distinct)
     if on_missing == "keep":
         return profiled.withColumn("has_profile", F.isnotnull("has_profile"))
     if on_missing == "drop":
@@ -99,7 +101,7 @@ def attach_profiles(
 
 def distinct_with_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """What all three classifier versions start from: each transaction once, with its customer's current profile."""
-    return attach_profiles(transactions.select(*TRANSACTION_RECORD).distinct(), profiles, "keep", traffic=transactions)
+    return attach_profiles(transactions.select(*TRANSACTION_RECORD), profiles, "keep", distinct=True)
 
 
 def attach_profiles_as_of(transactions: DataFrame, profiles: DataFrame) -> DataFrame:

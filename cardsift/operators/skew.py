@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,12 @@ def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, traffic: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    traffic: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Left join ``rows`` to a ``table`` with one row per key.
 
@@ -48,11 +53,17 @@ def lookup(
 
     The rows may be a stream. That cannot be sampled, so its hot keys are those of ``traffic``, such as its own past. A
     table that is not broadcast is then stored once in Spark's buckets, so that no batch computes or shuffles it again.
+
+    With ``distinct``, copies of a row are dropped, within the join's own shuffle if it has one. The copies of a hot
+    value of ``spread_by`` would crowd one task there, so if there is any, they are dropped beforehand.
     """
-    if fits_broadcast(table):
+    is_small, sampled = fits_broadcast(table), rows if traffic is None else traffic
+    if distinct and (is_small or rows.isStreaming or hot_keys(rows, F.col(spread_by))):
+        rows, distinct = rows.distinct(), False
+    if is_small:
         return rows.join(F.broadcast(table), list(keys), "left")
-    sampled = rows if traffic is None else traffic
-    return join_in_lanes(rows, table, keys, spread_by, {} if sampled.isStreaming else key_lanes(sampled, keys))
+    lanes = {} if sampled.isStreaming else key_lanes(sampled, keys)
+    return join_in_lanes(rows, table, keys, spread_by, lanes, distinct)
 
 
 def key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -63,11 +74,22 @@ def key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def join_in_lanes(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, lanes: dict[int, int]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    lanes: dict[int, int],
+    distinct: bool = False,
 ) -> DataFrame:
-    """A left join that deals a hot key's rows into ``lanes`` by ``spread_by``, and copies its table row to each."""
+    """A left join that deals a hot key's rows into ``lanes`` by ``spread_by``, and copies its table row to each.
+
+    With ``distinct``, copies of a row share a lane, and the task that joins them keeps one.
+    """
 
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if distinct:
+            shuffled = partial(in_small_tasks, keys=on, row_count=rows.count())
+            left, right = shuffled(left).distinct(), shuffled(right)
         return left.join(bucketed(right, on) if left.isStreaming else right, on, "left")
 
     if not lanes:
@@ -81,7 +103,8 @@ def join_in_lanes(
         counted = side.join(counts, key_hash == F.col("key_hash"), "left")
         return counted.withColumn("lane", F.expr(lane)).drop("key_hash", "lanes")
 
-    dealt = with_lane(rows, _own_lane(spread_by, "coalesce(lanes, 1)"))
+    lane_count = "coalesce(lanes, 1)"
+    dealt = with_lane(rows, f"pmod(hash({spread_by}), {lane_count})" if distinct else _own_lane(spread_by, lane_count))
     return join(dealt, with_lane(table, f"explode({_EVERY_LANE})"), [*keys, "lane"]).drop("lane")
 
 

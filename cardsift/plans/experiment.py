@@ -13,6 +13,7 @@ from cardsift.operators.evaluation import VERSIONS, cells_of
 from cardsift.operators.profiles import attach_profiles, distinct_with_profiles
 from cardsift.operators.rows import is_unique, with_placeholders
 from cardsift.operators.scoring import baseline_labels, with_both_scores
+from cardsift.operators.skew import in_small_tasks
 from cardsift.session import run_together
 from cardsift.sources.inputs import read_input, read_inputs
 from cardsift.sources.outputs import Outputs
@@ -87,20 +88,25 @@ def profile_rules_against_baseline(spark: SparkSession, data_dir: str) -> DataFr
 def _joined(outputs: Outputs, truth: DataFrame) -> DataFrame:
     """The only join of the evaluation. ``<version>_answered`` is false for a failed request, and null if none was made.
 
-    All these tables have one row per transaction, so there are no hot keys to look for.
+    All these tables have one row per transaction, so there are no hot keys to look for. One task sorts its part of all
+    four, whose labels and reasons take many times their compressed size, so the tasks are sized by rows.
     """
+    dealt = partial(in_small_tasks, keys=["transaction_id"], row_count=truth.count())
+    joined = dealt(truth)
     for version in VERSIONS:
         predictions = outputs.table(f"predictions_{version}")
         extras = dict.fromkeys(_OUTCOME_EXTRAS[version] + _COMPARISON_EXTRAS[version])
         requests = predictions.read().selectExpr(
-            "transaction_id", f"true AS {version}_answered", f"classification AS {version}_label", *extras
+            "transaction_id", f"true AS {version}_answered", "classification", *extras
         )
         if predictions.notes["failed_requests"]:
             failed = outputs.table(f"failed_requests_{version}").read()
             unanswered = failed.selectExpr("transaction_id", f"false AS {version}_answered")
             requests = requests.unionByName(unanswered, allowMissingColumns=True)
-        truth = truth.join(requests, "transaction_id", "left")
-    return truth
+        # Renamed only now, since Spark raises a shuffle right below a join to the session's number of partitions.
+        labels = dealt(requests).withColumnRenamed("classification", f"{version}_label")
+        joined = joined.join(labels.hint("merge"), "transaction_id", "left")
+    return joined
 
 
 def _outcomes(joined: DataFrame, version: str) -> DataFrame:

@@ -59,6 +59,8 @@ class Table:
 
     # Beyond this many small folders, they are merged to keep reading cheap.
     MAX_FOLDERS = 32
+    # A staged folder with this many rows is cheap to read as it is.
+    LARGE_FOLDER_ROWS = 100_000
 
     key: Sequence[str] = ()
 
@@ -98,7 +100,7 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, oldest first."""
+        """The folders that hold the current rows: the merged and the large ones, then the others, oldest first."""
         return [f"{self.path}/{name}" for name in self._commit["folders"]]
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -139,10 +141,14 @@ class Table:
         stored.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by, **options)
         return folder
 
-    def append_staged(self, folder: str, schema: StructType, **notes: object) -> None:
-        """Add a folder that ``stage`` has written."""
+    def append_staged(self, folder: str, schema: StructType, row_count: int = 0, **notes: object) -> None:
+        """Add a folder that ``stage`` has written. Unless its rows hide older ones, a large one is never merged."""
         self._require_schema(schema)
-        self._record([*self._commit["folders"], folder], schema, notes)
+        names, merged = self._commit["folders"], self.notes.get("merged_folders", 0)
+        if row_count >= self.LARGE_FOLDER_ROWS and not self.key:
+            self._record([*names[:merged], folder, *names[merged:]], schema, {**notes, "merged_folders": merged + 1})
+        else:
+            self._record([*names, folder], schema, notes)
 
     def adopt(self, folders: Sequence[str], schema: StructType, **notes: object) -> None:
         """Make those columns of already written ``folders``, named relative to this table, the whole content."""

@@ -2,18 +2,25 @@
 
 import gzip
 import re
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsift.inference import stand_ins
+from cardsift.inference.replies import Replies
 from cardsift.operators import neighbours
+from cardsift.operators.skew import lookup
 from cardsift.plans import classification
 from cardsift.plans.experiment import run_experiment
 from cardsift.plans.features import score_raw_authorizations
 from cardsift.plans.hand_off import record_classification_run
 from cardsift.plans.hand_off_sql import LATEST_RUNS
+from cardsift.sources.inputs import read_input
+from cardsift.sources.outputs import Outputs
+from cardsift.sources.tables import Table
 from tests.awkward import reply
 from tests.expected import SQL_OF_JOB
 from tests.support import actions, assert_matches_sql, payment, plan_of, rows_of, settings, write_tables
@@ -123,3 +130,65 @@ def test_the_experiment_drops_copies_once_and_not_again_for_each_version(spark,
         result = run_experiment(spark, folder)
     assert_requests_are_never_shuffled(plans)
     assert_matches_sql(result, SQL_OF_JOB[run_experiment], folder)
+
+
+def test_the_experiment_shuffles_each_table_once_into_tasks_sized_by_rows(spark, tmp_path, tables):
+    folder = write_tables(tmp_path, **tables)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.cardsift.taskRows": "10"}
+    with settings(spark, as_if_large | {"spark.sql.shuffle.partitions": "16"}), actions(spark) as plans:
+        result = run_experiment(spark, folder)
+    inputs, evaluation = (plan for plan in plans if "SortMergeJoin" in plan)
+    shuffles = r"Exchange hashpartitioning\((\w+)#\w+, (\d+)\), REPARTITION_BY_NUM"
+    # The third shuffle finds each customer's current profile.
+    assert re.findall(shuffles, inputs) == [("customer_id", "7")] * 2 and inputs.count("Exchange") == 3
+    assert re.findall(shuffles, evaluation) == [("transaction_id", "6")] * 4 and evaluation.count("Exchange") == 4
+    assert_matches_sql(result, SQL_OF_JOB[run_experiment], folder)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("crowded_id", "crowded_key"), [("id", "7"), ("id", "NULL"), ("0", "7"), ("NULL", "7")])
+def test_a_distinct_lookup_keeps_one_of_all_copies_and_spreads_a_hot_key(spark, crowded_id, crowded_key):
+    twice = spark.range(8_000, numPartitions=4).selectExpr("id % 4000 AS id")
+    rows = twice.selectExpr(
+        f"if(id % 2 = 0, {crowded_id}, id DIV 4) AS id", f"if(id % 2 = 0, {crowded_key}, id % 1000) AS key"
+    )
+    table = spark.range(900).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.cardsift.taskRows": "500", "spark.sql.shuffle.partitions": "16"}):
+        joined = lookup(rows, table, ["key"], "id", distinct=True)
+        assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 4_000 / 8
+        assert ("Exchange hashpartitioning(id#" in plan_of(joined)) == (crowded_id != "id")
+    assert rows_of(joined) == rows_of(rows.distinct().join(table, "key", "left"))
+
+
+@pytest.mark.parametrize(("large_from", "is_merged"), [(1, False), (100, True)])
+def test_only_small_portions_of_replies_are_written_again(spark, tmp_path, tables, monkeypatch, large_from, is_merged):
+    monkeypatch.setattr(Table, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(Table, "LARGE_FOLDER_ROWS", large_from)
+    replies = Replies(Outputs(spark), "v2", replace(stand_ins.BY_SCORE, requests_per_commit=58))
+    replied = replies.answer(read_input(spark, write_tables(tmp_path, **tables), "card_transactions"))
+    assert rows_of(replied.requests.select("transaction_id")) == rows_of(spark.range(60))
+    assert bool(replies.table.unused_folders()) == is_merged
+
+
+def test_small_folders_are_merged_around_large_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "MAX_FOLDERS", 1)
+    monkeypatch.setattr(Table, "LARGE_FOLDER_ROWS", 5)
+    table, staged = Table(spark, str(tmp_path)), []
+    for start, end in ((0, 1), (1, 6), (6, 8)):
+        rows = spark.range(start, end, numPartitions=1)
+        staged.append(table.stage(rows))
+        table.append_staged(staged[-1], rows.schema, end - start)
+        table.merge_appends()
+    assert table.unused_folders() == [f"{tmp_path}/{name}" for name in staged[::2]]
+    assert rows_of(Table(spark, str(tmp_path)).read()) == rows_of(spark.range(8))
+
+
+def test_the_queue_holds_no_hashes_and_a_rerun_still_finds_its_replies(spark, tmp_path, monkeypatch):
+    amounts = (float("nan"), -0.0, None, 12.5)
+    folder = write_tables(tmp_path, card_transactions=[payment(n, amount=amount) for n, amount in enumerate(amounts)])
+    queues = iter(("first", "second"))
+    monkeypatch.setattr("cardsift.inference.replies.fresh_folder", lambda _: f"{tmp_path}/{next(queues)}")
+    replies = Replies(Outputs(spark), "v2", replace(stand_ins.BY_SCORE, requests_per_commit=3))
+    first, second = (replies.answer(read_input(spark, folder, "card_transactions")).requests for _ in range(2))
+    assert "facts" not in spark.read.parquet(f"{tmp_path}/first").columns
+    assert rows_of(first) == rows_of(second) and replies.table.read().count() == 4
